@@ -1,0 +1,186 @@
+"""Analyses and updates of a CSV folder, as tables. ``plans.csv_jobs`` does the writing."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from liftledger.columns import (
+    ACQUIRED,
+    ACQUISITIONS,
+    AD,
+    ARM,
+    COHORT,
+    DAY,
+    EXPERIMENT,
+    IAP,
+    MEMBER,
+    USER,
+    VARIANT,
+)
+from liftledger.functions.csv_fields import join_fields
+from liftledger.functions.dates import in_range, on_days
+from liftledger.functions.scalars import present, sum_or_zero
+from liftledger.operators.cohorts import AGE, TOTALS
+from liftledger.operators.coverage import complete_through
+from liftledger.operators.curves import INDEX, cohort_index
+from liftledger.operators.enrollment import experiment_ends
+from liftledger.operators.revenue import daily_revenue
+from liftledger.operators.scaling import broadcast_if_small, salted_lookup, union_all
+from liftledger.sources.csv_folder import AD_CELL, IAP_CELL, REPORTS, CsvFolder, good
+
+# A stored total may differ from the sum of its cells by this much.
+TOTALS_TOLERANCE = 1e-6
+
+
+def file_inventory(folder: CsvFolder) -> DataFrame:
+    """Each file with what its name says, its ``status``, and how many of its lines are good."""
+    counts = folder.checked_lines().groupBy("file_id").agg(
+        F.count("*").alias("line_count"), F.expr("count_if(reason IS NULL) AS good_lines")
+    )
+    return folder.files.join(counts, "file_id", "left").selectExpr(
+        *["file_id", "path", "dataset", "file_date", EXPERIMENT, "last_day"],
+        "coalesce(problem, if(line_count IS NULL, 'no_rows', 'ok')) AS status",
+        "coalesce(line_count, 0) AS line_count",
+        "coalesce(good_lines, 0) AS good_lines",
+    )
+
+
+def file_acquisitions(folder: CsvFolder) -> DataFrame:
+    """The good acquisition lines that name a user."""
+    return good(folder.daily_lines(ACQUISITIONS)).where(present(USER))
+
+
+def file_revenue(
+    ad: DataFrame, iap: DataFrame, ad_days: Iterable[date], iap_days: Iterable[date]
+) -> DataFrame:
+    """Ad and IAP lines summed per day and user. A source is null on days it has no usable file."""
+
+    def known(amount: str, days: Iterable[date]):
+        return F.when(on_days(DAY, days), sum_or_zero(amount))
+
+    return (
+        union_all([ad, iap])
+        .where(present(USER))
+        .groupBy(DAY, USER)
+        .agg(
+            known("revenue_sum", ad_days).alias("ad_revenue"),
+            known("ad_impression_count", ad_days).alias("ad_impressions"),
+            known("total_usd_revenue", iap_days).alias("iap_revenue"),
+        )
+    )
+
+
+def report_ledger(reports: DataFrame) -> DataFrame:
+    """Good report lines in long form: one row per line and day of age with any revenue."""
+    earning_days = "filter(days, cell -> cell.ad_revenue != 0 OR cell.iap_revenue != 0)"
+    cells = reports.selectExpr("line_id", *MEMBER, f"inline({earning_days})")
+    return cells.select("line_id", AGE, *MEMBER, "ad_revenue", "iap_revenue")
+
+
+def union_reports(folder: CsvFolder) -> DataFrame:
+    """All report lines as member totals. A report without totals counts as no revenue."""
+    usable = folder.files.where(f"dataset = '{REPORTS}' AND problem IS NULL")
+    indexes = cohort_index(usable.withColumnRenamed("file_date", ACQUIRED)).select("file_id", INDEX)
+    return (
+        good(folder.report_lines())
+        .join(broadcast_if_small(indexes), "file_id")
+        .fillna(0.0, TOTALS)
+        .withColumn("total_revenue", F.expr("total_ad_revenue + total_iap_revenue"))
+        .select("line_id", *COHORT, INDEX, USER, ARM, "last_day", *TOTALS)
+    )
+
+
+def _cell_sum(cells: str, source: str) -> str:
+    return f"aggregate({cells}, 0D, (total, cell) -> total + cell.{source}_revenue)"
+
+
+def report_totals_check(reports: DataFrame) -> DataFrame:
+    """The stored totals of good report lines that disagree with the line's day cells."""
+    expected = dict(zip(TOTALS, ["_ad", "_iap", "_ad + _iap"]))
+    checks = ", ".join(f"'{name}', {name}, {value}" for name, value in expected.items())
+    return (
+        reports.selectExpr("*", f"{_cell_sum('days', AD)} _ad", f"{_cell_sum('days', IAP)} _iap")
+        .selectExpr("*", f"stack(3, {checks}) AS (total_name, stored_value, expected_value)")
+        .where(f"abs(stored_value - expected_value) > {TOTALS_TOLERANCE}")
+        .select("line_id", "total_name", "path", "stored_value", "expected_value")
+    )
+
+
+def missing_report_lines(acquisitions: DataFrame, paths: DataFrame) -> DataFrame:
+    """The assigned acquisition lines whose cohort has no file among ``paths``, however it ends."""
+    cohort = rf"r'(?s)\A({REPORTS}/[^/]*/.{{10}}).*\.csv\z'"
+    taken = paths.selectExpr(f"concat(regexp_extract(path, {cohort}), '.csv') AS report_path")
+    report_path = f"concat('{REPORTS}/', {EXPERIMENT}, '/', {ACQUIRED}, '.csv') AS report_path"
+    lines = acquisitions.where(present(*VARIANT)).selectExpr("line_id", report_path, USER, *VARIANT)
+    missing = lines.join(broadcast_if_small(taken, stored=True), "report_path", "left_anti")
+    return missing.select(*lines.columns)
+
+
+def report_extensions(folder: CsvFolder, first: date, last: date) -> DataFrame:
+    """The reports of cohorts from ``first`` through ``last`` that can gain days.
+
+    Each gets its ``new_path``, the ``new_ages`` to add, the ``kept`` columns and its new ``header``.
+    """
+    reports = folder.files.where(f"dataset = '{REPORTS}' AND problem IS NULL").selectExpr(
+        "file_id", "path", "columns", EXPERIMENT, f"file_date {ACQUIRED}", "last_day + 1 first_day"
+    )
+    limits = complete_through(
+        reports.where(in_range(ACQUIRED, first, last)),
+        experiment_ends(file_acquisitions(folder)),
+        folder.coverage(),
+    )
+    added = f"flatten(transform(new_ages, age -> array('{AD_CELL}' || age, '{IAP_CELL}' || age)))"
+    appended = F.concat(F.expr(added), F.lit(TOTALS))
+    new_path = f"concat(substring_index(path, '/', 2), '/', {ACQUIRED}, '_D', last_day, '.csv')"
+    return (
+        limits.where("last_day >= first_day")
+        .withColumns({"new_path": F.expr(new_path), "new_ages": F.sequence("first_day", "last_day")})
+        .withColumn("kept", F.array_except("columns", appended))
+        .withColumn("header", join_fields(F.concat("kept", appended)))
+        .withColumn("kept", F.expr("transform(kept, name -> array_position(columns, name) - 1)"))
+        .select("file_id", "path", "new_path", "new_ages", "kept", "header")
+    )
+
+
+def extend_report_lines(folder: CsvFolder, extensions: DataFrame) -> DataFrame:
+    """The lines of the reports that gain days, with new totals and the new text as ``line``."""
+    revenue = daily_revenue(good(folder.daily_lines(AD)), good(folder.daily_lines(IAP)))
+    by_day = F.collect_list(F.struct(DAY, F.struct("ad_revenue", "iap_revenue")))
+    histories = revenue.where(present(USER)).groupBy(USER).agg(
+        F.map_from_entries(by_day).alias("_history")
+    )
+    lines = good(folder.report_lines()).join(
+        broadcast_if_small(extensions.drop("path", "header"), stored=True), "file_id"
+    )
+    stored = lines.select(
+        *["line_id", "file_id", "new_path", "new_ages", ACQUIRED, USER, ARM],
+        join_fields(F.expr("transform(kept, at -> fields[at])")).alias("_kept"),
+        *[F.expr(_cell_sum("days", source)).alias(f"_stored_{source}") for source in (AD, IAP)],
+        F.expr("filter(days, cell -> cell.age_day >= new_ages[0])").alias("_ahead"),
+    )
+
+    def earned(source: str) -> str:
+        return f"coalesce(_history[date_add({ACQUIRED}, age)].{source}_revenue, 0)"
+
+    def total(source: str) -> str:
+        return f"aggregate(new_ages, _stored_{source}, (total, age) -> total + {earned(source)})"
+
+    def cell(source: str) -> str:
+        # A header may run ahead of the file's name. Such a cell keeps its amount.
+        return f"{earned(source)} + {_cell_sum('filter(_ahead, c -> c.age_day = age)', source)}"
+
+    new_cells = f"flatten(transform(new_ages, age -> array({cell(AD)}, {cell(IAP)})))"
+    amounts = f"cast(concat({new_cells}, array({', '.join(TOTALS)})) AS array<string>)"
+    return (
+        salted_lookup(stored, histories, [USER], "left")
+        .selectExpr("*", f"{total(AD)} AS total_ad_revenue", f"{total(IAP)} AS total_iap_revenue")
+        .selectExpr("*", "total_ad_revenue + total_iap_revenue AS total_revenue")
+        .selectExpr(
+            *["line_id", "new_path", USER, ARM, *TOTALS, "file_id"],
+            f"concat_ws(',', _kept, {amounts}) AS line",
+        )
+    )

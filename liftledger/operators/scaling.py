@@ -1,0 +1,69 @@
+"""Building blocks that keep plans safe on large, skewed data."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from liftledger.session import shared_folder
+
+# The largest table that is sent to every executor.
+BROADCAST_BYTES = 32 * 1024 * 1024
+# A join key with more rows than this is spread over several tasks.
+HOT_KEY_ROWS = 100_000
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder, where it survives the loss of an executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def broadcast_if_small(frame: DataFrame, stored: bool = False) -> DataFrame:
+    """Measure a frame and mark it for broadcast if it fits; otherwise joins shuffle as usual.
+
+    Joining users to per-experiment figures this way spares the users a shuffle on a handful of very
+    uneven keys. The frame is checkpointed first, unless it is already ``stored`` and cheap to read.
+    """
+    if not stored:
+        frame = checkpoint(frame)
+    size = frame.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(frame) if size <= BROADCAST_BYTES else frame
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null there."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join on ``keys`` in which null matches null."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` to a large ``lookup`` with one row per key, however many rows share a key.
+
+    Hot keys, the null key among them, are split by the input partition that their rows come from,
+    and only those keys' lookup rows are repeated.
+    """
+    hot_keys = broadcast_if_small(
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_shards"))
+        .where("_shards > 1")
+    )
+
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        with_shards = join_null_safe(frame, hot_keys, keys, "left").fillna({"_shards": 1})
+        return with_shards.withColumn("_salt", F.expr(salt)).drop("_shards")
+
+    left = salted(rows.withColumn("_origin", F.spark_partition_id()), "_origin % _shards")
+    right = salted(lookup, "explode(sequence(0, _shards - 1))")
+    return left.join(right, [*keys, "_salt"], how).drop("_origin", "_salt")
