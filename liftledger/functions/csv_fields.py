@@ -14,6 +14,13 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DOUBLE = r"\A-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?\z"
 
+# Fields that are surely of a type. Numbers are empty, or unquoted and too short to be out of range.
+_PLAIN_FIELDS = {
+    "string": _FIELD,
+    "bigint": r"(?:-?\d{1,18}+(?:\.0)?+)?+",
+    "double": r"(?:-?\d{1,99}+(?:\.\d++)?+(?:[eE][-+]?\d{1,2}+)?+)?+",
+}
+
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -38,6 +45,13 @@ def join_fields(fields: Column) -> Column:
     return F.array_join(F.transform(fields, _quote), ",", "")
 
 
+def plain_line_pattern(kinds: Column) -> Column:
+    """A pattern that only good lines with fields of these types match, and nearly all of them do."""
+    patterns = F.create_map(*[F.lit(text) for pair in _PLAIN_FIELDS.items() for text in pair])
+    fields = F.array_join(F.transform(kinds, lambda kind: patterns[kind]), ",")
+    return F.concat(F.lit(r"\A"), fields, F.lit(r"\z"))
+
+
 def is_double(field: Column) -> Column:
     """Whether a field spells a finite number such as ``-3.1e-05``."""
     return field.rlike(_DOUBLE) & (F.abs(field.try_cast("double")) < float("inf"))

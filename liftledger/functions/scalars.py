@@ -48,7 +48,7 @@ def log_bucket(value: str, per_doubling: int) -> Column:
     Zero has a bucket of its own. Doubles span about 2,100 doublings, which bounds the number of
     buckets whatever the data.
     """
-    magnitude = f"floor((log2(abs({value})) + {LOWEST_EXPONENT}) * {per_doubling})"
+    magnitude = f"floor((ln(abs({value})) / ln(2) + {LOWEST_EXPONENT}) * {per_doubling})"
     return F.expr(f"if({value} = 0, 0, if({value} < 0, -1, 1) * {magnitude})")
 
 

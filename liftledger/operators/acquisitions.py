@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from liftledger.columns import ACQUIRED, ARM, DAY, EVENT_NAME, EXPERIMENT, MEMBER, USER, VARIANT
 from liftledger.functions.dates import Day, in_range
 from liftledger.functions.scalars import present
-from liftledger.operators.scaling import salted_lookup
+from liftledger.operators.scaling import per_user_day, salted_lookup
 
 INSTALL_EVENT = "new_user"
 # What is known about where a user came from; ``name`` is the campaign.
@@ -42,7 +42,7 @@ def user_days(
 ) -> DataFrame:
     """One row per user and day with any event; ``installed`` marks the acquisitions."""
     identified = user_events.where(present(DAY, USER))
-    return identified.groupBy(DAY, USER).agg(*acquisition_figures(attributes), *extra)
+    return per_user_day(identified, [*acquisition_figures(attributes), *extra])
 
 
 def installs_among(days: DataFrame) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import ARM, EXPERIMENT, VALUE, VARIANT
 from liftledger.operators import ordering
-from liftledger.operators.scaling import broadcast_if_small, checkpoint, join_null_safe
+from liftledger.operators.scaling import (
+    broadcast_if_small,
+    checkpoint,
+    join_null_safe,
+    written_copy,
+)
 from liftledger.tasks.arm_effects import solve_effects
 
 RAKING_PASSES = 20
@@ -61,17 +66,22 @@ def _rake_within_arms(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
 
 
 def _rake_by_joins(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """For arms with too many cells for one task: an aggregation and a join per step."""
+    """For arms with too many cells for one task: each step refits one dimension's factors."""
+    cells, factors = checkpoint(cells), {}
+
+    def scaled() -> DataFrame:
+        frame = cells
+        for dimension, factor in factors.items():
+            frame = join_null_safe(frame, factor, [*VARIANT, dimension])
+            frame = frame.withColumn("weight", F.expr("weight * factor")).drop("factor")
+        return frame
+
     for dimension in steps:
-        margin = [*VARIANT, dimension]
-        cells = checkpoint(cells)
-        sums = cells.groupBy(*margin).agg(F.sum("weight").alias("_margin"))
-        cells = (
-            join_null_safe(cells, broadcast_if_small(sums), margin)
-            .withColumn("weight", F.expr(f"weight * target_{dimension} / _margin"))
-            .drop("_margin")
-        )
-    return cells
+        factors.pop(dimension, None)
+        fit = F.expr(f"first(target_{dimension}) / sum(weight) AS factor")
+        refitted = written_copy(scaled().groupBy(*VARIANT, dimension).agg(fit))
+        factors[dimension] = broadcast_if_small(refitted, stored=True)
+    return scaled()
 
 
 def covariate_adjusted_effect(rows: DataFrame, stratum: str = "country") -> DataFrame:

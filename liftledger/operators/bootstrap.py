@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.columns import EXPERIMENT, VALUE, VARIANT
-from liftledger.functions.scalars import log_bucket, log_bucket_start, present
+from liftledger.functions.scalars import log_bucket, log_bucket_start
 from liftledger.operators.arms import with_baseline
 from liftledger.operators.scaling import checkpoint
 from liftledger.tasks.resampling import difference_limits
@@ -60,7 +60,9 @@ def bootstrap_arpu_interval(
     if not 0 < level < 1:
         raise ValueError(f"level must lie between 0 and 1, not {level}")
     histograms = checkpoint(_histograms(rows))
-    limits = histograms.groupBy(EXPERIMENT).applyInPandas(
+    # Histograms are tiny but resampling them is not, so Spark must not merge them into one task.
+    spread = histograms.repartition(rows.sparkSession.sparkContext.defaultParallelism, EXPERIMENT)
+    limits = spread.groupBy(EXPERIMENT).applyInPandas(
         lambda buckets: difference_limits(buckets, level, replicates, seed),
         "experiment_number bigint, experiment_group bigint, lower_limit double, upper_limit double",
     )

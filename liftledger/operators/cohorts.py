@@ -6,12 +6,10 @@ have at most one row per user and day, so the calendar bounds what any one user
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, ARM, COHORT, DAY, EXPERIMENT, MEMBER, USER
+from liftledger.columns import ACQUIRED, ARM, COHORT, DAY, EXPERIMENT, MEMBER, REVENUE_DATASETS, USER
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.scaling import broadcast_if_small, union_all
 
@@ -48,12 +46,9 @@ def member_days(members: DataFrame, daily: DataFrame, how: str = "inner") -> Dat
     return joined.drop("_daily_user").withColumn(AGE, age)
 
 
-def cohort_revenue_ledger(
-    members: DataFrame, revenue: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per member and day of age that has a revenue row, with the columns to ``keep``."""
-    days = member_days(members, revenue)
-    return days.select(*COHORT, USER, AGE, ARM, "ad_revenue", "iap_revenue", *keep)
+def cohort_revenue_ledger(members: DataFrame, revenue: DataFrame) -> DataFrame:
+    """One row per member and day of age on which the user has a revenue row."""
+    return member_days(members, revenue).select(*COHORT, USER, AGE, ARM, "ad_revenue", "iap_revenue")
 
 
 def _totals() -> list[Column]:
@@ -75,20 +70,24 @@ def cohort_revenue_totals(members: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.groupBy(*MEMBER).agg(F.max("last_day").alias("last_day"), *_totals())
 
 
-def cohort_revenue_wide(members: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Add the totals and two lists with the member's revenue on each day from 0 to ``last_day``."""
+def member_histories(members: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Add the totals and ``earning_days``, a map from day of age to that day's two amounts."""
     entry = F.when(present(AGE), F.struct(AGE, F.struct("ad_revenue", "iap_revenue")))
-    sparse = (
+    return (
         member_days(members, revenue, "left")
         .groupBy(*members.columns)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_days"), *_totals())
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("earning_days"), *_totals())
     )
+
+
+def cohort_revenue_wide(histories: DataFrame) -> DataFrame:
+    """``member_histories`` with two lists that hold the revenue of every day through ``last_day``."""
     lists = [
-        f"transform(sequence(0, last_day), age -> coalesce(_days[age].{source}_revenue, 0))"
+        f"transform(sequence(0, last_day), age -> coalesce(earning_days[age].{source}_revenue, 0))"
         f" AS {source}_by_age"
-        for source in ("ad", "iap")
+        for source in REVENUE_DATASETS
     ]
-    return sparse.selectExpr(*members.columns, *lists, *TOTALS)
+    return histories.selectExpr(*MEMBER, "last_day", *lists, *TOTALS)
 
 
 def revenue_reconciliation(members: DataFrame, srm: DataFrame, revenue: DataFrame) -> DataFrame:

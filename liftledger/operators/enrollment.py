@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUIRED, ARM, COHORT, EXPERIMENT, MEMBER, USER, VARIANT
@@ -39,12 +39,13 @@ def srm_test(
     by: Sequence[str] = (),
     alpha: float = ALPHA,
     method: str = "goodness_of_fit",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Pearson's chi-square test of arm sizes against an equal split; null for a single arm.
 
     An ``arms`` column, if present, is the number of arms to expect; missing ones count as empty.
     Method ``contingency`` reads the sizes as a one-row contingency table, whose p is always 1. It
-    exists to reproduce old reports.
+    exists to reproduce old reports. ``extra`` are further aggregates of the counts.
     """
     if method not in SRM_METHODS:
         raise ValueError(f"method must be one of {SRM_METHODS}, not {method!r}")
@@ -52,6 +53,7 @@ def srm_test(
         (F.max("arms") if "arms" in counts.columns else F.count("*")).alias("arms"),
         F.sum("users").alias("users"),
         F.expr("sum(cast(users AS decimal(15, 0)) * users) AS _squares"),
+        *extra,
     )
     # The sum of (observed - expected)^2 / expected, with its numerator in exact integers.
     statistic = "double(int(arms) * _squares - cast(users AS decimal(15, 0)) * users) / users"
@@ -97,18 +99,16 @@ def enrollment_window(
 
 def srm_report(acquisitions: DataFrame, method: str = "goodness_of_fit") -> DataFrame:
     """Arm sizes, their verdict and the enrollment dates of each experiment with two or more arms."""
-    counts = variant_counts(acquisitions)
-    lists = counts.groupBy(EXPERIMENT).agg(
-        F.sort_array(F.collect_list(F.struct(ARM, "users"))).alias("_arms")
-    )
-    verdicts = srm_test(counts, method=method).where("arms >= 2").join(lists, EXPERIMENT)
-    return verdicts.select(
+    in_order = F.sort_array(F.collect_list(F.struct(ARM, "users"))).alias("_arms")
+    tests = srm_test(variant_counts(acquisitions), method=method, extra=[in_order])
+    verdicts = tests.where("arms >= 2").select(
         EXPERIMENT,
         F.col(f"_arms.{ARM}").alias("groups"),
         F.col("_arms.users").alias("counts"),
         F.round("p_value", REPORTED_P_DECIMALS).alias("p_value"),
         "srm_flag",
-    ).join(enrollment_window(acquisitions), EXPERIMENT)
+    )
+    return verdicts.join(enrollment_window(acquisitions), EXPERIMENT)
 
 
 def experiment_ends(acquisitions: DataFrame) -> DataFrame:

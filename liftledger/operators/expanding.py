@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from liftledger.columns import ACQUIRED, ARM, EXPERIMENT, VALUE, VARIANT
 from liftledger.operators.arms import baseline_pairs, fill_arms
 from liftledger.operators.curves import INDEX, cohort_index
-from liftledger.operators.moments import SAMPLE, SUMMARY_TYPE, merge_moments
+from liftledger.operators.moments import SAMPLE, SUMMARY_TYPE, merge_sides
 from liftledger.operators.ordering import SLICE, so_far, sorted_slices
 from liftledger.operators.quantiles import position_sql
 from liftledger.operators.scaling import checkpoint
@@ -69,7 +69,7 @@ def expanding_samples(rows: DataFrame) -> ExpandingSamples:
         .groupBy(*VARIANT, VALUE)
         .agg(F.collect_list(F.struct("arrival_day", "a", "b")).alias("arrivals"))
     )
-    values = sorted_slices(arrivals, [*VARIANT, VALUE]).drop("_row")
+    values = checkpoint(sorted_slices(arrivals, [*VARIANT, VALUE]).drop("_row"))
     sizes = (
         values.select(*VARIANT, SLICE, F.inline("arrivals"))
         .groupBy(*VARIANT, SLICE, "arrival_day")
@@ -124,15 +124,7 @@ def expanding_moments(samples: ExpandingSamples, winsor_pct: float) -> DataFrame
     sides = parts.selectExpr(
         *LOOK, *BOUNDS, f"stack(2, true, baseline, false, {SAMPLE}) AS (in_baseline, {SAMPLE})"
     )
-    merged = (
-        merge_moments(sides.repartition(*LOOK), [*LOOK, *BOUNDS, "in_baseline"])
-        .groupBy(*LOOK, *BOUNDS)
-        .agg(
-            F.expr(f"first({SAMPLE}) FILTER (WHERE in_baseline) AS baseline"),
-            F.expr(f"first({SAMPLE}) FILTER (WHERE NOT in_baseline) AS {SAMPLE}"),
-        )
-    )
-    return samples.looks.drop("day").join(merged, LOOK, "left")
+    return samples.looks.drop("day").join(merge_sides(sides, [*LOOK, *BOUNDS]), LOOK, "left")
 
 
 def expanding_rank_sums(samples: ExpandingSamples, winsor_pct: float) -> DataFrame:

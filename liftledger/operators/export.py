@@ -1,54 +1,70 @@
-"""Each experiment's users with their revenue by calendar day, for analysis in other tools."""
+"""Each experiment's users with their revenue by calendar day, for analysis in other tools.
+
+Most users earn on few days. Rows therefore stay sparse, as maps from day to amount, until
+``calendar_revenue_pivot`` fills in the zeros at the very end.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ARM, DAY, EXPERIMENT, USER
+from liftledger.columns import AD, DAY, IAP, REVENUE_DATASETS, USER
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.acquisitions import experiment_members
+from liftledger.operators.coverage import by_dataset
 
-
-def calendar_index(daily: DataFrame) -> list[date]:
-    """The days on which any known user has a row, ascending. Position i is export column Di."""
-    return sorted(daily.where(present(DAY, USER)).agg(F.collect_set(DAY)).first()[0])
+# Per revenue dataset, the days behind export columns D0, D1 and so on.
+Calendars = Mapping[str, Sequence[date]]
 
 
-def calendar_revenue_pivot(
-    users: DataFrame, daily: DataFrame, amount: str, source: str
-) -> DataFrame:
-    """Add ``<source>_by_day``, the user's ``amount`` on each day of the calendar, and its total.
-
-    Only days with rows cross the shuffle; the zeros are filled in after the join.
-    """
-    calendar = ", ".join(f"DATE'{day}'" for day in calendar_index(daily))
-    sparse = (
-        daily.where(present(DAY, USER))
-        .groupBy(USER)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(DAY, amount))).alias("_days"),
-            sum_or_zero(amount).alias("_total"),
-        )
-    )
-    return users.join(sparse, USER, "left").selectExpr(
-        *users.columns,
-        f"transform(cast(array({calendar}) AS array<date>), day -> coalesce(_days[day], 0))"
-        f" AS {source}_by_day",
-        f"coalesce(_total, 0) AS total_{source}_revenue",
+def daily_amounts(daily_ad: DataFrame, daily_iap: DataFrame) -> DataFrame:
+    """One ``amount`` per dataset, known user and day."""
+    both = by_dataset(
+        {
+            AD: daily_ad.selectExpr(USER, DAY, "revenue_sum AS amount"),
+            IAP: daily_iap.selectExpr(USER, DAY, "total_usd_revenue AS amount"),
+        }
     )
+    known = both.where(present(USER, DAY))
+    return known.groupBy(USER, DAY, "dataset").agg(sum_or_zero("amount").alias("amount"))
+
+
+def calendar_index(amounts: DataFrame) -> Calendars:
+    """Per dataset, the days on which any user has an amount, ascending."""
+    days = sorted(amounts.select(DAY, "dataset").distinct().collect())
+    return {name: [day for day, dataset in days if dataset == name] for name in REVENUE_DATASETS}
 
 
 def experiment_revenue_export(
-    acquisitions: DataFrame,
-    daily_ad: DataFrame,
-    daily_iap: DataFrame,
-    experiment: int | None = None,
+    acquisitions: DataFrame, amounts: DataFrame, experiment: int | None = None
 ) -> DataFrame:
-    """All revenue of each experiment's users, also that from before they enrolled."""
-    users = experiment_members(acquisitions, experiment).select(EXPERIMENT, USER, ARM)
-    with_ads = calendar_revenue_pivot(users, daily_ad, "revenue_sum", "ad")
-    with_both = calendar_revenue_pivot(with_ads, daily_iap, "total_usd_revenue", "iap")
-    return with_both.withColumn("total_revenue", F.expr("total_ad_revenue + total_iap_revenue"))
+    """Each experiment's users with all their amounts, also those from before they enrolled."""
+    entries = f"collect_list(({DAY}, amount))"
+    histories = amounts.groupBy(USER).agg(
+        *[
+            F.expr(f"map_from_entries({entries} FILTER (WHERE dataset = '{name}')) AS {name}_days")
+            for name in REVENUE_DATASETS
+        ]
+    )
+    users = experiment_members(acquisitions, experiment)
+    return users.join(histories, USER, "left").select(*users.columns, *histories.columns[1:])
+
+
+def calendar_revenue_pivot(export: DataFrame, calendars: Calendars) -> DataFrame:
+    """The export with each dataset's amounts as a list over its calendar, and with the totals."""
+    columns = []
+    for name, days in calendars.items():
+        literals = ", ".join(f"DATE'{day}'" for day in days)
+        columns += [
+            f"""if(cardinality({name}_days) > 0,
+                   transform(array({literals})::array<date>, day -> coalesce({name}_days[day], 0)),
+                   array_repeat(0D, {len(days)})) AS {name}_by_day""",
+            f"""coalesce(aggregate(map_values({name}_days), 0D, (total, amount) -> total + amount), 0)
+                AS total_{name}_revenue""",
+        ]
+    dense = export.selectExpr("*", *columns).drop(*[f"{name}_days" for name in calendars])
+    return dense.withColumn("total_revenue", F.expr("total_ad_revenue + total_iap_revenue"))

@@ -65,6 +65,15 @@ def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     return _centred(parts, by, f"{SAMPLE}.n DESC").groupBy(*by).agg(_merged().alias(SAMPLE))
 
 
+def merge_sides(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge each group's summaries into two: ``baseline`` for those ``in_baseline``, and ``sample``."""
+    sides = merge_moments(parts.repartition(*by), [*by, "in_baseline"])
+    return sides.groupBy(*by).agg(
+        F.expr(f"first({SAMPLE}) FILTER (WHERE in_baseline) AS baseline"),
+        F.expr(f"first({SAMPLE}) FILTER (WHERE NOT in_baseline) AS {SAMPLE}"),
+    )
+
+
 def running_moments(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Replace each row's ``sample`` by the merge of its group's summaries up to that row."""
     over = f"OVER (PARTITION BY {', '.join(by)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"

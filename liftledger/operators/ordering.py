@@ -28,18 +28,19 @@ def so_far(by: Sequence[str], *order: Column | str) -> WindowSpec:
 def sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort a frame and tag it with ``_row`` and ``_slice``, which both rise along the order.
 
-    ``_row`` is consecutive within a slice. The result is checkpointed, because range boundaries
-    differ from one evaluation to the next and every reader must see the same slices.
+    ``_row`` is consecutive within a slice. The order must have no ties, so that a retried task cuts
+    the same slices. Separate evaluations may still cut differently, so a result with more than one
+    reader needs a checkpoint.
     """
     numbered = frame.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
-    return checkpoint(numbered.withColumn(SLICE, F.expr(f"_row div {SLICE_ROWS}")))
+    return numbered.withColumn(SLICE, F.expr(f"_row div {SLICE_ROWS}"))
 
 
 def number_rows(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1; with no ``by`` the whole frame is one group."""
-    sliced = sorted_slices(frame, [*by, *order])
+    sliced = checkpoint(sorted_slices(frame, [*by, *order]))
     sizes = sliced.groupBy(*by, SLICE).agg(
         F.count("*").alias("_size"), F.max("_row").alias("_last_row")
     )
@@ -53,7 +54,7 @@ def running_total(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], amount: str
 ) -> DataFrame:
     """Add ``running``, the sum of ``amount`` through each row of its group, and the ``overall``."""
-    sliced = sorted_slices(frame, [*by, *order])
+    sliced = checkpoint(sorted_slices(frame, [*by, *order]))
     sums = sliced.groupBy(*by, SLICE).agg(F.sum(amount).alias("_sum"))
     offsets = sums.select(
         *by,

@@ -9,7 +9,7 @@ Rows are read twice, so they must come from a stored table or a checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,18 +36,31 @@ def position_sql(fraction: Fraction, count: str) -> str:
 
 
 def order_statistics(
-    rows: DataFrame, by: Sequence[str], fractions: dict[str, Fraction]
+    rows: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction], pool: str | None = None
 ) -> DataFrame:
     """Per group, for each named fraction, the two values between which that quantile lies.
 
-    Each name becomes a struct of ``below``, ``above`` and the ``weight`` of the latter.
+    Each name becomes a struct of ``below``, ``above`` and the ``weight`` of the latter. If ``pool``
+    names one of the ``by`` columns, there are also groups that pool all its values and hold null.
     """
     positions = {name: position_sql(fraction, "_total") for name, fraction in fractions.items()}
-    bucketed = rows.where(present(VALUE)).select(
+    bucket = [*by, "_bucket"]
+    values = rows.where(present(VALUE)).select(
         *by, VALUE, log_bucket(VALUE, BUCKETS_PER_DOUBLING).alias("_bucket")
     )
-    buckets = checkpoint(_buckets_holding(bucketed, by, positions.values()))
-    ranked = _rank_within(bucketed, buckets, by)
+    histogram = values.groupBy(*bucket).agg(
+        F.count("*").alias("_size"), F.min(VALUE).alias("_low"), F.max(VALUE).alias("_high")
+    )
+    if pool:
+        both_scopes = F.explode(F.array(F.lit(None), pool))
+        values = values.withColumn(pool, both_scopes)
+        histogram = (
+            histogram.withColumn(pool, both_scopes)
+            .repartition(*by)
+            .groupBy(*bucket)
+            .agg(*map(F.expr, ["sum(_size) _size", "min(_low) _low", "max(_high) _high"]))
+        )
+    ranked = _rank_within(values, checkpoint(_holding(histogram, by, positions.values())), bucket)
     neighbours = [
         F.expr(
             f"""named_struct(
@@ -60,11 +73,8 @@ def order_statistics(
     return ranked.groupBy(*by, "_total").agg(*neighbours).drop("_total")
 
 
-def _buckets_holding(bucketed: DataFrame, by: Sequence[str], positions) -> DataFrame:
+def _holding(histogram: DataFrame, by: Sequence[str], positions: Iterable[str]) -> DataFrame:
     """The buckets next to a wanted position, with the rows ``_before`` them and in ``_total``."""
-    histogram = bucketed.groupBy(*by, "_bucket").agg(
-        F.count("*").alias("_size"), F.expr(f"min({VALUE}) < max({VALUE})").alias("_mixed")
-    )
     placed = histogram.withColumns(
         {
             "_before": F.sum("_size").over(so_far(by, "_bucket")) - F.col("_size"),
@@ -75,15 +85,15 @@ def _buckets_holding(bucketed: DataFrame, by: Sequence[str], positions) -> DataF
     return placed.where(" OR ".join(holds))
 
 
-def _rank_within(bucketed: DataFrame, buckets: DataFrame, by: Sequence[str]) -> DataFrame:
+def _rank_within(values: DataFrame, buckets: DataFrame, bucket: Sequence[str]) -> DataFrame:
     """The distinct values of the given buckets, each with its bucket's ``running`` row count."""
-    bucket = [*by, "_bucket"]
     counts = (
-        join_null_safe(bucketed, broadcast_if_small(buckets, stored=True), bucket)
+        join_null_safe(values, broadcast_if_small(buckets, stored=True), bucket)
         .groupBy(*bucket, "_before", "_total", VALUE)
         .count()
     )
-    if buckets.where(f"_mixed AND _size > {ordering.SLICE_ROWS}").isEmpty():
+    crowded = buckets.where(f"_low < _high AND _size > {ordering.SLICE_ROWS}")
+    if crowded.isEmpty():
         return counts.withColumn("running", F.sum("count").over(so_far(bucket, VALUE)))
     return running_total(counts, bucket, [VALUE], "count")
 
@@ -101,7 +111,7 @@ def interpolate(statistic: str, within: tuple[Column, Column] | None = None) ->
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], fractions: dict[str, Fraction]
+    rows: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction]
 ) -> DataFrame:
     """One row per group, with one column for each named quantile."""
     statistics = order_statistics(rows, by, fractions)

@@ -1,7 +1,8 @@
 """The Mann-Whitney rank test of each arm against the baseline.
 
 Most users earn nothing, so rows are first counted per distinct value. That reduces the large tie at
-zero to one row before anything is sorted.
+zero to one row before anything is sorted. U is then counted within bounded slices of the sorted
+values, and between the slices.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from liftledger.columns import VALUE, VARIANT
 from liftledger.functions.distributions import normal_two_sided
 from liftledger.operators.arms import BASELINE, baseline_pairs
-from liftledger.operators.ordering import running_total
+from liftledger.operators.ordering import SLICE, so_far, sorted_slices
 from liftledger.tasks.exact_rank import exact_rank_p
 
 RANK_METHODS = ("auto", "normal")
@@ -58,14 +59,25 @@ def mann_whitney_test(rows: DataFrame, by: Sequence[str] = (), method: str = "au
         .groupBy(*pair, VALUE)
         .agg(F.expr("count_if(in_baseline) AS a"), F.expr("count_if(NOT in_baseline) AS b"))
     )
+    slices = (
+        sorted_slices(counts, [VALUE, *pair])
+        .withColumn("b_so_far", F.sum("b").over(so_far([*pair, SLICE], VALUE)))
+        .groupBy(*pair, SLICE)
+        .agg(
+            F.expr("sum(a * (b_so_far - b / 2)) AS u"),
+            F.expr("sum(double(a + b - 1) * (a + b) * (a + b + 1)) AS ties"),
+            F.sum("a").alias("a"),
+            F.sum("b").alias("b"),
+        )
+    )
     sums = (
-        running_total(counts, pair, [VALUE], "b")
+        slices.withColumn("b_below", F.sum("b").over(so_far(pair, SLICE)) - F.col("b"))
         .groupBy(*pair)
         .agg(
             F.sum("a").alias("n_baseline"),
             F.sum("b").alias("n_variant"),
-            F.expr("sum(a * (running - b / 2)) AS u"),
-            F.expr("sum(pow(a + b, 3) - (a + b)) AS ties"),
+            F.expr("sum(u + double(a) * b_below) AS u"),
+            F.sum("ties").alias("ties"),
         )
     )
     return rank_p_values(sums.where("n_baseline > 0 AND n_variant > 0"), method)

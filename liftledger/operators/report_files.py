@@ -29,7 +29,7 @@ from liftledger.operators.coverage import complete_through
 from liftledger.operators.curves import INDEX, cohort_index
 from liftledger.operators.enrollment import experiment_ends
 from liftledger.operators.revenue import daily_revenue
-from liftledger.operators.scaling import broadcast_if_small, salted_lookup, union_all
+from liftledger.operators.scaling import broadcast_if_small, checkpoint, salted_lookup, union_all
 from liftledger.sources.csv_folder import AD_CELL, IAP_CELL, REPORTS, CsvFolder, good
 
 # A stored total may differ from the sum of its cells by this much.
@@ -94,6 +94,11 @@ def union_reports(folder: CsvFolder) -> DataFrame:
     )
 
 
+def report_totals(folder: CsvFolder) -> DataFrame:
+    """The report lines that name an arm, parsed once so that scorecards can read them often."""
+    return checkpoint(union_reports(folder).where(present(ARM)).drop("line_id", INDEX))
+
+
 def _cell_sum(cells: str, source: str) -> str:
     return f"aggregate({cells}, 0D, (total, cell) -> total + cell.{source}_revenue)"
 
@@ -110,6 +115,35 @@ def report_totals_check(reports: DataFrame) -> DataFrame:
     )
 
 
+def report_cells_check(folder: CsvFolder) -> DataFrame:
+    """The day cells of reports that disagree with the usable daily file of that date.
+
+    Reports are never recomputed, so this shows what a corrected or reloaded day has left stale.
+    """
+    lines = good(folder.report_lines()).select("line_id", "path", ACQUIRED, USER, "days")
+    cells = salted_lookup(checkpoint(lines), _revenue_histories(folder), [USER], "left").selectExpr(
+        "line_id", "path", ACQUIRED, "_history", "inline(days)"
+    )
+    sides = [
+        f"'{name}', {name}_revenue, coalesce(_history[{DAY}].{name}_revenue, 0)" for name in (AD, IAP)
+    ]
+    compared = cells.withColumn(DAY, F.date_add(ACQUIRED, AGE)).selectExpr(
+        *["line_id", "path", AGE, DAY],
+        f"stack(2, {', '.join(sides)}) AS (dataset, stored_value, daily_value)",
+    )
+    ad_known, iap_known = (on_days(DAY, folder.usable_days(name)) for name in (AD, IAP))
+    known = F.when(F.col("dataset") == AD, ad_known).otherwise(iap_known)
+    return compared.where(known).where(f"abs(stored_value - daily_value) > {TOTALS_TOLERANCE}")
+
+
+def _revenue_histories(folder: CsvFolder) -> DataFrame:
+    """One row per user of the daily files, with a ``_history`` from date to that day's amounts."""
+    revenue = daily_revenue(good(folder.daily_lines(AD)), good(folder.daily_lines(IAP)))
+    by_day = F.collect_list(F.struct(DAY, F.struct("ad_revenue", "iap_revenue")))
+    known_users = revenue.where(present(USER)).groupBy(USER)
+    return known_users.agg(F.map_from_entries(by_day).alias("_history"))
+
+
 def missing_report_lines(acquisitions: DataFrame, paths: DataFrame) -> DataFrame:
     """The assigned acquisition lines whose cohort has no file among ``paths``, however it ends."""
     cohort = rf"r'(?s)\A({REPORTS}/[^/]*/.{{10}}).*\.csv\z'"
@@ -148,11 +182,6 @@ def report_extensions(folder: CsvFolder, first: date, last: date) -> DataFrame:
 
 def extend_report_lines(folder: CsvFolder, extensions: DataFrame) -> DataFrame:
     """The lines of the reports that gain days, with new totals and the new text as ``line``."""
-    revenue = daily_revenue(good(folder.daily_lines(AD)), good(folder.daily_lines(IAP)))
-    by_day = F.collect_list(F.struct(DAY, F.struct("ad_revenue", "iap_revenue")))
-    histories = revenue.where(present(USER)).groupBy(USER).agg(
-        F.map_from_entries(by_day).alias("_history")
-    )
     lines = good(folder.report_lines()).join(
         broadcast_if_small(extensions.drop("path", "header"), stored=True), "file_id"
     )
@@ -176,7 +205,7 @@ def extend_report_lines(folder: CsvFolder, extensions: DataFrame) -> DataFrame:
     new_cells = f"flatten(transform(new_ages, age -> array({cell(AD)}, {cell(IAP)})))"
     amounts = f"cast(concat({new_cells}, array({', '.join(TOTALS)})) AS array<string>)"
     return (
-        salted_lookup(stored, histories, [USER], "left")
+        salted_lookup(checkpoint(stored), _revenue_histories(folder), [USER], "left")
         .selectExpr("*", f"{total(AD)} AS total_ad_revenue", f"{total(IAP)} AS total_iap_revenue")
         .selectExpr("*", "total_ad_revenue + total_iap_revenue AS total_revenue")
         .selectExpr(

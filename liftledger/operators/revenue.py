@@ -13,7 +13,7 @@ from liftledger.columns import DAY, EVENT_NAME, USER
 from liftledger.functions.dates import MICROS_PER_SECOND, time_bucket
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.ordering import number_rows
-from liftledger.operators.scaling import union_all
+from liftledger.operators.scaling import per_user_day, union_all
 
 IMPRESSION_EVENT = "ad_impression"
 # Priced events that agree in all of these are one purchase that was logged several times.
@@ -42,7 +42,7 @@ def ad_figures() -> list[Column]:
 
 def daily_ad_revenue(ad_events: DataFrame) -> DataFrame:
     """Revenue, impressions and progress per day and user; events without a user form one group."""
-    return ad_events.where(present(DAY)).groupBy(DAY, USER).agg(*ad_figures())
+    return per_user_day(ad_events.where(present(DAY)), ad_figures())
 
 
 def priced_events(currency_events: DataFrame, bucket_seconds: int = PURCHASE_SECONDS) -> DataFrame:
@@ -77,9 +77,13 @@ def daily_revenue(daily_ad: DataFrame, daily_iap: DataFrame) -> DataFrame:
     )
 
 
-def event_revenue(ad_events: DataFrame, currency_events: DataFrame) -> DataFrame:
-    """``daily_revenue`` straight from events, which saves the two daily rollups their shuffles."""
-    return daily_revenue(
+def event_amounts(ad_events: DataFrame, currency_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ad events and purchases with their amounts named as in the two daily tables.
+
+    They can stand in for those tables wherever amounts are summed per user and day anyway, which
+    saves the rollups' shuffles.
+    """
+    return (
         ad_events.where(present(DAY)).withColumnRenamed("ad_revenue", "revenue_sum"),
         dedup_purchases(currency_events).withColumnRenamed("price_usd", "total_usd_revenue"),
     )

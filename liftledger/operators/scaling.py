@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.session import shared_folder
+from liftledger.columns import DAY, USER
+from liftledger.session import new_run_folder, shared_folder
 
 # The largest table that is sent to every executor.
+BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
@@ -22,6 +24,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written_copy(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, for loops that join their own results.
+
+    A checkpoint inherits its plan's size estimate, and such a loop would square that at every step.
+    """
+    path = new_run_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def fits_broadcast(rows: int, size: int) -> bool:
+    """Whether a table of so many rows and bytes may be sent to every executor."""
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame, stored: bool = False) -> DataFrame:
     """Measure a frame and mark it for broadcast if it fits; otherwise joins shuffle as usual.
 
@@ -30,8 +47,18 @@ def broadcast_if_small(frame: DataFrame, stored: bool = False) -> DataFrame:
     """
     if not stored:
         frame = checkpoint(frame)
-    size = frame.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(frame) if size <= BROADCAST_BYTES else frame
+    sizes = frame.selectExpr("octet_length(to_json(struct(*)))").take(BROADCAST_ROWS + 1)
+    return F.broadcast(frame) if fits_broadcast(len(sizes), sum(row[0] for row in sizes)) else frame
+
+
+def per_user_day(events: DataFrame, figures: Sequence[Column]) -> DataFrame:
+    """Aggregate events to one row per day and user.
+
+    Extremes of text or structs make Spark sort the events, and that is a quarter faster with the
+    user as the first key.
+    """
+    days = events.groupBy(USER, DAY).agg(*figures)
+    return days.select(DAY, *[name for name in days.columns if name != DAY])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftledger.columns import ARM, EXPERIMENT, USER, VALUE, VARIANT
+from liftledger.columns import ARM, EXPERIMENT, VALUE, VARIANT
 from liftledger.functions.display import BASELINE_LIFT, format_value
 from liftledger.operators.arms import BASELINE, baseline_lift, baseline_variant
+from liftledger.operators.enrollment import variant_counts
 from liftledger.operators.metrics import (
     METRICS,
     positive_only,
@@ -42,14 +43,19 @@ def variant_summary(
     The sum of the chosen metric is that of ``value``, so it reflects any clipping.
     """
     amounts = {**METRICS, metric: VALUE}
-    return rows.groupBy(*VARIANT).agg(
+    figures = rows.groupBy(*VARIANT).agg(
         F.count("*").alias("members"),
-        F.count_distinct(USER).alias("users"),
         *[F.expr(f"sum({amount}) AS {name}_revenue") for name, amount in amounts.items()],
         F.avg(VALUE).alias("arpu"),
         F.stddev_samp(VALUE).alias("std_dev"),
         *extra,
     )
+    return _with_users(figures, rows).select(*VARIANT, "users", *figures.drop(*VARIANT).columns)
+
+
+def _with_users(figures: DataFrame, rows: DataFrame) -> DataFrame:
+    """Counted apart from the other figures, users cross the shuffle with nothing but their id."""
+    return figures.join(variant_counts(rows), VARIANT, "left")
 
 
 def variant_quartiles(rows: DataFrame) -> DataFrame:
@@ -75,13 +81,17 @@ def scorecard(
     rows = select_metric(totals, metric)
     if positive:
         rows = positive_only(rows)
+    wanted = QUARTILES if quartiles else {}
+    extra = [moments("arm_value").alias(SAMPLE)]
     if winsor_pct:
-        rows = winsorize_per_variant(rows, [winsor_pct]).withColumn(VALUE, F.col("pooled_value"))
+        clipped = winsorize_per_variant(rows, [winsor_pct], quantiles=wanted)
+        rows = clipped.withColumn(VALUE, F.col("pooled_value"))
+        extra += [F.first(name).alias(name) for name in wanted]
     else:
         rows = rows.withColumn("arm_value", F.col(VALUE))
 
-    summary = variant_summary(rows, metric, [moments("arm_value").alias(SAMPLE)])
-    if quartiles:
+    summary = variant_summary(rows, metric, extra)
+    if quartiles and not winsor_pct:
         summary = summary.join(variant_quartiles(rows), VARIANT)
     card = compare_arms(baseline_lift(summary)).drop(SAMPLE, "baseline", "t", "df")
     if test == "welch":
@@ -127,14 +137,19 @@ def scorecard_option_grid(totals: DataFrame, percents: Sequence[float] = (0, 1,
 
 def revenue_summary(totals: DataFrame, metrics: Sequence[str] = ("total", "ad")) -> DataFrame:
     """Revenue, ARPU and lift per metric and arm, over the cohorts that have their revenue."""
-    rows = select_metrics(totals.where("last_day >= 0"), metrics)
-    summary = rows.groupBy(EXPERIMENT, "metric", ARM).agg(
-        F.count_distinct(USER).alias("users"),
-        F.sum(VALUE).alias("revenue"),
-        F.avg(VALUE).alias("arpu"),
-        F.stddev_samp(VALUE).alias("std_dev"),
+    enriched = totals.where("last_day >= 0")
+    figures = (
+        select_metrics(enriched, metrics)
+        .groupBy(EXPERIMENT, "metric", ARM)
+        .agg(
+            F.sum(VALUE).alias("revenue"),
+            F.avg(VALUE).alias("arpu"),
+            F.stddev_samp(VALUE).alias("std_dev"),
+        )
+    )
+    return _with_users(baseline_lift(figures, ["metric"]), enriched).select(
+        EXPERIMENT, "metric", ARM, "users", "revenue", "arpu", "std_dev", "lift_pct"
     )
-    return baseline_lift(summary, ["metric"])
 
 
 def segment_scorecard(rows: DataFrame, segment: str) -> DataFrame:

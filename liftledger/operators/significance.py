@@ -57,10 +57,10 @@ def mann_whitney_over_time(rows: DataFrame, winsor_pct: float = 0) -> DataFrame:
     return rank_p_values(expanding_rank_sums(expanding_samples(rows), winsor_pct))
 
 
-def prob_beats_baseline_over_time(rows: DataFrame, winsor_pct: float = 0) -> DataFrame:
-    """The probability that an arm's mean beats the baseline's at every look, with its logit."""
-    looks = welch_over_time(rows, winsor_pct).select(*LOOK, "prob_beats_baseline")
-    return looks.withColumn("logit", logit(F.col("prob_beats_baseline")))
+def prob_beats_baseline_over_time(looks: DataFrame) -> DataFrame:
+    """The probability of beating the baseline at the ``looks`` of ``welch_over_time``, and its logit."""
+    probability = F.col("prob_beats_baseline")
+    return looks.select(*LOOK, probability, logit(probability).alias("logit"))
 
 
 def significance_crossings(looks: DataFrame, alpha: float = ALPHA) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from liftledger.columns import ARM, EXPERIMENT, USER, VALUE, VARIANT
 from liftledger.functions.distributions import normal_cdf, t_two_sided
 from liftledger.operators.arms import ALPHA, BASELINE, baseline_variant, with_baseline
-from liftledger.operators.moments import SAMPLE, moments, variance
+from liftledger.operators.moments import SAMPLE, merge_sides, moments, variance
 from liftledger.operators.scaling import broadcast_if_small
 
 # User ids have this many hexadecimal digits, each of which splits the users in two.
 ID_DIGITS = 32
+BLOCK_DIGITS = 8
 
 
 def compare_means(pairs: DataFrame) -> DataFrame:
@@ -52,38 +53,39 @@ def compare_arms(arms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def welch_test(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Welch's test of each arm's ``value`` against the baseline, whose own row holds nulls."""
+    """The figures of ``compare_means`` for each other arm's ``value`` against the baseline's."""
     arms = rows.groupBy(EXPERIMENT, *by, ARM).agg(moments(VALUE).alias(SAMPLE))
-    return compare_arms(arms, by).drop(SAMPLE, "baseline")
+    return compare_arms(arms, by).where(F.isnotnull("baseline")).drop(SAMPLE, "baseline")
 
 
-def prob_beats_baseline(rows: DataFrame) -> DataFrame:
-    """The probability that each arm's mean ``value`` exceeds the baseline's."""
-    return welch_test(rows).select(*VARIANT, "prob_beats_baseline")
-
-
-def aa_split_tests(rows: DataFrame, splits: int = ID_DIGITS, alpha: float = ALPHA) -> DataFrame:
+def aa_split_tests(rows: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Test each baseline against itself, split once by each digit of the user id.
 
     Both halves had the same treatment, so about ``alpha`` of the splits should raise a false alarm.
     Many more mean that the test does not suit this revenue.
+
+    Rows are summarized by the pattern of sides in each block of digits, and a split merges the
+    patterns' summaries. So a row is handled once per block rather than once per split.
     """
     baselines = baseline_variant(rows).withColumnRenamed(BASELINE, ARM)
-    halves = (
+    digits = F.regexp_replace(F.rpad(USER, ID_DIGITS, "-"), "[^0-7]", "b")
+    patterns = (
         rows.join(broadcast_if_small(baselines), VARIANT)
-        .withColumn("split_number", F.explode(F.sequence(F.lit(1), F.lit(splits))))
-        .withColumn("_in_a", F.expr(f"substr({USER}, split_number, 1) BETWEEN '0' AND '7'"))
-        .groupBy(EXPERIMENT, "split_number")
-        .agg(
-            moments(f"if(_in_a, {VALUE}, NULL)").alias("baseline"),
-            moments(f"if(_in_a, NULL, {VALUE})").alias(SAMPLE),
-        )
+        .withColumn("_sides", F.translate(digits, "01234567", "aaaaaaaa"))
+        .withColumn("_skipped", F.explode(F.lit(list(range(0, ID_DIGITS, BLOCK_DIGITS)))))
+        .withColumn("_pattern", F.expr(f"substr(_sides, _skipped + 1, {BLOCK_DIGITS})"))
+        .groupBy(EXPERIMENT, "_skipped", "_pattern")
+        .agg(moments(VALUE).alias(SAMPLE))
+    )
+    parts = patterns.selectExpr("*", "posexplode(split(_pattern, '')) AS (_at, _side)").selectExpr(
+        EXPERIMENT, "_skipped + _at + 1 AS split_number", "_side = 'a' AS in_baseline", SAMPLE
     )
+    halves = merge_sides(parts, [EXPERIMENT, "split_number"])
     return compare_means(halves).selectExpr(
         EXPERIMENT,
         "split_number",
-        "baseline.n AS n_a",
-        f"{SAMPLE}.n AS n_b",
+        "coalesce(baseline.n, 0) AS n_a",
+        f"coalesce({SAMPLE}.n, 0) AS n_b",
         "p_value",
         f"coalesce(p_value < {alpha}, false) AS false_alarm",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -41,22 +41,23 @@ def winsorize(
 
 
 def winsorize_per_variant(
-    rows: DataFrame, percents: Sequence[float], by: Sequence[str] = ()
+    rows: DataFrame,
+    percents: Sequence[float],
+    by: Sequence[str] = (),
+    quantiles: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Add ``pooled_value``, clipped per experiment, and ``arm_value``, that clipped again per arm.
 
     Rows come once for each of ``percents``, which ``winsor_pct`` names. One search finds the bounds
-    of all percentages and of both steps.
+    of all percentages and both steps, and any named ``quantiles`` of each arm's ``pooled_value``.
     """
-    pool = [EXPERIMENT, *by]
-    fractions = {
+    pool, quantiles = [EXPERIMENT, *by], quantiles or {}
+    tails = {
         f"{side}_{index}": fraction
         for index, percent in enumerate(percents)
         for side, fraction in tail_fractions(percent, percent).items()
     }
-    # A null arm stands for the arms pooled, and sorts before them.
-    scopes = rows.withColumn(ARM, F.explode(F.array(F.lit(None), ARM)))
-    statistics = order_statistics(scopes, [*pool, ARM], fractions)
+    statistics = order_statistics(rows, [*pool, ARM], {**tails, **quantiles}, pool=ARM)
     per_percent = [
         F.struct(
             F.lit(percent).alias("winsor_pct"),
@@ -65,18 +66,19 @@ def winsorize_per_variant(
         )
         for index, percent in enumerate(percents)
     ]
+    # The pooled group has a null arm, which sorts first.
     pooled_first = Window.partitionBy(*pool, "winsor_pct").orderBy(ARM)
     pooled = F.col("_pooled_low"), F.col("_pooled_high")
     bounds = (
-        statistics.select(*pool, ARM, F.inline(F.array(*per_percent)))
+        statistics.select(*pool, ARM, *quantiles, F.inline(F.array(*per_percent)))
         .withColumn("_pooled_low", F.first(interpolate("_low")).over(pooled_first))
         .withColumn("_pooled_high", F.first(interpolate("_high")).over(pooled_first))
-        .withColumns({side: interpolate(side, within=pooled) for side in ("_low", "_high")})
+        .withColumns({name: interpolate(name, pooled) for name in ("_low", "_high", *quantiles)})
         .where(present(ARM))
     )
     return (
         rows.join(broadcast_if_small(bounds), [*pool, ARM])
         .withColumn("pooled_value", clip(F.col(VALUE), *pooled))
         .withColumn("arm_value", clip(F.col("pooled_value"), F.col("_low"), F.col("_high")))
-        .select(*rows.columns, "winsor_pct", "pooled_value", "arm_value")
+        .select(*rows.columns, "winsor_pct", "pooled_value", "arm_value", *quantiles)
     )

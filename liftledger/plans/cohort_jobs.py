@@ -7,15 +7,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, COHORT, EXPERIMENT, IAP, MEMBER
+from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, COHORT, EXPERIMENT, IAP
 from liftledger.functions.dates import Day, date_range, day_bounds
-from liftledger.functions.scalars import present
 from liftledger.operators.acquisitions import cohort_members
 from liftledger.operators.cohorts import cohort_revenue_ledger, cohort_revenue_totals
 from liftledger.operators.coverage import complete_through
 from liftledger.operators.enrollment import srm_report
 from liftledger.operators.revenue import daily_revenue
-from liftledger.operators.scaling import broadcast_if_small, checkpoint
+from liftledger.operators.scaling import checkpoint
 from liftledger.sources.srm_csv import write_srm_report
 from liftledger.sources.store import CohortState, Store
 from liftledger.sources.tables import local_frame
@@ -30,8 +29,7 @@ def publish_srm_report(
     acquisitions: DataFrame, path: str, method: str = "goodness_of_fit"
 ) -> DataFrame:
     """Replace the stored sample-ratio report, warn of delayed users, and return the report."""
-    enrolled = checkpoint(acquisitions.where(present(EXPERIMENT)).select(*MEMBER))
-    report = checkpoint(srm_report(enrolled, method))
+    report = checkpoint(srm_report(acquisitions, method))
     write_srm_report(report, path)
     delayed = report.where("delayed_users_found = 'YES'").select(EXPERIMENT, "delay_days")
     for experiment, days in sorted(delayed.collect()):
@@ -73,9 +71,9 @@ def enrich_cohorts(
         first = min(gain[ACQUIRED] + timedelta(gain.first_day) for gain in gains)
         last = max(gain[ACQUIRED] + timedelta(gain.last_day) for gain in gains)
         revenue = daily_revenue(store.daily[AD].read(first, last), store.daily[IAP].read(first, last))
-        spans = broadcast_if_small(local_frame(store.spark, gains, _GAIN), stored=True)
+        spans = local_frame(store.spark, gains, _GAIN, broadcast=True)
         members = checkpoint(store.cohorts.read(gained).drop("last_day").join(spans, COHORT))
-        ledger = checkpoint(cohort_revenue_ledger(members, revenue, keep=["first_day"]))
+        ledger = checkpoint(cohort_revenue_ledger(members, revenue))
         store.cohorts.extend(cohort_revenue_totals(members, ledger), ledger, gained, run_number)
     log.info("Added revenue to %d cohorts", len(gained))
     return gained

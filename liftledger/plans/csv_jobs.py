@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUISITIONS, AD, COHORT, DAY, IAP, REVENUE_DATASETS
+from liftledger.columns import ACQUISITIONS, AD, COHORT, DAY, IAP, MEMBER, REVENUE_DATASETS
 from liftledger.functions.csv_fields import join_fields
 from liftledger.functions.dates import Day, date_range, day_bounds, in_range
 from liftledger.operators.report_files import (
@@ -21,11 +21,12 @@ from liftledger.operators.report_files import (
 )
 from liftledger.operators.scaling import broadcast_if_small, checkpoint
 from liftledger.plans.cohort_jobs import publish_srm_report
+from liftledger.plans.exports import publish_revenue_export
 from liftledger.sources.csv_disk import existing_paths, write_csv_files
 from liftledger.sources.csv_folder import REPORTS, CsvFolder, bad, good
 from liftledger.sources.partitions import store_and_read, write_snapshot
-from liftledger.sources.schemas import COVERAGE, DAILY
-from liftledger.sources.store import DailyTable
+from liftledger.sources.schemas import COVERAGE
+from liftledger.sources.store import Store
 from liftledger.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
@@ -38,14 +39,13 @@ def _set_bad_aside(lines: DataFrame, root: str, dataset: str) -> DataFrame:
     return good(lines)
 
 
-def import_acquisitions(folder: CsvFolder, root: str) -> DataFrame:
-    """Import the acquisition files as the daily table of a store at ``root``, and return it."""
-    folder.require_usable(ACQUISITIONS)
-    lines = _set_bad_aside(folder.daily_lines(ACQUISITIONS), root, ACQUISITIONS)
-    schema = {**DAILY[ACQUISITIONS], "line_id": "bigint"}
-    table = DailyTable(folder.spark, f"{root}/daily/{ACQUISITIONS}", schema)
-    table.write(lines, dict.fromkeys(folder.usable_days(ACQUISITIONS), datetime.now(UTC)))
-    return table.read().select("line_id", *DAILY[ACQUISITIONS])
+def import_daily(folder: CsvFolder, store: Store, dataset: str) -> DataFrame:
+    """Import a dataset's files as loaded days of a store, and return them with their ``line_id``."""
+    folder.require_usable(dataset)
+    lines = _set_bad_aside(folder.daily_lines(dataset), store.root, dataset)
+    table = store.daily[dataset]
+    table.write(lines, dict.fromkeys(folder.usable_days(dataset), datetime.now(UTC)))
+    return lines.select("line_id", *table.schema)
 
 
 def import_revenue(folder: CsvFolder, root: str) -> DataFrame:
@@ -70,7 +70,17 @@ def import_report_ledger(folder: CsvFolder, root: str) -> DataFrame:
 def srm_report_from_files(folder: CsvFolder, path: str) -> DataFrame:
     """Publish the sample-ratio report of the folder's acquisitions."""
     folder.require_usable(ACQUISITIONS)
-    return publish_srm_report(file_acquisitions(folder), path)
+    return publish_srm_report(checkpoint(file_acquisitions(folder).select(*MEMBER)), path)
+
+
+def export_from_files(
+    folder: CsvFolder, path: str, run_date: Day, experiment: int | None = None
+) -> DataFrame:
+    """Publish the per-user revenue export from the folder's daily files."""
+    folder.require_usable(ACQUISITIONS)
+    folder.warn_of_skipped(*REVENUE_DATASETS)
+    ad, iap = good(folder.daily_lines(AD)), good(folder.daily_lines(IAP))
+    return publish_revenue_export(file_acquisitions(folder), ad, iap, path, run_date, experiment)
 
 
 def generate_missing_reports(

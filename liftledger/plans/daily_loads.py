@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from liftledger.columns import ACQUISITIONS, AD, DAY, IAP, RECEIVED, USER
 from liftledger.functions.dates import Day, date_range, on_days
 from liftledger.operators.acquisitions import daily_acquisitions
-from liftledger.operators.coverage import with_load_time
 from liftledger.operators.revenue import daily_ad_revenue, daily_iap_revenue
 from liftledger.sources.store import Store
+from liftledger.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
 
 ROLLUPS = {ACQUISITIONS: daily_acquisitions, AD: daily_ad_revenue, IAP: daily_iap_revenue}
 
 
-def load_times(days: DataFrame) -> dict[date, datetime]:
-    """The ``loaded_at`` of each day in a frame with one row per day."""
+def load_times(coverage: DataFrame, dataset: str) -> dict[date, datetime]:
+    """When each of a dataset's days was loaded."""
     epoch = datetime.fromtimestamp(0, UTC)
+    days = coverage.where(F.col("dataset") == dataset)
     rows = days.select(DAY, F.unix_micros("loaded_at")).collect()
     return {day: epoch + timedelta(microseconds=micros) for day, micros in rows}
 
@@ -58,12 +59,15 @@ def load_daily(
     return load_days(store, dataset, events, {day: now for day in days if day not in finished})
 
 
-def load_as_recorded(store: Store, dataset: str, events: DataFrame, coverage: DataFrame) -> list[date]:
+def load_as_recorded(
+    store: Store, dataset: str, events: DataFrame, coverage: DataFrame
+) -> list[date]:
     """Load the missing days among those in ``coverage``, each as it stood at its ``loaded_at``."""
-    recorded = load_times(coverage.where(F.col("dataset") == dataset))
     finished = store.daily[dataset].loaded_days()
-    arrived = with_load_time(events, coverage, dataset).where(F.col(RECEIVED) <= F.col("loaded_at"))
-    return load_days(store, dataset, arrived, {d: at for d, at in recorded.items() if d not in finished})
+    loads = {day: at for day, at in load_times(coverage, dataset).items() if day not in finished}
+    schema = {DAY: "date", "loaded_at": "timestamp"}
+    timed = events.join(local_frame(store.spark, loads.items(), schema, broadcast=True), DAY)
+    return load_days(store, dataset, timed.where(f"{RECEIVED} <= loaded_at"), loads)
 
 
 def reload_late_days(store: Store, dataset: str, events: DataFrame) -> list[date]:
@@ -74,8 +78,9 @@ def reload_late_days(store: Store, dataset: str, events: DataFrame) -> list[date
     late_days = (
         events.groupBy(DAY)
         .agg(F.max(RECEIVED).alias("last_event"))
-        .join(store.coverage().where(F.col("dataset") == dataset), DAY)
+        .join(store.coverage(), DAY)
         .where("last_event > loaded_at")
-        .selectExpr(DAY, "last_event AS loaded_at")
+        .selectExpr("dataset", DAY, "last_event AS loaded_at")
     )
-    return load_days(store, dataset, events, load_times(late_days))
+    loads = store.daily[dataset].interrupted_days() | load_times(late_days, dataset)
+    return load_days(store, dataset, events, loads)

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.columns import COHORT, VARIANT
-from liftledger.functions.scalars import logit
 from liftledger.operators.catalog import experiment_overview
 from liftledger.operators.curves import INDEX, cumulative_curve
 from liftledger.operators.metrics import check_metric, positive_only, select_metric
 from liftledger.operators.profiles import DEFAULT_BINS, box_stats, check_bins, revenue_histogram
 from liftledger.operators.scaling import checkpoint, union_all
 from liftledger.operators.scorecards import check_test, revenue_summary, scorecard
-from liftledger.operators.significance import mann_whitney_over_time, welch_over_time
+from liftledger.operators.significance import (
+    mann_whitney_over_time,
+    prob_beats_baseline_over_time,
+    welch_over_time,
+)
 from liftledger.operators.winsor import winsorize
+from liftledger.session import side_by_side
 from liftledger.sources.partitions import read_partitions, write_snapshot
-from liftledger.sources.schemas import REPORT_ROWS, conform
+from liftledger.sources.schemas import REPORT_ROWS, Schema, conform
 
 log = logging.getLogger(__name__)
 
@@ -55,24 +60,17 @@ class DashboardOptions:
             raise ValueError(f"the value axis cannot run from {self.lo} to {self.hi}")
 
 
-def dashboard_panels(totals: DataFrame, options: DashboardOptions) -> dict[str, DataFrame]:
-    """One table per panel, from stored member totals."""
-    totals = conform(totals, REPORT_ROWS, "the cohort reports")
-    rows = select_metric(totals, options.metric)
-    charted = winsorize(positive_only(rows) if options.positive else rows, options.winsor_pct)
-    looks = checkpoint(welch_over_time(rows, options.winsor_pct))
-    chance = F.col("prob_beats_baseline")
+def _panel_builders(totals: DataFrame, options: DashboardOptions) -> dict[str, Callable[[], DataFrame]]:
+    rows, percent = select_metric(totals, options.metric), options.winsor_pct
+    charted = winsorize(positive_only(rows) if options.positive else rows, percent)
+    looks = checkpoint(welch_over_time(rows, percent))
     return {
-        "scorecard": scorecard(
-            totals, options.metric, options.test, options.winsor_pct, options.positive
-        ),
-        "box": box_stats(charted, options.lo, options.hi, options.log_scale),
-        "histogram": revenue_histogram(charted, options.bins, options.lo, options.hi),
-        "curve": cumulative_curve(rows, options.winsor_pct),
-        "p_value": (
-            looks if options.test == "welch" else mann_whitney_over_time(rows, options.winsor_pct)
-        ),
-        "probability": looks.select(*VARIANT, INDEX, chance, logit(chance).alias("logit")),
+        "scorecard": lambda: scorecard(totals, options.metric, options.test, percent, options.positive),
+        "box": lambda: box_stats(charted, options.lo, options.hi, options.log_scale),
+        "histogram": lambda: revenue_histogram(charted, options.bins, options.lo, options.hi),
+        "curve": lambda: cumulative_curve(rows, percent),
+        "p_value": lambda: looks if options.test == "welch" else mann_whitney_over_time(rows, percent),
+        "probability": lambda: prob_beats_baseline_over_time(looks),
     }
 
 
@@ -83,18 +81,23 @@ def publish_dashboard(
     srm: DataFrame | None = None,
     titles: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace each panel's table below ``root`` and return the stored tables.
+    """Replace each panel's table below ``root``, from stored member totals, and return the tables.
 
     With the ``srm`` report there is also an ``overview`` panel.
     """
-    panels = dashboard_panels(totals, options or DashboardOptions())
+    spark = totals.sparkSession
+    totals = conform(totals, REPORT_ROWS, "the cohort reports")
+    builders = _panel_builders(totals, options or DashboardOptions())
     if srm is not None:
-        panels["overview"] = experiment_overview(srm, titles)
-    stored = {}
-    for name, panel in panels.items():
+        builders["overview"] = lambda: experiment_overview(srm, titles)
+
+    def publish(name: str) -> Schema:
+        panel = builders[name]()
         write_snapshot(panel, f"{root}/{name}", "parquet")
-        stored[name] = read_partitions(panel.sparkSession, f"{root}/{name}", dict(panel.dtypes))
-    return stored
+        return dict(panel.dtypes)
+
+    schemas = side_by_side(spark, publish, builders)
+    return {name: read_partitions(spark, f"{root}/{name}", schemas[name]) for name in builders}
 
 
 def panel_figures(panels: dict[str, DataFrame]) -> DataFrame:

@@ -5,43 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ARM, COHORT, EXPERIMENT, REVENUE_DATASETS, USER
+from liftledger.columns import ARM, COHORT, EXPERIMENT, USER
 from liftledger.functions.dates import Day, parse_day
-from liftledger.operators.cohorts import TOTALS
+from liftledger.operators.cohorts import TOTALS, cohort_revenue_wide, member_histories
+from liftledger.operators.export import (
+    calendar_index,
+    calendar_revenue_pivot,
+    daily_amounts,
+    experiment_revenue_export,
+)
 from liftledger.operators.scaling import checkpoint
 from liftledger.sources.csv_folder import AD_CELL, IAP_CELL
 from liftledger.sources.partitions import write_partitions
 
 
-def publish_revenue_export(export: DataFrame, path: str, run_date: Day) -> DataFrame:
-    """Write ``experiment_revenue_export`` as CSV, one folder per experiment and run date.
+def publish_revenue_export(
+    acquisitions: DataFrame,
+    daily_ad: DataFrame,
+    daily_iap: DataFrame,
+    path: str,
+    run_date: Day,
+    experiment: int | None = None,
+) -> DataFrame:
+    """Export users with their revenue per calendar day, one CSV folder per experiment and run date.
 
-    A rerun for the same date replaces that export. Returns the exported rows.
+    A rerun for the same date replaces that export. Returns the rows, with the days as lists.
     """
-    stamp = F.lit(parse_day(run_date))
-    export = checkpoint(export)
-    layout = [USER, ARM]
-    widths = export.select([F.size(f"{source}_by_day") for source in REVENUE_DATASETS]).first()
-    for source, width in zip(REVENUE_DATASETS, widths or ()):
-        layout += [f"{source}_by_day[{day}] AS {source}_revenue_D{day}" for day in range(width)]
-        layout.append(f"total_{source}_revenue")
-    layout.append("total_revenue")
-    stamped = export.withColumn("run_date", stamp)
+    stamp = f"DATE'{parse_day(run_date)}' AS run_date"
+    amounts = checkpoint(daily_amounts(daily_ad, daily_iap))
+    calendars = calendar_index(amounts)
+    export = checkpoint(experiment_revenue_export(acquisitions, amounts, experiment))
+    cells = []
+    for name, days in calendars.items():
+        cells += [f"{name}_by_day[{day}] AS {name}_revenue_D{day}" for day in range(len(days))]
+        cells.append(f"total_{name}_revenue")
+
+    def layout(rows: DataFrame) -> DataFrame:
+        dense = calendar_revenue_pivot(rows, calendars)
+        return dense.selectExpr(EXPERIMENT, "run_date", USER, ARM, *cells, "total_revenue")
+
+    stamped = export.selectExpr("*", stamp)
     write_partitions(stamped, path, [EXPERIMENT, "run_date"], layout=layout, fmt="csv")
-    return export
+    return calendar_revenue_pivot(export, calendars)
 
 
-def publish_wide_reports(wide: DataFrame, path: str) -> DataFrame:
-    """Write ``cohort_revenue_wide`` as CSV, one folder per cohort, and return its rows.
+def publish_wide_reports(members: DataFrame, revenue: DataFrame, path: str) -> DataFrame:
+    """Write members with their revenue per day of age, one CSV folder per cohort.
 
-    All files share one header. Cells after a cohort's last day are empty, which is not the same as 0.
+    All files share one header. Cells after a cohort's last day are empty, which is not the same as
+    0. Returns the rows, with the days as lists.
     """
-    wide = checkpoint(wide)
-    longest = wide.agg(F.max("last_day")).first()[0] or 0
+    histories = checkpoint(member_histories(members, revenue))
+    longest = histories.agg(F.max("last_day")).first()[0] or 0
     cells = [
         f"get({days}, {age}) AS {prefix}{age}"
         for age in range(longest + 1)
         for days, prefix in (("ad_by_age", AD_CELL), ("iap_by_age", IAP_CELL))
     ]
-    write_partitions(wide, path, COHORT, layout=[USER, ARM, *cells, *TOTALS], fmt="csv")
-    return wide
+
+    def layout(rows: DataFrame) -> DataFrame:
+        return cohort_revenue_wide(rows).selectExpr(*COHORT, USER, ARM, *cells, *TOTALS)
+
+    write_partitions(histories, path, COHORT, layout=layout, fmt="csv")
+    return cohort_revenue_wide(histories)

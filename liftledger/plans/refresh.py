@@ -14,6 +14,7 @@ from liftledger.functions.dates import Day, day_bounds, utc_month
 from liftledger.operators.coverage import Events
 from liftledger.plans.cohort_jobs import enrich_cohorts, generate_cohorts, publish_srm_report
 from liftledger.plans.daily_loads import load_as_recorded, load_daily
+from liftledger.session import side_by_side
 from liftledger.sources.store import Store
 
 
@@ -23,6 +24,15 @@ def refresh_enrollment(store: Store, user_events: DataFrame, start: Day, end: Da
     publish_srm_report(store.daily[ACQUISITIONS].read(), store.srm_path)
 
 
+def load_revenue(store: Store, events: Events, start: Day, end: Day | None) -> None:
+    """Load the missing days of ad revenue and of IAP revenue."""
+
+    def load(dataset: str) -> None:
+        load_daily(store, dataset, events[dataset], start, end)
+
+    side_by_side(store.spark, load, REVENUE_DATASETS)
+
+
 def refresh_tables(
     store: Store,
     events: Events,
@@ -38,21 +48,22 @@ def refresh_tables(
     first, last = day_bounds(start, end)
     history_first, _ = day_bounds(history_start or first, first)
     refresh_enrollment(store, events[ACQUISITIONS], history_first, last)
-    for dataset in REVENUE_DATASETS:
-        load_daily(store, dataset, events[dataset], first, last)
+    load_revenue(store, events, first, last)
     generate_cohorts(store, first, last)
     enrich_cohorts(store, min(store.daily[ACQUISITIONS].loaded_days()), last)
 
 
 def refresh_as_recorded(store: Store, events: Events, coverage: DataFrame) -> None:
     """One refresh that fetches the new days of ``coverage``, each as it stood when it was loaded."""
-    fetched = {name: load_as_recorded(store, name, events[name], coverage) for name in DATASETS}
-    acquisitions = store.daily[ACQUISITIONS]
-    publish_srm_report(acquisitions.read(), store.srm_path)
-    if new_days := fetched[ACQUISITIONS]:
-        generate_cohorts(store, new_days[0], new_days[-1])
-    if all_days := acquisitions.loaded_days():
-        enrich_cohorts(store, min(all_days), max(all_days))
+
+    def load(dataset: str) -> None:
+        load_as_recorded(store, dataset, events[dataset], coverage)
+
+    side_by_side(store.spark, load, DATASETS)
+    publish_srm_report(store.daily[ACQUISITIONS].read(), store.srm_path)
+    if days := store.daily[ACQUISITIONS].loaded_days():
+        generate_cohorts(store, min(days), max(days))
+        enrich_cohorts(store, min(days), max(days))
 
 
 def replay_refreshes(store: Store, events: Events, coverage: DataFrame) -> None:

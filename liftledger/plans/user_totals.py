@@ -9,7 +9,7 @@ from liftledger.columns import DAY, RECEIVED, USER
 from liftledger.functions.dates import in_utc_month, on_days, utc_month
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.revenue import PURCHASE, dedup_purchases, furthest_progress
-from liftledger.operators.scaling import checkpoint, join_null_safe, union_all
+from liftledger.operators.scaling import join_null_safe, union_all
 from liftledger.sources.merge_table import MergeTable, accumulate
 from liftledger.sources.partitions import read_partitions, write_snapshot
 from liftledger.sources.schemas import PURCHASES
@@ -66,10 +66,10 @@ class UserTotals:
 
     def _new_purchases(self, batch: int, currency_events: DataFrame) -> DataFrame:
         """Store and return the batch's purchases that no earlier batch had."""
-        purchases = checkpoint(dedup_purchases(currency_events.where(present(USER))).select(PURCHASE))
+        events = currency_events.where(present(USER, "price_usd"))
         counted = read_partitions(self.spark, self._purchases_path, {**PURCHASES, "batch": "bigint"})
-        same_days = on_days(DAY, purchases.agg(F.collect_set(DAY)).first()[0])
+        same_days = on_days(DAY, events.agg(F.collect_set(DAY)).first()[0])
         earlier = counted.where(same_days & (F.col("batch") < batch))
-        new = join_null_safe(purchases, earlier, PURCHASE, "left_anti")
+        new = join_null_safe(dedup_purchases(events).drop("copies"), earlier, PURCHASE, "left_anti")
         write_snapshot(new, f"{self._purchases_path}/batch={batch}", "parquet")
         return read_partitions(self.spark, self._purchases_path, PURCHASES, [f"batch={batch}"])

@@ -23,7 +23,8 @@ def _first_week(inputs: Inputs, attributes: Sequence[str]) -> DataFrame:
 def events_to_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm's revenue per user and Welch's test, from raw events with nothing stored between."""
     inputs = Inputs(spark, data_dir)
-    card = scorecard(member_totals(inputs.earning_members(), inputs.revenue()), quartiles=False)
+    totals = checkpoint(member_totals(inputs.earning_members(), inputs.revenue()))
+    card = scorecard(totals, quartiles=False)
     return card.selectExpr(*VARIANT, "users", "total_revenue revenue", "arpu", "std_dev", "p_value")
 
 

@@ -7,14 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUISITIONS, COHORT, DAY, RECEIVED, REVENUE_DATASETS, USER
+from liftledger.columns import ACQUISITIONS, COHORT, RECEIVED, REVENUE_DATASETS
 from liftledger.functions.dates import Day, parse_day, utc_midnight
 from liftledger.operators import cohorts, coverage
 from liftledger.operators.acquisitions import cohort_members
 from liftledger.operators.enrollment import experiment_ends
-from liftledger.operators.export import experiment_revenue_export
-from liftledger.operators.revenue import daily_ad_revenue, daily_iap_revenue
-from liftledger.operators.scaling import checkpoint
+from liftledger.operators.revenue import event_amounts
 from liftledger.plans import cohort_jobs, daily_loads, exports, refresh
 from liftledger.queries.inputs import Inputs
 from liftledger.session import new_run_folder
@@ -56,8 +54,8 @@ def enrich_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     store, days = inputs.new_store(), inputs.days(ACQUISITIONS)
     refresh.refresh_enrollment(store, inputs["user_events"], *days)
     for dataset, events in inputs.events(*REVENUE_DATASETS).items():
-        listed = inputs["loaded_days"].where(F.col("dataset") == dataset)
-        daily_loads.load_days(store, dataset, events, daily_loads.load_times(listed))
+        listed = daily_loads.load_times(inputs["loaded_days"], dataset)
+        daily_loads.load_days(store, dataset, events, listed)
     cohort_jobs.generate_cohorts(store, *days)
     cohort_jobs.enrich_cohorts(store, *days)
     return store.cohorts.read()
@@ -76,8 +74,8 @@ def extend_ledger(spark: SparkSession, data_dir: str, resume_day: Day = RESUME_D
     for run_number, (through, arrived) in enumerate(runs, start=1):
         if through < first:
             continue
-        for dataset, events in inputs.events(*REVENUE_DATASETS).items():
-            daily_loads.load_daily(store, dataset, events.where(arrived), first, through)
+        events = {dataset: table.where(arrived) for dataset, table in inputs.events().items()}
+        refresh.load_revenue(store, events, first, through)
         cohort_jobs.enrich_cohorts(store, first, last, run_number)
     return store.cohorts.read_ledger()
 
@@ -106,17 +104,16 @@ def cohort_revenue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_revenue_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide cohort reports, with ad and IAP revenue for every day of age."""
     inputs = Inputs(spark, data_dir)
-    wide = cohorts.cohort_revenue_wide(inputs.earning_members(), inputs.revenue())
-    return exports.publish_wide_reports(wide, new_run_folder(spark, "wide-reports"))
+    path = new_run_folder(spark, "wide-reports")
+    return exports.publish_wide_reports(inputs.earning_members(), inputs.revenue(), path)
 
 
 def export_experiment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each experiment's users with their revenue on every calendar day."""
     inputs = Inputs(spark, data_dir)
-    ad = checkpoint(daily_ad_revenue(inputs["ad_events"]).select(DAY, USER, "revenue_sum"))
-    iap = checkpoint(daily_iap_revenue(inputs["currency_events"]))
-    export = experiment_revenue_export(inputs.acquisitions(), ad, iap)
-    return exports.publish_revenue_export(export, new_run_folder(spark, "exports"), date.today())
+    ad, iap = event_amounts(inputs["ad_events"], inputs["currency_events"])
+    path = new_run_folder(spark, "exports")
+    return exports.publish_revenue_export(inputs.acquisitions(), ad, iap, path, date.today())
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def _by_calendar(source: str, amount: str) -> str:
         LEFT JOIN daily_{source} USING (user_pseudo_id, event_date) GROUP BY 1)"""
 
 
-EXPORT_EXPERIMENT_REVENUE = f"""{EVENTS}
+EXPORT_ROWS = f"""
     SELECT experiment_number, user_pseudo_id, experiment_group,
            coalesce(ad_days, []) AS ad_by_day, coalesce(list_sum(ad_days), 0) AS total_ad_revenue,
            coalesce(iap_days, []) AS iap_by_day,
@@ -98,6 +98,8 @@ EXPORT_EXPERIMENT_REVENUE = f"""{EVENTS}
     LEFT JOIN {_by_calendar("ad", "revenue_sum")} USING (user_pseudo_id)
     LEFT JOIN {_by_calendar("iap", "total_usd_revenue")} USING (user_pseudo_id)"""
 
+EXPORT_EXPERIMENT_REVENUE = f"{EVENTS} {EXPORT_ROWS}"
+
 REVENUE_RECONCILIATION = f"""{EVENTS}
     SELECT event_date,
            CASE WHEN user_pseudo_id IS NULL THEN 'no_user'

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.columns import ACQUISITIONS
 from liftledger.operators import report_files
+from liftledger.operators.scorecards import scorecard
 from liftledger.plans import csv_jobs
-from liftledger.queries.inputs import Inputs
+from liftledger.queries.inputs import NO_DAYS, Inputs
 from liftledger.session import new_run_folder
 from liftledger.sources.csv_folder import REPORTS, good
 from liftledger.sources.srm_csv import srm_as_text
@@ -22,8 +23,8 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_acquisition_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the daily acquisition files as one typed table."""
-    folder = Inputs(spark, data_dir).csv_folder()
-    return csv_jobs.import_acquisitions(folder, new_run_folder(spark, "import"))
+    inputs = Inputs(spark, data_dir)
+    return csv_jobs.import_daily(inputs.csv_folder(), inputs.new_store(), ACQUISITIONS)
 
 
 def import_revenue_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,24 @@ def report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_files.report_totals_check(reports)
 
 
+def report_cells_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports' day cells that disagree with the daily revenue files."""
+    return report_files.report_cells_check(Inputs(spark, data_dir).csv_folder())
+
+
+def scorecard_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main scorecard straight from the cohort report files, without importing them."""
+    folder = Inputs(spark, data_dir).csv_folder()
+    folder.warn_of_skipped(REPORTS)
+    return scorecard(report_files.report_totals(folder)).drop("members")
+
+
+def export_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each experiment's users with their revenue per day, from the daily files."""
+    folder = Inputs(spark, data_dir).csv_folder()
+    return csv_jobs.export_from_files(folder, new_run_folder(spark, "exports"), date.today())
+
+
 def srm_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sample-ratio report from the acquisition files that can be read."""
     folder = Inputs(spark, data_dir).csv_folder()
@@ -60,7 +79,7 @@ def srm_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_missing_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a report file for every cohort that has none yet."""
     folder = Inputs(spark, data_dir).csv_folder()
-    days = folder.usable_days(ACQUISITIONS) or {date.today()}
+    days = folder.usable_days(ACQUISITIONS) or NO_DAYS
     root = new_run_folder(spark, "reports")
     return csv_jobs.generate_missing_reports(folder, root, min(days), max(days))
 

@@ -1,5 +1,7 @@
 """The results of ``csv_files`` in DuckDB SQL."""
 
+from liftledger.queries.cohorts_sql import EXPORT_ROWS
+from liftledger.queries.scorecards_sql import scorecard_of
 from liftledger.queries.shared_sql import SRM_ROWS, VARIANT
 
 FOLDER = r"""WITH
@@ -66,7 +68,7 @@ FOLDER = r"""WITH
         FROM good WHERE dataset = 'acquisitions'),
     acquisitions AS (FROM acquisition_lines WHERE user_pseudo_id IS NOT NULL),
     revenue_lines AS (
-        SELECT file_id, line_id, file_date AS event_date, field['user_pseudo_id'] AS user_pseudo_id,
+        SELECT dataset, line_id, file_date AS event_date, field['user_pseudo_id'] AS user_pseudo_id,
                coalesce(field['revenue_sum']::DOUBLE, 0) AS ad,
                coalesce(field['ad_impression_count']::BIGINT, 0) AS impressions,
                coalesce(field['total_usd_revenue']::DOUBLE, 0) AS iap
@@ -126,6 +128,36 @@ REPORT_TOTALS_CHECK = f"""{FOLDER}
                      WHEN 'total_revenue' THEN ad_cells + iap_cells END AS expected_value
     FROM reports JOIN cells USING (line_id) WHERE abs(stored_value - expected_value) > 0.000001"""
 
+REPORT_CELLS_CHECK = f"""{FOLDER},
+    day_cells AS (
+        SELECT line_id, path, user_pseudo_id, split_part(name, '_D', 2)::INTEGER AS age_day,
+               file_date + age_day AS event_date, if(name LIKE 'Ad%', 'ad', 'iap') AS dataset,
+               coalesce(cell::DOUBLE, 0) AS stored_value
+        FROM reports JOIN cells USING (line_id) WHERE name SIMILAR TO '(AdRev|IAPRev)_D[0-9]+')
+    SELECT c.line_id, path, age_day, event_date, dataset, stored_value,
+           coalesce(sum(ad + iap), 0) AS daily_value
+    FROM day_cells c
+    JOIN (SELECT dataset, file_date AS event_date FROM files WHERE usable)
+    USING (dataset, event_date)
+    LEFT JOIN revenue_lines USING (dataset, event_date, user_pseudo_id)
+    GROUP BY ALL HAVING abs(stored_value - daily_value) > 0.000001"""
+
+SCORECARD_FROM_FILES = f"""{FOLDER},
+    assigned AS (
+        SELECT {VARIANT}, user_pseudo_id, coalesce(field['total_ad_revenue']::DOUBLE, 0) AS ad,
+               coalesce(field['total_iap_revenue']::DOUBLE, 0) AS iap, ad + iap AS value
+        FROM reports WHERE experiment_group IS NOT NULL)
+    {scorecard_of("assigned")}"""
+
+EXPORT_FROM_FILES = f"""{FOLDER},
+    daily_ad AS (
+        SELECT event_date, user_pseudo_id, sum(ad) AS revenue_sum
+        FROM revenue_lines WHERE dataset = 'ad' GROUP BY 1, 2),
+    daily_iap AS (
+        SELECT event_date, user_pseudo_id, sum(iap) AS total_usd_revenue
+        FROM revenue_lines WHERE dataset = 'iap' GROUP BY 1, 2)
+    {EXPORT_ROWS}"""
+
 GENERATE_MISSING_REPORT_FILES = f"""{FOLDER}
     SELECT line_id, stem || '.csv' AS report_path, user_pseudo_id, {VARIANT}
     FROM (SELECT *, 'reports/' || experiment_number || '/' || acquisition_date AS stem
@@ -154,6 +186,6 @@ UPDATE_REPORT_FILES = f"""{FOLDER},
            iap_cells + coalesce(sum(iap), 0) AS total_iap_revenue,
            total_ad_revenue + total_iap_revenue AS total_revenue
     FROM reports JOIN added USING (file_id)
-    LEFT JOIN (SELECT * EXCLUDE (file_id, line_id) FROM revenue_lines)
+    LEFT JOIN (SELECT * EXCLUDE (dataset, line_id) FROM revenue_lines)
     USING (event_date, user_pseudo_id)
     GROUP BY line_id, path, file_date, user_pseudo_id, experiment_group, ad_cells, iap_cells"""

@@ -58,14 +58,14 @@ def delayed_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 def srm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each experiment's arm sizes, sample-ratio verdict and enrollment dates."""
     inputs = Inputs(spark, data_dir)
-    return srm_as_text(publish_srm_report(inputs.acquisitions(), inputs.new_store().srm_path))
+    return srm_as_text(publish_srm_report(inputs.enrolled, inputs.new_store().srm_path))
 
 
 def experiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's title, dates, users and arms, from the published sample-ratio report."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store()
-    publish_srm_report(inputs.acquisitions(), store.srm_path)
+    publish_srm_report(inputs.enrolled, store.srm_path)
     return catalog.experiment_overview(store.srm_report(), inputs["experiment_titles"])
 
 

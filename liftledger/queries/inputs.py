@@ -15,7 +15,7 @@ from liftledger.operators.cohorts import cohort_horizon
 from liftledger.operators.coverage import event_span
 from liftledger.operators.enrollment import experiment_ends
 from liftledger.operators.metrics import select_metric
-from liftledger.operators.revenue import event_revenue
+from liftledger.operators.revenue import daily_revenue, event_amounts
 from liftledger.operators.scaling import checkpoint
 from liftledger.session import new_run_folder
 from liftledger.sources.csv_folder import CsvFolder
@@ -23,6 +23,9 @@ from liftledger.sources.schemas import EVENT_TABLES
 from liftledger.sources.store import Store
 from liftledger.sources.tables import read_table, stream_table
 
+# Stands in for the date range of tables without any dated event.
+NO_DAYS = (date(1970, 1, 1), date(1970, 1, 1))
+
 
 class Inputs:
     """The tables at ``<data_dir>/<table>.parquet``, each read when it is first needed."""
@@ -45,8 +48,8 @@ class Inputs:
         return {dataset: self[EVENT_TABLES[dataset]] for dataset in datasets or DATASETS}
 
     def days(self, *datasets: str) -> tuple[date, date]:
-        """The first and last event date of those tables; just today if they have no dated event."""
-        return event_span(self.events(*datasets).values()) or (date.today(), date.today())
+        """The first and last event date of those tables together."""
+        return event_span(self.events(*datasets).values()) or NO_DAYS
 
     def latest_day(self) -> date:
         """The last day on which users were observed."""
@@ -71,7 +74,7 @@ class Inputs:
 
     def revenue(self) -> DataFrame:
         """Ad and IAP revenue per user and day."""
-        return event_revenue(self["ad_events"], self["currency_events"])
+        return daily_revenue(*event_amounts(self["ad_events"], self["currency_events"]))
 
     def rows(self, metric: str = "total") -> DataFrame:
         """The stored report rows, with one metric as their ``value``."""

@@ -18,8 +18,9 @@ from liftledger.columns import (
 from liftledger.operators import coverage
 from liftledger.operators.scaling import checkpoint, join_null_safe
 from liftledger.plans import daily_loads
+from liftledger.plans.refresh import load_revenue
 from liftledger.plans.user_totals import UserTotals
-from liftledger.queries.inputs import Inputs
+from liftledger.queries.inputs import NO_DAYS, Inputs
 from liftledger.session import new_run_folder
 
 
@@ -47,14 +48,16 @@ def load_daily_iap_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's volume per day, to spot empty, thin or doubly delivered days."""
     inputs = Inputs(spark, data_dir)
-    return coverage.daily_volumes(inputs.events(), *inputs.days())
+    days = inputs.days()
+    return coverage.daily_volumes(inputs.events(), *days).where(F.lit(days is not NO_DAYS))
 
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each load has yet to fetch, and the events waiting there."""
     inputs = Inputs(spark, data_dir)
-    pending = coverage.pending_days(inputs["loaded_days"], DATASETS, *inputs.days())
-    return coverage.waiting_events(pending, inputs.events())
+    days = inputs.days()
+    pending = coverage.pending_days(inputs["loaded_days"], DATASETS, *days)
+    return coverage.waiting_events(pending, inputs.events()).where(F.lit(days is not NO_DAYS))
 
 
 def load_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +65,9 @@ def load_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store, days = inputs.new_store(), inputs.days(*REVENUE_DATASETS)
     for dataset in REVENUE_DATASETS:
-        recorded = inputs["loaded_days"].where(F.col("dataset") == dataset)
-        store.daily[dataset].record(daily_loads.load_times(recorded))
+        store.daily[dataset].record(daily_loads.load_times(inputs["loaded_days"], dataset))
     for _ in range(2):
-        for dataset, events in inputs.events(*REVENUE_DATASETS).items():
-            daily_loads.load_daily(store, dataset, events, *days)
+        load_revenue(store, inputs.events(*REVENUE_DATASETS), *days)
     amounts = {AD: "coalesce(revenue_sum, 0) AS revenue", IAP: "total_usd_revenue AS revenue"}
     return coverage.by_dataset(
         {name: store.daily[name].read().selectExpr(DAY, USER, amounts[name]) for name in amounts}

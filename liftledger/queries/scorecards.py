@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUIRED, ARM, COHORT, EXPERIMENT, MEMBER, VALUE, VARIANT
-from liftledger.operators import catalog, profiles, scorecards, welch
+from liftledger.operators import catalog, profiles, scorecards, verdicts, welch
 from liftledger.operators.metrics import LOG_AXIS_FLOOR, positive_only, selections
 from liftledger.operators.rank_test import mann_whitney_test
 from liftledger.operators.scaling import checkpoint, union_all
@@ -80,6 +80,17 @@ def aa_split_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return welch.aa_split_tests(Inputs(spark, data_dir).rows())
 
 
+def corrected_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's p-values corrected for testing several arms against one baseline."""
+    tests = welch.welch_test(Inputs(spark, data_dir).rows()).select(*VARIANT, "p_value")
+    return verdicts.holm_correction(tests)
+
+
+def detectable_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest lift each comparison can find, and the arm size needed to find 10 percent."""
+    return verdicts.detectable_lift(Inputs(spark, data_dir).rows())
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm's box plot, for a linear and for a logarithmic axis."""
     axes = {"linear": "true", "log": f"{VALUE} >= {LOG_AXIS_FLOOR}"}

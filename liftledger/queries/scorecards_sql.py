@@ -28,9 +28,31 @@ def _summary(rows: str, by: str = "experiment_number") -> str:
               FROM {rows} GROUP BY {by}, experiment_group))"""
 
 
-SCORECARD_WELCH = f"""
-    SELECT s.* EXCLUDE (n), p_value, prob_beats_baseline
-    FROM {_summary(_ROWS)} s JOIN {welch_by_arm(_ROWS)} USING ({VARIANT})"""
+def scorecard_of(rows: str) -> str:
+    """The main scorecard of rows with a user, ``ad``, ``iap`` and ``value``."""
+    return f"""
+        SELECT s.* EXCLUDE (n), p_value, prob_beats_baseline
+        FROM {_summary(rows)} s JOIN {welch_by_arm(rows)} USING ({VARIANT})"""
+
+
+SCORECARD_WELCH = scorecard_of(_ROWS)
+
+CORRECTED_SIGNIFICANCE = f"""
+    SELECT {VARIANT}, p_value,
+           if(p_value IS NULL, NULL, least(1, max(scaled) OVER smaller)) AS adjusted_p_value,
+           coalesce(adjusted_p_value < 0.05, false) AS significant
+    FROM (SELECT *, p_value * count(p_value) OVER (
+                        PARTITION BY experiment_number ORDER BY p_value DESC) AS scaled
+          FROM {welch_by_arm(_ROWS)} WHERE n_a IS NOT NULL)
+    WINDOW smaller AS (PARTITION BY experiment_number ORDER BY p_value)"""
+
+# The factor is the sum of the standard normal quantiles at 0.975 and 0.8.
+DETECTABLE_LIFT = f"""
+    SELECT {VARIANT}, n_a AS n_baseline, n_b AS n_variant,
+           100 * 2.8015852181129683e0 * sqrt(spread) / nullif(abs(mean_a), 0) AS detectable_lift_pct,
+           ceil(nullif(var_a + var_b, 0) * pow(2.8015852181129683e0 / nullif(0.1 * mean_a, 0), 2))
+               ::BIGINT AS members_needed
+    FROM {welch_by_arm(_ROWS)} WHERE n_a IS NOT NULL"""
 
 SCORECARD_MANN_WHITNEY = f"""
     SELECT {VARIANT}, baseline_group, n_baseline, n_variant, u, p_value

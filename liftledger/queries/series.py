@@ -45,7 +45,8 @@ def mann_whitney_over_time_winsorized(spark: SparkSession, data_dir: str) -> Dat
 
 def prob_beats_baseline_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability, after each cohort, that an arm's IAP revenue per user is the higher."""
-    return significance.prob_beats_baseline_over_time(Inputs(spark, data_dir).rows("iap"))
+    looks = significance.welch_over_time(Inputs(spark, data_dir).rows("iap"))
+    return significance.prob_beats_baseline_over_time(looks)
 
 
 def significance_crossings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,5 +52,5 @@ STREAM_REVENUE_FILES = f"""{FOLDER}
            count(l.line_id) - count(r.line_id) AS bad_lines,
            count(DISTINCT user_pseudo_id) AS users, coalesce(sum(ad + iap), 0) AS revenue
     FROM files f LEFT JOIN csv_lines l ON l.file_id = f.file_id
-    LEFT JOIN revenue_lines r ON r.line_id = l.line_id
+    LEFT JOIN (SELECT * EXCLUDE (dataset) FROM revenue_lines) r ON r.line_id = l.line_id
     WHERE usable AND dataset IN ('ad', 'iap') GROUP BY dataset, file_date"""

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,8 +23,14 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh has more distinct stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_overrides_lock = threading.Lock()
+# Per session and setting: the caller's own value, and how many blocks now override it.
+_overrides: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+
 
 def build_session(
     app_name: str = "liftledger",
@@ -32,19 +45,35 @@ def build_session(
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and restore the caller's afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Override a SQL setting in a ``with`` block. The last such block to end restores it."""
+    with _overrides_lock:
+        original, blocks = _overrides.get((spark, key)) or (spark.conf.get(key, None), 0)
+        _overrides[spark, key] = original, blocks + 1
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
+        with _overrides_lock:
+            original, blocks = _overrides.pop((spark, key))
+            if blocks > 1:
+                _overrides[spark, key] = original, blocks - 1
+            elif original is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, original)
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run a Spark job for each item at once, so that small stages do not leave the cluster idle.
+
+    All jobs finish before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return {item: run.result() for item, run in runs.items()}
 
 
 def is_local(spark: SparkSession) -> bool:

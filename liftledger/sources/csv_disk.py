@@ -7,19 +7,21 @@ Spark's own CSV reader takes either form.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftledger.columns import EXPERIMENT
+from liftledger.functions.dates import Day, in_range
 from liftledger.operators.scaling import broadcast_if_small, checkpoint
-from liftledger.sources.csv_folder import REPORTS, CsvFolder
+from liftledger.sources.csv_folder import CsvFolder, good, report_path_parts
 from liftledger.sources.files import absolute_path, data_files, publish, staging_folder
-from liftledger.sources.schemas import INPUTS
+from liftledger.sources.schemas import DAILY, INPUTS, SchemaError
 from liftledger.sources.tables import local_frame
 
 LINES_PER_PART = 1_000_000
+_GLOB_SIGNS = re.compile(r"[*?\[\]{}\\]")
 _PART_SUFFIX = re.compile(r"(?<=\.csv)/part-[^/]*\Z")
 
 
@@ -28,34 +30,51 @@ def _file_path(part: str, folders: Mapping[str, str]) -> str:
     return folders.get(top, top) + slash + rest
 
 
-def scan_csv_folder(
-    spark: SparkSession, root: str, folders: Mapping[str, str] | None = None
-) -> CsvFolder:
-    """Read every file below ``root``, reports that a later one has replaced included.
-
-    ``folders`` maps other names of top folders to the expected ones, as in ``{"Ads": "ad"}``.
-    """
-    paths = {part: _file_path(part, folders or {}) for part in data_files(spark, root)}
+def _list_parts(spark: SparkSession, root: str, folders: Mapping[str, str]) -> DataFrame:
+    """One row per physical file, with its logical file's id and path and what that path says."""
+    paths = {part: _file_path(part, folders) for part in data_files(spark, root)}
     ids = {path: file_id for file_id, path in enumerate(sorted(set(paths.values())))}
-    if not ids:
-        return CsvFolder.of(*(local_frame(spark, [], INPUTS[t]) for t in ("csv_files", "csv_lines")))
-    base = absolute_path(spark, root).rstrip("/")
-    parts = local_frame(
-        spark,
-        [(f"{base}/{part}", ids[path], path) for part, path in paths.items()],
-        {"part": "string", "file_id": "bigint", "path": "string"},
-    )
+    parts = [(part, ids[path], path) for part, path in paths.items()]
+    listing = local_frame(spark, parts, {"part": "string", "file_id": "bigint", "path": "string"})
+    return listing.withColumns(report_path_parts("path"))
+
+
+def _read_text(spark: SparkSession, root: str, parts: Sequence[str]) -> DataFrame:
+    """The lines of the given files, numbered once and for all, each with its ``part``."""
+    literal_paths = [_GLOB_SIGNS.sub(r"\\\g<0>", f"{root}/{part}") for part in parts]
     without_host = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
-    text = checkpoint(
-        spark.read.text(root, recursiveFileLookup=True).selectExpr(
+    root_length = len(absolute_path(spark, root).rstrip("/"))
+    return checkpoint(
+        spark.read.text(literal_paths, recursiveFileLookup=True).selectExpr(
             "monotonically_increasing_id() AS line_id",
             "value AS line",
-            f"url_decode(replace({without_host}, '+', '%2B')) AS part",
+            f"substr(url_decode(replace({without_host}, '+', '%2B')), {root_length + 2}) AS part",
             "_metadata.file_block_start = 0 AS in_first_block",
         )
     )
-    first_lines = text.where("in_first_block").groupBy("part").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header")
+
+
+def scan_csv_folder(
+    spark: SparkSession,
+    root: str,
+    only: Column | str = "true",
+    folders: Mapping[str, str] | None = None,
+) -> CsvFolder:
+    """Read the files below ``root``, reports that a later one has replaced included.
+
+    ``only`` chooses files by ``path`` or ``report_path_parts`` before any is opened. ``folders``
+    maps other names of the top folders to the expected ones, as in ``{"Ads": "ad"}``.
+    """
+    parts = _list_parts(spark, root, folders or {}).where(only).select("part", "file_id", "path")
+    chosen = [row.part for row in parts.collect()]
+    if not chosen:
+        files, lines = (local_frame(spark, [], INPUTS[name]) for name in ("csv_files", "csv_lines"))
+        return CsvFolder.of(files, lines)
+    text = _read_text(spark, root, chosen)
+    first_lines = (
+        text.where("in_first_block")
+        .groupBy("part")
+        .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
     )
     headed = checkpoint(parts.join(first_lines, "part", "left"))
     # Parts that disagree on the header leave their file with a blank one, which makes it unusable.
@@ -69,24 +88,45 @@ def scan_csv_folder(
 def _with_superseded(folder: CsvFolder) -> DataFrame:
     cohort = Window.partitionBy("dataset", EXPERIMENT, "file_date")
     furthest = F.max(F.when(F.isnull("problem"), F.col("last_day"))).over(cohort)
-    superseded = (F.col("dataset") == REPORTS) & (F.col("last_day") < furthest)
-    return folder.files.withColumn("superseded", F.coalesce(superseded, F.lit(False)))
+    superseded = F.coalesce(F.col("last_day") < furthest, F.lit(False))
+    return folder.files.withColumn("superseded", superseded)
 
 
 def superseded_reports(folder: CsvFolder) -> DataFrame:
-    """The paths of reports whose cohort has a usable one with more days. They can be cleared away."""
+    """The paths of reports that are no longer needed, as their cohort has one with more days."""
     return _with_superseded(folder).where("superseded").select("path")
 
 
 def read_csv_folder(
-    spark: SparkSession, root: str, folders: Mapping[str, str] | None = None
+    spark: SparkSession,
+    root: str,
+    only: Column | str = "true",
+    folders: Mapping[str, str] | None = None,
 ) -> CsvFolder:
-    """The folder as jobs see it: each cohort's extended report stands in place of its older ones."""
-    folder = scan_csv_folder(spark, root, folders)
+    """``scan_csv_folder`` with each cohort's extended report in place of its older ones."""
+    folder = scan_csv_folder(spark, root, only, folders)
     current = _with_superseded(folder).where("NOT superseded").drop("superseded")
     return CsvFolder(checkpoint(current), folder.lines)
 
 
+def read_daily_csv(
+    spark: SparkSession,
+    root: str,
+    dataset: str,
+    start: Day,
+    end: Day | None = None,
+    skip_bad: bool = False,
+) -> DataFrame:
+    """A daily dataset's typed rows. A wrong header is an error, or with ``skip_bad`` a warning."""
+    only = (F.col("dataset") == dataset) & in_range("file_date", start, end)
+    folder = scan_csv_folder(spark, root, only)
+    unusable = [file.path for file in folder.listing if file.problem]
+    if unusable and not skip_bad:
+        raise SchemaError(f"these files lack the right header: {', '.join(unusable)}")
+    folder.require_usable(dataset)
+    return good(folder.daily_lines(dataset)).select(*DAILY[dataset])
+
+
 def existing_paths(spark: SparkSession, root: str) -> DataFrame:
     """The ``path`` of each file below ``root``, without reading any."""
     paths = {_file_path(part, {}) for part in data_files(spark, root)}

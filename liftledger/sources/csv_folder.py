@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUIRED, ARM, DATASETS, DAY, EXPERIMENT, USER
-from liftledger.functions.csv_fields import is_double, split_fields
+from liftledger.functions.csv_fields import is_double, plain_line_pattern, split_fields
 from liftledger.functions.scalars import normalize_id
 from liftledger.operators.cohorts import TOTALS
 from liftledger.operators.scaling import broadcast_if_small, checkpoint
@@ -160,19 +160,20 @@ class CsvFolder:
         A bad line has a ``reason`` and keeps its text as ``bad_line``.
         """
         in_folders = F.substring_index("path", "/", 1).isin(*datasets) if datasets else F.lit(True)
-        files = broadcast_if_small(self.files.where(in_folders), stored=True)
-        # A generator keeps the optimizer from copying the split into every later filter.
-        split_once = F.explode(F.array(split_fields(F.col("line"))))
+        files = self.files.where(in_folders).withColumn("_plain", plain_line_pattern(F.col("kinds")))
+        fields = split_fields(F.col("line"))
         reason = (
             F.when(F.isnotnull("problem"), F.concat(F.lit("file_"), "problem"))
-            .when(F.isnull("fields"), "quoting")
-            .when(F.size("fields") != F.size("kinds"), "field_count")
-            .when(F.array_contains(F.zip_with("fields", "kinds", _fits), False), "number")
+            .when(F.regexp_instr("line", "_plain") > 0, None)
+            .when(fields.isNull(), "quoting")
+            .when(F.size(fields) != F.size("kinds"), "field_count")
+            .when(F.array_contains(F.zip_with(fields, "kinds", _fits), False), "number")
         )
+        # Generators keep the optimizer from copying these expressions into every later use.
         return (
-            self.lines.join(files, "file_id")
-            .withColumn("fields", split_once)
-            .withColumn("reason", reason)
+            self.lines.join(broadcast_if_small(files, stored=True), "file_id")
+            .withColumn("reason", F.explode(F.array(reason)))
+            .withColumn("fields", F.explode(F.array(fields)))
             .withColumn("bad_line", F.expr("if(reason IS NULL, NULL, line)"))
         )
 

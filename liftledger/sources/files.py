@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
@@ -79,34 +79,32 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
+        self._seen: int | None = None
 
-    def last_number(self, before: int | None = None) -> int | None:
-        """The number of the newest note, or of the newest below ``before``; None without one."""
-        names = child_names(self.spark, self.folder)
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return max((n for n in numbers if before is None or n < before), default=None)
-
-    def read(self, before: int | None = None) -> dict:
-        """The content of that note; empty without one."""
-        number = self.last_number(before)
-        if number is None:
+    def read(self, back: int = 0) -> dict:
+        """The content of the newest note, or of the one ``back`` before it; empty without one."""
+        number = self._newest() - back
+        if number < 1:
             return {}
-        system, note = _resolve(self.spark, f"{self.folder}/{number}.json")
-        stream = system.open(note)
-        try:
+        system, note = _resolve(self.spark, self._path(number))
+        with closing(system.open(note)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
-    def commit(self, content: dict, number: int | None = None) -> None:
-        """Add a note under the given number, by default the next one."""
-        if number is None:
-            number = (self.last_number() or 0) + 1
+    def commit(self, content: dict) -> None:
+        """Add the next note."""
         draft = f"{self.folder}/_{uuid.uuid4().hex}.draft"
         system, target = _resolve(self.spark, draft)
-        stream = system.create(target, False)
-        try:
-            stream.write(json.dumps(content, indent=0, sort_keys=True).encode())
-        finally:
-            stream.close()
-        publish(self.spark, draft, f"{self.folder}/{number}.json")
+        with closing(system.create(target, False)) as stream:
+            stream.write(json.dumps(content, sort_keys=True).encode())
+        publish(self.spark, draft, self._path(self._newest() + 1))
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number}.json"
+
+    def _newest(self) -> int:
+        if self._seen is None:
+            notes = [name for name in child_names(self.spark, self.folder) if name.endswith(".json")]
+            self._seen = max((int(name.removesuffix(".json")) for name in notes), default=0)
+        while exists(self.spark, self._path(self._seen + 1)):
+            self._seen += 1
+        return self._seen

@@ -52,24 +52,28 @@ class MergeTable:
 
     def last_batch(self) -> int | None:
         """The number of the newest merged batch; None for a new table."""
-        return self._journal.last_number()
+        return self._journal.read().get("batch")
 
     def has_merged(self, batch: int) -> bool:
         """Whether this batch or a later one is in the table."""
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` the newest batch if its number is given."""
-        return self._read(self._journal.read(before))
+    def read(self) -> DataFrame:
+        """The current rows. The frame stays valid until the second merge from now."""
+        return self._read(self._slots())
+
+    def read_previous(self) -> DataFrame:
+        """The rows from before the newest batch. The frame stays valid until the next merge."""
+        return self._read(self._slots(back=1))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table that is not split."""
         if self.has_merged(batch):
             return
-        slot = 1 - self._journal.read().get("", 1)
+        slot = 1 - self._slots().get("", 1)
         write_snapshot(rows.select(*self.schema), f"{self.path}/slot={slot}", "parquet")
-        self._journal.commit({"": slot}, batch)
+        self._journal.commit({"batch": batch, "slots": {"": slot}})
 
     def merge(self, batch: int, changes: DataFrame, combine: Combine) -> None:
         """Combine a batch of changes with the stored rows. A split table reads the changes twice."""
@@ -78,23 +82,26 @@ class MergeTable:
         if self.split_by is None:
             self.replace(batch, combine(self.read(), changes))
             return
-        slots, touched = self._journal.read(), {}
+        slots, touched = self._slots(), {}
         if slots:
             touched = {value: slots[value] for value in self._values(changes) if value in slots}
         rows = checkpoint(combine(self._read(touched), changes).select(*self.schema))
         written = {value: 1 - touched.get(value, 1) for value in self._values(rows)}
         in_second_slot = [value for value, slot in written.items() if slot]
         slot = F.col(self.split_by).cast("string").isin(in_second_slot).cast("int")
-        write_partitions(rows.withColumn("slot", slot), self.path, [self.split_by, "slot"])
+        write_partitions(rows.withColumn("slot", slot), self.path, ["slot", self.split_by])
         untouched = {value: slot for value, slot in slots.items() if value not in touched}
-        self._journal.commit(untouched | written, batch)
+        self._journal.commit({"batch": batch, "slots": untouched | written})
+
+    def _slots(self, back: int = 0) -> dict[str, int]:
+        return self._journal.read(back).get("slots", {})
 
     def _values(self, rows: DataFrame) -> list[str]:
         return rows.agg(F.collect_set(F.col(self.split_by).cast("string"))).first()[0]
 
     def _read(self, slots: dict[str, int]) -> DataFrame:
         folders = [
-            f"{self.split_by}={value}/slot={slot}" if self.split_by else f"slot={slot}"
+            f"slot={slot}/{self.split_by}={value}" if self.split_by else f"slot={slot}"
             for value, slot in slots.items()
         ]
         return read_partitions(self.spark, self.path, self.schema, folders)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from liftledger.session import is_local, session_settings
+from liftledger.session import is_local, session_setting
 from liftledger.sources.files import exists
 from liftledger.sources.schemas import Schema, ddl
 from liftledger.sources.tables import local_frame
@@ -19,9 +20,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Opening a file costs more than filling a small one, so even a small write should use all cores.
-_PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+_PARALLEL_WRITES = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"
 # On one machine a listing job only adds overhead.
-_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+_DIRECT_LISTING = "spark.sql.sources.parallelPartitionDiscovery.threshold", "10000"
 
 
 def _options(fmt: str) -> dict:
@@ -32,20 +33,23 @@ def write_partitions(
     frame: DataFrame,
     path: str,
     by: Sequence[str],
+    *,
+    whole: bool = False,
     order: Sequence[Column | str] = (),
-    layout: Sequence[str] = (),
+    layout: Callable[[DataFrame], DataFrame] | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Replace the partitions for which the frame has rows, each as a whole, and no others.
+    """Replace the partitions for which the frame has rows, or else the ``whole`` table.
 
     A partition is written by one task unless it is large, in which case it is split. With an
-    ``order`` its files and their rows follow that order. ``layout`` gives SQL expressions for the
-    other columns; they are evaluated after the shuffle, which suits very wide files.
+    ``order`` its files and their rows follow that order. ``layout`` reshapes each row after the
+    shuffle, which suits files that are much wider than the data behind them.
     """
     spread = frame.orderBy(*by, *order) if order else frame.hint("rebalance", *by)
-    writer = (spread.selectExpr(*layout, *by) if layout else spread).write.partitionBy(*by)
-    with session_settings(frame.sparkSession, _PARALLEL_WRITES):
-        writer.save(path, fmt, "overwrite", partitionOverwriteMode="dynamic", **_options(fmt))
+    writer = (layout(spread) if layout else spread).write.partitionBy(*by)
+    scope = "static" if whole else "dynamic"
+    with session_setting(frame.sparkSession, *_PARALLEL_WRITES):
+        writer.save(path, fmt, "overwrite", partitionOverwriteMode=scope, **_options(fmt))
 
 
 def write_snapshot(frame: DataFrame, path: str, fmt: str = "csv") -> None:
@@ -67,12 +71,12 @@ def read_partitions(
         folders = [f"{path}/{partition}" for partition in partitions]
     if not folders:
         return local_frame(spark, [], schema)
-    with session_settings(spark, _DIRECT_LISTING if is_local(spark) else {}):
+    with session_setting(spark, *_DIRECT_LISTING) if is_local(spark) else nullcontext():
         frame = spark.read.load(folders, fmt, ddl(schema), basePath=path, **_options(fmt))
     return frame.select(*schema)
 
 
 def store_and_read(frame: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Write partitions and return the table as it is then stored."""
-    write_partitions(frame, path, by)
+    """Replace a table and return it as it is then stored."""
+    write_partitions(frame, path, by, whole=True)
     return read_partitions(frame.sparkSession, path, dict(frame.dtypes))

@@ -1,9 +1,9 @@
 """The stored tables of the daily refresh, below one root folder.
 
-    daily/<dataset>/<date column>=D/                  a day's rollup; final once recorded
-    srm_report/                                       the sample-ratio report, as CSV
-    cohorts/experiment_number=E/acquisition_date=D/   members with their revenue totals
-    ledger/experiment_number=E/acquisition_date=D/    revenue per member and day of age
+    daily/<dataset>/<date>          a day's rollup; final once recorded
+    srm_report                      the sample-ratio report, as CSV
+    cohorts/<slot>/<cohort>         members with their revenue totals
+    ledger/<run>/<cohort>           revenue per member and day of age
 
 Only lists of days and cohorts pass through this process; rows stay in Spark. One job at a time may
 write to a store.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUIRED, COHORT, DATASETS, EXPERIMENT
 from liftledger.functions.dates import on_days
-from liftledger.operators.scaling import broadcast_if_small
+from liftledger.operators.scaling import checkpoint
 from liftledger.sources import schemas
 from liftledger.sources.files import Journal, child_names
 from liftledger.sources.partitions import read_partitions, write_partitions
@@ -29,38 +30,69 @@ from liftledger.sources.srm_csv import read_srm_report
 from liftledger.sources.tables import local_frame
 
 
+class DayStatus(StrEnum):
+    """Where a day of a daily table stands. An ``EMPTIED`` one lost all its rows in a reload."""
+
+    LOADED = "loaded"
+    REPLACING = "replacing"
+    EMPTIED = "emptied"
+
+
 class DailyTable:
     """A table split by day, with a record of the days loaded into it, empty ones included."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, fmt: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, fmt: str = "parquet"
+    ) -> None:
         self.spark, self.path, self.schema, self.fmt = spark, path, schema, fmt
         self.day_column = next(iter(schema))
         self._journal = Journal(spark, f"{path}/_loaded")
 
     def loaded_days(self) -> dict[date, datetime]:
         """Each loaded day with the time it was loaded."""
-        notes = self._journal.read().items()
-        return {date.fromisoformat(day): datetime.fromisoformat(at) for day, at in notes}
+        return self._days(DayStatus.LOADED, DayStatus.EMPTIED)
+
+    def interrupted_days(self) -> dict[date, datetime]:
+        """The days whose replacement was stopped. They count as missing until loaded again."""
+        return self._days(DayStatus.REPLACING)
 
-    def record(self, loads: Mapping[date, datetime]) -> None:
-        """Note days as loaded, which makes their rows visible."""
-        notes = {day.isoformat(): at.isoformat() for day, at in loads.items()}
-        self._journal.commit(self._journal.read() | notes)
+    def record(self, loads: Mapping[date, datetime], status: DayStatus = DayStatus.LOADED) -> None:
+        """Note the status of days. Only ``LOADED`` makes their rows visible."""
+        if loads:
+            notes = {day.isoformat(): [status, at.isoformat()] for day, at in loads.items()}
+            self._journal.commit(self._journal.read() | notes)
 
     def write(
         self, rows: DataFrame, loads: Mapping[date, datetime], order: Sequence[Column] = ()
     ) -> None:
-        """Store the rows of the given days and then record those days."""
-        chosen = rows.where(on_days(self.day_column, loads)).select(*self.schema)
-        write_partitions(chosen, self.path, [self.day_column], order, fmt=self.fmt)
-        self.record(loads)
+        """Store the rows of the given days in place of any earlier ones, and record those days."""
+        rows = rows.where(on_days(self.day_column, loads)).select(*self.schema)
+        emptied = replaced = self._with_folder(loads)
+        if replaced:
+            rows = checkpoint(rows)
+            emptied = replaced - set(rows.agg(F.collect_set(self.day_column)).first()[0])
+            self.record({day: loads[day] for day in replaced}, DayStatus.REPLACING)
+        write_partitions(rows, self.path, [self.day_column], order=order, fmt=self.fmt)
+        self.record({day: loads[day] for day in emptied}, DayStatus.EMPTIED)
+        self.record({day: at for day, at in loads.items() if day not in emptied})
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The rows of the recorded days from ``first`` through ``last``."""
-        wanted = {f"{self.day_column}={day}" for day in self.loaded_days() if first <= day <= last}
-        folders = sorted(wanted.intersection(child_names(self.spark, self.path)))
+        """The rows of the loaded days from ``first`` through ``last``."""
+        days = self._with_folder(d for d in self._days(DayStatus.LOADED) if first <= d <= last)
+        folders = [f"{self.day_column}={day}" for day in sorted(days)]
         return read_partitions(self.spark, self.path, self.schema, folders, self.fmt)
 
+    def _days(self, *statuses: DayStatus) -> dict[date, datetime]:
+        return {
+            date.fromisoformat(day): datetime.fromisoformat(at)
+            for day, (status, at) in self._journal.read().items()
+            if status in statuses
+        }
+
+    def _with_folder(self, days: Iterable[date]) -> set[date]:
+        folders = set(child_names(self.spark, self.path))
+        return {day for day in days if f"{self.day_column}={day}" in folders}
+
 
 class CohortState(NamedTuple):
     """How far a stored cohort's revenue reaches, and which of its two folders is current."""
@@ -74,13 +106,13 @@ class CohortState(NamedTuple):
 class CohortTable:
     """Cohort members with their totals, and the ledger behind the totals.
 
-    A cohort alternates between two folders. New totals go to the spare one and count only once the
-    journal names it, so a stop while writing loses nothing. The ledger only gains folders: one per
-    cohort and run, named by the first day of age that it holds, so that a retry replaces it.
+    A cohort alternates between two slots. New totals go to the spare one and count only once the
+    journal names it, so a stop while writing loses nothing. Each run adds its own folder to the
+    ledger, which likewise counts only once the journal lists the run.
     """
 
-    STATE = {EXPERIMENT: "bigint", ACQUIRED: "date", "last_day": "int", "slot": "int"}
     LEDGER = {**schemas.LEDGER, "run_number": "int"}
+    _STATE = {EXPERIMENT: "bigint", ACQUIRED: "date", "last_day": "int", "slot": "int"}
 
     def __init__(self, spark: SparkSession, path: str, ledger_path: str) -> None:
         self.spark, self.path, self.ledger_path = spark, path, ledger_path
@@ -93,28 +125,27 @@ class CohortTable:
             for experiment, acquired, last_day, slot in self._journal.read().get("cohorts", [])
         ]
 
+    def runs(self) -> list[int]:
+        """The numbers of the runs that added revenue, in order."""
+        return self._journal.read().get("runs", [])
+
     def read(self, cohorts: Iterable[CohortState] | None = None) -> DataFrame:
         """The members and totals of the given cohorts, by default of all."""
         folders = [
-            f"{EXPERIMENT}={state.experiment}/{ACQUIRED}={state.acquired}/slot={state.slot}"
+            f"slot={state.slot}/{EXPERIMENT}={state.experiment}/{ACQUIRED}={state.acquired}"
             for state in (self.states() if cohorts is None else cohorts)
         ]
         return read_partitions(self.spark, self.path, schemas.COHORTS, folders)
 
     def read_ledger(self) -> DataFrame:
         """Revenue per member and day of age, with the ``run_number`` that stored it."""
-        stored = read_partitions(self.spark, self.ledger_path, self.LEDGER)
-        reached = stored.join(self._lookup(self.states()), COHORT).where("age_day <= last_day")
-        return reached.select(*self.LEDGER)
-
-    def last_run(self) -> int:
-        """The number of the last run that added revenue; 0 before the first."""
-        return self._journal.read().get("last_run", 0)
+        folders = [f"run_number={run}" for run in self.runs()]
+        return read_partitions(self.spark, self.ledger_path, self.LEDGER, folders)
 
     def add(self, members: DataFrame, cohorts: Sequence[CohortState]) -> None:
         """Store the members of the given new cohorts, as yet without revenue."""
         zeros = {name: F.lit(0.0) for name in schemas.COHORTS if name.startswith("total_")}
-        self._write(members.withColumns(zeros), cohorts, self.last_run())
+        self._write(members.withColumns(zeros), cohorts, self.runs())
 
     def extend(
         self,
@@ -123,21 +154,22 @@ class CohortTable:
         cohorts: Sequence[CohortState],
         run_number: int | None = None,
     ) -> None:
-        """Store new ledger rows, which carry their cohort's ``first_day``, and the new totals."""
-        run_number = run_number or self.last_run() + 1
-        rows = ledger.withColumn("run_number", F.lit(run_number)).select(*self.LEDGER, "first_day")
-        write_partitions(rows, self.ledger_path, [*COHORT, "first_day"])
-        self._write(totals, [state._replace(slot=1 - state.slot) for state in cohorts], run_number)
-
-    def _lookup(self, cohorts: Sequence[CohortState]) -> DataFrame:
-        return broadcast_if_small(local_frame(self.spark, cohorts, self.STATE), stored=True)
-
-    def _write(self, totals: DataFrame, cohorts: Sequence[CohortState], run_number: int) -> None:
-        rows = totals.drop("last_day").join(self._lookup(cohorts), COHORT)
-        write_partitions(rows.select(*schemas.COHORTS, "slot"), self.path, [*COHORT, "slot"])
+        """Store a run's new ledger rows, and the new totals of the cohorts that gained days."""
+        runs = self.runs()
+        next_run = max(runs, default=0) + 1
+        run = next_run if run_number is None else run_number
+        if run < next_run:
+            raise ValueError(f"run numbers must rise, so the next is at least {next_run}, not {run}")
+        write_partitions(ledger, f"{self.ledger_path}/run_number={run}", COHORT, whole=True)
+        self._write(totals, [state._replace(slot=1 - state.slot) for state in cohorts], [*runs, run])
+
+    def _write(self, totals: DataFrame, cohorts: Sequence[CohortState], runs: list[int]) -> None:
+        targets = local_frame(self.spark, cohorts, self._STATE, broadcast=True)
+        rows = totals.drop("last_day").join(targets, COHORT).select(*schemas.COHORTS, "slot")
+        write_partitions(rows, self.path, ["slot", *COHORT])
         latest = {(state.experiment, state.acquired): state for state in [*self.states(), *cohorts]}
         notes = [state._replace(acquired=str(state.acquired)) for state in sorted(latest.values())]
-        self._journal.commit({"cohorts": notes, "last_run": run_number})
+        self._journal.commit({"cohorts": notes, "runs": runs})
 
 
 class Store:

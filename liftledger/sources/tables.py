@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from liftledger.columns import DAY
 from liftledger.functions.dates import Day, in_range
-from liftledger.session import session_settings
+from liftledger.operators.scaling import fits_broadcast
+from liftledger.session import session_setting
 from liftledger.sources.schemas import EVENT_TABLES, INPUTS, Schema, conform, ddl
 
 
@@ -29,7 +30,7 @@ def read_table(spark: SparkSession, source: str, table: str, fmt: str = "parquet
         frame = spark.read.load(source, format=fmt, schema=ddl(schema), **strict)
     else:
         # Times are UTC instants, whether or not the Parquet writer marked them as such.
-        with session_settings(spark, {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}):
+        with session_setting(spark, "spark.sql.parquet.inferTimestampNTZ.enabled", "false"):
             frame = spark.read.load(source, format=fmt)
     return conform(frame, schema, f"{table} at {source}")
 
@@ -56,8 +57,15 @@ def stream_table(
     return reader.parquet(source)
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
-    """A frame of a few rows, such as a list of days. Arrow spares it a Python job per use."""
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: Schema, broadcast: bool = False
+) -> DataFrame:
+    """A frame of a few rows, such as a list of days, to ``broadcast`` in joins if it fits.
+
+    Going through Arrow spares the frame a Python job on every use.
+    """
     struct = StructType.fromDDL(ddl(schema))
     records = [dict(zip(schema, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    frame = spark.createDataFrame(table, struct)
+    return frame.hint("broadcast") if broadcast and fits_broadcast(len(table), table.nbytes) else frame

@@ -63,7 +63,7 @@ def stream_srm_monitor(user_events: DataFrame, root: str, every: str | None = No
             members = cohort_members(installs_among(state))
             return variant_counts(members.join(changes.select(USER), USER, "left_semi"))
 
-        taken_out = touched_counts(days.read(before=batch)).withColumn("users", -F.col("users"))
+        taken_out = touched_counts(days.read_previous()).withColumn("users", -F.col("users"))
         moves = union_all([sizes.read(), taken_out, touched_counts(days.read())])
         counts = checkpoint(moves.groupBy(*VARIANT).agg(F.sum("users").alias("users")).where("users > 0"))
         sizes.replace(batch, counts.join(srm_test(counts).drop("users"), EXPERIMENT))

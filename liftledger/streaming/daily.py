@@ -45,7 +45,7 @@ def _on_open_days(events: DataFrame, lateness_days: int) -> DataFrame:
 
 
 def _aggregate(open_days: DataFrame, key: Sequence[str], figures: Sequence[Column]) -> DataFrame:
-    return open_days.groupBy("_day_start", *key).agg(*figures).drop("_day_start")
+    return open_days.groupBy(*key, "_day_start").agg(*figures).drop("_day_start")
 
 
 def _first_sightings(open_days: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -74,7 +74,7 @@ def stream_daily_acquisitions(
 ) -> StreamJob:
     """Keep the daily acquisitions current. An assignment may arrive before or after its install."""
     identified = _on_open_days(user_events.where(present(USER)), lateness_days)
-    days = _aggregate(identified, [DAY, USER], acquisition_figures(ATTRIBUTES))
+    days = _aggregate(identified, [USER, DAY], acquisition_figures(ATTRIBUTES))
     return _upsert_days(installs_among(days), ACQUISITIONS, root, every)
 
 
@@ -82,7 +82,7 @@ def stream_daily_ad_revenue(
     ad_events: DataFrame, root: str, lateness_days: int = LATENESS_DAYS, every: str | None = None
 ) -> StreamJob:
     """Keep the daily ad table current."""
-    days = _aggregate(_on_open_days(ad_events, lateness_days), [DAY, USER], ad_figures())
+    days = _aggregate(_on_open_days(ad_events, lateness_days), [USER, DAY], ad_figures())
     return _upsert_days(days, AD, root, every)
 
 

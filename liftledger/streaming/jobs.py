@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from liftledger.operators.scaling import checkpoint
-from liftledger.session import session_settings
+from liftledger.session import session_setting
 
 # Every batch publishes its changes at once, so a batch without input would have nothing to add.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_NO_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled", "false"
 
 
 @dataclass(frozen=True)
@@ -51,5 +51,5 @@ def start_stream(
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(stream.sparkSession, _NO_EMPTY_BATCHES):
+    with session_setting(stream.sparkSession, *_NO_EMPTY_BATCHES):
         return writer.start()
