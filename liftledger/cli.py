@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUISITIONS, AD, ARM, DATASETS, EXPERIMENT, IAP, VARIANT
 from liftledger.functions.dates import day_bounds, parse_day
+from liftledger.operators.file_tables import report_totals
 from liftledger.operators.metrics import METRICS
-from liftledger.operators.report_files import report_totals
 from liftledger.operators.scorecards import TESTS, format_scorecard
 from liftledger.plans import cohort_jobs, csv_jobs, daily_loads
 from liftledger.plans.dashboard import DashboardOptions, publish_dashboard, summarize_revenue
@@ -24,7 +24,7 @@ from liftledger.plans.refresh import refresh_tables
 from liftledger.queries.inputs import Inputs
 from liftledger.session import build_session
 from liftledger.sources.csv_disk import read_csv_folder
-from liftledger.sources.csv_folder import REPORTS
+from liftledger.sources.csv_layout import REPORTS
 from liftledger.sources.srm_csv import srm_as_text
 from liftledger.sources.store import Store
 
@@ -41,7 +41,8 @@ def _totals(spark: SparkSession, options: Options) -> DataFrame:
     """Member totals from a store or a CSV folder, of one experiment or of all."""
     if options.store:
         cohorts = Store(spark, options.store).cohorts
-        return cohorts.read(c for c in cohorts.states() if options.experiment in (None, c.experiment))
+        chosen = [c for c in cohorts.states() if options.experiment in (None, c.experiment)]
+        return cohorts.read(chosen)
     only = F.col("path").startswith(f"{REPORTS}/")
     if options.experiment is not None:
         only &= F.col(EXPERIMENT) == options.experiment
@@ -210,7 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name. A fault in them or in the input exits with a message."""
+    """Run the named command. A fault in the arguments or the input exits with a message."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -219,5 +220,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "start" in options:
             day_bounds(options.start, options.end)
         options.run(build_session(), options)
-    except (ValueError, FileNotFoundError) as fault:
+    except (ValueError, FileNotFoundError, FileExistsError) as fault:
         parser.exit(1, f"{parser.prog}: {fault}\n")

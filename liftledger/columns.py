@@ -8,6 +8,10 @@ ACQUIRED = "acquisition_date"
 EVENT_NAME = "new_event_name"
 RECEIVED = "received_at"
 VALUE = "value"
+# Days since a member's acquisition, and a cohort's place among those of its experiment.
+AGE = "age_day"
+INDEX = "cohort_index"
+TOTALS = ["total_ad_revenue", "total_iap_revenue", "total_revenue"]
 
 # One arm of one experiment.
 VARIANT = [EXPERIMENT, ARM]

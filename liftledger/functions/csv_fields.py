@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from liftledger.functions.scalars import normalize_id
+
 # Possessive quantifiers keep the matcher from recursing on long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -46,12 +48,20 @@ def join_fields(fields: Column) -> Column:
 
 
 def plain_line_pattern(kinds: Column) -> Column:
-    """A pattern that only good lines with fields of these types match, and nearly all of them do."""
+    """A pattern that only good lines with fields of these types match, and nearly all of them."""
     patterns = F.create_map(*[F.lit(text) for pair in _PLAIN_FIELDS.items() for text in pair])
     fields = F.array_join(F.transform(kinds, lambda kind: patterns[kind]), ",")
     return F.concat(F.lit(r"\A"), fields, F.lit(r"\z"))
 
 
-def is_double(field: Column) -> Column:
-    """Whether a field spells a finite number such as ``-3.1e-05``."""
-    return field.rlike(_DOUBLE) & (F.abs(field.try_cast("double")) < float("inf"))
+def fits_type(field: Column, kind: Column) -> Column:
+    """Whether a field is empty or of its type: any text, a 64-bit integer or a finite double."""
+    is_double = field.rlike(_DOUBLE) & (F.abs(field.try_cast("double")) < float("inf"))
+    is_number = F.when(kind == "double", is_double).otherwise(normalize_id(field).isNotNull())
+    return (kind == "string") | (field == "") | is_number
+
+
+def typed_field(field: Column, kind: str) -> Column:
+    """A field that fits its type, in that type; null if it is empty."""
+    text = F.substring_index(field, ".", 1) if kind == "bigint" else field
+    return F.when(field != "", text.try_cast(kind))

@@ -1,7 +1,7 @@
 """Tail probabilities of the normal, Student and chi-square distributions, evaluated in the JVM.
 
-The special functions come from Apache Commons Math, which every Spark distribution includes, through
-the SQL function ``reflect``. They are meant for aggregated rows: one call per test, not per user.
+The special functions come from Apache Commons Math, which is part of Spark, through the SQL
+function ``reflect``. They are meant for aggregated rows: one call per test, not per user.
 """
 
 from __future__ import annotations

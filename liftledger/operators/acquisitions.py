@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from liftledger.columns import ACQUIRED, ARM, DAY, EVENT_NAME, EXPERIMENT, MEMBER, USER, VARIANT
 from liftledger.functions.dates import Day, in_range
 from liftledger.functions.scalars import present
-from liftledger.operators.scaling import per_user_day, salted_lookup
+from liftledger.scaling import per_user_day, salted_lookup
 
 INSTALL_EVENT = "new_user"
 # What is known about where a user came from; ``name`` is the campaign.
@@ -27,6 +27,11 @@ def is_install() -> Column:
     return F.col(EVENT_NAME) == INSTALL_EVENT
 
 
+def bears_on_assignment() -> Column:
+    """True on the events that can create an acquisition or change its assignment."""
+    return is_install() | F.isnotnull(EXPERIMENT) | F.isnotnull(ARM)
+
+
 def acquisition_figures(attributes: Sequence[str] = ()) -> list[Column]:
     """The aggregates of a user's day. An attribute takes its smallest value, so runs agree."""
     return [
@@ -52,7 +57,8 @@ def installs_among(days: DataFrame) -> DataFrame:
 
 def daily_acquisitions(user_events: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """One row per user and day of install, with the assignment and the given attributes."""
-    return installs_among(user_days(user_events, attributes))
+    relevant = user_events if attributes else user_events.where(bears_on_assignment())
+    return installs_among(user_days(relevant, attributes))
 
 
 def cohort_members(acquisitions: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:

@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import ARM, EXPERIMENT, VALUE, VARIANT
 from liftledger.operators import ordering
-from liftledger.operators.scaling import (
-    broadcast_if_small,
-    checkpoint,
-    join_null_safe,
-    written_copy,
-)
+from liftledger.scaling import broadcast_if_small, checkpoint, join_null_safe, written_copy
 from liftledger.tasks.arm_effects import solve_effects
 
 RAKING_PASSES = 20

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import ARM, EXPERIMENT, VARIANT
 from liftledger.functions.scalars import percent_lift
-from liftledger.operators.scaling import broadcast_if_small
+from liftledger.scaling import broadcast_if_small
 
 BASELINE = "baseline_group"
 # A p-value below this counts as significant.

@@ -1,8 +1,8 @@
 """Bootstrap intervals for ARPU differences, which do not assume that the mean is normal.
 
 Resampling rows would repeat the whole table once per replicate. Rows of nearly equal value are
-interchangeable, so one scan reduces each arm to a fine log-scale histogram, and replicates draw from
-that. Each bucket keeps its mean and variance, so the replicates keep the arm's.
+interchangeable, so one scan reduces each arm to a fine log-scale histogram, and replicates draw
+from that. Each bucket keeps its mean and variance, so the replicates keep the arm's.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from liftledger.columns import EXPERIMENT, VALUE, VARIANT
 from liftledger.functions.scalars import log_bucket, log_bucket_start
 from liftledger.operators.arms import with_baseline
-from liftledger.operators.scaling import checkpoint
+from liftledger.scaling import checkpoint
 from liftledger.tasks.resampling import difference_limits
 
 # Values in one bucket differ by at most 1.1 percent.

@@ -9,16 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, ARM, COHORT, DAY, EXPERIMENT, MEMBER, REVENUE_DATASETS, USER
+from liftledger.columns import (
+    ACQUIRED,
+    AGE,
+    ARM,
+    COHORT,
+    DAY,
+    EXPERIMENT,
+    MEMBER,
+    REVENUE_DATASETS,
+    TOTALS,
+    USER,
+)
 from liftledger.functions.scalars import present, sum_or_zero
-from liftledger.operators.scaling import broadcast_if_small, union_all
-
-AGE = "age_day"
-TOTALS = ["total_ad_revenue", "total_iap_revenue", "total_revenue"]
+from liftledger.scaling import broadcast_if_small, union_all
 
 
 def cohort_horizon(members: DataFrame, srm: DataFrame) -> DataFrame:
-    """The members of experiments in ``srm``, with ``last_day`` at the experiment's ``last_seen``."""
+    """The members of the experiments in ``srm``, with ``last_day`` falling on ``last_seen``."""
     ends = broadcast_if_small(srm.select(EXPERIMENT, "last_seen"))
     return (
         members.join(ends, EXPERIMENT)
@@ -48,7 +56,8 @@ def member_days(members: DataFrame, daily: DataFrame, how: str = "inner") -> Dat
 
 def cohort_revenue_ledger(members: DataFrame, revenue: DataFrame) -> DataFrame:
     """One row per member and day of age on which the user has a revenue row."""
-    return member_days(members, revenue).select(*COHORT, USER, AGE, ARM, "ad_revenue", "iap_revenue")
+    days = member_days(members, revenue)
+    return days.select(*COHORT, USER, AGE, ARM, "ad_revenue", "iap_revenue")
 
 
 def _totals() -> list[Column]:
@@ -81,7 +90,7 @@ def member_histories(members: DataFrame, revenue: DataFrame) -> DataFrame:
 
 
 def cohort_revenue_wide(histories: DataFrame) -> DataFrame:
-    """``member_histories`` with two lists that hold the revenue of every day through ``last_day``."""
+    """``member_histories`` with two lists of the revenue on every day through ``last_day``."""
     lists = [
         f"transform(sequence(0, last_day), age -> coalesce(earning_days[age].{source}_revenue, 0))"
         f" AS {source}_by_age"

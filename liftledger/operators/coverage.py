@@ -28,7 +28,7 @@ from liftledger.functions.dates import Day, day_bounds, in_range
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.acquisitions import INSTALL_EVENT, is_install
 from liftledger.operators.revenue import IMPRESSION_EVENT, PURCHASE, priced_events
-from liftledger.operators.scaling import broadcast_if_small, union_all
+from liftledger.scaling import broadcast_if_small, union_all
 
 # Event tables by the name of the dataset that is loaded from them.
 Events = Mapping[str, DataFrame]
@@ -50,10 +50,13 @@ def event_span(tables: Iterable[DataFrame]) -> tuple[date, date] | None:
 
 def by_dataset(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack frames, with each one's key as ``dataset``."""
-    return union_all(frame.select(F.lit(name).alias("dataset"), "*") for name, frame in frames.items())
+    named = [frame.select(F.lit(name).alias("dataset"), "*") for name, frame in frames.items()]
+    return union_all(named)
 
 
-def dataset_days(spark: SparkSession, datasets: Iterable[str], start: Day, end: Day | None) -> DataFrame:
+def dataset_days(
+    spark: SparkSession, datasets: Iterable[str], start: Day, end: Day | None
+) -> DataFrame:
     """One row for each dataset and each day of the range."""
     first, last = day_bounds(start, end)
     return spark.range(0, (last - first).days + 1, numPartitions=1).select(

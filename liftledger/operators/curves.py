@@ -8,13 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, EXPERIMENT, USER, VALUE, VARIANT
+from liftledger.columns import ACQUIRED, EXPERIMENT, INDEX, USER, VALUE, VARIANT
 from liftledger.functions.dates import day_label
 from liftledger.operators.ordering import so_far
 from liftledger.operators.winsor import winsorize
 
-INDEX = "cohort_index"
-
 
 def cohort_index(cells: DataFrame) -> DataFrame:
     """Number each experiment's acquisition dates from 0, in a frame with few rows per cohort."""

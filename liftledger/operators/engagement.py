@@ -5,28 +5,28 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, DAY, MEMBER, USER, VARIANT
+from liftledger.columns import ACQUIRED, AGE, DAY, MEMBER, USER, VARIANT
 from liftledger.functions.distributions import normal_two_sided
 from liftledger.functions.scalars import sum_or_zero
 from liftledger.operators.arms import with_baseline
-from liftledger.operators.cohorts import AGE, member_days, member_totals
+from liftledger.operators.cohorts import member_days, member_totals
 from liftledger.operators.metrics import select_metric
 from liftledger.operators.ordering import running_total, so_far
 from liftledger.operators.revenue import furthest_progress
-from liftledger.operators.scaling import union_all
+from liftledger.scaling import union_all
 
 WEEK = 7
 
 
-def days_observed(latest: date | None):
+def days_observed(latest: date) -> Column:
     """The last day of age that a member has reached on the ``latest`` day with data."""
-    return F.datediff(F.lit(latest).cast("date"), ACQUIRED)
+    return F.datediff(F.lit(latest), ACQUIRED)
 
 
-def matured(members: DataFrame, latest: date | None, days: int) -> DataFrame:
+def matured(members: DataFrame, latest: date, days: int) -> DataFrame:
     """The members whose first ``days`` days have all been observed."""
     return members.where(days_observed(latest) >= days - 1)
 
@@ -61,7 +61,7 @@ def _earning_days(revenue: DataFrame) -> DataFrame:
 
 
 def arpu_by_age_day(
-    members: DataFrame, user_events: DataFrame, revenue: DataFrame, latest: date | None
+    members: DataFrame, user_events: DataFrame, revenue: DataFrame, latest: date
 ) -> DataFrame:
     """Each arm's retention and lifetime-value curve, over the members old enough for each age."""
     visits = user_events.select(USER, DAY).distinct().withColumn("active", F.lit(True))
@@ -70,9 +70,9 @@ def arpu_by_age_day(
 
 
 def arpu_curve_forecast(
-    members: DataFrame, revenue: DataFrame, latest: date | None, last_day: int = 13, target: int = 90
+    members: DataFrame, revenue: DataFrame, latest: date, last_day: int = 13, target: int = 90
 ) -> DataFrame:
-    """Fit cumulative ARPU = intercept + slope * ln(1 + age) through ``last_day``, and project it."""
+    """Fit cumulative ARPU = intercept + slope * ln(1 + age) through ``last_day``; project it."""
     followed = matured(members, latest, last_day + 1).withColumn("last_day", F.lit(last_day))
     y, x = "cumulative_arpu", f"log1p({AGE})"
     fits = (
@@ -103,8 +103,8 @@ def payer_conversion(members: DataFrame, currency_events: DataFrame) -> DataFram
         )
     )
     pooled = "((own.payers + baseline.payers) / (own.members + baseline.members))"
-    z = f"""try_divide(own.payers / own.members - baseline.payers / baseline.members,
-                       sqrt({pooled} * (1 - {pooled}) * (1 / own.members + 1 / baseline.members)))"""
+    error = f"sqrt({pooled} * (1 - {pooled}) * (1 / own.members + 1 / baseline.members))"
+    z = f"try_divide(own.payers / own.members - baseline.payers / baseline.members, {error})"
     return with_baseline(arms, "own").select(
         *VARIANT,
         "own.*",

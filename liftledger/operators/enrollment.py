@@ -17,7 +17,7 @@ from liftledger.functions.scalars import present, threshold_flag
 from liftledger.operators.arms import ALPHA, fill_arms
 from liftledger.operators.ordering import so_far
 from liftledger.operators.quantiles import position_sql
-from liftledger.operators.scaling import broadcast_if_small
+from liftledger.scaling import broadcast_if_small
 
 SRM_METHODS = ("goodness_of_fit", "contingency")
 # An experiment has practically ended once this share of its users is in; a user who joins more
@@ -98,7 +98,7 @@ def enrollment_window(
 
 
 def srm_report(acquisitions: DataFrame, method: str = "goodness_of_fit") -> DataFrame:
-    """Arm sizes, their verdict and the enrollment dates of each experiment with two or more arms."""
+    """Arm sizes, verdict and enrollment dates of each experiment with two or more arms."""
     in_order = F.sort_array(F.collect_list(F.struct(ARM, "users"))).alias("_arms")
     tests = srm_test(variant_counts(acquisitions), method=method, extra=[in_order])
     verdicts = tests.where("arms >= 2").select(

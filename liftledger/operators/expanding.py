@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from liftledger.columns import ACQUIRED, ARM, EXPERIMENT, VALUE, VARIANT
+from liftledger.columns import ACQUIRED, ARM, EXPERIMENT, INDEX, VALUE, VARIANT
 from liftledger.operators.arms import baseline_pairs, fill_arms
-from liftledger.operators.curves import INDEX, cohort_index
+from liftledger.operators.curves import cohort_index
 from liftledger.operators.moments import SAMPLE, SUMMARY_TYPE, merge_sides
 from liftledger.operators.ordering import SLICE, so_far, sorted_slices
 from liftledger.operators.quantiles import position_sql
-from liftledger.operators.scaling import checkpoint
 from liftledger.operators.winsor import tail_fractions
+from liftledger.scaling import checkpoint
 from liftledger.tasks import slice_scans
 
 # One comparison of an arm with the baseline, on the cohorts up to an index.
@@ -90,10 +90,11 @@ def winsorize_expanding_pairs(samples: ExpandingSamples, winsor_pct: float) -> D
             "total": F.sum("size").over(Window.partitionBy(*LOOK)),
         }
     )
+    tails = tail_fractions(winsor_pct, winsor_pct)
+    positions = {bound: position_sql(fraction, "total") for bound, fraction in tails.items()}
     neighbours = [
-        f"""named_struct('bound', '{bound}', 'weight', double({position_sql(fraction, "total")} % 1),
-                         'rank', bigint({side}({position_sql(fraction, "total")})) - before)"""
-        for bound, fraction in tail_fractions(winsor_pct, winsor_pct).items()
+        f"('{bound}' AS bound, double({at} % 1) AS weight, bigint({side}({at})) - before AS rank)"
+        for bound, at in positions.items()
         for side in ("floor", "ceil")
     ]
     requests = placed.selectExpr(

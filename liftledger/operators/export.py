@@ -63,7 +63,7 @@ def calendar_revenue_pivot(export: DataFrame, calendars: Calendars) -> DataFrame
             f"""if(cardinality({name}_days) > 0,
                    transform(array({literals})::array<date>, day -> coalesce({name}_days[day], 0)),
                    array_repeat(0D, {len(days)})) AS {name}_by_day""",
-            f"""coalesce(aggregate(map_values({name}_days), 0D, (total, amount) -> total + amount), 0)
+            f"""coalesce(aggregate(map_values({name}_days), 0D, (total, day) -> total + day), 0)
                 AS total_{name}_revenue""",
         ]
     dense = export.selectExpr("*", *columns).drop(*[f"{name}_days" for name in calendars])

@@ -40,7 +40,8 @@ def select_metric(totals: DataFrame, metric: str = "total") -> DataFrame:
 def select_metrics(totals: DataFrame, metrics: Sequence[str] = tuple(METRICS)) -> DataFrame:
     """Several metrics from one scan: a row for each, named in ``metric``."""
     pairs = ", ".join(f"'{check_metric(metric)}', {METRICS[metric]}" for metric in metrics)
-    return _zero_filled(totals).selectExpr("*", f"stack({len(metrics)}, {pairs}) AS (metric, value)")
+    stacked = f"stack({len(metrics)}, {pairs}) AS (metric, {VALUE})"
+    return _zero_filled(totals).selectExpr("*", stacked)
 
 
 def positive_only(rows: DataFrame) -> DataFrame:

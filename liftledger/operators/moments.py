@@ -1,8 +1,8 @@
 """Mergeable summaries of a sample: all that means, deviations and Welch's test need.
 
 A summary is a struct of the row count ``n``, the ``mean``, the sum of squared deviations ``m2`` and
-the extremes ``low`` and ``high``. Summaries merge as in Chan, Golub and LeVeque (1983). The extremes
-tell exactly when a sample is constant, which rounding errors would hide in ``m2``.
+the extremes ``low`` and ``high``. Summaries merge as in Chan, Golub and LeVeque (1983). The
+extremes tell exactly when a sample is constant, which rounding errors would hide in ``m2``.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def merge_sides(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge each group's summaries into two: ``baseline`` for those ``in_baseline``, and ``sample``."""
+    """Merge a group's summaries into ``baseline``, from those ``in_baseline``, and ``sample``."""
     sides = merge_moments(parts.repartition(*by), [*by, "in_baseline"])
     return sides.groupBy(*by).agg(
         F.expr(f"first({SAMPLE}) FILTER (WHERE in_baseline) AS baseline"),

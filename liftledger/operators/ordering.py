@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from liftledger.operators.scaling import checkpoint, join_null_safe
+from liftledger.scaling import checkpoint, join_null_safe
 
 SLICE = "_slice"
 # The most rows of one group that a single task orders or holds.

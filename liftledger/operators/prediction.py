@@ -14,14 +14,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, DAY, IAP, USER
+from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, AGE, DAY, IAP, USER
 from liftledger.functions.scalars import present
 from liftledger.operators.acquisitions import daily_acquisitions
-from liftledger.operators.cohorts import AGE, member_days
+from liftledger.operators.cohorts import member_days
 from liftledger.operators.coverage import Events
 from liftledger.operators.engagement import matured
 from liftledger.operators.revenue import dedup_purchases
-from liftledger.operators.scaling import union_all
+from liftledger.scaling import union_all
 
 SIGNALS = ["game_events", "ad_events", "ad_revenue", "coin_events", "purchases", "iap_revenue"]
 TRAITS = ["country", "medium"]
@@ -60,7 +60,8 @@ def early_features(events: Events, seen_through: int, last_day: int | None = Non
     """
     acquisitions = daily_acquisitions(events[ACQUISITIONS], TRAITS).select(ACQUIRED, USER, *TRAITS)
     followed = acquisitions.withColumn("last_day", F.lit(last_day or seen_through))
-    early, later = f"FILTER (WHERE {AGE} <= {seen_through})", f"FILTER (WHERE {AGE} > {seen_through})"
+    early = f"FILTER (WHERE {AGE} <= {seen_through})"
+    later = f"FILTER (WHERE {AGE} > {seen_through})"
     return (
         member_days(followed, daily_activity(events), "left")
         .groupBy(*acquisitions.columns)
@@ -72,12 +73,12 @@ def early_features(events: Events, seen_through: int, last_day: int | None = Non
     )
 
 
-def revenue_examples(events: Events, latest: date | None) -> DataFrame:
+def revenue_examples(events: Events, latest: date) -> DataFrame:
     """Acquisitions old enough to learn the revenue of days 3 to 13 from days 0 to 2."""
     return matured(early_features(events, seen_through=2, last_day=13), latest, days=14)
 
 
-def payer_examples(events: Events, latest: date | None) -> DataFrame:
+def payer_examples(events: Events, latest: date) -> DataFrame:
     """Acquisitions old enough to learn who pays on days 1 to 7 from the install day."""
     return matured(early_features(events, seen_through=0, last_day=7), latest, days=8)
 
@@ -97,7 +98,7 @@ def _fit(examples: DataFrame, label: Column, family: str, output: str) -> Pipeli
 
 
 def train_revenue_model(examples: DataFrame) -> PipelineModel:
-    """A ridge regression that adds ``predicted_revenue``; a constant if there is nothing to learn."""
+    """A ridge regression that adds ``predicted_revenue``; a constant if all labels agree."""
     lowest, cap = examples.agg(
         F.min("actual_revenue"), F.percentile_approx("actual_revenue", LABEL_QUANTILE)
     ).first()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liftledger.columns import ARM, EXPERIMENT, VALUE, VARIANT
 from liftledger.operators.metrics import value_range
 from liftledger.operators.quantiles import QUARTILES, exact_quantiles
-from liftledger.operators.scaling import broadcast_if_small, join_null_safe
+from liftledger.scaling import broadcast_if_small, join_null_safe
 
 # Whiskers reach at most this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5

@@ -19,7 +19,7 @@ from liftledger.columns import VALUE
 from liftledger.functions.scalars import clip, log_bucket, present
 from liftledger.operators import ordering
 from liftledger.operators.ordering import running_total, so_far
-from liftledger.operators.scaling import broadcast_if_small, checkpoint, join_null_safe
+from liftledger.scaling import broadcast_if_small, checkpoint, join_null_safe
 
 BUCKETS_PER_DOUBLING = 32
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

@@ -26,8 +26,8 @@ EXACT_MAX_ROWS = 8
 def rank_p_values(pairs: DataFrame, method: str = "auto") -> DataFrame:
     """Add the two-sided ``p_value`` and the ``method`` used; the p is null where ``u`` is.
 
-    Needs ``n_baseline``, ``n_variant``, ``u`` and ``ties``, the sum of t^3 - t over groups of t equal
-    values. The normal approximation corrects for ties and continuity.
+    Needs ``n_baseline``, ``n_variant``, ``u`` and ``ties``, the sum of t^3 - t over groups of t
+    equal values. The normal approximation corrects for ties and continuity.
     """
     if method not in RANK_METHODS:
         raise ValueError(f"method must be one of {RANK_METHODS}, not {method!r}")

@@ -13,7 +13,7 @@ from liftledger.columns import DAY, EVENT_NAME, USER
 from liftledger.functions.dates import MICROS_PER_SECOND, time_bucket
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.ordering import number_rows
-from liftledger.operators.scaling import per_user_day, union_all
+from liftledger.scaling import per_user_day, union_all
 
 IMPRESSION_EVENT = "ad_impression"
 # Priced events that agree in all of these are one purchase that was logged several times.
@@ -51,7 +51,9 @@ def priced_events(currency_events: DataFrame, bucket_seconds: int = PURCHASE_SEC
     return priced.withColumn("minute_bucket", time_bucket("event_timestamp", bucket_seconds))
 
 
-def dedup_purchases(currency_events: DataFrame, bucket_seconds: int = PURCHASE_SECONDS) -> DataFrame:
+def dedup_purchases(
+    currency_events: DataFrame, bucket_seconds: int = PURCHASE_SECONDS
+) -> DataFrame:
     """One row per purchase, with the number of ``copies`` logged within its clock minute."""
     priced = priced_events(currency_events, bucket_seconds)
     return priced.groupBy(*PURCHASE).agg(F.count("*").alias("copies"))

@@ -21,9 +21,9 @@ from liftledger.operators.metrics import (
 from liftledger.operators.moments import SAMPLE, moments
 from liftledger.operators.quantiles import QUARTILES, exact_quantiles
 from liftledger.operators.rank_test import mann_whitney_test
-from liftledger.operators.scaling import checkpoint, join_null_safe
 from liftledger.operators.welch import compare_arms, compare_means
 from liftledger.operators.winsor import winsorize_per_variant
+from liftledger.scaling import checkpoint, join_null_safe
 
 TESTS = ("welch", "mann_whitney")
 

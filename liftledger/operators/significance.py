@@ -7,14 +7,14 @@ experiment, with null results while a side is too small. Nothing corrects for th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, DAY, EXPERIMENT, MEMBER, USER, VALUE, VARIANT
+from liftledger.columns import ACQUIRED, DAY, EXPERIMENT, INDEX, MEMBER, USER, VALUE, VARIANT
 from liftledger.functions.scalars import logit, present
 from liftledger.operators.arms import ALPHA, fill_arms, with_baseline
 from liftledger.operators.cohorts import cohort_horizon, member_days
-from liftledger.operators.curves import INDEX, cohort_index
+from liftledger.operators.curves import cohort_index
 from liftledger.operators.expanding import (
     BOUNDS,
     LOOK,
@@ -25,8 +25,8 @@ from liftledger.operators.expanding import (
 from liftledger.operators.moments import SAMPLE, merge_moments, moments, running_moments
 from liftledger.operators.ordering import so_far
 from liftledger.operators.rank_test import rank_p_values
-from liftledger.operators.scaling import union_all
 from liftledger.operators.welch import compare_arms, compare_means
+from liftledger.scaling import union_all
 
 # Above this probability of beating the baseline, an arm counts as likely better.
 LIKELY_BETTER = 0.95
@@ -58,17 +58,17 @@ def mann_whitney_over_time(rows: DataFrame, winsor_pct: float = 0) -> DataFrame:
 
 
 def prob_beats_baseline_over_time(looks: DataFrame) -> DataFrame:
-    """The probability of beating the baseline at the ``looks`` of ``welch_over_time``, and its logit."""
+    """From ``welch_over_time``: the probability of beating the baseline, and its logit."""
     probability = F.col("prob_beats_baseline")
     return looks.select(*LOOK, probability, logit(probability).alias("logit"))
 
 
 def significance_crossings(looks: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Per arm, when the ``looks`` of ``welch_over_time`` turned significant and whether it lasted."""
+    """From ``welch_over_time``: when each arm turned significant, and whether that lasted."""
     significant = F.coalesce(F.col("p_value") < alpha, F.lit(False))
     lasting = F.bool_and(significant).over(so_far(VARIANT, F.desc(INDEX)))
 
-    def first_index(condition):
+    def first_index(condition: Column) -> Column:
         return F.min(F.when(condition, F.col(INDEX)))
 
     return (
@@ -90,9 +90,9 @@ def scorecard_as_known_daily(members: DataFrame, revenue: DataFrame) -> DataFram
     A member's total stays the same between the days on which it grows. Members are summarized per
     such spell, and only the summaries are spread over the days.
     """
-    spells = _spells(members, revenue).groupBy(*VARIANT, "since", "until")
     start = [*VARIANT, "since"]
-    lasting_at_least = running_moments(spells.agg(moments(VALUE).alias(SAMPLE)), start, "until DESC")
+    spells = _spells(members, revenue).groupBy(*start, "until").agg(moments(VALUE).alias(SAMPLE))
+    lasting_at_least = running_moments(spells, start, "until DESC")
     shorter = F.lead("until").over(Window.partitionBy(*start).orderBy(F.desc("until")))
     per_day = lasting_at_least.withColumn("_from", F.coalesce(shorter, "since")).select(
         *VARIANT, F.expr("explode(sequence(_from, until - 1)) AS as_of_date"), SAMPLE

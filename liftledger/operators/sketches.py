@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from liftledger.columns import DAY, EXPERIMENT, USER, VALUE, VARIANT
 from liftledger.functions.scalars import clip, present
 from liftledger.operators.arms import baseline_lift
-from liftledger.operators.scaling import broadcast_if_small
 from liftledger.operators.winsor import tail_fractions
+from liftledger.scaling import broadcast_if_small
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 HLL_BITS = 14
@@ -54,7 +54,8 @@ def approx_variant_quantiles(
         F.percentile_approx(VALUE, fractions, RANK_ACCURACY).alias("estimate"),
     )
     pairs = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "estimate"))
-    return sketched.select(*VARIANT, *by, "n", pairs).select(*VARIANT, *by, "percent", "n", "estimate")
+    unpacked = sketched.select(*VARIANT, *by, "n", pairs)
+    return unpacked.select(*VARIANT, *by, "percent", "n", "estimate")
 
 
 def approx_winsorized_arpu(rows: DataFrame, winsor_pct: float = 1) -> DataFrame:

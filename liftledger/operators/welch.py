@@ -11,7 +11,7 @@ from liftledger.columns import ARM, EXPERIMENT, USER, VALUE, VARIANT
 from liftledger.functions.distributions import normal_cdf, t_two_sided
 from liftledger.operators.arms import ALPHA, BASELINE, baseline_variant, with_baseline
 from liftledger.operators.moments import SAMPLE, merge_sides, moments, variance
-from liftledger.operators.scaling import broadcast_if_small
+from liftledger.scaling import broadcast_if_small
 
 # User ids have this many hexadecimal digits, each of which splits the users in two.
 ID_DIGITS = 32

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liftledger.columns import ARM, EXPERIMENT, VALUE
 from liftledger.functions.scalars import clip, present
 from liftledger.operators.quantiles import exact_quantiles, interpolate, order_statistics
-from liftledger.operators.scaling import broadcast_if_small, join_null_safe
+from liftledger.scaling import broadcast_if_small, join_null_safe
 
 
 def tail_fractions(lower_pct: float, upper_pct: float) -> dict[str, Decimal]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, COHORT, EXPERIMENT, IAP
 from liftledger.functions.dates import Day, date_range, day_bounds
@@ -14,7 +14,7 @@ from liftledger.operators.cohorts import cohort_revenue_ledger, cohort_revenue_t
 from liftledger.operators.coverage import complete_through
 from liftledger.operators.enrollment import srm_report
 from liftledger.operators.revenue import daily_revenue
-from liftledger.operators.scaling import checkpoint
+from liftledger.scaling import checkpoint
 from liftledger.sources.srm_csv import write_srm_report
 from liftledger.sources.store import CohortState, Store
 from liftledger.sources.tables import local_frame
@@ -33,7 +33,7 @@ def publish_srm_report(
     write_srm_report(report, path)
     delayed = report.where("delayed_users_found = 'YES'").select(EXPERIMENT, "delay_days")
     for experiment, days in sorted(delayed.collect()):
-        log.warning("Experiment %d got users up to %d days after its practical end", experiment, days)
+        log.warning("Experiment %d got users up to %d days after it had ended", experiment, days)
     return report
 
 
@@ -70,7 +70,7 @@ def enrich_cohorts(
     if gained:
         first = min(gain[ACQUIRED] + timedelta(gain.first_day) for gain in gains)
         last = max(gain[ACQUIRED] + timedelta(gain.last_day) for gain in gains)
-        revenue = daily_revenue(store.daily[AD].read(first, last), store.daily[IAP].read(first, last))
+        revenue = daily_revenue(*[store.daily[name].read(first, last) for name in (AD, IAP)])
         spans = local_frame(store.spark, gains, _GAIN, broadcast=True)
         members = checkpoint(store.cohorts.read(gained).drop("last_day").join(spans, COHORT))
         ledger = checkpoint(cohort_revenue_ledger(members, revenue))
@@ -79,7 +79,7 @@ def enrich_cohorts(
     return gained
 
 
-def _gains(store: Store, start: Day, end: Day | None) -> list:
+def _gains(store: Store, start: Day, end: Day | None) -> list[Row]:
     """One row per cohort of the range that can gain days, with the first and last day to add."""
     first, last = day_bounds(start, end)
     resumes = [
@@ -88,7 +88,8 @@ def _gains(store: Store, start: Day, end: Day | None) -> list:
         if first <= state.acquired <= last
     ]
     cohorts = local_frame(store.spark, resumes, _RESUME)
-    limits = complete_through(cohorts, store.srm_report(), store.coverage()).select(*_GAIN).collect()
+    reachable = complete_through(cohorts, store.srm_report(), store.coverage())
+    limits = reachable.select(*_GAIN).collect()
     for experiment in sorted({row[EXPERIMENT] for row in limits if row.max_days is None}):
         log.warning("Experiment %d has no sample-ratio row, so it gets no revenue", experiment)
     return [row for row in limits if row.last_day >= row.first_day]

@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 from liftledger.columns import ACQUISITIONS, AD, COHORT, DAY, IAP, MEMBER, REVENUE_DATASETS
 from liftledger.functions.csv_fields import join_fields
 from liftledger.functions.dates import Day, date_range, day_bounds, in_range
-from liftledger.operators.report_files import (
+from liftledger.operators.file_tables import file_acquisitions, file_revenue, report_ledger
+from liftledger.operators.file_updates import (
     extend_report_lines,
-    file_acquisitions,
-    file_revenue,
     missing_report_lines,
     report_extensions,
-    report_ledger,
 )
-from liftledger.operators.scaling import broadcast_if_small, checkpoint
 from liftledger.plans.cohort_jobs import publish_srm_report
 from liftledger.plans.exports import publish_revenue_export
+from liftledger.scaling import checkpoint
 from liftledger.sources.csv_disk import existing_paths, write_csv_files
-from liftledger.sources.csv_folder import REPORTS, CsvFolder, bad, good
+from liftledger.sources.csv_folder import CsvFolder, bad, good
+from liftledger.sources.csv_layout import REPORTS
 from liftledger.sources.partitions import store_and_read, write_snapshot
 from liftledger.sources.schemas import COVERAGE
 from liftledger.sources.store import Store
@@ -40,7 +39,7 @@ def _set_bad_aside(lines: DataFrame, root: str, dataset: str) -> DataFrame:
 
 
 def import_daily(folder: CsvFolder, store: Store, dataset: str) -> DataFrame:
-    """Import a dataset's files as loaded days of a store, and return them with their ``line_id``."""
+    """Import a dataset's files as loaded days of a store, and return their good lines."""
     folder.require_usable(dataset)
     lines = _set_bad_aside(folder.daily_lines(dataset), store.root, dataset)
     table = store.daily[dataset]
@@ -63,7 +62,7 @@ def import_revenue(folder: CsvFolder, root: str) -> DataFrame:
 def import_report_ledger(folder: CsvFolder, root: str) -> DataFrame:
     """Import the wide cohort reports as one long ledger, and return it."""
     folder.warn_of_skipped(REPORTS)
-    reports = _set_bad_aside(folder.report_lines().drop("columns", "fields"), root, REPORTS)
+    reports = _set_bad_aside(folder.report_lines().drop("fields"), root, REPORTS)
     return store_and_read(report_ledger(reports), f"{root}/report_ledger", COHORT)
 
 
@@ -86,7 +85,7 @@ def export_from_files(
 def generate_missing_reports(
     folder: CsvFolder, root: str, start: Day, end: Day | None = None
 ) -> DataFrame:
-    """Write a report below ``root`` for each cohort of the range that has none; return its lines."""
+    """Write a report below ``root`` for each cohort in range without one; return the lines."""
     days = date_range(start, end)
     folder.warn_of_skipped(ACQUISITIONS)
     missing = sorted(set(days) - folder.usable_days(ACQUISITIONS))
@@ -100,9 +99,13 @@ def generate_missing_reports(
     lines = checkpoint(missing_report_lines(good(chosen.daily_lines(ACQUISITIONS)), paths))
     columns = lines.drop("line_id", "report_path").columns
     text = join_fields(F.array(*[F.col(name).cast("string") for name in columns]))
-    files = lines.select(F.col("report_path").alias("path"), "line_id", text.alias("line"))
-    headers = files.select("path", F.lit(",".join(columns)).alias("header")).distinct()
-    log.info("Created %d reports", len(write_csv_files(files, headers, root)))
+    files = lines.groupBy(F.col("report_path").alias("file_id")).count()
+    paths = write_csv_files(
+        files.withColumns({"path": F.col("file_id"), "header": F.lit(",".join(columns))}),
+        lines.withColumns({"file_id": F.col("report_path"), "line": text}),
+        root,
+    )
+    log.info("Created %d reports", len(paths))
     return lines
 
 
@@ -112,19 +115,18 @@ def update_reports(folder: CsvFolder, root: str, start: Day, end: Day | None = N
     A report appears below ``root`` under its new name only when complete, and from then on
     ``read_csv_folder`` shows it in place of the old one, which is left on disk.
     """
-    first, last = day_bounds(start, end)
+    day_bounds(start, end)
     folder.warn_of_skipped(REPORTS, *REVENUE_DATASETS)
     written = existing_paths(folder.spark, root).toDF("new_path")
-    plan = checkpoint(report_extensions(folder, first, last).join(written, "new_path", "left_anti"))
+    plan = checkpoint(report_extensions(folder, start, end).join(written, "new_path", "left_anti"))
     lines = checkpoint(extend_report_lines(folder, plan))
 
     sized = checkpoint(plan.join(lines.groupBy("file_id").count(), "file_id", "left"))
     for (path,) in sorted(sized.where("count IS NULL").select("path").collect()):
         log.warning("Skipping %s: no rows", path)
     # Of several reports of one cohort, the one that reached furthest is carried on.
-    sources = sized.where("count > 0").groupBy(F.col("new_path").alias("path")).agg(
-        *[F.expr(f"max_by({name}, (new_ages[0], file_id)) AS {name}") for name in ("file_id", "header")]
-    )
-    chosen = lines.join(broadcast_if_small(sources.drop("header")), "file_id")
-    log.info("Extended %d reports", len(write_csv_files(chosen, sources.drop("file_id"), root)))
+    furthest = F.expr("max_by((file_id, header, count), (new_ages[0], file_id)) AS source")
+    files = sized.where("count > 0").groupBy("new_path").agg(furthest)
+    paths = write_csv_files(files.selectExpr("new_path AS path", "source.*"), lines, root)
+    log.info("Extended %d reports", len(paths))
     return lines.drop("file_id", "line")

@@ -1,7 +1,7 @@
 """Loading events into the three daily tables.
 
-All wanted days of a dataset are loaded by one Spark job. A loaded day is final unless it is reloaded
-on purpose, so a rerun changes nothing and a restart picks up the days that are still missing.
+All wanted days of a dataset are loaded by one Spark job. A loaded day is final unless it is
+reloaded on purpose, so a rerun changes nothing and a restart picks up the days still missing.
 """
 
 from __future__ import annotations

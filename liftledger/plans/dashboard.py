@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import COHORT, VARIANT
+from liftledger.columns import COHORT, INDEX, VARIANT
 from liftledger.operators.catalog import experiment_overview
-from liftledger.operators.curves import INDEX, cumulative_curve
+from liftledger.operators.curves import cumulative_curve
 from liftledger.operators.metrics import check_metric, positive_only, select_metric
 from liftledger.operators.profiles import DEFAULT_BINS, box_stats, check_bins, revenue_histogram
-from liftledger.operators.scaling import checkpoint, union_all
 from liftledger.operators.scorecards import check_test, revenue_summary, scorecard
 from liftledger.operators.significance import (
     mann_whitney_over_time,
@@ -22,6 +21,7 @@ from liftledger.operators.significance import (
     welch_over_time,
 )
 from liftledger.operators.winsor import winsorize
+from liftledger.scaling import checkpoint, union_all
 from liftledger.session import side_by_side
 from liftledger.sources.partitions import read_partitions, write_snapshot
 from liftledger.sources.schemas import REPORT_ROWS, Schema, conform
@@ -54,22 +54,26 @@ class DashboardOptions:
         check_bins(self.bins)
         if not isinstance(self.positive, bool):
             raise ValueError(f"positive must be True or False, not {self.positive!r}")
-        if not isinstance(self.winsor_pct, int | float) or not 0 <= self.winsor_pct <= MAX_WINSOR_PCT:
+        is_number = isinstance(self.winsor_pct, int | float)
+        if not (is_number and 0 <= self.winsor_pct <= MAX_WINSOR_PCT):
             raise ValueError(f"winsor_pct must be 0 to {MAX_WINSOR_PCT}, not {self.winsor_pct!r}")
         if self.hi is not None and self.hi < self.lo:
             raise ValueError(f"the value axis cannot run from {self.lo} to {self.hi}")
 
 
-def _panel_builders(totals: DataFrame, options: DashboardOptions) -> dict[str, Callable[[], DataFrame]]:
-    rows, percent = select_metric(totals, options.metric), options.winsor_pct
+def _panel_builders(
+    totals: DataFrame, options: DashboardOptions
+) -> dict[str, Callable[[], DataFrame]]:
+    metric, test, percent = options.metric, options.test, options.winsor_pct
+    rows = select_metric(totals, metric)
     charted = winsorize(positive_only(rows) if options.positive else rows, percent)
     looks = checkpoint(welch_over_time(rows, percent))
     return {
-        "scorecard": lambda: scorecard(totals, options.metric, options.test, percent, options.positive),
+        "scorecard": lambda: scorecard(totals, metric, test, percent, options.positive),
         "box": lambda: box_stats(charted, options.lo, options.hi, options.log_scale),
         "histogram": lambda: revenue_histogram(charted, options.bins, options.lo, options.hi),
         "curve": lambda: cumulative_curve(rows, percent),
-        "p_value": lambda: looks if options.test == "welch" else mann_whitney_over_time(rows, percent),
+        "p_value": lambda: looks if test == "welch" else mann_whitney_over_time(rows, percent),
         "probability": lambda: prob_beats_baseline_over_time(looks),
     }
 
@@ -120,7 +124,7 @@ def panel_figures(panels: dict[str, DataFrame]) -> DataFrame:
 def summarize_revenue(totals: DataFrame) -> DataFrame:
     """``revenue_summary``, with a log of the cohorts that it uses and those that it skips."""
     cohorts = totals.groupBy(*COHORT).agg(F.max("last_day")).collect()
-    skipped = [f"{experiment}/{day}" for experiment, day, last_day in sorted(cohorts) if last_day < 0]
+    skipped = [f"{number}/{day}" for number, day, last_day in sorted(cohorts) if last_day < 0]
     log.info("Summarizing %d cohorts", len(cohorts) - len(skipped))
     if skipped:
         log.warning("Skipping %d cohorts without revenue: %s", len(skipped), ", ".join(skipped))

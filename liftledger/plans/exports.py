@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ARM, COHORT, EXPERIMENT, USER
+from liftledger.columns import ARM, COHORT, EXPERIMENT, TOTALS, USER
 from liftledger.functions.dates import Day, parse_day
-from liftledger.operators.cohorts import TOTALS, cohort_revenue_wide, member_histories
+from liftledger.operators.cohorts import cohort_revenue_wide, member_histories
 from liftledger.operators.export import (
     calendar_index,
     calendar_revenue_pivot,
     daily_amounts,
     experiment_revenue_export,
 )
-from liftledger.operators.scaling import checkpoint
-from liftledger.sources.csv_folder import AD_CELL, IAP_CELL
+from liftledger.scaling import checkpoint
+from liftledger.sources.csv_layout import AD_CELL, IAP_CELL
 from liftledger.sources.partitions import write_partitions
 
 

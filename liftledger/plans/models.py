@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from liftledger.operators.prediction import is_held_out
-from liftledger.operators.scaling import checkpoint
+from liftledger.scaling import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -54,7 +54,7 @@ def refresh_tables(
 
 
 def refresh_as_recorded(store: Store, events: Events, coverage: DataFrame) -> None:
-    """One refresh that fetches the new days of ``coverage``, each as it stood when it was loaded."""
+    """One refresh that fetches the new days of ``coverage``, each as it stood at its load."""
 
     def load(dataset: str) -> None:
         load_as_recorded(store, dataset, events[dataset], coverage)

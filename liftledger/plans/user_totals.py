@@ -9,11 +9,12 @@ from liftledger.columns import DAY, RECEIVED, USER
 from liftledger.functions.dates import in_utc_month, on_days, utc_month
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.revenue import PURCHASE, dedup_purchases, furthest_progress
-from liftledger.operators.scaling import join_null_safe, union_all
+from liftledger.scaling import join_null_safe, union_all
 from liftledger.sources.merge_table import MergeTable, accumulate
 from liftledger.sources.partitions import read_partitions, write_snapshot
 from liftledger.sources.schemas import PURCHASES
 
+COUNTED_PURCHASES = {**PURCHASES, "batch": "bigint"}
 USER_TOTALS = {
     USER: "string",
     "first_date": "date",
@@ -54,7 +55,8 @@ class UserTotals:
         purchases = self._new_purchases(batch, currency_events).selectExpr(
             USER, *dates, "1L AS purchases", "price_usd AS total_iap_revenue"
         )
-        self.table.merge(batch, union_all([ads, purchases]), accumulate([USER], _lifetime_figures()))
+        changes = union_all([ads, purchases])
+        self.table.merge(batch, changes, accumulate([USER], _lifetime_figures()))
 
     def merge_by_month(self, ad_events: DataFrame, currency_events: DataFrame) -> None:
         """Catch up on whole event tables, with one batch per UTC month of arrival."""
@@ -67,7 +69,7 @@ class UserTotals:
     def _new_purchases(self, batch: int, currency_events: DataFrame) -> DataFrame:
         """Store and return the batch's purchases that no earlier batch had."""
         events = currency_events.where(present(USER, "price_usd"))
-        counted = read_partitions(self.spark, self._purchases_path, {**PURCHASES, "batch": "bigint"})
+        counted = read_partitions(self.spark, self._purchases_path, COUNTED_PURCHASES)
         same_days = on_days(DAY, events.agg(F.collect_set(DAY)).first()[0])
         earlier = counted.where(same_days & (F.col("batch") < batch))
         new = join_null_safe(dedup_purchases(events).drop("copies"), earlier, PURCHASE, "left_anti")

@@ -11,9 +11,9 @@ from liftledger.operators import adjustments, engagement, significance
 from liftledger.operators.acquisitions import cohort_members
 from liftledger.operators.cohorts import member_totals
 from liftledger.operators.revenue import daily_ad_revenue
-from liftledger.operators.scaling import checkpoint
 from liftledger.operators.scorecards import scorecard, segment_scorecard
 from liftledger.queries.inputs import Inputs
+from liftledger.scaling import checkpoint
 
 
 def _first_week(inputs: Inputs, attributes: Sequence[str]) -> DataFrame:

@@ -51,13 +51,14 @@ SCORECARD_BY_COUNTRY = f"""{EVENTS}, totals AS {_first_week()},
 SCORECARD_AS_KNOWN_DAILY = f"""{EVENTS},
     days AS (
         SELECT experiment_number, unnest(generate_series(
-                   min(acquisition_date), max(acquisition_date), INTERVAL 1 DAY))::DATE AS as_of_date
+                   min(acquisition_date), max(acquisition_date), INTERVAL 1 DAY))::DATE as_of_date
         FROM members GROUP BY 1),
     followed AS (
         SELECT {VARIANT}, user_pseudo_id, acquisition_date, as_of_date,
                (as_of_date - acquisition_date)::INTEGER AS last_day
         FROM members JOIN days USING (experiment_number)),
-    known AS (SELECT * REPLACE (if(last_day < 0, NULL, value) AS value) FROM {totals_of("followed")})
+    known AS (
+        SELECT * REPLACE (if(last_day < 0, NULL, value) AS value) FROM {totals_of("followed")})
     SELECT {VARIANT}, as_of_date, n_b AS members, mean_b AS arpu, p_value
     FROM {welch_by_arm("known", "experiment_number, as_of_date")}"""
 
@@ -96,12 +97,13 @@ PAYER_CONVERSION = f"""{EVENTS},
                count(days) / count(*) AS conversion, avg(days) AS mean_days_to_pay
         FROM waits GROUP BY 1, 2),
     scored AS (
-        SELECT *, (payers + first(payers) OVER lower) / (members + first(members) OVER lower) pooled,
-               (conversion - first(conversion) OVER lower) / sqrt(
-                   nullif(pooled * (1 - pooled), 0) * (1 / members + 1 / first(members) OVER lower)) z
+        SELECT *, first(members) OVER lower AS n_a, first(payers) OVER lower AS k_a,
+               (payers + k_a) / (members + n_a) AS pooled,
+               (conversion - k_a / n_a)
+                   / sqrt(nullif(pooled * (1 - pooled), 0) * (1 / members + 1 / n_a)) AS z
         FROM arms WINDOW lower AS (PARTITION BY experiment_number ORDER BY experiment_group
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
-    SELECT * EXCLUDE (pooled, z), {normal_tails("z")} AS p_value FROM scored"""
+    SELECT * EXCLUDE (n_a, k_a, pooled, z), {normal_tails("z")} AS p_value FROM scored"""
 
 AD_ENGAGEMENT_BY_ARM = f"""{EVENTS}
     SELECT {VARIANT}, count(DISTINCT member) AS members,

@@ -7,18 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.columns import ACQUISITIONS
-from liftledger.operators import report_files
+from liftledger.operators import file_checks, file_tables
 from liftledger.operators.scorecards import scorecard
 from liftledger.plans import csv_jobs
 from liftledger.queries.inputs import NO_DAYS, Inputs
 from liftledger.session import new_run_folder
-from liftledger.sources.csv_folder import REPORTS, good
+from liftledger.sources.csv_layout import REPORTS
 from liftledger.sources.srm_csv import srm_as_text
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file with what its name says, whether it is usable, and its good lines."""
-    return report_files.file_inventory(Inputs(spark, data_dir).csv_folder())
+    return file_checks.file_inventory(Inputs(spark, data_dir).csv_folder())
 
 
 def import_acquisition_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,25 +43,24 @@ def union_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cohort reports combined by column name into the rows that the dashboard analyses."""
     folder = Inputs(spark, data_dir).csv_folder()
     folder.warn_of_skipped(REPORTS)
-    return report_files.union_reports(folder)
+    return file_tables.union_reports(folder)
 
 
 def report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines whose totals disagree with their day cells."""
-    reports = good(Inputs(spark, data_dir).csv_folder().report_lines())
-    return report_files.report_totals_check(reports)
+    return file_checks.report_totals_check(Inputs(spark, data_dir).csv_folder())
 
 
 def report_cells_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports' day cells that disagree with the daily revenue files."""
-    return report_files.report_cells_check(Inputs(spark, data_dir).csv_folder())
+    return file_checks.report_cells_check(Inputs(spark, data_dir).csv_folder())
 
 
 def scorecard_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main scorecard straight from the cohort report files, without importing them."""
     folder = Inputs(spark, data_dir).csv_folder()
     folder.warn_of_skipped(REPORTS)
-    return scorecard(report_files.report_totals(folder)).drop("members")
+    return scorecard(file_tables.report_totals(folder)).drop("members")
 
 
 def export_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

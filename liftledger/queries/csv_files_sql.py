@@ -46,8 +46,10 @@ FOLDER = r"""WITH
     good AS (
         FROM files JOIN (
             SELECT file_id, line_id, map(list(name), list(cell)) AS field,
-                   coalesce(sum(try_cast(cell AS DOUBLE)) FILTER (name SIMILAR TO 'AdRev_D\d+'), 0) ad_cells,
-                   coalesce(sum(try_cast(cell AS DOUBLE)) FILTER (name SIMILAR TO 'IAPRev_D\d+'), 0) iap_cells
+                   coalesce(sum(try_cast(cell AS DOUBLE))
+                            FILTER (name SIMILAR TO 'AdRev_D\d+'), 0) AS ad_cells,
+                   coalesce(sum(try_cast(cell AS DOUBLE))
+                            FILTER (name SIMILAR TO 'IAPRev_D\d+'), 0) AS iap_cells
             FROM cells GROUP BY 1, 2
             HAVING bool_and(CASE
                 WHEN cell IS NULL THEN true
@@ -56,7 +58,8 @@ FOLDER = r"""WITH
                 THEN cell SIMILAR TO '-?\d+(\.0)?' AND try_cast(cell AS BIGINT) IS NOT NULL
                 WHEN name SIMILAR TO 'revenue_sum|max_time_in_game|total_(usd_|ad_|iap_)?revenue'
                   OR name SIMILAR TO '(AdRev|IAPRev)_D\d+'
-                THEN cell SIMILAR TO '-?\d+(\.\d+)?([eE][-+]?\d+)?' AND isfinite(try_cast(cell AS DOUBLE))
+                THEN cell SIMILAR TO '-?\d+(\.\d+)?([eE][-+]?\d+)?'
+                     AND isfinite(try_cast(cell AS DOUBLE))
                 ELSE true END)) USING (file_id)),
     acquisition_lines AS (
         SELECT line_id, file_date AS acquisition_date, field['user_pseudo_id'] AS user_pseudo_id,

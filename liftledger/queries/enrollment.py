@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.functions.dates import Day
 from liftledger.operators import acquisitions, assignment_audits, catalog, enrollment
-from liftledger.operators.scaling import checkpoint
 from liftledger.plans.cohort_jobs import publish_srm_report
 from liftledger.queries.inputs import Inputs
+from liftledger.scaling import checkpoint
 from liftledger.sources.srm_csv import srm_as_text
 
 # The enrollment period that the two install reports cover unless they are given another.

@@ -16,7 +16,7 @@ from liftledger.operators.coverage import event_span
 from liftledger.operators.enrollment import experiment_ends
 from liftledger.operators.metrics import select_metric
 from liftledger.operators.revenue import daily_revenue, event_amounts
-from liftledger.operators.scaling import checkpoint
+from liftledger.scaling import checkpoint
 from liftledger.session import new_run_folder
 from liftledger.sources.csv_folder import CsvFolder
 from liftledger.sources.schemas import EVENT_TABLES

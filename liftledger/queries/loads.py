@@ -16,11 +16,11 @@ from liftledger.columns import (
     USER,
 )
 from liftledger.operators import coverage
-from liftledger.operators.scaling import checkpoint, join_null_safe
 from liftledger.plans import daily_loads
 from liftledger.plans.refresh import load_revenue
 from liftledger.plans.user_totals import UserTotals
 from liftledger.queries.inputs import NO_DAYS, Inputs
+from liftledger.scaling import checkpoint, join_null_safe
 from liftledger.session import new_run_folder
 
 
@@ -87,9 +87,12 @@ def reload_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     late = late_events.selectExpr(DAY, USER, "true AS was_late").distinct()
     compared = join_null_safe(table.read(), before, [DAY, USER], "left")
     return join_null_safe(compared, late, [DAY, USER], "left").selectExpr(
-        *[DAY, USER, "revenue_sum", "ad_impression_count"],
+        DAY,
+        USER,
+        "revenue_sum",
+        "ad_impression_count",
         "earlier.revenue_sum AS previous_revenue_sum",
-        "CASE WHEN earlier IS NULL THEN 'inserted' WHEN was_late THEN 'updated' ELSE 'same' END change",
+        "if(earlier IS NULL, 'inserted', if(was_late, 'updated', 'same')) AS change",
     )
 
 

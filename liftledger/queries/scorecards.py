@@ -9,12 +9,12 @@ from liftledger.columns import ACQUIRED, ARM, COHORT, EXPERIMENT, MEMBER, VALUE,
 from liftledger.operators import catalog, profiles, scorecards, verdicts, welch
 from liftledger.operators.metrics import LOG_AXIS_FLOOR, positive_only, selections
 from liftledger.operators.rank_test import mann_whitney_test
-from liftledger.operators.scaling import checkpoint, union_all
 from liftledger.operators.winsor import winsorize, winsorize_per_variant
 from liftledger.plans import dashboard
 from liftledger.plans.dashboard import DashboardOptions
 from liftledger.plans.refresh import refresh_tables
 from liftledger.queries.inputs import Inputs
+from liftledger.scaling import checkpoint, union_all
 from liftledger.session import new_run_folder
 
 
@@ -120,8 +120,7 @@ def events_to_dashboard(
     inputs = Inputs(spark, data_dir)
     store, titles = inputs.new_store(), inputs["experiment_titles"]
     refresh_tables(store, inputs.events(), *inputs.days())
-    panels = dashboard.publish_dashboard(
-        checkpoint(store.cohorts.read()), f"{store.root}/dashboard", options, store.srm_report(), titles
-    )
+    totals, root = checkpoint(store.cohorts.read()), f"{store.root}/dashboard"
+    panels = dashboard.publish_dashboard(totals, root, options, store.srm_report(), titles)
     figures = catalog.with_titles(dashboard.panel_figures(panels), titles)
     return figures.select(EXPERIMENT, "title", ARM, "panel", "position", "figure")

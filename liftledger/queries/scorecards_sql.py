@@ -49,7 +49,8 @@ CORRECTED_SIGNIFICANCE = f"""
 # The factor is the sum of the standard normal quantiles at 0.975 and 0.8.
 DETECTABLE_LIFT = f"""
     SELECT {VARIANT}, n_a AS n_baseline, n_b AS n_variant,
-           100 * 2.8015852181129683e0 * sqrt(spread) / nullif(abs(mean_a), 0) AS detectable_lift_pct,
+           100 * 2.8015852181129683e0 * sqrt(spread) / nullif(abs(mean_a), 0)
+               AS detectable_lift_pct,
            ceil(nullif(var_a + var_b, 0) * pow(2.8015852181129683e0 / nullif(0.1 * mean_a, 0), 2))
                ::BIGINT AS members_needed
     FROM {welch_by_arm(_ROWS)} WHERE n_a IS NOT NULL"""
@@ -61,7 +62,8 @@ SCORECARD_MANN_WHITNEY = f"""
 SCORECARD_WINSORIZED = f"""WITH pooled AS {winsorized(_ROWS, "experiment_number")}
     SELECT {VARIANT}, total_revenue, ad_revenue, iap_revenue, arpu, std_dev, lift_pct, p_value,
            prob_beats_baseline
-    FROM {_summary("pooled")} JOIN {welch_by_arm(winsorized("pooled", VARIANT))} USING ({VARIANT})"""
+    FROM {_summary("pooled")}
+    JOIN {welch_by_arm(winsorized("pooled", VARIANT))} USING ({VARIANT})"""
 
 SCORECARD_PAYERS = f"""
     WITH pooled AS {winsorized(report_values("iap", "value > 0"), "experiment_number")}
@@ -88,7 +90,8 @@ SCORECARD_OPTION_GRID = f"""WITH
         SELECT * REPLACE (unnest([ad, iap, ad + iap]) AS value),
                unnest(['ad', 'iap', 'total']) AS metric
         FROM {_ROWS}),
-    filtered AS (SELECT *, unnest(if(value > 0, [false, true], [false])) positive_only FROM metrics),
+    filtered AS (
+        SELECT *, unnest(if(value > 0, [false, true], [false])) AS positive_only FROM metrics),
     chosen AS (SELECT *, unnest([0, 1, 2, 3]) AS winsor_pct FROM filtered),
     pooled AS {winsorized("chosen", _OPTIONS, _TAIL)},
     per_arm AS {winsorized("pooled", f"{_OPTIONS}, experiment_group", _TAIL)}
@@ -166,7 +169,8 @@ REVENUE_HISTOGRAM = f"""WITH
     FROM binned GROUP BY ALL"""
 
 EXPERIMENT_DASHBOARD = f"""
-    SELECT {VARIANT}, 'arpu' AS panel, 0 AS position, avg(value) AS figure FROM {_ROWS} GROUP BY 1, 2
+    SELECT {VARIANT}, 'arpu' AS panel, 0 AS position, avg(value) AS figure
+    FROM {_ROWS} GROUP BY 1, 2
     UNION ALL SELECT {VARIANT}, 'box', unnest([1, 2, 3]), unnest([q1, median, q3])
     FROM ({BOX_STATS}) WHERE axis = 'linear'
     UNION ALL SELECT {VARIANT}, 'histogram', bin, n

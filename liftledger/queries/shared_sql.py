@@ -181,7 +181,7 @@ def paired(rows: str) -> str:
 
 
 def mann_whitney(pairs: str, by: str) -> str:
-    """Per group of ``paired`` rows: ``n_baseline``, ``n_variant``, ``u``, ``method``, ``p_value``."""
+    """Per group of ``paired`` rows: the two row counts, ``u``, ``method`` and ``p_value``."""
     # Each step multiplies the generating function of U by (1 - x^(large + i)) / (1 - x^i).
     orderings = """list_reduce(
         list_transform(range(1, small + 1), lambda i: [i::DOUBLE]),

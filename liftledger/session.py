@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark clear away its checkpoints once they are unused, which a long stream relies on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh has more distinct stages than the default cache of generated code can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

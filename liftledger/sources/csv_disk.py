@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import EXPERIMENT
 from liftledger.functions.dates import Day, in_range
-from liftledger.operators.scaling import broadcast_if_small, checkpoint
-from liftledger.sources.csv_folder import CsvFolder, good, report_path_parts
+from liftledger.scaling import broadcast_if_small, checkpoint
+from liftledger.sources.csv_folder import CsvFolder, good
+from liftledger.sources.csv_layout import report_path_parts
 from liftledger.sources.files import absolute_path, data_files, publish, staging_folder
 from liftledger.sources.schemas import DAILY, INPUTS, SchemaError
 from liftledger.sources.tables import local_frame
@@ -133,25 +134,23 @@ def existing_paths(spark: SparkSession, root: str) -> DataFrame:
     return local_frame(spark, [(path,) for path in paths], {"path": "string"})
 
 
-def write_csv_files(lines: DataFrame, headers: DataFrame, root: str) -> list[str]:
+def write_csv_files(files: DataFrame, lines: DataFrame, root: str) -> list[str]:
     """Write new files of any widths in one job, and return their paths relative to ``root``.
 
-    ``lines`` has (path, line_id, line) and ``headers`` (path, header). A file gets its name only
-    when it is complete, and never replaces another.
+    ``files`` has each one's file_id, path, header and ``count`` of lines. ``lines`` has file_id,
+    line_id and line. A file gets its name only when it is complete, and never replaces another.
     """
-    spark, lines = lines.sparkSession, checkpoint(lines.select("path", "line_id", "line"))
-    targets = checkpoint(
-        lines.groupBy("path").agg(
-            F.min("line_id").alias("target"), F.ceil(F.count("*") / LINES_PER_PART).alias("parts")
-        )
-    )
-    planned = sorted(targets.collect())
+    spark = lines.sparkSession
+    numbered = files.withColumn("target", F.monotonically_increasing_id())
+    files = checkpoint(numbered.withColumn("parts", F.ceil(F.col("count") / LINES_PER_PART)))
+    planned = sorted(files.select("path", "target", "parts").collect())
     if not planned:
         return []
-    body = lines.join(broadcast_if_small(targets, stored=True), "path").selectExpr(
+    targets = broadcast_if_small(files.select("file_id", "target", "parts"), stored=True)
+    body = lines.join(targets, "file_id").selectExpr(
         "target", "pmod(xxhash64(line_id), parts) AS part", "line_id", "line"
     )
-    heads = headers.join(targets, "path").selectExpr(
+    heads = files.selectExpr(
         "target", "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "header AS line"
     )
     tasks = max(spark.sparkContext.defaultParallelism, sum(file.parts - 1 for file in planned))

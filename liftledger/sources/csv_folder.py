@@ -1,12 +1,7 @@
-"""A folder of daily CSV files and cohort reports, read strictly and by column name.
+"""The lines of a folder of CSV files, read strictly and by column name.
 
-    acquisitions/DATE.csv    ad/DATE.csv    iap/DATE.csv
-    reports/EXP/DATE.csv        a cohort without revenue
-    reports/EXP/DATE_DN.csv     a cohort with its revenue for days 0 to N
-
-A file is *well named* if its path has one of these forms, and *usable* if it also has the right
-header. A line is *good* if its file is usable, its quoting is sound, it has as many fields as the
-header, and its numbers parse. The date is only in the path.
+A line is *good* if its file is usable (see ``csv_layout``), its quoting is sound, it has as many
+fields as the header, and its numbers parse. All other lines are *bad*.
 """
 
 from __future__ import annotations
@@ -19,87 +14,21 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, ARM, DATASETS, DAY, EXPERIMENT, USER
-from liftledger.functions.csv_fields import is_double, plain_line_pattern, split_fields
-from liftledger.functions.scalars import normalize_id
-from liftledger.operators.cohorts import TOTALS
-from liftledger.operators.scaling import broadcast_if_small, checkpoint
+from liftledger.columns import ACQUIRED, ARM, DATASETS, DAY, EXPERIMENT, TOTALS, USER
+from liftledger.functions.csv_fields import fits_type, split_fields, typed_field
+from liftledger.scaling import broadcast_if_small, checkpoint
+from liftledger.sources.csv_layout import (
+    DAILY_FIELDS,
+    REPORTS,
+    day_cell_positions,
+    describe_files,
+    field_position,
+)
 from liftledger.sources.schemas import DAILY
 
 log = logging.getLogger(__name__)
 
-REPORTS = "reports"
-# A report's cells for day of age d are headed by these prefixes and d.
-AD_CELL, IAP_CELL = "AdRev_D", "IAPRev_D"
-
-_DATE = r"\d{4}-\d{2}-\d{2}"
-_PATH = rf"\A(?:(?:{'|'.join(DATASETS)})/{_DATE}|{REPORTS}/\d{{1,9}}/{_DATE}(?:_D\d{{1,9}})?)\.csv\z"
-_DAY_CELL = rf"\A(?:{AD_CELL}|{IAP_CELL})(0|[1-9]\d{{0,8}})\z"
-
-
-def report_path_parts(path: str) -> dict[str, Column]:
-    """What a path says: dataset, date, and for reports experiment and last day; null if misnamed."""
-    file_date = f"try_cast(regexp_substr({path}, r'{_DATE}') AS date)"
-    named = f"{path} RLIKE r'{_PATH}' AND {file_date} >= DATE'0001-01-01'"
-    report = f"{named} AND startswith({path}, '{REPORTS}/')"
-    last_day = rf"coalesce(try_cast(regexp_extract({path}, r'_D(\d+)') AS int), -1)"
-    return {
-        "dataset": F.expr(f"if({named}, split_part({path}, '/', 1), NULL)"),
-        "file_date": F.expr(f"if({named}, {file_date}, NULL)"),
-        EXPERIMENT: F.expr(f"if({report}, try_cast(split_part({path}, '/', 2) AS bigint), NULL)"),
-        "last_day": F.expr(f"if({report}, {last_day}, NULL)"),
-    }
-
-
-def cell_day_sql(name: str) -> str:
-    """SQL for the day of age that a report column holds; null for other columns."""
-    return f"try_cast(regexp_extract({name}, r'{_DAY_CELL}') AS int)"
-
-
-def _sql_array(texts) -> str:
-    return f"array({', '.join(repr(text) for text in texts)})"
-
-
-def describe_files(files: DataFrame) -> DataFrame:
-    """Add what each file's path and header say.
-
-    ``columns`` and ``kinds`` are the header's names and their types. ``problem`` is null for a
-    usable file, and otherwise ``misnamed``, ``empty`` or ``bad_header``.
-    """
-
-    def per_dataset(part) -> str:
-        cases = [f"WHEN '{name}' THEN {_sql_array(list(part(DAILY[name]))[1:])}" for name in DATASETS]
-        return f"CASE dataset {' '.join(cases)} END"
-
-    report_kinds = f"""transform(columns, name -> CASE
-        WHEN name IN ('{EXPERIMENT}', '{ARM}') THEN 'bigint'
-        WHEN array_contains({_sql_array(TOTALS)}, name) OR name RLIKE r'{_DAY_CELL}' THEN 'double'
-        ELSE 'string' END)"""
-    right_header = f"""if(dataset = '{REPORTS}',
-        array_contains(columns, '{USER}') AND array_contains(columns, '{ARM}')
-            AND columns = array_distinct(columns),
-        columns = {per_dataset(dict.keys)})"""
-    problem = f"""CASE WHEN dataset IS NULL THEN 'misnamed'
-                       WHEN header IS NULL THEN 'empty'
-                       WHEN {right_header} IS NOT TRUE THEN 'bad_header' END"""
-    return files.withColumns(
-        {**report_path_parts("path"), "columns": split_fields(F.col("header"))}
-    ).selectExpr(
-        "* EXCEPT (header)",
-        f"coalesce({per_dataset(dict.values)}, {report_kinds}) AS kinds",
-        f"{problem} AS problem",
-    )
-
-
-def _fits(field: Column, kind: Column) -> Column:
-    number = F.when(kind == "double", is_double(field)).otherwise(normalize_id(field).isNotNull())
-    return (kind == "string") | (field == "") | number
-
-
-def _typed(field: str, kind: str) -> Column:
-    """A field of a good line in its type; null if it is empty."""
-    text = F.expr(f"nullif({field}, '')")
-    return (F.substring_index(text, ".", 1) if kind == "bigint" else text).try_cast(kind)
+_VERDICT = ["path", "reason", "bad_line"]
 
 
 def good(lines: DataFrame) -> DataFrame:
@@ -109,7 +38,7 @@ def good(lines: DataFrame) -> DataFrame:
 
 def bad(lines: DataFrame) -> DataFrame:
     """The others, as they were written, with their file and what is wrong."""
-    return lines.where("reason IS NOT NULL").selectExpr("line_id", "path", "reason", "bad_line line")
+    return lines.where("reason IS NOT NULL").select("line_id", *_VERDICT)
 
 
 @dataclass(frozen=True)
@@ -138,10 +67,20 @@ class CsvFolder:
         """The folder with just the files that meet a condition."""
         return replace(self, files=self.files.where(condition))
 
+    def coverage(self) -> DataFrame:
+        """The days that have a well-named daily file, usable or not."""
+        daily = self.files.where(F.col("dataset").isin(*DATASETS))
+        return daily.selectExpr("dataset", f"file_date AS {DAY}")
+
     def usable_days(self, dataset: str) -> set[date]:
         """The dates for which a dataset has a usable file, be it only a header."""
         return {f.file_date for f in self.listing if f.dataset == dataset and not f.problem}
 
+    def usable_reports(self) -> DataFrame:
+        """The usable cohort reports among the files, with their ``acquisition_date``."""
+        reports = self.files.where((F.col("dataset") == REPORTS) & F.isnull("problem"))
+        return reports.withColumnRenamed("file_date", ACQUIRED)
+
     def warn_of_skipped(self, *datasets: str) -> None:
         """Log each file in the datasets' folders that cannot be used."""
         for file in self.listing:
@@ -154,20 +93,20 @@ class CsvFolder:
         if not self.usable_days(dataset):
             raise FileNotFoundError(f"there is no usable file under {dataset}/")
 
-    def checked_lines(self, *datasets: str) -> DataFrame:
-        """The datasets' lines with their file's columns and their ``fields``.
+    def checked_lines(self, dataset: str | None = None) -> DataFrame:
+        """The lines below one dataset's folder, or all, with their file's columns and ``fields``.
 
-        A bad line has a ``reason`` and keeps its text as ``bad_line``.
+        A bad line has a ``reason`` and keeps its text as ``bad_line``. One pattern accepts nearly
+        all good lines; only the rest are checked field by field.
         """
-        in_folders = F.substring_index("path", "/", 1).isin(*datasets) if datasets else F.lit(True)
-        files = self.files.where(in_folders).withColumn("_plain", plain_line_pattern(F.col("kinds")))
+        files = self.files.where(F.col("path").startswith(f"{dataset}/" if dataset else ""))
         fields = split_fields(F.col("line"))
         reason = (
             F.when(F.isnotnull("problem"), F.concat(F.lit("file_"), "problem"))
-            .when(F.regexp_instr("line", "_plain") > 0, None)
+            .when(F.regexp_instr("line", "plain_line") > 0, None)
             .when(fields.isNull(), "quoting")
             .when(F.size(fields) != F.size("kinds"), "field_count")
-            .when(F.array_contains(F.zip_with(fields, "kinds", _fits), False), "number")
+            .when(F.array_contains(F.zip_with(fields, "kinds", fits_type), False), "number")
         )
         # Generators keep the optimizer from copying these expressions into every later use.
         return (
@@ -179,18 +118,12 @@ class CsvFolder:
 
     def daily_lines(self, dataset: str) -> DataFrame:
         """A daily dataset's checked lines, in the columns and types of its table."""
-        (day_column, _), *fields = DAILY[dataset].items()
-        return self.checked_lines(dataset).select(
-            "line_id",
-            F.col("file_date").alias(day_column),
-            *[
-                _typed(f"get(fields, {position})", kind).alias(name)
-                for position, (name, kind) in enumerate(fields)
-            ],
-            "path",
-            "reason",
-            "bad_line",
-        )
+        values = [
+            typed_field(F.get("fields", position), kind).alias(name)
+            for position, (name, kind) in enumerate(DAILY_FIELDS[dataset].items())
+        ]
+        day = F.col("file_date").alias(next(iter(DAILY[dataset])))
+        return self.checked_lines(dataset).select("line_id", day, *values, *_VERDICT)
 
     def report_lines(self) -> DataFrame:
         """The checked lines of cohort reports, with their cells found by name.
@@ -198,42 +131,34 @@ class CsvFolder:
         ``days`` lists (age_day, ad_revenue, iap_revenue) for the days that the header has. Empty
         amounts are 0, and a total is null only if the header lacks it.
         """
+        positions = {f"{name}_at": field_position(name) for name in (USER, ARM, *TOTALS)}
+        files = self.files.withColumns({**positions, "days_at": day_cell_positions()})
 
-        def position(name: str) -> str:
-            return f"int(array_position(columns, {name})) - 1"
-
-        def amount(at: str) -> str:
-            return f"coalesce(try_cast(get(fields, {at}) AS double), 0)"
-
-        header_days = f"array_distinct(array_compact(transform(columns, c -> {cell_day_sql('c')})))"
-        layout = {
-            "_days": F.expr(
-                f"""transform({header_days}, age -> named_struct(
-                    'age', age,
-                    'ad', {position(f"concat('{AD_CELL}', age)")},
-                    'iap', {position(f"concat('{IAP_CELL}', age)")}))"""
-            ),
-            **{f"_at_{name}": F.expr(position(repr(name))) for name in (USER, ARM, *TOTALS)},
-        }
-        days = f"""transform(_days, cell -> named_struct(
-            'age_day', cell.age,
-            'ad_revenue', {amount("cell.ad")},
-            'iap_revenue', {amount("cell.iap")}))"""
-        totals = [f"if(_at_{name} < 0, NULL, {amount(f'_at_{name}')}) AS {name}" for name in TOTALS]
-        lines = replace(self, files=self.files.withColumns(layout)).checked_lines(REPORTS)
+        def amount(position: Column) -> Column:
+            return F.coalesce(F.get("fields", position).try_cast("double"), F.lit(0.0))
+
+        def day(cell: Column) -> Column:
+            return F.struct(
+                cell["age"].alias("age_day"),
+                amount(cell["ad"]).alias("ad_revenue"),
+                amount(cell["iap"]).alias("iap_revenue"),
+            )
+
+        def total(name: str) -> Column:
+            position = F.col(f"{name}_at")
+            return F.when(position >= 0, amount(position)).alias(name)
+
+        lines = replace(self, files=files).checked_lines(REPORTS)
         return lines.select(
             "line_id",
+            "file_id",
             EXPERIMENT,
             F.col("file_date").alias(ACQUIRED),
-            _typed(f"get(fields, _at_{USER})", "string").alias(USER),
-            _typed(f"get(fields, _at_{ARM})", "bigint").alias(ARM),
+            typed_field(F.get("fields", f"{USER}_at"), "string").alias(USER),
+            typed_field(F.get("fields", f"{ARM}_at"), "bigint").alias(ARM),
             "last_day",
-            F.expr(days).alias("days"),
-            *map(F.expr, totals),
-            *["file_id", "path", "columns", "fields", "reason", "bad_line"],
+            F.transform("days_at", day).alias("days"),
+            *map(total, TOTALS),
+            "fields",
+            *_VERDICT,
         )
-
-    def coverage(self) -> DataFrame:
-        """The days that have a well-named daily file, usable or not."""
-        daily = self.files.where(F.col("dataset").isin(*DATASETS))
-        return daily.selectExpr("dataset", f"file_date AS {DAY}")

@@ -103,8 +103,8 @@ class Journal:
 
     def _newest(self) -> int:
         if self._seen is None:
-            notes = [name for name in child_names(self.spark, self.folder) if name.endswith(".json")]
-            self._seen = max((int(name.removesuffix(".json")) for name in notes), default=0)
+            stems = [name.removesuffix(".json") for name in child_names(self.spark, self.folder)]
+            self._seen = max((int(stem) for stem in stems if stem.isdigit()), default=0)
         while exists(self.spark, self._path(self._seen + 1)):
             self._seen += 1
         return self._seen

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.operators.scaling import checkpoint, join_null_safe
+from liftledger.scaling import checkpoint, join_null_safe
 from liftledger.sources.files import Journal
 from liftledger.sources.partitions import read_partitions, write_partitions, write_snapshot
 from liftledger.sources.schemas import Schema
@@ -76,17 +76,19 @@ class MergeTable:
         self._journal.commit({"batch": batch, "slots": {"": slot}})
 
     def merge(self, batch: int, changes: DataFrame, combine: Combine) -> None:
-        """Combine a batch of changes with the stored rows. A split table reads the changes twice."""
+        """Combine a batch of changes, which should be cheap to read twice, with stored rows."""
         if self.has_merged(batch):
             return
         if self.split_by is None:
             self.replace(batch, combine(self.read(), changes))
             return
-        slots, touched = self._slots(), {}
-        if slots:
-            touched = {value: slots[value] for value in self._values(changes) if value in slots}
-        rows = checkpoint(combine(self._read(touched), changes).select(*self.schema))
-        written = {value: 1 - touched.get(value, 1) for value in self._values(rows)}
+        slots, filled = self._slots(), self._values(changes)
+        touched = {value: slots[value] for value in filled if value in slots}
+        rows = combine(self._read(touched), changes).select(*self.schema)
+        if touched and "deleted" in changes.columns:
+            rows = checkpoint(rows)
+            filled = self._values(rows)
+        written = {value: 1 - touched.get(value, 1) for value in filled}
         in_second_slot = [value for value, slot in written.items() if slot]
         slot = F.col(self.split_by).cast("string").isin(in_second_slot).cast("int")
         write_partitions(rows.withColumn("slot", slot), self.path, ["slot", self.split_by])

@@ -8,7 +8,7 @@ from contextlib import nullcontext
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from liftledger.session import is_local, session_setting
-from liftledger.sources.files import exists
+from liftledger.sources.files import child_names, exists
 from liftledger.sources.schemas import Schema, ddl
 from liftledger.sources.tables import local_frame
 
@@ -29,6 +29,13 @@ def _options(fmt: str) -> dict:
     return CSV_OPTIONS if fmt == "csv" else {}
 
 
+def _check_replaceable(spark: SparkSession, path: str, by: Sequence[str] = ()) -> None:
+    """Refuse a path that holds anything but an earlier form of the table, as a typo might name."""
+    expected = ("_", ".", f"{by[0]}=" if by else "part-")
+    if others := [name for name in child_names(spark, path) if not name.startswith(expected)]:
+        raise FileExistsError(f"{path} is not a table to replace: it holds {others[0]}")
+
+
 def write_partitions(
     frame: DataFrame,
     path: str,
@@ -45,6 +52,8 @@ def write_partitions(
     ``order`` its files and their rows follow that order. ``layout`` reshapes each row after the
     shuffle, which suits files that are much wider than the data behind them.
     """
+    if whole:
+        _check_replaceable(frame.sparkSession, path, by)
     spread = frame.orderBy(*by, *order) if order else frame.hint("rebalance", *by)
     writer = (layout(spread) if layout else spread).write.partitionBy(*by)
     scope = "static" if whole else "dynamic"
@@ -54,6 +63,7 @@ def write_partitions(
 
 def write_snapshot(frame: DataFrame, path: str, fmt: str = "csv") -> None:
     """Replace a result table as a whole."""
+    _check_replaceable(frame.sparkSession, path)
     frame.hint("rebalance").write.save(path, fmt, "overwrite", **_options(fmt))
 
 

@@ -33,7 +33,13 @@ _PROGRESS = {"max_world": "bigint", "max_level": "bigint"}
 USER_DAY = {DAY: "date", USER: "string"}
 MEMBERS = {EXPERIMENT: "bigint", ACQUIRED: "date", USER: "string", ARM: "bigint"}
 
-USER_EVENTS = {**USER_DAY, EVENT_NAME: "string", **_ASSIGNMENT, **_ATTRIBUTES, RECEIVED: "timestamp"}
+USER_EVENTS = {
+    **USER_DAY,
+    EVENT_NAME: "string",
+    **_ASSIGNMENT,
+    **_ATTRIBUTES,
+    RECEIVED: "timestamp",
+}
 AD_EVENTS = {
     **USER_DAY,
     EVENT_NAME: "string",

@@ -26,7 +26,7 @@ def write_srm_report(report: DataFrame, path: str) -> None:
 
 
 def read_srm_report(spark: SparkSession, path: str) -> DataFrame:
-    """A stored report with its types. Ids may be spelled ``7.0``; absent optional columns are null."""
+    """A stored report, typed. Ids may be spelled ``7.0``; absent optional columns are null."""
     if not exists(spark, path):
         raise FileNotFoundError(f"there is no sample-ratio report at {path}")
     text = spark.read.csv(path, **CSV_OPTIONS)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUIRED, COHORT, DATASETS, EXPERIMENT
 from liftledger.functions.dates import on_days
-from liftledger.operators.scaling import checkpoint
+from liftledger.scaling import checkpoint
 from liftledger.sources import schemas
 from liftledger.sources.files import Journal, child_names
 from liftledger.sources.partitions import read_partitions, write_partitions
@@ -159,9 +159,10 @@ class CohortTable:
         next_run = max(runs, default=0) + 1
         run = next_run if run_number is None else run_number
         if run < next_run:
-            raise ValueError(f"run numbers must rise, so the next is at least {next_run}, not {run}")
+            raise ValueError(f"the run number must be at least {next_run}, not {run}")
         write_partitions(ledger, f"{self.ledger_path}/run_number={run}", COHORT, whole=True)
-        self._write(totals, [state._replace(slot=1 - state.slot) for state in cohorts], [*runs, run])
+        in_spare_slots = [state._replace(slot=1 - state.slot) for state in cohorts]
+        self._write(totals, in_spare_slots, [*runs, run])
 
     def _write(self, totals: DataFrame, cohorts: Sequence[CohortState], runs: list[int]) -> None:
         targets = local_frame(self.spark, cohorts, self._STATE, broadcast=True)

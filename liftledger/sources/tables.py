@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from liftledger.columns import DAY
 from liftledger.functions.dates import Day, in_range
-from liftledger.operators.scaling import fits_broadcast
+from liftledger.scaling import fits_broadcast
 from liftledger.session import session_setting
 from liftledger.sources.schemas import EVENT_TABLES, INPUTS, Schema, conform, ddl
 
@@ -68,4 +68,6 @@ def local_frame(
     records = [dict(zip(schema, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
     frame = spark.createDataFrame(table, struct)
-    return frame.hint("broadcast") if broadcast and fits_broadcast(len(table), table.nbytes) else frame
+    if broadcast and fits_broadcast(len(table), table.nbytes):
+        return frame.hint("broadcast")
+    return frame

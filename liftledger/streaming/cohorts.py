@@ -9,14 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUISITIONS, AD, ARM, DAY, EXPERIMENT, IAP, MEMBER, USER, VARIANT
+from liftledger.columns import (
+    ACQUISITIONS,
+    AD,
+    AGE,
+    ARM,
+    DAY,
+    EXPERIMENT,
+    IAP,
+    MEMBER,
+    USER,
+    VARIANT,
+)
 from liftledger.functions.scalars import present, sum_or_zero
-from liftledger.operators.acquisitions import cohort_members, installs_among, is_install
-from liftledger.operators.cohorts import AGE, cohort_horizon, member_days, member_totals
+from liftledger.operators.acquisitions import (
+    bears_on_assignment,
+    cohort_members,
+    installs_among,
+    is_install,
+)
+from liftledger.operators.cohorts import cohort_horizon, member_days, member_totals
 from liftledger.operators.coverage import Events
 from liftledger.operators.enrollment import experiment_ends, srm_test, variant_counts
 from liftledger.operators.revenue import PURCHASE, daily_ad_revenue, priced_events
-from liftledger.operators.scaling import checkpoint, union_all
+from liftledger.scaling import broadcast_if_small, checkpoint, union_all
 from liftledger.sources.merge_table import MergeTable, accumulate, upsert
 from liftledger.sources.schemas import MEMBERS, PURCHASES, REPORT_ROWS, USER_DAY
 from liftledger.streaming.jobs import StreamJob, start_stream
@@ -29,16 +45,19 @@ ARM_SIZES = {
     "p_value": "double",
     "srm_flag": "string",
 }
-MEMBER_ADS = {**MEMBERS, "total_ad_revenue": "double", "impressions": "bigint", "last_age_day": "int"}
+MEMBER_ADS = {
+    **MEMBERS,
+    "total_ad_revenue": "double",
+    "impressions": "bigint",
+    "last_age_day": "int",
+}
 # One row per purchase, and one without a price for the rest of a user's day.
 FACTS = {**PURCHASES, **ASSIGNMENT, "ad_revenue": "double"}
 
 
 def _assignment_signals(user_events: DataFrame) -> DataFrame:
-    """The events that can create an acquisition or change its assignment."""
-    signals = user_events.select(DAY, USER, is_install().alias("installed"), *VARIANT)
-    telling = f"installed OR {EXPERIMENT} IS NOT NULL OR {ARM} IS NOT NULL"
-    return signals.where(present(DAY, USER)).where(telling)
+    telling = user_events.where(present(DAY, USER) & bears_on_assignment())
+    return telling.select(DAY, USER, is_install().alias("installed"), *VARIANT)
 
 
 def _assignment_so_far() -> list[Column]:
@@ -65,7 +84,8 @@ def stream_srm_monitor(user_events: DataFrame, root: str, every: str | None = No
 
         taken_out = touched_counts(days.read_previous()).withColumn("users", -F.col("users"))
         moves = union_all([sizes.read(), taken_out, touched_counts(days.read())])
-        counts = checkpoint(moves.groupBy(*VARIANT).agg(F.sum("users").alias("users")).where("users > 0"))
+        balances = moves.groupBy(*VARIANT).agg(F.sum("users").alias("users"))
+        counts = checkpoint(balances.where("users > 0"))
         sizes.replace(batch, counts.join(srm_test(counts).drop("users"), EXPERIMENT))
 
     query = start_stream(_assignment_signals(user_events), apply_batch, root, every)
@@ -125,10 +145,12 @@ def _member_changes(facts: DataFrame, stored: DataFrame, touched_users: DataFram
     acquisitions = checkpoint(installs_among(facts).select(*MEMBER))
     members = cohort_horizon(cohort_members(acquisitions), experiment_ends(acquisitions))
     settled = stored.join(touched_users, USER, "left_anti")
-    stale = members.join(settled, members.columns, "left_anti")
+    stale = checkpoint(members.join(settled, members.columns, "left_anti"))
     revenue = facts.groupBy(USER, DAY).agg(
         F.sum("ad_revenue").alias("ad_revenue"), F.sum("price_usd").alias("iap_revenue")
     )
-    fresh = member_totals(stale, revenue).withColumn("deleted", F.lit(False))
+    # When few members are stale, Spark moves this filter below the aggregation.
+    needed = revenue.join(broadcast_if_small(stale.select(USER), stored=True), USER, "left_semi")
+    fresh = member_totals(stale, needed).withColumn("deleted", F.lit(False))
     gone = stored.join(members, MEMBER, "left_anti").withColumn("deleted", F.lit(True))
     return union_all([fresh, gone])

@@ -1,7 +1,7 @@
 """The daily tables, built from event streams that come in order of arrival.
 
-A day closes ``lateness_days`` after it ends, and events that arrive later are dropped. That is decided
-by each row's own arrival time, so results do not depend on where batches are cut. Open days are in
+A day closes ``lateness_days`` after it ends, and events that arrive later are dropped. Each row's
+own arrival time decides that, so results do not depend on where batches are cut. Open days are in
 the table too and are updated as they grow; the watermark frees the state of closed ones.
 """
 
@@ -23,14 +23,14 @@ from liftledger.operators.acquisitions import (
     is_install,
 )
 from liftledger.operators.revenue import PURCHASE, ad_figures, priced_events
-from liftledger.operators.scaling import union_all
+from liftledger.scaling import union_all
 from liftledger.sources.merge_table import MergeTable, accumulate, upsert
 from liftledger.sources.schemas import DAILY, USER_DAY
 from liftledger.streaming.jobs import StreamJob, start_stream
 
 LATENESS_DAYS = 3
 DAILY_SPEND = {**USER_DAY, "purchases": "bigint", "total_usd_revenue": "double"}
-INSTALL_DAY_SPEND = {**USER_DAY, "installs": "bigint", "purchases": "bigint", "iap_revenue": "double"}
+DAY_ZERO = {**USER_DAY, "installs": "bigint", "purchases": "bigint", "iap_revenue": "double"}
 
 
 def _on_open_days(events: DataFrame, lateness_days: int) -> DataFrame:
@@ -115,10 +115,10 @@ def stream_day_zero_revenue(
 ) -> StreamJob:
     """Match installs with the purchases of the same user and day, whichever arrives first.
 
-    The two streams meet in one row per user and day. A row-by-row stream join would instead hold all
-    purchases of a busy user in one task.
+    The two streams meet in one row per user and day. A row-by-row stream join would instead hold
+    all purchases of a busy user in one task.
     """
-    table = MergeTable(user_events.sparkSession, f"{root}/day_zero", INSTALL_DAY_SPEND, DAY)
+    table = MergeTable(user_events.sparkSession, f"{root}/day_zero", DAY_ZERO, DAY)
     installs = user_events.where(is_install()).select(DAY, USER, RECEIVED)
     both = union_all(
         _on_open_days(events.where(present(USER)), lateness_days)

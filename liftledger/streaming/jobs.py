@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from liftledger.operators.scaling import checkpoint
+from liftledger.scaling import checkpoint
 from liftledger.session import session_setting
 
 # Every batch publishes its changes at once, so a batch without input would have nothing to add.

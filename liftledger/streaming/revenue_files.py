@@ -11,14 +11,15 @@ from liftledger.columns import AD, DAY, IAP, REVENUE_DATASETS, USER
 from liftledger.functions.dates import on_days
 from liftledger.functions.scalars import sum_or_zero
 from liftledger.operators.coverage import DATASET_DAY, by_dataset
-from liftledger.operators.scaling import checkpoint, union_all
+from liftledger.scaling import checkpoint, union_all
 from liftledger.sources.csv_folder import CsvFolder, bad, good
 from liftledger.sources.merge_table import MergeTable, accumulate
 from liftledger.sources.partitions import read_partitions, write_partitions, write_snapshot
 from liftledger.sources.schemas import DAILY
 from liftledger.streaming.jobs import StreamJob, start_stream
 
-GOOD_LINES = {"dataset": "string", "line_id": "bigint", **DAILY[AD], **DAILY[IAP], "batch": "bigint"}
+FILE = {"dataset": "string", DAY: "date"}
+GOOD_LINES = {**FILE, "line_id": "bigint", **DAILY[AD], **DAILY[IAP], "batch": "bigint"}
 FIGURES = {"good_lines": "bigint", "bad_lines": "bigint", "users": "bigint", "revenue": "double"}
 
 
@@ -29,7 +30,7 @@ def stream_revenue_files(folder: CsvFolder, root: str, every: str | None = None)
     which a replay replaces.
     """
     spark, lines_path = folder.spark, f"{root}/lines"
-    totals = MergeTable(spark, f"{root}/control_totals", {"dataset": "string", DAY: "date", **FIGURES})
+    totals = MergeTable(spark, f"{root}/control_totals", {**FILE, **FIGURES})
     sums = [sum_or_zero(name).alias(name) for name in FIGURES]
     usable = folder.only(F.isnull("problem") & F.col("dataset").isin(*REVENUE_DATASETS)).coverage()
 
@@ -37,7 +38,7 @@ def stream_revenue_files(folder: CsvFolder, root: str, every: str | None = None)
         if totals.has_merged(batch):
             return
         arrived = replace(folder, lines=lines)
-        checked = checkpoint(by_dataset({name: arrived.daily_lines(name) for name in REVENUE_DATASETS}))
+        checked = checkpoint(by_dataset({name: arrived.daily_lines(name) for name in (AD, IAP)}))
         accepted = good(checked).withColumn("batch", F.lit(batch)).select(*GOOD_LINES)
         earlier = read_partitions(spark, lines_path, GOOD_LINES).where(F.col("batch") < batch)
         write_partitions(accepted, lines_path, [*DATASET_DAY, "batch"])
@@ -51,7 +52,7 @@ def stream_revenue_files(folder: CsvFolder, root: str, every: str | None = None)
 
 
 def _increments(checked: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What a batch adds to the totals. A user counts in the batch that first shows them in a file."""
+    """What a batch adds to the totals. A user counts when first seen in a file."""
     key = [*DATASET_DAY, USER]
     same_days = on_days(DAY, checked.agg(F.collect_set(DAY)).first()[0])
     users = good(checked).where(F.isnotnull(USER)).select(*key).distinct()

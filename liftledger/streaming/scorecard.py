@@ -27,14 +27,13 @@ SCORECARD = {
 def stream_scorecard(
     totals: DataFrame, root: str, metric: str = "total", every: str | None = None
 ) -> StreamJob:
-    """Replace the stored ARPU, lift and Welch's p after each batch. State is one summary per arm."""
+    """Replace the stored ARPU, lift and Welch's p after each batch, from a summary per arm."""
     table = MergeTable(totals.sparkSession, f"{root}/scorecard", SCORECARD)
     summaries = select_metric(totals, metric).groupBy(*VARIANT).agg(moments(VALUE).alias(SAMPLE))
 
     def apply_batch(arms: DataFrame, batch: int) -> None:
-        figures = arms.withColumns(
-            {"n": F.col(f"{SAMPLE}.n"), "arpu": F.col(f"{SAMPLE}.mean"), "std_dev": deviation(SAMPLE)}
-        )
+        mean, spread = F.col(f"{SAMPLE}.mean").alias("arpu"), deviation(SAMPLE).alias("std_dev")
+        figures = arms.select("*", f"{SAMPLE}.n", mean, spread)
         table.replace(batch, compare_arms(baseline_lift(figures)))
 
     return StreamJob(start_stream(summaries, apply_batch, root, every, "complete"), table.read)

@@ -26,5 +26,5 @@ def solve_effects(links: pd.DataFrame) -> pd.DataFrame:
     system = np.diag(weights.sum(axis=1)) - weights
     effects = np.where(linked, 0.0, np.nan)
     effects[free] = np.linalg.solve(system[np.ix_(free, free)], gaps[free])
-    experiment = links["experiment_number"].iloc[0]
-    return pd.DataFrame({"experiment_number": experiment, "experiment_group": arms, "effect": effects})
+    number = links["experiment_number"].iloc[0]
+    return pd.DataFrame({"experiment_number": number, "experiment_group": arms, "effect": effects})

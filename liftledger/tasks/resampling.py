@@ -6,17 +6,22 @@ import numpy as np
 import pandas as pd
 
 
-def _replicate_means(buckets: pd.DataFrame, replicates: int, rng: np.random.Generator) -> np.ndarray:
+def _replicate_means(
+    buckets: pd.DataFrame, replicates: int, rng: np.random.Generator
+) -> np.ndarray:
     """Draw how many rows come from each bucket, then add the small spread within the buckets."""
     buckets = buckets.sort_values("bucket")
     rows = buckets["n"].sum()
     shares = buckets["n"].to_numpy() / rows
     figures = buckets[["mean", "variance"]].to_numpy()
-    totals, spreads = np.transpose([rng.multinomial(rows, shares) @ figures for _ in range(replicates)])
+    draws = [rng.multinomial(rows, shares) @ figures for _ in range(replicates)]
+    totals, spreads = np.transpose(draws)
     return rng.normal(totals, np.sqrt(spreads)) / rows
 
 
-def difference_limits(histograms: pd.DataFrame, level: float, replicates: int, seed: int) -> pd.DataFrame:
+def difference_limits(
+    histograms: pd.DataFrame, level: float, replicates: int, seed: int
+) -> pd.DataFrame:
     """Percentile limits for each arm's mean minus the lowest arm's, within one experiment."""
     experiment = histograms["experiment_number"].iloc[0]
     rng = np.random.default_rng([seed, abs(int(experiment))])

@@ -50,7 +50,7 @@ CSV_FOLDER = {
     "ad/2024-01-03.csv": [HEADERS["ad"], 'bob,"0.25",1,,,,', "bob,1e999,1,,,,", "bob,.5,1,,,,"],
     "ad/2024-01-04.csv": [HEADERS["ad"], "ann,100,1,,,,"],
     "iap/2024-01-01.csv": [HEADERS["iap"]],
-    "iap/2024-01-02.csv": ['"user_pseudo_id","total_usd_revenue"', "ann,4.99", "bob,-1.99", "bob,NaN"],
+    "iap/2024-01-02.csv": ['"user_pseudo_id",total_usd_revenue', "ann,4.99", "bob,-1.99", "cy,NaN"],
     "iap/2024-01-03.csv": [],
     "iap/2024-01-04 [copy] 50%+.csv": [HEADERS["iap"], "ann,1"],
     "notes.txt": ["fetch the fourth again"],
@@ -77,7 +77,7 @@ CSV_FOLDER = {
 
 
 def _events(rng: Random, count: int, days: list[date], **choices: list) -> list[dict]:
-    """Random events in order of arrival: a third from one user, and some late, early or repeated."""
+    """Random events in order of arrival: a third from one user; some late, early or repeated."""
     rows = []
     for _ in range(count):
         on = rng.choice(days)
@@ -119,7 +119,7 @@ def _report_rows(rng: Random) -> list[dict]:
     def mixed():
         return rng.choice([0.0, 0.0, None, 0.01, -1.5, rng.lognormvariate(0, 2), rng.random()])
 
-    # Per experiment and arm: how many rows it has on which days, and where their revenue comes from.
+    # Per experiment and arm: its number of rows on each day, and how their revenue is drawn.
     plans = {
         1: {0: ({1: 40, 2: 45, 9: 40}, mixed), 1: ({1: 3, 9: 45}, mixed), 5: ({4: 9}, mixed)},
         2: {3: ({3: 4, 4: 2}, rng.random), 4: ({1: 1, 4: 30}, rng.random), 6: ({2: 1}, rng.random)},

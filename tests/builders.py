@@ -1,4 +1,4 @@
-"""Short ways to write down the rows of a test. Every id, name and amount in the tests is made up."""
+"""Short ways to write down rows. Every id, name and amount in the tests is made up."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def report_row(arm, user, ad_revenue, iap_revenue=0.0, *, experiment=1, on=1, la
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """An input table; the columns that a row leaves out are null."""
-    return local_frame(spark, [[row.get(key) for key in INPUTS[name]] for row in rows], INPUTS[name])
+    schema = INPUTS[name]
+    return local_frame(spark, [[row.get(column) for column in schema] for row in rows], schema)
 
 
 def event_tables(spark: SparkSession, users=(), ads=(), purchases=()) -> dict[str, DataFrame]:
@@ -102,7 +103,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at_commit(journal_path_part: str, recorded: bool = False):
-    """Let a table's rows be written, and stop the job just before or after they are ``recorded``."""
+    """Let a table's rows be written, then stop just before or after they are ``recorded``."""
     commit = Journal.commit
 
     def commit_or_stop(journal: Journal, content: dict) -> None:

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from liftledger.operators import ordering, scaling
+from liftledger import scaling
+from liftledger.operators import ordering
 from liftledger.session import build_session, session_setting
 from liftledger.sources.store import Store
 from tests.awkward_tables import write_awkward_tables

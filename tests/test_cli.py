@@ -26,7 +26,8 @@ def test_from_events_to_dashboard_and_export(run, store, awkward_dir, tmp_path):
     run("refresh", "--data", awkward_dir, *stored, DAYS[0], DAYS[-1])
     run("reload-late", "--data", awkward_dir, *stored, "iap")
     assert_matches_sql(store.cohorts.read(), cohorts_sql.REFRESH_ALL_TABLES, awkward_dir)
-    arms = store.cohorts.read().where("experiment_number = 10").select("experiment_group").distinct()
+    members = store.cohorts.read().where("experiment_number = 10")
+    arms = members.select("experiment_group").distinct()
     assert run("summary", *stored, "--experiment", 10).count("|total ") == arms.count()
     options = "--metric", "ad", "--winsor-pct", 0.05, "--titles", awkward_dir
     assert "0.00%" in run("dashboard", *stored, "--out", tmp_path / "panels", *options)

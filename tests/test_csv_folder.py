@@ -2,7 +2,8 @@
 
 import pytest
 
-from liftledger.operators.report_files import file_inventory, report_totals_check, union_reports
+from liftledger.operators.file_checks import file_inventory, report_totals_check
+from liftledger.operators.file_tables import union_reports
 from liftledger.plans import csv_jobs
 from liftledger.queries import csv_files
 from liftledger.session import session_setting
@@ -60,8 +61,8 @@ def test_an_import_warns_of_files_and_sets_lines_aside(spark, folder, store, cap
     assert sorted(store.daily["acquisitions"].loaded_days()) == [day(1), day(2), day(5)]
     assert store.daily["acquisitions"].read().count() == 11
     reasons = spark.read.parquet(f"{store.root}/bad_lines/acquisitions").groupBy("reason").count()
-    expected = {"number": 4, "quoting": 2, "field_count": 3, "file_bad_header": 1, "file_misnamed": 1}
-    assert dict(reasons.collect()) == expected
+    of_files = {"file_bad_header": 1, "file_misnamed": 1}
+    assert dict(reasons.collect()) == {"number": 4, "quoting": 2, "field_count": 3, **of_files}
 
 
 def test_a_header_alone_is_a_loaded_day_but_an_empty_file_is_not(spark, folder, tmp_path):
@@ -74,7 +75,8 @@ def test_only_missing_reports_are_created_and_only_once(root, folder, caplog):
     before = files_below(root)
     assert csv_jobs.generate_missing_reports(folder(), str(root), day(2), day(5)).count() == 3
     assert "no usable acquisition file for 2024-01-03, 2024-01-04" in caplog.text
-    assert (root / "reports/7/2024-01-02.csv").read_text() == f'{MEMBER_HEADER}\n"i,""da",7,0\nann,7,1\n'
+    report = (root / "reports/7/2024-01-02.csv").read_text()
+    assert report == f'{MEMBER_HEADER}\n"i,""da",7,0\nann,7,1\n'
     created = files_below(root)
     assert before.items() <= created.items()
     assert csv_jobs.generate_missing_reports(folder(), str(root), day(2), day(5)).isEmpty()
@@ -126,6 +128,6 @@ def test_a_stop_between_two_reports_loses_neither(root, folder, monkeypatch, cap
     assert union_reports(folder()).count() == lines
 
     assert_rows(update().select("new_path").distinct(), [("reports/7/2024-01-01_D2.csv",)])
-    assert report_totals_check(good(folder().report_lines())).isEmpty()
+    assert report_totals_check(folder()).isEmpty()
     finished = files_below(root)
     assert update().isEmpty() and files_below(root) == finished

@@ -96,7 +96,8 @@ def test_bootstrap_limits_agree_with_resampling_the_rows(spark, data_dir):
 def test_bootstrap_sees_spread_within_a_bucket_in_any_row_order(spark):
     values = 1000.5 + np.random.default_rng(1).normal(0, 0.1, (2, 400))
     rows = select_metric(arms_with(spark, dict(enumerate(values))))
-    first, second = (bootstrap_arpu_interval(f).first() for f in (rows, rows.repartition(5, "value")))
+    shuffled = rows.repartition(5, "value")
+    first, second = (bootstrap_arpu_interval(frame).first() for frame in (rows, shuffled))
     assert (first.lower_limit, first.upper_limit) == (second.lower_limit, second.upper_limit)
     normal_width = 2 * 1.96 * np.sqrt(values.var(axis=1).sum() / 400)
     assert first.upper_limit - first.lower_limit == pytest.approx(normal_width, rel=0.1)
@@ -110,7 +111,8 @@ def test_adjusted_effects_equal_least_squares_on_the_members(spark, data_dir):
         arms = pd.get_dummies(rows.experiment_group, dtype=float)
         design = np.c_[arms.iloc[:, 1:], pd.get_dummies(rows.country, dummy_na=True, dtype=float)]
         terms = [0.0, *np.linalg.lstsq(design, rows.value, rcond=None)[0].round(9)]
-        expected += [(experiment, arm, int(arms[arm].sum()), term) for arm, term in zip(arms, terms)]
+        for arm, term in zip(arms, terms):
+            expected.append((experiment, arm, int(arms[arm].sum()), term))
     assert_rows(behaviour.covariate_adjusted_effect(spark, data_dir), expected)
 
 

@@ -124,7 +124,8 @@ def test_display_text(apply, kind, texts):
 
 def test_csv_fields_survive_joining_and_splitting(apply):
     rng = Random(1)
-    rows = [["".join(rng.choices('a,"é \\', k=rng.randrange(5))) for _ in range(3)] for _ in range(300)]
+    texts = ["".join(rng.choices('a,"é \\', k=rng.randrange(5))) for _ in range(900)]
+    rows = [texts[start : start + 3] for start in range(0, len(texts), 3)]
     rows.append(['",' * 20_000, "", "x"])
     lines = apply(join_fields(F.col("x")), "array<string>", rows)
     assert list(csv.reader(lines)) == rows

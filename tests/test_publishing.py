@@ -36,8 +36,8 @@ def test_the_export_has_a_column_per_day_with_rows_and_is_replaced_by_a_rerun(
     publish_revenue_export(acquisitions, *amounts, str(tmp_path), day(9))
     export = tmp_path / "experiment_number=1" / "run_date=2024-01-09"
     assert csv_lines(export) == [
-        "user_pseudo_id,experiment_group,ad_revenue_D0,ad_revenue_D1,ad_revenue_D2,total_ad_revenue,"
-        "iap_revenue_D0,total_iap_revenue,total_revenue",
+        "user_pseudo_id,experiment_group,ad_revenue_D0,ad_revenue_D1,ad_revenue_D2,"
+        "total_ad_revenue,iap_revenue_D0,total_iap_revenue,total_revenue",
         "ann,,0.5,0.0,0.25,0.75,2.0,2.0,2.75",
         "bob,1,0.0,0.0,0.0,0.0,0.0,0.0,0.0",
     ]

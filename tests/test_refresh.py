@@ -163,7 +163,8 @@ def test_user_totals_count_a_purchase_once_across_batches_and_stops(spark, tmp_p
     totals = UserTotals(spark, str(tmp_path))
 
     def merge(batch, ads, purchases):
-        totals.merge(batch, table(spark, "ad_events", ads), table(spark, "currency_events", purchases))
+        events = event_tables(spark, ads=ads, purchases=purchases)
+        totals.merge(batch, events["ad"], events["iap"])
 
     merge(1, [ad(2, "ann", 1.0, max_world=2, max_level=1)], [purchase(2, "ann", 5.0)])
     ads = [ad(1, "ann", 2.0, max_world=1, max_level=9)]
@@ -175,5 +176,8 @@ def test_user_totals_count_a_purchase_once_across_batches_and_stops(spark, tmp_p
         merge(2, ads, purchases)
     assert_rows(
         totals.table.read(),
-        [("ann", day(1), day(2), 1, 3.0, 5.0, 2, 1), ("bob", day(3), day(3), 1, 0.0, 7.0, None, None)],
+        [
+            ("ann", day(1), day(2), 1, 3.0, 5.0, 2, 1),
+            ("bob", day(3), day(3), 1, 0.0, 7.0, None, None),
+        ],
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from liftledger.operators import scaling
+from liftledger import scaling
 from liftledger.operators.ordering import SLICE, number_rows, running_total, sorted_slices
 from liftledger.operators.quantiles import exact_quantiles
 from liftledger.queries import (
@@ -37,9 +37,9 @@ def plan_of(capsys):
 
 
 def samples() -> dict:
-    rng = Random(3)
+    rng, common = Random(3), [0.0, 0.0, 4.99, -0.5]
     return {
-        "skewed": [rng.choice([0.0, 0.0, 4.99, -0.5, rng.lognormvariate(0, 3)]) for _ in range(400)],
+        "skewed": [rng.choice([*common, rng.lognormvariate(0, 3)]) for _ in range(400)],
         "crowded": [1000 + rng.random() * 1e-6 for _ in range(101)],
         "single": [2.5],
         None: [-0.0, 0.0, 1e-300, 1e300],
@@ -89,27 +89,22 @@ def test_only_measured_small_frames_are_broadcast(spark, as_if_huge, monkeypatch
     assert "BroadcastHashJoin" not in joined(rows=2, width=600)
 
 
-@pytest.mark.parametrize(
-    ("report", "sql"),
-    [
-        pytest.param(report, sql, id=report.__name__)
-        for report, sql in [
-            (scorecards.scorecard_payers, scorecards_sql.SCORECARD_PAYERS),
-            (scorecards.cohort_rank_tests, scorecards_sql.COHORT_RANK_TESTS),
-            (series.welch_over_time_winsorized, series_sql.WELCH_OVER_TIME_WINSORIZED),
-            (series.mann_whitney_over_time, series_sql.MANN_WHITNEY_OVER_TIME),
-            (series.mann_whitney_over_time_winsorized, series_sql.MANN_WHITNEY_OVER_TIME_WINSORIZED),
-            (enrollment.acquisition_day_events, enrollment_sql.ACQUISITION_DAY_EVENTS),
-            (enrollment.assignment_audit, enrollment_sql.ASSIGNMENT_AUDIT),
-            (behaviour.progress_funnel_by_arm, behaviour_sql.PROGRESS_FUNNEL_BY_ARM),
-            (behaviour.rebalanced_arpu, behaviour_sql.REBALANCED_ARPU),
-        ]
-    ],
-)
-def test_reports_do_not_change_with_slices_and_shuffle_joins(
-    spark, as_if_huge, awkward_dir, report, sql
-):
-    assert_matches_sql(report(spark, awkward_dir), sql, awkward_dir)
+SLICED_REPORTS = {
+    scorecards.scorecard_payers: scorecards_sql.SCORECARD_PAYERS,
+    scorecards.cohort_rank_tests: scorecards_sql.COHORT_RANK_TESTS,
+    series.welch_over_time_winsorized: series_sql.WELCH_OVER_TIME_WINSORIZED,
+    series.mann_whitney_over_time: series_sql.MANN_WHITNEY_OVER_TIME,
+    series.mann_whitney_over_time_winsorized: series_sql.MANN_WHITNEY_OVER_TIME_WINSORIZED,
+    enrollment.acquisition_day_events: enrollment_sql.ACQUISITION_DAY_EVENTS,
+    enrollment.assignment_audit: enrollment_sql.ASSIGNMENT_AUDIT,
+    behaviour.progress_funnel_by_arm: behaviour_sql.PROGRESS_FUNNEL_BY_ARM,
+    behaviour.rebalanced_arpu: behaviour_sql.REBALANCED_ARPU,
+}
+
+
+@pytest.mark.parametrize("report", SLICED_REPORTS)
+def test_slices_and_shuffle_joins_change_no_report(spark, as_if_huge, awkward_dir, report):
+    assert_matches_sql(report(spark, awkward_dir), SLICED_REPORTS[report], awkward_dir)
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from liftledger.operators.catalog import experiment_overview
 from liftledger.session import session_setting
 from liftledger.sources.merge_table import MergeTable, accumulate, upsert
-from liftledger.sources.partitions import CSV_OPTIONS, write_partitions
+from liftledger.sources.partitions import CSV_OPTIONS, write_partitions, write_snapshot
 from liftledger.sources.schemas import SchemaError
 from liftledger.sources.srm_csv import read_srm_report, write_srm_report
 from liftledger.sources.tables import local_frame, read_events, read_table
@@ -49,6 +49,13 @@ def test_a_large_partition_is_split_into_several_files(spark, tmp_path):
     assert len(list(tmp_path.glob("part=1/*.parquet"))) == 1
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_snapshot(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_sample_ratio_report_from_another_tool_is_typed(spark, tmp_path):
     (tmp_path / "old.csv").write_text(
         "experiment_number,groups,counts,SRM_flag,first_seen,p99_seen\n"

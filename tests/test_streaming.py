@@ -1,4 +1,4 @@
-"""Streams that are cut into batches, stopped and restarted end with the result of all their rows."""
+"""Streams that are cut into batches, stopped and restarted give the result of all their rows."""
 
 from datetime import timedelta
 
@@ -68,7 +68,9 @@ STREAMS = {
         streams_sql.STREAM_SRM_MONITOR,
     ),
     "member_revenue": (
-        lambda feed: cohorts.stream_member_revenue(feed["ad_events"], feed.fixed.members(), feed.root),
+        lambda feed: cohorts.stream_member_revenue(
+            feed["ad_events"], feed.fixed.members(), feed.root
+        ),
         streams_sql.STREAM_MEMBER_REVENUE,
     ),
     "cohort_totals": (
@@ -98,8 +100,9 @@ def delivery(name: str, rows: list[dict], number: int) -> list[dict]:
 @pytest.mark.parametrize("result_table", STREAMS)
 def test_batches_stops_and_restarts_do_not_change_the_result(feed, awkward_dir, result_table):
     start, sql = STREAMS[result_table]
+    tables = awkward_tables()
     for number in range(DELIVERIES):
-        feed.deliver(**{name: delivery(name, rows, number) for name, rows in awkward_tables().items()})
+        feed.deliver(**{name: delivery(name, rows, number) for name, rows in tables.items()})
         if number == 1:
             with stopping_at_commit(f"/{result_table}/_batches"):
                 with pytest.raises(StreamingQueryException, match="Stopped"):
