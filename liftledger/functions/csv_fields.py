@@ -1,4 +1,4 @@
-"""Strict splitting, typing and joining of comma-separated lines.
+"""Strict splitting, checking and joining of comma-separated lines.
 
 Spark's CSV reader needs one schema for a whole scan and forgives stray quotes. Cohort reports
 differ in width from file to file and bad lines must be set aside, so lines are split by expression.
@@ -9,59 +9,71 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from liftledger.functions.scalars import normalize_id
+
+def _up_to(limit: int) -> str:
+    """A pattern for the whole numbers from 0 through ``limit``."""
+    digits = str(limit)
+    as_long = [
+        rf"{digits[:at]}[0-{int(digit) - 1}]\d{{{len(digits) - at - 1}}}"
+        for at, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return rf"0*(?:\d{{1,{len(digits) - 1}}}+|{'|'.join(as_long)}|{digits})"
+
 
 # Possessive quantifiers keep the matcher from recursing on long fields.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_DOUBLE = r"\A-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?\z"
+_TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_INTEGER = rf"(?:-?{_up_to(2**63 - 1)}|-0*{2**63})(?:\.0)?"
+_DOUBLE = r"-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?"
+# A number may be missing, or stand in quotes that close before the next comma.
+_NUMBER = '(?:"(?=[^",]*+"))?(?:{})?"?'
+_FIELDS = {"string": _TEXT, "bigint": _NUMBER.format(_INTEGER), "double": _NUMBER.format(_DOUBLE)}
+
 
-# Fields that are surely of a type. Numbers are empty, or unquoted and too short to be out of range.
-_PLAIN_FIELDS = {
-    "string": _FIELD,
-    "bigint": r"(?:-?\d{1,18}+(?:\.0)?+)?+",
-    "double": r"(?:-?\d{1,99}+(?:\.\d++)?+(?:[eE][-+]?\d{1,2}+)?+)?+",
-}
+def split_fields(line: Column) -> Column:
+    """The fields of a line with their quotes, or null if its quoting is broken."""
+    closed = F.concat(line, F.lit(","))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        closed.rlike(rf"\A(?:{_TEXT},)++\z"), F.regexp_extract_all(closed, F.lit(f"({_TEXT}),"), 1)
+    )
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text of a field. Nothing is trimmed."""
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _quote(field: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.contains(",") | field.contains('"'), quoted).otherwise(field)
-
+def _quote(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(text)
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if its quoting is broken. Nothing is trimmed."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(raw_fields, _unquote)
-    )
 
+def join_fields(texts: Column) -> Column:
+    """The line for an array of texts; null becomes an empty field."""
+    return F.array_join(F.transform(texts, _quote), ",", "")
 
-def join_fields(fields: Column) -> Column:
-    """The line for an array of text fields; null becomes an empty field."""
-    return F.array_join(F.transform(fields, _quote), ",", "")
 
+def line_pattern(kinds: Column) -> Column:
+    """The pattern for ``fits_types``, given the type of each field.
 
-def plain_line_pattern(kinds: Column) -> Column:
-    """A pattern that only good lines with fields of these types match, and nearly all of them."""
-    patterns = F.create_map(*[F.lit(text) for pair in _PLAIN_FIELDS.items() for text in pair])
-    fields = F.array_join(F.transform(kinds, lambda kind: patterns[kind]), ",")
-    return F.concat(F.lit(r"\A"), fields, F.lit(r"\z"))
+    It allows any number of closing doubles, so reports of all widths share one compiled pattern.
+    """
+    slots = F.array_join(F.transform(kinds, lambda kind: F.format_string("(?:<%s>,)", kind)), "")
+    pattern = F.regexp_replace(slots, r"(?:\(\?:<double>,\))++\z", "(?:<double>,)++")
+    for kind, field in _FIELDS.items():
+        pattern = F.replace(pattern, F.lit(f"<{kind}>"), F.lit(field))
+    return F.concat(F.lit(r"\A"), pattern, F.lit(r"\z"))
 
 
-def fits_type(field: Column, kind: Column) -> Column:
-    """Whether a field is empty or of its type: any text, a 64-bit integer or a finite double."""
-    is_double = field.rlike(_DOUBLE) & (F.abs(field.try_cast("double")) < float("inf"))
-    is_number = F.when(kind == "double", is_double).otherwise(normalize_id(field).isNotNull())
-    return (kind == "string") | (field == "") | is_number
+def fits_types(line: Column, pattern: Column) -> Column:
+    """Whether all numbers parse in a line that has sound quoting and the right number of fields."""
+    return F.regexp_instr(F.concat(line, F.lit(",")), pattern) > 0
 
 
 def typed_field(field: Column, kind: str) -> Column:
     """A field that fits its type, in that type; null if it is empty."""
-    text = F.substring_index(field, ".", 1) if kind == "bigint" else field
-    return F.when(field != "", text.try_cast(kind))
+    text = unquote(field) if kind == "string" else F.replace(field, F.lit('"'))
+    if kind == "bigint":
+        text = F.substring_index(text, ".", 1)
+    return F.when(~field.isin("", '""'), text.try_cast(kind))

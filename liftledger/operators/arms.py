@@ -44,7 +44,8 @@ def baseline_pairs(rows: DataFrame, arms: DataFrame | None = None) -> DataFrame:
     Afterwards ``experiment_group`` names the compared arm and ``in_baseline`` the row's side. A
     baseline row takes part in each comparison. ``arms`` may list the arms, to save a scan.
     """
-    listed = (rows if arms is None else arms).groupBy(EXPERIMENT).agg(
+    known_arms = (rows if arms is None else arms).select(*VARIANT).distinct()
+    listed = known_arms.groupBy(EXPERIMENT).agg(
         F.min(ARM).alias(BASELINE), F.collect_set(ARM).alias("_arms")
     )
     sides = listed.selectExpr(

@@ -69,7 +69,7 @@ def extend_report_lines(folder: CsvFolder, extensions: DataFrame) -> DataFrame:
     stored = (
         good(folder.report_lines())
         .join(plans, "file_id")
-        .withColumn("kept_text", join_fields(F.expr("transform(kept, at -> fields[at])")))
+        .withColumn("kept_text", F.array_join(F.expr("transform(kept, at -> fields[at])"), ","))
         .selectExpr(
             *identity,
             "file_id",

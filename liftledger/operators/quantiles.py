@@ -52,15 +52,14 @@ def order_statistics(
         F.count("*").alias("_size"), F.min(VALUE).alias("_low"), F.max(VALUE).alias("_high")
     )
     if pool:
-        both_scopes = F.explode(F.array(F.lit(None), pool))
-        values = values.withColumn(pool, both_scopes)
         histogram = (
-            histogram.withColumn(pool, both_scopes)
+            histogram.withColumn(pool, F.explode(F.array(F.lit(None), pool)))
             .repartition(*by)
             .groupBy(*bucket)
             .agg(*map(F.expr, ["sum(_size) _size", "min(_low) _low", "max(_high) _high"]))
         )
-    ranked = _rank_within(values, checkpoint(_holding(histogram, by, positions.values())), bucket)
+    buckets = checkpoint(_holding(histogram, by, positions.values()))
+    ranked = _rank_within(values, buckets, bucket, pool)
     neighbours = [
         F.expr(
             f"""named_struct(
@@ -85,13 +84,18 @@ def _holding(histogram: DataFrame, by: Sequence[str], positions: Iterable[str])
     return placed.where(" OR ".join(holds))
 
 
-def _rank_within(values: DataFrame, buckets: DataFrame, bucket: Sequence[str]) -> DataFrame:
+def _rank_within(
+    values: DataFrame, buckets: DataFrame, bucket: Sequence[str], pool: str | None
+) -> DataFrame:
     """The distinct values of the given buckets, each with its bucket's ``running`` row count."""
-    counts = (
-        join_null_safe(values, broadcast_if_small(buckets, stored=True), bucket)
-        .groupBy(*bucket, "_before", "_total", VALUE)
-        .count()
-    )
+    lookup = broadcast_if_small(buckets, stored=True)
+    if pool:
+        keys = [key for key in bucket if key != pool]
+        matched = join_null_safe(values.withColumnRenamed(pool, "_own"), lookup, keys)
+        matched = matched.where(f"{pool} IS NULL OR {pool} = _own")
+    else:
+        matched = join_null_safe(values, lookup, bucket)
+    counts = matched.groupBy(*bucket, "_before", "_total", VALUE).count()
     crowded = buckets.where(f"_low < _high AND _size > {ordering.SLICE_ROWS}")
     if crowded.isEmpty():
         return counts.withColumn("running", F.sum("count").over(so_far(bucket, VALUE)))

@@ -61,24 +61,30 @@ def welch_test(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def aa_split_tests(rows: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Test each baseline against itself, split once by each digit of the user id.
 
-    Both halves had the same treatment, so about ``alpha`` of the splits should raise a false alarm.
-    Many more mean that the test does not suit this revenue.
+    One half has 0 to 7 there and the other anything else. Both had the same treatment, so about
+    ``alpha`` of the splits should raise a false alarm. Many more mean that the test does not suit
+    this revenue.
 
     Rows are summarized by the pattern of sides in each block of digits, and a split merges the
     patterns' summaries. So a row is handled once per block rather than once per split.
     """
     baselines = baseline_variant(rows).withColumnRenamed(BASELINE, ARM)
-    digits = F.regexp_replace(F.rpad(USER, ID_DIGITS, "-"), "[^0-7]", "b")
+    digits = F.regexp_replace(F.rpad(USER, ID_DIGITS, "f"), "[^0-9a-f]", "f")
+    # The top bit of a hexadecimal digit tells whether it is above 7.
+    block = f"bigint(conv(substr(_digits, _skipped + 1, {BLOCK_DIGITS}), 16, 10))"
+    top_bits = f"{block} & {int('8' * BLOCK_DIGITS, 16)}"
     patterns = (
         rows.join(broadcast_if_small(baselines), VARIANT)
-        .withColumn("_sides", F.translate(digits, "01234567", "aaaaaaaa"))
+        .withColumn("_digits", digits)
         .withColumn("_skipped", F.explode(F.lit(list(range(0, ID_DIGITS, BLOCK_DIGITS)))))
-        .withColumn("_pattern", F.expr(f"substr(_sides, _skipped + 1, {BLOCK_DIGITS})"))
-        .groupBy(EXPERIMENT, "_skipped", "_pattern")
+        .groupBy(EXPERIMENT, "_skipped", F.expr(top_bits).alias("_pattern"))
         .agg(moments(VALUE).alias(SAMPLE))
     )
-    parts = patterns.selectExpr("*", "posexplode(split(_pattern, '')) AS (_at, _side)").selectExpr(
-        EXPERIMENT, "_skipped + _at + 1 AS split_number", "_side = 'a' AS in_baseline", SAMPLE
+    parts = patterns.selectExpr("*", f"explode(sequence(1, {BLOCK_DIGITS})) AS _at").selectExpr(
+        EXPERIMENT,
+        "_skipped + _at AS split_number",
+        f"bit_get(_pattern, 4 * ({BLOCK_DIGITS} - _at) + 3) = 0 AS in_baseline",
+        SAMPLE,
     )
     halves = merge_sides(parts, [EXPERIMENT, "split_number"])
     return compare_means(halves).selectExpr(

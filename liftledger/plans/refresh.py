@@ -7,13 +7,13 @@ running the refresh again completes it without repeating rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUISITIONS, DATASETS, REVENUE_DATASETS
 from liftledger.functions.dates import Day, day_bounds, utc_month
 from liftledger.operators.coverage import Events
 from liftledger.plans.cohort_jobs import enrich_cohorts, generate_cohorts, publish_srm_report
 from liftledger.plans.daily_loads import load_as_recorded, load_daily
+from liftledger.scaling import distinct_values
 from liftledger.session import side_by_side
 from liftledger.sources.store import Store
 
@@ -69,5 +69,5 @@ def refresh_as_recorded(store: Store, events: Events, coverage: DataFrame) -> No
 def replay_refreshes(store: Store, events: Events, coverage: DataFrame) -> None:
     """Rebuild a store as its past loads left it, with one refresh per UTC month of loading."""
     month = utc_month("loaded_at")
-    for run in sorted(coverage.agg(F.collect_set(month)).first()[0]):
+    for run in distinct_values(coverage, month):
         refresh_as_recorded(store, events, coverage.where(month <= run))

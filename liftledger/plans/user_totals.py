@@ -9,7 +9,7 @@ from liftledger.columns import DAY, RECEIVED, USER
 from liftledger.functions.dates import in_utc_month, on_days, utc_month
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.revenue import PURCHASE, dedup_purchases, furthest_progress
-from liftledger.scaling import join_null_safe, union_all
+from liftledger.scaling import distinct_values, join_null_safe, union_all
 from liftledger.sources.merge_table import MergeTable, accumulate
 from liftledger.sources.partitions import read_partitions, write_snapshot
 from liftledger.sources.schemas import PURCHASES
@@ -60,9 +60,8 @@ class UserTotals:
 
     def merge_by_month(self, ad_events: DataFrame, currency_events: DataFrame) -> None:
         """Catch up on whole event tables, with one batch per UTC month of arrival."""
-        month = utc_month(RECEIVED)
         arrivals = ad_events.select(RECEIVED).union(currency_events.select(RECEIVED))
-        for batch in sorted(arrivals.agg(F.collect_set(month)).first()[0]):
+        for batch in distinct_values(arrivals, utc_month(RECEIVED)):
             arrived = in_utc_month(RECEIVED, batch)
             self.merge(batch, ad_events.where(arrived), currency_events.where(arrived))
 
@@ -70,7 +69,7 @@ class UserTotals:
         """Store and return the batch's purchases that no earlier batch had."""
         events = currency_events.where(present(USER, "price_usd"))
         counted = read_partitions(self.spark, self._purchases_path, COUNTED_PURCHASES)
-        same_days = on_days(DAY, events.agg(F.collect_set(DAY)).first()[0])
+        same_days = on_days(DAY, distinct_values(events, DAY))
         earlier = counted.where(same_days & (F.col("batch") < batch))
         new = join_null_safe(dedup_purchases(events).drop("copies"), earlier, PURCHASE, "left_anti")
         write_snapshot(new, f"{self._purchases_path}/batch={batch}", "parquet")

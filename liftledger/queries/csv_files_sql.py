@@ -59,7 +59,6 @@ FOLDER = r"""WITH
                 WHEN name SIMILAR TO 'revenue_sum|max_time_in_game|total_(usd_|ad_|iap_)?revenue'
                   OR name SIMILAR TO '(AdRev|IAPRev)_D\d+'
                 THEN cell SIMILAR TO '-?\d+(\.\d+)?([eE][-+]?\d+)?'
-                     AND isfinite(try_cast(cell AS DOUBLE))
                 ELSE true END)) USING (file_id)),
     acquisition_lines AS (
         SELECT line_id, file_date AS acquisition_date, field['user_pseudo_id'] AS user_pseudo_id,

@@ -51,6 +51,11 @@ def broadcast_if_small(frame: DataFrame, stored: bool = False) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(len(sizes), sum(row[0] for row in sizes)) else frame
 
 
+def distinct_values(frame: DataFrame, column: Column | str) -> list:
+    """The sorted non-null values of a column that has few, such as days or months."""
+    return sorted(row[0] for row in frame.select(column).distinct().dropna().collect())
+
+
 def per_user_day(events: DataFrame, figures: Sequence[Column]) -> DataFrame:
     """Aggregate events to one row per day and user.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUIRED, ARM, DATASETS, DAY, EXPERIMENT, TOTALS, USER
-from liftledger.functions.csv_fields import fits_type, split_fields, typed_field
+from liftledger.functions.csv_fields import fits_types, split_fields, typed_field
 from liftledger.scaling import broadcast_if_small, checkpoint
 from liftledger.sources.csv_layout import (
     DAILY_FIELDS,
@@ -96,23 +96,20 @@ class CsvFolder:
     def checked_lines(self, dataset: str | None = None) -> DataFrame:
         """The lines below one dataset's folder, or all, with their file's columns and ``fields``.
 
-        A bad line has a ``reason`` and keeps its text as ``bad_line``. One pattern accepts nearly
-        all good lines; only the rest are checked field by field.
+        A bad line has a ``reason`` and keeps its text as ``bad_line``.
         """
         files = self.files.where(F.col("path").startswith(f"{dataset}/" if dataset else ""))
-        fields = split_fields(F.col("line"))
         reason = (
             F.when(F.isnotnull("problem"), F.concat(F.lit("file_"), "problem"))
-            .when(F.regexp_instr("line", "plain_line") > 0, None)
-            .when(fields.isNull(), "quoting")
-            .when(F.size(fields) != F.size("kinds"), "field_count")
-            .when(F.array_contains(F.zip_with(fields, "kinds", fits_type), False), "number")
+            .when(F.isnull("fields"), "quoting")
+            .when(F.size("fields") != F.size("columns"), "field_count")
+            .when(~fits_types(F.col("line"), F.col("pattern")), "number")
         )
         # Generators keep the optimizer from copying these expressions into every later use.
         return (
             self.lines.join(broadcast_if_small(files, stored=True), "file_id")
+            .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
             .withColumn("reason", F.explode(F.array(reason)))
-            .withColumn("fields", F.explode(F.array(fields)))
             .withColumn("bad_line", F.expr("if(reason IS NULL, NULL, line)"))
         )
 
@@ -135,7 +132,7 @@ class CsvFolder:
         files = self.files.withColumns({**positions, "days_at": day_cell_positions()})
 
         def amount(position: Column) -> Column:
-            return F.coalesce(F.get("fields", position).try_cast("double"), F.lit(0.0))
+            return F.coalesce(typed_field(F.get("fields", position), "double"), F.lit(0.0))
 
         def day(cell: Column) -> Column:
             return F.struct(

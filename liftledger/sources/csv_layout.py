@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.columns import ARM, DATASETS, EXPERIMENT, TOTALS, USER, VARIANT
-from liftledger.functions.csv_fields import plain_line_pattern, split_fields
+from liftledger.functions.csv_fields import line_pattern, split_fields, unquote
 from liftledger.sources.schemas import DAILY
 
 REPORTS = "reports"
@@ -60,8 +60,8 @@ def _report_kind(name: Column) -> Column:
 def describe_files(files: DataFrame) -> DataFrame:
     """Add the ``report_path_parts`` and what each file's ``header`` says.
 
-    ``columns`` and ``kinds`` are its names and their types, and ``plain_line`` is a pattern for its
-    lines. ``problem`` is null for a usable file, else ``misnamed``, ``empty`` or ``bad_header``.
+    ``columns`` are its names, and ``pattern`` checks their types in a line. ``problem`` is null for
+    a usable file, else ``misnamed``, ``empty`` or ``bad_header``.
     """
     columns = F.col("columns")
     has_keys = F.array_contains(columns, USER) & F.array_contains(columns, ARM)
@@ -79,10 +79,10 @@ def describe_files(files: DataFrame) -> DataFrame:
         .when(right_header, None)
         .otherwise("bad_header")
     )
+    names = F.transform(split_fields(F.col("header")), unquote)
     return (
-        files.withColumns({**report_path_parts("path"), "columns": split_fields(F.col("header"))})
-        .withColumns({"kinds": kinds, "problem": problem})
-        .withColumn("plain_line", plain_line_pattern(F.col("kinds")))
+        files.withColumns({**report_path_parts("path"), "columns": names})
+        .withColumns({"pattern": line_pattern(kinds), "problem": problem})
         .drop("header")
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.scaling import checkpoint, join_null_safe
+from liftledger.scaling import checkpoint, distinct_values, join_null_safe
 from liftledger.sources.files import Journal
 from liftledger.sources.partitions import read_partitions, write_partitions, write_snapshot
 from liftledger.sources.schemas import Schema
@@ -99,7 +99,7 @@ class MergeTable:
         return self._journal.read(back).get("slots", {})
 
     def _values(self, rows: DataFrame) -> list[str]:
-        return rows.agg(F.collect_set(F.col(self.split_by).cast("string"))).first()[0]
+        return [str(value) for value in distinct_values(rows, self.split_by)]
 
     def _read(self, slots: dict[str, int]) -> DataFrame:
         folders = [

@@ -21,6 +21,8 @@ CSV_OPTIONS = {
 }
 # Opening a file costs more than filling a small one, so even a small write should use all cores.
 _PARALLEL_WRITES = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"
+# A row that is widened after the shuffle needs a smaller share of shuffled bytes per task.
+_WIDE_WRITES = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m"
 # On one machine a listing job only adds overhead.
 _DIRECT_LISTING = "spark.sql.sources.parallelPartitionDiscovery.threshold", "10000"
 
@@ -57,7 +59,10 @@ def write_partitions(
     spread = frame.orderBy(*by, *order) if order else frame.hint("rebalance", *by)
     writer = (layout(spread) if layout else spread).write.partitionBy(*by)
     scope = "static" if whole else "dynamic"
-    with session_setting(frame.sparkSession, *_PARALLEL_WRITES):
+    with (
+        session_setting(frame.sparkSession, *_PARALLEL_WRITES),
+        session_setting(frame.sparkSession, *_WIDE_WRITES) if layout else nullcontext(),
+    ):
         writer.save(path, fmt, "overwrite", partitionOverwriteMode=scope, **_options(fmt))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUIRED, COHORT, DATASETS, EXPERIMENT
 from liftledger.functions.dates import on_days
-from liftledger.scaling import checkpoint
+from liftledger.scaling import checkpoint, distinct_values
 from liftledger.sources import schemas
 from liftledger.sources.files import Journal, child_names
 from liftledger.sources.partitions import read_partitions, write_partitions
@@ -70,7 +70,7 @@ class DailyTable:
         emptied = replaced = self._with_folder(loads)
         if replaced:
             rows = checkpoint(rows)
-            emptied = replaced - set(rows.agg(F.collect_set(self.day_column)).first()[0])
+            emptied = replaced - set(distinct_values(rows, self.day_column))
             self.record({day: loads[day] for day in replaced}, DayStatus.REPLACING)
         write_partitions(rows, self.path, [self.day_column], order=order, fmt=self.fmt)
         self.record({day: loads[day] for day in emptied}, DayStatus.EMPTIED)

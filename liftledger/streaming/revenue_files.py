@@ -11,7 +11,7 @@ from liftledger.columns import AD, DAY, IAP, REVENUE_DATASETS, USER
 from liftledger.functions.dates import on_days
 from liftledger.functions.scalars import sum_or_zero
 from liftledger.operators.coverage import DATASET_DAY, by_dataset
-from liftledger.scaling import checkpoint, union_all
+from liftledger.scaling import checkpoint, distinct_values, union_all
 from liftledger.sources.csv_folder import CsvFolder, bad, good
 from liftledger.sources.merge_table import MergeTable, accumulate
 from liftledger.sources.partitions import read_partitions, write_partitions, write_snapshot
@@ -54,7 +54,7 @@ def stream_revenue_files(folder: CsvFolder, root: str, every: str | None = None)
 def _increments(checked: DataFrame, earlier: DataFrame) -> DataFrame:
     """What a batch adds to the totals. A user counts when first seen in a file."""
     key = [*DATASET_DAY, USER]
-    same_days = on_days(DAY, checked.agg(F.collect_set(DAY)).first()[0])
+    same_days = on_days(DAY, distinct_values(checked, DAY))
     users = good(checked).where(F.isnotnull(USER)).select(*key).distinct()
     new_users = users.join(earlier.where(same_days).select(*key).distinct(), key, "left_anti")
     lines = checked.where(F.isnotnull(DAY)).selectExpr(

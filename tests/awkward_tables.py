@@ -47,7 +47,7 @@ CSV_FOLDER = {
     "acquisitions/2024-02-30.csv": [HEADERS["acquisitions"], "ned,7,0,,,,,"],
     "ad/2024-01-01.csv": [HEADERS["ad"], "ann,0.5,2,1.5,1,1,1", "ann,3.1e-05,1,,,,", ",9,1,,,,"],
     "ad/2024-01-02.csv": [HEADERS["ad"], "bob,,3,,,,", "ann,#ERR,1,,,,", '"i,""da",2,1.0,,,,'],
-    "ad/2024-01-03.csv": [HEADERS["ad"], 'bob,"0.25",1,,,,', "bob,1e999,1,,,,", "bob,.5,1,,,,"],
+    "ad/2024-01-03.csv": [HEADERS["ad"], 'bob,"0.25",1,"",,,', "bob,1e,1,,,,", "bob,.5,1,,,,"],
     "ad/2024-01-04.csv": [HEADERS["ad"], "ann,100,1,,,,"],
     "iap/2024-01-01.csv": [HEADERS["iap"]],
     "iap/2024-01-02.csv": ['"user_pseudo_id",total_usd_revenue', "ann,4.99", "bob,-1.99", "cy,NaN"],
@@ -61,6 +61,8 @@ CSV_FOLDER = {
         ",7.0,1.0,0,2,2,,2,0",
         "bob,7.0,,0,0,0,,0,0",
         "bob,7.0,1.0,0,0,0,,x,0",
+        'bob,7.0,1.0,0,0,0,,0,"1,5"',
+        "bob,007,-9223372036854775808,0,0,0,,0,0",
     ],
     "reports/7/2023-12-31_D0.csv": [
         "experiment_group,user_pseudo_id,AdRev_D0,IAPRev_D0,AdRev_D1,IAPRev_D1",
