@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUISITIONS, AD, ARM, DATASETS, EXPERIMENT, IAP, VARIANT
 from liftledger.functions.dates import day_bounds, parse_day
-from liftledger.operators.file_tables import report_totals
 from liftledger.operators.metrics import METRICS
 from liftledger.operators.scorecards import TESTS, format_scorecard
 from liftledger.plans import cohort_jobs, csv_jobs, daily_loads
@@ -24,6 +23,7 @@ from liftledger.plans.refresh import refresh_tables
 from liftledger.queries.inputs import Inputs
 from liftledger.session import build_session
 from liftledger.sources.csv_disk import read_csv_folder
+from liftledger.sources.csv_folder import CsvFolder
 from liftledger.sources.csv_layout import REPORTS
 from liftledger.sources.srm_csv import srm_as_text
 from liftledger.sources.store import Store
@@ -43,12 +43,13 @@ def _totals(spark: SparkSession, options: Options) -> DataFrame:
         cohorts = Store(spark, options.store).cohorts
         chosen = [c for c in cohorts.states() if options.experiment in (None, c.experiment)]
         return cohorts.read(chosen)
-    only = F.col("path").startswith(f"{REPORTS}/")
-    if options.experiment is not None:
-        only &= F.col(EXPERIMENT) == options.experiment
-    folder = read_csv_folder(spark, options.folder, only)
-    folder.warn_of_skipped(REPORTS)
-    return report_totals(folder)
+    aliases = dict(options.alias)
+    return csv_jobs.read_cohort_reports(spark, options.folder, options.experiment, aliases)
+
+
+def _csv_folder(spark: SparkSession, options: Options, *top_folders: str) -> CsvFolder:
+    only = F.substring_index("path", "/", 1).isin(*top_folders)
+    return read_csv_folder(spark, options.folder, only, dict(options.alias))
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
@@ -104,23 +105,26 @@ def dashboard(spark: SparkSession, options: Options) -> None:
 
 def export(spark: SparkSession, options: Options) -> None:
     """Export each experiment's users with their revenue per calendar day."""
-    daily = Store(spark, options.store).daily
-    tables = [daily[dataset].read() for dataset in (ACQUISITIONS, AD, IAP)]
-    publish_revenue_export(*tables, options.out, options.run_date, options.experiment)
+    target = options.out, options.run_date, options.experiment
+    if options.store:
+        daily = Store(spark, options.store).daily
+        publish_revenue_export(*[daily[name].read() for name in (ACQUISITIONS, AD, IAP)], *target)
+    else:
+        csv_jobs.export_from_files(_csv_folder(spark, options, *DATASETS), *target)
 
 
 def csv_refresh(spark: SparkSession, options: Options) -> None:
     """Keep a CSV folder's sample-ratio report and cohort reports current, in place."""
     root, days = options.folder, (options.start, options.end)
-    folder = read_csv_folder(spark, root, F.col("path").startswith(f"{ACQUISITIONS}/"))
+    folder = _csv_folder(spark, options, ACQUISITIONS)
     csv_jobs.srm_report_from_files(folder, f"{root}/srm_report")
     csv_jobs.generate_missing_reports(folder, root, *days)
-    csv_jobs.update_reports(read_csv_folder(spark, root), root, *days)
+    csv_jobs.update_reports(_csv_folder(spark, options, *DATASETS, REPORTS), root, *days)
 
 
 def csv_import(spark: SparkSession, options: Options) -> None:
     """Import a CSV folder's daily files into a store."""
-    folder = read_csv_folder(spark, options.folder, ~F.col("path").startswith(f"{REPORTS}/"))
+    folder = _csv_folder(spark, options, *DATASETS)
     for dataset in DATASETS:
         csv_jobs.import_daily(folder, Store(spark, options.store), dataset)
 
@@ -128,8 +132,8 @@ def csv_import(spark: SparkSession, options: Options) -> None:
 def report(spark: SparkSession, options: Options) -> None:
     """Run one of the ready-made reports, and print it or write it as Parquet."""
     result = options.name(spark, options.data)
-    if options.out:
-        result.write.parquet(options.out)
+    if options.save:
+        result.write.parquet(options.save)
     else:
         _show(result)
 
@@ -142,71 +146,71 @@ def _find_report(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"there is no report {name!r}") from None
 
 
-def _arguments(*specs: tuple[str, dict], one_of: bool = False) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(add_help=False)
-    group = parser.add_mutually_exclusive_group(required=True) if one_of else parser
-    for flag, spec in specs:
-        group.add_argument(flag, **spec)
-    return parser
-
-
-def _required(flag: str, text: str) -> argparse.ArgumentParser:
-    return _arguments((flag, {"required": True, "help": text}))
-
-
-def _dashboard_arguments() -> argparse.ArgumentParser:
-    parser = _arguments(
-        ("--titles", {"help": "folder that holds experiment_titles.parquet"}),
-        ("--metric", {"choices": METRICS}),
-        ("--test", {"choices": TESTS}),
-        ("--positive", {"action": "store_true", "help": "keep only users who earned something"}),
-        ("--winsor-pct", {"type": float, "help": "percent to clip at each end, 0 to 3"}),
-        ("--lo", {"type": float, "help": "lowest value in the box plot and histogram"}),
-        ("--hi", {"type": float, "help": "highest value in the box plot and histogram"}),
-        ("--log-scale", {"action": "store_true", "help": "box plot for a logarithmic axis"}),
-        ("--bins", {"type": int, "help": "number of histogram bins"}),
-    )
-    parser.set_defaults(**vars(DashboardOptions()))
-    return parser
+# Every argument that some command takes.
+ARGUMENTS = {
+    "--data": {"required": True, "help": "folder of input tables"},
+    "--store": {"required": True, "help": "root of the stored tables"},
+    "--folder": {"required": True, "help": "root of a CSV folder"},
+    "--alias": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "KIND"),
+        "help": "read the CSV folder's subfolder NAME as acquisitions, ad, iap or reports",
+    },
+    "--out": {"required": True, "help": "folder for the results"},
+    "--save": {"help": "new folder for the result, which is otherwise printed"},
+    "name": {"type": _find_report, "help": "such as scorecards.scorecard_welch"},
+    "dataset": {"choices": DATASETS},
+    "start": {"type": parse_day, "help": "first day, as YYYY-MM-DD"},
+    "end": {"type": parse_day, "nargs": "?", "help": "last day; by default the first"},
+    "--history-start": {"type": parse_day, "help": "first day of acquisitions"},
+    "--overwrite": {"action": "store_true", "help": "load finished days again"},
+    "--run-date": {"type": parse_day, "default": date.today(), "help": "by default today"},
+    "--experiment": {"type": int, "help": "only this experiment"},
+    "--titles": {"help": "folder that holds experiment_titles.parquet"},
+    "--metric": {"choices": METRICS},
+    "--test": {"choices": TESTS},
+    "--positive": {"action": "store_true", "help": "keep only users who earned something"},
+    "--winsor-pct": {"type": float, "help": "percent to clip at each end, 0 to 3"},
+    "--lo": {"type": float, "help": "lowest value in the box plot and histogram"},
+    "--hi": {"type": float, "help": "highest value in the box plot and histogram"},
+    "--log-scale": {"action": "store_true", "help": "box plot for a logarithmic axis"},
+    "--bins": {"type": int, "help": "number of histogram bins"},
+}
+# Each command's arguments. Of those joined by "|", exactly one must be given.
+COMMANDS = {
+    refresh: "--data --store start end --history-start",
+    load: "--data --store dataset start end --overwrite",
+    reload_late: "--data --store dataset",
+    srm: "--store",
+    generate: "--store start end",
+    enrich: "--store start end",
+    summary: "--store|--folder --alias --experiment",
+    dashboard: "--store|--folder --alias --experiment --out --titles"
+    " --metric --test --positive --winsor-pct --lo --hi --log-scale --bins",
+    export: "--store|--folder --alias --experiment --out --run-date",
+    csv_refresh: "--folder --alias start end",
+    csv_import: "--folder --alias --store",
+    report: "--data name --save",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    data = _required("--data", "folder of input tables")
-    store = _required("--store", "root of the stored tables")
-    folder = _required("--folder", "root of a CSV folder")
-    out = _required("--out", "folder for the results")
-    totals = _arguments(("--store", {}), ("--folder", {}), one_of=True)
-    dataset = _arguments(("dataset", {"choices": DATASETS}))
-    experiment = _arguments(("--experiment", {"type": int, "help": "only this experiment"}))
-    days = _arguments(
-        ("start", {"type": parse_day, "help": "first day, as YYYY-MM-DD"}),
-        ("end", {"type": parse_day, "nargs": "?", "help": "last day; by default the first"}),
-    )
-    history = ("--history-start", {"type": parse_day, "help": "first day of acquisitions"})
-    overwrite = ("--overwrite", {"action": "store_true", "help": "load finished days again"})
-    run_date = ("--run-date", {"type": parse_day, "default": date.today()})
-    name = ("name", {"type": _find_report, "help": "such as scorecards.scorecard_welch"})
-    commands = {
-        refresh: [data, store, days, _arguments(history)],
-        load: [data, store, dataset, days, _arguments(overwrite)],
-        reload_late: [data, store, dataset],
-        srm: [store],
-        generate: [store, days],
-        enrich: [store, days],
-        summary: [totals, experiment],
-        dashboard: [totals, experiment, out, _dashboard_arguments()],
-        export: [store, experiment, out, _arguments(run_date)],
-        csv_refresh: [folder, days],
-        csv_import: [folder, store],
-        report: [data, _arguments(name, ("--out", {"help": "new folder for the result"}))],
-    }
     parser = argparse.ArgumentParser("liftledger", description="Revenue analytics for A/B tests.")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for run, parents in commands.items():
-        texts = {"help": run.__doc__, "description": run.__doc__}
-        command = choices.add_parser(run.__name__.replace("_", "-"), parents=parents, **texts)
-        command.set_defaults(run=run)
+    for run, arguments in COMMANDS.items():
+        name = run.__name__.replace("_", "-")
+        command = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for flags in (argument.split("|") for argument in arguments.split()):
+            if len(flags) == 1:
+                command.add_argument(flags[0], **ARGUMENTS[flags[0]])
+                continue
+            either = command.add_mutually_exclusive_group(required=True)
+            for flag in flags:
+                either.add_argument(flag, help=ARGUMENTS[flag]["help"])
+        command.set_defaults(run=run, **vars(DashboardOptions()))
     return parser
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from liftledger.scaling import checkpoint, join_null_safe
+from liftledger.scaling import broadcast_if_small, checkpoint, join_null_safe
 
 SLICE = "_slice"
 # The most rows of one group that a single task orders or holds.
@@ -46,7 +46,7 @@ def number_rows(
     )
     last_number = F.sum("_size").over(so_far(by, SLICE))
     shifts = sizes.select(*by, SLICE, (last_number - F.col("_last_row")).alias("_shift"))
-    numbered = join_null_safe(sliced, shifts, [*by, SLICE])
+    numbered = join_null_safe(sliced, broadcast_if_small(shifts), [*by, SLICE])
     return numbered.select(*frame.columns, F.expr("_row + _shift").alias(name))
 
 

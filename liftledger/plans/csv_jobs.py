@@ -3,15 +3,30 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUISITIONS, AD, COHORT, DAY, IAP, MEMBER, REVENUE_DATASETS
+from liftledger.columns import (
+    ACQUISITIONS,
+    AD,
+    COHORT,
+    DAY,
+    EXPERIMENT,
+    IAP,
+    MEMBER,
+    REVENUE_DATASETS,
+)
 from liftledger.functions.csv_fields import join_fields
 from liftledger.functions.dates import Day, date_range, day_bounds, in_range
-from liftledger.operators.file_tables import file_acquisitions, file_revenue, report_ledger
+from liftledger.operators.file_tables import (
+    file_acquisitions,
+    file_revenue,
+    report_ledger,
+    report_totals,
+)
 from liftledger.operators.file_updates import (
     extend_report_lines,
     missing_report_lines,
@@ -20,7 +35,7 @@ from liftledger.operators.file_updates import (
 from liftledger.plans.cohort_jobs import publish_srm_report
 from liftledger.plans.exports import publish_revenue_export
 from liftledger.scaling import checkpoint
-from liftledger.sources.csv_disk import existing_paths, write_csv_files
+from liftledger.sources.csv_disk import existing_paths, read_csv_folder, write_csv_files
 from liftledger.sources.csv_folder import CsvFolder, bad, good
 from liftledger.sources.csv_layout import REPORTS
 from liftledger.sources.partitions import store_and_read, write_snapshot
@@ -38,6 +53,21 @@ def _set_bad_aside(lines: DataFrame, root: str, dataset: str) -> DataFrame:
     return good(lines)
 
 
+def read_cohort_reports(
+    spark: SparkSession,
+    root: str,
+    experiment: int | None = None,
+    folders: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Member totals from the report files below ``root``, opening only those that are needed."""
+    only = F.col("path").startswith(f"{REPORTS}/")
+    if experiment is not None:
+        only &= F.col(EXPERIMENT) == experiment
+    folder = read_csv_folder(spark, root, only, folders)
+    folder.warn_of_skipped(REPORTS)
+    return report_totals(folder)
+
+
 def import_daily(folder: CsvFolder, store: Store, dataset: str) -> DataFrame:
     """Import a dataset's files as loaded days of a store, and return their good lines."""
     folder.require_usable(dataset)

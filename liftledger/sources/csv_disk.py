@@ -143,7 +143,7 @@ def write_csv_files(files: DataFrame, lines: DataFrame, root: str) -> list[str]:
     spark = lines.sparkSession
     numbered = files.withColumn("target", F.monotonically_increasing_id())
     files = checkpoint(numbered.withColumn("parts", F.ceil(F.col("count") / LINES_PER_PART)))
-    planned = sorted(files.select("path", "target", "parts").collect())
+    planned = sorted(files.select("path", "target", "count").collect())
     if not planned:
         return []
     targets = broadcast_if_small(files.select("file_id", "target", "parts"), stored=True)
@@ -153,7 +153,8 @@ def write_csv_files(files: DataFrame, lines: DataFrame, root: str) -> list[str]:
     heads = files.selectExpr(
         "target", "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "header AS line"
     )
-    tasks = max(spark.sparkContext.defaultParallelism, sum(file.parts - 1 for file in planned))
+    full_parts = sum(file["count"] for file in planned) // LINES_PER_PART
+    tasks = max(spark.sparkContext.defaultParallelism, full_parts)
     with staging_folder(spark, root) as staging:
         (
             heads.unionByName(body)

@@ -38,10 +38,14 @@ def test_from_events_to_dashboard_and_export(run, store, awkward_dir, tmp_path):
 
 def test_a_csv_folder_is_refreshed_in_place_or_moved_into_a_store(run, store, tmp_path):
     write_csv_folder(tmp_path / "csv")
-    folder, stored = ("--folder", tmp_path / "csv"), ("--store", store.root)
+    (tmp_path / "csv/iap").rename(tmp_path / "csv/Spend")
+    folder = "--folder", tmp_path / "csv", "--alias", "Spend", "iap"
+    stored = "--store", store.root
     run("csv-refresh", *folder, "2024-01-02")
     assert (tmp_path / "csv/reports/7/2024-01-02_D1.csv").is_file()
     assert "lift_pct" in run("summary", *folder, "--experiment", 7)
+    run("export", *folder, "--out", tmp_path / "out", "--experiment", 8)
+    assert [path.name for path in tmp_path.glob("out/exp*")] == ["experiment_number=8"]
 
     run("csv-import", *folder, *stored)
     assert "0, 1" in run("srm", *stored)

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftledger.functions import dates, scalars
-from liftledger.functions.csv_fields import join_fields, split_fields
+from liftledger.functions.csv_fields import (
+    fits_types,
+    join_fields,
+    line_pattern,
+    split_fields,
+    unquote,
+)
 from liftledger.functions.display import format_value
 from liftledger.functions.distributions import chi2_sf, normal_cdf, t_two_sided
 from liftledger.sources.tables import local_frame
@@ -129,10 +135,18 @@ def test_csv_fields_survive_joining_and_splitting(apply):
     rows.append(['",' * 20_000, "", "x"])
     lines = apply(join_fields(F.col("x")), "array<string>", rows)
     assert list(csv.reader(lines)) == rows
-    assert apply(split_fields(F.col("x")), "string", lines) == rows
+    assert apply(F.transform(split_fields(F.col("x")), unquote), "string", lines) == rows
 
 
 def test_broken_quoting_gives_no_fields(apply):
     # Lines corrupted on purpose.
     lines = ['a"b,c', '"a,b', '"a"b,c', ' "a",b']
     assert apply(split_fields(F.col("x")), "string", lines) == [None] * len(lines)
+
+
+def test_integers_must_fit_64_bits(apply):
+    near_limit = [2**63 + sign * 10**power for sign in (-1, 0, 1) for power in range(19)]
+    numbers = [sign * number for sign in (1, -1) for number in [0, 7, 10**30, *near_limit]]
+    fits = fits_types(F.col("x"), line_pattern(F.lit(["bigint", "bigint"])))
+    found = apply(fits, "string", [f'{number},"{number:025d}.0"' for number in numbers])
+    assert found == [-(2**63) <= number < 2**63 for number in numbers]

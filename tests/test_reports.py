@@ -2,6 +2,8 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -21,12 +23,28 @@ def reports_with_sql():
                     yield pytest.param(reports[name.lower()], sql, id=name.lower())
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize(("report", "sql"), list(reports_with_sql()))
-def test_report_matches_its_sql(spark, request, capsys, report, sql, data):
-    data_dir = request.getfixturevalue(data)
+def check(spark, report, sql, data_dir):
     result = report(spark, data_dir)
     assert_matches_sql(result, sql, data_dir)
-    result.explain()
+    return result
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request, awkward_dir, sample_dir):
+    """The selected comparisons, run a few at a time, as one alone leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir}
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (report, data): pool.submit(check, spark, report, sql, folders[data])
+        for report, sql, data in map(itemgetter("report", "sql", "data"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+@pytest.mark.parametrize(("report", "sql"), list(reports_with_sql()))
+def test_report_matches_its_sql(checks, capsys, report, sql, data):
+    checks[report, data].result().explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE if operator in plan]

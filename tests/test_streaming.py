@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from liftledger.queries import streams_sql
 from liftledger.queries.inputs import Inputs
+from liftledger.session import session_setting
 from liftledger.sources.csv_folder import CsvFolder
 from liftledger.sources.schemas import EVENT_TABLES
 from liftledger.sources.tables import stream_table
@@ -36,7 +37,8 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, tmp_path, awkward_dir):
-    return Feed(spark, tmp_path, awkward_dir)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        yield Feed(spark, tmp_path, awkward_dir)
 
 
 def all_events(feed):
