@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -66,13 +66,6 @@ def utc_month(instant: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def in_utc_month(instant: str, month: int) -> Column:
-    """True within a ``utc_month``, as a range that reaches the file scan."""
-    first = datetime(month // 100, month % 100, 1, tzinfo=UTC)
-    following = (first + timedelta(days=31)).replace(day=1)
-    return (F.col(instant) >= first) & (F.col(instant) < following)
-
-
 def time_bucket(micros: str, seconds: int = 60) -> Column:
     """The clock interval that holds an epoch-microsecond time, in exact integer arithmetic."""
     if seconds <= 0:

@@ -38,10 +38,13 @@ def normal_two_sided(z: Column) -> Column:
 
 def t_two_sided(t: Column, df: Column) -> Column:
     """P(|T| >= |t|) for Student's T with ``df`` degrees of freedom, which may be fractional."""
-    square = t * t
+    square, half = t * t, F.lit(0.5)
     near_normal = normal_two_sided(F.sqrt((df - 0.5) * F.log1p(square / df)))
-    beta = _special("Beta", "regularizedBeta", df / (df + square), df / 2, F.lit(0.5))
-    return F.when(df > LARGE_DF, near_normal).when(t.isNotNull() & (df > 0), beta)
+    # Each form loses digits where its first argument nears 1, so the centre serves a small t.
+    centre = _special("Beta", "regularizedBeta", square / (df + square), half, df / 2)
+    tails = _special("Beta", "regularizedBeta", df / (df + square), df / 2, half)
+    exact = F.when(square < 1, 1 - centre).when(square >= 1, tails)
+    return F.when(df > LARGE_DF, near_normal).when(df > 0, exact)
 
 
 def chi2_sf(statistic: Column, df: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Early predictions about new users, so that an experiment can be judged sooner.
+"""Early predictions about new users, so that an experiment can be decided sooner.
 
 Both models are Spark ML pipelines on what a user did in the first days. Counts and amounts enter on
 a log scale, so neither a big spender nor a shared placeholder id can dominate a fit.

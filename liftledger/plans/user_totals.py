@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.columns import DAY, RECEIVED, USER
-from liftledger.functions.dates import in_utc_month, on_days, utc_month
+from liftledger.functions.dates import on_days, utc_month
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.revenue import PURCHASE, dedup_purchases, furthest_progress
 from liftledger.scaling import distinct_values, join_null_safe, union_all
@@ -58,13 +58,23 @@ class UserTotals:
         changes = union_all([ads, purchases])
         self.table.merge(batch, changes, accumulate([USER], _lifetime_figures()))
 
-    def merge_by_month(self, ad_events: DataFrame, currency_events: DataFrame) -> None:
-        """Catch up on whole event tables, with one batch per UTC month of arrival."""
+    def catch_up(self, ad_events: DataFrame, currency_events: DataFrame) -> None:
+        """Merge what two whole event tables have received since last time, month by UTC month.
+
+        A batch is numbered by its last arrival, in microseconds. So the table itself says where to
+        resume, also in the middle of a month.
+        """
         arrivals = ad_events.select(RECEIVED).union(currency_events.select(RECEIVED))
-        for batch in distinct_values(arrivals, utc_month(RECEIVED)):
-            arrived = in_utc_month(RECEIVED, batch)
+        months = arrivals.where(self._unmerged()).groupBy(utc_month(RECEIVED))
+        last_arrivals = months.agg(F.unix_micros(F.max(RECEIVED)).alias("batch"))
+        for batch in distinct_values(last_arrivals, "batch"):
+            arrived = self._unmerged() & (F.col(RECEIVED) <= F.timestamp_micros(F.lit(batch)))
             self.merge(batch, ad_events.where(arrived), currency_events.where(arrived))
 
+    def _unmerged(self) -> Column:
+        last = self.table.last_batch()
+        return F.lit(True) if last is None else F.col(RECEIVED) > F.timestamp_micros(F.lit(last))
+
     def _new_purchases(self, batch: int, currency_events: DataFrame) -> DataFrame:
         """Store and return the batch's purchases that no earlier batch had."""
         events = currency_events.where(present(USER, "price_usd"))

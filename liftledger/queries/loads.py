@@ -106,5 +106,5 @@ def upsert_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's lifetime revenue and furthest progress, merged in month by month."""
     inputs = Inputs(spark, data_dir)
     totals = UserTotals(spark, new_run_folder(spark, "user-totals"))
-    totals.merge_by_month(inputs["ad_events"], inputs["currency_events"])
+    totals.catch_up(inputs["ad_events"], inputs["currency_events"])
     return totals.table.read()

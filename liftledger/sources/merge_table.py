@@ -37,7 +37,7 @@ def accumulate(key: Sequence[str], figures: Sequence[Column]) -> Combine:
 
 
 class MergeTable:
-    """A table, optionally split by one date or number column, that batches are merged into.
+    """A table that batches are merged into, optionally split by a non-null date or number.
 
     A merge rewrites only the partitions that its changes touch. Each partition alternates between
     two folders: the merge reads one and writes the other, and the journal then names the new one.

@@ -61,7 +61,6 @@ def test_time_buckets_floor_exactly(apply):
 def test_months_are_utc_months(apply):
     times = [datetime(2024, 12, 31, 23, 59, 59, 999_999, UTC), datetime(2025, 1, 1, tzinfo=UTC)]
     assert apply(dates.utc_month("x"), "timestamp", times) == [202412, 202501]
-    assert apply(dates.in_utc_month("x", 202412), "timestamp", times) == [True, False]
 
 
 def test_day_labels(apply):
@@ -108,6 +107,11 @@ def test_student_tail_is_continuous_where_its_method_changes(apply):
     assert below == pytest.approx(above, rel=1e-8)
 
 
+def test_student_tail_keeps_its_digits_for_a_tiny_statistic(apply):
+    (p_value,) = apply(t_two_sided(F.col("x"), F.lit(900_000)), "double", [1e-6])
+    assert 1 - p_value == pytest.approx(1e-6 * math.sqrt(2 / math.pi), rel=1e-6)
+
+
 def test_extreme_statistics_give_tails_of_zero(apply):
     x = F.col("x")
     for tail in (normal_cdf(-x), t_two_sided(x, F.lit(500)), chi2_sf(x, F.lit(3))):

@@ -181,3 +181,12 @@ def test_user_totals_count_a_purchase_once_across_batches_and_stops(spark, tmp_p
             ("bob", day(3), day(3), 1, 0.0, 7.0, None, None),
         ],
     )
+
+
+def test_user_totals_catch_up_in_the_middle_of_a_month(spark, tmp_path):
+    ads = [ad(number, "ann", float(number)) for number in (1, 2, 40)]
+    for arrived in (1, 3, 3):
+        events = event_tables(spark, ads=ads[:arrived])
+        totals = UserTotals(spark, str(tmp_path))
+        totals.catch_up(events["ad"], events["iap"])
+    assert_rows(totals.table.read().select("last_date", "total_ad_revenue"), [(day(40), 43.0)])
