@@ -155,10 +155,8 @@ def revenue_summary(totals: DataFrame, metrics: Sequence[str] = ("total", "ad"))
 def segment_scorecard(rows: DataFrame, segment: str) -> DataFrame:
     """ARPU and Welch's p within each value of ``segment``, against the experiment's baseline."""
     cells = checkpoint(rows.groupBy(EXPERIMENT, segment, ARM).agg(moments(VALUE).alias(SAMPLE)))
-    baseline_cells = (
-        cells.withColumnsRenamed({ARM: BASELINE, SAMPLE: "baseline"})
-        .join(baseline_variant(cells), [EXPERIMENT, BASELINE])
-    )
+    renamed = cells.withColumnsRenamed({ARM: BASELINE, SAMPLE: "baseline"})
+    baseline_cells = renamed.join(baseline_variant(cells), [EXPERIMENT, BASELINE])
     tested = compare_means(join_null_safe(cells, baseline_cells, [EXPERIMENT, segment], "left"))
     return tested.selectExpr(
         EXPERIMENT,

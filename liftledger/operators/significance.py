@@ -1,8 +1,8 @@
 """How each arm's test against the baseline develops over time.
 
 A look compares the rows of all cohorts up to an index. Every other arm gets every look of its
-experiment, with null results while a side is too small. Nothing corrects for the repeated looks;
-``significance_crossings`` shows how often they would have misled.
+experiment, with null results while a side is too small. The plain tests ignore that looks
+repeat: ``significance_crossings`` shows how that misleads, and ``sequential_test`` corrects for it.
 """
 
 from __future__ import annotations
@@ -84,6 +84,22 @@ def significance_crossings(looks: DataFrame, alpha: float = ALPHA) -> DataFrame:
     )
 
 
+def sequential_test(looks: DataFrame, effect_size: float = 0.1) -> DataFrame:
+    """From ``welch_over_time``: a ``sequential_p_value`` that may be checked after every cohort.
+
+    This is the mixture sequential probability ratio test (Johari, Pekelis and Walsh, 2015), in its
+    large-sample form. It is most sensitive to effects of about ``effect_size`` standard deviations.
+    """
+    information = f"{effect_size**2}D * n_baseline * n_variant / (n_baseline + n_variant)"
+    evidence = "t * t * _information / (1 + _information) - log1p(_information)"
+    strongest_so_far = F.max(F.expr(evidence)).over(so_far(VARIANT, INDEX))
+    return (
+        looks.withColumn("_information", F.when(present("t"), F.expr(information)))
+        .withColumn("_p", F.exp(strongest_so_far / -2))
+        .selectExpr(*LOOK, "p_value", "if(_p > 1, 1, _p) AS sequential_p_value")
+    )
+
+
 def scorecard_as_known_daily(members: DataFrame, revenue: DataFrame) -> DataFrame:
     """ARPU and Welch's p on each day of enrollment, from only the revenue earned by that day.
 

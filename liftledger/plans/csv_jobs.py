@@ -125,8 +125,8 @@ def generate_missing_reports(
         log.warning("There is no usable acquisition file for %s", ", ".join(map(str, missing)))
 
     chosen = folder.only(in_range("file_date", start, end))
-    paths = folder.files.select("path").union(existing_paths(folder.spark, root))
-    lines = checkpoint(missing_report_lines(good(chosen.daily_lines(ACQUISITIONS)), paths))
+    taken = folder.files.select("path").union(existing_paths(folder.spark, root))
+    lines = checkpoint(missing_report_lines(good(chosen.daily_lines(ACQUISITIONS)), taken))
     columns = lines.drop("line_id", "report_path").columns
     text = join_fields(F.array(*[F.col(name).cast("string") for name in columns]))
     files = lines.groupBy(F.col("report_path").alias("file_id")).count()

@@ -15,7 +15,7 @@ from liftledger.operators.enrollment import experiment_ends
 from liftledger.operators.revenue import event_amounts
 from liftledger.plans import cohort_jobs, daily_loads, exports, refresh
 from liftledger.queries.inputs import Inputs
-from liftledger.session import new_run_folder
+from liftledger.session import new_run_folder, side_by_side
 from liftledger.sources.partitions import store_and_read
 
 # The day on which ``extend_ledger`` resumes unless it is given another.
@@ -52,10 +52,14 @@ def enrich_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add revenue to every cohort, as far as the loaded days reach without a gap."""
     inputs = Inputs(spark, data_dir)
     store, days = inputs.new_store(), inputs.days(ACQUISITIONS)
-    refresh.refresh_enrollment(store, inputs["user_events"], *days)
-    for dataset, events in inputs.events(*REVENUE_DATASETS).items():
-        listed = daily_loads.load_times(inputs["loaded_days"], dataset)
-        daily_loads.load_days(store, dataset, events, listed)
+    events, loaded_days = inputs.events(), inputs["loaded_days"]
+
+    def load_listed_days(dataset: str) -> None:
+        listed = daily_loads.load_times(loaded_days, dataset)
+        daily_loads.load_days(store, dataset, events[dataset], listed)
+
+    refresh.refresh_enrollment(store, events[ACQUISITIONS], *days)
+    side_by_side(spark, load_listed_days, REVENUE_DATASETS)
     cohort_jobs.generate_cohorts(store, *days)
     cohort_jobs.enrich_cohorts(store, *days)
     return store.cohorts.read()

@@ -53,3 +53,9 @@ def significance_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each arm first looked significant, how often it did, and whether that lasted."""
     looks = significance.welch_over_time(Inputs(spark, data_dir).rows())
     return significance.significance_crossings(looks)
+
+
+def sequential_test_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beside Welch's p after each cohort, one that stays valid however often it is checked."""
+    looks = significance.welch_over_time(Inputs(spark, data_dir).rows())
+    return significance.sequential_test(looks)

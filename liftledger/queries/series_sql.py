@@ -83,3 +83,13 @@ SIGNIFICANCE_CROSSINGS = f"""{_looks()}
                   max(cohort_index)) + 1 AS significant_since,
            min(cohort_index) FILTER (prob_beats_baseline > 0.95) AS first_likely_better
     FROM welch_looks GROUP BY 1, 2"""
+
+SEQUENTIAL_TEST_OVER_TIME = f"""{_looks()},
+    ratios AS (
+        SELECT *, 1 / n_a + 1 / n_b AS v,
+               sqrt((v + 0.01) / v) * exp(-t * t * 0.01 / (2 * (v + 0.01))) AS inverse_ratio
+        FROM welch_looks)
+    SELECT {_LOOK}, p_value,
+           min(if(inverse_ratio > 1, 1, inverse_ratio))
+               OVER (PARTITION BY {VARIANT} ORDER BY cohort_index) AS sequential_p_value
+    FROM ratios"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from enum import StrEnum
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from liftledger.columns import ACQUIRED, COHORT, DATASETS, EXPERIMENT
 from liftledger.functions.dates import on_days
 from liftledger.scaling import checkpoint, distinct_values
+from liftledger.session import side_by_side
 from liftledger.sources import schemas
 from liftledger.sources.files import Journal, child_names
 from liftledger.sources.partitions import read_partitions, write_partitions
@@ -145,7 +147,8 @@ class CohortTable:
     def add(self, members: DataFrame, cohorts: Sequence[CohortState]) -> None:
         """Store the members of the given new cohorts, as yet without revenue."""
         zeros = {name: F.lit(0.0) for name in schemas.COHORTS if name.startswith("total_")}
-        self._write(members.withColumns(zeros), cohorts, self.runs())
+        self._write_totals(members.withColumns(zeros), cohorts)
+        self._record(cohorts, self.runs())
 
     def extend(
         self,
@@ -160,14 +163,21 @@ class CohortTable:
         run = next_run if run_number is None else run_number
         if run < next_run:
             raise ValueError(f"the run number must be at least {next_run}, not {run}")
-        write_partitions(ledger, f"{self.ledger_path}/run_number={run}", COHORT, whole=True)
-        in_spare_slots = [state._replace(slot=1 - state.slot) for state in cohorts]
-        self._write(totals, in_spare_slots, [*runs, run])
+        moved = [state._replace(slot=1 - state.slot) for state in cohorts]
+        run_path = f"{self.ledger_path}/run_number={run}"
+        writes = [
+            lambda: write_partitions(ledger, run_path, COHORT, whole=True),
+            lambda: self._write_totals(totals, moved),
+        ]
+        side_by_side(self.spark, call, writes)
+        self._record(moved, [*runs, run])
 
-    def _write(self, totals: DataFrame, cohorts: Sequence[CohortState], runs: list[int]) -> None:
+    def _write_totals(self, totals: DataFrame, cohorts: Sequence[CohortState]) -> None:
         targets = local_frame(self.spark, cohorts, self._STATE, broadcast=True)
         rows = totals.drop("last_day").join(targets, COHORT).select(*schemas.COHORTS, "slot")
         write_partitions(rows, self.path, ["slot", *COHORT])
+
+    def _record(self, cohorts: Sequence[CohortState], runs: list[int]) -> None:
         latest = {(state.experiment, state.acquired): state for state in [*self.states(), *cohorts]}
         notes = [state._replace(acquired=str(state.acquired)) for state in sorted(latest.values())]
         self._journal.commit({"cohorts": notes, "runs": runs})

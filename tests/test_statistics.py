@@ -116,6 +116,19 @@ def test_the_last_look_equals_the_test_on_all_rows(spark, awkward_dir):
         assert_rows(last, at_once(rows).select(*arm, "p_value"))
 
 
+def test_checking_daily_raises_few_false_alarms_only_with_the_sequential_test(spark):
+    without_effect = spark.range(0, 400 * 30 * 80, numPartitions=4).selectExpr(
+        "id % 400 AS experiment_number",
+        "id div 400 % 2 AS experiment_group",
+        "date_from_unix_date(int(id div 800 % 30)) AS acquisition_date",
+        "randn(1) AS value",
+    )
+    looks = significance.sequential_test(significance.welch_over_time(without_effect))
+    lowest = looks.groupBy("experiment_number").min("p_value", "sequential_p_value")
+    plain, sequential = (np.array(lowest.collect())[:, 1:] < 0.05).mean(axis=0)
+    assert plain > 0.2 and 0 < sequential <= 0.05
+
+
 def test_holm_worked_example(spark):
     tests = [(1, 0.01), (1, 0.04), (1, 0.03), (1, None), (2, 0.04)]
     frame = local_frame(spark, tests, {"experiment_number": "bigint", "p_value": "double"})
