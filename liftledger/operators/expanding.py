@@ -66,13 +66,13 @@ def expanding_samples(rows: DataFrame) -> ExpandingSamples:
         baseline_pairs(rows, cells)
         .groupBy(*VARIANT, VALUE, F.unix_date(ACQUIRED).alias("arrival_day"))
         .agg(F.expr("count_if(in_baseline) AS a"), F.expr("count_if(NOT in_baseline) AS b"))
-        .groupBy(*VARIANT, VALUE)
-        .agg(F.collect_list(F.struct("arrival_day", "a", "b")).alias("arrivals"))
     )
-    values = checkpoint(sorted_slices(arrivals, [*VARIANT, VALUE]).drop("_row"))
+    # A value's arrivals all go to the slice of the first. The sort has put them together.
+    first_slice = F.min(SLICE).over(Window.partitionBy(*VARIANT, VALUE))
+    sliced = sorted_slices(arrivals, [*VARIANT, VALUE]).withColumn(SLICE, first_slice)
+    values = checkpoint(sliced.drop("_row"))
     sizes = (
-        values.select(*VARIANT, SLICE, F.inline("arrivals"))
-        .groupBy(*VARIANT, SLICE, "arrival_day")
+        values.groupBy(*VARIANT, SLICE, "arrival_day")
         .agg(F.expr("sum(a + b) AS arrived"))
         .join(looks, VARIANT)
         .where("arrival_day <= day")

@@ -28,9 +28,9 @@ def so_far(by: Sequence[str], *order: Column | str) -> WindowSpec:
 def sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort a frame and tag it with ``_row`` and ``_slice``, which both rise along the order.
 
-    ``_row`` is consecutive within a slice. The order must have no ties, so that a retried task cuts
-    the same slices. Separate evaluations may still cut differently, so a result with more than one
-    reader needs a checkpoint.
+    ``_row`` is consecutive within a slice. A retried task cuts the same slices, but for the order
+    of tied rows. Separate evaluations may cut differently, so a result with more than one reader
+    needs a checkpoint.
     """
     numbered = frame.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
     return numbered.withColumn(SLICE, F.expr(f"_row div {SLICE_ROWS}"))

@@ -57,7 +57,7 @@ def write_partitions(
     if whole:
         _check_replaceable(frame.sparkSession, path, by)
     spread = frame.orderBy(*by, *order) if order else frame.hint("rebalance", *by)
-    writer = (layout(spread) if layout else spread).write.partitionBy(*by)
+    writer = (layout(spread.sortWithinPartitions(*by)) if layout else spread).write.partitionBy(*by)
     scope = "static" if whole else "dynamic"
     with (
         session_setting(frame.sparkSession, *_PARALLEL_WRITES),

@@ -18,17 +18,15 @@ def scan_with(measure: Measure, schema: pa.Schema) -> Callable[[pa.Table, pa.Tab
     """A cogroup function that answers each request from the arrivals up to the request's day."""
 
     def scan(values: pa.Table, requests: pa.Table) -> pa.Table:
-        values = values.sort_by("value")
-        x = values["value"].to_numpy()
-        arrivals = values["arrivals"].combine_chunks()
-        day, new_a, new_b = (field.to_numpy() for field in arrivals.flatten().flatten())
-        row, by_day = arrivals.value_parent_indices().to_numpy(), np.argsort(day)
+        x, row = np.unique(values["value"].to_numpy(), return_inverse=True)
+        day, new_a, new_b = (values[name].to_numpy() for name in ("arrival_day", "a", "b"))
+        by_day = np.argsort(day)
         a, b, added, answers = np.zeros(len(x)), np.zeros(len(x)), 0, []
         for request in requests.sort_by("day").to_pylist():
             due = np.searchsorted(day, request["day"], side="right", sorter=by_day)
             fresh, added = by_day[added:due], due
-            np.add.at(a, row[fresh], new_a[fresh])
-            np.add.at(b, row[fresh], new_b[fresh])
+            np.add.at(a, row[fresh], new_a[fresh].astype(float))
+            np.add.at(b, row[fresh], new_b[fresh].astype(float))
             answers.append(request | measure(x, a, b, request))
         return pa.Table.from_pylist(answers, schema)
 
