@@ -13,7 +13,7 @@ from liftledger.sources.schemas import EVENT_TABLES
 from liftledger.sources.tables import stream_table
 from liftledger.streaming import cohorts, daily, revenue_files, scorecard
 from tests.awkward_tables import awkward_tables
-from tests.builders import ad, day, install, moment, stopping_at_commit, visit, write_rows
+from tests.builders import ad, day, install, moment, purchase, stopping_at_commit, visit, write_rows
 from tests.comparing import assert_matches_sql, assert_rows
 
 DELIVERIES = 3
@@ -29,7 +29,9 @@ class Feed:
     def deliver(self, **tables):
         self.delivered += 1
         for name, rows in tables.items():
-            write_rows(self.folder / name / f"{self.delivered}.parquet", name, rows)
+            hidden = self.folder / name / "_arriving.parquet"
+            write_rows(hidden, name, rows)
+            hidden.rename(hidden.with_stem(str(self.delivered)))
 
     def __getitem__(self, name):
         return stream_table(self.spark, str(self.folder / name), name)
@@ -155,3 +157,18 @@ def test_late_assignments_move_members_and_experiment_ends(feed):
     shortened = [(1, day(1), "ann", 0, 0, 1.0, 0.0), (1, day(1), "bob", 1, 0, 0.0, 0.0)]
     assert_rows(run(visit(3, "cy", 2)), shortened)
     assert run(visit(1, "ann", arm=1)).isEmpty()
+
+
+def test_a_stream_with_an_interval_keeps_taking_in_files(feed):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    feed.deliver(currency_events=[purchase(1, "ann", 2.0)])
+    with session_setting(feed.spark, "spark.sql.streaming.stateStore.providerClass", provider):
+        job = daily.stream_daily_iap_revenue(feed["currency_events"], feed.root, every="1 second")
+    try:
+        job.query.processAllAvailable()
+        feed.deliver(currency_events=[purchase(1, "ann", 2.0), purchase(1, "ann", 3.0)])
+        job.query.processAllAvailable()
+        assert job.query.isActive
+        assert_rows(job.read(), [(day(1), "ann", 2, 5.0)])
+    finally:
+        job.query.stop()
