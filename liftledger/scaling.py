@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.columns import DAY, USER
-from liftledger.session import new_run_folder, shared_folder
+from liftledger.session import new_run_folder, session_setting, shared_folder
 
 # The largest table that is sent to every executor.
 BROADCAST_ROWS = 200_000
@@ -17,6 +17,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of an executor."""
@@ -28,10 +30,13 @@ def written_copy(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, for loops that join their own results.
 
     A checkpoint inherits its plan's size estimate, and such a loop would square that at every step.
+    The table is also smaller, and Spark frees the shuffle files behind it as soon as it is written.
     """
-    path = new_run_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = new_run_folder(spark, "step")
+    with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def fits_broadcast(rows: int, size: int) -> bool:
@@ -45,10 +50,14 @@ def broadcast_if_small(frame: DataFrame, stored: bool = False) -> DataFrame:
     Joining users to per-experiment figures this way spares the users a shuffle on a handful of very
     uneven keys. The frame is checkpointed first, unless it is already ``stored`` and cheap to read.
     """
+    measures = [
+        F.expr("count(*) AS rows"),
+        F.expr("sum(octet_length(to_json(struct(*)))) AS bytes"),
+    ]
     if not stored:
         frame = checkpoint(frame)
-    sizes = frame.selectExpr("octet_length(to_json(struct(*)))").take(BROADCAST_ROWS + 1)
-    return F.broadcast(frame) if fits_broadcast(len(sizes), sum(row[0] for row in sizes)) else frame
+    size = frame.agg(*measures).first()
+    return F.broadcast(frame) if fits_broadcast(size["rows"], size["bytes"] or 0) else frame
 
 
 def distinct_values(frame: DataFrame, column: Column | str) -> list:
@@ -86,11 +95,14 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     Hot keys, the null key among them, are split by the input partition that their rows come from,
     and only those keys' lookup rows are repeated.
     """
-    hot_keys = broadcast_if_small(
+    hot_keys = checkpoint(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_shards"))
         .where("_shards > 1")
     )
+    if hot_keys.isEmpty():
+        return rows.join(lookup, list(keys), how)
+    hot_keys = broadcast_if_small(hot_keys, stored=True)
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         with_shards = join_null_safe(frame, hot_keys, keys, "left").fillna({"_shards": 1})

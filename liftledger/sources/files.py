@@ -27,6 +27,15 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().getPath()
 
 
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of a small file. One with more than ``limit`` bytes is an error."""
+    system, target = _resolve(spark, path)
+    if limit is not None and system.getFileStatus(target).getLen() > limit:
+        raise ValueError(f"{path} has more than {limit} bytes")
+    with closing(system.open(target)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def _entries(spark: SparkSession, folder: str):
     system, target = _resolve(spark, folder)
     return system.listStatus(target) if system.exists(target) else []
@@ -84,11 +93,7 @@ class Journal:
     def read(self, back: int = 0) -> dict:
         """The content of the newest note, or of the one ``back`` before it; empty without one."""
         number = self._newest() - back
-        if number < 1:
-            return {}
-        system, note = _resolve(self.spark, self._path(number))
-        with closing(system.open(note)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(self.spark, self._path(number))) if number >= 1 else {}
 
     def commit(self, content: dict) -> None:
         """Add the next note."""
