@@ -13,12 +13,16 @@ import numpy as np
 
 ABSTAIN, NO, YES = range(3)
 
-_ITERATIONS = 25
-# Voters with less mutual information than this, in nats, are taken as independent.
-_MIN_DEPENDENCE = 0.005
-# Imagined votes (abstain, no, yes) under each label. They say that voters beat chance.
+_MAX_ITERATIONS = 100
+# Fitting stops when a step gains less log-likelihood per ballot than this.
+_TOLERANCE = 1e-6
+# Two voters count as dependent if they share this many nats, and this part of what the less varied
+# one tells. Weaker edges would take over the agreement that is due to the label itself.
+_MIN_DEPENDENCE, _MIN_DEPENDENT_SHARE = 0.002, 0.1
+# Imagined votes (abstain, no, yes) under each label. They say that voters beat chance, and are
+# weighted by the label's share so that a voter who never votes favours neither.
 _PSEUDO_VOTES = np.array([[1.0, 1.0, 0.1], [1.0, 0.1, 1.0]])
-_PSEUDO_LABELS = np.array([9.0, 1.0])
+_PSEUDO_LABELS = np.array([0.9, 0.1])
 
 
 @dataclass(frozen=True)
@@ -44,37 +48,46 @@ class LabelModel:
         weights = counts.astype(float)
         if labelled.any() and not labelled.all():
             weights[~labelled] *= min(1, weights[labelled].sum() / weights[~labelled].sum())
-        chances = np.where(labelled, known, (ballots == YES).any(axis=1))
-        parents = np.full(ballots.shape[1], -1)
-        for _ in ("independent voters", "dependent voters"):
-            for _ in range(_ITERATIONS):
-                model = cls._maximise(ballots, np.stack([1 - chances, chances]) * weights, parents)
-                chances = np.where(labelled, known, model.posterior(ballots))
-            parents = _strongest_tree(model.dependence)
+        yes, no = (ballots == YES).sum(axis=1), (ballots == NO).sum(axis=1)
+        chances, best = np.where(labelled, known, yes / np.maximum(yes + no, 1)), -np.inf
+        for _ in range(_MAX_ITERATIONS):
+            model = cls._maximise(ballots, np.stack([1 - chances, chances]) * weights)
+            chances = np.where(labelled, known, model.posterior(ballots))
+            if_no, if_yes = model._log_joint(ballots)
+            fits = np.select([known == 0, known == 1], [if_no, if_yes], np.logaddexp(if_no, if_yes))
+            if fits @ weights <= best + _TOLERANCE * weights.sum():
+                break
+            best = fits @ weights
         return model
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
         """The chance of "yes" given each ballot."""
+        if_no, if_yes = self._log_joint(ballots)
+        return np.exp(if_yes - np.logaddexp(if_no, if_yes))
+
+    def _log_joint(self, ballots: np.ndarray) -> np.ndarray:
         voters = np.arange(ballots.shape[1])
         likelihoods = self.tables[voters, :, _parent_votes(ballots, self.parents), ballots]
-        evidence = np.log(likelihoods).sum(axis=1) + np.log(self.prior)
-        return np.exp(evidence[:, 1] - np.logaddexp(evidence[:, 0], evidence[:, 1]))
+        return (np.log(likelihoods).sum(axis=1) + np.log(self.prior)).T
 
     @classmethod
-    def _maximise(cls, ballots: np.ndarray, mass: np.ndarray, parents: np.ndarray) -> LabelModel:
+    def _maximise(cls, ballots: np.ndarray, mass: np.ndarray) -> LabelModel:
         """The best model if ballot ``b`` was cast ``mass[label, b]`` times under each label."""
-        votes, given = np.eye(3)[ballots], np.eye(3)[_parent_votes(ballots, parents)]
-        tables = np.einsum("yb,bvg,bvc->vygc", mass, given, votes) + _PSEUDO_VOTES[:, None]
-        tables /= tables.sum(axis=3, keepdims=True)
-        prior = mass.sum(axis=1) + _PSEUDO_LABELS
-
-        cast = np.einsum("yb,bvc->vyc", mass, votes) + _PSEUDO_VOTES
+        votes, prior = np.eye(3)[ballots], mass.sum(axis=1) + _PSEUDO_LABELS
+        imagined = _PSEUDO_VOTES * prior[:, None] / prior.sum()
+        cast = np.einsum("yb,bvc->vyc", mass, votes) + imagined
         accuracies = (cast[:, 0, NO] + cast[:, 1, YES]) / cast[:, :, [NO, YES]].sum(axis=(1, 2))
 
-        joint = np.einsum("yb,bvc,bwd->vwycd", mass, votes, votes, optimize=True) + 1e-9
+        joint = np.stack([np.tensordot(votes * m[:, None, None], votes, (0, 0)) for m in mass])
+        joint = joint.transpose(1, 3, 0, 2, 4) + 1e-9
         rows, columns = joint.sum(axis=4, keepdims=True), joint.sum(axis=3, keepdims=True)
         apart = rows * columns / joint.sum(axis=(3, 4), keepdims=True)
         dependence = (joint * np.log(joint / apart)).sum(axis=(2, 3, 4)) / prior.sum()
+
+        parents = _strongest_tree(dependence)
+        given = np.eye(3)[_parent_votes(ballots, parents)]
+        tables = np.einsum("yb,bvg,bvc->vygc", mass, given, votes) + imagined[:, None]
+        tables /= tables.sum(axis=3, keepdims=True)
         return cls(prior / prior.sum(), parents, tables, accuracies, dependence)
 
 
@@ -89,6 +102,7 @@ def _strongest_tree(dependence: np.ndarray) -> np.ndarray:
         reach = np.where(np.outer(joined, ~joined), dependence, -np.inf)
         parent, voter = np.unravel_index(reach.argmax(), reach.shape)
         joined[voter] = True
-        if reach[parent, voter] >= _MIN_DEPENDENCE:
+        entropy = min(dependence[parent, parent], dependence[voter, voter])
+        if reach[parent, voter] >= max(_MIN_DEPENDENCE, _MIN_DEPENDENT_SHARE * entropy):
             parents[voter] = parent
     return parents
