@@ -35,7 +35,8 @@ def format_pages(
         "conv_id",
         F.floor(position / page_turns).alias("page"),
         position.alias("turn"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     pages = rows.groupBy(_PAGE).agg(_in_order("turn", "role", "text").alias("turns"))
     segments = F.flatten(F.transform("turns", lambda turn: template.segments(turn.role, turn.text)))
@@ -122,7 +123,8 @@ def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
         .withColumn("end", F.aggregate("pages", _progress(F.lit(1), F.lit(0)), take_page))
     )
     end = F.col("end")
-    return conversations.select("conv_id", "end", F.posexplode("pages.page").alias("at", "page")).select(
+    pages = conversations.select("conv_id", "end", F.posexplode("pages.page").alias("at", "page"))
+    return pages.select(
         *_PAGE,
         (F.col("at") == 0).alias("opens"),
         (end.state != REJECTED).alias("valid"),

@@ -87,7 +87,7 @@ def _searcher(docs: DataFrame, items: pa.Table, window: int) -> Callable[..., Co
             merged = zip(*merge_spans(*np.array(sorted(hits)).T))
             spans[row] = [{"start": start, "end": end} for start, end in merged]
             ids[row] = sorted(found[row].union(ids[row]))
-        n_hit = np.array([sum(span["end"] - span["start"] for span in row) for row in spans], np.int64)
+        n_hit = pa.array([sum(span["end"] - span["start"] for span in row) for row in spans])
         return pa.StructArray.from_arrays(
             [n_words, n_hit, pa.array(spans, earlier_spans.type), pa.array(ids, earlier_ids.type)],
             ["n_words", "n_hit", "hit_spans", "item_ids"],

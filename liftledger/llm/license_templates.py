@@ -117,7 +117,7 @@ _NAMES = (
     ("BSD-3-Clause", "the BSD 3-Clause License"),
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
-    *((key, f"the GNU {name}, version {version}") for key, (name, version) in _GNU_LICENSES.items()),
+    *((key, f"the GNU {name}, version {number}") for key, (name, number) in _GNU_LICENSES.items()),
     *((f"CC-{terms}-4.0", f"CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
     *(
         (f"CC-{terms}-4.0", f"a Creative Commons {name} 4.0 International License")
@@ -133,7 +133,7 @@ TEMPLATES = (
     Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("MPL-2.0", _MPL_HEADER),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain"),
     Template("All-Rights-Reserved", "All rights reserved."),
     *(
         Template(key, _GNU_HEADER.format(name=name, version=version))

@@ -81,7 +81,9 @@ def scan_licenses(
 
     def result(licenses: Column) -> Column:
         top = F.get(licenses, 0)
-        return F.struct(licenses.alias("licenses"), top.license.alias("license"), top.dice.alias("dice"))
+        return F.struct(
+            licenses.alias("licenses"), top.license.alias("license"), top.dice.alias("dice")
+        )
 
     return with_fields(docs, let(let(_normalised(text()), matches), result))
 

@@ -67,8 +67,9 @@ class LineIndex:
         self.spark, self.path = spark, path
         self.min_chars, self.min_docs = min_chars, min_docs
         self._journal = Journal(spark, f"{path}/_journal")
-        self._state = self._journal.read() or {"rule": [min_chars, min_docs], "runs": [], "shards": 0}
-        if self._state["rule"] != [min_chars, min_docs]:
+        rule = [min_chars, min_docs]
+        self._state = self._journal.read() or {"rule": rule, "runs": [], "shards": 0}
+        if self._state["rule"] != rule:
             raise ValueError(f"the index at {path} was built with the rule {self._state['rule']}")
 
     def insert(self, docs: DataFrame) -> None:
@@ -119,11 +120,12 @@ class LineIndex:
         self._write(changes.where("copies != 0"), run, "references")
 
         had, has = F.count_if(F.col("before") > 0), F.count_if(F.col("after") > 0)
+        was_repeated, is_repeated = ((n >= self.min_docs).cast("int") for n in (had, has))
         counts = holders.groupBy("key").agg(
             F.lit(len(earlier)).alias("run"),
             has.alias("n_docs"),
             F.max(F.when(F.col("after") > 0, F.col("doc_id"))).alias("keeper"),
-            ((has >= self.min_docs).cast("int") - (had >= self.min_docs).cast("int")).alias("change"),
+            (is_repeated - was_repeated).alias("change"),
         )
         self._write(counts.where(f"n_docs >= {self.min_docs} OR change < 0"), run, "counts")
 
@@ -197,7 +199,8 @@ def _probe_shards(lines: DataFrame, filters: DataFrame) -> DataFrame:
     parts = broadcast_if_small(parts)
     spread = F.pmod(F.xxhash64("row", "key", F.spark_partition_id()), "parts")
     probes = lines.join(parts, "shard").withColumn("part", spread)
-    copies = filters.join(parts, "shard").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    every_part = F.expr("explode(sequence(0L, parts - 1))")
+    copies = filters.join(parts, "shard").withColumn("part", every_part)
     together = probes.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
     return together.applyInArrow(_probe, _LINES)
 
@@ -235,7 +238,8 @@ def _line_keys(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa
             owners, keys = zip(*positions)
             lines = batch.select(["row", "doc_id"]).take(list(owners))
             lines = lines.append_column("key", pa.array(keys))
-            yield lines.append_column("positions", pa.array(positions.values(), pa.list_(pa.int32())))
+            numbers = pa.array(positions.values(), pa.list_(pa.int32()))
+            yield lines.append_column("positions", numbers)
 
 
 def _drop_lines(texts: pa.Array, positions: pa.Array) -> pa.Array:

@@ -72,8 +72,8 @@ class MultiIndex:
     def miss_rate(self, jaccard: float) -> float:
         """The chance that two sets this similar get signatures outside the radius."""
         return sum(
-            math.comb(self.symbols, wrong) * (1 - jaccard) ** wrong * jaccard ** (self.symbols - wrong)
-            for wrong in range(self.radius + 1, self.symbols + 1)
+            math.comb(self.symbols, same) * jaccard**same * (1 - jaccard) ** (self.symbols - same)
+            for same in range(self.symbols - self.radius)
         )
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:

@@ -34,7 +34,7 @@ from liftledger.scaling import salted_lookup, union_all, written_copy
 
 # So many bytes of signatures are combined before their keys are shuffled.
 CHUNK_BYTES = 2 << 20
-# Step 3 tries so many leaders, if each has this share of the document's keys. Both affect speed only.
+# Step 3 tries so many leaders, each with this share of a document's keys. Both affect speed only.
 _LEADERS_TRIED, _LEADER_SHARE = 3, 0.04
 # An index that misses more of the pairs right at the threshold is refused.
 _MAX_MISS_RATE = 1e-3
@@ -111,7 +111,8 @@ def _near_links(
         report=partial(_buckets, index=index),
         schema=_BUCKETS,
     )
-    indexed = written_copy(key_search.run(signatures, signatures.count() * index.keys_per_signature))
+    keys = signatures.count() * index.keys_per_signature
+    indexed = written_copy(key_search.run(signatures, keys))
     payloads = written_copy(
         signatures.join(indexed, "row", "left_semi")
         .join(texts.drop("doc_id"), "row")

@@ -113,7 +113,8 @@ class SharedHashes:
         answer_at = np.full(max(places.max(initial=0), answers["place"].max(initial=0)) + 1, -1)
         answer_at[answers["place"]] = np.arange(len(answers))
         passed_on = answer_at[firsts["place"]]
-        answer_at[places] = np.where(passed_on < 0, len(answers) + np.arange(len(places)), passed_on)
+        local = len(answers) + np.arange(len(places))
+        answer_at[places] = np.where(passed_on < 0, local, passed_on)
         places = np.flatnonzero(answer_at >= 0)
         firsts = np.concatenate([answers, firsts])[answer_at[places]]
         wanted = self.wanted(firsts) if self.wanted else slice(None)
@@ -153,9 +154,11 @@ def _pack(targets: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, bytes
 
 def _unpack(cells: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, list[int]]:
     """The records of all cells, and how many each holds."""
-    raw = [np.frombuffer(cell, np.uint8).reshape(dtype.itemsize, -1).T for cell in cells.to_pylist()]
+    width = dtype.itemsize
+    raw = [np.frombuffer(cell, np.uint8).reshape(width, -1).T for cell in cells.to_pylist()]
     return np.ascontiguousarray(np.concatenate(raw)).view(dtype).ravel(), [*map(len, raw)]
 
 
 def _cell_table(cells: list[tuple]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(_CELL_SCHEMA.names, cell)) for cell in cells], _CELL_SCHEMA)
+    rows = [dict(zip(_CELL_SCHEMA.names, cell)) for cell in cells]
+    return pa.Table.from_pylist(rows, _CELL_SCHEMA)

@@ -76,7 +76,8 @@ def _decode(model: PieceTransducer, lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.unknown_id)
     cuts = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-    surfaces = pa.ListArray.from_arrays(cuts, pa.array(model.surfaces).take(ids), mask=lists.is_null())
+    pieces = pa.array(model.surfaces).take(ids)
+    surfaces = pa.ListArray.from_arrays(cuts, pieces, mask=lists.is_null())
     texts = []
     for spelled, start in zip(pc.binary_join(surfaces, b"").to_pylist(), cuts.tolist()):
         if spelled and spelled.startswith(b" "):

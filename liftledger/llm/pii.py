@@ -50,7 +50,7 @@ def sanitise(
     is then replaced everywhere in those documents.
 
     Adds ``spans`` (``kind``, ``start``, ``end`` and ``replacement``; in code points, end exclusive;
-    by start and then in the order of ``identifiers``, with kind "term" last) and ``sanitised_text``.
+    by start, then in the order of ``identifiers``, with kind "term" last) and ``sanitised_text``.
     A text without an identifier, null and empty ones included, has no spans and stays as it is.
     Every row counts as a document, also a repeated one or one without an id.
     """
@@ -58,7 +58,9 @@ def sanitise(
     exposed = reduce(or_, (identifier.occurs(body) for identifier in identifiers))
     mentions = written_copy(
         docs.where(exposed).select(
-            row_key().alias("row"), body.alias("text"), _mentions(body, identifiers).alias("mentions")
+            row_key().alias("row"),
+            body.alias("text"),
+            _mentions(body, identifiers).alias("mentions"),
         )
     )
     blanked = _rewrite(
@@ -74,7 +76,8 @@ def sanitise(
 
     base = F.transform("mentions", lambda mention: mention.dropFields("entity"))
     found = mentions.dropDuplicates(["row"]).join(terms, "row", "left")
-    found = found.select("row", F.sort_array(F.concat(base, F.coalesce("terms", F.array()))).alias("spans"))
+    all_spans = F.sort_array(F.concat(base, F.coalesce("terms", F.array())))
+    found = found.select("row", all_spans.alias("spans"))
 
     def result(spans: Column, sanitised: Column) -> Column:
         public = F.transform(spans, lambda span: span.dropFields("rank"))
@@ -116,7 +119,7 @@ def _span(start: Column, end: Column, rank: int, kind: str, replacement: Column)
 
 def _rewrite(body: Column, spans: Column, replace: Callable[[Column, Column], Column]) -> Column:
     """Put ``replace(span, size)`` for the part of each sorted span that no earlier one covers."""
-    covered = totals_before(F.transform(spans, lambda span: span.end), lambda a, b: F.greatest(a, b))
+    covered = totals_before(spans.end, lambda reach, end: F.greatest(reach, end))
 
     def rewritten(chars: Column) -> Column:
         def piece(span: Column, done: Column) -> Column:
@@ -139,7 +142,7 @@ def _vocabulary(body: Column, generalise: Callable[[Column], Column]) -> Column:
 def _cooccurrences(
     rest: DataFrame, context_chars: int, generalise: Callable[[Column], Column]
 ) -> DataFrame:
-    """Each document's distinct ``entity`` and ``term`` pairs. The empty term is in every context."""
+    """Each document's distinct ``entity`` and ``term`` pairs. Every context has the empty term."""
 
     def around(chars: Column, mention: Column) -> Column:
         # One more character on each side shows whether the context's edge cuts a term.
@@ -189,7 +192,7 @@ def _term_spans(
         .join(risky, ["row", "term"])
         .withColumn("general", generalise(F.col("term")))
     )
-    too_specific = risky.select("row", F.col("term").alias("general"), F.lit(REMOVED).alias("removed"))
+    too_specific = risky.withColumnRenamed("term", "general").withColumn("removed", F.lit(REMOVED))
     span = _span(F.col("start"), F.col("end"), rank, _TERM.kind, F.coalesce("removed", "general"))
     replaced = words.join(too_specific, ["row", "general"], "left")
     return replaced.groupBy("row").agg(F.collect_set(span).alias("terms"))

@@ -32,7 +32,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def default_model_path(tokenizer_dir: str | None = None) -> str:
     """The 32,000-piece model in a local folder, by default the one that TOKENIZER_DIR names."""
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").absolute().as_uri()
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]).absolute()
+    return (folder / "piece_bpe_32k.model").as_uri()
 
 
 def held_out() -> Column:
@@ -74,7 +75,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     kinds = [identifier.kind for identifier in IDENTIFIERS]
     return sanitise(table(spark, data_dir, "documents")).select(
@@ -97,7 +99,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
     scanned = scan_licenses(table(spark, data_dir, "documents"))
-    return scanned.select("doc_id", "license", "dice", F.array_join("licenses.license", ",").alias("licenses"))
+    names = F.array_join("licenses.license", ",")
+    return scanned.select("doc_id", "license", "dice", names.alias("licenses"))
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +124,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the largest inner product."""
-    vectors = table(spark, data_dir, "embeddings").withColumn("vector", quantize(F.col("embedding")))
+    embeddings = table(spark, data_dir, "embeddings")
+    vectors = embeddings.withColumn("vector", quantize(F.col("embedding")))
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
 
 
 def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations, and sum up the turns and the loss text that the output reads back as."""
+    """Format conversations, and sum up the turns and loss text that the output reads back as."""
     read_back = format_conversations(turns, template).withColumns(
         {
             "turns": template.parse(F.col("formatted")),

@@ -93,7 +93,7 @@ def _probes(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Chunk]:
 
 
 def _hit_windows(notes: tuple, places: np.ndarray, _: np.ndarray, window: int) -> pa.Table:
-    """Per text, the ranges of starts of the windows that contain a hit or an anchor that was hit."""
+    """Per text, the ranges of starts of the windows that hold a hit or an anchor that was hit."""
     rows, bounds = notes
     owners = np.searchsorted(bounds, places, "right") - 1
     starts, ends = merge_spans(
@@ -150,8 +150,8 @@ def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
             own = slice(*np.searchsorted(owners, [row, row + 1]))
             firsts, pasts = merge_spans(starts[own], ends[own])
             n_removed[rows.start + row] = (pasts - firsts).sum()
-            offsets = words.starts[words.bounds[row] : words.bounds[row + 1]] - words.text_starts[row]
-            offsets = np.append(offsets, len(block[row]))
+            offsets = words.starts[words.bounds[row] : words.bounds[row + 1]]
+            offsets = np.append(offsets - words.text_starts[row], len(block[row]))
             stays = zip([0, *offsets[pasts]], [*offsets[firsts], None])
             block[row] = b"".join(block[row][start:end] for start, end in stays)
         kept.append(pa.array(block, pa.binary()).cast(texts.type))

@@ -78,7 +78,8 @@ def spanning_links(
         )
     )
     in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "passive")
-    return in_order.mapInArrow(partial(_links, index=index, similarity=similarity), "a long, b long")
+    link = partial(_links, index=index, similarity=similarity)
+    return in_order.mapInArrow(link, "a long, b long")
 
 
 def _links(

@@ -33,7 +33,10 @@ def quantize(vector: Column, scale: int = 1024) -> Column:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, segment_lengths: Sequence[int] = (16, 4, 2)
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 10,
+    segment_lengths: Sequence[int] = (16, 4, 2),
 ) -> DataFrame:
     """Each query's ``k`` candidates with the largest inner product; ties go to the smaller id.
 
@@ -57,19 +60,13 @@ def top_k(
     query_blocks = math.ceil(sizes[0][0] * dimensions / QUERY_BLOCK) or 1
     candidate_blocks = math.ceil(sizes[1][0] * dimensions / CANDIDATE_BLOCK) or 1
 
-    def block(count: int) -> Column:
-        # The input partition is in the hash so that even identical rows spread out.
-        return F.pmod(F.xxhash64("vec_id", "vector", F.spark_partition_id()), F.lit(count))
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return search_block(asking, offered, k, segment_lengths)[0]
 
     tile = ("query_block", "candidate_block")
-    asking = queries.withColumn(tile[0], block(query_blocks)).withColumn(tile[1], every(candidate_blocks))
-    offered = candidates.withColumn(tile[1], block(candidate_blocks)).withColumn(tile[0], every(query_blocks))
+    asking = _dealt(queries, query_blocks, candidate_blocks).toDF("vec_id", "vector", *tile)
+    offered = _dealt(candidates, candidate_blocks, query_blocks)
+    offered = offered.toDF("vec_id", "vector", *reversed(tile))
     best = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
     best = best.applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -83,7 +80,8 @@ def search_block(
     """The best ``k`` of one block for each query of another, and how many pairs were scored."""
     candidates = candidates.sort_by("vec_id")
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    asked, offered = _matrices([queries["vector"], candidates["vector"]], math.lcm(*segment_lengths))
+    multiple = math.lcm(*segment_lengths)
+    asked, offered = _matrices([queries["vector"], candidates["vector"]], multiple)
     levels = [(_statistics(asked, n), _statistics(offered, n)) for n in segment_lengths]
     # Covers the rounding of the bounds, which are computed in floating point.
     margins = 1e-9 * np.linalg.norm(asked, axis=1) * np.linalg.norm(offered, axis=1).max(initial=0)
@@ -121,6 +119,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _dealt(vectors: DataFrame, blocks: int, partners: int) -> DataFrame:
+    """Add each vector's own block, and repeat the vector for every block of the other side."""
+    own = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
+    return vectors.select("*", own, F.explode(F.sequence(F.lit(0), F.lit(partners - 1))))
+
+
 def _strips(count: int, size: int) -> list[np.ndarray]:
     return [np.arange(start, min(start + size, count)) for start in range(0, count, size)]
 

@@ -127,7 +127,7 @@ _LEXICONS = {
 VOTERS: tuple[Voter, ...] = (
     *(LexiconVoter(name, Vocabulary.of_words(words)) for name, words in _LEXICONS.items()),
     LexiconVoter("any abuse", Vocabulary.of_words(" ".join(_LEXICONS.values()))),
-    PatternVoter("personal attack", r"(?i)you(?:'re| are)(?: so| such)?(?: an?)? (?:idiot|stupid|joke|waste)"),
+    PatternVoter("attack", r"(?i)you(?:'re| are)(?: so| such)?(?: an?)? (?:idiot|stupid|waste)"),
     PatternVoter("dismissal", r"(?i)shut up|go to hell|get lost|nobody (?:likes|wants) you"),
     PatternVoter("threat", r"(?i)kill yourself|(?:i will|i'll|gonna) (?:kill|hurt|beat) you"),
     PatternVoter("masked profanity", r"(?i)f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole"),

@@ -68,7 +68,7 @@ class PieceTransducer:
     ids: dict[str, int]
     costs: dict[str, float]
     byte_ids: list[int]
-    # The input side of the arc that puts out each id, as UTF-8. Decoding follows the arcs backwards.
+    # The input side of the arc that puts out each id, as UTF-8. Decoding inverts these arcs.
     surfaces: list[bytes]
     unknown_id: int
     dummy_prefix: str
@@ -147,7 +147,7 @@ class _Memo(dict):
 def _require_supported(model: ModelProto) -> None:
     trainer, normaliser, kinds = model.trainer_spec, model.normalizer_spec, ModelProto.SentencePiece
     unsupported = {
-        "word or character models": trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
+        "this model type": trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
         "models without byte fallback": not trainer.byte_fallback,
         "character maps": normaliser.precompiled_charsmap,
         "boundaries other than a leading mark": trainer.treat_whitespace_as_suffix

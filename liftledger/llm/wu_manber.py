@@ -33,7 +33,8 @@ class WindowSearch:
             stops = table.stops(hashes)
             owners = texts.text_of(stops)
             low, high = table.test_strings(hashes, stops)
-            for at in np.flatnonzero((low < high) & (stops + table.width <= texts.bounds[owners + 1])):
+            within_text = stops + table.width <= texts.bounds[owners + 1]
+            for at in np.flatnonzero(within_text & (low < high)):
                 text, run = int(owners[at]), texts.run(stops[at], table.width)
                 for window in range(low[at], high[at]):
                     if run == self.items.run(table.firsts[window], table.width):
