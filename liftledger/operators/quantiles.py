@@ -98,7 +98,9 @@ def _rank_within(
     counts = matched.groupBy(*bucket, "_before", "_total", VALUE).count()
     crowded = buckets.where(f"_low < _high AND _size > {ordering.SLICE_ROWS}")
     if crowded.isEmpty():
-        return counts.withColumn("running", F.sum("count").over(so_far(bucket, VALUE)))
+        # Partitioned by group, the rows need no further shuffle for the group's result.
+        grouped = counts.repartition(*bucket[:-1] or bucket)
+        return grouped.withColumn("running", F.sum("count").over(so_far(bucket, VALUE)))
     return running_total(counts, bucket, [VALUE], "count")
 
 

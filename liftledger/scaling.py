@@ -16,6 +16,8 @@ BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
+# Keys are weighed on a sample that holds about so many rows of one that is just hot.
+_HOT_KEY_SAMPLE = 100
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -50,14 +52,16 @@ def broadcast_if_small(frame: DataFrame, stored: bool = False) -> DataFrame:
     Joining users to per-experiment figures this way spares the users a shuffle on a handful of very
     uneven keys. The frame is checkpointed first, unless it is already ``stored`` and cheap to read.
     """
-    measures = [
-        F.expr("count(*) AS rows"),
-        F.expr("sum(octet_length(to_json(struct(*)))) AS bytes"),
-    ]
     if not stored:
         frame = checkpoint(frame)
-    size = frame.agg(*measures).first()
-    return F.broadcast(frame) if fits_broadcast(size["rows"], size["bytes"] or 0) else frame
+    return F.broadcast(frame) if fits_broadcast(*_measure(frame)) else frame
+
+
+def _measure(frame: DataFrame) -> tuple[int, int]:
+    """Rows and bytes. One task counts without a shuffle, and stops once there are too many rows."""
+    counted = frame.coalesce(1).limit(BROADCAST_ROWS + 1)
+    rows, size = counted.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
+    return rows, size or 0
 
 
 def distinct_values(frame: DataFrame, column: Column | str) -> list:
@@ -80,6 +84,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says. Two steps keep a huge count out of memory."""
+    step = HOT_KEY_ROWS
+    return (
+        frame.withColumn("_done", F.expr(f"explode(sequence(0, {count} - 1, {step}))"))
+        .withColumn("_copy", F.expr(f"explode(sequence(1, least({count} - _done, {step})))"))
+        .drop(count, "_done", "_copy")
+    )
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -93,16 +107,21 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """Join ``rows`` to a large ``lookup`` with one row per key, however many rows share a key.
 
     Hot keys, the null key among them, are split by the input partition that their rows come from,
-    and only those keys' lookup rows are repeated.
+    and only those keys' lookup rows are repeated. The split never changes the result.
     """
+    fraction = min(_HOT_KEY_SAMPLE / HOT_KEY_ROWS, 1.0)
     hot_keys = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_shards"))
+        rows.sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / fraction / HOT_KEY_ROWS).alias("_shards"))
         .where("_shards > 1")
+        .coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     )
-    if hot_keys.isEmpty():
+    count, size = _measure(hot_keys)
+    if not count:
         return rows.join(lookup, list(keys), how)
-    hot_keys = broadcast_if_small(hot_keys, stored=True)
+    if fits_broadcast(count, size):
+        hot_keys = F.broadcast(hot_keys)
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         with_shards = join_null_safe(frame, hot_keys, keys, "left").fillna({"_shards": 1})
