@@ -27,8 +27,6 @@ SIGNALS = ["game_events", "ad_events", "ad_revenue", "coin_events", "purchases",
 TRAITS = ["country", "medium"]
 TRAIT_BUCKETS = 128
 RIDGE = 1e-3
-# The revenue model learns from amounts capped at this quantile.
-LABEL_QUANTILE = 0.999
 
 
 def is_held_out() -> Column:
@@ -98,14 +96,16 @@ def _fit(examples: DataFrame, label: Column, family: str, output: str) -> Pipeli
 
 
 def train_revenue_model(examples: DataFrame) -> PipelineModel:
-    """A ridge regression that adds ``predicted_revenue``; a constant if all labels agree."""
-    lowest, cap = examples.agg(
-        F.min("actual_revenue"), F.percentile_approx("actual_revenue", LABEL_QUANTILE)
-    ).first()
-    if lowest == cap:
-        return PipelineModel([_output(f"double({cap or 0}) AS predicted_revenue")])
-    label = F.least("actual_revenue", F.lit(cap))
-    return _fit(examples, label, "gaussian", "greatest(prediction, 0) AS predicted_revenue")
+    """A ridge regression that adds ``predicted_revenue``; a constant only if all labels agree.
+
+    It learns the inverse hyperbolic sine of the revenue. That is the amount itself for cents and
+    its logarithm for large sums and refunds, so every label counts and none dominates.
+    """
+    lowest, highest = examples.agg(F.min("actual_revenue"), F.max("actual_revenue")).first()
+    if lowest == highest:
+        return PipelineModel([_output(f"double({highest or 0}) AS predicted_revenue")])
+    output = "sinh(greatest(prediction, 0)) AS predicted_revenue"
+    return _fit(examples, F.asinh("actual_revenue"), "gaussian", output)
 
 
 def train_payer_model(examples: DataFrame) -> PipelineModel:

@@ -135,6 +135,27 @@ def test_predicted_revenue_beats_the_mean_on_held_out_users(spark, data_root):
     assert earned[predicted.nlargest(len(scored) // 5).index].sum() > 0.7 * earned.sum()
 
 
+@pytest.mark.parametrize("refund", [0, -4.99])
+def test_revenue_is_predicted_when_hardly_anyone_earns(spark, refund):
+    earns = "id % 1250 = 7"
+    examples = spark.range(60_000).selectExpr(
+        "md5(string(id)) AS user_pseudo_id",
+        *[f"'same' AS {name}" for name in prediction.TRAITS],
+        *[f"0D AS {name}" for name in prediction.SIGNALS if name != "ad_revenue"],
+        f"if({earns}, 0.7D, 0) AS ad_revenue",
+        f"CASE WHEN {earns} THEN 3D WHEN id % 9000 = 1 THEN {refund} ELSE 0 END AS actual_revenue",
+    )
+    training = examples.where(~prediction.is_held_out())
+    scored = prediction.train_revenue_model(training).transform(examples)
+    scored = as_pandas(
+        scored.where(prediction.is_held_out()).select("actual_revenue", "predicted_revenue")
+    )
+    actual, predicted = scored.actual_revenue, scored.predicted_revenue
+    mean = training.agg(F.avg("actual_revenue")).first()[0]
+    assert (actual - predicted).abs().mean() < (actual - mean).abs().mean()
+    assert predicted[actual > 0].min() > predicted[actual <= 0].max()
+
+
 def test_payer_probabilities_rank_and_are_calibrated_on_held_out_users(spark, data_root):
     scored = as_pandas(estimates.payer_propensity(spark, f"{data_root}/sf0.1"))
     payers, others = scored.paid.sum(), (~scored.paid).sum()
