@@ -24,30 +24,41 @@ def check_bins(bins: int) -> int:
     return bins
 
 
-def box_stats(
+def box_points(
     rows: DataFrame,
     lo: float = 0.0,
     hi: float | None = None,
     log_scale: bool = False,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per arm, the box, whiskers and outlier count of the values from ``lo`` through ``hi``."""
+    """The rows from ``lo`` through ``hi``, with their arm's quartiles and ``is_outlier``."""
     box = [*VARIANT, *by]
     kept = value_range(rows, lo, hi, log_scale)
     quartiles = broadcast_if_small(exact_quantiles(kept, box, QUARTILES))
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
+    outside = F.expr(f"{VALUE} NOT BETWEEN q1 - {reach} AND q3 + {reach}")
+    return join_null_safe(kept, quartiles, box).withColumn("is_outlier", outside)
+
+
+def box_stats(
+    rows: DataFrame,
+    lo: float = 0.0,
+    hi: float | None = None,
+    log_scale: bool = False,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Per arm, the box, whiskers and outlier count of the values from ``lo`` through ``hi``."""
     return (
-        join_null_safe(kept, quartiles, box)
-        .withColumn("_inside", F.expr(f"{VALUE} BETWEEN q1 - {reach} AND q3 + {reach}"))
-        .groupBy(*box)
+        box_points(rows, lo, hi, log_scale, by)
+        .groupBy(*VARIANT, *by)
         .agg(
             F.count("*").alias("n"),
             F.min(VALUE).alias("min_value"),
             *[F.first(name).alias(name) for name in QUARTILES],
             F.max(VALUE).alias("max_value"),
-            F.expr(f"min({VALUE}) FILTER (WHERE _inside) AS lower_whisker"),
-            F.expr(f"max({VALUE}) FILTER (WHERE _inside) AS upper_whisker"),
-            F.expr("count_if(NOT _inside) AS outliers"),
+            F.expr(f"min({VALUE}) FILTER (WHERE NOT is_outlier) AS lower_whisker"),
+            F.expr(f"max({VALUE}) FILTER (WHERE NOT is_outlier) AS upper_whisker"),
+            F.expr("count_if(is_outlier) AS outliers"),
         )
     )
 

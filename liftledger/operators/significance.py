@@ -52,6 +52,15 @@ def welch_over_time(rows: DataFrame, winsor_pct: float = 0) -> DataFrame:
     )
 
 
+def arms_over_time(rows: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Every arm's members, ARPU and Welch's p after each of the ``cohorts``, empty ones too."""
+    cells = rows.groupBy(*VARIANT, ACQUIRED).agg(moments(VALUE).alias(SAMPLE))
+    grid = cohort_index(fill_arms(union_all([cells, cohorts]), ACQUIRED, SAMPLE))
+    return compare_arms(running_moments(grid, VARIANT, INDEX), [INDEX]).selectExpr(
+        *LOOK, f"{SAMPLE}.n AS members", f"{SAMPLE}.mean AS arpu", "p_value"
+    )
+
+
 def mann_whitney_over_time(rows: DataFrame, winsor_pct: float = 0) -> DataFrame:
     """The rank test at every look, ranked and optionally clipped anew each time."""
     return rank_p_values(expanding_rank_sums(expanding_samples(rows), winsor_pct))
@@ -87,11 +96,14 @@ def significance_crossings(looks: DataFrame, alpha: float = ALPHA) -> DataFrame:
 def sequential_test(looks: DataFrame, effect_size: float = 0.1) -> DataFrame:
     """From ``welch_over_time``: a ``sequential_p_value`` that may be checked after every cohort.
 
-    This is the mixture sequential probability ratio test (Johari, Pekelis and Walsh, 2015), in its
-    large-sample form. It is most sensitive to effects of about ``effect_size`` standard deviations.
+    This is the mixture sequential probability ratio test for an unknown variance (Lindon, Ham,
+    Tingley and Bojinov, 2022). Its evidence is limited by the degrees of freedom, so a huge t from
+    a few tied rows counts for little. It is most sensitive to effects of about ``effect_size``
+    standard deviations.
     """
     information = f"{effect_size**2}D * n_baseline * n_variant / (n_baseline + n_variant)"
-    evidence = "t * t * _information / (1 + _information) - log1p(_information)"
+    fit = "log1p(t * t / df) - log1p(t * t / df / (1 + _information))"
+    evidence = f"(df + 1) * ({fit}) - log1p(_information)"
     strongest_so_far = F.max(F.expr(evidence)).over(so_far(VARIANT, INDEX))
     return (
         looks.withColumn("_information", F.when(present("t"), F.expr(information)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, ARM, COHORT, EXPERIMENT, MEMBER, VALUE, VARIANT
+from liftledger.columns import ACQUIRED, ARM, COHORT, EXPERIMENT, MEMBER, USER, VALUE, VARIANT
 from liftledger.operators import catalog, profiles, scorecards, verdicts, welch
 from liftledger.operators.metrics import LOG_AXIS_FLOOR, positive_only, selections
 from liftledger.operators.rank_test import mann_whitney_test
@@ -17,6 +17,8 @@ from liftledger.queries.inputs import Inputs
 from liftledger.scaling import checkpoint, union_all
 from liftledger.session import new_run_folder
 
+_AXES = {"linear": "true", "log": f"{VALUE} >= {LOG_AXIS_FLOOR}"}
+
 
 def scorecard_welch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main scorecard: revenue, ARPU, quartiles, lift and Welch's test for every arm."""
@@ -93,8 +95,15 @@ def detectable_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm's box plot, for a linear and for a logarithmic axis."""
-    axes = {"linear": "true", "log": f"{VALUE} >= {LOG_AXIS_FLOOR}"}
-    return profiles.box_stats(selections(Inputs(spark, data_dir).rows(), "axis", axes), by=["axis"])
+    rows = selections(Inputs(spark, data_dir).rows(), "axis", _AXES)
+    return profiles.box_stats(rows, by=["axis"])
+
+
+def box_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point behind those box plots, with the outliers marked, to see which users they are."""
+    rows = selections(Inputs(spark, data_dir).rows(), "axis", _AXES)
+    points = profiles.box_points(rows, by=["axis"])
+    return points.select(*COHORT, USER, "axis", ARM, VALUE, "is_outlier")
 
 
 def revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,14 +142,21 @@ AA_SPLIT_TESTS = f"""WITH
            coalesce(p_value < 0.05, false) AS false_alarm
     FROM {welch("halves")}"""
 
-BOX_STATS = f"""WITH
+_FENCED = f"""WITH
     kept AS (
         SELECT *, 'linear' AS axis FROM {_ROWS} WHERE value >= 0
         UNION ALL SELECT *, 'log' FROM {_ROWS} WHERE value >= 0.01),
     fenced AS (
         SELECT *, value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
         FROM kept JOIN (SELECT {VARIANT}, axis, {_QUARTILES} FROM kept GROUP BY 1, 2, 3)
-        USING ({VARIANT}, axis))
+        USING ({VARIANT}, axis))"""
+
+BOX_POINTS = f"""{_FENCED}
+    SELECT experiment_number, acquisition_date, user_pseudo_id, axis, experiment_group, value,
+           NOT inside AS is_outlier
+    FROM fenced"""
+
+BOX_STATS = f"""{_FENCED}
     SELECT {VARIANT}, axis, count(*) AS n, min(value) AS min_value, q1, median, q3,
            max(value) AS max_value, min(value) FILTER (inside) AS lower_whisker,
            max(value) FILTER (inside) AS upper_whisker, count(*) FILTER (NOT inside) AS outliers

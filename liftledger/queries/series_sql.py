@@ -86,8 +86,8 @@ SIGNIFICANCE_CROSSINGS = f"""{_looks()}
 
 SEQUENTIAL_TEST_OVER_TIME = f"""{_looks()},
     ratios AS (
-        SELECT *, 1 / n_a + 1 / n_b AS v,
-               sqrt((v + 0.01) / v) * exp(-t * t * 0.01 / (2 * (v + 0.01))) AS inverse_ratio
+        SELECT *, 1 / n_a + 1 / n_b AS v, v / (v + 0.01) AS r,
+               pow((df + r * t * t) / (df + t * t), (df + 1) / 2) / sqrt(r) AS inverse_ratio
         FROM welch_looks)
     SELECT {_LOOK}, p_value,
            min(if(inverse_ratio > 1, 1, inverse_ratio))

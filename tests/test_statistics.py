@@ -129,6 +129,28 @@ def test_checking_daily_raises_few_false_alarms_only_with_the_sequential_test(sp
     assert plain > 0.2 and 0 < sequential <= 0.05
 
 
+def test_tiny_tied_cohorts_raise_few_alarms_and_a_real_effect_is_found(spark):
+    def alarms(value):
+        rows = spark.range(0, 300 * 100 * 4, numPartitions=4).selectExpr(
+            "id % 300 AS experiment_number",
+            "id div 300 % 2 AS experiment_group",
+            "date_from_unix_date(int(id div 600 % 100)) AS acquisition_date",
+        )
+        looks = significance.welch_over_time(rows.withColumn("value", F.expr(value)))
+        tested = significance.sequential_test(looks).where("sequential_p_value < 0.05")
+        return tested.select("experiment_number").distinct().count() / 300
+
+    assert alarms("if(rand(1) < 0.5, 4.99, 0) + rand(2) / 100") <= 0.05
+    assert alarms("if(rand(3) < 0.1, 4.99D, 0)") <= 0.05
+    assert alarms("if(rand(4) < 0.3 + 0.3 * experiment_group, 4.99D, 0)") > 0.9
+
+
+def test_a_huge_t_from_two_rows_a_side_is_no_sequential_evidence(rows_of):
+    looks = significance.welch_over_time(rows_of({0: [0, 0], 1: [0.99, 1.0]}))
+    look = significance.sequential_test(looks).first()
+    assert look.p_value < 0.01 and look.sequential_p_value > 0.99
+
+
 def test_holm_worked_example(spark):
     tests = [(1, 0.01), (1, 0.04), (1, 0.03), (1, None), (2, 0.04)]
     frame = local_frame(spark, tests, {"experiment_number": "bigint", "p_value": "double"})
@@ -149,3 +171,9 @@ def test_histogram_bins_and_axis_limits(rows_of):
 def test_a_logarithmic_box_plot_leaves_out_zeros(rows_of):
     box = profiles.box_stats(rows_of({0: [0, 0, 1, 2, 3, 4, 50, 900]}), hi=100, log_scale=True)
     assert_rows(box, [(1, 0, 5, 1.0, 2.0, 3.0, 4.0, 50.0, 1.0, 4.0, 1)])
+
+
+def test_box_points_mark_what_lies_beyond_the_fences(rows_of):
+    points = profiles.box_points(rows_of({0: [-1, 1, 2, 3, 4, 7], 1: [0, 0, 0, 0, 0.5], 2: [9]}))
+    assert points.count() == 11
+    assert_rows(points.where("is_outlier").select("experiment_group", "value"), [(1, 0.5)])
