@@ -1,7 +1,7 @@
 """Enrollment checks: sample-ratio mismatch (SRM), and when an experiment really ran.
 
-Arms are meant to be of equal size. If their sizes differ by more than chance, the assignment is
-broken and no comparison of the arms can be trusted.
+Arms are meant to be of equal size, unless a plan says otherwise. If their sizes are off by more
+than chance, the assignment is broken and no comparison of the arms can be trusted.
 """
 
 from __future__ import annotations
@@ -65,6 +65,37 @@ def srm_test(
     )
 
 
+def srm_planned_split(counts: DataFrame, splits: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Pearson's test of arm sizes against the planned ``share`` of each, on one row per arm.
+
+    Shares are weights, and only positive ones plan an arm. Without any, the arms that have users
+    are planned equally. A planned arm may be empty, and users in an unplanned one fail the check.
+    """
+    experiment = Window.partitionBy(EXPERIMENT)
+
+    def total(figure: Column | str) -> Column:
+        return F.sum(figure).over(experiment)
+
+    users, expected, planned = F.col("users"), F.col("expected_users"), F.col("_weight") > 0
+    arms = total(planned.cast("int"))
+    deviation = F.when(planned, F.try_divide((users - expected) ** 2, expected))
+    failed = F.bool_or(~planned).over(experiment) | (F.col("p_value") < alpha)
+    return (
+        counts.join(splits.where("share > 0"), VARIANT, "full")
+        .fillna(0, ["users", "share"])
+        .withColumn("_weight", F.when(total("share") > 0, F.col("share")).otherwise(1.0))
+        .withColumn("_members", total(users))
+        .where("_members > 0")
+        .withColumn("planned_share", F.col("_weight") / total("_weight"))
+        .withColumn("expected_users", F.col("planned_share") * total(F.when(planned, users)))
+        .withColumn("chi_square", F.when(arms >= 2, total(deviation)))
+        .withColumn("_arms", arms)
+        .withColumn("p_value", chi2_sf(F.col("chi_square"), F.col("_arms") - 1))
+        .withColumn("srm_flag", F.when(failed, "FAIL").otherwise("OK"))
+        .drop("share", "_weight", "_members", "_arms")
+    )
+
+
 def enrollment_window(
     acquisitions: DataFrame, q: float = END_QUANTILE, max_delay: int = MAX_DELAY_DAYS
 ) -> DataFrame:

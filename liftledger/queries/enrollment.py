@@ -69,6 +69,13 @@ def experiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.experiment_overview(store.srm_report(), inputs["experiment_titles"])
 
 
+def srm_planned_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arm sizes against each experiment's planned split, with empty and unplanned arms shown."""
+    inputs = Inputs(spark, data_dir)
+    counts = enrollment.variant_counts(inputs.acquisitions())
+    return enrollment.srm_planned_split(counts, inputs["planned_splits"])
+
+
 def srm_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample-ratio test after each cohort, to see when arms began to drift apart."""
     return enrollment.srm_over_time(Inputs(spark, data_dir).members())

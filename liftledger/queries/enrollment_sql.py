@@ -7,6 +7,7 @@ from liftledger.queries.shared_sql import (
     MEMBER,
     SRM_ROWS,
     VARIANT,
+    gamma_tail,
     sample_ratio,
 )
 
@@ -74,6 +75,32 @@ EXPERIMENT_OVERVIEW = f"""{EVENTS}
     LEFT JOIN experiment_titles USING (experiment_number)
     GROUP BY ALL HAVING count(*) >= 2"""
 
+SRM_PLANNED_SPLIT = f"""{EVENTS},
+    sizes AS {ARM_SIZES},
+    plans AS (
+        SELECT {VARIANT}, share FROM planned_splits
+        WHERE share > 0 AND experiment_number IN (SELECT experiment_number FROM sizes)
+        UNION ALL SELECT {VARIANT}, 1 FROM sizes
+        WHERE experiment_number NOT IN (
+            SELECT experiment_number FROM planned_splits WHERE share > 0)),
+    arms AS (
+        SELECT {VARIANT}, coalesce(sizes.users, 0) AS users,
+               coalesce(share / sum(share) OVER own, 0) AS planned_share,
+               planned_share * coalesce(sum(sizes.users) FILTER (share > 0) OVER own, 0)
+                   AS expected_users
+        FROM sizes FULL JOIN plans USING ({VARIANT})
+        WINDOW own AS (PARTITION BY experiment_number)),
+    tests AS (
+        SELECT experiment_number, count(*) FILTER (planned_share > 0) AS planned,
+               count(*) > planned AS strays,
+               if(planned >= 2, sum(pow(users - expected_users, 2) / nullif(expected_users, 0)),
+                  NULL) AS chi_square
+        FROM arms GROUP BY 1)
+    SELECT arms.*, chi_square, p_value, if(strays OR p_value < 0.05, 'FAIL', 'OK') AS srm_flag
+    FROM arms
+    JOIN (SELECT *, {gamma_tail("(planned - 1) / 2", "chi_square / 2")} AS p_value FROM tests)
+    USING (experiment_number)"""
+
 _SIZES_OVER_TIME = f"""(
     SELECT {VARIANT}, d.acquisition_date,
            count(DISTINCT user_pseudo_id) FILTER (m.acquisition_date <= d.acquisition_date) AS users

@@ -69,6 +69,7 @@ INPUTS: Mapping[str, Schema] = {
     "currency_events": CURRENCY_EVENTS,
     "loaded_days": COVERAGE,
     "experiment_titles": {EXPERIMENT: "bigint", "title": "string"},
+    "planned_splits": {**_ASSIGNMENT, "share": "double"},
     "report_rows": REPORT_ROWS,
     "csv_files": {"file_id": "bigint", "path": "string", "header": "string"},
     "csv_lines": {"line_id": "bigint", "file_id": "bigint", "line": "string"},

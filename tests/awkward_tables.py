@@ -20,6 +20,7 @@ TEXTS = [None, "", "a", "A", "a ", "é", "é", "￮", "😀", 'x,"y"']
 HEADERS = {dataset: ",".join(list(schema)[1:]) for dataset, schema in DAILY.items()}
 MEMBER_HEADER = "user_pseudo_id,experiment_number,experiment_group"
 TOTALS_HEADER = "total_ad_revenue,total_iap_revenue,total_revenue"
+PLANS = {9: {1: 20.0, 2: 70.0, 3: 5.0, 10: 0.0}, 10: {0: None}, 11: {0: 1.0, 1: 1.0}, 77: {0: 1.0}}
 
 CSV_FOLDER = {
     "acquisitions/2024-01-01.csv": [
@@ -169,6 +170,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for on in DAYS[:gap] + DAYS[gap + 1 : -1]
         ],
         "experiment_titles": [{"experiment_number": n, "title": "Same"} for n in (2, 10, 77)],
+        "planned_splits": [
+            {"experiment_number": experiment, "experiment_group": arm, "share": share}
+            for experiment, shares in PLANS.items()
+            for arm, share in shares.items()
+        ],
         "report_rows": _report_rows(rng),
         "csv_files": [
             {"file_id": id_, "path": path, "header": text[0] if text else None}
