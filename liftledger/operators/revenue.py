@@ -28,21 +28,33 @@ def furthest_progress() -> Column:
     return F.max(F.struct("max_world", "max_level"))
 
 
-def ad_figures() -> list[Column]:
-    """The aggregates of a user's day of ad events. Revenue counts on events of any name."""
+def merged_ad_figures() -> list[Column]:
+    """The aggregates that merge the figures of several parts of a user's day of ad events."""
     return [
-        F.sum("ad_revenue").alias("revenue_sum"),
-        F.count_if(F.col(EVENT_NAME) == IMPRESSION_EVENT).alias("ad_impression_count"),
-        F.max("time_in_game").alias("max_time_in_game"),
-        F.max("session_number").alias("max_session_number"),
-        furthest_progress()["max_world"].alias("max_world"),
-        furthest_progress()["max_level"].alias("max_level"),
+        *[F.sum(name).alias(name) for name in ("revenue_sum", "ad_impression_count")],
+        *[F.max(name).alias(name) for name in ("max_time_in_game", "max_session_number")],
+        *[furthest_progress()[name].alias(name) for name in ("max_world", "max_level")],
     ]
 
 
 def daily_ad_revenue(ad_events: DataFrame) -> DataFrame:
-    """Revenue, impressions and progress per day and user; events without a user form one group."""
-    return per_user_day(ad_events.where(present(DAY)), ad_figures())
+    """Revenue, impressions and progress per day and user; events without a user form one group.
+
+    Revenue counts on events of any name. Events are first reduced per world by hashing, so that the
+    sort which the highest pair needs sees only those few rows.
+    """
+    per_world = (
+        ad_events.where(present(DAY))
+        .groupBy(USER, DAY, "max_world")
+        .agg(
+            F.sum("ad_revenue").alias("revenue_sum"),
+            F.count_if(F.col(EVENT_NAME) == IMPRESSION_EVENT).alias("ad_impression_count"),
+            F.max("time_in_game").alias("max_time_in_game"),
+            F.max("session_number").alias("max_session_number"),
+            F.max("max_level").alias("max_level"),
+        )
+    )
+    return per_user_day(per_world, merged_ad_figures())
 
 
 def priced_events(currency_events: DataFrame, bucket_seconds: int = PURCHASE_SECONDS) -> DataFrame:

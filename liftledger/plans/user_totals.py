@@ -9,8 +9,8 @@ from liftledger.columns import DAY, RECEIVED, USER
 from liftledger.functions.dates import on_days, utc_month
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.revenue import PURCHASE, dedup_purchases, furthest_progress
-from liftledger.scaling import distinct_values, join_null_safe, union_all
-from liftledger.sources.merge_table import MergeTable, accumulate
+from liftledger.scaling import checkpoint, distinct_values, join_null_safe, union_all
+from liftledger.sources.merge_table import USER_BUCKETS, MergeTable, accumulate
 from liftledger.sources.partitions import read_partitions, write_snapshot
 from liftledger.sources.schemas import PURCHASES
 
@@ -38,11 +38,14 @@ def _lifetime_figures() -> list[Column]:
 
 
 class UserTotals:
-    """The totals, and the purchases already in them so that a later copy is not counted again."""
+    """The totals, and the purchases already in them so that a later copy is not counted again.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    The totals are split into ``buckets`` of users, and a batch rewrites only those it has news for.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = USER_BUCKETS) -> None:
         self.spark, self._purchases_path = spark, f"{root}/counted_purchases"
-        self.table = MergeTable(spark, f"{root}/user_totals", USER_TOTALS)
+        self.table = MergeTable(spark, f"{root}/user_totals", USER_TOTALS, buckets=buckets)
 
     def merge(self, batch: int, ad_events: DataFrame, currency_events: DataFrame) -> None:
         """Add newly arrived events. Batch numbers must rise; a replayed batch changes nothing."""
@@ -55,7 +58,7 @@ class UserTotals:
         purchases = self._new_purchases(batch, currency_events).selectExpr(
             USER, *dates, "1L AS purchases", "price_usd AS total_iap_revenue"
         )
-        changes = union_all([ads, purchases])
+        changes = checkpoint(union_all([ads, purchases]).groupBy(USER).agg(*_lifetime_figures()))
         self.table.merge(batch, changes, accumulate([USER], _lifetime_figures()))
 
     def catch_up(self, ad_events: DataFrame, currency_events: DataFrame) -> None:

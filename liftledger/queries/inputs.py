@@ -40,8 +40,8 @@ class Inputs:
         return self._tables[table]
 
     def stream(self, table: str) -> DataFrame:
-        """A table as a stream. The braces make its path a pattern, so it may be a single file."""
-        return stream_table(self.spark, f"{self.data_dir}/{{{table}}}.parquet", table)
+        """A table as a stream."""
+        return stream_table(self.spark, f"{self.data_dir}/{table}.parquet", table)
 
     def events(self, *datasets: str) -> dict[str, DataFrame]:
         """The event tables behind the given daily datasets, by default behind all."""

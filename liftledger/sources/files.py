@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at the path, rather than a folder or nothing."""
+    system, target = _resolve(spark, path)
+    return system.exists(target) and system.getFileStatus(target).isFile()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from its file system's root, without scheme or host."""
     system, target = _resolve(spark, path)

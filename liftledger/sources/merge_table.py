@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftledger.columns import USER
 from liftledger.scaling import checkpoint, distinct_values, join_null_safe
 from liftledger.sources.files import Journal
 from liftledger.sources.partitions import read_partitions, write_partitions, write_snapshot
 from liftledger.sources.schemas import Schema
 
+BUCKET = "bucket"
+# Suits some millions of users. Choose enough buckets that rewriting one is cheap.
+USER_BUCKETS = 16
+
 # Gives the new rows of the touched partitions from their stored rows and the changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -37,18 +42,29 @@ def accumulate(key: Sequence[str], figures: Sequence[Column]) -> Combine:
 
 
 class MergeTable:
-    """A table that batches are merged into, optionally split by a non-null date or number.
+    """A table that batches are merged into.
 
-    A merge rewrites only the partitions that its changes touch. Each partition alternates between
-    two folders: the merge reads one and writes the other, and the journal then names the new one.
-    So a stop leaves the earlier table readable, and a batch that is replayed is skipped.
+    It may be ``split_by`` a non-null date or number, and into a fixed number of ``buckets`` of
+    users. A merge rewrites only the partitions that its changes touch. Each partition alternates
+    between two folders: the merge reads one and writes the other, and the journal then names the
+    new one. So a stop leaves the earlier table readable, and a batch that is replayed is skipped.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, split_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        split_by: str | None = None,
+        buckets: int | None = None,
     ) -> None:
-        self.spark, self.path, self.schema, self.split_by = spark, path, schema, split_by
+        self.spark, self.path, self.schema, self.buckets = spark, path, schema, buckets
         self._journal = Journal(spark, f"{path}/_batches")
+        self._splits = {split_by: F.col(split_by)} if split_by else {}
+        if buckets:
+            self._splits[BUCKET] = F.pmod(F.xxhash64(USER), F.lit(buckets))
+        if (stored := self._journal.read().get("buckets", buckets)) != buckets:
+            raise ValueError(f"the table at {path} has {stored} buckets, not {buckets}")
 
     def last_batch(self) -> int | None:
         """The number of the newest merged batch; None for a new table."""
@@ -59,9 +75,20 @@ class MergeTable:
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays valid until the second merge from now."""
-        return self._read(self._slots())
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the users of these rows."""
+        return distinct_values(rows, self._splits[BUCKET])
+
+    def read(self, **only: Iterable) -> DataFrame:
+        """The current rows, or ``only`` the partitions with given values, as in ``bucket=[3]``.
+
+        The frame stays valid until the second merge from now.
+        """
+        slots = self._slots()
+        for column, values in only.items():
+            names = {f"{column}={value}" for value in values}
+            slots = {part: slot for part, slot in slots.items() if names & set(part.split("/"))}
+        return self._read(slots)
 
     def read_previous(self) -> DataFrame:
         """The rows from before the newest batch. The frame stays valid until the next merge."""
@@ -73,37 +100,41 @@ class MergeTable:
             return
         slot = 1 - self._slots().get("", 1)
         write_snapshot(rows.select(*self.schema), f"{self.path}/slot={slot}", "parquet")
-        self._journal.commit({"batch": batch, "slots": {"": slot}})
+        self._commit(batch, {"": slot})
 
     def merge(self, batch: int, changes: DataFrame, combine: Combine) -> None:
         """Combine a batch of changes, which should be cheap to read twice, with stored rows."""
         if self.has_merged(batch):
             return
-        if self.split_by is None:
+        if not self._splits:
             self.replace(batch, combine(self.read(), changes))
             return
-        slots, filled = self._slots(), self._values(changes)
-        touched = {value: slots[value] for value in filled if value in slots}
+        slots, filled = self._slots(), self._partitions(changes)
+        touched = {part: slots[part] for part in filled if part in slots}
         rows = combine(self._read(touched), changes).select(*self.schema)
         if touched and "deleted" in changes.columns:
             rows = checkpoint(rows)
-            filled = self._values(rows)
-        written = {value: 1 - touched.get(value, 1) for value in filled}
-        in_second_slot = [value for value, slot in written.items() if slot]
-        slot = F.col(self.split_by).cast("string").isin(in_second_slot).cast("int")
-        write_partitions(rows.withColumn("slot", slot), self.path, ["slot", self.split_by])
-        untouched = {value: slot for value, slot in slots.items() if value not in touched}
-        self._journal.commit({"batch": batch, "slots": untouched | written})
+            filled = self._partitions(rows)
+        written = {part: 1 - touched.get(part, 1) for part in filled}
+        slot = self._partition().isin([part for part, slot in written.items() if slot]).cast("int")
+        placed = rows.withColumns({"slot": slot, **self._splits})
+        write_partitions(placed, self.path, ["slot", *self._splits])
+        untouched = {part: slot for part, slot in slots.items() if part not in touched}
+        self._commit(batch, untouched | written)
+
+    def _commit(self, batch: int, slots: dict[str, int]) -> None:
+        self._journal.commit({"batch": batch, "buckets": self.buckets, "slots": slots})
 
     def _slots(self, back: int = 0) -> dict[str, int]:
         return self._journal.read(back).get("slots", {})
 
-    def _values(self, rows: DataFrame) -> list[str]:
-        return [str(value) for value in distinct_values(rows, self.split_by)]
+    def _partition(self) -> Column:
+        names = [F.concat(F.lit(f"{name}="), value) for name, value in self._splits.items()]
+        return F.concat_ws("/", *names)
+
+    def _partitions(self, rows: DataFrame) -> list[str]:
+        return distinct_values(rows, self._partition())
 
     def _read(self, slots: dict[str, int]) -> DataFrame:
-        folders = [
-            f"slot={slot}/{self.split_by}={value}" if self.split_by else f"slot={slot}"
-            for value, slot in slots.items()
-        ]
+        folders = [f"slot={slot}/{part}" for part, slot in slots.items()]
         return read_partitions(self.spark, self.path, self.schema, folders)

@@ -13,8 +13,12 @@ from liftledger.columns import DAY
 from liftledger.functions.dates import Day, in_range
 from liftledger.scaling import fits_broadcast
 from liftledger.session import session_setting
+from liftledger.sources.files import is_file
 from liftledger.sources.schemas import EVENT_TABLES, INPUTS, Schema, conform, ddl
 
+# A stream works off a backlog in batches of about so many bytes for each core of the cluster.
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, source: str, table: str, fmt: str = "parquet") -> DataFrame:
     """An input table, checked against its declared schema.
@@ -50,11 +54,18 @@ def read_events(
 def stream_table(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder or match a pattern."""
+    """A stream of one Parquet file, or of those that arrive in a folder, split by day or not."""
     reader = spark.readStream.schema(ddl(INPUTS[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    if is_file(spark, source):
+        # Spark streams only folders and patterns, and braces make a pattern of a name.
+        folder, slash, name = source.rpartition("/")
+        source = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(source).select(*INPUTS[table])
 
 
 def local_frame(

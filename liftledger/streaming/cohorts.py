@@ -1,7 +1,7 @@
 """Arm sizes and member revenue from event streams in which every row counts, however late.
 
-No day ever closes here, so state would only grow. It is kept in tables split by day rather than in
-executor memory, and a batch rewrites just the days that it has events for.
+No day ever closes here, so state would only grow. It is kept in tables split into ``buckets`` of
+users rather than in executor memory, and a batch reads and rewrites just the buckets of its users.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.columns import (
+    ACQUIRED,
     ACQUISITIONS,
     AD,
     AGE,
@@ -30,10 +31,11 @@ from liftledger.operators.acquisitions import (
 )
 from liftledger.operators.cohorts import cohort_horizon, member_days, member_totals
 from liftledger.operators.coverage import Events
-from liftledger.operators.enrollment import experiment_ends, srm_test, variant_counts
+from liftledger.operators.enrollment import experiment_ends, srm_test
 from liftledger.operators.revenue import PURCHASE, daily_ad_revenue, priced_events
-from liftledger.scaling import broadcast_if_small, checkpoint, union_all
-from liftledger.sources.merge_table import MergeTable, accumulate, upsert
+from liftledger.scaling import checkpoint, union_all
+from liftledger.session import new_run_folder
+from liftledger.sources.merge_table import USER_BUCKETS, MergeTable, accumulate, upsert
 from liftledger.sources.schemas import MEMBERS, PURCHASES, REPORT_ROWS, USER_DAY
 from liftledger.streaming.jobs import StreamJob, start_stream
 
@@ -51,6 +53,7 @@ MEMBER_ADS = {
     "impressions": "bigint",
     "last_age_day": "int",
 }
+ENROLLMENT = {EXPERIMENT: "bigint", ARM: "bigint", ACQUIRED: "date", "users": "bigint"}
 # One row per purchase, and one without a price for the rest of a user's day.
 FACTS = {**PURCHASES, **ASSIGNMENT, "ad_revenue": "double"}
 
@@ -64,39 +67,65 @@ def _assignment_so_far() -> list[Column]:
     return [F.max(name).alias(name) for name in ASSIGNMENT]
 
 
-def stream_srm_monitor(user_events: DataFrame, root: str, every: str | None = None) -> StreamJob:
+def _acquisition_moves(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """The acquisitions of the users with news, with ``sign`` -1 as they were and 1 as they are."""
+    columns = [DAY, USER, *ASSIGNMENT]
+    known = stored.select(columns).join(news.select(USER).distinct(), USER, "left_semi")
+    versions = union_all(
+        [
+            known.withColumn("sign", F.explode(F.lit([-1, 1]))),
+            news.select(columns).withColumn("sign", F.lit(1)),
+        ]
+    )
+    days = versions.groupBy("sign", DAY, USER).agg(*_assignment_so_far())
+    return installs_among(days).where(present(EXPERIMENT))
+
+
+def _balances(counts: DataFrame, moves: DataFrame) -> DataFrame:
+    """Stored counts of ``users`` after the signed moves, without those that have reached zero."""
+    key = counts.drop("users").columns
+    entries = union_all([counts, moves.select(*key, F.col("sign").alias("users"))])
+    return entries.groupBy(*key).agg(F.sum("users").alias("users")).where("users > 0")
+
+
+def stream_srm_monitor(
+    user_events: DataFrame, root: str, every: str | None = None, buckets: int = USER_BUCKETS
+) -> StreamJob:
     """Keep each arm's distinct users and the experiment's sample-ratio verdict current.
 
     A late event can move a user to another arm. So each batch takes its own users out of the counts
     as they stood, and puts them back in as they stand now.
     """
     spark = user_events.sparkSession
-    days = MergeTable(spark, f"{root}/user_days", {**USER_DAY, **ASSIGNMENT}, DAY)
+    days = MergeTable(spark, f"{root}/user_days", {**USER_DAY, **ASSIGNMENT}, buckets=buckets)
     sizes = MergeTable(spark, f"{root}/arm_sizes", ARM_SIZES)
 
     def apply_batch(signals: DataFrame, batch: int) -> None:
-        changes = checkpoint(signals.groupBy(DAY, USER).agg(*_assignment_so_far()))
-        days.merge(batch, changes, accumulate([DAY, USER], _assignment_so_far()))
-
-        def touched_counts(state: DataFrame) -> DataFrame:
-            members = cohort_members(installs_among(state))
-            return variant_counts(members.join(changes.select(USER), USER, "left_semi"))
-
-        taken_out = touched_counts(days.read_previous()).withColumn("users", -F.col("users"))
-        moves = union_all([sizes.read(), taken_out, touched_counts(days.read())])
-        balances = moves.groupBy(*VARIANT).agg(F.sum("users").alias("users"))
-        counts = checkpoint(balances.where("users > 0"))
-        sizes.replace(batch, counts.join(srm_test(counts).drop("users"), EXPERIMENT))
+        news = checkpoint(signals.groupBy(DAY, USER).agg(*_assignment_so_far()))
+        # The counts go first, while the stored days still show what they were made from.
+        if not sizes.has_merged(batch):
+            moves = _acquisition_moves(days.read(bucket=days.buckets_of(news)), news)
+            moves = moves.where(present(ARM)).select(*VARIANT, USER, "sign").distinct()
+            counts = checkpoint(_balances(sizes.read().select(*VARIANT, "users"), moves))
+            sizes.replace(batch, counts.join(srm_test(counts).drop("users"), EXPERIMENT))
+        days.merge(batch, news, accumulate([DAY, USER], _assignment_so_far()))
 
     query = start_stream(_assignment_signals(user_events), apply_batch, root, every)
     return StreamJob(query, sizes.read)
 
 
 def stream_member_revenue(
-    ad_events: DataFrame, members: DataFrame, root: str, every: str | None = None
+    ad_events: DataFrame,
+    members: DataFrame,
+    root: str,
+    every: str | None = None,
+    buckets: int = USER_BUCKETS,
 ) -> StreamJob:
-    """Keep the running ad revenue of stored cohort ``members`` current."""
-    table = MergeTable(ad_events.sparkSession, f"{root}/member_revenue", MEMBER_ADS, EXPERIMENT)
+    """Keep the running ad revenue of cohort ``members``, as they are when the stream starts."""
+    spark = ad_events.sparkSession
+    table = MergeTable(spark, f"{root}/member_revenue", MEMBER_ADS, buckets=buckets)
+    roster = MergeTable(spark, new_run_folder(spark, "members"), MEMBERS, buckets=buckets)
+    roster.merge(0, members.select(*MEMBER), DataFrame.unionByName)
     figures = [
         sum_or_zero("total_ad_revenue").alias("total_ad_revenue"),
         F.sum("impressions").alias("impressions"),
@@ -104,7 +133,9 @@ def stream_member_revenue(
     ]
 
     def apply_batch(events: DataFrame, batch: int) -> None:
-        earned = member_days(members.select(*MEMBER), daily_ad_revenue(events)).selectExpr(
+        days = daily_ad_revenue(events).select(DAY, USER, "revenue_sum", "ad_impression_count")
+        days = checkpoint(days)
+        earned = member_days(roster.read(bucket=roster.buckets_of(days)), days).selectExpr(
             *MEMBER,
             "revenue_sum AS total_ad_revenue",
             "ad_impression_count AS impressions",
@@ -116,17 +147,34 @@ def stream_member_revenue(
     return StreamJob(start_stream(ad_events, apply_batch, root, every), table.read)
 
 
-def stream_cohort_totals(events: Events, root: str, every: str | None = None) -> StreamJob:
-    """Keep cohort members and their revenue totals current from all three event streams."""
+def stream_cohort_totals(
+    events: Events, root: str, every: str | None = None, buckets: int = USER_BUCKETS
+) -> StreamJob:
+    """Keep cohort members and their revenue totals current from all three event streams.
+
+    A batch recomputes its own users. A small table of users per experiment, arm and day tells when
+    an experiment's end has moved, and only then are that experiment's other members recomputed.
+    """
     spark = events[ACQUISITIONS].sparkSession
-    facts = MergeTable(spark, f"{root}/facts", FACTS, DAY)
-    totals = MergeTable(spark, f"{root}/cohort_totals", REPORT_ROWS, EXPERIMENT)
+    enrollment = MergeTable(spark, f"{root}/enrollment", ENROLLMENT)
+    facts = MergeTable(spark, f"{root}/facts", FACTS, buckets=buckets)
+    totals = MergeTable(spark, f"{root}/cohort_totals", REPORT_ROWS, EXPERIMENT, buckets)
     figures = [*_assignment_so_far(), F.sum("ad_revenue").alias("ad_revenue")]
 
     def apply_batch(signals: DataFrame, batch: int) -> None:
+        if totals.has_merged(batch):
+            return
         news = checkpoint(signals.groupBy(*PURCHASE).agg(*figures))
+        touched = facts.buckets_of(news)
+        # The counts go first, while the stored facts still show what they were made from.
+        enrollment.merge(batch, _acquisition_moves(facts.read(bucket=touched), news), _balances)
         facts.merge(batch, news, accumulate(PURCHASE, figures))
-        changes = _member_changes(facts.read(), totals.read(), news.select(USER).distinct())
+
+        ends = checkpoint(experiment_ends(enrollment.read()))
+        earlier_ends = experiment_ends(enrollment.read_previous())
+        moved = [end[EXPERIMENT] for end in set(ends.collect()) ^ set(earlier_ends.collect())]
+        scope = {} if moved else {"bucket": touched}
+        changes = _member_changes(facts.read(**scope), totals.read(**scope), ends, news, moved)
         totals.merge(batch, checkpoint(changes), upsert(MEMBER))
 
     signals = union_all(
@@ -140,17 +188,20 @@ def stream_cohort_totals(events: Events, root: str, every: str | None = None) ->
     return StreamJob(query, totals.read)
 
 
-def _member_changes(facts: DataFrame, stored: DataFrame, touched_users: DataFrame) -> DataFrame:
-    """New totals for members who are new, have news or whose span moved, and who is ``deleted``."""
-    acquisitions = checkpoint(installs_among(facts).select(*MEMBER))
-    members = cohort_horizon(cohort_members(acquisitions), experiment_ends(acquisitions))
-    settled = stored.join(touched_users, USER, "left_anti")
-    stale = checkpoint(members.join(settled, members.columns, "left_anti"))
+def _member_changes(
+    facts: DataFrame, stored: DataFrame, ends: DataFrame, news: DataFrame, moved: list[int]
+) -> DataFrame:
+    """New totals for members with news or whose experiment's end moved, and who is ``deleted``."""
+    with_news = news.select(USER, F.lit(True).alias("_has_news")).distinct()
+
+    def affected(members: DataFrame) -> DataFrame:
+        marked = members.join(with_news, USER, "left")
+        return marked.where(F.col("_has_news") | F.col(EXPERIMENT).isin(moved)).drop("_has_news")
+
+    members = checkpoint(cohort_horizon(affected(cohort_members(installs_among(facts))), ends))
     revenue = facts.groupBy(USER, DAY).agg(
         F.sum("ad_revenue").alias("ad_revenue"), F.sum("price_usd").alias("iap_revenue")
     )
-    # When few members are stale, Spark moves this filter below the aggregation.
-    needed = revenue.join(broadcast_if_small(stale.select(USER), stored=True), USER, "left_semi")
-    fresh = member_totals(stale, needed).withColumn("deleted", F.lit(False))
-    gone = stored.join(members, MEMBER, "left_anti").withColumn("deleted", F.lit(True))
+    fresh = member_totals(members, revenue).withColumn("deleted", F.lit(False))
+    gone = affected(stored).join(members, MEMBER, "left_anti").withColumn("deleted", F.lit(True))
     return union_all([fresh, gone])

@@ -1,31 +1,34 @@
-"""The daily tables, built from event streams that come in order of arrival.
+"""The daily tables, built from event streams.
 
 A day closes ``lateness_days`` after it ends, and events that arrive later are dropped. Each row's
-own arrival time decides that, so results do not depend on where batches are cut. Open days are in
-the table too and are updated as they grow; the watermark frees the state of closed ones.
+own arrival time decides that, so results depend neither on where batches are cut nor on the order
+of the files. A watermark would drop timely rows whenever a backlog is read out of order.
+
+Executors hold no state. A batch is folded into the stored days that it has events for, and a day
+that has closed is never read again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, DAY, RECEIVED, USER
+from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, DAY, RECEIVED, USER, VARIANT
 from liftledger.functions.dates import utc_midnight
 from liftledger.functions.scalars import present
-from liftledger.operators.acquisitions import (
-    ATTRIBUTES,
-    acquisition_figures,
-    installs_among,
-    is_install,
+from liftledger.operators.acquisitions import ATTRIBUTES, installs_among, is_install, user_days
+from liftledger.operators.revenue import (
+    PURCHASE,
+    daily_ad_revenue,
+    merged_ad_figures,
+    priced_events,
 )
-from liftledger.operators.revenue import PURCHASE, ad_figures, priced_events
-from liftledger.scaling import union_all
-from liftledger.sources.merge_table import MergeTable, accumulate, upsert
-from liftledger.sources.schemas import DAILY, USER_DAY
+from liftledger.scaling import checkpoint, distinct_values, join_null_safe, union_all
+from liftledger.sources.merge_table import MergeTable, accumulate
+from liftledger.sources.schemas import DAILY, PURCHASES, USER_DAY
 from liftledger.streaming.jobs import StreamJob, start_stream
 
 LATENESS_DAYS = 3
@@ -33,62 +36,36 @@ DAILY_SPEND = {**USER_DAY, "purchases": "bigint", "total_usd_revenue": "double"}
 DAY_ZERO = {**USER_DAY, "installs": "bigint", "purchases": "bigint", "iap_revenue": "double"}
 
 
-def _on_open_days(events: DataFrame, lateness_days: int) -> DataFrame:
-    """The events that arrive before their day closes, with a watermark on the day's start."""
-    open_for = f"{lateness_days + 1} days"
-    in_time = events.where(F.col(RECEIVED) < utc_midnight(F.date_add(DAY, lateness_days + 1)))
-    kept = in_time.withColumn("_day_start", utc_midnight(DAY)).withWatermark("_day_start", open_for)
-    # Spark follows the lowest watermark. This branch adds no rows, but holds the watermark back to
-    # the arrival clock, so that an event dated in the future cannot close days early.
-    clock = events.select(F.col(RECEIVED).alias("_day_start")).withWatermark("_day_start", open_for)
-    return union_all([kept, clock.where("_day_start IS NULL")])
-
-
-def _aggregate(open_days: DataFrame, key: Sequence[str], figures: Sequence[Column]) -> DataFrame:
-    return open_days.groupBy(*key, "_day_start").agg(*figures).drop("_day_start")
-
-
-def _first_sightings(open_days: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct ``key`` once, in the batch that first has it.
+def stream_daily_acquisitions(
+    user_events: DataFrame, root: str, lateness_days: int = LATENESS_DAYS, every: str | None = None
+) -> StreamJob:
+    """Keep the daily acquisitions current.
 
-    Unlike ``dropDuplicates`` an aggregation merges copies before the shuffle, so a flood of them
-    does not land on one task. In a stream ``current_timestamp`` is fixed per batch, also on replay.
+    An assignment may arrive before its install, so the table also holds the days of users who have
+    not ``installed``.
     """
-    stamped = open_days.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    return _aggregate(stamped, key, [is_new]).where("_is_new").drop("_is_new")
-
-
-def _upsert_days(rows: DataFrame, dataset: str, root: str, every: str | None) -> StreamJob:
-    day_column = next(iter(DAILY[dataset]))
-    table = MergeTable(rows.sparkSession, f"{root}/{dataset}", DAILY[dataset], day_column)
-
-    def apply_batch(changed: DataFrame, batch: int) -> None:
-        table.merge(batch, changed, upsert([day_column, USER]))
-
-    return StreamJob(start_stream(rows, apply_batch, root, every, "update"), table.read)
+    schema = {**DAILY[ACQUISITIONS], "installed": "boolean"}
+    table = MergeTable(user_events.sparkSession, f"{root}/{ACQUISITIONS}", schema, ACQUIRED)
+    figures = [
+        *[F.max(name).alias(name) for name in ("installed", *VARIANT)],
+        *[F.min(name).alias(name) for name in ATTRIBUTES],
+    ]
 
+    def roll_up(events: DataFrame) -> DataFrame:
+        return user_days(events, ATTRIBUTES).withColumnRenamed(DAY, ACQUIRED)
 
-def stream_daily_acquisitions(
-    user_events: DataFrame, root: str, lateness_days: int = LATENESS_DAYS, every: str | None = None
-) -> StreamJob:
-    """Keep the daily acquisitions current. An assignment may arrive before or after its install."""
-    identified = _on_open_days(user_events.where(present(USER)), lateness_days)
-    days = _aggregate(identified, [USER, DAY], acquisition_figures(ATTRIBUTES))
-    return _upsert_days(installs_among(days), ACQUISITIONS, root, every)
+    query = _fold_days(_in_time(user_events, lateness_days), roll_up, figures, table, root, every)
+    return StreamJob(query, lambda: installs_among(table.read()))
 
 
 def stream_daily_ad_revenue(
     ad_events: DataFrame, root: str, lateness_days: int = LATENESS_DAYS, every: str | None = None
 ) -> StreamJob:
     """Keep the daily ad table current."""
-    days = _aggregate(_on_open_days(ad_events, lateness_days), [USER, DAY], ad_figures())
-    return _upsert_days(days, AD, root, every)
-
-
-def _add_to_days(table: MergeTable, amounts: DataFrame, batch: int) -> None:
-    sums = [F.sum(name).alias(name) for name in amounts.drop(DAY, USER).columns]
-    table.merge(batch, amounts, accumulate([DAY, USER], sums))
+    table = MergeTable(ad_events.sparkSession, f"{root}/{AD}", DAILY[AD], DAY)
+    events = _in_time(ad_events, lateness_days)
+    query = _fold_days(events, daily_ad_revenue, merged_ad_figures(), table, root, every)
+    return StreamJob(query, table.read)
 
 
 def stream_daily_iap_revenue(
@@ -99,11 +76,9 @@ def stream_daily_iap_revenue(
 ) -> StreamJob:
     """Keep purchases and spend per user and day current, counting each purchase once."""
     table = MergeTable(currency_events.sparkSession, f"{root}/iap", DAILY_SPEND, DAY)
-    priced = _on_open_days(priced_events(currency_events), lateness_days)
-    purchases = _first_sightings(priced, PURCHASE)
-    amounts = purchases.selectExpr(DAY, USER, "1L AS purchases", "price_usd AS total_usd_revenue")
-    query = start_stream(amounts, partial(_add_to_days, table), root, every, "update")
-    return StreamJob(query, table.read)
+    priced = _in_time(priced_events(currency_events), lateness_days)
+    amounts = ["1L AS purchases", "price_usd AS total_usd_revenue"]
+    return StreamJob(_count_once(priced, amounts, table, root, every), table.read)
 
 
 def stream_day_zero_revenue(
@@ -120,21 +95,56 @@ def stream_day_zero_revenue(
     """
     table = MergeTable(user_events.sparkSession, f"{root}/day_zero", DAY_ZERO, DAY)
     installs = user_events.where(is_install()).select(DAY, USER, RECEIVED)
-    both = union_all(
-        _on_open_days(events.where(present(USER)), lateness_days)
-        for events in (installs, priced_events(currency_events))
-    )
-    amounts = _first_sightings(both, PURCHASE).selectExpr(
-        DAY,
-        USER,
+    both = union_all([installs, priced_events(currency_events)]).where(present(USER))
+    amounts = [
         "bigint(price_usd IS NULL) AS installs",
         "bigint(price_usd IS NOT NULL) AS purchases",
         "price_usd AS iap_revenue",
-    )
+    ]
 
     def paying_installs() -> DataFrame:
         matched = table.read().where("installs > 0 AND purchases > 0")
         return matched.drop("installs").withColumnRenamed(DAY, ACQUIRED)
 
-    query = start_stream(amounts, partial(_add_to_days, table), root, every, "update")
+    query = _count_once(_in_time(both, lateness_days), amounts, table, root, every)
     return StreamJob(query, paying_installs)
+
+
+def _in_time(events: DataFrame, lateness_days: int) -> DataFrame:
+    return events.where(F.col(RECEIVED) < utc_midnight(F.date_add(DAY, lateness_days + 1)))
+
+
+def _fold_days(
+    events: DataFrame,
+    roll_up: Callable[[DataFrame], DataFrame],
+    figures: Sequence[Column],
+    table: MergeTable,
+    root: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Roll each batch up to days of users, and merge those with the stored ones by ``figures``."""
+    key = [next(iter(table.schema)), USER]
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        table.merge(batch, checkpoint(roll_up(rows)), accumulate(key, figures))
+
+    return start_stream(events, apply_batch, root, every)
+
+
+def _count_once(
+    events: DataFrame, amounts: Sequence[str], table: MergeTable, root: str, every: str | None
+) -> StreamingQuery:
+    """Add the ``amounts`` of each distinct purchase to its user's day when it is first seen."""
+    seen = MergeTable(events.sparkSession, f"{root}/seen", PURCHASES, DAY)
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        distinct = checkpoint(rows.select(*PURCHASE).distinct())
+        earlier = seen.read(event_date=distinct_values(distinct, DAY))
+        new = checkpoint(join_null_safe(distinct, earlier, PURCHASE, "left_anti"))
+        added = new.selectExpr(DAY, USER, *amounts)
+        sums = [F.sum(name).alias(name) for name in added.drop(DAY, USER).columns]
+        # In this order, a batch that stops in between finds the same purchases new on its replay.
+        table.merge(batch, added, accumulate([DAY, USER], sums))
+        seen.merge(batch, new, DataFrame.unionByName)
+
+    return start_stream(events, apply_batch, root, every)

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from liftledger.queries import streams_sql
+from liftledger.queries import streams, streams_sql
 from liftledger.queries.inputs import Inputs
 from liftledger.session import session_setting
 from liftledger.sources.csv_folder import CsvFolder
@@ -13,7 +14,17 @@ from liftledger.sources.schemas import EVENT_TABLES
 from liftledger.sources.tables import stream_table
 from liftledger.streaming import cohorts, daily, revenue_files, scorecard
 from tests.awkward_tables import awkward_tables
-from tests.builders import ad, day, install, moment, purchase, stopping_at_commit, visit, write_rows
+from tests.builders import (
+    ad,
+    day,
+    files_below,
+    install,
+    moment,
+    purchase,
+    stopping_at_commit,
+    visit,
+    write_rows,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 
 DELIVERIES = 3
@@ -129,21 +140,64 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(feed, awkward_
     assert_matches_sql(start(feed).result(), sql, awkward_dir)
 
 
-def test_closed_days_leave_the_state_and_a_future_date_closes_none(feed):
-    def run(*events):
-        feed.deliver(ad_events=list(events))
-        job = daily.stream_daily_ad_revenue(feed["ad_events"], feed.root)
-        return job.result(), job.query.lastProgress.stateOperators[0].numRowsTotal
-
+@pytest.fixture(scope="module")
+def split_by_day(tmp_path_factory, awkward_dir):
+    folder = tmp_path_factory.mktemp("split")
+    for name in EVENT_TABLES.values():
+        events = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        pq.write_to_dataset(events, folder / f"{name}.parquet", partition_cols=["event_date"])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_daily_acquisitions",
+        "stream_daily_ad_revenue",
+        "stream_daily_iap_revenue",
+        "stream_day_zero_revenue",
+        "stream_srm_monitor",
+        "stream_member_revenue",
+        "stream_cohort_totals",
+    ],
+)
+def test_event_tables_may_be_split_by_day(spark, split_by_day, awkward_dir, name):
+    result = getattr(streams, name)(spark, split_by_day)
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward_dir)
+
+
+def test_a_backlog_out_of_order_loses_no_timely_row_and_leaves_no_state(feed):
     closing = moment(day(5), 0)
-    run(ad(1, "ann", 1.0), ad(300, "ann", 2.0, received_at=moment(day(1))))
-    run(ad(2, "ann", 4.0))
     just_in_time = ad(1, "ann", 8.0, received_at=closing - timedelta(microseconds=1))
-    run(just_in_time, ad(1, "ann", 16.0, received_at=closing), ad(20, "ann", 32.0))
-    result, state_rows = run(ad(20, "ann", 64.0))
-    expected = [(day(1), 9.0), (day(2), 4.0), (day(20), 96.0), (day(300), 2.0)]
-    assert_rows(result.select("event_date", "revenue_sum"), expected)
-    assert state_rows == 2
+    feed.deliver(ad_events=[ad(40, "ann", 32.0), ad(300, "ann", 2.0, received_at=moment(day(1)))])
+    feed.deliver(ad_events=[ad(20, "ann", 4.0), ad(1, "ann", 16.0, received_at=closing)])
+    feed.deliver(ad_events=[just_in_time])
+    feed.deliver(ad_events=[ad(1, "ann", 1.0)])
+    events = stream_table(feed.spark, f"{feed.folder}/ad_events", "ad_events", files_per_batch=1)
+    job = daily.stream_daily_ad_revenue(events, feed.root)
+    expected = [(day(1), 9.0), (day(20), 4.0), (day(40), 32.0), (day(300), 2.0)]
+    assert_rows(job.result().select("event_date", "revenue_sum"), expected)
+    assert [batch.stateOperators for batch in job.query.recentProgress] == [[]] * 4
+
+
+@pytest.mark.parametrize("result_table", ["arm_sizes", "member_revenue", "cohort_totals"])
+def test_one_event_reads_and_rewrites_one_bucket(feed, result_table):
+    start, _ = STREAMS[result_table]
+    feed.deliver(**awkward_tables())
+    start(feed).result()
+    member = feed.fixed.members().where("experiment_number = 9").first()
+    bucket = feed.spark.sql(f"SELECT pmod(xxhash64('{member.user_pseudo_id}'), 16)").first()[0]
+    # The other buckets are spoilt on purpose, so that reading them would fail.
+    for path in feed.folder.glob("job/**/bucket=*/*.parquet"):
+        if path.parent.name != f"bucket={bucket}":
+            path.write_bytes(b"spoilt")
+    before = files_below(feed.root)
+
+    who = {"event_date": member.acquisition_date, "user_pseudo_id": member.user_pseudo_id}
+    feed.deliver(user_events=[install(1, None) | who], ad_events=[ad(1, None, 1.0) | who])
+    start(feed).query.awaitTermination()
+    written = {path.parent.name for path, _ in files_below(feed.root).items() - before.items()}
+    assert {name for name in written if name.startswith("bucket=")} == {f"bucket={bucket}"}
 
 
 def test_late_assignments_move_members_and_experiment_ends(feed):
@@ -160,10 +214,8 @@ def test_late_assignments_move_members_and_experiment_ends(feed):
 
 
 def test_a_stream_with_an_interval_keeps_taking_in_files(feed):
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     feed.deliver(currency_events=[purchase(1, "ann", 2.0)])
-    with session_setting(feed.spark, "spark.sql.streaming.stateStore.providerClass", provider):
-        job = daily.stream_daily_iap_revenue(feed["currency_events"], feed.root, every="1 second")
+    job = daily.stream_daily_iap_revenue(feed["currency_events"], feed.root, every="1 second")
     try:
         job.query.processAllAvailable()
         feed.deliver(currency_events=[purchase(1, "ann", 2.0), purchase(1, "ann", 3.0)])
