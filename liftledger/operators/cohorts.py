@@ -22,7 +22,7 @@ from liftledger.columns import (
     USER,
 )
 from liftledger.functions.scalars import present, sum_or_zero
-from liftledger.scaling import broadcast_if_small, union_all
+from liftledger.scaling import broadcast_if_small, repeat_rows, union_all
 
 
 def cohort_horizon(members: DataFrame, srm: DataFrame) -> DataFrame:
@@ -70,13 +70,19 @@ def member_totals(members: DataFrame, revenue: DataFrame) -> DataFrame:
     return member_days(members, revenue, "left").groupBy(*members.columns).agg(*_totals())
 
 
+def count_copies(members: DataFrame) -> DataFrame:
+    """Each distinct member with its number of ``copies``, as imported lines may repeat."""
+    return members.groupBy(*members.columns).agg(F.count("*").alias("copies"))
+
+
 def cohort_revenue_totals(members: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add new ledger rows to the totals that the members already have."""
-    earlier = members.selectExpr(
-        *MEMBER, "last_day", "total_ad_revenue AS ad_revenue", "total_iap_revenue AS iap_revenue"
+    """Add new ledger rows to the totals of ``count_copies``; each copy gets its own row back."""
+    earlier = members.withColumnsRenamed(
+        {"total_ad_revenue": "ad_revenue", "total_iap_revenue": "iap_revenue"}
     )
     rows = union_all([earlier, ledger.select(*MEMBER, "ad_revenue", "iap_revenue")])
-    return rows.groupBy(*MEMBER).agg(F.max("last_day").alias("last_day"), *_totals())
+    kept = [F.max(name).alias(name) for name in ("last_day", "copies")]
+    return repeat_rows(rows.groupBy(*MEMBER).agg(*kept, *_totals()), "copies")
 
 
 def member_histories(members: DataFrame, revenue: DataFrame) -> DataFrame:

@@ -1,22 +1,24 @@
-"""Publishing the sample-ratio report, creating cohorts and adding revenue to them."""
+"""Publishing the sample-ratio report, and creating, extending and repairing cohorts."""
 
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, COHORT, EXPERIMENT, IAP
-from liftledger.functions.dates import Day, date_range, day_bounds
+from liftledger.functions.dates import Day, date_range, day_bounds, on_days, parse_day
 from liftledger.operators.acquisitions import cohort_members
-from liftledger.operators.cohorts import cohort_revenue_ledger, cohort_revenue_totals
+from liftledger.operators.cohorts import cohort_revenue_ledger, cohort_revenue_totals, count_copies
 from liftledger.operators.coverage import complete_through
 from liftledger.operators.enrollment import srm_report
 from liftledger.operators.revenue import daily_revenue
-from liftledger.scaling import checkpoint
+from liftledger.scaling import checkpoint, union_all
 from liftledger.sources.srm_csv import write_srm_report
-from liftledger.sources.store import CohortState, Store
+from liftledger.sources.store import CohortState, Repair, Store
 from liftledger.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
@@ -39,20 +41,9 @@ def publish_srm_report(
 
 def generate_cohorts(store: Store, start: Day, end: Day | None = None) -> list[CohortState]:
     """Store the cohorts of a date range that do not exist yet, and return them."""
-    days = date_range(start, end)
-    acquisitions = store.daily[ACQUISITIONS]
-    missing = sorted(set(days) - set(acquisitions.loaded_days()))
-    if len(missing) == len(days):
-        raise FileNotFoundError(f"no acquisitions are loaded from {days[0]} through {days[-1]}")
-    if missing:
-        log.warning("Acquisitions are not loaded for %s", ", ".join(map(str, missing)))
-
-    members = cohort_members(acquisitions.read(days[0], days[-1]))
-    found = {tuple(cohort) for cohort in members.select(*COHORT).distinct().collect()}
-    existing = {(state.experiment, state.acquired) for state in store.cohorts.states()}
-    new = [CohortState(*cohort) for cohort in sorted(found - existing)]
+    new = _new_cohorts(store, start, end)
     if new:
-        store.cohorts.add(members, new)
+        store.cohorts.add(_members(store, [state.acquired for state in new]), new)
     log.info("Created %d cohorts", len(new))
     return new
 
@@ -65,31 +56,124 @@ def enrich_cohorts(
     Each cohort resumes after its stored last day. Only the new days are read, and only the cohorts
     that gain some are written. New ledger rows carry the ``run_number``, by default the next one.
     """
-    gains = _gains(store, start, end)
-    gained = [CohortState(g[EXPERIMENT], g[ACQUIRED], g.last_day, g.slot) for g in gains]
-    if gained:
-        first = min(gain[ACQUIRED] + timedelta(gain.first_day) for gain in gains)
-        last = max(gain[ACQUIRED] + timedelta(gain.last_day) for gain in gains)
-        revenue = daily_revenue(*[store.daily[name].read(first, last) for name in (AD, IAP)])
-        spans = local_frame(store.spark, gains, _GAIN, broadcast=True)
-        members = checkpoint(store.cohorts.read(gained).drop("last_day").join(spans, COHORT))
-        ledger = checkpoint(cohort_revenue_ledger(members, revenue))
-        store.cohorts.extend(cohort_revenue_totals(members, ledger), ledger, gained, run_number)
-    log.info("Added revenue to %d cohorts", len(gained))
-    return gained
-
-
-def _gains(store: Store, start: Day, end: Day | None) -> list[Row]:
-    """One row per cohort of the range that can gain days, with the first and last day to add."""
     first, last = day_bounds(start, end)
-    resumes = [
-        (state.experiment, state.acquired, state.slot, state.last_day + 1)
-        for state in store.cohorts.states()
-        if first <= state.acquired <= last
-    ]
-    cohorts = local_frame(store.spark, resumes, _RESUME)
-    reachable = complete_through(cohorts, store.srm_report(), store.coverage())
-    limits = reachable.select(*_GAIN).collect()
-    for experiment in sorted({row[EXPERIMENT] for row in limits if row.max_days is None}):
+    chosen = [state for state in store.cohorts.states() if first <= state.acquired <= last]
+    gains = [span for span in _spans(store, chosen) if span.last_day >= span.first_day]
+    if gains:
+        _add_revenue(store, gains, [], run_number)
+    log.info("Added revenue to %d cohorts", len(gains))
+    return [_reached(span) for span in gains]
+
+
+def update_cohorts(store: Store, start: Day, end: Day | None = None) -> None:
+    """Create the cohorts of a date range and add revenue to all, writing each cohort just once."""
+    new = _new_cohorts(store, start, end)
+    unstored = {state.cohort for state in new}
+    gains, fresh = [], []
+    for span in _spans(store, [*store.cohorts.states(), *new]):
+        if _reached(span).cohort in unstored:
+            fresh.append(span)
+        elif span.last_day >= span.first_day:
+            gains.append(span)
+    if gains or fresh:
+        _add_revenue(store, gains, fresh)
+    log.info("Created %d cohorts and added revenue to %d others", len(fresh), len(gains))
+
+
+def repair_cohorts(store: Store) -> list[tuple[int, date]]:
+    """Rebuild the cohorts that reloaded days have made wrong, and return which those were.
+
+    A cohort is wrong if its day's acquisitions were replaced, if the revenue of a day that it
+    covers was, or if its experiment's end has moved. The daily tables count their replacements and
+    the cohorts note the counts they have caught up on, so a repair is neither lost nor repeated.
+    """
+    revisions = {dataset: table.revisions() for dataset, table in store.daily.items()}
+    repaired = store.cohorts.revisions()
+    reloaded = {
+        dataset: {parse_day(day) for day, _ in counts.items() - repaired.get(dataset, {}).items()}
+        for dataset, counts in revisions.items()
+    }
+    if not any(reloaded.values()):
+        return []
+    if any(table.interrupted_days() for table in store.daily.values()):
+        log.warning("Cohorts are not repaired until the reload that was stopped has been finished")
+        return []
+    publish_srm_report(store.daily[ACQUISITIONS].read(), store.srm_path)
+
+    stored = {state.cohort: state for state in store.cohorts.states()}
+    regrouped = {cohort for cohort in stored if cohort[1] in reloaded[ACQUISITIONS]}
+    current = (set(stored) - regrouped) | _cohorts_of(_members(store, reloaded[ACQUISITIONS]))
+    afresh = [stored.get(cohort, CohortState(*cohort))._replace(last_day=-1) for cohort in current]
+
+    def is_wrong(state: CohortState) -> bool:
+        ages = [(day - state.acquired).days for day in reloaded[AD] | reloaded[IAP]]
+        changed = state.cohort in regrouped or stored.get(state.cohort) != state
+        return changed or any(0 <= age <= state.last_day for age in ages)
+
+    wrong = [span for span in _spans(store, afresh) if is_wrong(_reached(span))]
+    voided = regrouped | {_reached(span).cohort for span in wrong}
+    _add_revenue(store, [], wrong, repair=Repair(voided, revisions))
+    log.info("Repaired %d cohorts", len(voided))
+    return sorted(voided)
+
+
+def _members(store: Store, days: Iterable[date]) -> DataFrame:
+    days = set(days)
+    first, last = min(days, default=date.max), max(days, default=date.min)
+    loaded = store.daily[ACQUISITIONS].read(first, last)
+    return cohort_members(loaded.where(on_days(ACQUIRED, days)))
+
+
+def _cohorts_of(members: DataFrame) -> set[tuple[int, date]]:
+    return {tuple(cohort) for cohort in members.select(*COHORT).distinct().collect()}
+
+
+def _new_cohorts(store: Store, start: Day, end: Day | None) -> list[CohortState]:
+    days = date_range(start, end)
+    missing = sorted(set(days) - set(store.daily[ACQUISITIONS].loaded_days()))
+    if len(missing) == len(days):
+        raise FileNotFoundError(f"no acquisitions are loaded from {days[0]} through {days[-1]}")
+    if missing:
+        log.warning("Acquisitions are not loaded for %s", ", ".join(map(str, missing)))
+    existing = {state.cohort for state in store.cohorts.states()}
+    new = _cohorts_of(_members(store, days)) - existing
+    return [CohortState(*cohort) for cohort in sorted(new)]
+
+
+def _spans(store: Store, cohorts: Sequence[CohortState]) -> list[Row]:
+    """Per cohort the ``first_day`` that it lacks, and the ``last_day`` that it can reach."""
+    resumes = [(*state.cohort, state.slot, state.last_day + 1) for state in cohorts]
+    frame = local_frame(store.spark, resumes, _RESUME)
+    spans = complete_through(frame, store.srm_report(), store.coverage()).select(*_GAIN).collect()
+    for experiment in sorted({span[EXPERIMENT] for span in spans if span.max_days is None}):
         log.warning("Experiment %d has no sample-ratio row, so it gets no revenue", experiment)
-    return [row for row in limits if row.last_day >= row.first_day]
+    return spans
+
+
+def _reached(span: Row) -> CohortState:
+    return CohortState(span[EXPERIMENT], span[ACQUIRED], span.last_day, span.slot)
+
+
+def _add_revenue(
+    store: Store,
+    resumed: Sequence[Row],
+    fresh: Sequence[Row],
+    run_number: int | None = None,
+    repair: Repair | None = None,
+) -> None:
+    """Store one run: ``resumed`` spans add to stored totals, and ``fresh`` ones start from zero."""
+    spans = [*resumed, *fresh]
+    first = min((span[ACQUIRED] + timedelta(span.first_day) for span in spans), default=date.max)
+    last = max((span[ACQUIRED] + timedelta(span.last_day) for span in spans), default=date.min)
+    revenue = daily_revenue(*[store.daily[name].read(first, last) for name in (AD, IAP)])
+
+    def within(members: DataFrame, chosen: Sequence[Row]) -> DataFrame:
+        return members.join(local_frame(store.spark, chosen, _GAIN, broadcast=True), COHORT)
+
+    stored = store.cohorts.read(map(_reached, resumed)).drop("last_day")
+    acquired = _members(store, [span[ACQUIRED] for span in fresh])
+    members = union_all([within(stored, resumed), within(acquired, fresh)])
+    members = checkpoint(count_copies(members))
+    ledger = cohort_revenue_ledger(members, revenue)
+    totals_of = partial(cohort_revenue_totals, members)
+    store.cohorts.extend(ledger, totals_of, [*map(_reached, spans)], run_number, repair)

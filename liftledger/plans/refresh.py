@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from liftledger.columns import ACQUISITIONS, DATASETS, REVENUE_DATASETS
 from liftledger.functions.dates import Day, day_bounds, utc_month
 from liftledger.operators.coverage import Events
-from liftledger.plans.cohort_jobs import enrich_cohorts, generate_cohorts, publish_srm_report
-from liftledger.plans.daily_loads import load_as_recorded, load_daily
+from liftledger.plans.cohort_jobs import publish_srm_report, repair_cohorts, update_cohorts
+from liftledger.plans.daily_loads import load_as_recorded, load_daily, reload_late_days
 from liftledger.scaling import distinct_values
 from liftledger.session import side_by_side
 from liftledger.sources.store import Store
@@ -43,14 +43,25 @@ def refresh_tables(
     """Bring every stored table up to date for the days from ``start`` through ``end``.
 
     Acquisitions load from ``history_start``, by default ``start``, because the sample-ratio report
-    needs an experiment's whole enrollment. Older cohorts gain the new days too.
+    needs an experiment's whole enrollment. Older cohorts gain the new days too, and are repaired if
+    days behind them have been reloaded.
     """
     first, last = day_bounds(start, end)
     history_first, _ = day_bounds(history_start or first, first)
     refresh_enrollment(store, events[ACQUISITIONS], history_first, last)
     load_revenue(store, events, first, last)
-    generate_cohorts(store, first, last)
-    enrich_cohorts(store, min(store.daily[ACQUISITIONS].loaded_days()), last)
+    repair_cohorts(store)
+    update_cohorts(store, first, last)
+
+
+def absorb_late_events(store: Store, events: Events) -> None:
+    """Reload the days that got events after their load, and repair the cohorts built on them."""
+
+    def reload(dataset: str) -> None:
+        reload_late_days(store, dataset, events[dataset])
+
+    side_by_side(store.spark, reload, events)
+    repair_cohorts(store)
 
 
 def refresh_as_recorded(store: Store, events: Events, coverage: DataFrame) -> None:
@@ -62,8 +73,7 @@ def refresh_as_recorded(store: Store, events: Events, coverage: DataFrame) -> No
     side_by_side(store.spark, load, DATASETS)
     publish_srm_report(store.daily[ACQUISITIONS].read(), store.srm_path)
     if days := store.daily[ACQUISITIONS].loaded_days():
-        generate_cohorts(store, min(days), max(days))
-        enrich_cohorts(store, min(days), max(days))
+        update_cohorts(store, min(days), max(days))
 
 
 def replay_refreshes(store: Store, events: Events, coverage: DataFrame) -> None:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUISITIONS, COHORT, RECEIVED, REVENUE_DATASETS
+from liftledger.columns import ACQUISITIONS, COHORT, RECEIVED, REVENUE_DATASETS, USER
 from liftledger.functions.dates import Day, parse_day, utc_midnight
 from liftledger.operators import cohorts, coverage
 from liftledger.operators.acquisitions import cohort_members
@@ -15,6 +15,7 @@ from liftledger.operators.enrollment import experiment_ends
 from liftledger.operators.revenue import event_amounts
 from liftledger.plans import cohort_jobs, daily_loads, exports, refresh
 from liftledger.queries.inputs import Inputs
+from liftledger.scaling import checkpoint
 from liftledger.session import new_run_folder, side_by_side
 from liftledger.sources.partitions import store_and_read
 
@@ -38,6 +39,17 @@ def refresh_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.cohorts.read().drop("total_revenue")
 
 
+def rebuild_cohorts_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member totals once late events are absorbed, beside the revenue they had without them."""
+    inputs, member = Inputs(spark, data_dir), [*COHORT, USER]
+    store = inputs.new_store()
+    refresh.refresh_as_recorded(store, inputs.events(), inputs["loaded_days"])
+    first_build = store.cohorts.read().selectExpr(*member, "total_revenue AS previous_revenue")
+    first_build = checkpoint(first_build)
+    refresh.absorb_late_events(store, inputs.events())
+    return store.cohorts.read().drop("total_revenue").join(first_build, member, "left")
+
+
 def generate_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a cohort per experiment and install day; a second run leaves them as they are."""
     inputs = Inputs(spark, data_dir)

@@ -51,6 +51,19 @@ _AS_LOADED = [
 REFRESH_AS_LOADED = f"""{event_tables(*_AS_LOADED)}, {_STATUS}
     SELECT {_TOTALS} FROM {totals_of("covered")}"""
 
+_ON_LOADED_DAYS = [
+    f"event_date IN (SELECT event_date FROM loaded_days WHERE dataset = '{dataset}')"
+    for dataset in ("acquisitions", "ad", "iap")
+]
+
+REBUILD_COHORTS_AFTER_RELOAD = f"""
+    SELECT {_TOTALS}, previous_revenue
+    FROM ({event_tables(*_ON_LOADED_DAYS)}, {_STATUS} FROM {totals_of("covered")})
+    LEFT JOIN (SELECT experiment_number, acquisition_date, user_pseudo_id,
+                      total_ad_revenue + total_iap_revenue AS previous_revenue
+               FROM ({REFRESH_AS_LOADED}))
+    USING (experiment_number, acquisition_date, user_pseudo_id)"""
+
 _LEDGER = """
     SELECT experiment_number, acquisition_date, user_pseudo_id,
            (event_date - acquisition_date)::INTEGER AS age_day, experiment_group,

@@ -3,7 +3,7 @@
     daily/<dataset>/<date>          a day's rollup; final once recorded
     srm_report                      the sample-ratio report, as CSV
     cohorts/<slot>/<cohort>         members with their revenue totals
-    ledger/<run>/<cohort>           revenue per member and day of age
+    ledger/<run>/<experiment>       revenue per member and day of age
 
 Only lists of days and cohorts pass through this process; rows stay in Spark. One job at a time may
 write to a store.
@@ -11,10 +11,9 @@ write to a store.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from enum import StrEnum
-from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from liftledger.columns import ACQUIRED, COHORT, DATASETS, EXPERIMENT
 from liftledger.functions.dates import on_days
 from liftledger.scaling import checkpoint, distinct_values
-from liftledger.session import side_by_side
 from liftledger.sources import schemas
 from liftledger.sources.files import Journal, child_names
 from liftledger.sources.partitions import read_partitions, write_partitions
@@ -58,11 +56,19 @@ class DailyTable:
         """The days whose replacement was stopped. They count as missing until loaded again."""
         return self._days(DayStatus.REPLACING)
 
+    def revisions(self) -> dict[str, int]:
+        """For each day that was ever replaced, as text, a number that rises when it is again."""
+        notes = self._journal.read().items()
+        return {day: revision[0] for day, (_, _, *revision) in notes if revision}
+
     def record(self, loads: Mapping[date, datetime], status: DayStatus = DayStatus.LOADED) -> None:
         """Note the status of days. Only ``LOADED`` makes their rows visible."""
         if loads:
-            notes = {day.isoformat(): [status, at.isoformat()] for day, at in loads.items()}
-            self._journal.commit(self._journal.read() | notes)
+            notes, revisions = self._journal.read(), self.revisions()
+            for day, at in loads.items():
+                revision = [revisions.get(str(day), 0) + 1] if str(day) in notes else []
+                notes[str(day)] = [status, at.isoformat(), *revision]
+            self._journal.commit(notes)
 
     def write(
         self, rows: DataFrame, loads: Mapping[date, datetime], order: Sequence[Column] = ()
@@ -87,7 +93,7 @@ class DailyTable:
     def _days(self, *statuses: DayStatus) -> dict[date, datetime]:
         return {
             date.fromisoformat(day): datetime.fromisoformat(at)
-            for day, (status, at) in self._journal.read().items()
+            for day, (status, at, *_) in self._journal.read().items()
             if status in statuses
         }
 
@@ -104,17 +110,31 @@ class CohortState(NamedTuple):
     last_day: int = -1
     slot: int = 0
 
+    @property
+    def cohort(self) -> tuple[int, date]:
+        """The experiment and the day, which name the cohort."""
+        return self.experiment, self.acquired
+
+
+class Repair(NamedTuple):
+    """The cohorts whose stored rows a run voids, and the revisions that it catches up on."""
+
+    voided: Collection[tuple[int, date]]
+    revisions: dict[str, dict[str, int]]
+
 
 class CohortTable:
     """Cohort members with their totals, and the ledger behind the totals.
 
     A cohort alternates between two slots. New totals go to the spare one and count only once the
     journal names it, so a stop while writing loses nothing. Each run adds its own folder to the
-    ledger, which likewise counts only once the journal lists the run.
+    ledger, which likewise counts only once the journal lists the run. When a cohort is rebuilt, the
+    journal voids its rows in all earlier runs.
     """
 
     LEDGER = {**schemas.LEDGER, "run_number": "int"}
     _STATE = {EXPERIMENT: "bigint", ACQUIRED: "date", "last_day": "int", "slot": "int"}
+    _REBUILT = {EXPERIMENT: "bigint", ACQUIRED: "date", "first_run": "int"}
 
     def __init__(self, spark: SparkSession, path: str, ledger_path: str) -> None:
         self.spark, self.path, self.ledger_path = spark, path, ledger_path
@@ -131,6 +151,10 @@ class CohortTable:
         """The numbers of the runs that added revenue, in order."""
         return self._journal.read().get("runs", [])
 
+    def revisions(self) -> dict[str, dict[str, int]]:
+        """Per daily table, the ``revisions`` that the cohorts were last repaired for."""
+        return self._journal.read().get("revisions", {})
+
     def read(self, cohorts: Iterable[CohortState] | None = None) -> DataFrame:
         """The members and totals of the given cohorts, by default of all."""
         folders = [
@@ -140,47 +164,62 @@ class CohortTable:
         return read_partitions(self.spark, self.path, schemas.COHORTS, folders)
 
     def read_ledger(self) -> DataFrame:
-        """Revenue per member and day of age, with the ``run_number`` that stored it."""
+        """Revenue per distinct member and day of age, with the ``run_number`` that stored it."""
         folders = [f"run_number={run}" for run in self.runs()]
-        return read_partitions(self.spark, self.ledger_path, self.LEDGER, folders)
+        ledger = read_partitions(self.spark, self.ledger_path, self.LEDGER, folders)
+        if rebuilt := [(*cohort, run) for cohort, run in self._rebuilt().items()]:
+            first_runs = local_frame(self.spark, rebuilt, self._REBUILT, broadcast=True)
+            ledger = ledger.join(first_runs, COHORT, "left")
+            ledger = ledger.where("first_run IS NULL OR run_number >= first_run")
+        return ledger.select(*self.LEDGER)
 
     def add(self, members: DataFrame, cohorts: Sequence[CohortState]) -> None:
         """Store the members of the given new cohorts, as yet without revenue."""
         zeros = {name: F.lit(0.0) for name in schemas.COHORTS if name.startswith("total_")}
         self._write_totals(members.withColumns(zeros), cohorts)
-        self._record(cohorts, self.runs())
+        self._record([*self.states(), *cohorts])
 
     def extend(
         self,
-        totals: DataFrame,
         ledger: DataFrame,
+        totals_of: Callable[[DataFrame], DataFrame],
         cohorts: Sequence[CohortState],
         run_number: int | None = None,
+        repair: Repair | None = None,
     ) -> None:
-        """Store a run's new ledger rows, and the new totals of the cohorts that gained days."""
+        """Store a run's ledger rows, and for these cohorts the totals that follow from the rows."""
         runs = self.runs()
         next_run = max(runs, default=0) + 1
         run = next_run if run_number is None else run_number
         if run < next_run:
             raise ValueError(f"the run number must be at least {next_run}, not {run}")
-        moved = [state._replace(slot=1 - state.slot) for state in cohorts]
         run_path = f"{self.ledger_path}/run_number={run}"
-        writes = [
-            lambda: write_partitions(ledger, run_path, COHORT, whole=True),
-            lambda: self._write_totals(totals, moved),
-        ]
-        side_by_side(self.spark, call, writes)
-        self._record(moved, [*runs, run])
+        write_partitions(ledger, run_path, [EXPERIMENT], whole=True)
+        moved = [state._replace(slot=1 - state.slot) for state in cohorts]
+        self._write_totals(totals_of(read_partitions(self.spark, run_path, schemas.LEDGER)), moved)
+
+        voided, revisions = repair or Repair((), self.revisions())
+        rebuilt = self._rebuilt() | dict.fromkeys(voided, run)
+        self._record(
+            [*(state for state in self.states() if state.cohort not in voided), *moved],
+            runs=[*runs, run],
+            rebuilt=[(number, str(day), first) for (number, day), first in rebuilt.items()],
+            revisions=revisions,
+        )
+
+    def _rebuilt(self) -> dict[tuple[int, date], int]:
+        notes = self._journal.read().get("rebuilt", [])
+        return {(experiment, date.fromisoformat(day)): run for experiment, day, run in notes}
 
     def _write_totals(self, totals: DataFrame, cohorts: Sequence[CohortState]) -> None:
         targets = local_frame(self.spark, cohorts, self._STATE, broadcast=True)
         rows = totals.drop("last_day").join(targets, COHORT).select(*schemas.COHORTS, "slot")
         write_partitions(rows, self.path, ["slot", *COHORT])
 
-    def _record(self, cohorts: Sequence[CohortState], runs: list[int]) -> None:
-        latest = {(state.experiment, state.acquired): state for state in [*self.states(), *cohorts]}
-        notes = [state._replace(acquired=str(state.acquired)) for state in sorted(latest.values())]
-        self._journal.commit({"cohorts": notes, "runs": runs})
+    def _record(self, states: Sequence[CohortState], **other_notes) -> None:
+        latest = sorted({state.cohort: state for state in states}.values())
+        cohorts = [state._replace(acquired=str(state.acquired)) for state in latest]
+        self._journal.commit(self._journal.read() | other_notes | {"cohorts": cohorts})
 
 
 class Store:

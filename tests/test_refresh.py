@@ -5,7 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from liftledger.plans.cohort_jobs import enrich_cohorts, generate_cohorts
+from liftledger.plans.cohort_jobs import enrich_cohorts, generate_cohorts, repair_cohorts
 from liftledger.plans.daily_loads import load_daily, load_days, reload_late_days
 from liftledger.plans.refresh import load_revenue, refresh_enrollment, refresh_tables
 from liftledger.plans.user_totals import UserTotals
@@ -21,6 +21,7 @@ from tests.builders import (
     purchase,
     stopping_at_commit,
     table,
+    visit,
 )
 from tests.comparing import assert_rows
 
@@ -149,6 +150,43 @@ def test_a_missing_day_blocks_cohorts_until_it_is_loaded(store, events):
     assert_rows(store.cohorts.read(), TOTALS)
 
 
+def test_a_repair_rewrites_only_what_a_reload_touched_also_after_a_stop(spark, store, events):
+    refresh_tables(store, events, day(1), day(6))
+    before = files_below(store.cohorts.path)
+    corrected = table(spark, "ad_events", [ad(1, "ann", 10.0)])
+    load_daily(store, "ad", corrected, day(1), overwrite=True)
+    with pytest.raises(Stopped), stopping_at_commit("cohorts/_progress"):
+        repair_cohorts(store)
+    assert_rows(store.cohorts.read(), TOTALS)
+
+    assert repair_cohorts(Store(spark, store.root)) == [(1, day(1))]
+    assert_rows(store.cohorts.read(), [(1, day(1), "ann", 0, 4, 18.0, 0.0, 18.0), *TOTALS[1:]])
+    ledger = [(1, day(1), "ann", 0, 0, 10.0, 0.0), *LEDGER[1:]]
+    assert_rows(store.cohorts.read_ledger().drop("run_number"), ledger)
+    written = {path for path, _ in files_below(store.cohorts.path).items() - before.items()}
+    assert {path.parent.name for path in written} == {"_progress", f"acquisition_date={day(1)}"}
+
+    finished = files_below(store.root)
+    assert repair_cohorts(store) == [] and files_below(store.root) == finished
+
+
+def test_reloaded_acquisitions_remove_add_and_shorten_cohorts(spark, store, events, tmp_path):
+    refresh_tables(store, events, day(1), day(6))
+    moves = table(spark, "user_events", [visit(2, "ann", 2), visit(5, "dee", 3, 0)])
+    later = {**events, "acquisitions": events["acquisitions"].union(moves)}
+    load_daily(store, "acquisitions", later["acquisitions"], day(2), day(5), overwrite=True)
+    afresh = Store(spark, str(tmp_path / "afresh"))
+    for target in (store, afresh):
+        refresh_tables(target, later, day(1), day(6))
+    assert_rows(store.cohorts.read(), afresh.cohorts.read())
+    assert_rows(*(target.cohorts.read_ledger().drop("run_number") for target in (store, afresh)))
+    assert [state[:3] for state in store.cohorts.states()] == [
+        (1, day(1), 0),
+        (2, day(2), 0),
+        (3, day(5), -1),
+    ]
+
+
 def test_delayed_users_are_warned_of(spark, store, caplog):
     users = [install(1, f"u{n}", 3, n % 2) for n in range(199)] + [install(8, "late", 3, 1)]
     refresh_enrollment(store, table(spark, "user_events", users), day(1), day(8))
@@ -183,6 +221,16 @@ def test_user_totals_count_a_purchase_once_across_batches_and_stops(spark, tmp_p
     )
 
 
+def test_one_event_rewrites_one_bucket_of_user_totals(spark, tmp_path):
+    totals, written = UserTotals(spark, str(tmp_path), buckets=4), []
+    for batch, users in enumerate([40, 1]):
+        events = event_tables(spark, ads=[ad(1, f"u{n}", 1.0) for n in range(users)])
+        totals.merge(batch, events["ad"], events["iap"])
+        written.append(len(list(tmp_path.glob("user_totals/slot=*/bucket=*"))))
+    assert written == [4, 5]
+    assert totals.table.read().groupBy().sum("total_ad_revenue").first()[0] == 41
+
+
 def test_user_totals_catch_up_in_the_middle_of_a_month(spark, tmp_path):
     ads = [ad(number, "ann", float(number)) for number in (1, 2, 40)]
     for arrived in (1, 3, 3):
