@@ -8,6 +8,7 @@ from operator import itemgetter
 import pytest
 
 from liftledger import queries
+from liftledger.scaling import checkpoint, written_copy
 from tests.comparing import assert_matches_sql
 
 # Operators that pair all rows, or that gather all values of a group in one task.
@@ -23,17 +24,33 @@ def reports_with_sql():
                     yield pytest.param(reports[name.lower()], sql, id=name.lower())
 
 
+def require_scalable(frame):
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE if operator in plan], "the plan does not scale"
+    return frame
+
+
+@pytest.fixture(scope="module")
+def guarded(spark):
+    """Check every plan that is checkpointed or written, as a report's own plan hides those."""
+    frame = type(spark.range(0))
+    cut, writer = frame.checkpoint, frame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda rows: cut(require_scalable(rows)))
+        patch.setattr(frame, "write", property(lambda rows: writer(require_scalable(rows))))
+        yield
+
+
 def check(spark, report, sql, data_dir):
-    result = report(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
-    return result
+    assert_matches_sql(require_scalable(report(spark, data_dir)), sql, data_dir)
 
 
 @pytest.fixture(scope="module")
-def checks(spark, request, awkward_dir, sample_dir):
+def checks(spark, request, awkward_dir, sample_dir, guarded):
     """The selected comparisons, run a few at a time, as one alone leaves most cores idle."""
     folders = {"awkward": awkward_dir, "sample": sample_dir}
-    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    selected = [test for test in request.session.items if "checks" in test.fixturenames]
+    cases = [test.callspec.params for test in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (report, data): pool.submit(check, spark, report, sql, folders[data])
@@ -44,7 +61,11 @@ def checks(spark, request, awkward_dir, sample_dir):
 
 @pytest.mark.parametrize("data", ["awkward", "sample"])
 @pytest.mark.parametrize(("report", "sql"), list(reports_with_sql()))
-def test_report_matches_its_sql(checks, capsys, report, sql, data):
-    checks[report, data].result().explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+def test_report_matches_its_sql(checks, report, sql, data):
+    checks[report, data].result()
+
+
+@pytest.mark.parametrize("store_rows", [checkpoint, written_copy])
+def test_the_guard_sees_a_cross_join_behind_stored_rows(spark, guarded, store_rows):
+    with pytest.raises(AssertionError, match="does not scale"):
+        store_rows(spark.range(3).crossJoin(spark.range(3).toDF("other")))
