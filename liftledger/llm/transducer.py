@@ -28,11 +28,15 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 _BOUNDARY = "▁"
 # What a character outside the vocabulary costs in a unigram model, beyond the rarest piece.
 _FALLBACK_PENALTY = 10
-# Where no piece spans one of these pairs of characters, all paths pass the root between them. The
-# stretches from root to root are then solved one by one, and the frequent ones are remembered.
-_CUT = re.compile(r"[^\W\d_][.,;:!?]|[^ ] |[^ ]\n|\n.", re.DOTALL)
-_STRETCH = re.compile(r" *+(?:[^\W\d_]++(?=[ .,;:!?])|[^ \n]+|\n)| +")
-_REMEMBERED, _REMEMBERED_LENGTH = 600_000, 48
+# Where no piece spans a pair of characters, all paths pass the root between them. The stretches
+# from root to root are then solved one by one, and remembered. Each rule has the pairs that it cuts
+# and the stretches that it leaves; a model takes the first that cuts none of its pieces.
+_CUTTING_RULES = (
+    (r"[A-Za-zÀ-ÿ][.,;:!?]|[^ ][ \n]|\n.", r" *+(?:[A-Za-zÀ-ÿ]++(?=[ .,;:!?])|[^ \n]+|\n)| +"),
+    (r"[^ ] ", r" *+[^ ]+| +"),
+    (r"(?!)", r"(?s).+"),
+)
+_REMEMBERED, _REMEMBERED_LENGTH = 1_000_000, 48
 
 
 def compile_model(serialized: bytes) -> PieceTransducer:
@@ -79,7 +83,11 @@ class PieceTransducer:
         self.states = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
         self.weights = dict.fromkeys(self.costs, 0.0) if self.by_merges else self.costs
         self.fallback = 0.0 if self.by_merges else max(self.costs.values()) + _FALLBACK_PENALTY
-        self.can_cut = not any(map(_CUT.search, self.ids))
+        self.stretch = next(
+            re.compile(stretch)
+            for cut, stretch in _CUTTING_RULES
+            if not any(map(re.compile(cut).search, self.ids))
+        )
         self._paths, self._follows = _Memo(self._shortest_path), _Memo(self._stay_apart)
 
     def encode(self, text: str) -> bytes:
@@ -87,8 +95,7 @@ class PieceTransducer:
         if self.collapse_spaces:
             text = re.sub(" +", " ", text).lstrip(" ").rstrip(" " + _BOUNDARY)
         symbols = text and self.dummy_prefix + text.replace(_BOUNDARY, " ")
-        stretches = _STRETCH.findall(symbols) if self.can_cut else [symbols]
-        return b"".join(map(self._paths.__getitem__, stretches))
+        return b"".join(map(self._paths.__getitem__, self.stretch.findall(symbols)))
 
     def _shortest_path(self, symbols: str) -> bytes:
         """Dijkstra's search of the lattice that composing with the input gives; far arcs first."""

@@ -41,6 +41,11 @@ def test_any_text_gets_the_ids_of_the_library(serialized, library):
     check()
 
 
+def test_texts_are_solved_word_by_word(serialized):
+    stretches = compile_model(serialized).stretch.findall(" One,  two.\nx².")
+    assert stretches == [" One", ",", "  two", ".", "\n", "x²."]
+
+
 def test_unigram_weights_give_the_best_segmentation(serialized):
     # The published pieces with made-up scores, as there is no unigram model at hand.
     proto, draw = ModelProto.FromString(serialized), random.Random(0)
