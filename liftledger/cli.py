@@ -19,22 +19,28 @@ from liftledger.operators.scorecards import TESTS, format_scorecard
 from liftledger.plans import cohort_jobs, csv_jobs, daily_loads
 from liftledger.plans.dashboard import DashboardOptions, publish_dashboard, summarize_revenue
 from liftledger.plans.exports import publish_revenue_export
-from liftledger.plans.refresh import refresh_tables
+from liftledger.plans.refresh import absorb_late_events, refresh_tables
 from liftledger.queries.inputs import Inputs
 from liftledger.session import build_session
 from liftledger.sources.csv_disk import read_csv_folder
 from liftledger.sources.csv_folder import CsvFolder
 from liftledger.sources.csv_layout import REPORTS
-from liftledger.sources.srm_csv import srm_as_text
+from liftledger.sources.files import exists
+from liftledger.sources.srm_csv import read_srm_report, srm_as_text
 from liftledger.sources.store import Store
 
 Options = argparse.Namespace
-# How many rows of a result are printed.
+# How many rows of a result are printed unless it has just a few per arm.
 SHOWN_ROWS = 200
 
 
-def _show(frame: DataFrame) -> None:
-    frame.show(SHOWN_ROWS, truncate=False)
+def _show(per_arm: DataFrame) -> None:
+    per_arm.show(per_arm.count(), truncate=False)
+
+
+def _reports(spark: SparkSession, options: Options) -> CsvFolder:
+    aliases = dict(options.alias)
+    return csv_jobs.read_cohort_reports(spark, options.folder, options.experiment, aliases)
 
 
 def _totals(spark: SparkSession, options: Options) -> DataFrame:
@@ -43,8 +49,7 @@ def _totals(spark: SparkSession, options: Options) -> DataFrame:
         cohorts = Store(spark, options.store).cohorts
         chosen = [c for c in cohorts.states() if options.experiment in (None, c.experiment)]
         return cohorts.read(chosen)
-    aliases = dict(options.alias)
-    return csv_jobs.read_cohort_reports(spark, options.folder, options.experiment, aliases)
+    return csv_jobs.current_totals(_reports(spark, options))
 
 
 def _csv_folder(spark: SparkSession, options: Options, *top_folders: str) -> CsvFolder:
@@ -59,16 +64,17 @@ def refresh(spark: SparkSession, options: Options) -> None:
 
 
 def load(spark: SparkSession, options: Options) -> None:
-    """Load the missing days of one daily table."""
+    """Load the missing days of one daily table. Overwriting days also repairs the cohorts."""
     store, dataset = Store(spark, options.store), options.dataset
     events = Inputs(spark, options.data).events(dataset)[dataset]
     daily_loads.load_daily(store, dataset, events, options.start, options.end, options.overwrite)
+    cohort_jobs.repair_cohorts(store)
 
 
 def reload_late(spark: SparkSession, options: Options) -> None:
-    """Replace the days of one daily table that got events after they were loaded."""
-    events = Inputs(spark, options.data).events(options.dataset)[options.dataset]
-    daily_loads.reload_late_days(Store(spark, options.store), options.dataset, events)
+    """Replace the days that got events after they were loaded, and repair the cohorts."""
+    events = Inputs(spark, options.data).events(*options.datasets)
+    absorb_late_events(Store(spark, options.store), events)
 
 
 def srm(spark: SparkSession, options: Options) -> None:
@@ -89,17 +95,26 @@ def enrich(spark: SparkSession, options: Options) -> None:
 
 
 def summary(spark: SparkSession, options: Options) -> None:
-    """Print total and ad revenue per arm, with the lift over the baseline."""
-    _show(summarize_revenue(_totals(spark, options)).orderBy(EXPERIMENT, F.desc("metric"), ARM))
+    """Print or save total and ad revenue per arm, with the lift over the baseline."""
+    result = summarize_revenue(_totals(spark, options)).orderBy(EXPERIMENT, F.desc("metric"), ARM)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        _show(result)
 
 
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Write the tables behind the dashboard and print the scorecard."""
     chosen = {field.name: getattr(options, field.name) for field in fields(DashboardOptions)}
     settings = DashboardOptions(**chosen)
-    report = Store(spark, options.store).srm_report() if options.store else None
     titles = Inputs(spark, options.titles)["experiment_titles"] if options.titles else None
-    panels = publish_dashboard(_totals(spark, options), options.out, settings, report, titles)
+    srm_path = options.srm or f"{options.store or options.folder}/{csv_jobs.SRM_REPORT}"
+    srm = read_srm_report(spark, srm_path) if options.srm or exists(spark, srm_path) else None
+    target = options.out, settings, srm, titles
+    if options.store:
+        panels = publish_dashboard(_totals(spark, options), *target)
+    else:
+        panels = csv_jobs.dashboard_from_files(_reports(spark, options), *target)
     _show(format_scorecard(panels["scorecard"]).orderBy(*VARIANT))
 
 
@@ -115,11 +130,14 @@ def export(spark: SparkSession, options: Options) -> None:
 
 def csv_refresh(spark: SparkSession, options: Options) -> None:
     """Keep a CSV folder's sample-ratio report and cohort reports current, in place."""
-    root, days = options.folder, (options.start, options.end)
-    folder = _csv_folder(spark, options, ACQUISITIONS)
-    csv_jobs.srm_report_from_files(folder, f"{root}/srm_report")
-    csv_jobs.generate_missing_reports(folder, root, *days)
-    csv_jobs.update_reports(_csv_folder(spark, options, *DATASETS, REPORTS), root, *days)
+    folder = _csv_folder(spark, options, *DATASETS, REPORTS)
+    csv_jobs.refresh_folder(folder, options.folder, options.start, options.end, options.plain_files)
+
+
+def csv_load(spark: SparkSession, options: Options) -> None:
+    """Write the missing daily files of a CSV folder from raw events."""
+    events, days = Inputs(spark, options.data).events(), (options.start, options.end)
+    csv_jobs.write_daily_files(events, options.folder, *days, options.plain_files)
 
 
 def csv_import(spark: SparkSession, options: Options) -> None:
@@ -130,12 +148,12 @@ def csv_import(spark: SparkSession, options: Options) -> None:
 
 
 def report(spark: SparkSession, options: Options) -> None:
-    """Run one of the ready-made reports, and print it or write it as Parquet."""
+    """Run one of the ready-made reports, and print its first rows or save it whole."""
     result = options.name(spark, options.data)
     if options.save:
         result.write.parquet(options.save)
     else:
-        _show(result)
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _find_report(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -162,6 +180,9 @@ ARGUMENTS = {
     "--save": {"help": "new folder for the result, which is otherwise printed"},
     "name": {"type": _find_report, "help": "such as scorecards.scorecard_welch"},
     "dataset": {"choices": DATASETS},
+    "datasets": {"choices": DATASETS, "nargs": "+"},
+    "--srm": {"help": "the sample-ratio report; by default that of the store or folder"},
+    "--plain-files": {"action": "store_true", "help": "write each CSV whole, not as parts"},
     "start": {"type": parse_day, "help": "first day, as YYYY-MM-DD"},
     "end": {"type": parse_day, "nargs": "?", "help": "last day; by default the first"},
     "--history-start": {"type": parse_day, "help": "first day of acquisitions"},
@@ -182,15 +203,16 @@ ARGUMENTS = {
 COMMANDS = {
     refresh: "--data --store start end --history-start",
     load: "--data --store dataset start end --overwrite",
-    reload_late: "--data --store dataset",
+    reload_late: "--data --store datasets",
     srm: "--store",
     generate: "--store start end",
     enrich: "--store start end",
-    summary: "--store|--folder --alias --experiment",
-    dashboard: "--store|--folder --alias --experiment --out --titles"
+    summary: "--store|--folder --alias --experiment --save",
+    dashboard: "--store|--folder --alias --experiment --out --titles --srm"
     " --metric --test --positive --winsor-pct --lo --hi --log-scale --bins",
     export: "--store|--folder --alias --experiment --out --run-date",
-    csv_refresh: "--folder --alias start end",
+    csv_load: "--data --folder start end --plain-files",
+    csv_refresh: "--folder --alias start end --plain-files",
     csv_import: "--folder --alias --store",
     report: "--data name --save",
 }

@@ -44,14 +44,12 @@ def experiment_revenue_export(
 ) -> DataFrame:
     """Each experiment's users with all their amounts, also those from before they enrolled."""
     entries = f"collect_list(({DAY}, amount))"
-    histories = amounts.groupBy(USER).agg(
-        *[
-            F.expr(f"map_from_entries({entries} FILTER (WHERE dataset = '{name}')) AS {name}_days")
-            for name in REVENUE_DATASETS
-        ]
-    )
+    histories = [
+        F.expr(f"map_from_entries({entries} FILTER (WHERE dataset = '{name}')) AS {name}_days")
+        for name in REVENUE_DATASETS
+    ]
     users = experiment_members(acquisitions, experiment)
-    return users.join(histories, USER, "left").select(*users.columns, *histories.columns[1:])
+    return users.join(amounts, USER, "left").groupBy(*users.columns).agg(*histories)
 
 
 def calendar_revenue_pivot(export: DataFrame, calendars: Calendars) -> DataFrame:

@@ -9,26 +9,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import COHORT, INDEX, VARIANT
+from liftledger.columns import COHORT, EXPERIMENT, INDEX, VARIANT
 from liftledger.operators.catalog import experiment_overview
 from liftledger.operators.curves import cumulative_curve
 from liftledger.operators.metrics import check_metric, positive_only, select_metric
 from liftledger.operators.profiles import DEFAULT_BINS, box_stats, check_bins, revenue_histogram
 from liftledger.operators.scorecards import check_test, revenue_summary, scorecard
 from liftledger.operators.significance import (
+    arms_over_time,
     mann_whitney_over_time,
     prob_beats_baseline_over_time,
     welch_over_time,
 )
 from liftledger.operators.winsor import winsorize
-from liftledger.scaling import checkpoint, union_all
+from liftledger.scaling import checkpoint, distinct_values, union_all
 from liftledger.session import side_by_side
+from liftledger.sources.files import exists
 from liftledger.sources.partitions import read_partitions, write_snapshot
 from liftledger.sources.schemas import REPORT_ROWS, Schema, conform
 
 log = logging.getLogger(__name__)
 
 MAX_WINSOR_PCT = 3
+_OPTIONAL_PANELS = {"overview", "progress"}
 
 
 @dataclass(frozen=True)
@@ -84,16 +87,27 @@ def publish_dashboard(
     options: DashboardOptions | None = None,
     srm: DataFrame | None = None,
     titles: DataFrame | None = None,
+    cohorts: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Replace each panel's table below ``root``, from stored member totals, and return the tables.
 
-    With the ``srm`` report there is also an ``overview`` panel.
+    With the ``srm`` report there is also an ``overview`` panel, and with a list of all ``cohorts``
+    one of each arm's ``progress``. Without them, what an earlier run left of those is emptied.
     """
-    spark = totals.sparkSession
+    spark, options = totals.sparkSession, options or DashboardOptions()
     totals = conform(totals, REPORT_ROWS, "the cohort reports")
-    builders = _panel_builders(totals, options or DashboardOptions())
+    builders = _panel_builders(totals, options)
     if srm is not None:
         builders["overview"] = lambda: experiment_overview(srm, titles)
+        unlisted = set(distinct_values(totals, EXPERIMENT)) - set(distinct_values(srm, EXPERIMENT))
+        for experiment in sorted(unlisted):
+            log.warning("Experiment %d has no sample-ratio row, so it has no overview", experiment)
+    if cohorts is not None:
+        rows = select_metric(totals, options.metric)
+        builders["progress"] = lambda: arms_over_time(rows, cohorts)
+    for name in _OPTIONAL_PANELS - set(builders):
+        if exists(spark, f"{root}/{name}"):
+            write_snapshot(totals.select(EXPERIMENT).limit(0), f"{root}/{name}", "parquet")
 
     def publish(name: str) -> Schema:
         panel = builders[name]()

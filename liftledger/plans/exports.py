@@ -14,9 +14,10 @@ from liftledger.operators.export import (
     daily_amounts,
     experiment_revenue_export,
 )
-from liftledger.scaling import checkpoint
+from liftledger.scaling import checkpoint, distinct_values
 from liftledger.sources.csv_layout import AD_CELL, IAP_CELL
-from liftledger.sources.partitions import write_partitions
+from liftledger.sources.files import child_names, exists
+from liftledger.sources.partitions import write_partitions, write_snapshot
 
 
 def publish_revenue_export(
@@ -29,9 +30,10 @@ def publish_revenue_export(
 ) -> DataFrame:
     """Export users with their revenue per calendar day, one CSV folder per experiment and run date.
 
-    A rerun for the same date replaces that export. Returns the rows, with the days as lists.
+    A rerun for the same date replaces that export, with a header alone if the experiment has lost
+    its users. Returns the rows, with the days as lists.
     """
-    stamp = f"DATE'{parse_day(run_date)}' AS run_date"
+    spark, day = acquisitions.sparkSession, parse_day(run_date)
     amounts = checkpoint(daily_amounts(daily_ad, daily_iap))
     calendars = calendar_index(amounts)
     export = checkpoint(experiment_revenue_export(acquisitions, amounts, experiment))
@@ -44,7 +46,12 @@ def publish_revenue_export(
         dense = calendar_revenue_pivot(rows, calendars)
         return dense.selectExpr(EXPERIMENT, "run_date", USER, ARM, *cells, "total_revenue")
 
-    stamped = export.selectExpr("*", stamp)
+    stamped = export.withColumn("run_date", F.lit(day))
+    covered = child_names(spark, path) if experiment is None else [f"{EXPERIMENT}={experiment}"]
+    if earlier := {name for name in covered if exists(spark, f"{path}/{name}/run_date={day}")}:
+        header = layout(stamped.limit(0)).drop(EXPERIMENT, "run_date")
+        for name in earlier - {f"{EXPERIMENT}={n}" for n in distinct_values(export, EXPERIMENT)}:
+            write_snapshot(header, f"{path}/{name}/run_date={day}")
     write_partitions(stamped, path, [EXPERIMENT, "run_date"], layout=layout, fmt="csv")
     return calendar_revenue_pivot(export, calendars)
 

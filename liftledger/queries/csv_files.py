@@ -6,14 +6,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftledger.columns import ACQUISITIONS
-from liftledger.operators import file_checks, file_tables
+from liftledger.columns import ACQUISITIONS, ARM, DATASETS, EXPERIMENT, INDEX
+from liftledger.operators import catalog, file_checks, file_tables
 from liftledger.operators.scorecards import scorecard
 from liftledger.plans import csv_jobs
+from liftledger.plans.dashboard import DashboardOptions
 from liftledger.queries.inputs import NO_DAYS, Inputs
+from liftledger.scaling import union_all
 from liftledger.session import new_run_folder
-from liftledger.sources.csv_layout import REPORTS
-from liftledger.sources.srm_csv import srm_as_text
+from liftledger.sources.csv_disk import read_csv_folder
+from liftledger.sources.csv_folder import good
+from liftledger.sources.csv_layout import DAILY_FIELDS, REPORTS
+from liftledger.sources.srm_csv import read_srm_report, srm_as_text
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +62,21 @@ def report_cells_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main scorecard straight from the cohort report files, without importing them."""
-    folder = Inputs(spark, data_dir).csv_folder()
-    folder.warn_of_skipped(REPORTS)
-    return scorecard(file_tables.report_totals(folder)).drop("members")
+    return scorecard(csv_jobs.current_totals(Inputs(spark, data_dir).csv_folder())).drop("members")
+
+
+def dashboard_from_files(
+    spark: SparkSession, data_dir: str, options: DashboardOptions | None = None
+) -> DataFrame:
+    """Publish the dashboard of the folder, and return each arm's progress under its header."""
+    inputs, root = Inputs(spark, data_dir), new_run_folder(spark, "dashboard")
+    folder, titles = inputs.csv_folder(), inputs["experiment_titles"]
+    csv_jobs.srm_report_from_files(folder, f"{root}/{csv_jobs.SRM_REPORT}")
+    srm = read_srm_report(spark, f"{root}/{csv_jobs.SRM_REPORT}")
+    panels = csv_jobs.dashboard_from_files(folder, f"{root}/panels", options, srm, titles)
+    header, progress = panels["overview"], catalog.with_titles(panels["progress"], titles)
+    headed = progress.join(header.drop("title"), EXPERIMENT, "left")
+    return headed.select(*header.columns, ARM, INDEX, "members", "arpu", "p_value")
 
 
 def export_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +96,29 @@ def generate_missing_report_files(spark: SparkSession, data_dir: str) -> DataFra
     folder = Inputs(spark, data_dir).csv_folder()
     days = folder.usable_days(ACQUISITIONS) or NO_DAYS
     root = new_run_folder(spark, "reports")
-    return csv_jobs.generate_missing_reports(folder, root, min(days), max(days))
+    return csv_jobs.generate_missing_reports(folder, root, min(days), max(days)).lines
 
 
 def update_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume every report file from the day in its name, with revenue from the daily files."""
     folder = Inputs(spark, data_dir).csv_folder()
-    return csv_jobs.update_reports(folder, new_run_folder(spark, "reports"), date.min, date.max)
+    root = new_run_folder(spark, "reports")
+    return csv_jobs.update_reports(folder, root, date.min, date.max).lines
+
+
+def refresh_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily run on the folder, and the report lines that it holds afterwards."""
+    folder = Inputs(spark, data_dir).csv_folder()
+    days = [file.file_date for file in folder.listing if file.file_date] or NO_DAYS
+    folder = csv_jobs.refresh_folder(folder, new_run_folder(spark, "reports"), min(days), max(days))
+    return file_tables.union_reports(folder).drop(INDEX, "total_revenue")
+
+
+def write_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill an empty folder with the daily files of all events, and read its lines back."""
+    inputs, root = Inputs(spark, data_dir), new_run_folder(spark, "daily-files")
+    csv_jobs.write_daily_files(inputs.events(), root, *inputs.days())
+    folder = read_csv_folder(spark, root)
+    return union_all(
+        good(folder.daily_lines(name)).select("path", *DAILY_FIELDS[name]) for name in DATASETS
+    )

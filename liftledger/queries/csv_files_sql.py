@@ -2,7 +2,15 @@
 
 from liftledger.queries.cohorts_sql import EXPORT_ROWS
 from liftledger.queries.scorecards_sql import scorecard_of
-from liftledger.queries.shared_sql import SRM_ROWS, VARIANT
+from liftledger.queries.shared_sql import (
+    ARM_SIZES,
+    ENROLLMENT_DATES,
+    EVENTS,
+    SRM_ROWS,
+    VARIANT,
+    side,
+    welch,
+)
 
 FOLDER = r"""WITH
     raw_text AS (
@@ -151,6 +159,36 @@ SCORECARD_FROM_FILES = f"""{FOLDER},
         FROM reports WHERE experiment_group IS NOT NULL)
     {scorecard_of("assigned")}"""
 
+_SO_FAR = f"""(
+    SELECT looks.*, {side("b", "m.experiment_group = looks.experiment_group")},
+           {side("a", "m.experiment_group = baseline AND baseline < looks.experiment_group")}
+    FROM looks LEFT JOIN members m
+      ON m.experiment_number = looks.experiment_number AND m.acquisition_date <= looks.file_date
+    GROUP BY ALL)"""
+
+DASHBOARD_FROM_FILES = f"""{FOLDER},
+    members AS (
+        SELECT {VARIANT}, acquisition_date, coalesce(field['total_ad_revenue']::DOUBLE, 0)
+               + coalesce(field['total_iap_revenue']::DOUBLE, 0) AS value
+        FROM reports WHERE experiment_group IS NOT NULL),
+    looks AS (
+        SELECT *, min(experiment_group) OVER (PARTITION BY experiment_number) AS baseline,
+               (row_number() OVER (PARTITION BY {VARIANT} ORDER BY file_date) - 1)::INTEGER
+                   AS cohort_index
+        FROM (SELECT DISTINCT {VARIANT} FROM members)
+        JOIN (SELECT DISTINCT experiment_number, file_date FROM files WHERE usable)
+        USING (experiment_number)),
+    headers AS (
+        SELECT experiment_number, first_seen, p99_seen, sum(users)::BIGINT AS total_users,
+               count(*)::INTEGER AS arms
+        FROM {ARM_SIZES} JOIN {ENROLLMENT_DATES} USING (experiment_number)
+        GROUP BY ALL HAVING count(*) >= 2)
+    SELECT experiment_number, coalesce(title, 'Unknown title') AS title, first_seen AS start_date,
+           p99_seen AS end_date, (p99_seen - first_seen + 1)::INTEGER AS duration_days, total_users,
+           arms, experiment_group, cohort_index, n_b AS members, mean_b AS arpu, p_value
+    FROM {welch(_SO_FAR)} LEFT JOIN headers USING (experiment_number)
+    LEFT JOIN experiment_titles USING (experiment_number)"""
+
 EXPORT_FROM_FILES = f"""{FOLDER},
     daily_ad AS (
         SELECT event_date, user_pseudo_id, sum(ad) AS revenue_sum
@@ -160,12 +198,14 @@ EXPORT_FROM_FILES = f"""{FOLDER},
         FROM revenue_lines WHERE dataset = 'iap' GROUP BY 1, 2)
     {EXPORT_ROWS}"""
 
-GENERATE_MISSING_REPORT_FILES = f"""{FOLDER}
-    SELECT line_id, stem || '.csv' AS report_path, user_pseudo_id, {VARIANT}
+_UNREPORTED = """(
     FROM (SELECT *, 'reports/' || experiment_number || '/' || acquisition_date AS stem
           FROM acquisition_lines)
     WHERE stem IS NOT NULL AND experiment_group IS NOT NULL
-      AND NOT EXISTS (FROM csv_files WHERE starts_with(path, stem) AND ends_with(path, '.csv'))"""
+      AND NOT EXISTS (FROM csv_files WHERE starts_with(path, stem) AND ends_with(path, '.csv')))"""
+
+GENERATE_MISSING_REPORT_FILES = f"""{FOLDER}
+    SELECT line_id, stem || '.csv' AS report_path, user_pseudo_id, {VARIANT} FROM {_UNREPORTED}"""
 
 UPDATE_REPORT_FILES = f"""{FOLDER},
     ends AS (
@@ -191,3 +231,45 @@ UPDATE_REPORT_FILES = f"""{FOLDER},
     LEFT JOIN (SELECT * EXCLUDE (dataset, line_id) FROM revenue_lines)
     USING (event_date, user_pseudo_id)
     GROUP BY line_id, path, file_date, user_pseudo_id, experiment_group, ad_cells, iap_cells"""
+
+REFRESH_REPORT_FOLDER = f"""{FOLDER},
+    lines AS (
+        SELECT line_id, experiment_number, acquisition_date, user_pseudo_id, experiment_group,
+               last_day, ad_cells, iap_cells,
+               coalesce(field['total_ad_revenue']::DOUBLE, 0) AS stored_ad,
+               coalesce(field['total_iap_revenue']::DOUBLE, 0) AS stored_iap
+        FROM reports
+        UNION ALL
+        SELECT line_id, experiment_number, acquisition_date, user_pseudo_id, experiment_group,
+               -1, 0, 0, 0, 0
+        FROM {_UNREPORTED} WHERE experiment_number BETWEEN 0 AND 999999999),
+    ends AS (
+        SELECT experiment_number, max(acquisition_date) AS last_seen FROM acquisitions
+        GROUP BY 1 HAVING count(DISTINCT experiment_group) >= 2),
+    wanted AS (
+        SELECT line_id, user_pseudo_id, acquisition_date
+               + unnest(range(last_day + 1, last_seen - acquisition_date + 1))::INTEGER
+                   AS event_date
+        FROM lines JOIN ends USING (experiment_number)),
+    ready AS (
+        SELECT file_date FROM files WHERE dataset IN ('ad', 'iap') GROUP BY 1 HAVING count(*) = 2),
+    added AS (
+        SELECT w.line_id, count(DISTINCT event_date) AS days, coalesce(sum(ad), 0) AS ad,
+               coalesce(sum(iap), 0) AS iap
+        FROM (FROM wanted QUALIFY bool_and(event_date IN (FROM ready))
+                  OVER (PARTITION BY line_id ORDER BY event_date)) w
+        LEFT JOIN revenue_lines USING (event_date, user_pseudo_id) GROUP BY 1)
+    SELECT line_id, experiment_number, acquisition_date, user_pseudo_id, experiment_group,
+           (last_day + coalesce(days, 0))::INTEGER AS last_day,
+           coalesce(ad_cells + ad, stored_ad) AS total_ad_revenue,
+           coalesce(iap_cells + iap, stored_iap) AS total_iap_revenue
+    FROM lines LEFT JOIN added USING (line_id)"""
+
+WRITE_DAILY_FILES = f"""{EVENTS}
+    SELECT path, nullif(user_pseudo_id, '') AS user_pseudo_id, {VARIANT},
+           nullif(COLUMNS('^(name|medium|country|mobile_model_name|operating_system_.*)$'), ''),
+           revenue_sum, ad_impression_count, max_time_in_game, max_session_number, max_world,
+           max_level, total_usd_revenue
+    FROM (SELECT 'acquisitions/' || acquisition_date || '.csv' AS path, * FROM acquisitions
+          UNION ALL BY NAME SELECT 'ad/' || event_date || '.csv' AS path, * FROM daily_ad
+          UNION ALL BY NAME SELECT 'iap/' || event_date || '.csv' AS path, * FROM daily_iap)"""

@@ -1,7 +1,7 @@
 """Reading a CSV folder from a file system, and adding finished files to it.
 
-A file too large for one task is a folder of the same name that holds parts, each with the header.
-Spark's own CSV reader takes either form.
+A CSV file comes in two forms: a plain file, or a folder of the same name that holds numbered parts,
+each with the header. This module and Spark's own CSV reader take either.
 """
 
 from __future__ import annotations
@@ -9,11 +9,11 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.columns import EXPERIMENT
 from liftledger.functions.dates import Day, in_range
+from liftledger.operators.ordering import number_rows
 from liftledger.scaling import broadcast_if_small, checkpoint
 from liftledger.sources.csv_folder import CsvFolder, good
 from liftledger.sources.csv_layout import report_path_parts
@@ -86,18 +86,6 @@ def scan_csv_folder(
     return CsvFolder.of(files, lines.where("line_id != header_id").select(*INPUTS["csv_lines"]))
 
 
-def _with_superseded(folder: CsvFolder) -> DataFrame:
-    cohort = Window.partitionBy("dataset", EXPERIMENT, "file_date")
-    furthest = F.max(F.when(F.isnull("problem"), F.col("last_day"))).over(cohort)
-    superseded = F.coalesce(F.col("last_day") < furthest, F.lit(False))
-    return folder.files.withColumn("superseded", superseded)
-
-
-def superseded_reports(folder: CsvFolder) -> DataFrame:
-    """The paths of reports that are no longer needed, as their cohort has one with more days."""
-    return _with_superseded(folder).where("superseded").select("path")
-
-
 def read_csv_folder(
     spark: SparkSession,
     root: str,
@@ -105,9 +93,7 @@ def read_csv_folder(
     folders: Mapping[str, str] | None = None,
 ) -> CsvFolder:
     """``scan_csv_folder`` with each cohort's extended report in place of its older ones."""
-    folder = scan_csv_folder(spark, root, only, folders)
-    current = _with_superseded(folder).where("NOT superseded").drop("superseded")
-    return CsvFolder(checkpoint(current), folder.lines)
+    return scan_csv_folder(spark, root, only, folders).current()
 
 
 def read_daily_csv(
@@ -134,22 +120,32 @@ def existing_paths(spark: SparkSession, root: str) -> DataFrame:
     return local_frame(spark, [(path,) for path in paths], {"path": "string"})
 
 
-def write_csv_files(files: DataFrame, lines: DataFrame, root: str) -> list[str]:
+def write_csv_files(
+    files: DataFrame, lines: DataFrame, root: str, plain_files: bool = False
+) -> list[str]:
     """Write new files of any widths in one job, and return their paths relative to ``root``.
 
     ``files`` has each one's file_id, path, header and ``count`` of lines. ``lines`` has file_id,
-    line_id and line. A file gets its name only when it is complete, and never replaces another.
+    line and the line_id that orders them. A file gets its name only when it is complete, and never
+    replaces another.
+
+    Whatever its size, a file is a folder of parts that are written in parallel. For tools that
+    need ``plain_files``, each is instead written whole by one task.
     """
     spark = lines.sparkSession
-    numbered = files.withColumn("target", F.monotonically_increasing_id())
-    files = checkpoint(numbered.withColumn("parts", F.ceil(F.col("count") / LINES_PER_PART)))
-    planned = sorted(files.select("path", "target", "count").collect())
+    parts = F.expr("1L" if plain_files else f"greatest(ceil(count / {LINES_PER_PART}), 1)")
+    target = F.monotonically_increasing_id()
+    files = checkpoint(files.withColumns({"target": target, "parts": parts}))
+    planned = sorted(files.select("path", "target", "parts", "count").collect())
     if not planned:
         return []
     targets = broadcast_if_small(files.select("file_id", "target", "parts"), stored=True)
-    body = lines.join(targets, "file_id").selectExpr(
-        "target", "pmod(xxhash64(line_id), parts) AS part", "line_id", "line"
-    )
+    placed = lines.select("file_id", "line_id", "line").join(targets, "file_id")
+    body = placed.where("parts = 1").selectExpr("target", "0L AS part", "line_id", "line")
+    if any(file.parts > 1 for file in planned):
+        numbered = number_rows(placed.where("parts > 1"), ["target"], ["line_id"])
+        part = f"(position - 1) div {LINES_PER_PART}"
+        body = body.union(numbered.selectExpr("target", part, "line_id", "line"))
     heads = files.selectExpr(
         "target", "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "header AS line"
     )
@@ -165,13 +161,17 @@ def write_csv_files(files: DataFrame, lines: DataFrame, root: str) -> list[str]:
             .text(f"{staging}/parts")
         )
         for file in planned:
-            _assemble(spark, f"{staging}/parts/target={file.target}", f"{root}/{file.path}")
+            written = f"{staging}/parts/target={file.target}"
+            _assemble(spark, written, f"{root}/{file.path}", plain_files)
     return [file.path for file in planned]
 
 
-def _assemble(spark: SparkSession, written: str, path: str) -> None:
-    parts = [f"{written}/{part}" for part in data_files(spark, written)]
-    if len(parts) > 1:
-        for number, part in enumerate(parts):
-            publish(spark, part, f"{written}/whole/part-{number:05d}.csv")
-    publish(spark, f"{written}/whole" if len(parts) > 1 else parts[0], path)
+def _assemble(spark: SparkSession, written: str, path: str, plain_file: bool) -> None:
+    parts = list(data_files(spark, written))
+    if plain_file:
+        publish(spark, f"{written}/{parts[0]}", path)
+        return
+    for part in parts:
+        number = int(part.partition("/")[0].removeprefix("part="))
+        publish(spark, f"{written}/{part}", f"{written}/whole/part-{number:05d}.csv")
+    publish(spark, f"{written}/whole", path)

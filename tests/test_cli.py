@@ -3,9 +3,10 @@
 import pytest
 
 from liftledger import cli
+from liftledger.plans import csv_jobs
 from liftledger.queries import cohorts_sql
-from tests.awkward_tables import DAYS, write_csv_folder
-from tests.comparing import assert_matches_sql
+from tests.awkward_tables import DAYS, HEADERS, write_csv_folder
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -41,9 +42,12 @@ def test_a_csv_folder_is_refreshed_in_place_or_moved_into_a_store(run, store, tm
     (tmp_path / "csv/iap").rename(tmp_path / "csv/Spend")
     folder = "--folder", tmp_path / "csv", "--alias", "Spend", "iap"
     stored = "--store", store.root
-    run("csv-refresh", *folder, "2024-01-02")
+    run("csv-refresh", *folder, "2024-01-02", "--plain-files")
     assert (tmp_path / "csv/reports/7/2024-01-02_D1.csv").is_file()
-    assert "lift_pct" in run("summary", *folder, "--experiment", 7)
+    run("summary", *folder, "--experiment", 7, "--save", tmp_path / "summary")
+    run("dashboard", *folder, "--out", tmp_path / "panels")
+    for saved in ("summary", "panels/overview"):
+        assert store.spark.read.parquet(str(tmp_path / saved)).first().experiment_number == 7
     run("export", *folder, "--out", tmp_path / "out", "--experiment", 8)
     assert [path.name for path in tmp_path.glob("out/exp*")] == ["experiment_number=8"]
 
@@ -55,6 +59,29 @@ def test_a_csv_folder_is_refreshed_in_place_or_moved_into_a_store(run, store, tm
     assert dict(totals.collect()) == {'i,"da': 2.0, "ann": 4.99}
 
 
+def test_repeated_members_stay_apart_in_a_store_as_in_a_folder(spark, run, store, tmp_path):
+    lines = {
+        "acquisitions": ["ann,7,0,,,,,", "ann,7,0,,,,,", "bob,7,1,,,,,", ",7,1,,,,,", ",7,1,,,,,"],
+        "ad": [",9,1,,,,"],
+        "iap": ["ann,5"],
+    }
+    for dataset, body in lines.items():
+        (tmp_path / "csv" / dataset).mkdir(parents=True)
+        text = "\n".join([HEADERS[dataset], *body])
+        (tmp_path / "csv" / dataset / "2024-01-01.csv").write_text(text)
+    folder, stored = ("--folder", tmp_path / "csv"), ("--store", store.root)
+    run("csv-import", *folder, *stored)
+    run("srm", *stored)
+    run("generate", *stored, "2024-01-01")
+    run("enrich", *stored, "2024-01-01")
+    run("csv-refresh", *folder, "2024-01-01")
+
+    expected = [("ann", 5.0), ("ann", 5.0), ("bob", 0.0), (None, 0.0), (None, 0.0)]
+    reports = csv_jobs.read_cohort_reports(spark, str(tmp_path / "csv"))
+    for totals in (store.cohorts.read(), csv_jobs.current_totals(reports)):
+        assert_rows(totals.select("user_pseudo_id", "total_revenue"), expected)
+
+
 def test_a_report_runs_by_name(run, awkward_dir):
     assert "Unknown title" in run("report", "--data", awkward_dir, "scorecards.list_experiments")
 

@@ -12,7 +12,7 @@ from liftledger.sources.csv_disk import read_csv_folder, read_daily_csv, scan_cs
 from liftledger.sources.csv_folder import good
 from liftledger.sources.schemas import SchemaError
 from tests.awkward_tables import HEADERS, MEMBER_HEADER, TOTALS_HEADER, write_csv_folder
-from tests.builders import Stopped, day, files_below
+from tests.builders import Stopped, ad, day, event_tables, files_below, install, purchase
 from tests.comparing import assert_rows
 
 
@@ -72,43 +72,68 @@ def test_a_header_alone_is_a_loaded_day_but_an_empty_file_is_not(spark, folder,
 
 
 def test_only_missing_reports_are_created_and_only_once(root, folder, caplog):
+    def generate():
+        days = day(2), day(5)
+        return csv_jobs.generate_missing_reports(folder(), str(root), *days, plain_files=True).lines
+
     before = files_below(root)
-    assert csv_jobs.generate_missing_reports(folder(), str(root), day(2), day(5)).count() == 3
+    assert generate().count() == 3
     assert "no usable acquisition file for 2024-01-03, 2024-01-04" in caplog.text
     report = (root / "reports/7/2024-01-02.csv").read_text()
     assert report == f'{MEMBER_HEADER}\n"i,""da",7,0\nann,7,1\n'
     created = files_below(root)
     assert before.items() <= created.items()
-    assert csv_jobs.generate_missing_reports(folder(), str(root), day(2), day(5)).isEmpty()
+    assert generate().isEmpty()
     assert files_below(root) == created
     with pytest.raises(FileNotFoundError):
         csv_jobs.generate_missing_reports(folder(), str(root), day(3), day(4))
 
 
-def test_a_large_report_is_written_in_parts_and_read_as_one(spark, tmp_path, monkeypatch):
+def test_daily_files_have_one_form_at_every_size_and_are_written_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_disk, "LINES_PER_PART", 10)
-    (tmp_path / "acquisitions").mkdir()
-    lines = [HEADERS["acquisitions"], *[f"u{n},7,0,,,,," for n in range(35)]]
-    (tmp_path / "acquisitions" / "2024-01-01.csv").write_text("\n".join(lines))
-    csv_jobs.generate_missing_reports(read_csv_folder(spark, str(tmp_path)), str(tmp_path), day(1))
-    report = tmp_path / "reports/7/2024-01-01.csv"
-    assert len(list(report.glob("part-*.csv"))) == 4
-    assert spark.read.csv(str(report), header=True).count() == 35
-    assert union_reports(read_csv_folder(spark, str(tmp_path))).count() == 35
-
-
-def test_an_extended_report_keeps_its_cells_and_stands_in_for_the_old_one(spark, root, folder):
-    lines = union_reports(folder()).count()
-    csv_jobs.update_reports(folder(), str(root), day(1))
+    spend = [purchase(1, f"u{n}", n * 37 % 101 / 7) for n in range(35)]
+    campaign = install(1, "ann", 7, 0, name='a "big",\nsale')
+    events = event_tables(spark, [campaign], [ad(1, None, 3.1e-05)], spend)
+    assert len(csv_jobs.write_daily_files(events, str(tmp_path), day(1), day(2))) == 6
+
+    def parts(path):
+        return [part.read_text().splitlines() for part in sorted(tmp_path.glob(f"{path}/part-*"))]
+
+    assert parts("iap/2024-01-02.csv") == [[HEADERS["iap"]]]
+    assert parts("acquisitions/2024-01-01.csv")[0][1:] == ['ann,7,0,"a ""big"", sale",,,,']
+    large = parts("iap/2024-01-01.csv")
+    assert [part[0] for part in large] == [HEADERS["iap"]] * 4
+    listed = [float(line.split(",")[1]) for part in large for line in part[1:]]
+    assert listed == sorted((row["price_usd"] for row in spend), reverse=True)
+    assert spark.read.csv(f"{tmp_path}/iap/2024-01-01.csv", header=True).count() == 35
+    assert read_daily_csv(spark, str(tmp_path), "ad", day(1)).first().revenue_sum == 3.1e-05
+
+    written = files_below(tmp_path)
+    assert csv_jobs.write_daily_files(events, str(tmp_path), day(1), day(2)) == []
+    assert files_below(tmp_path) == written
+
+
+def test_an_extended_report_keeps_its_cells_and_stands_in_for_the_old_one(
+    spark, root, folder, caplog
+):
+    members = csv_jobs.current_totals(folder()).count()
+    csv_jobs.update_reports(folder(), str(root), day(1), plain_files=True)
     new_cells = "AdRev_D1,IAPRev_D1,AdRev_D2,IAPRev_D2"
     assert (root / "reports/7/2024-01-01_D2.csv").read_text().splitlines()[:3] == [
         f"{MEMBER_HEADER},note,IAPRev_D0,AdRev_D0,{new_cells},{TOTALS_HEADER}",
         'ann,7.0,0.0,"a, b",0,0.500031,0.0,4.99,0.0,0.0,0.500031,4.99,5.490031',
         "bob,7.0,1.0,,,,0.0,-1.99,0.25,0.0,0.25,-1.99,-1.74",
     ]
-    assert union_reports(folder()).count() == lines
-    old = csv_disk.superseded_reports(scan_csv_folder(spark, str(root)))
-    assert_rows(old, [("reports/7/2024-01-01_D0.csv",)])
+    everything = scan_csv_folder(spark, str(root))
+    assert csv_jobs.current_totals(everything).count() == members
+    assert_rows(everything.superseded(), [("reports/7/2024-01-01_D0.csv",)])
+    listed = spark.read.csv(f"{root}/{csv_jobs.CURRENT_REPORTS}", header=True)
+    listed = listed.where("acquisition_date = '2024-01-01'").select("path")
+    assert_rows(listed, [("reports/7/2024-01-01_D2.csv",)])
+    set_aside = spark.read.parquet(f"{root}/{csv_jobs.BAD_LINES}")
+    set_aside = set_aside.where("path = 'reports/7/2024-01-01_D0.csv'").select("reason")
+    assert_rows(set_aside, [("number",)] * 2)
+    assert "bad lines aside" in caplog.text
 
 
 def test_a_stop_between_two_reports_loses_neither(root, folder, monkeypatch, caplog):
@@ -118,7 +143,7 @@ def test_a_stop_between_two_reports_loses_neither(root, folder, monkeypatch, cap
         raise Stopped
 
     def update():
-        return csv_jobs.update_reports(folder(), str(root), day(0), day(9))
+        return csv_jobs.update_reports(folder(), str(root), day(0), day(9), plain_files=True).lines
 
     lines = union_reports(folder()).count()
     monkeypatch.setattr(csv_disk, "publish", publish_one_and_stop)

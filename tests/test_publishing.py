@@ -44,6 +44,9 @@ def test_the_export_has_a_column_per_day_with_rows_and_is_replaced_by_a_rerun(
     publish_revenue_export(acquisitions.dropna(), *amounts, str(tmp_path), day(9), experiment=1)
     assert len(csv_lines(export)) == 2
     assert len(csv_lines(tmp_path / "experiment_number=2" / "run_date=2024-01-09")) == 2
+    others = acquisitions.where("experiment_number = 2")
+    publish_revenue_export(others, *amounts, str(tmp_path), day(9))
+    assert len(csv_lines(export)) == 1
 
 
 def test_wide_reports_leave_cells_after_the_last_day_empty(spark, amounts, tmp_path):
@@ -83,10 +86,12 @@ def test_reports_without_the_required_columns_are_rejected(spark, tmp_path):
 
 def test_a_dashboard_with_other_options_replaces_the_last_one(spark, awkward_dir, tmp_path):
     totals = Inputs(spark, awkward_dir)["report_rows"]
-    publish_dashboard(arms_with(spark, {0: [1]}), str(tmp_path))
+    earlier = arms_with(spark, {0: [1]})
+    publish_dashboard(earlier, str(tmp_path), cohorts=earlier.select(earlier.columns[:2]))
     options = DashboardOptions("iap", "mann_whitney", positive=True, winsor_pct=1, bins=5)
     panels = publish_dashboard(totals, str(tmp_path), options)
-    assert {folder.name for folder in tmp_path.iterdir()} == set(panels)
+    assert {folder.name for folder in tmp_path.iterdir()} == {*panels, "progress"}
+    assert spark.read.parquet(f"{tmp_path}/progress").isEmpty()
     shown = ["users", "iap_revenue", "arpu", "median", "lift_pct", "p_value"]
     card = panels["scorecard"].select("experiment_number", "experiment_group", *shown)
     assert_matches_sql(card, scorecards_sql.SCORECARD_PAYERS, awkward_dir)
