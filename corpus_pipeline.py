@@ -40,11 +40,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the document with the smallest id of each group of copies, and one row of it."""
     kept = near_duplicates(_packed(docs)).where("kept")
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    if rows == ids:
-        # No row can be there twice, which spares the texts another shuffle.
-        return kept
-    repeats = Window.partitionBy("doc_id", F.md5("text")).orderBy(F.to_json("others"))
-    return _unpacked(kept.withColumn("copy", F.row_number().over(repeats)).where("copy = 1"), docs)
+    # With unique ids no row can be there twice, which spares the texts another shuffle.
+    if rows > ids:
+        repeats = Window.partitionBy("doc_id", F.md5("text")).orderBy(F.to_json("others"))
+        kept = kept.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    return _unpacked(kept, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
