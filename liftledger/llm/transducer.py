@@ -19,7 +19,9 @@ import math
 import re
 from array import array
 from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
+from functools import partial
 from heapq import heappop, heappush
 from itertools import pairwise
 
@@ -88,7 +90,9 @@ class PieceTransducer:
             for cut, stretch in _CUTTING_RULES
             if not any(map(re.compile(cut).search, self.ids))
         )
-        self._paths, self._follows = _Memo(self._shortest_path), _Memo(self._stay_apart)
+        # Neither memo refers back to this object, so a worker frees both as soon as it drops it.
+        self._follows = _Memo(partial(_stay_apart, self.costs))
+        self._paths = _Memo(copy(self)._shortest_path)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as packed 32-bit integers."""
@@ -124,16 +128,17 @@ class PieceTransducer:
             at -= len(piece)
         return array("i", reversed(backwards)).tobytes()
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the characters of two pieces in rank order ends with those pieces."""
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            ranks = [self.costs.get(left + right, math.inf) for left, right in pairwise(parts)]
-            at = ranks.index(min(ranks))
-            if ranks[at] == math.inf:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [piece for piece in pair if piece]
+
+def _stay_apart(ranks: dict[str, float], pair: tuple[str, str]) -> bool:
+    """Whether merging the characters of two pieces in rank order ends with those pieces."""
+    parts = list("".join(pair))
+    while len(parts) > 1:
+        merges = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+        at = merges.index(min(merges))
+        if merges[at] == math.inf:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == [piece for piece in pair if piece]
 
 
 class _Memo(dict):
