@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.columns import AD, DAY, IAP, REVENUE_DATASETS, USER
-from liftledger.functions.dates import on_days
 from liftledger.functions.scalars import sum_or_zero
 from liftledger.operators.coverage import DATASET_DAY, by_dataset
-from liftledger.scaling import checkpoint, distinct_values, union_all
+from liftledger.scaling import checkpoint, union_all
 from liftledger.sources.csv_folder import CsvFolder, bad, good
+from liftledger.sources.files import exists
 from liftledger.sources.merge_table import MergeTable, accumulate
 from liftledger.sources.partitions import read_partitions, write_partitions, write_snapshot
 from liftledger.sources.schemas import DAILY
@@ -40,7 +40,7 @@ def stream_revenue_files(folder: CsvFolder, root: str, every: str | None = None)
         arrived = replace(folder, lines=lines)
         checked = checkpoint(by_dataset({name: arrived.daily_lines(name) for name in (AD, IAP)}))
         accepted = good(checked).withColumn("batch", F.lit(batch)).select(*GOOD_LINES)
-        earlier = read_partitions(spark, lines_path, GOOD_LINES).where(F.col("batch") < batch)
+        earlier = _lines_of_same_files(accepted, lines_path).where(F.col("batch") < batch)
         write_partitions(accepted, lines_path, [*DATASET_DAY, "batch"])
         write_snapshot(bad(checked), f"{root}/bad_lines/batch={batch}", "parquet")
         totals.merge(batch, _increments(checked, earlier), accumulate(DATASET_DAY, sums))
@@ -51,12 +51,19 @@ def stream_revenue_files(folder: CsvFolder, root: str, every: str | None = None)
     return StreamJob(start_stream(folder.lines, apply_batch, root, every), control_totals)
 
 
+def _lines_of_same_files(lines: DataFrame, path: str) -> DataFrame:
+    """The stored lines of the files that these lines come from. No other folder is listed."""
+    spark, files = lines.sparkSession, lines.select(*DATASET_DAY).distinct().collect()
+    folders = [f"dataset={dataset}/{DAY}={day}" for dataset, day in files]
+    stored = [folder for folder in folders if exists(spark, f"{path}/{folder}")]
+    return read_partitions(spark, path, GOOD_LINES, stored)
+
+
 def _increments(checked: DataFrame, earlier: DataFrame) -> DataFrame:
     """What a batch adds to the totals. A user counts when first seen in a file."""
     key = [*DATASET_DAY, USER]
-    same_days = on_days(DAY, distinct_values(checked, DAY))
     users = good(checked).where(F.isnotnull(USER)).select(*key).distinct()
-    new_users = users.join(earlier.where(same_days).select(*key).distinct(), key, "left_anti")
+    new_users = users.join(earlier.select(*key).distinct(), key, "left_anti")
     lines = checked.where(F.isnotnull(DAY)).selectExpr(
         *DATASET_DAY,
         "bigint(reason IS NULL) AS good_lines",
