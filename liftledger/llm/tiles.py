@@ -18,8 +18,8 @@ from liftledger.llm.arrays import blocks, expand, matrix, run_starts, slices
 from liftledger.llm.minhash import MultiIndex, Similarity
 from liftledger.scaling import broadcast_if_small
 
-# The signatures and texts of one block.
-TILE_BYTES = 1 << 20
+# A block has about so many bytes of signatures and texts, or so many members if that is fewer.
+TILE_BYTES, TILE_MEMBERS = 1 << 20, 256
 # So many pairs of signatures are compared at once.
 _PAIRS = 8192
 
@@ -43,6 +43,7 @@ def spanning_links(
         weight += F.octet_length("text")
     else:
         payloads = payloads.drop("text")
+    weight = F.greatest(weight, F.lit(TILE_BYTES // TILE_MEMBERS))
 
     def blocks_of(hosts: bool):
         return F.ceil(F.sum(F.when(F.col("host") == hosts, F.col("weight"))) / TILE_BYTES)
