@@ -67,7 +67,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterat
             yield batch[rows]
 
 
-def matrix(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+def matrix(cells: pa.Array | pa.ChunkedArray, dtype: type | str) -> np.ndarray:
     """One or more binary cells of equal length, as the rows of a matrix."""
     return np.frombuffer(b"".join(cells.to_pylist()), dtype).reshape(len(cells), -1)
 

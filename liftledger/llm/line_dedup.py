@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger import scaling
-from liftledger.llm.arrays import blocks
+from liftledger.llm.arrays import blocks, matrix
 from liftledger.llm.cuckoo import CuckooFilter
 from liftledger.llm.frames import keyed_texts, share, text, with_lookup
 from liftledger.llm.words import BLOCK_BYTES
@@ -91,7 +91,7 @@ class LineIndex:
         call on the same rows brings back the lines that deletions have made unique again. A null
         or empty text is one empty line and stays as it is, and so does any row without an id.
         """
-        suspects = written_copy(self._screen(self._lines(docs)))
+        suspects = written_copy(self._suspects(docs))
         drops = (
             salted_lookup(suspects, self.repeated(), ["key"], "inner")
             .where("doc_id != keeper")
@@ -148,14 +148,20 @@ class LineIndex:
         self._write(filters, run, "filters")
         return shards
 
-    def _screen(self, lines: DataFrame) -> DataFrame:
+    def _suspects(self, docs: DataFrame) -> DataFrame:
         """The lines that their shard's filter takes for repeated."""
         filters = self._read("filters", self._state["runs"][-1:])
-        addressed = lines.withColumns(_address(max(self._state["shards"], 1)))
+        shards = max(self._state["shards"], 1)
         count, size = filters.agg(F.count("*"), F.sum(F.octet_length("filter"))).first()
-        if scaling.fits_broadcast(count, size or 0):
-            return addressed.where(_in_broadcast(filters)).select(*lines.columns)
-        return _probe_shards(written_copy(addressed), filters)
+        if not scaling.fits_broadcast(count, size or 0):
+            lines = self._lines(docs).withColumns(_address(shards))
+            return _probe_shards(written_copy(lines), filters)
+        by_shard = {shard: CuckooFilter(table) for shard, table in filters.collect()}
+        shared, min_chars = share(self.spark, by_shard), self.min_chars
+        # Two Python steps in one stage would double the number of workers on each executor.
+        return keyed_texts(docs).mapInArrow(
+            lambda batches: _screened(_line_keys(batches, min_chars), shared.value, shards), _LINES
+        )
 
     def _lines(self, docs: DataFrame) -> DataFrame:
         return keyed_texts(docs).mapInArrow(partial(_line_keys, min_chars=self.min_chars), _LINES)
@@ -174,23 +180,21 @@ class LineIndex:
 
 
 def _address(shards: int) -> dict[str, Column]:
-    return {"hash": F.xxhash64("key"), "shard": F.pmod(F.xxhash64("key"), F.lit(shards))}
-
-
-def _in_broadcast(filters: DataFrame) -> Column:
-    """Whether a line passes its filter, where the filters are small enough to go to the lines."""
-    by_shard = {shard: CuckooFilter(table) for shard, table in filters.collect()}
-    shared = share(filters.sparkSession, by_shard)
-
-    @F.arrow_udf("boolean")
-    def passes(shards: pa.Array, hashes: pa.Array) -> pa.Array:
-        passed = np.zeros(len(hashes), bool)
-        for shard, cuckoo in shared.value.items():
-            own = shards.to_numpy() == shard
-            passed[own] = cuckoo.contains(hashes.to_numpy()[own])
-        return pa.array(passed)
-
-    return passes("shard", "hash")
+    """A key's hash, which is its first 60 bits, and its shard."""
+    leading_bits = F.conv(F.substring(F.hex("key"), 1, 15), 16, 10).cast("long")
+    return {"hash": leading_bits, "shard": leading_bits % shards}
+
+
+def _screened(
+    batches: Iterable[pa.RecordBatch], filters: dict[int, CuckooFilter], shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Keep the lines that pass the filter at their ``_address``, given all filters."""
+    for lines in batches:
+        hashes, passed = matrix(lines["key"], ">u8")[:, 0] >> 4, np.zeros(len(lines), bool)
+        for shard, cuckoo in filters.items():
+            own = hashes % shards == shard
+            passed[own] = cuckoo.contains(hashes[own])
+        yield lines.filter(passed)
 
 
 def _probe_shards(lines: DataFrame, filters: DataFrame) -> DataFrame:
