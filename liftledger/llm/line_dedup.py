@@ -37,6 +37,8 @@ from liftledger.sources.files import Journal
 SHARD_KEYS = 250_000
 # How many lines one task checks against a filter that is not broadcast.
 PROBE_ROWS = 500_000
+# The keepers of so many of the most repeated keys are broadcast, at 40 bytes each.
+COMMON_KEYS = 1000
 
 _TABLES = {
     "references": "key binary, doc_id long, copies long",
@@ -91,9 +93,8 @@ class LineIndex:
         call on the same rows brings back the lines that deletions have made unique again. A null
         or empty text is one empty line and stays as it is, and so does any row without an id.
         """
-        suspects = written_copy(self._suspects(docs))
         drops = (
-            salted_lookup(suspects, self.repeated(), ["key"], "inner")
+            self._with_keepers(self._suspects(docs))
             .where("doc_id != keeper")
             .groupBy("row")
             .agg(F.flatten(F.collect_set("positions")).alias("positions"))
@@ -163,6 +164,18 @@ class LineIndex:
             lambda batches: _screened(_line_keys(batches, min_chars), shared.value, shards), _LINES
         )
 
+    def _with_keepers(self, suspects: DataFrame) -> DataFrame:
+        """The lines that the counts confirm as repeated, each with its key's ``keeper``.
+
+        Lines with the most common keys are settled where they are. Only the others are shuffled.
+        """
+        repeated = self.repeated()
+        common = repeated.orderBy(F.desc("n_docs"), "key").limit(COMMON_KEYS).drop("n_docs")
+        lines = written_copy(suspects.join(F.broadcast(common), "key", "left"))
+        others = lines.where("keeper IS NULL").drop("keeper")
+        others = salted_lookup(others, repeated.drop("n_docs"), ["key"], "inner")
+        return lines.where("keeper IS NOT NULL").unionByName(others)
+
     def _lines(self, docs: DataFrame) -> DataFrame:
         return keyed_texts(docs).mapInArrow(partial(_line_keys, min_chars=self.min_chars), _LINES)
 

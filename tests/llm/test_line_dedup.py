@@ -79,6 +79,7 @@ def test_deleting_documents_undoes_their_insertion(spark, tmp_path):
 def test_filters_too_large_to_broadcast_and_hot_lines(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_KEYS", 8)
     monkeypatch.setattr(line_dedup, "PROBE_ROWS", 16)
+    monkeypatch.setattr(line_dedup, "COMMON_KEYS", 2)
     rows = corpus(range(40))
     assert outcome(dedup_lines(documents(spark, rows))) == Counter(brute_force(rows, rows))
 
