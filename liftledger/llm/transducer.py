@@ -40,6 +40,9 @@ _CUTTING_RULES = (
 )
 _REMEMBERED, _REMEMBERED_LENGTH = 1_000_000, 48
 
+# For each stage in the making of a piece: its first part, its last part and the next merge's rank.
+_History = list[tuple[str, str, float]]
+
 
 def compile_model(serialized: bytes) -> PieceTransducer:
     """Compile the content of a model file. It must be a unigram or BPE model with byte fallback."""
@@ -82,16 +85,19 @@ class PieceTransducer:
     by_merges: bool
 
     def __post_init__(self) -> None:
-        self.states = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
-        self.weights = dict.fromkeys(self.costs, 0.0) if self.by_merges else self.costs
         self.fallback = 0.0 if self.by_merges else max(self.costs.values()) + _FALLBACK_PENALTY
+        # What returning to the root weighs from each state. Any single character can fall back.
+        states = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
+        self.weights = {state: math.inf if state[1:] else self.fallback for state in states}
+        self.weights |= dict.fromkeys(self.costs, 0.0) if self.by_merges else self.costs
         self.stretch = next(
             re.compile(stretch)
             for cut, stretch in _CUTTING_RULES
             if not any(map(re.compile(cut).search, self.ids))
         )
-        # Neither memo refers back to this object, so a worker frees both as soon as it drops it.
-        self._follows = _Memo(partial(_stay_apart, self.costs))
+        # No memo refers back to this object, so a worker frees them as soon as it drops it.
+        histories = _Memo(partial(_merge_history, self.costs))
+        self._follows = _Memo(partial(_stay_apart, self.costs, histories))
         self._paths = _Memo(copy(self)._shortest_path)
 
     def encode(self, text: str) -> bytes:
@@ -103,42 +109,73 @@ class PieceTransducer:
 
     def _shortest_path(self, symbols: str) -> bytes:
         """Dijkstra's search of the lattice that composing with the input gives; far arcs first."""
-        arrivals, frontier = {}, [(0.0, 0, "", "")]
-        while len(symbols) not in arrivals:
-            distance, ahead, previous, piece = heappop(frontier)
-            at = -ahead
-            if at in arrivals or self.by_merges and not self._follows[previous, piece]:
-                continue
-            arrivals[at] = piece
-            for end in range(at + 1, len(symbols) + 1):
-                state = symbols[at:end]
-                weight = self.weights.get(state, self.fallback if end == at + 1 else None)
-                if weight is not None:
+        weight_of, size = self.weights.get, len(symbols)
+        arrivals, frontier = {0: ""}, []
+        distance, at, piece = 0.0, 0, ""
+        while at < size:
+            end, state = at + 1, symbols[at]
+            weight = weight_of(state, self.fallback)
+            while weight is not None:
+                if weight != math.inf:
                     heappush(frontier, (distance + weight, -end, piece, state))
-                elif state not in self.states:
+                if end == size:
                     break
+                state += symbols[end]
+                end, weight = end + 1, weight_of(state)
+            while at in arrivals:
+                distance, ahead, previous, piece = heappop(frontier)
+                if not self.by_merges or self._follows[previous, piece]:
+                    at = -ahead
+            arrivals[at] = piece
 
-        backwards, at = [], len(symbols)
+        ids = array("i")
         while at:
             piece = arrivals[at]
             if piece in self.ids:
-                backwards.append(self.ids[piece])
+                ids.append(self.ids[piece])
             else:
-                backwards.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
+                ids.extend([self.byte_ids[byte] for byte in reversed(piece.encode())])
             at -= len(piece)
-        return array("i", reversed(backwards)).tobytes()
+        ids.reverse()
+        return ids.tobytes()
 
 
-def _stay_apart(ranks: dict[str, float], pair: tuple[str, str]) -> bool:
-    """Whether merging the characters of two pieces in rank order ends with those pieces."""
-    parts = list("".join(pair))
-    while len(parts) > 1:
+def _merge_history(ranks: dict[str, float], piece: str) -> _History:
+    """How merging in rank order builds a piece from its characters; empty if it never does."""
+    parts, history = list(piece), []
+    while True:
         merges = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-        at = merges.index(min(merges))
-        if merges[at] == math.inf:
-            break
+        rank = min(merges, default=math.inf)
+        history.append((parts[0], parts[-1], rank))
+        if rank == math.inf:
+            return history if len(parts) == 1 else []
+        at = merges.index(rank)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts == [piece for piece in pair if piece]
+
+
+def _stay_apart(
+    ranks: dict[str, float], histories: dict[str, _History], pair: tuple[str, str]
+) -> bool:
+    """Whether merging the characters of two pieces in rank order ends with those pieces.
+
+    Each side follows its own history until a merge across the seam outranks the next step of both.
+    Of equal ranks, the leftmost goes first.
+    """
+    previous, piece = pair
+    right = histories[piece]
+    if not previous or not right:
+        return bool(right)
+    steps = iter(right)
+    after, _, right_rank = next(steps)
+    for _, before, left_rank in histories[previous]:
+        while True:
+            across = ranks.get(before + after, math.inf)
+            if left_rank > across <= right_rank:
+                return False
+            if left_rank <= right_rank:
+                break
+            after, _, right_rank = next(steps)
+    return True
 
 
 class _Memo(dict):

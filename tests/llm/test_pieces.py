@@ -41,6 +41,20 @@ def test_any_text_gets_the_ids_of_the_library(serialized, library):
     check()
 
 
+@pytest.mark.parametrize("distinct_ranks", [3, 30_000])
+def test_any_merge_order_gives_the_ids_of_the_library(serialized, distinct_ranks):
+    # The published pieces with made-up ranks, which tie and may put a piece before its parts.
+    proto, draw = ModelProto.FromString(serialized), random.Random(0)
+    for piece in proto.pieces:
+        piece.score = -draw.randrange(distinct_ranks) if piece.type == piece.NORMAL else 0
+    model = compile_model(proto.SerializeToString())
+    library = SentencePieceProcessor(model_proto=proto.SerializeToString())
+    pieces = list(model.ids)
+    for _ in range(3000):
+        text = "".join(draw.choices(pieces, k=3))
+        assert memoryview(model.encode(text)).cast("i").tolist() == library.encode(text)
+
+
 def test_texts_are_solved_word_by_word(serialized):
     stretches = compile_model(serialized).stretch.findall(" One,  two.\nx².")
     assert stretches == [" One", ",", "  two", ".", "\n", "x²."]
