@@ -31,9 +31,9 @@ from liftledger.llm.words import BLOCK_BYTES
 from liftledger.scaling import broadcast_if_small, written_copy
 
 # Learnt lexicons hold the terms with at least this much evidence, as a log-likelihood ratio.
-_LEXICON_EVIDENCE = (6, 9, 14)
+_LEXICON_EVIDENCE = (3, 5, 9)
 # A telling term is at least this often in toxic documents, or halfway from the base rate to always.
-_MIN_PRECISION = 0.4
+_MIN_PRECISION = 0.6
 # The ballots that the label model is fitted on. More than so many distinct ones are an error.
 _MAX_BALLOTS = 200_000
 _TRAINING_ROWS_PER_TASK = 20_000
@@ -124,11 +124,15 @@ def _text_sample(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> pa.Table:
-    """The terms with the most ``evidence`` of going with a ``label`` near 1."""
+    """The terms with the most ``evidence`` of going with a ``label`` near 1.
+
+    A text counts by the term's weight in it. So one use in a long clean text does not excuse an
+    insult, and a long toxic text does not taint its whole vocabulary.
+    """
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     counts = (
         examples.select("text", "label")
-        .mapInArrow(_term_counts, "term long, toxic double, total long")
+        .mapInArrow(_term_counts, "term long, toxic double, total double")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     )
@@ -150,10 +154,11 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Table:
 
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "text", 4 * BLOCK_BYTES):
-        owners, terms = Terms(batch["text"]).distinct()
-        uses = pa.table({"term": terms.view(np.int64), "label": batch["label"].take(owners)})
+        owners, terms, weights = Terms(batch["text"]).distinct()
+        toxic = weights * batch["label"].to_numpy()[owners]
+        uses = pa.table({"term": terms.view(np.int64), "toxic": toxic, "total": weights})
         counts = uses.group_by("term", use_threads=False).aggregate(
-            [("label", "sum"), ("label", "count")]
+            [("toxic", "sum"), ("total", "sum")]
         )
         yield from counts.rename_columns(["term", "toxic", "total"]).to_batches()
 

@@ -33,18 +33,21 @@ class Terms:
         self.owners = np.concatenate([owners, *(owners[at] for at, _ in stems)])
         self.hashes = np.concatenate([words.hashes() << 1, *(mix(stem) | 1 for _, stem in stems)])
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a text and a term in it, once."""
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every pair of a text and a term in it, once, with the term's weight there."""
         coded = pa.array(self.hashes).dictionary_encode()
-        owners, codes, _ = _count_pairs(self.owners, coded.indices.to_numpy())
-        return owners, coded.dictionary.to_numpy()[codes]
+        owners, codes, weights = self._weigh(self.owners, coded.indices.to_numpy())
+        return owners, coded.dictionary.to_numpy()[codes], weights
 
     def weights(self, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the position in the vocabulary and the weight of each term that it has."""
         found, positions = vocabulary.find(self.hashes)
-        owners, positions, uses = _count_pairs(self.owners[found], positions)
+        return self._weigh(self.owners[found], positions)
+
+    def _weigh(self, owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        owners, codes, uses = _count_pairs(owners, codes)
         density = uses * _WORDS_PER_USE / (self.n_words[owners] + _PADDING_WORDS)
-        return owners, positions, np.tanh(density)
+        return owners, codes, np.tanh(density)
 
 
 def _count_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:

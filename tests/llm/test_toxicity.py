@@ -47,6 +47,16 @@ def test_without_labels_the_classifier_learns_terms_that_no_voter_knows(spark):
     assert hinted.score > 5 * clean.score
 
 
+def test_a_passing_use_in_long_clean_texts_does_not_excuse_an_insult(spark):
+    rows = [(n, " ".join(prose(n, 40, 200))) for n in range(80)]
+    rows += [(n, " ".join([*prose(n, 4000, 200), "grumph", "snarl"])) for n in range(80, 100)]
+    rows += [(n, " ".join([*prose(n, 20, 200), "grumph", "snarl"])) for n in range(100, 106)]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, frame(spark, [(n, int(n >= 100)) for n in range(105)], LABELS))
+    flagged = model.score(docs).where("predicted = 1").collect()
+    assert sorted(row.doc_id for row in flagged) == list(range(100, 106))
+
+
 def test_odd_rows_and_labels_get_defined_scores(spark):
     rows = [(n, " ".join(prose(n, 30, 200))) for n in range(60)] + odd_rows()
     rows += [(n, f"grumph snarl w{n}") for n in range(60, 70)]
