@@ -21,9 +21,12 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add each text's ``token_ids``, ``n_tokens``, and whether they decode to it as ``round_trip``.
 
     The ids are those of the SentencePiece library, without start or end marks; the spelling of such
-    a mark in a text is ordinary text. A round trip fails only where the normaliser loses something,
-    as with a literal "▁". An empty text has no ids, and a null text has null ids and 0 tokens.
-    ``model_path`` may be on any file system that Spark reads. Nothing is shuffled.
+    a mark in a text is ordinary text. A round trip fails only where the model loses something: what
+    its normaliser rewrites, such as a literal "▁", or an unknown character without byte fallback.
+    An empty text has no ids, and a null text has null ids and 0 tokens.
+
+    ``model_path`` names a unigram or BPE model, on any file system that Spark reads. Nothing is
+    shuffled.
     """
     shared = _shared_model(docs.sparkSession, model_path)
 
@@ -82,7 +85,7 @@ def _decode(model: PieceTransducer, lists: pa.ListArray) -> pa.Array:
     for spelled, start in zip(pc.binary_join(surfaces, b"").to_pylist(), cuts.tolist()):
         if spelled and spelled.startswith(b" "):
             first = next(number for number in ids[start:] if model.surfaces[number])
-            if first != model.byte_ids[ord(" ")]:
-                spelled = spelled[len(model.dummy_prefix) :]
+            if first not in (model.byte_ids[ord(" ")], model.unknown_id):
+                spelled = spelled[len(model.normaliser.dummy_prefix) :]
         texts.append(None if spelled is None else spelled.decode(errors="replace"))
     return pa.array(texts, pa.string())

@@ -2,9 +2,10 @@
 
 It is the composition of three machines, expanded only as far as an input leads:
 
-- the normaliser, which is deterministic and weightless, and marks word boundaries;
+- the normaliser, which is deterministic and weightless, maps characters and marks word boundaries;
 - the lexicon, a trie whose states are the prefixes of pieces. A final state puts out its id and
-  returns to the root, and a character that is no piece puts out the ids of its bytes;
+  returns to the root. A character that is no piece puts out the ids of its bytes, or in a model
+  without those, the unknown id once per run of such characters;
 - for BPE models, an acceptor of the pairs of pieces that the merge order leaves side by side.
 
 A unigram piece weighs its negated score. BPE scores are ranks, which do not add up, so there an arc
@@ -25,11 +26,16 @@ from functools import partial
 from heapq import heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-_BOUNDARY = "▁"
+from liftledger.llm.arrays import run_starts
+from liftledger.llm.normaliser import BOUNDARY, Normaliser, character_map
+
 # What a character outside the vocabulary costs in a unigram model, beyond the rarest piece.
 _FALLBACK_PENALTY = 10
+# What a user-defined piece gains there for each byte after its first.
+_USER_DEFINED_BONUS = 0.1
 # Where no piece spans a pair of characters, all paths pass the root between them. The stretches
 # from root to root are then solved one by one, and remembered. Each rule has the pairs that it cuts
 # and the stretches that it leaves; a model takes the first that cuts none of its pieces.
@@ -45,28 +51,42 @@ _History = list[tuple[str, str, float]]
 
 
 def compile_model(serialized: bytes) -> PieceTransducer:
-    """Compile the content of a model file. It must be a unigram or BPE model with byte fallback."""
+    """Compile the content of a model file. It must be a unigram or BPE model."""
     model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
     _require_supported(model)
-    ids, costs, byte_ids, surfaces = {}, {}, [0] * 256, []
+    trainer, spec = model.trainer_spec, model.normalizer_spec
+    by_merges = trainer.model_type == TrainerSpec.BPE
+    rules = character_map(spec.precompiled_charsmap)
+    ids, costs, byte_ids, surfaces, verbatim = {}, {}, [trainer.unk_id] * 256, [], []
     for number, entry in enumerate(model.pieces):
-        surface = model.trainer_spec.unk_surface.encode() if entry.type == kinds.UNKNOWN else b""
+        piece = entry.piece.replace(BOUNDARY, " ")
+        surface = piece.encode()
         if entry.type == kinds.NORMAL:
-            piece = entry.piece.replace(_BOUNDARY, " ")
-            ids[piece], costs[piece], surface = number, -entry.score, piece.encode()
+            ids[piece], costs[piece] = number, -entry.score
+        elif entry.type == kinds.USER_DEFINED:
+            ids[piece], costs[piece] = number, _USER_DEFINED_BONUS * (1 - len(entry.piece.encode()))
+            verbatim.append(entry.piece)
         elif entry.type == kinds.BYTE:
             surface = bytes.fromhex(entry.piece[3:5])
             byte_ids[surface[0]] = number
+        elif entry.type != kinds.UNUSED:
+            surface = trainer.unk_surface.encode() if entry.type == kinds.UNKNOWN else b""
         surfaces.append(surface)
+
+    # Where a user-defined piece starts, no rule of the character map applies.
+    if verbatim:
+        starts_verbatim = _longest_of(verbatim).match
+        rules = {source: target for source, target in rules.items() if not starts_verbatim(source)}
+        rules.update(zip(verbatim, verbatim))
     return PieceTransducer(
+        Normaliser(rules, " " * spec.add_dummy_prefix, spec.remove_extra_whitespaces),
         ids,
         costs,
         byte_ids,
         surfaces,
-        unknown_id=model.trainer_spec.unk_id,
-        dummy_prefix=" " * model.normalizer_spec.add_dummy_prefix,
-        collapse_spaces=model.normalizer_spec.remove_extra_whitespaces,
-        by_merges=model.trainer_spec.model_type == TrainerSpec.BPE,
+        unknown_id=trainer.unk_id,
+        by_merges=by_merges,
+        frozen=[piece.replace(BOUNDARY, " ") for piece in verbatim if by_merges],
     )
 
 
@@ -74,27 +94,33 @@ def compile_model(serialized: bytes) -> PieceTransducer:
 class PieceTransducer:
     """A compiled model. Inside it, a space stands for the word boundary."""
 
+    normaliser: Normaliser
     ids: dict[str, int]
     costs: dict[str, float]
     byte_ids: list[int]
     # The input side of the arc that puts out each id, as UTF-8. Decoding inverts these arcs.
     surfaces: list[bytes]
     unknown_id: int
-    dummy_prefix: str
-    collapse_spaces: bool
     by_merges: bool
+    # Pieces that are taken wherever they occur, and merge with nothing.
+    frozen: list[str]
 
     def __post_init__(self) -> None:
-        self.fallback = 0.0 if self.by_merges else max(self.costs.values()) + _FALLBACK_PENALTY
+        costs = dict.fromkeys(self.costs, 0.0) if self.by_merges else self.costs
+        # Every path pays this for each character, so that no arc weighs less than nothing.
+        toll = max(0.0, *(-cost / len(piece) for piece, cost in costs.items()))
+        self.fallback = 0.0 if self.by_merges else max(costs.values()) + _FALLBACK_PENALTY + toll
         # What returning to the root weighs from each state. Any single character can fall back.
         states = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
         self.weights = {state: math.inf if state[1:] else self.fallback for state in states}
-        self.weights |= dict.fromkeys(self.costs, 0.0) if self.by_merges else self.costs
+        self.weights |= {piece: cost + toll * len(piece) for piece, cost in costs.items()}
+        mergeable = self.ids.keys() - self.frozen
         self.stretch = next(
             re.compile(stretch)
             for cut, stretch in _CUTTING_RULES
-            if not any(map(re.compile(cut).search, self.ids))
+            if not any(map(re.compile(cut).search, mergeable))
         )
+        self._frozen = _longest_of(self.frozen)
         # No memo refers back to this object, so a worker frees them as soon as it drops it.
         histories = _Memo(partial(_merge_history, self.costs))
         self._follows = _Memo(partial(_stay_apart, self.costs, histories))
@@ -102,9 +128,17 @@ class PieceTransducer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as packed 32-bit integers."""
-        if self.collapse_spaces:
-            text = re.sub(" +", " ", text).lstrip(" ").rstrip(" " + _BOUNDARY)
-        symbols = text and self.dummy_prefix + text.replace(_BOUNDARY, " ")
+        symbols = self.normaliser(text)
+        parts = self._frozen.split(symbols) if self.frozen else [symbols]
+        parts[::2] = map(self._path, parts[::2])
+        parts[1::2] = (array("i", [self.ids[piece]]).tobytes() for piece in parts[1::2])
+        packed = b"".join(parts)
+        if self.byte_ids[0] != self.unknown_id:
+            return packed
+        ids = np.frombuffer(packed, np.int32)
+        return ids[(ids != self.unknown_id) | run_starts(ids)].tobytes()
+
+    def _path(self, symbols: str) -> bytes:
         return b"".join(map(self._paths.__getitem__, self.stretch.findall(symbols)))
 
     def _shortest_path(self, symbols: str) -> bytes:
@@ -140,6 +174,10 @@ class PieceTransducer:
         return ids.tobytes()
 
 
+def _longest_of(pieces: list[str]) -> re.Pattern:
+    return re.compile(f"({'|'.join(map(re.escape, sorted(pieces, key=len, reverse=True)))})")
+
+
 def _merge_history(ranks: dict[str, float], piece: str) -> _History:
     """How merging in rank order builds a piece from its characters; empty if it never does."""
     parts, history = list(piece), []
@@ -197,13 +235,11 @@ def _require_supported(model: ModelProto) -> None:
     trainer, normaliser, kinds = model.trainer_spec, model.normalizer_spec, ModelProto.SentencePiece
     unsupported = {
         "this model type": trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
-        "models without byte fallback": not trainer.byte_fallback,
-        "character maps": normaliser.precompiled_charsmap,
+        "character maps for decoding": model.denormalizer_spec.precompiled_charsmap,
         "boundaries other than a leading mark": trainer.treat_whitespace_as_suffix
         or not normaliser.escape_whitespaces,
-        "user-defined or unused pieces": any(
-            piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces
-        ),
+        "BPE models with unused pieces": trainer.model_type == TrainerSpec.BPE
+        and any(piece.type == kinds.UNUSED for piece in model.pieces),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"not supported: {', '.join(found)}")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from liftledger.llm.pieces import decode_pieces, encode_pieces
@@ -18,6 +18,9 @@ from tests.llm.corpora import assert_extras_pass_through, documents, frame, odd_
 
 FRAGMENTS = [" ", "  ", "\n", "\r", "\t", "▁", "the", "ing", "a", "aa", ".", ",", "1", "é", "<s>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
+# Characters that are composed, decomposed, turned into spaces or dropped, and user-defined pieces.
+REWRITTEN = ["e", "\u0301", "\u0323", "ﬁ", "Ａ", "½", "ｶ", "ﾞ", "ᄒ", "ᅡ", "ᆫ", "\xa0", "¨", "\x01", "𓀀"]
+USER_DEFINED = ["<sep>", "<sep>>", "ﬁ!", "▁<cls>", "ｶ"]
 
 
 @pytest.fixture(scope="module")
@@ -72,11 +75,53 @@ def test_unigram_weights_give_the_best_segmentation(serialized):
     for text in ["  Shortest   paths, in tropical semirings ", "naïve 𓀀 fallback\nline", "", " "]:
         assert memoryview(model.encode(text)).cast("i").tolist() == library.encode(text)
 
-    proto.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="byte fallback"):
+    proto.trainer_spec.treat_whitespace_as_suffix = True
+    with pytest.raises(ValueError, match="boundaries"):
         compile_model(proto.SerializeToString())
 
 
+def variant(serialized, model_type, byte_fallback, collapse_spaces):
+    """The published pieces with made-up scores, NFKC rules and made-up user-defined pieces."""
+    proto, draw = ModelProto.FromString(serialized), random.Random(0)
+    kinds, nfkc = ModelProto.SentencePiece, SentencePieceNormalizer(rule_name="nmt_nfkc")
+    rules = ModelProto.FromString(nfkc.serialized_model_proto())
+    proto.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    proto.normalizer_spec.remove_extra_whitespaces = collapse_spaces
+    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = model_type, byte_fallback
+    for piece in proto.pieces:
+        if piece.type == kinds.NORMAL and model_type == TrainerSpec.UNIGRAM:
+            piece.score = -draw.uniform(1, 12)
+            piece.type = kinds.UNUSED if len(set(piece.piece)) < len(piece.piece) else kinds.NORMAL
+        elif piece.type == kinds.BYTE and not byte_fallback:
+            piece.type = kinds.CONTROL
+    proto.pieces.extend(kinds(piece=piece, type=kinds.USER_DEFINED) for piece in USER_DEFINED)
+    return proto.SerializeToString()
+
+
+@pytest.mark.parametrize("model_type", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
+@pytest.mark.parametrize(("byte_fallback", "collapse_spaces"), [(True, False), (False, True)])
+def test_character_maps_user_defined_and_unknown_pieces(
+    serialized, model_type, byte_fallback, collapse_spaces
+):
+    changed = variant(serialized, model_type, byte_fallback, collapse_spaces)
+    model, library = compile_model(changed), SentencePieceProcessor(model_proto=changed)
+    fragments, draw = [*FRAGMENTS, *REWRITTEN, *USER_DEFINED, "!", ">", "<cls>"], random.Random(1)
+    for _ in range(5000):
+        text = "".join(draw.choices(fragments, k=draw.randrange(10)))
+        assert memoryview(model.encode(text)).cast("i").tolist() == library.encode(text), text
+
+
+def test_a_model_that_loses_characters_reports_it(spark, serialized, tmp_path):
+    changed = variant(serialized, TrainerSpec.UNIGRAM, byte_fallback=False, collapse_spaces=True)
+    (path := tmp_path / "lossy.model").write_bytes(changed)
+    library, texts = SentencePieceProcessor(model_proto=changed), ["a<sep>b", "ﬁne  Ａ", "𓀀𓀀 x"]
+    encoded = encode_pieces(documents(spark, enumerate(texts)), str(path))
+    rows = sorted(decode_pieces(encoded, str(path)).collect())
+    assert [row.token_ids for row in rows] == library.encode(texts)
+    assert [row.text for row in rows] == library.decode(library.encode(texts))
+    assert [row.round_trip for row in rows] == [True, False, False]
+
+
 def test_documents_are_encoded_and_decoded_again(spark, sample_dir, library):
     texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
     rows = [*enumerate([*texts, " " * 5000, "a ▁ b"]), *odd_rows()]
@@ -93,7 +138,7 @@ def test_documents_are_encoded_and_decoded_again(spark, sample_dir, library):
 
 def test_decoding_odd_ids(spark, library):
     space, lone_byte = library.piece_to_id("<0x20>"), library.piece_to_id("<0xC3>")
-    lists = [[], [1, *library.encode("hi there"), 2], [space, lone_byte], [300, 0, 300]]
+    lists = [[], [1, *library.encode("hi there"), 2], [space, lone_byte], [300, 0, 300], [0]]
     expected = [*map(library.decode, lists), library.decode([300, 0, 0]), None]
     rows = enumerate([*lists, [300, None, 99_999], None])
     decoded = decode_pieces(frame(spark, rows, "n int, token_ids array<int>"), default_model_path())
