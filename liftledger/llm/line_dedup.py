@@ -9,6 +9,7 @@ Every update of the index adds a run of three tables:
 
 The filters clear nearly all lines of a document, and the counts decide on the rest. The counts also
 say exactly when a key enters or leaves a filter, which is what makes deleting from it safe.
+Runs are merged from time to time, so the index grows with the corpus and not with its history.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from liftledger.llm.frames import keyed_texts, share, text, with_lookup
 from liftledger.llm.words import BLOCK_BYTES
 from liftledger.scaling import broadcast_if_small, salted_lookup, union_all, written_copy
 from liftledger.session import new_run_folder
-from liftledger.sources.files import Journal
+from liftledger.sources.files import Journal, child_names
 
 # The shards are doubled when they hold more keys than this on average.
 SHARD_KEYS = 250_000
@@ -39,6 +40,8 @@ SHARD_KEYS = 250_000
 PROBE_ROWS = 500_000
 # The keepers of so many of the most repeated keys are broadcast, at 40 bytes each.
 COMMON_KEYS = 1000
+# An update that finds so many runs merges them first.
+MAX_RUNS = 16
 
 _TABLES = {
     "references": "key binary, doc_id long, copies long",
@@ -82,6 +85,24 @@ class LineIndex:
         """Undo the insertion of documents, given as they were inserted. Others are ignored."""
         self._update(docs, -1)
 
+    def compact(self) -> None:
+        """Merge all runs into one, without what deletions have cancelled. No result changes."""
+        earlier, run = self._state["runs"], _new_run()
+        if len(earlier) < 2:
+            return
+        held = self._read("references", earlier).groupBy("key", "doc_id")
+        held = held.agg(F.sum("copies").alias("copies"))
+        self._write(held.where("copies > 0"), run, "references")
+        settled = {"run": F.lit(0), "change": F.lit(0)}
+        self._write(self._repeated(earlier).withColumns(settled), run, "counts")
+        self._write(self._read("filters", earlier[-1:]), run, "filters")
+        self._commit(runs=[run])
+
+    def superseded(self) -> list[str]:
+        """The folders of merged and of unfinished runs, which may be removed between updates."""
+        names = set(child_names(self.spark, self.path)) - set(self._journal.read().get("runs", ()))
+        return [f"{self.path}/{name}" for name in sorted(names) if name.startswith("run-")]
+
     def repeated(self) -> DataFrame:
         """Each repeated ``key`` as its SHA-256, with its ``n_docs`` and its ``keeper``."""
         return self._repeated(self._state["runs"]).drop("run", "change")
@@ -103,11 +124,13 @@ class LineIndex:
         return with_lookup(docs, drops, lambda found: drop(text(), found.positions))
 
     def _update(self, docs: DataFrame, sign: int) -> None:
-        earlier, run = self._state["runs"], f"run-{uuid.uuid4().hex}"
+        if len(self._state["runs"]) >= MAX_RUNS:
+            self.compact()
+        earlier, run = self._state["runs"], _new_run()
         asked = written_copy(self._lines(docs).select("key", "doc_id", F.lit(sign).alias("asked")))
         held = self._read("references", earlier)
         if earlier:
-            held = salted_lookup(held, asked.select("key").distinct(), ["key"], "left_semi")
+            held = _with_keys(held, written_copy(asked.select("key").distinct()))
         holders = written_copy(
             union_all([asked, held])
             .fillna(0)
@@ -130,10 +153,11 @@ class LineIndex:
         )
         self._write(counts.where(f"n_docs >= {self.min_docs} OR change < 0"), run, "counts")
 
-        shards = self._update_filters(earlier, run)
-        state = {**self._state, "runs": [*earlier, run], "shards": shards}
-        self._journal.commit(state)
-        self._state = state
+        self._commit(runs=[*earlier, run], shards=self._update_filters(earlier, run))
+
+    def _commit(self, **changes: object) -> None:
+        self._journal.commit(self._state | changes)
+        self._state |= changes
 
     def _update_filters(self, earlier: list[str], run: str) -> int:
         """Insert the keys that became repeated and delete those that ceased to be."""
@@ -192,6 +216,18 @@ class LineIndex:
         rows.write.parquet(f"{self.path}/{run}/{table}")
 
 
+def _new_run() -> str:
+    return f"run-{uuid.uuid4().hex}"
+
+
+def _with_keys(references: DataFrame, keys: DataFrame) -> DataFrame:
+    """The references to these keys. For a small update, the others are not shuffled."""
+    count = keys.count()
+    if scaling.fits_broadcast(count, count * hashlib.sha256().digest_size):
+        return references.join(F.broadcast(keys), "key", "left_semi")
+    return salted_lookup(references, keys, ["key"], "left_semi")
+
+
 def _address(shards: int) -> dict[str, Column]:
     """A key's hash, which is its first 60 bits, and its shard."""
     leading_bits = F.conv(F.substring(F.hex("key"), 1, 15), 16, 10).cast("long")

@@ -76,6 +76,24 @@ def test_deleting_documents_undoes_their_insertion(spark, tmp_path):
         LineIndex(spark, path, min_docs=2)
 
 
+def test_merged_runs_forget_deleted_documents_and_stay_reversible(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_RUNS", 2)
+    first, second, third = corpus(range(15)), corpus(range(15, 30)), corpus(range(30, 40))
+    index = LineIndex(spark, str(tmp_path))
+    index.insert(documents(spark, first + second + third))
+    index.delete(documents(spark, third))
+    assert not index.superseded()
+    index.delete(documents(spark, second))
+    assert len(index.superseded()) == 2
+    index.compact()
+
+    reopened = LineIndex(spark, str(tmp_path))
+    assert outcome(reopened.dedup(documents(spark, first))) == Counter(brute_force(first, first))
+    (run,) = set(map(str, tmp_path.glob("run-*"))) - set(reopened.superseded())
+    holders = spark.read.parquet(f"{run}/references").select("doc_id").distinct().collect()
+    assert sorted(row.doc_id for row in holders) == list(range(15))
+
+
 def test_filters_too_large_to_broadcast_and_hot_lines(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_KEYS", 8)
     monkeypatch.setattr(line_dedup, "PROBE_ROWS", 16)
