@@ -45,6 +45,13 @@ def stream_srm_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.stream_srm_monitor(events, new_run_folder(spark, "stream")).result()
 
 
+def stream_planned_split_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arm sizes against each experiment's planned split, kept current from a stream."""
+    inputs, root = Inputs(spark, data_dir), new_run_folder(spark, "stream")
+    events, splits = inputs.stream("user_events"), inputs["planned_splits"]
+    return cohorts.stream_planned_split_monitor(events, splits, root).result()
+
+
 def stream_member_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's running ad revenue, from a stream matched to the stored cohorts."""
     inputs = Inputs(spark, data_dir)

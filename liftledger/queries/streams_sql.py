@@ -1,6 +1,7 @@
 """The final results of ``streams`` in DuckDB SQL."""
 
 from liftledger.queries.csv_files_sql import FOLDER
+from liftledger.queries.enrollment_sql import SRM_PLANNED_SPLIT
 from liftledger.queries.scorecards_sql import SCORECARD_WELCH
 from liftledger.queries.shared_sql import (
     ARM_SIZES,
@@ -33,6 +34,8 @@ STREAM_SRM_MONITOR = f"""{EVENTS}
     SELECT sizes.*, p_value, srm_flag FROM {ARM_SIZES} sizes
     LEFT JOIN {sample_ratio(ARM_SIZES, "experiment_number")} USING (experiment_number)"""
 
+STREAM_PLANNED_SPLIT_MONITOR = SRM_PLANNED_SPLIT
+
 STREAM_MEMBER_REVENUE = f"""{EVENTS}
     SELECT {MEMBER}, coalesce(sum(ad_revenue), 0) AS total_ad_revenue,
            count(*) FILTER (new_event_name = 'ad_impression') AS impressions,

@@ -31,7 +31,7 @@ from liftledger.operators.acquisitions import (
 )
 from liftledger.operators.cohorts import cohort_horizon, member_days, member_totals
 from liftledger.operators.coverage import Events
-from liftledger.operators.enrollment import experiment_ends, srm_test
+from liftledger.operators.enrollment import experiment_ends, srm_planned_split, srm_test
 from liftledger.operators.revenue import PURCHASE, daily_ad_revenue, priced_events
 from liftledger.scaling import checkpoint, union_all
 from liftledger.session import new_run_folder
@@ -114,6 +114,25 @@ def stream_srm_monitor(
     return StreamJob(query, sizes.read)
 
 
+def stream_planned_split_monitor(
+    user_events: DataFrame,
+    splits: DataFrame,
+    root: str,
+    every: str | None = None,
+    buckets: int = USER_BUCKETS,
+) -> StreamJob:
+    """Like ``stream_srm_monitor``, but against each experiment's planned ``splits``.
+
+    The plan is applied when the table is read, so correcting it needs no replay of the events.
+    """
+    monitor = stream_srm_monitor(user_events, root, every, buckets)
+
+    def verdicts() -> DataFrame:
+        return srm_planned_split(monitor.read().select(*VARIANT, "users"), splits)
+
+    return StreamJob(monitor.query, verdicts)
+
+
 def stream_member_revenue(
     ad_events: DataFrame,
     members: DataFrame,

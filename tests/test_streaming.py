@@ -128,6 +128,19 @@ def test_batches_stops_and_restarts_do_not_change_the_result(feed, awkward_dir,
     assert_matches_sql(shown, sql, awkward_dir)
 
 
+def test_a_plan_given_after_a_stop_applies_to_all_earlier_users(feed, awkward_dir):
+    def monitor(splits):
+        return cohorts.stream_planned_split_monitor(feed["user_events"], splits, feed.root).result()
+
+    events, splits = awkward_tables()["user_events"], feed.fixed["planned_splits"]
+    feed.deliver(user_events=events[::2])
+    with stopping_at_commit("/arm_sizes/_batches", recorded=True):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            monitor(splits.limit(0))
+    feed.deliver(user_events=events[1::2])
+    assert_matches_sql(monitor(splits), streams_sql.STREAM_PLANNED_SPLIT_MONITOR, awkward_dir)
+
+
 @pytest.mark.parametrize("result_table", ["iap", "arm_sizes"])
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(feed, awkward_dir, result_table):
     start, sql = STREAMS[result_table]
