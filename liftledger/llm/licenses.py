@@ -23,23 +23,27 @@ TEMPLATE_CHARS = 4 << 20
 _HOLDER = (
     r"(?m)(?:copyright ?(?:\(c\)|©|[0-9]{4})|© ?[0-9]{4})[^\n]{0,100}?(?=all rights reserved|\. |$)"
 )
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"[.!?]\s|\n"
 # Keeps rounding from pruning a pair that lies exactly on a bound.
 _SLACK = 1e-9
 
+# Passages are located in words, end exclusive.
+_MATCH = "struct<negated: double, license: string, start: int, end: int>"
+_RUN = "struct<start: int, size: int>"
+
 
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     threshold: float = 0.8,
-    max_paragraphs: int = 5,
 ) -> DataFrame:
     """Find the templates that a passage of each document matches with ``threshold`` or more.
 
-    Passages are the sentences, the lines, the runs of up to ``max_paragraphs`` paragraphs and the
-    whole text. Case, punctuation, the spelling "licence" and copyright holders are ignored. Each
-    passage counts for its best template; ties go to the licence that sorts first.
+    A passage is any run of consecutive sentences or lines, from one to the whole text. Case,
+    punctuation, the spelling "licence" and copyright holders are ignored. Each passage counts for
+    its best template; ties go to the licence that sorts first. Passages that share over half the
+    words of each are one statement and the better match counts, so that a part of a licence is not
+    taken for a related one.
 
     Adds ``licenses`` (each ``license`` with its best ``dice``, best first), and the first of those
     as ``license`` and ``dice``. Without a match, as for a null, empty or one-word text, the list is
@@ -62,19 +66,12 @@ def scan_licenses(
     fewest = share * min(len(template.bigrams) for template in compiled)
 
     def candidates(present: Column) -> Column:
-        def could_match(template: Column) -> Column:
-            needed = share * F.size(template.bigrams)
-            return (F.size(present) >= needed) & (_overlap(present, template) >= needed)
-
-        return F.when(F.size(present) >= fewest, F.filter(catalog, could_match))
+        return F.when(F.size(present) >= fewest, _within_reach(present, catalog, share))
 
     def matches(body: Column) -> Column:
         def in_passages(rivals: Column) -> Column:
-            best = F.transform(
-                _passages(body, max_paragraphs),
-                lambda passage: _best_match(passage, rivals, threshold, share),
-            )
-            return F.when(F.size(rivals) > 0, _per_license(F.array_compact(best)))
+            found = _passage_matches(body, rivals, threshold, share)
+            return F.when(F.size(rivals) > 0, _per_license(found))
 
         present = F.array_distinct(F.filter(_bigrams(body), lambda bigram: bigram.isin(known)))
         return F.coalesce(let(let(present, candidates), in_passages), F.array())
@@ -111,59 +108,144 @@ def _normalised(body: Column) -> Column:
     )
 
 
+def _words(passage: Column) -> Column:
+    return F.array_remove(F.split(passage, r"[^\p{L}\p{N}]+"), "")
+
+
+def _pairs(words: Column) -> Column:
+    followers = F.slice(words, 2, F.size(words))
+    return F.transform(followers, lambda word, at: F.concat(words[at], F.lit(" "), word))
+
+
 def _bigrams(passage: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        return F.transform(followers, lambda word, at: F.concat(words[at], F.lit(" "), word))
+    return let(_words(passage), _pairs)
+
 
-    return let(F.array_remove(F.split(passage, r"[^\p{L}\p{N}]+"), ""), pairs)
+def _overlap(bigrams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, template.bigrams))
 
 
-def _passages(body: Column, max_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting(at: Column) -> Column:
-            counts = F.sequence(F.lit(1), F.least(F.size(paragraphs) - at, F.lit(max_paragraphs)))
-            return F.transform(counts, lambda n: F.array_join(F.slice(paragraphs, at + 1, n), "\n"))
+def _within_reach(bigrams: Column, templates: Column, share: float) -> Column:
+    """The templates that some of the distinct ``bigrams`` could match."""
 
-        return F.flatten(F.transform(paragraphs, lambda _, at: starting(at)))
+    def could_match(template: Column) -> Column:
+        needed = share * F.size(template.bigrams)
+        return (F.size(bigrams) >= needed) & (_overlap(bigrams, template) >= needed)
 
-    return F.array_distinct(
-        F.concat(
-            F.split(body, _SENTENCE_BREAK),
-            F.split(body, "\n"),
-            let(F.split(body, _PARAGRAPH_BREAK), runs),
-            F.array(body),
-        )
+    return F.filter(templates, could_match)
+
+
+def _passage_matches(body: Column, rivals: Column, threshold: float, share: float) -> Column:
+    """The best match of each run of sentences or lines that has one, in one pass over the text."""
+
+    def state(window: Column, found: Column) -> Column:
+        return F.struct(window.alias("window"), found.alias("found"))
+
+    def scored(so_far: Column) -> Column:
+        window = so_far.window
+
+        def against(near: Column) -> Column:
+            best = F.transform(
+                window.runs, lambda run: _best_match(window, run, near, threshold, share)
+            )
+            return F.when(F.size(near) > 0, F.array_compact(best)).otherwise(F.array())
+
+        return F.concat(so_far.found, let(_within_reach(window.recent, rivals, share), against))
+
+    def take(so_far: Column, words: Column) -> Column:
+        return state(_advance(so_far.window, words, rivals, share), scored(so_far))
+
+    def no(element: str) -> Column:
+        return F.array().cast(f"array<{element}>")
+
+    sentences = F.transform(F.split(body, _SENTENCE_BREAK), _words)
+    start = state(_window(no("string"), F.lit(0), no("string"), no(_RUN)), no(_MATCH))
+    return F.aggregate(F.filter(sentences, lambda words: F.size(words) > 0), start, take, scored)
+
+
+def _window(last: Column, end: Column, recent: Column, runs: Column) -> Column:
+    """The ``runs`` of sentences that stop at ``end``, after the word in ``last``; longest first.
+
+    Their sets of bigrams are nested, so each is the first ``size`` of the distinct ``recent`` ones.
+    """
+    return F.struct(
+        last.alias("last"), end.alias("end"), recent.alias("recent"), runs.alias("runs")
     )
 
 
-def _overlap(bigrams: Column, template: Column) -> Column:
-    return F.size(F.array_intersect(bigrams, template.bigrams))
+def _advance(window: Column, words: Column, rivals: Column, share: float) -> Column:
+    """Add a sentence to all runs, and begin a run with it.
+
+    A run that has outgrown every rival can never match again, and one with the same bigrams as a
+    shorter one always scores like it. Without these, the templates' size bounds the window's.
+    """
+
+    def run(start: Column, size: Column) -> Column:
+        return F.struct(start.alias("start"), size.alias("size"))
+
+    def extended(own: Column, added: Column) -> Column:
+        def grown(seen: Column) -> Column:
+            def grow(old: Column) -> Column:
+                held = F.size(F.filter(seen, lambda position: position <= old.size))
+                return run(old.start, old.size + F.size(added) - held)
+
+            return F.concat(F.transform(window.runs, grow), F.array(run(window.end, F.size(own))))
+
+        def pruned(runs: Column) -> Column:
+            def needed(one: Column, at: Column) -> Column:
+                fits = F.exists(rivals, lambda rival: F.size(rival.bigrams) >= share * one.size)
+                return fits & ~one.size.eqNullSafe(F.get(runs, at + 1).size)
 
+            return F.filter(runs, needed)
 
-def _best_match(passage: Column, rivals: Column, threshold: float, share: float) -> Column:
-    """The best template of a passage as its negated Dice coefficient and its licence, or null."""
+        def moved(runs: Column) -> Column:
+            longest = F.coalesce(F.get(runs, 0).size, F.lit(0))
+            recent = F.slice(F.array_union(added, window.recent), 1, longest)
+            return _window(F.slice(words, -1, 1), window.end + F.size(words), recent, runs)
+
+        positions = F.transform(added, lambda bigram: F.array_position(window.recent, bigram))
+        return let(let(let(F.array_remove(positions, 0), grown), pruned), moved)
+
+    bridge = F.transform(window.last, lambda word: F.concat(word, F.lit(" "), words[0]))
+    return let(
+        F.array_distinct(_pairs(words)),
+        lambda own: let(F.array_union(own, bridge), lambda added: extended(own, added)),
+    )
+
+
+def _best_match(
+    window: Column, run: Column, rivals: Column, threshold: float, share: float
+) -> Column:
+    """A run's best template as its negated Dice coefficient, its licence and its place, or null."""
 
     def best(own: Column) -> Column:
         def match(template: Column) -> Column:
             sizes = F.size(own), F.size(template.bigrams)
             dice = 2 * _overlap(own, template) / (sizes[0] + sizes[1])
-            scored = F.struct((-dice).alias("negated"), template.license.alias("license"))
+            scored = F.struct(-dice, template.license, run.start, window.end).cast(_MATCH)
             return F.when(F.least(*sizes) >= share * F.greatest(*sizes), scored)
 
         return F.array_min(F.filter(F.transform(rivals, match), lambda m: -m.negated >= threshold))
 
-    return let(F.array_distinct(_bigrams(passage)), best)
+    return let(F.slice(window.recent, 1, run.size), best)
+
+
+def _outdoes(other: Column, match: Column) -> Column:
+    """Whether ``other`` is a better match of what is mostly the same passage."""
+    shared = F.least(other.end, match.end) - F.greatest(other.start, match.start)
+    longer = F.greatest(other.end - other.start, match.end - match.start)
+    return (other.negated < match.negated) & (2 * shared > longer)
 
 
 def _per_license(matches: Column) -> Column:
-    def best_of(ordered: Column, name: Column) -> Column:
-        first = F.filter(ordered, lambda match: match.license == name)[0]
-        return F.struct(name.alias("license"), (-first.negated).alias("dice"))
+    def listed(ordered: Column) -> Column:
+        def take(best: Column, match: Column) -> Column:
+            named = F.array_contains(best.license, match.license)
+            outdone = F.exists(ordered, lambda other: _outdoes(other, match))
+            entry = F.struct(match.license.alias("license"), (-match.negated).alias("dice"))
+            return F.when(named | outdone, best).otherwise(F.concat(best, F.array(entry)))
 
-    return let(
-        F.sort_array(matches),
-        lambda ordered: F.transform(
-            F.array_distinct(ordered.license), lambda name: best_of(ordered, name)
-        ),
-    )
+        none = F.array().cast("array<struct<license: string, dice: double>>")
+        return F.aggregate(ordered, none, take)
+
+    return let(F.sort_array(matches), listed)

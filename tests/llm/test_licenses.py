@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
@@ -58,6 +58,58 @@ def test_the_size_bounds_prune_no_match(spark, threshold):
         assert row.licenses == ([(name, -negated)] if -negated >= threshold else [])
 
 
+def test_a_licence_set_by_single_newlines_is_found_inside_a_long_text(spark):
+    filler = "\n".join(" ".join(prose(n, 12)) for n in range(40))
+    cases = {}
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-3.0"):
+        words = FULL_TEXTS[name].split()
+        for width, gap in ((12, "\n"), (1, "\n"), (4, "\n\n")):
+            lines = (" ".join(words[at : at + width]) for at in range(0, len(words), width))
+            cases[f"{filler}\n{gap.join(lines)}\n{filler}"] = name
+    found = scan_licenses(documents(spark, enumerate(cases))).collect()
+    assert [row.licenses for row in sorted(found)] == [[(name, 1.0)] for name in cases.values()]
+
+
+def test_repeated_notices_inside_a_licence_do_not_hide_it(spark):
+    licence = FULL_TEXTS["MIT"].replace("\n\n", "\n" + "All rights reserved.\n" * 1000)
+    text = " ".join(prose(1, 300)) + licence + " ".join(prose(2, 300))
+    (row,) = scan_licenses(documents(spark, [(1, text)])).collect()
+    assert row.licenses == [("All-Rights-Reserved", 1.0), ("MIT", dice(licence, FULL_TEXTS["MIT"]))]
+
+
+def best_of_all_runs(sentences, templates, threshold):
+    words = " ".join(sentences).split()
+    edges = sorted({0, *accumulate(len(sentence.split()) for sentence in sentences)})
+    matches = {}
+    for start, end in combinations(edges, 2):
+        run = words[start:end]
+        negated, name = min((-dice(" ".join(run), text), name) for name, text in templates)
+        if -negated >= threshold:
+            matches[end, frozenset(pairwise(run))] = negated, name, start, end
+    best = {}
+    for negated, name, start, end in sorted(matches.values()):
+        if not any(
+            other < negated and 2 * (min(end, to) - max(start, at)) > max(end - start, to - at)
+            for other, _, at, to in matches.values()
+        ):
+            best.setdefault(name, -negated)
+    return list(best.items())
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_every_run_of_sentences_and_lines_is_compared(spark, threshold):
+    draw = random.Random(4)
+    templates = [Template(f"L{n}", " ".join(prose(n, 3 + 3 * n, 7))) for n in range(6)]
+    gaps = [" "] * 6 + ["\n", ". ", "\n\n"]
+    texts = []
+    for n in range(150):
+        first, second = (draw.choice(templates).text.split() for _ in range(2))
+        words = prose(n, n % 20, 7) + first[n % 3 :] + prose(-n, n % 15, 2) + second
+        texts.append("".join(word + draw.choice(gaps) for word in words))
+    for row in scan_licenses(documents(spark, enumerate(texts)), templates, threshold).collect():
+        assert row.licenses == best_of_all_runs(re.split(r"[.\n]", row.text), templates, threshold)
+
+
 def test_an_empty_table_and_unusable_templates(spark):
     empty = documents(spark, [])
     assert not scan_licenses(empty, TEMPLATES[:1]).collect()
