@@ -27,6 +27,8 @@ REMOVED = "[REDACTED]"
 _LETTERS = r"\p{L}\p{M}\p{N}"
 _TERM = Identifier("term", f"[{_LETTERS}]+")
 _SPANS = "array<struct<start: int, rank: int, kind: string, end: int, replacement: string>>"
+# Keeps rounding from pruning a term that lies exactly on its bound.
+_SLACK = 1e-9
 
 
 def initial_letters(term: Column) -> Column:
@@ -38,16 +40,15 @@ def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
     min_support: int = 2,
-    context_chars: int = 200,
     identifiers: Sequence[Identifier] = IDENTIFIERS,
     generalise: Callable[[Column], Column] = initial_letters,
 ) -> DataFrame:
     """Mask identifiers, and the terms of the same document that would reveal them.
 
-    Terms are lower-cased runs of letters and digits. A term occurs with an entity in a document if
-    it stands within ``context_chars`` of it. It reveals the entity if that is so in ``min_support``
-    documents or more, and it discloses ``max_disclosure`` or more of the entity's information. It
-    is then replaced everywhere in those documents.
+    Terms are lower-cased runs of letters and digits. A term occurs with an entity if a document
+    holds both, however far apart. It reveals the entity if that is so in ``min_support`` documents
+    or more, and it discloses ``max_disclosure`` or more of the entity's information. It is then
+    replaced everywhere in those documents.
 
     Adds ``spans`` (``kind``, ``start``, ``end`` and ``replacement``; in code points, end exclusive;
     by start, then in the order of ``identifiers``, with kind "term" last) and ``sanitised_text``.
@@ -66,10 +67,14 @@ def sanitise(
     blanked = _rewrite(
         F.col("text"), F.col("mentions"), lambda _, size: F.repeat(F.lit(" "), size)
     )
-    rest = mentions.select("row", "mentions", blanked.alias("rest"))
-
-    pairs = written_copy(_cooccurrences(rest, context_chars, generalise))
-    scores = _disclosures(pairs, docs.select(body.alias("text")), min_support, generalise)
+    rest = written_copy(mentions.select("row", "text", blanked.alias("rest")))
+
+    total = docs.count()
+    entities = _supported_entities(mentions, min_support)
+    frequencies = _term_frequencies(docs.select(body.alias("text")), rest, min_support, generalise)
+    words = _terms_beside(entities, rest, frequencies, generalise)
+    pairs = written_copy(_cooccurrences(entities, words, total, max_disclosure))
+    scores = _disclosures(pairs, total, min_support)
     revealing = written_copy(scores.where(F.col("disclosure") >= max_disclosure))
     risky = salted_lookup(pairs, revealing, ["entity", "term"], "inner").select("row", "term")
     terms = _term_spans(rest, written_copy(risky.distinct()), len(identifiers), generalise)
@@ -139,44 +144,72 @@ def _vocabulary(body: Column, generalise: Callable[[Column], Column]) -> Column:
     return let(terms, lambda own: F.array_union(own, F.transform(own, lambda t: generalise(t))))
 
 
-def _cooccurrences(
-    rest: DataFrame, context_chars: int, generalise: Callable[[Column], Column]
+def _supported_entities(mentions: DataFrame, min_support: int) -> DataFrame:
+    """Per distinct document, its ``copies`` and each ``entity`` that enough documents hold."""
+    held = written_copy(
+        mentions.select("row", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+        .groupBy("row", "entity")
+        .agg(F.count("*").alias("copies"))
+    )
+    supported = (
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"))
+        .where(F.col("with_entity") >= min_support)
+    )
+    return written_copy(salted_lookup(held, supported, ["entity"], "inner"))
+
+
+def _term_frequencies(
+    corpus: DataFrame, rest: DataFrame, min_support: int, generalise: Callable[[Column], Column]
+) -> DataFrame:
+    """Each ``term`` that enough documents hold, with their number."""
+    whole = _vocabulary(F.col("text"), generalise)
+    # A term that touches an identifier, as in "host192.0.2.1", shows only once that is blanked.
+    uncovered = F.array_except(_vocabulary(F.col("rest"), generalise), whole)
+    return (
+        corpus.select(F.explode(whole).alias("term"))
+        .union(rest.select(F.explode(uncovered)))
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"))
+        .where(F.col("with_term") >= min_support)
+    )
+
+
+def _terms_beside(
+    entities: DataFrame,
+    rest: DataFrame,
+    frequencies: DataFrame,
+    generalise: Callable[[Column], Column],
 ) -> DataFrame:
-    """Each document's distinct ``entity`` and ``term`` pairs. Every context has the empty term."""
-
-    def around(chars: Column, mention: Column) -> Column:
-        # One more character on each side shows whether the context's edge cuts a term.
-        wider = between(chars, mention.start, mention.end + 2 * (context_chars + 1))
-        context = F.regexp_replace(wider, rf"^[{_LETTERS}]++|[{_LETTERS}]++\z", "")
-        terms = F.array_append(_vocabulary(context, generalise), "")
-        return F.transform(terms, lambda term: F.concat_ws(" ", mention.entity, term))
-
-    padded = characters(F.concat(F.lit(" " * (context_chars + 1)), "rest", F.lit(" ")))
-    pairs = let(padded, lambda chars: F.transform("mentions", lambda m: around(chars, m)))
-    pair = F.split("pair", " ", 2)
-    return rest.select("row", F.explode(F.array_distinct(F.flatten(pairs))).alias("pair")).select(
-        "row", pair[0].cast("long").alias("entity"), pair[1].alias("term")
+    """Per distinct document with one of the ``entities``, its terms and their ``frequencies``."""
+    words = written_copy(
+        rest.join(entities, "row", "left_semi")
+        .select("row", "rest")
+        .dropDuplicates(["row"])
+        .select("row", F.explode(_vocabulary(F.col("rest"), generalise)).alias("term"))
     )
+    return salted_lookup(words, frequencies, ["term"], "inner")
 
 
-def _disclosures(
-    pairs: DataFrame, corpus: DataFrame, min_support: int, generalise: Callable[[Column], Column]
+def _cooccurrences(
+    entities: DataFrame, words: DataFrame, total: int, max_disclosure: float
 ) -> DataFrame:
+    """Each document's ``entity`` and ``term`` pairs, but for terms too common to be revealing.
+
+    As ``n(c, t) <= n(c)``, a term discloses a share d only if ``n(t) <= n(c) (N / n(c))^(1 - d)``.
+    """
+    commonest = F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - max_disclosure)
+    return entities.join(words, "row").where(F.col("with_term") <= commonest * (1 + _SLACK))
+
+
+def _disclosures(pairs: DataFrame, total: int, min_support: int) -> DataFrame:
     """The share of each entity's information that each term discloses, where support suffices."""
-    supported = written_copy(
-        pairs.groupBy("entity", "term")
-        .agg(F.count("*").alias("both"))
+    counts = (
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("both"))
         .where(F.col("both") >= min_support)
     )
-    entities = supported.where("term = ''").select("entity", F.col("both").alias("with_entity"))
-    terms = (
-        corpus.select(F.explode(_vocabulary(F.col("text"), generalise)).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
-    counts = salted_lookup(supported.where("term != ''"), entities, ["entity"], "inner")
-    counts = salted_lookup(written_copy(counts), terms, ["term"], "inner")
-    information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
+    information = F.log(total / F.col("with_entity"))
     mutual = information + F.log(F.col("both") / F.col("with_term"))
     return counts.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
 

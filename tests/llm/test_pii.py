@@ -52,7 +52,7 @@ def test_identifiers_are_the_valid_leftmost_matches(spark):
         *[(None, "mail a@b.cc")] * 2,
         *odd_rows(),
     ]
-    result = sanitise(documents(spark, rows), context_chars=20).collect()
+    result = sanitise(documents(spark, rows)).collect()
     expected = Counter((doc_id, brute_force(text)) for doc_id, text in rows)
     assert Counter((row.doc_id, base_spans(row)) for row in result) == expected
     for row in result:
@@ -87,5 +87,24 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     assert result.where("doc_id = 0").first().sanitised_text == "[REDACTED] velvet [EMAIL]"
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
+    far = "and so on " * 60
+    cases = [
+        *[(f"Zyxwell {far}zw@example.org", f"[REDACTED] {far}[EMAIL]")] * 3,
+        *[("Quorra q@example.org", "[REDACTED] [EMAIL]")] * 4,
+        *[(f"Quorra {far}q@example.org", f"[REDACTED] {far}[EMAIL]")] * 6,
+        *[("v@example.org Velmont", "[EMAIL] [REDACTED]")] * 9,
+        (f"v@example.org {far}Velmont", f"[EMAIL] {far}[REDACTED]"),
+        *[("kiosk192.0.2.1", "[REDACTED][IP]")] * 2,
+        (f"Hermit {far}h@example.org", f"Hermit {far}[EMAIL]"),
+        ("Velmont alone", "Velmont alone"),
+        *[(far, far)] * 100,
+    ]
+    rows = [(n, *case) for n, case in enumerate(cases)]
+    rows += [(None, f"Twinby {far}t@example.org", f"[REDACTED] {far}[EMAIL]")] * 2
+    result = sanitise(documents(spark, [row[:2] for row in rows]))
+    assert Counter(result.select("doc_id", "text", "sanitised_text").collect()) == Counter(rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not sanitise(documents(spark, [])).collect()
