@@ -24,9 +24,10 @@ def format_pages(
 ) -> DataFrame:
     """One row per conversation and ``page`` of turn numbers, so that a huge one is spread out.
 
-    Each has the page's ``segments`` (``text``, ``loss``) and ``n_turns``, and the verdict on the
-    whole conversation: ``valid`` if every turn was allowed, else ``first_error``, the position from
-    0 of the first that was not; and ``complete`` if it also ends in a final state.
+    Each has the page's ``segments`` (``text``, ``loss``) and ``n_turns``, whether it ``opens`` the
+    conversation, and the verdict on the whole of that: ``valid`` if every turn was allowed, else
+    ``first_error``, the position from 0 of the first that was not; and ``complete`` if it also ends
+    in a final state.
 
     Each page is run from every state, and only those outcomes are chained per conversation.
     """
@@ -45,6 +46,7 @@ def format_pages(
         *_PAGE,
         F.when(F.col("opens"), opened).otherwise(segments).alias("segments"),
         F.size("turns").cast("long").alias("n_turns"),
+        "opens",
         "valid",
         "complete",
         "first_error",
@@ -67,6 +69,11 @@ def format_conversations(
             F.flatten(_in_order("page", "segments").segments).alias("segments"),
         )
     )
+    return with_formatted_text(conversations)
+
+
+def with_formatted_text(segmented: DataFrame) -> DataFrame:
+    """Add the ``formatted`` text of each row's ``segments``, and the ``loss_spans`` within it."""
     spans = F.zip_with(
         "segments",
         sums_before(F.transform("segments", lambda piece: F.length(piece.text))),
@@ -74,7 +81,7 @@ def format_conversations(
             piece.loss, F.struct(start.alias("start"), (start + F.length(piece.text)).alias("end"))
         ),
     )
-    return conversations.withColumns(
+    return segmented.withColumns(
         {"formatted": F.array_join("segments.text", ""), "loss_spans": F.array_compact(spans)}
     )
 

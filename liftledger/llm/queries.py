@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.llm.chat import format_conversations, masked_texts
+from liftledger.llm.chat import format_pages, masked_texts, with_formatted_text
 from liftledger.llm.chat_template import ChatTemplate
 from liftledger.llm.decontamination import find_contamination
 from liftledger.llm.identifiers import IDENTIFIERS
@@ -130,21 +130,33 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations, and sum up the turns and loss text that the output reads back as."""
-    read_back = format_conversations(turns, template).withColumns(
+    """Format conversations, and sum up the turns and loss text that the output reads back as.
+
+    Each page is read back on its own. Only the two texts to be hashed are joined per conversation.
+    """
+    formatted = F.col("formatted")
+    missing_opening = F.when(F.col("opens"), "").otherwise(template.opening)
+    read_back = with_formatted_text(format_pages(turns, template)).withColumns(
         {
-            "turns": template.parse(F.col("formatted")),
-            "loss_text": F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), ""),
+            "turns": template.parse(F.concat(missing_opening, formatted)),
+            "loss_text": F.array_join(masked_texts(formatted, F.col("loss_spans")), ""),
         }
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
+    texts = F.struct("page", F.array_join(lines, "").alias("listing"), "loss_text")
+    conversations = read_back.groupBy("conv_id", "valid", "complete").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sort_array(F.collect_list(texts)).alias("pages"),
+    )
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        _sha256(F.col("loss_text")).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "n_turns",
+        _sha256(F.array_join("pages.listing", "")).alias("turns_sha256"),
+        "loss_chars",
+        _sha256(F.array_join("pages.loss_text", "")).alias("loss_sha256"),
+        "formatted_chars",
         "valid",
         "complete",
     )

@@ -2,12 +2,14 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from liftledger.llm.chat import format_conversations, format_pages, masked_texts
 from liftledger.llm.chat_template import ChatTemplate
+from liftledger.llm.queries import chat_round_trip
 from tests.llm.corpora import frame
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -70,6 +72,25 @@ def test_any_rows_read_back_from_the_output(spark):
         assert masked == [text for *_, speaker, text in own if speaker == "assistant"]
 
 
+def test_a_long_conversation_is_read_back_before_its_pages_are_joined(spark):
+    # Made-up turns that fill three pages.
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"é{turn}</s>") for turn in range(2500)]
+    result = chat_round_trip(frame(spark, rows, TURNS))
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    per_conversation, per_page = plan.split("Aggregate [conv_id", 1)
+    for step in ("regexp_extract_all(", "regexp_replace(", "split("):
+        assert step in per_page and step not in per_conversation
+
+    listing = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
+    loss = "".join(text for *_, role, text in rows if role == "assistant")
+    (row,) = result.collect()
+    assert row.turns_sha256 == sha256(listing.encode()).hexdigest()
+    assert row.loss_sha256 == sha256(loss.encode()).hexdigest()
+    assert (row.n_turns, row.loss_chars, row.complete) == (2500, len(loss), True)
+    whole = format_conversations(frame(spark, rows, TURNS)).first()
+    assert row.formatted_chars == len(whole.formatted)
+
+
 def test_a_template_of_ones_own_and_its_pages(spark):
     template = ChatTemplate(
         transitions={"even": {"q": "odd"}, "odd": {"a": "even"}},
