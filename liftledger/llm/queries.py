@@ -6,6 +6,7 @@ Where an operator returns texts, the report has their SHA-256, so that runs are
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,16 +14,22 @@ from pyspark.sql import functions as F
 
 from liftledger.llm.chat import format_pages, masked_texts, with_formatted_text
 from liftledger.llm.chat_template import ChatTemplate
+from liftledger.llm.conversation_repair import repair_conversations, repaired_turns, summarise
 from liftledger.llm.decontamination import find_contamination
+from liftledger.llm.digests import joined_sha256
 from liftledger.llm.identifiers import IDENTIFIERS
+from liftledger.llm.lexical_search import LexicalIndex
 from liftledger.llm.licenses import scan_licenses
 from liftledger.llm.line_dedup import dedup_lines
 from liftledger.llm.near_dedup import near_duplicates
 from liftledger.llm.pieces import encode_pieces
 from liftledger.llm.pii import sanitise
+from liftledger.llm.secret_ledger import scan_secrets
+from liftledger.llm.secret_rules import GENERIC_RULES
 from liftledger.llm.substring_dedup import dedup_substrings
 from liftledger.llm.top_k import quantize, top_k
 from liftledger.llm.toxicity import ToxicityModel, fit_toxicity
+from liftledger.scaling import join_null_safe
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,24 +77,26 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers in each document, and the terms that would give them away."""
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*kinds))
-
-    def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(entries, ",")
-
-    kinds = [identifier.kind for identifier in IDENTIFIERS]
     return sanitise(table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
-        _sha256(listed(of_kinds(*kinds))).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        *_span_figures("spans", [identifier.kind for identifier in IDENTIFIERS]),
         _sha256(F.col("sanitised_text")).alias("sanitised_sha256"),
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and how many of each generic kind."""
+    return scan_secrets(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", *_span_figures("findings", [rule.kind for rule in GENERIC_RULES])
+    )
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents that match its words best."""
+    index = LexicalIndex.build(table(spark, data_dir, "documents"))
+    return index.search(table(spark, data_dir, "benchmark"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once runs of twenty words stay only where they come first."""
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
@@ -162,5 +171,33 @@ def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
 
 
+def repair_report(turns: DataFrame) -> DataFrame:
+    """Repair conversations, and sum up each one's faults, its edits and its ``role:text`` lines."""
+    repairs = repair_conversations(turns)
+    lines = F.transform(repaired_turns(), lambda turn: F.concat_ws(":", turn.role, turn.text))
+    listing, name = F.array_join(lines, "\n"), "repaired_sha256"
+    short = summarise(repairs.whole, F.first(_sha256(listing)).alias(name))
+    pages = repairs.paged.select("conv_id", "page", F.nullif(listing, F.lit("")).alias("text"))
+    digests = joined_sha256(pages, "conv_id", "page", "\n").toDF("conv_id", name)
+    return short.unionByName(join_null_safe(summarise(repairs.paged), digests, ["conv_id"]))
+
+
+def _span_figures(spans: str, kinds: Sequence[str]) -> list[Column]:
+    """How many spans there are of each of the kinds, a digest of those, and a list of all."""
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter(spans, lambda span: span.kind.isin(*wanted))
+
+    def listed(chosen: Column) -> Column:
+        entries = F.transform(chosen, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(entries, ",")
+
+    return [
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        _sha256(listed(of_kinds(*kinds))).alias("base_sha256"),
+        listed(F.col(spans)).alias("spans"),
+    ]
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)

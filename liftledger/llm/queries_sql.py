@@ -111,3 +111,24 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
            AS rank, vec_id, score
 FROM scored QUALIFY rank <= 10
 """
+
+BEST_MATCHING_DOCUMENTS = f"""
+WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents WHERE len(words) > 0),
+corpus AS (SELECT count(*) AS n_docs, sum(len(words))::BIGINT AS n_terms FROM docs),
+uses AS (
+    SELECT doc_id, n, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS term FROM docs) GROUP BY doc_id, n, term
+),
+scored AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n * n_docs) // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT item_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark)
+    JOIN uses USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER
+           AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""
