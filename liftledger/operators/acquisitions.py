@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from liftledger.columns import ACQUIRED, ARM, DAY, EVENT_NAME, EXPERIMENT, MEMBER, USER, VARIANT
 from liftledger.functions.dates import Day, in_range
 from liftledger.functions.scalars import present
+from liftledger.operators.bloom import probably_among
 from liftledger.scaling import per_user_day, salted_lookup
 
 INSTALL_EVENT = "new_user"
@@ -56,9 +57,14 @@ def installs_among(days: DataFrame) -> DataFrame:
 
 
 def daily_acquisitions(user_events: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """One row per user and day of install, with the assignment and the given attributes."""
+    """One row per user and day of install, with the assignment and the given attributes.
+
+    Most events come from users who installed on another day. A Bloom filter of the install days
+    drops those where they are read, so that sorting and shuffling follow the installs.
+    """
     relevant = user_events if attributes else user_events.where(bears_on_assignment())
-    return installs_among(user_days(relevant, attributes))
+    installs = user_events.where(is_install() & present(DAY, USER))
+    return installs_among(user_days(probably_among(relevant, installs, [DAY, USER]), attributes))
 
 
 def cohort_members(acquisitions: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
