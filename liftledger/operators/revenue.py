@@ -6,6 +6,8 @@ shuffle, so a placeholder id that sends a third of all events still ends up as o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +39,12 @@ def merged_ad_figures() -> list[Column]:
     ]
 
 
-def daily_ad_revenue(ad_events: DataFrame) -> DataFrame:
+def daily_ad_revenue(ad_events: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Revenue, impressions and progress per day and user; events without a user form one group.
 
     Revenue counts on events of any name. Events are first reduced per world by hashing, so that the
-    sort which the highest pair needs sees only those few rows.
+    sort which the highest pair needs sees only those few rows. ``extra`` aggregates, such as a
+    maximum under its column's name, are applied at both steps.
     """
     per_world = (
         ad_events.where(present(DAY))
@@ -52,9 +55,10 @@ def daily_ad_revenue(ad_events: DataFrame) -> DataFrame:
             F.max("time_in_game").alias("max_time_in_game"),
             F.max("session_number").alias("max_session_number"),
             F.max("max_level").alias("max_level"),
+            *extra,
         )
     )
-    return per_user_day(per_world, merged_ad_figures())
+    return per_user_day(per_world, [*merged_ad_figures(), *extra])
 
 
 def priced_events(currency_events: DataFrame, bucket_seconds: int = PURCHASE_SECONDS) -> DataFrame:

@@ -54,6 +54,14 @@ def refresh_tables(
     update_cohorts(store, first, last)
 
 
+def refresh_cohorts(store: Store) -> None:
+    """Bring the sample-ratio report and all cohorts up to the days that are loaded by now."""
+    publish_srm_report(store.daily[ACQUISITIONS].read(), store.srm_path)
+    repair_cohorts(store)
+    if days := store.daily[ACQUISITIONS].loaded_days():
+        update_cohorts(store, min(days), max(days))
+
+
 def absorb_late_events(store: Store, events: Events) -> None:
     """Reload the days that got events after their load, and repair the cohorts built on them."""
 
@@ -71,9 +79,7 @@ def refresh_as_recorded(store: Store, events: Events, coverage: DataFrame) -> No
         load_as_recorded(store, dataset, events[dataset], coverage)
 
     side_by_side(store.spark, load, DATASETS)
-    publish_srm_report(store.daily[ACQUISITIONS].read(), store.srm_path)
-    if days := store.daily[ACQUISITIONS].loaded_days():
-        update_cohorts(store, min(days), max(days))
+    refresh_cohorts(store)
 
 
 def replay_refreshes(store: Store, events: Events, coverage: DataFrame) -> None:

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.columns import DAY, RECEIVED, USER
-from liftledger.functions.dates import on_days, utc_month
+from liftledger.functions.dates import utc_month
 from liftledger.functions.scalars import present, sum_or_zero
-from liftledger.operators.revenue import PURCHASE, dedup_purchases, furthest_progress
-from liftledger.scaling import checkpoint, distinct_values, join_null_safe, union_all
-from liftledger.sources.merge_table import USER_BUCKETS, MergeTable, accumulate
-from liftledger.sources.partitions import read_partitions, write_snapshot
-from liftledger.sources.schemas import PURCHASES
+from liftledger.operators.revenue import dedup_purchases, furthest_progress
+from liftledger.scaling import checkpoint, distinct_values, union_all
+from liftledger.sources.merge_table import MergeStore, MergeTable, folding
+from liftledger.sources.seen_purchases import PURCHASES_PER_DAY, SeenPurchases
 
-COUNTED_PURCHASES = {**PURCHASES, "batch": "bigint"}
 USER_TOTALS = {
     USER: "string",
     "first_date": "date",
@@ -40,26 +38,29 @@ def _lifetime_figures() -> list[Column]:
 class UserTotals:
     """The totals, and the purchases already in them so that a later copy is not counted again.
 
-    The totals are split into ``buckets`` of users, and a batch rewrites only those it has news for.
+    A batch appends one row for each of its own users, whatever the size of the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = USER_BUCKETS) -> None:
-        self.spark, self._purchases_path = spark, f"{root}/counted_purchases"
-        self.table = MergeTable(spark, f"{root}/user_totals", USER_TOTALS, buckets=buckets)
+    def __init__(
+        self, spark: SparkSession, root: str, purchases_per_day: int = PURCHASES_PER_DAY
+    ) -> None:
+        self.store = MergeStore(spark, f"{root}/user_totals")
+        fold = folding([USER], _lifetime_figures())
+        self.table = MergeTable(self.store, "users", USER_TOTALS, fold)
+        self._seen = SeenPurchases(self.store, purchases_per_day)
 
     def merge(self, batch: int, ad_events: DataFrame, currency_events: DataFrame) -> None:
         """Add newly arrived events. Batch numbers must rise; a replayed batch changes nothing."""
-        if self.table.has_merged(batch):
+        if self.store.has_merged(batch):
             return
         dates = f"{DAY} AS first_date", f"{DAY} AS last_date"
         ads = ad_events.where(present(USER, DAY)).selectExpr(
             USER, *dates, "ad_revenue AS total_ad_revenue", "max_world", "max_level"
         )
-        purchases = self._new_purchases(batch, currency_events).selectExpr(
-            USER, *dates, "1L AS purchases", "price_usd AS total_iap_revenue"
-        )
-        changes = checkpoint(union_all([ads, purchases]).groupBy(USER).agg(*_lifetime_figures()))
-        self.table.merge(batch, changes, accumulate([USER], _lifetime_figures()))
+        new = self._seen.unseen(checkpoint(dedup_purchases(currency_events.where(present(USER)))))
+        spend = new.selectExpr(USER, *dates, "1L AS purchases", "price_usd AS total_iap_revenue")
+        changes = self.table.fold(union_all([ads, spend]))
+        self.store.merge(batch, {self.table: changes, **self._seen.additions(new, batch)})
 
     def catch_up(self, ad_events: DataFrame, currency_events: DataFrame) -> None:
         """Merge what two whole event tables have received since last time, month by UTC month.
@@ -75,15 +76,5 @@ class UserTotals:
             self.merge(batch, ad_events.where(arrived), currency_events.where(arrived))
 
     def _unmerged(self) -> Column:
-        last = self.table.last_batch()
+        last = self.store.last_batch()
         return F.lit(True) if last is None else F.col(RECEIVED) > F.timestamp_micros(F.lit(last))
-
-    def _new_purchases(self, batch: int, currency_events: DataFrame) -> DataFrame:
-        """Store and return the batch's purchases that no earlier batch had."""
-        events = currency_events.where(present(USER, "price_usd"))
-        counted = read_partitions(self.spark, self._purchases_path, COUNTED_PURCHASES)
-        same_days = on_days(DAY, distinct_values(events, DAY))
-        earlier = counted.where(same_days & (F.col("batch") < batch))
-        new = join_null_safe(dedup_purchases(events).drop("copies"), earlier, PURCHASE, "left_anti")
-        write_snapshot(new, f"{self._purchases_path}/batch={batch}", "parquet")
-        return read_partitions(self.spark, self._purchases_path, PURCHASES, [f"batch={batch}"])

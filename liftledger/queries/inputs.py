@@ -47,6 +47,10 @@ class Inputs:
         """The event tables behind the given daily datasets, by default behind all."""
         return {dataset: self[EVENT_TABLES[dataset]] for dataset in datasets or DATASETS}
 
+    def event_streams(self) -> dict[str, DataFrame]:
+        """The event tables as streams, by the daily dataset that each is behind."""
+        return {dataset: self.stream(table) for dataset, table in EVENT_TABLES.items()}
+
     def days(self, *datasets: str) -> tuple[date, date]:
         """The first and last event date of those tables together."""
         return event_span(self.events(*datasets).values()) or NO_DAYS

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.columns import ACQUIRED, USER, VARIANT
 from liftledger.operators.acquisitions import ORIGIN, cohort_members
+from liftledger.plans.refresh import refresh_cohorts
 from liftledger.queries.inputs import Inputs
 from liftledger.session import new_run_folder
 from liftledger.sources.csv_folder import CsvFolder
-from liftledger.sources.schemas import EVENT_TABLES
 from liftledger.streaming import cohorts, daily, revenue_files, scorecard
 
 
@@ -17,26 +17,36 @@ def stream_daily_acquisitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily acquisitions from a stream, with three days for late events."""
     events = Inputs(spark, data_dir).stream("user_events")
     job = daily.stream_daily_acquisitions(events, new_run_folder(spark, "stream"))
-    return job.result().select(ACQUIRED, USER, *VARIANT, *ORIGIN)
+    return job.final_result().select(ACQUIRED, USER, *VARIANT, *ORIGIN)
 
 
 def stream_daily_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily ad table from a stream, with three days for late events."""
     events = Inputs(spark, data_dir).stream("ad_events")
-    return daily.stream_daily_ad_revenue(events, new_run_folder(spark, "stream")).result()
+    return daily.stream_daily_ad_revenue(events, new_run_folder(spark, "stream")).final_result()
 
 
 def stream_daily_iap_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend from a stream, with repeated purchases removed across batches."""
     events = Inputs(spark, data_dir).stream("currency_events")
-    return daily.stream_daily_iap_revenue(events, new_run_folder(spark, "stream")).result()
+    return daily.stream_daily_iap_revenue(events, new_run_folder(spark, "stream")).final_result()
 
 
 def stream_day_zero_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who pays on the day of install, from the install and purchase streams."""
     inputs = Inputs(spark, data_dir)
     streams = inputs.stream("user_events"), inputs.stream("currency_events")
-    return daily.stream_day_zero_revenue(*streams, new_run_folder(spark, "stream")).result()
+    return daily.stream_day_zero_revenue(*streams, new_run_folder(spark, "stream")).final_result()
+
+
+def refresh_from_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort totals from a store that three streams load, each day as it closes."""
+    inputs = Inputs(spark, data_dir)
+    store, (start, _) = inputs.new_store(), inputs.days()
+    for job in daily.feed_store(store, inputs.event_streams(), start).values():
+        job.query.awaitTermination()
+    refresh_cohorts(store)
+    return store.cohorts.read()
 
 
 def stream_srm_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +71,7 @@ def stream_member_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cohort_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort members and their totals, kept current from all three event streams."""
-    inputs = Inputs(spark, data_dir)
-    events = {dataset: inputs.stream(table) for dataset, table in EVENT_TABLES.items()}
+    events = Inputs(spark, data_dir).event_streams()
     return cohorts.stream_cohort_totals(events, new_run_folder(spark, "stream")).result()
 
 

@@ -30,6 +30,20 @@ STREAM_DAY_ZERO_REVENUE = f"""{_KEPT}
     FROM acquisitions JOIN purchases USING (user_pseudo_id)
     WHERE event_date = acquisition_date GROUP BY 1, 2"""
 
+_CLOSED_THROUGH = "DATE '1970-01-01' + floor(epoch(max(received_at)) / 86400)::INTEGER - 4"
+_ON_CLOSED_DAYS = f"""{_IN_TIME} AND event_date <= (
+    SELECT {_CLOSED_THROUGH} FROM user_events WHERE {_IN_TIME} AND user_pseudo_id IS NOT NULL)"""
+_AS_FAR_AS_CLOSED = f"""(
+    SELECT members.*, greatest(-1, least(
+        coalesce(last_seen - acquisition_date, -1),
+        coalesce((SELECT {_CLOSED_THROUGH} FROM ad_log) - acquisition_date, -1),
+        coalesce((SELECT {_CLOSED_THROUGH} FROM priced) - acquisition_date, -1)))::INTEGER last_day
+    FROM members LEFT JOIN ends USING (experiment_number))"""
+
+REFRESH_FROM_STREAMS = f"""{event_tables(_ON_CLOSED_DAYS, _IN_TIME, _IN_TIME)}
+    SELECT {MEMBER}, last_day, total_ad_revenue, total_iap_revenue, value AS total_revenue
+    FROM {totals_of(_AS_FAR_AS_CLOSED)}"""
+
 STREAM_SRM_MONITOR = f"""{EVENTS}
     SELECT sizes.*, p_value, srm_flag FROM {ARM_SIZES} sizes
     LEFT JOIN {sample_ratio(ARM_SIZES, "experiment_number")} USING (experiment_number)"""

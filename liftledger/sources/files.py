@@ -42,6 +42,12 @@ def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> byte
         return bytes(stream.readAllBytes())
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
 def _entries(spark: SparkSession, folder: str):
     system, target = _resolve(spark, folder)
     return system.listStatus(target) if system.exists(target) else []
@@ -73,16 +79,28 @@ def publish(spark: SparkSession, staged: str, path: str) -> None:
         raise FileExistsError(f"cannot publish {path}; is another run writing here?")
 
 
+class OwnFolder:
+    """A new folder under a random name. Only a folder that was made this way is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with what was written into it."""
+        self._system.delete(self._made, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder for unfinished files, removed again at the end of the block."""
-    path = f"{parent}/_staging-{uuid.uuid4().hex}"
-    system, made = _resolve(spark, path)
-    system.mkdirs(made)
+    folder = OwnFolder(spark, parent, "_staging-")
     try:
-        yield path
+        yield folder.path
     finally:
-        system.delete(made, True)
+        folder.remove()
 
 
 class Journal:
@@ -113,9 +131,11 @@ class Journal:
         return f"{self.folder}/{number}.json"
 
     def _newest(self) -> int:
-        if self._seen is None:
+        newest = self._seen
+        if newest is None:
             stems = [name.removesuffix(".json") for name in child_names(self.spark, self.folder)]
-            self._seen = max((int(stem) for stem in stems if stem.isdigit()), default=0)
-        while exists(self.spark, self._path(self._seen + 1)):
-            self._seen += 1
-        return self._seen
+            newest = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        while exists(self.spark, self._path(newest + 1)):
+            newest += 1
+        self._seen = newest
+        return newest

@@ -1,140 +1,219 @@
-"""A Parquet table that takes in numbered batches of changes, each exactly once."""
+"""Parquet tables that take in numbered batches, each exactly once and at its own cost.
+
+A batch is never merged into the stored rows. Its partial figures are appended as a *part*, and
+reading folds the parts together. To keep them few, a part is folded for good once the smaller ones
+far outweigh it. So a row is written a logarithmic number of times, and a small batch leaves a large
+table alone.
+
+    <table>/part=<batch>_<random>/[<day column>=<date>/]      _batches/<n>.json lists the live parts
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from liftledger.columns import USER
-from liftledger.scaling import checkpoint, distinct_values, join_null_safe
-from liftledger.sources.files import Journal
+from liftledger.session import side_by_side
+from liftledger.sources.files import Journal, OwnFolder, child_names, size_of
 from liftledger.sources.partitions import read_partitions, write_partitions, write_snapshot
 from liftledger.sources.schemas import Schema
 
-BUCKET = "bucket"
-# Suits some millions of users. Choose enough buckets that rewriting one is cheap.
-USER_BUCKETS = 16
-
-# Gives the new rows of the touched partitions from their stored rows and the changes.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def upsert(key: Sequence[str]) -> Combine:
-    """Changes replace stored rows of the same key; those marked ``deleted`` only remove them."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = join_null_safe(stored, changes.select(*key), key, "left_anti")
-        added = changes.where("NOT deleted") if "deleted" in changes.columns else changes
-        return kept.unionByName(added.select(*kept.columns))
+# A part is folded with all smaller ones once those weigh so many times as much.
+FOLD_RATIO = 3
 
-    return combine
+# Reduces partial rows to one per key, in the same columns and whatever their order.
+Fold = Callable[[DataFrame], DataFrame]
+# The names of the parts of each day. A table that is not split has them under "".
+Parts = dict[str, list[str]]
 
 
-def accumulate(key: Sequence[str], figures: Sequence[Column]) -> Combine:
-    """Changes are partial figures, which the given aggregates fold into the stored ones."""
+def folding(key: Sequence[str], figures: Sequence[Column]) -> Fold:
+    """The fold that aggregates the rows of each key."""
+    return lambda rows: rows.groupBy(*key).agg(*figures)
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.unionByName(changes).groupBy(*key).agg(*figures)
 
-    return combine
+class MergeStore:
+    """The tables of one job. A batch appears in all of them at once, or in none."""
 
-
-class MergeTable:
-    """A table that batches are merged into.
-
-    It may be ``split_by`` a non-null date or number, and into a fixed number of ``buckets`` of
-    users. A merge rewrites only the partitions that its changes touch. Each partition alternates
-    between two folders: the merge reads one and writes the other, and the journal then names the
-    new one. So a stop leaves the earlier table readable, and a batch that is replayed is skipped.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        split_by: str | None = None,
-        buckets: int | None = None,
-    ) -> None:
-        self.spark, self.path, self.schema, self.buckets = spark, path, schema, buckets
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
         self._journal = Journal(spark, f"{path}/_batches")
-        self._splits = {split_by: F.col(split_by)} if split_by else {}
-        if buckets:
-            self._splits[BUCKET] = F.pmod(F.xxhash64(USER), F.lit(buckets))
-        if (stored := self._journal.read().get("buckets", buckets)) != buckets:
-            raise ValueError(f"the table at {path} has {stored} buckets, not {buckets}")
+        self._written: list[OwnFolder] = []
+        self._expiring: list[OwnFolder] = []
+        if (note := self._journal.read()) and "tables" not in note:
+            raise ValueError(f"{path} was written in an earlier format; start from a new folder")
 
     def last_batch(self) -> int | None:
-        """The number of the newest merged batch; None for a new table."""
+        """The number of the newest merged batch; None for a new store."""
         return self._journal.read().get("batch")
 
     def has_merged(self, batch: int) -> bool:
-        """Whether this batch or a later one is in the table."""
+        """Whether this batch or a later one is in the tables."""
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that hold the users of these rows."""
-        return distinct_values(rows, self._splits[BUCKET])
-
-    def read(self, **only: Iterable) -> DataFrame:
-        """The current rows, or ``only`` the partitions with given values, as in ``bucket=[3]``.
+    def merge(
+        self,
+        batch: int,
+        added: Mapping[MergeTable, DataFrame],
+        replaced: Mapping[MergeTable, DataFrame] | None = None,
+    ) -> None:
+        """Store a batch: folded rows that are ``added`` to tables, and small ones ``replaced``.
 
-        The frame stays valid until the second merge from now.
+        A stop leaves the earlier tables readable, and a batch that is replayed is skipped.
         """
-        slots = self._slots()
-        for column, values in only.items():
-            names = {f"{column}={value}" for value in values}
-            slots = {part: slot for part, slot in slots.items() if names & set(part.split("/"))}
-        return self._read(slots)
-
-    def read_previous(self) -> DataFrame:
-        """The rows from before the newest batch. The frame stays valid until the next merge."""
-        return self._read(self._slots(back=1))
-
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table that is not split."""
         if self.has_merged(batch):
             return
-        slot = 1 - self._slots().get("", 1)
-        write_snapshot(rows.select(*self.schema), f"{self.path}/slot={slot}", "parquet")
-        self._commit(batch, {"": slot})
 
-    def merge(self, batch: int, changes: DataFrame, combine: Combine) -> None:
-        """Combine a batch of changes, which should be cheap to read twice, with stored rows."""
-        if self.has_merged(batch):
-            return
-        if not self._splits:
-            self.replace(batch, combine(self.read(), changes))
-            return
-        slots, filled = self._slots(), self._partitions(changes)
-        touched = {part: slots[part] for part in filled if part in slots}
-        rows = combine(self._read(touched), changes).select(*self.schema)
-        if touched and "deleted" in changes.columns:
-            rows = checkpoint(rows)
-            filled = self._partitions(rows)
-        written = {part: 1 - touched.get(part, 1) for part in filled}
-        slot = self._partition().isin([part for part, slot in written.items() if slot]).cast("int")
-        placed = rows.withColumns({"slot": slot, **self._splits})
-        write_partitions(placed, self.path, ["slot", *self._splits])
-        untouched = {part: slot for part, slot in slots.items() if part not in touched}
-        self._commit(batch, untouched | written)
-
-    def _commit(self, batch: int, slots: dict[str, int]) -> None:
-        self._journal.commit({"batch": batch, "buckets": self.buckets, "slots": slots})
-
-    def _slots(self, back: int = 0) -> dict[str, int]:
-        return self._journal.read(back).get("slots", {})
-
-    def _partition(self) -> Column:
-        names = [F.concat(F.lit(f"{name}="), value) for name, value in self._splits.items()]
-        return F.concat_ws("/", *names)
-
-    def _partitions(self, rows: DataFrame) -> list[str]:
-        return distinct_values(rows, self._partition())
-
-    def _read(self, slots: dict[str, int]) -> DataFrame:
-        folders = [f"slot={slot}/{part}" for part, slot in slots.items()]
-        return read_partitions(self.spark, self.path, self.schema, folders)
+        def store(table: MergeTable) -> Parts:
+            if table in added:
+                return table.extended(added[table], batch)
+            return table.written(replaced[table], batch)
+
+        self.commit(batch, side_by_side(self.spark, store, [*added, *(replaced or {})]))
+        self._clear_own_parts()
+
+    def superseded(self) -> list[str]:
+        """The folders of parts that no table needs. A job clears away only those that it wrote."""
+        tables = [f"{self.path}/{name}" for name in self._tables()]
+        stored = {f"{table}/{part}" for table in tables for part in child_names(self.spark, table)}
+        return sorted(stored - self._live())
+
+    def parts(self, table: MergeTable) -> Parts:
+        """What a table consists of."""
+        return self._tables().get(table.name, {})
+
+    def new_part(self, table: MergeTable, batch: int) -> OwnFolder:
+        """A folder for rows, which count once a ``commit`` lists it."""
+        folder = OwnFolder(self.spark, table.path, f"part={batch}_")
+        self._written.append(folder)
+        return folder
+
+    def commit(self, batch: int, changed: Mapping[MergeTable, Parts]) -> None:
+        """Make the given parts the content of their tables."""
+        tables = self._tables() | {table.name: parts for table, parts in changed.items()}
+        self._journal.commit({"batch": batch, "tables": tables})
+
+    def _tables(self) -> dict[str, Parts]:
+        return self._journal.read().get("tables", {})
+
+    def _live(self) -> set[str]:
+        return {
+            f"{self.path}/{table}/{name}"
+            for table, parts in self._tables().items()
+            for names in parts.values()
+            for name in names
+        }
+
+    def _clear_own_parts(self) -> None:
+        """A folded part is kept through one more merge, for readers that have begun on it."""
+        for folder in self._expiring:
+            folder.remove()
+        live = self._live()
+        self._expiring = [folder for folder in self._written if folder.path not in live]
+        self._written = [folder for folder in self._written if folder.path in live]
+
+
+@dataclass(frozen=True, eq=False)
+class MergeTable:
+    """A table of a store, optionally split by a non-null ``day`` column.
+
+    Without a ``fold`` its parts are never rewritten. A frame that is read from it stays valid until
+    the second merge from now.
+    """
+
+    store: MergeStore
+    name: str
+    schema: Schema
+    fold: Fold | None = None
+    day: str | None = None
+
+    @property
+    def path(self) -> str:
+        """The folder of the table's parts."""
+        return f"{self.store.path}/{self.name}"
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """One row per key. Days that consist of a single part need no shuffle."""
+        parts = self._chosen(days)
+        several = {day: names for day, names in parts.items() if self.fold and len(names) > 1}
+        rows = self._scan({day: names for day, names in parts.items() if day not in several})
+        return rows.unionByName(self.fold(self._scan(several))) if several else rows
+
+    def partials(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows as they are stored, for narrowing them down before they are folded."""
+        return self._scan(self._chosen(days))
+
+    def written_since(self, batches: Mapping[date, int]) -> DataFrame:
+        """For each given day, the partial rows that the given batch or a later one wrote."""
+        parts = self.store.parts(self)
+        return self._scan(
+            {
+                str(day): [name for name in parts[str(day)] if _batch_of(name) >= first]
+                for day, first in batches.items()
+            }
+        )
+
+    def batches(self) -> dict[date, list[int]]:
+        """For each day with rows, the batch that wrote each of its parts."""
+        parts = self.store.parts(self).items()
+        return {date.fromisoformat(day): [*map(_batch_of, names)] for day, names in parts}
+
+    def settle(self, days: Iterable[date] | None = None) -> None:
+        """Fold days, by default everything, so that their files hold each key once."""
+        if several := {day: names for day, names in self._chosen(days).items() if len(names) > 1}:
+            batch = self.store.last_batch()
+            self.store.commit(batch, {self: self._folded(self._chosen(), several, batch)})
+
+    def written(self, rows: DataFrame, batch: int) -> Parts:
+        """Write rows as a new part, and return it under each of its days."""
+        folder, rows = self.store.new_part(self, batch), rows.select(*self.schema)
+        if not self.day:
+            write_snapshot(rows, folder.path, "parquet")
+            return {"": [folder.name]}
+        write_partitions(rows, folder.path, [self.day], whole=True)
+        splits = [name.partition("=") for name in child_names(self.store.spark, folder.path)]
+        if not (days := [day for column, _, day in splits if column == self.day]):
+            folder.remove()
+        return {day: [folder.name] for day in days}
+
+    def extended(self, rows: DataFrame, batch: int) -> Parts:
+        """Write rows beside the stored ones, fold what is due, and return all parts."""
+        parts, new = self._chosen(), self.written(rows, batch)
+        parts |= {day: parts.get(day, []) + names for day, names in new.items()}
+        due = {day: names for day in new if (names := self._outweighed(day, parts[day]))}
+        return self._folded(parts, due, batch) if due else parts
+
+    def _outweighed(self, day: str, names: list[str]) -> list[str]:
+        if not self.fold or len(names) <= FOLD_RATIO:
+            return []
+        spark = self.store.spark
+        sized = sorted((size_of(spark, f"{self.path}/{self._folder(day, n)}"), n) for n in names)
+        while sized and sum(size for size, _ in sized[:-1]) < FOLD_RATIO * sized[-1][0]:
+            sized.pop()
+        return [name for _, name in sized]
+
+    def _folded(self, parts: Parts, due: Parts, batch: int) -> Parts:
+        new = self.written(self.fold(self._scan(due)), batch)
+        return {
+            day: [name for name in names if name not in due.get(day, ())] + new.get(day, [])
+            for day, names in parts.items()
+        }
+
+    def _chosen(self, days: Iterable[date] | None = None) -> Parts:
+        parts = self.store.parts(self)
+        return parts if days is None else {d: parts[d] for d in map(str, days) if d in parts}
+
+    def _folder(self, day: str, name: str) -> str:
+        return f"{name}/{self.day}={day}" if self.day else name
+
+    def _scan(self, parts: Parts) -> DataFrame:
+        folders = [self._folder(day, name) for day, names in parts.items() for name in names]
+        return read_partitions(self.store.spark, self.path, self.schema, folders)
+
+
+def _batch_of(name: str) -> int:
+    return int(name.removeprefix("part=").partition("_")[0])

@@ -1,12 +1,16 @@
 """Arm sizes and member revenue from event streams in which every row counts, however late.
 
-No day ever closes here, so state would only grow. It is kept in tables split into ``buckets`` of
-users rather than in executor memory, and a batch reads and rewrites just the buckets of its users.
+No day ever closes here, so state would only grow. It is kept in tables rather than in executor
+memory, and a batch appends only what it changes. Stored rows are narrowed to the batch's users by a
+Bloom filter where they are read, so they are not shuffled either.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from liftledger.columns import (
@@ -15,6 +19,7 @@ from liftledger.columns import (
     AD,
     AGE,
     ARM,
+    COHORT,
     DAY,
     EXPERIMENT,
     IAP,
@@ -22,21 +27,19 @@ from liftledger.columns import (
     USER,
     VARIANT,
 )
+from liftledger.functions.dates import date_range
 from liftledger.functions.scalars import present, sum_or_zero
-from liftledger.operators.acquisitions import (
-    bears_on_assignment,
-    cohort_members,
-    installs_among,
-    is_install,
-)
-from liftledger.operators.cohorts import cohort_horizon, member_days, member_totals
+from liftledger.operators.acquisitions import bears_on_assignment, installs_among, is_install
+from liftledger.operators.bloom import probably_among
+from liftledger.operators.cohorts import cohort_horizon, member_days
 from liftledger.operators.coverage import Events
 from liftledger.operators.enrollment import experiment_ends, srm_planned_split, srm_test
 from liftledger.operators.revenue import PURCHASE, daily_ad_revenue, priced_events
-from liftledger.scaling import checkpoint, union_all
-from liftledger.session import new_run_folder
-from liftledger.sources.merge_table import USER_BUCKETS, MergeTable, accumulate, upsert
-from liftledger.sources.schemas import MEMBERS, PURCHASES, REPORT_ROWS, USER_DAY
+from liftledger.scaling import checkpoint, distinct_values, union_all, written_copy
+from liftledger.sources.merge_table import MergeStore, MergeTable, folding
+from liftledger.sources.schemas import MEMBERS, REPORT_ROWS, USER_DAY
+from liftledger.sources.seen_purchases import PURCHASES_PER_DAY, SeenPurchases
+from liftledger.sources.tables import local_frame
 from liftledger.streaming.jobs import StreamJob, start_stream
 
 ASSIGNMENT = {"installed": "boolean", EXPERIMENT: "bigint", ARM: "bigint"}
@@ -53,148 +56,139 @@ MEMBER_ADS = {
     "impressions": "bigint",
     "last_age_day": "int",
 }
-ENROLLMENT = {EXPERIMENT: "bigint", ARM: "bigint", ACQUIRED: "date", "users": "bigint"}
-# One row per purchase, and one without a price for the rest of a user's day.
-FACTS = {**PURCHASES, **ASSIGNMENT, "ad_revenue": "double"}
-
-
-def _assignment_signals(user_events: DataFrame) -> DataFrame:
-    telling = user_events.where(present(DAY, USER) & bears_on_assignment())
-    return telling.select(DAY, USER, is_install().alias("installed"), *VARIANT)
-
-
-def _assignment_so_far() -> list[Column]:
-    return [F.max(name).alias(name) for name in ASSIGNMENT]
-
-
-def _acquisition_moves(stored: DataFrame, news: DataFrame) -> DataFrame:
-    """The acquisitions of the users with news, with ``sign`` -1 as they were and 1 as they are."""
-    columns = [DAY, USER, *ASSIGNMENT]
-    known = stored.select(columns).join(news.select(USER).distinct(), USER, "left_semi")
-    versions = union_all(
-        [
-            known.withColumn("sign", F.explode(F.lit([-1, 1]))),
-            news.select(columns).withColumn("sign", F.lit(1)),
-        ]
-    )
-    days = versions.groupBy("sign", DAY, USER).agg(*_assignment_so_far())
-    return installs_among(days).where(present(EXPERIMENT))
-
+ARM_USERS = {EXPERIMENT: "bigint", ARM: "bigint", USER: "string", "acquisitions": "bigint"}
+ENROLLMENT = {EXPERIMENT: "bigint", ARM: "bigint", ACQUIRED: "date", "acquisitions": "bigint"}
+FACTS = {**USER_DAY, **ASSIGNMENT, "ad_revenue": "double", "iap_revenue": "double"}
+# A member's rows add up only with those that count ``since`` the same batch, and the latest of such
+# sums holds. So totals can start afresh, where subtracting would leave a rounding residue.
+MEMBER_TOTALS = {
+    **MEMBERS,
+    "since": "bigint",
+    "departed": "boolean",
+    "total_ad_revenue": "double",
+    "total_iap_revenue": "double",
+}
 
-def _balances(counts: DataFrame, moves: DataFrame) -> DataFrame:
-    """Stored counts of ``users`` after the signed moves, without those that have reached zero."""
-    key = counts.drop("users").columns
-    entries = union_all([counts, moves.select(*key, F.col("sign").alias("users"))])
-    return entries.groupBy(*key).agg(F.sum("users").alias("users")).where("users > 0")
+_AMOUNTS = ("ad_revenue", "iap_revenue")
+_SPANS = {
+    EXPERIMENT: "bigint",
+    **dict.fromkeys(["first_seen", "old_end", "new_end", "first_joined"], "date"),
+}
 
 
-def stream_srm_monitor(
-    user_events: DataFrame, root: str, every: str | None = None, buckets: int = USER_BUCKETS
-) -> StreamJob:
+def stream_srm_monitor(user_events: DataFrame, root: str, every: str | None = None) -> StreamJob:
     """Keep each arm's distinct users and the experiment's sample-ratio verdict current.
 
-    A late event can move a user to another arm. So each batch takes its own users out of the counts
-    as they stood, and puts them back in as they stand now.
+    A late event can move an acquisition to another arm. Its user leaves the old arm only with the
+    last acquisition there.
     """
-    spark = user_events.sparkSession
-    days = MergeTable(spark, f"{root}/user_days", {**USER_DAY, **ASSIGNMENT}, buckets=buckets)
-    sizes = MergeTable(spark, f"{root}/arm_sizes", ARM_SIZES)
+    store = MergeStore(user_events.sparkSession, f"{root}/arm_sizes")
+    fold = folding([DAY, USER], _assignment_so_far())
+    days = MergeTable(store, "user_days", {**USER_DAY, **ASSIGNMENT}, fold, DAY)
+    arm_users = MergeTable(store, "arm_users", ARM_USERS, _balances)
+    sizes = MergeTable(store, "verdicts", ARM_SIZES)
 
     def apply_batch(signals: DataFrame, batch: int) -> None:
-        news = checkpoint(signals.groupBy(DAY, USER).agg(*_assignment_so_far()))
-        # The counts go first, while the stored days still show what they were made from.
-        if not sizes.has_merged(batch):
-            moves = _acquisition_moves(days.read(bucket=days.buckets_of(news)), news)
-            moves = moves.where(present(ARM)).select(*VARIANT, USER, "sign").distinct()
-            counts = checkpoint(_balances(sizes.read().select(*VARIANT, "users"), moves))
-            sizes.replace(batch, counts.join(srm_test(counts).drop("users"), EXPERIMENT))
-        days.merge(batch, news, accumulate([DAY, USER], _assignment_so_far()))
+        if store.has_merged(batch):
+            return
+        news = checkpoint(fold(signals))
+        in_arms = _acquisition_moves(days, news).where(present(ARM))
+        moves = checkpoint(_balances(in_arms.select(*ARM_USERS)))
+        known = probably_among(arm_users.partials(), moves, [USER])
+        gained = (
+            union_all([known.withColumn("before", F.col("acquisitions")), moves])
+            .groupBy(*VARIANT, USER)
+            .agg(F.expr("int(sum(acquisitions) > 0) - int(sum(nvl(before, 0)) > 0) AS users"))
+        )
+        entries = union_all([sizes.read().select(*VARIANT, "users"), gained.drop(USER)])
+        counts = checkpoint(_balances(entries, "users"))
+        verdicts = counts.join(srm_test(counts).drop("users"), EXPERIMENT)
+        store.merge(batch, {days: news, arm_users: moves}, {sizes: verdicts})
 
     query = start_stream(_assignment_signals(user_events), apply_batch, root, every)
-    return StreamJob(query, sizes.read)
+    return StreamJob(query, sizes.read, sizes)
 
 
 def stream_planned_split_monitor(
-    user_events: DataFrame,
-    splits: DataFrame,
-    root: str,
-    every: str | None = None,
-    buckets: int = USER_BUCKETS,
+    user_events: DataFrame, splits: DataFrame, root: str, every: str | None = None
 ) -> StreamJob:
     """Like ``stream_srm_monitor``, but against each experiment's planned ``splits``.
 
     The plan is applied when the table is read, so correcting it needs no replay of the events.
     """
-    monitor = stream_srm_monitor(user_events, root, every, buckets)
+    monitor = stream_srm_monitor(user_events, root, every)
 
     def verdicts() -> DataFrame:
         return srm_planned_split(monitor.read().select(*VARIANT, "users"), splits)
 
-    return StreamJob(monitor.query, verdicts)
+    return StreamJob(monitor.query, verdicts, monitor.table)
 
 
 def stream_member_revenue(
-    ad_events: DataFrame,
-    members: DataFrame,
-    root: str,
-    every: str | None = None,
-    buckets: int = USER_BUCKETS,
+    ad_events: DataFrame, members: DataFrame, root: str, every: str | None = None
 ) -> StreamJob:
     """Keep the running ad revenue of cohort ``members``, as they are when the stream starts."""
-    spark = ad_events.sparkSession
-    table = MergeTable(spark, f"{root}/member_revenue", MEMBER_ADS, buckets=buckets)
-    roster = MergeTable(spark, new_run_folder(spark, "members"), MEMBERS, buckets=buckets)
-    roster.merge(0, members.select(*MEMBER), DataFrame.unionByName)
+    store = MergeStore(ad_events.sparkSession, f"{root}/member_revenue")
     figures = [
         sum_or_zero("total_ad_revenue").alias("total_ad_revenue"),
         F.sum("impressions").alias("impressions"),
         F.max("last_age_day").alias("last_age_day"),
     ]
+    table = MergeTable(store, "members", MEMBER_ADS, folding(MEMBER, figures))
+    roster = written_copy(members.select(*MEMBER))
 
     def apply_batch(events: DataFrame, batch: int) -> None:
+        if store.has_merged(batch):
+            return
         days = daily_ad_revenue(events).select(DAY, USER, "revenue_sum", "ad_impression_count")
         days = checkpoint(days)
-        earned = member_days(roster.read(bucket=roster.buckets_of(days)), days).selectExpr(
+        earned = member_days(probably_among(roster, days, [USER]), days).selectExpr(
             *MEMBER,
             "revenue_sum AS total_ad_revenue",
             "ad_impression_count AS impressions",
             f"{AGE} AS last_age_day",
         )
-        changes = checkpoint(earned.groupBy(*MEMBER).agg(*figures))
-        table.merge(batch, changes, accumulate(MEMBER, figures))
+        store.merge(batch, {table: table.fold(earned)})
 
-    return StreamJob(start_stream(ad_events, apply_batch, root, every), table.read)
+    return StreamJob(start_stream(ad_events, apply_batch, root, every), table.read, table)
 
 
 def stream_cohort_totals(
-    events: Events, root: str, every: str | None = None, buckets: int = USER_BUCKETS
+    events: Events, root: str, every: str | None = None, purchases_per_day: int = PURCHASES_PER_DAY
 ) -> StreamJob:
     """Keep cohort members and their revenue totals current from all three event streams.
 
-    A batch recomputes its own users. A small table of users per experiment, arm and day tells when
-    an experiment's end has moved, and only then are that experiment's other members recomputed.
+    What each user did is stored by day. Earlier days are read again only for members who have just
+    joined, and when an experiment's end moves on, only the days that it newly covers. A member's
+    ``last_day`` follows from that end when the table is read, so the move rewrites nobody.
     """
-    spark = events[ACQUISITIONS].sparkSession
-    enrollment = MergeTable(spark, f"{root}/enrollment", ENROLLMENT)
-    facts = MergeTable(spark, f"{root}/facts", FACTS, buckets=buckets)
-    totals = MergeTable(spark, f"{root}/cohort_totals", REPORT_ROWS, EXPERIMENT, buckets)
-    figures = [*_assignment_so_far(), F.sum("ad_revenue").alias("ad_revenue")]
+    store = MergeStore(events[ACQUISITIONS].sparkSession, f"{root}/cohort_totals")
+    ad_sum, iap_sum = (F.sum(name).alias(name) for name in _AMOUNTS)
+    fold = folding([DAY, USER], [*_assignment_so_far(), ad_sum, iap_sum])
+    facts = MergeTable(store, "user_days", FACTS, fold, DAY)
+    enrollment = MergeTable(store, "enrollment", ENROLLMENT)
+    totals = MergeTable(store, "members", MEMBER_TOTALS, _latest_totals)
+    seen = SeenPurchases(store, purchases_per_day)
 
     def apply_batch(signals: DataFrame, batch: int) -> None:
-        if totals.has_merged(batch):
+        if store.has_merged(batch):
             return
-        news = checkpoint(signals.groupBy(*PURCHASE).agg(*figures))
-        touched = facts.buckets_of(news)
-        # The counts go first, while the stored facts still show what they were made from.
-        enrollment.merge(batch, _acquisition_moves(facts.read(bucket=touched), news), _balances)
-        facts.merge(batch, news, accumulate(PURCHASE, figures))
-
-        ends = checkpoint(experiment_ends(enrollment.read()))
-        earlier_ends = experiment_ends(enrollment.read_previous())
-        moved = [end[EXPERIMENT] for end in set(ends.collect()) ^ set(earlier_ends.collect())]
-        scope = {} if moved else {"bucket": touched}
-        changes = _member_changes(facts.read(**scope), totals.read(**scope), ends, news, moved)
-        totals.merge(batch, checkpoint(changes), upsert(MEMBER))
+        rows = checkpoint(signals.groupBy(*PURCHASE).agg(*_assignment_so_far(), ad_sum))
+        purchases = seen.unseen(rows.where(present("price_usd")))
+        both = rows.where("price_usd IS NULL").unionByName(purchases)
+        news = checkpoint(fold(both.withColumnRenamed("price_usd", "iap_revenue")))
+        moves = checkpoint(_balances(_acquisition_moves(facts, news)))
+        counts = enrollment.read()
+        changes = _member_changes(totals, facts, news, moves, _spans(counts, moves), batch)
+        store.merge(
+            batch,
+            {facts: news, totals: changes, **seen.additions(purchases, batch)},
+            {enrollment: _balances(counts.unionByName(moves.select(*ENROLLMENT)))},
+        )
+
+    def earning_members() -> DataFrame:
+        members = totals.read().where("NOT departed")
+        return cohort_horizon(members, experiment_ends(enrollment.read())).select(*REPORT_ROWS)
 
     signals = union_all(
         [
@@ -204,23 +198,122 @@ def stream_cohort_totals(
         ]
     )
     query = start_stream(signals.where(present(DAY, USER)), apply_batch, root, every)
-    return StreamJob(query, totals.read)
+    return StreamJob(query, earning_members, totals)
+
+
+def _assignment_signals(user_events: DataFrame) -> DataFrame:
+    telling = user_events.where(present(DAY, USER) & bears_on_assignment())
+    return telling.select(DAY, USER, is_install().alias("installed"), *VARIANT)
+
+
+def _assignment_so_far() -> list[Column]:
+    return [F.max(name).alias(name) for name in ASSIGNMENT]
+
+
+def _balances(entries: DataFrame, count: str = "acquisitions") -> DataFrame:
+    """Signed counts summed by all other columns, without those that come to zero."""
+    sums = entries.groupBy(*entries.drop(count).columns).agg(F.sum(count).alias(count))
+    return sums.where(F.col(count) != 0)
+
+
+def _acquisition_moves(days: MergeTable, news: DataFrame) -> DataFrame:
+    """The ``acquisitions`` of the days with news: -1 each as they were, and 1 as they are."""
+    columns = [DAY, USER, *ASSIGNMENT]
+    news = news.select(columns).where(" OR ".join(f"{name} IS NOT NULL" for name in ASSIGNMENT))
+    stored = days.partials(distinct_values(news, DAY) if days.batches() else []).select(columns)
+    versions = [
+        probably_among(stored, news, [DAY, USER]).select("*", F.explode(F.lit([-1, 1]))),
+        news.select("*", F.lit(1)),
+    ]
+    signed = union_all(version.toDF(*columns, "acquisitions") for version in versions)
+    whole_days = signed.groupBy("acquisitions", DAY, USER).agg(*_assignment_so_far())
+    return installs_among(whole_days).where(present(EXPERIMENT))
+
+
+def _latest_totals(rows: DataFrame) -> DataFrame:
+    amounts = [f"total_{name}" for name in _AMOUNTS]
+    sums = (
+        rows.repartition(USER)
+        .groupBy(*MEMBER, "since")
+        .agg(F.max("departed").alias("departed"), *[sum_or_zero(n).alias(n) for n in amounts])
+    )
+    latest = [F.max_by(name, "since").alias(name) for name in ("departed", *amounts)]
+    return sums.groupBy(*MEMBER).agg(F.max("since").alias("since"), *latest)
+
+
+def _spans(enrollment: DataFrame, moves: DataFrame) -> list[Row]:
+    """Per experiment its start, its end before and after the moves, and its first new member."""
+    entries = [
+        enrollment.withColumn("stored", F.lit(True)),
+        moves.withColumn("joined", present(ARM) & (F.col("acquisitions") > 0)),
+    ]
+    days = (
+        union_all(entries)
+        .groupBy(*COHORT)
+        .agg(*map(F.expr, ["max(stored) stored", "max(joined) joined", "sum(acquisitions) size"]))
+    )
+    spans = days.groupBy(EXPERIMENT).agg(
+        F.expr(f"min({ACQUIRED}) AS first_seen"),
+        F.expr(f"max({ACQUIRED}) FILTER (WHERE stored) AS old_end"),
+        F.expr(f"max({ACQUIRED}) FILTER (WHERE size > 0) AS new_end"),
+        F.expr(f"min({ACQUIRED}) FILTER (WHERE joined) AS first_joined"),
+    )
+    return spans.where(present("new_end")).collect()
+
+
+def _days_to_recount(spans: Sequence[Row]) -> tuple[set[date], set[date]]:
+    """The stored days that moved ends bring into play, and those that only new members need."""
+    for_all, for_joiners = set(), set()
+    for _, first_seen, old_end, new_end, first_joined in spans:
+        if old_end and old_end < new_end:
+            for_all.update(date_range(old_end + timedelta(1), new_end))
+        elif old_end and old_end > new_end:
+            for_all.update(date_range(first_seen, old_end))
+        if first_joined:
+            for_joiners.update(date_range(first_joined, new_end))
+    return for_all, for_joiners - for_all
 
 
 def _member_changes(
-    facts: DataFrame, stored: DataFrame, ends: DataFrame, news: DataFrame, moved: list[int]
+    totals: MergeTable,
+    facts: MergeTable,
+    news: DataFrame,
+    moves: DataFrame,
+    spans: Sequence[Row],
+    batch: int,
 ) -> DataFrame:
-    """New totals for members with news or whose experiment's end moved, and who is ``deleted``."""
-    with_news = news.select(USER, F.lit(True).alias("_has_news")).distinct()
+    """A batch's rows for ``totals``: who joined, who departed, and what members have gained.
 
-    def affected(members: DataFrame) -> DataFrame:
-        marked = members.join(with_news, USER, "left")
-        return marked.where(F.col("_has_news") | F.col(EXPERIMENT).isin(moved)).drop("_has_news")
+    Where an end has moved back, the members whose revenue that changes start afresh.
+    """
 
-    members = checkpoint(cohort_horizon(affected(cohort_members(installs_among(facts))), ends))
-    revenue = facts.groupBy(USER, DAY).agg(
-        F.sum("ad_revenue").alias("ad_revenue"), F.sum("price_usd").alias("iap_revenue")
+    def revenue(days: DataFrame, fresh: bool = False) -> DataFrame:
+        earning = days.select(DAY, USER, *_AMOUNTS).where("ad_revenue != 0 OR iap_revenue != 0")
+        return earning.withColumn("fresh", F.lit(fresh))
+
+    this_batch = F.lit(batch).cast("bigint")
+    movers = moves.where(present(ARM)).select(
+        *MEMBER, this_batch.alias("since"), F.expr("acquisitions < 0 AS departed")
+    )
+    joiners = movers.where("NOT departed")
+    for_all, for_joiners = _days_to_recount(spans)
+    gains = revenue(news, fresh=True).unionByName(revenue(facts.partials(for_all)))
+    history = probably_among(revenue(facts.partials(for_joiners)), joiners, [USER])
+    stored = totals.fold(probably_among(totals.partials(), gains, [USER])).where("NOT departed")
+    ends = local_frame(totals.store.spark, spans, _SPANS, broadcast=True)
+    members = stored.select(joiners.columns).union(joiners).join(ends, EXPERIMENT)
+
+    shortened = F.expr("new_end < old_end")
+    matters = F.expr(f"fresh OR {DAY} > least(old_end, new_end)") | (F.col("since") == this_batch)
+    counts = F.expr(f"{DAY} <= new_end") & (matters | shortened)
+    earned = (
+        member_days(members, gains.unionByName(history))
+        .where(f"{DAY} <= greatest(old_end, new_end)")
+        .groupBy(*MEMBER, F.when(shortened, this_batch).otherwise(F.col("since")).alias("since"))
+        .agg(
+            F.lit(False).alias("departed"),
+            F.bool_or(matters).alias("changed"),
+            *[F.sum(F.when(counts, F.col(name))).alias(f"total_{name}") for name in _AMOUNTS],
+        )
     )
-    fresh = member_totals(members, revenue).withColumn("deleted", F.lit(False))
-    gone = affected(stored).join(members, MEMBER, "left_anti").withColumn("deleted", F.lit(True))
-    return union_all([fresh, gone])
+    return totals.fold(union_all([movers, earned.where("changed")]))

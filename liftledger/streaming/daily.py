@@ -4,40 +4,66 @@ A day closes ``lateness_days`` after it ends, and events that arrive later are d
 own arrival time decides that, so results depend neither on where batches are cut nor on the order
 of the files. A watermark would drop timely rows whenever a backlog is read out of order.
 
-Executors hold no state. A batch is folded into the stored days that it has events for, and a day
-that has closed is never read again.
+Executors hold no state. A batch appends its partial figures to the days that it has events for, and
+reads none of their rows. When a day closes they are folded to one row per user, once. Should a
+backlog bring timely rows for it after all, it is folded again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, DAY, RECEIVED, USER, VARIANT
-from liftledger.functions.dates import utc_midnight
+from liftledger.columns import ACQUIRED, ACQUISITIONS, AD, DAY, IAP, RECEIVED, USER, VARIANT
+from liftledger.functions.dates import Day, date_range, parse_day, utc_midnight
 from liftledger.functions.scalars import present
 from liftledger.operators.acquisitions import ATTRIBUTES, installs_among, is_install, user_days
+from liftledger.operators.coverage import Events
 from liftledger.operators.revenue import (
     PURCHASE,
     daily_ad_revenue,
     merged_ad_figures,
     priced_events,
 )
-from liftledger.scaling import checkpoint, distinct_values, join_null_safe, union_all
-from liftledger.sources.merge_table import MergeTable, accumulate
-from liftledger.sources.schemas import DAILY, PURCHASES, USER_DAY
+from liftledger.scaling import checkpoint, union_all
+from liftledger.sources.merge_table import MergeStore, MergeTable, folding
+from liftledger.sources.schemas import DAILY, USER_DAY, Schema
+from liftledger.sources.seen_purchases import PURCHASES_PER_DAY, SeenPurchases
+from liftledger.sources.store import DailyTable, Store
 from liftledger.streaming.jobs import StreamJob, start_stream
 
 LATENESS_DAYS = 3
 DAILY_SPEND = {**USER_DAY, "purchases": "bigint", "total_usd_revenue": "double"}
 DAY_ZERO = {**USER_DAY, "installs": "bigint", "purchases": "bigint", "iap_revenue": "double"}
 
+# Gives the rows that a numbered batch of events adds to each table.
+RollUp = Callable[[DataFrame, int], Mapping[MergeTable, DataFrame]]
+
+
+@dataclass(frozen=True)
+class Handover:
+    """A store's daily ``table`` that gets every day from ``start`` on as it closes."""
+
+    table: DailyTable
+    start: date
+
+    def due(self, closed_through: date, changed: Sequence[date]) -> list[date]:
+        """The closed days that the table lacks, empty ones too, and loaded ones that changed."""
+        closed = date_range(self.start, closed_through) if self.start <= closed_through else []
+        loaded = {day for day in self.table.loaded_days() if day >= self.start}
+        return sorted((set(closed) - loaded) | loaded.intersection(changed))
+
 
 def stream_daily_acquisitions(
-    user_events: DataFrame, root: str, lateness_days: int = LATENESS_DAYS, every: str | None = None
+    user_events: DataFrame,
+    root: str,
+    lateness_days: int = LATENESS_DAYS,
+    every: str | None = None,
+    handover: Handover | None = None,
 ) -> StreamJob:
     """Keep the daily acquisitions current.
 
@@ -45,27 +71,35 @@ def stream_daily_acquisitions(
     not ``installed``.
     """
     schema = {**DAILY[ACQUISITIONS], "installed": "boolean"}
-    table = MergeTable(user_events.sparkSession, f"{root}/{ACQUISITIONS}", schema, ACQUIRED)
     figures = [
         *[F.max(name).alias(name) for name in ("installed", *VARIANT)],
         *[F.min(name).alias(name) for name in ATTRIBUTES],
     ]
+    table = _day_table(user_events, f"{root}/{ACQUISITIONS}", schema, figures)
 
-    def roll_up(events: DataFrame) -> DataFrame:
-        return user_days(events, ATTRIBUTES).withColumnRenamed(DAY, ACQUIRED)
+    def roll_up(events: DataFrame, batch: int) -> dict[MergeTable, DataFrame]:
+        days = user_days(events, ATTRIBUTES, [_last_arrival()])
+        return {table: days.withColumnRenamed(DAY, ACQUIRED)}
 
-    query = _fold_days(_in_time(user_events, lateness_days), roll_up, figures, table, root, every)
-    return StreamJob(query, lambda: installs_among(table.read()))
+    days = _Days(table, installs_among, lateness_days, handover)
+    return days.stream(user_events, roll_up, root, every)
 
 
 def stream_daily_ad_revenue(
-    ad_events: DataFrame, root: str, lateness_days: int = LATENESS_DAYS, every: str | None = None
+    ad_events: DataFrame,
+    root: str,
+    lateness_days: int = LATENESS_DAYS,
+    every: str | None = None,
+    handover: Handover | None = None,
 ) -> StreamJob:
     """Keep the daily ad table current."""
-    table = MergeTable(ad_events.sparkSession, f"{root}/{AD}", DAILY[AD], DAY)
-    events = _in_time(ad_events, lateness_days)
-    query = _fold_days(events, daily_ad_revenue, merged_ad_figures(), table, root, every)
-    return StreamJob(query, table.read)
+    table = _day_table(ad_events, f"{root}/{AD}", DAILY[AD], merged_ad_figures())
+
+    def roll_up(events: DataFrame, batch: int) -> dict[MergeTable, DataFrame]:
+        return {table: daily_ad_revenue(events, [_last_arrival()])}
+
+    days = _Days(table, lambda rows: rows, lateness_days, handover)
+    return days.stream(ad_events, roll_up, root, every)
 
 
 def stream_daily_iap_revenue(
@@ -73,12 +107,20 @@ def stream_daily_iap_revenue(
     root: str,
     lateness_days: int = LATENESS_DAYS,
     every: str | None = None,
+    handover: Handover | None = None,
+    purchases_per_day: int = PURCHASES_PER_DAY,
 ) -> StreamJob:
     """Keep purchases and spend per user and day current, counting each purchase once."""
-    table = MergeTable(currency_events.sparkSession, f"{root}/iap", DAILY_SPEND, DAY)
-    priced = _in_time(priced_events(currency_events), lateness_days)
-    amounts = ["1L AS purchases", "price_usd AS total_usd_revenue"]
-    return StreamJob(_count_once(priced, amounts, table, root, every), table.read)
+    table = _day_table(currency_events, f"{root}/{IAP}", DAILY_SPEND, _sums(DAILY_SPEND))
+    seen = SeenPurchases(table.store, purchases_per_day)
+
+    def roll_up(events: DataFrame, batch: int) -> dict[MergeTable, DataFrame]:
+        new = seen.unseen(checkpoint(events.groupBy(*PURCHASE).agg(_last_arrival())))
+        amounts = new.selectExpr("*", "1L AS purchases", "price_usd AS total_usd_revenue")
+        return {table: table.fold(amounts), **seen.additions(new, batch)}
+
+    days = _Days(table, lambda rows: rows, lateness_days, handover)
+    return days.stream(priced_events(currency_events), roll_up, root, every)
 
 
 def stream_day_zero_revenue(
@@ -87,64 +129,109 @@ def stream_day_zero_revenue(
     root: str,
     lateness_days: int = LATENESS_DAYS,
     every: str | None = None,
+    purchases_per_day: int = PURCHASES_PER_DAY,
 ) -> StreamJob:
     """Match installs with the purchases of the same user and day, whichever arrives first.
 
     The two streams meet in one row per user and day. A row-by-row stream join would instead hold
     all purchases of a busy user in one task.
     """
-    table = MergeTable(user_events.sparkSession, f"{root}/day_zero", DAY_ZERO, DAY)
-    installs = user_events.where(is_install()).select(DAY, USER, RECEIVED)
-    both = union_all([installs, priced_events(currency_events)]).where(present(USER))
-    amounts = [
-        "bigint(price_usd IS NULL) AS installs",
-        "bigint(price_usd IS NOT NULL) AS purchases",
-        "price_usd AS iap_revenue",
-    ]
-
-    def paying_installs() -> DataFrame:
-        matched = table.read().where("installs > 0 AND purchases > 0")
+    table = _day_table(user_events, f"{root}/day_zero", DAY_ZERO, _sums(DAY_ZERO))
+    seen = SeenPurchases(table.store, purchases_per_day)
+
+    def roll_up(events: DataFrame, batch: int) -> dict[MergeTable, DataFrame]:
+        distinct = checkpoint(events.groupBy(*PURCHASE).agg(_last_arrival()))
+        new = seen.unseen(distinct.where(present("price_usd")))
+        amounts = [
+            distinct.where("price_usd IS NULL").selectExpr("*", "1L AS installs"),
+            new.selectExpr("*", "1L AS purchases", "price_usd AS iap_revenue"),
+        ]
+        return {table: table.fold(union_all(amounts)), **seen.additions(new, batch)}
+
+    def paying_installs(days: DataFrame) -> DataFrame:
+        matched = days.where("installs > 0 AND purchases > 0")
         return matched.drop("installs").withColumnRenamed(DAY, ACQUIRED)
 
-    query = _count_once(_in_time(both, lateness_days), amounts, table, root, every)
-    return StreamJob(query, paying_installs)
-
+    installs = user_events.where(is_install()).select(DAY, USER, RECEIVED)
+    both = union_all([installs, priced_events(currency_events)]).where(present(USER))
+    return _Days(table, paying_installs, lateness_days).stream(both, roll_up, root, every)
 
-def _in_time(events: DataFrame, lateness_days: int) -> DataFrame:
-    return events.where(F.col(RECEIVED) < utc_midnight(F.date_add(DAY, lateness_days + 1)))
 
+def feed_store(
+    store: Store,
+    events: Events,
+    start: Day,
+    lateness_days: int = LATENESS_DAYS,
+    every: str | None = None,
+) -> dict[str, StreamJob]:
+    """Load a store's daily tables from streams instead of batch loads, from ``start`` on.
 
-def _fold_days(
-    events: DataFrame,
-    roll_up: Callable[[DataFrame], DataFrame],
-    figures: Sequence[Column],
-    table: MergeTable,
-    root: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Roll each batch up to days of users, and merge those with the stored ones by ``figures``."""
-    key = [next(iter(table.schema)), USER]
-
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        table.merge(batch, checkpoint(roll_up(rows)), accumulate(key, figures))
-
-    return start_stream(events, apply_batch, root, every)
-
-
-def _count_once(
-    events: DataFrame, amounts: Sequence[str], table: MergeTable, root: str, every: str | None
-) -> StreamingQuery:
-    """Add the ``amounts`` of each distinct purchase to its user's day when it is first seen."""
-    seen = MergeTable(events.sparkSession, f"{root}/seen", PURCHASES, DAY)
-
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        distinct = checkpoint(rows.select(*PURCHASE).distinct())
-        earlier = seen.read(event_date=distinct_values(distinct, DAY))
-        new = checkpoint(join_null_safe(distinct, earlier, PURCHASE, "left_anti"))
-        added = new.selectExpr(DAY, USER, *amounts)
-        sums = [F.sum(name).alias(name) for name in added.drop(DAY, USER).columns]
-        # In this order, a batch that stops in between finds the same purchases new on its replay.
-        table.merge(batch, added, accumulate([DAY, USER], sums))
-        seen.merge(batch, new, DataFrame.unionByName)
-
-    return start_stream(events, apply_batch, root, every)
+    A day is loaded when it closes, so cohorts never count a day that may still grow. Each job's
+    ``read`` shows the open days as well.
+    """
+    streams = {
+        ACQUISITIONS: stream_daily_acquisitions,
+        AD: stream_daily_ad_revenue,
+        IAP: stream_daily_iap_revenue,
+    }
+
+    def started(dataset: str) -> StreamJob:
+        handover = Handover(store.daily[dataset], parse_day(start))
+        root = f"{store.root}/streams/{dataset}"
+        return streams[dataset](events[dataset], root, lateness_days, every, handover)
+
+    return {dataset: started(dataset) for dataset in events}
+
+
+@dataclass(frozen=True)
+class _Days:
+    """A table of partial figures by day, and how its rows are ``shown`` to readers."""
+
+    table: MergeTable
+    shown: Callable[[DataFrame], DataFrame]
+    lateness_days: int
+    handover: Handover | None = None
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        return self.shown(self.table.read(days).drop(RECEIVED))
+
+    def stream(self, events: DataFrame, roll_up: RollUp, root: str, every: str | None) -> StreamJob:
+        def apply_batch(rows: DataFrame, batch: int) -> None:
+            if not self.table.store.has_merged(batch):
+                self.table.store.merge(batch, roll_up(rows, batch))
+            self._close_days(batch)
+
+        in_time = F.col(RECEIVED) < utc_midnight(F.date_add(DAY, self.lateness_days + 1))
+        query = start_stream(events.where(in_time), apply_batch, root, every)
+        return StreamJob(query, self.read, self.table)
+
+    def _close_days(self, batch: int) -> None:
+        """Fold and hand over the days that had closed when the batch's last event arrived."""
+        batches = self.table.batches()
+        changed = [day for day, numbers in batches.items() if batch in numbers]
+        in_parts = [day for day, numbers in batches.items() if len(numbers) > 1]
+        if not changed or not (in_parts or self.handover):
+            return
+        news = self.table.written_since(dict.fromkeys(changed, batch))
+        now = datetime.fromtimestamp(news.agg(F.unix_seconds(F.max(RECEIVED))).first()[0], UTC)
+        closed_through = now.date() - timedelta(self.lateness_days + 1)
+        self.table.settle(day for day in in_parts if day <= closed_through)
+        if self.handover and (days := self.handover.due(closed_through, changed)):
+            self.handover.table.write(self.read(days), dict.fromkeys(days, now))
+
+
+def _last_arrival() -> Column:
+    return F.max(RECEIVED).alias(RECEIVED)
+
+
+def _sums(schema: Schema) -> list[Column]:
+    return [F.sum(name).alias(name) for name in schema if name not in USER_DAY]
+
+
+def _day_table(
+    events: DataFrame, path: str, schema: Schema, figures: Sequence[Column]
+) -> MergeTable:
+    """A table keyed by its first column and the user, with each row's last arrival."""
+    day, store = next(iter(schema)), MergeStore(events.sparkSession, path)
+    fold = folding([USER, day], [*figures, _last_arrival()])
+    return MergeTable(store, "days", {**schema, RECEIVED: "timestamp"}, fold, day)

@@ -1,6 +1,6 @@
 """Starting a stream whose batches are merged into a stored table.
 
-Spark replays an unfinished batch under the same number after a restart, and a ``MergeTable`` takes
+Spark replays an unfinished batch under the same number after a restart, and a ``MergeStore`` takes
 each number once. Together that neither loses nor repeats rows.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftledger.scaling import checkpoint
 from liftledger.session import session_setting
+from liftledger.sources.merge_table import MergeTable
 
 # Every batch publishes its changes at once, so a batch without input would have nothing to add.
 _NO_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled", "false"
@@ -21,16 +22,23 @@ _NO_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled", "false"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A running ``query``, and a function that will ``read`` its table as it stands."""
+    """A running ``query``, a way to ``read`` its result so far, and the ``table`` behind it."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    table: MergeTable
 
     def result(self) -> DataFrame:
-        """Wait until the stream ends and return the table."""
+        """Wait until the stream ends and return its result."""
         self.query.awaitTermination()
         return self.read()
 
+    def final_result(self) -> DataFrame:
+        """The same for a last run, after which the table's files hold each row just once."""
+        self.query.awaitTermination()
+        self.table.settle()
+        return self.read()
+
 
 def start_stream(
     stream: DataFrame,

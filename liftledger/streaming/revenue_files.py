@@ -13,7 +13,7 @@ from liftledger.operators.coverage import DATASET_DAY, by_dataset
 from liftledger.scaling import checkpoint, union_all
 from liftledger.sources.csv_folder import CsvFolder, bad, good
 from liftledger.sources.files import exists
-from liftledger.sources.merge_table import MergeTable, accumulate
+from liftledger.sources.merge_table import MergeStore, MergeTable, folding
 from liftledger.sources.partitions import read_partitions, write_partitions, write_snapshot
 from liftledger.sources.schemas import DAILY
 from liftledger.streaming.jobs import StreamJob, start_stream
@@ -30,12 +30,13 @@ def stream_revenue_files(folder: CsvFolder, root: str, every: str | None = None)
     which a replay replaces.
     """
     spark, lines_path = folder.spark, f"{root}/lines"
-    totals = MergeTable(spark, f"{root}/control_totals", {**FILE, **FIGURES})
-    sums = [sum_or_zero(name).alias(name) for name in FIGURES]
+    store = MergeStore(spark, f"{root}/control_totals")
+    fold = folding(DATASET_DAY, [sum_or_zero(name).alias(name) for name in FIGURES])
+    totals = MergeTable(store, "files", {**FILE, **FIGURES}, fold)
     usable = folder.only(F.isnull("problem") & F.col("dataset").isin(*REVENUE_DATASETS)).coverage()
 
     def apply_batch(lines: DataFrame, batch: int) -> None:
-        if totals.has_merged(batch):
+        if store.has_merged(batch):
             return
         arrived = replace(folder, lines=lines)
         checked = checkpoint(by_dataset({name: arrived.daily_lines(name) for name in (AD, IAP)}))
@@ -43,12 +44,12 @@ def stream_revenue_files(folder: CsvFolder, root: str, every: str | None = None)
         earlier = _lines_of_same_files(accepted, lines_path).where(F.col("batch") < batch)
         write_partitions(accepted, lines_path, [*DATASET_DAY, "batch"])
         write_snapshot(bad(checked), f"{root}/bad_lines/batch={batch}", "parquet")
-        totals.merge(batch, _increments(checked, earlier), accumulate(DATASET_DAY, sums))
+        store.merge(batch, {totals: fold(_increments(checked, earlier))})
 
     def control_totals() -> DataFrame:
         return usable.join(totals.read(), DATASET_DAY, "left").fillna(0)
 
-    return StreamJob(start_stream(folder.lines, apply_batch, root, every), control_totals)
+    return StreamJob(start_stream(folder.lines, apply_batch, root, every), control_totals, totals)
 
 
 def _lines_of_same_files(lines: DataFrame, path: str) -> DataFrame:

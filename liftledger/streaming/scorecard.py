@@ -10,7 +10,7 @@ from liftledger.operators.arms import baseline_lift
 from liftledger.operators.metrics import select_metric
 from liftledger.operators.moments import SAMPLE, deviation, moments
 from liftledger.operators.welch import compare_arms
-from liftledger.sources.merge_table import MergeTable
+from liftledger.sources.merge_table import MergeStore, MergeTable
 from liftledger.streaming.jobs import StreamJob, start_stream
 
 SCORECARD = {
@@ -28,12 +28,14 @@ def stream_scorecard(
     totals: DataFrame, root: str, metric: str = "total", every: str | None = None
 ) -> StreamJob:
     """Replace the stored ARPU, lift and Welch's p after each batch, from a summary per arm."""
-    table = MergeTable(totals.sparkSession, f"{root}/scorecard", SCORECARD)
+    store = MergeStore(totals.sparkSession, f"{root}/scorecard")
+    table = MergeTable(store, "arms", SCORECARD)
     summaries = select_metric(totals, metric).groupBy(*VARIANT).agg(moments(VALUE).alias(SAMPLE))
 
     def apply_batch(arms: DataFrame, batch: int) -> None:
         mean, spread = F.col(f"{SAMPLE}.mean").alias("arpu"), deviation(SAMPLE).alias("std_dev")
         figures = arms.select("*", f"{SAMPLE}.n", mean, spread)
-        table.replace(batch, compare_arms(baseline_lift(figures)))
+        store.merge(batch, {}, {table: compare_arms(baseline_lift(figures))})
 
-    return StreamJob(start_stream(summaries, apply_batch, root, every, "complete"), table.read)
+    query = start_stream(summaries, apply_batch, root, every, "complete")
+    return StreamJob(query, table.read, table)

@@ -97,6 +97,24 @@ def files_below(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def bytes_written(folder: Path | str, since: dict[Path, int]) -> int:
+    """The size of the Parquet files that are new or changed since ``files_below`` was taken."""
+    written = files_below(folder).items() - since.items()
+    return sum(path.stat().st_size for path, _ in written if path.suffix == ".parquet")
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]):
+    """Spoil files on purpose for a while, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"spoilt")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

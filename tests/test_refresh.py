@@ -221,16 +221,6 @@ def test_user_totals_count_a_purchase_once_across_batches_and_stops(spark, tmp_p
     )
 
 
-def test_one_event_rewrites_one_bucket_of_user_totals(spark, tmp_path):
-    totals, written = UserTotals(spark, str(tmp_path), buckets=4), []
-    for batch, users in enumerate([40, 1]):
-        events = event_tables(spark, ads=[ad(1, f"u{n}", 1.0) for n in range(users)])
-        totals.merge(batch, events["ad"], events["iap"])
-        written.append(len(list(tmp_path.glob("user_totals/slot=*/bucket=*"))))
-    assert written == [4, 5]
-    assert totals.table.read().groupBy().sum("total_ad_revenue").first()[0] == 41
-
-
 def test_user_totals_catch_up_in_the_middle_of_a_month(spark, tmp_path):
     ads = [ad(number, "ann", float(number)) for number in (1, 2, 40)]
     for arrived in (1, 3, 3):

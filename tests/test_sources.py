@@ -1,20 +1,17 @@
-"""Readers, writers and the merge table."""
+"""Readers and writers."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from liftledger.operators.catalog import experiment_overview
 from liftledger.session import session_setting
-from liftledger.sources.merge_table import MergeTable, accumulate, upsert
 from liftledger.sources.partitions import CSV_OPTIONS, write_partitions, write_snapshot
 from liftledger.sources.schemas import SchemaError
 from liftledger.sources.srm_csv import read_srm_report, write_srm_report
-from liftledger.sources.tables import local_frame, read_events, read_table
-from tests.builders import Stopped, day, files_below, install, stopping_at_commit, table
+from liftledger.sources.tables import read_events, read_table
+from tests.builders import day, install, table
 from tests.comparing import assert_rows
 
-COUNTS = {"part": "int", "key": "string", "n": "bigint"}
-
 
 @pytest.fixture
 def events(spark):
@@ -74,37 +71,3 @@ def test_a_missing_or_incomplete_sample_ratio_report_is_rejected(spark, tmp_path
     (tmp_path / "report.csv").write_text("experiment_number,first_seen\n7,2024-01-01\n")
     with pytest.raises(SchemaError, match="p99_seen, counts"):
         read_srm_report(spark, f"{tmp_path}/report.csv")
-
-
-@pytest.mark.parametrize("split_by", ["part", None])
-def test_a_batch_is_merged_once_through_stops_and_replays(spark, tmp_path, split_by):
-    def merge(batch, rows):
-        counts = MergeTable(spark, str(tmp_path), COUNTS, split_by)
-        summed = accumulate(["part", "key"], [F.sum("n").alias("n")])
-        counts.merge(batch, local_frame(spark, rows, COUNTS), summed)
-        return counts
-
-    first, second = [(1, "a", 1), (2, None, 1)], [(2, None, 5), (3, "a", 7)]
-    counts = merge(0, first)
-    with pytest.raises(Stopped), stopping_at_commit("_batches"):
-        merge(1, second)
-    assert_rows(counts.read(), first)
-    for batch in (1, 1, 0):
-        merge(batch, second)
-    assert_rows(counts.read(), [(1, "a", 1), (2, None, 6), (3, "a", 7)])
-    assert_rows(counts.read_previous(), first)
-
-
-def test_an_upsert_rewrites_only_touched_partitions_and_can_empty_one(spark, tmp_path):
-    counts = MergeTable(spark, str(tmp_path), COUNTS, "part")
-
-    def merge(batch, rows):
-        changes = local_frame(spark, rows, {**COUNTS, "deleted": "boolean"})
-        counts.merge(batch, changes, upsert(["part", "key"]))
-
-    merge(0, [(1, "a", 1, False), (2, None, 1, False), (3, "a", 1, False)])
-    untouched = files_below(tmp_path / "slot=0" / "part=1")
-    merge(1, [(2, None, 9, False), (3, "a", 2, False)])
-    merge(2, [(3, "a", None, True)])
-    assert_rows(counts.read(), [(1, "a", 1), (2, None, 9)])
-    assert untouched and files_below(tmp_path / "slot=0" / "part=1") == untouched

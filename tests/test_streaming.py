@@ -17,11 +17,11 @@ from tests.awkward_tables import awkward_tables
 from tests.builders import (
     ad,
     day,
-    files_below,
     install,
     moment,
     purchase,
     stopping_at_commit,
+    unreadable,
     visit,
     write_rows,
 )
@@ -193,24 +193,69 @@ def test_a_backlog_out_of_order_loses_no_timely_row_and_leaves_no_state(feed):
     assert [batch.stateOperators for batch in job.query.recentProgress] == [[]] * 4
 
 
-@pytest.mark.parametrize("result_table", ["arm_sizes", "member_revenue", "cohort_totals"])
-def test_one_event_reads_and_rewrites_one_bucket(feed, result_table):
-    start, _ = STREAMS[result_table]
-    feed.deliver(**awkward_tables())
-    start(feed).result()
-    member = feed.fixed.members().where("experiment_number = 9").first()
-    bucket = feed.spark.sql(f"SELECT pmod(xxhash64('{member.user_pseudo_id}'), 16)").first()[0]
-    # The other buckets are spoilt on purpose, so that reading them would fail.
-    for path in feed.folder.glob("job/**/bucket=*/*.parquet"):
-        if path.parent.name != f"bucket={bucket}":
-            path.write_bytes(b"spoilt")
-    before = files_below(feed.root)
-
-    who = {"event_date": member.acquisition_date, "user_pseudo_id": member.user_pseudo_id}
-    feed.deliver(user_events=[install(1, None) | who], ad_events=[ad(1, None, 1.0) | who])
-    start(feed).query.awaitTermination()
-    written = {path.parent.name for path, _ in files_below(feed.root).items() - before.items()}
-    assert {name for name in written if name.startswith("bucket=")} == {f"bucket={bucket}"}
+def stored_users(job, number):
+    """The user of each row in the live files of a day, as any Parquet reader finds them."""
+    names = job.table.store.parts(job.table)[str(day(number))]
+    folders = [f"{job.table.path}/{name}/event_date={day(number)}" for name in names]
+    return sorted(u.as_py() for folder in folders for u in pq.read_table(folder)["user_pseudo_id"])
+
+
+def test_a_day_is_appended_to_while_it_is_open_and_folded_when_it_closes(feed):
+    def run(*events):
+        feed.deliver(ad_events=list(events))
+        job = daily.stream_daily_ad_revenue(feed["ad_events"], feed.root)
+        job.query.awaitTermination()
+        return job
+
+    run(ad(1, "ann", 1.0), ad(1, "bob", 1.0), ad(2, "ann", 1.0))
+    with unreadable(feed.folder.glob("job/ad/days/**/*.parquet")):
+        job = run(ad(1, "ann", 2.0), ad(2, "ann", 2.0), ad(4, "cy", 1.0))
+    assert stored_users(job, 1) == ["ann", "ann", "bob"]
+    job = run(ad(5, "cy", 1.0))
+    assert stored_users(job, 1) == ["ann", "bob"] and stored_users(job, 2) == ["ann", "ann"]
+    ann = job.final_result().where("user_pseudo_id = 'ann'").select("revenue_sum")
+    assert_rows(ann, [(3.0,), (3.0,)])
+    assert stored_users(job, 2) == ["ann"]
+    assert "Exchange" not in ann._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_store_gets_each_day_when_it_closes_also_after_a_stop_or_a_backlog(feed, store):
+    def run(*events):
+        feed.deliver(ad_events=list(events))
+        daily.feed_store(store, {"ad": feed["ad_events"]}, day(2))["ad"].query.awaitTermination()
+        return store.daily["ad"].read().select("event_date", "revenue_sum")
+
+    assert run(ad(1, "ann", 9.0), ad(2, "ann", 1.0), ad(5, "ann", 1.0)).isEmpty()
+    with stopping_at_commit("_loaded"), pytest.raises(StreamingQueryException, match="Stopped"):
+        run(ad(2, "ann", 2.0), ad(7, "ann", 1.0))
+    assert_rows(run(), [(day(2), 3.0)])
+    assert sorted(store.daily["ad"].loaded_days()) == [day(2), day(3)]
+    assert_rows(run(ad(3, "ann", 4.0)), [(day(2), 3.0), (day(3), 4.0)])
+    assert str(day(3)) in store.daily["ad"].revisions()
+
+
+def test_a_moving_end_reads_only_the_days_that_it_newly_covers(feed):
+    def run(*user_events, ads=()):
+        feed.deliver(user_events=list(user_events), ad_events=list(ads), currency_events=[])
+        return cohorts.stream_cohort_totals(all_events(feed), feed.root).result()
+
+    ads = [ad(number, "ann", 0.1 * number) for number in range(1, 6)]
+    run(install(1, "ann", 1, 0), install(2, "bob", 1, 1), ads=ads)
+    with unreadable(feed.folder.glob("job/*/user_days/*/event_date=2024-01-0[125]/*.parquet")):
+        ann = run(install(4, "cy", 1, 1)).where("experiment_group = 0")
+    assert_rows(ann, [(1, day(1), "ann", 0, 3, 1.0, 0.0)])
+
+
+def test_an_end_that_moves_back_leaves_no_rounding_residue(feed):
+    def run(*user_events, ads=()):
+        feed.deliver(user_events=list(user_events), ad_events=list(ads), currency_events=[])
+        totals = cohorts.stream_cohort_totals(all_events(feed), feed.root).result()
+        return totals.where("experiment_group = 0").first().total_ad_revenue
+
+    members = install(1, "ann", 1, 0), install(1, "bob", 1, 1), install(3, "cy", 1, 1)
+    run(*members, ads=[ad(2, "ann", 0.1), ad(3, "ann", 0.2)])
+    assert run(visit(3, "cy", 2), ads=[ad(3, "ann", 0.7)]) == 0
+    assert run(install(2, "dee", 1, 1)) == 0.1
 
 
 def test_late_assignments_move_members_and_experiment_ends(feed):
