@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from liftledger.session import is_local, session_setting
+
+_GLOB_SIGNS = re.compile(r"[*?\[\]{}\\]")
+_DIRECT_LISTING = "spark.sql.sources.parallelPartitionDiscovery.threshold", "10000"
+# Lists of paths cross to and from the JVM as one text, as each item would be a call of its own.
+_SEPARATOR = "\0"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -33,6 +42,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
     """The content of a small file. One with more than ``limit`` bytes is an error."""
     system, target = _resolve(spark, path)
@@ -48,26 +63,40 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
-def _entries(spark: SparkSession, folder: str):
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
     system, target = _resolve(spark, folder)
-    return system.listStatus(target) if system.exists(target) else []
+    if not system.exists(target):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+    return [path.rpartition("/")[2] for path in _texts(spark, paths)]
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    return [entry.getPath().getName() for entry in _entries(spark, folder)]
+def listing_settings(spark: SparkSession) -> AbstractContextManager:
+    """Spark lists many folders on its executors, which on one machine only adds overhead."""
+    return session_setting(spark, *_DIRECT_LISTING) if is_local(spark) else nullcontext()
 
 
-def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The text of any number of files, or of all below folders. Paths are taken literally."""
+    literal = _GLOB_SIGNS.sub(r"\\\g<0>", _SEPARATOR.join(paths))
+    listed = spark._jvm.org.apache.hadoop.util.StringUtils.getStringCollection(literal, _SEPARATOR)
+    with listing_settings(spark):
+        return spark.read.text(listed, recursiveFileLookup=True)
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The relative paths of all files below a folder, but for the names that Spark hides."""
-    for entry in _entries(spark, folder):
-        name = entry.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if entry.isDirectory():
-            yield from (f"{name}/{below}" for below in data_files(spark, f"{folder}/{name}"))
-        else:
-            yield name
+    if not exists(spark, folder):
+        return []
+    start = len(absolute_path(spark, folder).rstrip("/")) + 1
+    found = _texts(spark, read_lines(spark, [folder])._jdf.inputFiles())
+    return sorted(unquote(urlsplit(address).path)[start:] for address in found)
+
+
+def _texts(spark: SparkSession, array) -> list[str]:
+    joined = spark._jvm.scala.Predef.genericWrapArray(array).mkString(_SEPARATOR)
+    return joined.split(_SEPARATOR) if joined else []
 
 
 def publish(spark: SparkSession, staged: str, path: str) -> None:
@@ -79,6 +108,29 @@ def publish(spark: SparkSession, staged: str, path: str) -> None:
         raise FileExistsError(f"cannot publish {path}; is another run writing here?")
 
 
+def publish_result(spark: SparkSession, staged: str, path: str, opening: str) -> None:
+    """Like ``publish``, for a result file of which each run writes a new edition.
+
+    The name may only be held by an earlier edition, which is known by its ``opening`` text. An
+    edition that is the same is left untouched.
+    """
+    if not exists(spark, path):
+        publish(spark, staged, path)
+        return
+    (system, target), (_, source) = _resolve(spark, path), _resolve(spark, staged)
+    with closing(system.open(target)) as old:
+        if bytes(old.readNBytes(len(opening.encode()))) != opening.encode():
+            raise FileExistsError(f"{path} is not an earlier result to replace")
+    with closing(system.open(target)) as old, closing(system.open(source)) as new:
+        if spark._jvm.org.apache.commons.io.IOUtils.contentEquals(old, new):
+            return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(system.makeQualified(source), system.makeQualified(target), options)
+
+
 class OwnFolder:
     """A new folder under a random name. Only a folder that was made this way is ever removed."""
 

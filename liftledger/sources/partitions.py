@@ -7,8 +7,8 @@ from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from liftledger.session import is_local, session_setting
-from liftledger.sources.files import child_names, exists
+from liftledger.session import session_setting
+from liftledger.sources.files import child_names, exists, listing_settings
 from liftledger.sources.schemas import Schema, ddl
 from liftledger.sources.tables import local_frame
 
@@ -23,8 +23,6 @@ CSV_OPTIONS = {
 _PARALLEL_WRITES = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"
 # A row that is widened after the shuffle needs a smaller share of shuffled bytes per task.
 _WIDE_WRITES = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m"
-# On one machine a listing job only adds overhead.
-_DIRECT_LISTING = "spark.sql.sources.parallelPartitionDiscovery.threshold", "10000"
 
 
 def _options(fmt: str) -> dict:
@@ -86,7 +84,7 @@ def read_partitions(
         folders = [f"{path}/{partition}" for partition in partitions]
     if not folders:
         return local_frame(spark, [], schema)
-    with session_setting(spark, *_DIRECT_LISTING) if is_local(spark) else nullcontext():
+    with listing_settings(spark):
         frame = spark.read.load(folders, fmt, ddl(schema), basePath=path, **_options(fmt))
     return frame.select(*schema)
 
