@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, AD, AGE, DAY, EXPERIMENT, IAP, USER
+from liftledger.columns import (
+    ACQUIRED,
+    ACQUISITIONS,
+    AD,
+    AGE,
+    COHORT,
+    DAY,
+    EXPERIMENT,
+    IAP,
+    MEMBER,
+    USER,
+    VARIANT,
+)
 from liftledger.functions.dates import on_days
+from liftledger.functions.scalars import present
 from liftledger.operators.file_tables import cell_sum_sql, with_revenue_history
+from liftledger.scaling import broadcast_if_small, union_all
 from liftledger.sources.csv_folder import CsvFolder, good
 
 # Amounts that differ by no more than this agree.
@@ -49,7 +63,7 @@ def report_totals_check(folder: CsvFolder) -> DataFrame:
 def report_cells_check(folder: CsvFolder) -> DataFrame:
     """The day cells of reports that disagree with the usable daily file of that date.
 
-    Reports are never recomputed, so this shows what a corrected or reloaded day has left stale.
+    Extending a report recomputes nothing, so this shows what a corrected day has left stale.
     """
     lines = good(folder.report_lines()).select("line_id", "path", ACQUIRED, USER, "days")
     cells = (
@@ -66,3 +80,37 @@ def report_cells_check(folder: CsvFolder) -> DataFrame:
         .where(F.when(F.col("dataset") == AD, ad_known).otherwise(iap_known))
         .where(f"abs(stored_value - daily_value) > {TOLERANCE}")
     )
+
+
+def report_members_check(folder: CsvFolder) -> DataFrame:
+    """The members that the acquisition files and the reports list unequally often, and why.
+
+    The ``finding`` is the first that applies: the cohort has ``no_report``, its day has
+    ``no_acquisition_file``, the side that lacks the user has it in some ``other_arm``, or else the
+    member is ``missing`` from the report or ``surplus`` in it.
+    """
+    acquired = good(folder.daily_lines(ACQUISITIONS)).where(present(*VARIANT))
+    sides = {"acquired_lines": acquired, "reported_lines": good(folder.report_lines())}
+    counts = (
+        union_all(lines.select(*MEMBER, F.lit(1).alias(side)) for side, lines in sides.items())
+        .groupBy(*MEMBER)
+        .agg(*[F.count(side).alias(side) for side in sides])
+    )
+
+    def only_elsewhere(side: str) -> Column:
+        return (F.col(side) == 0) & (F.sum(side).over(Window.partitionBy(*COHORT, USER)) > 0)
+
+    in_other_arm = only_elsewhere("acquired_lines") | only_elsewhere("reported_lines")
+    finding = (
+        F.when(F.isnull("has_report"), "no_report")
+        .when(~on_days(ACQUIRED, folder.usable_days(ACQUISITIONS)), "no_acquisition_file")
+        .when(present(USER) & in_other_arm, "other_arm")
+        .when(F.col("reported_lines") < F.col("acquired_lines"), "missing")
+        .otherwise("surplus")
+    )
+    reported = folder.usable_reports().selectExpr(*COHORT, "true AS has_report").distinct()
+    return (
+        counts.join(broadcast_if_small(reported), COHORT, "left")
+        .select(*MEMBER, *sides, finding.alias("finding"))
+        .where("acquired_lines != reported_lines")
+    )

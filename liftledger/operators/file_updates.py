@@ -40,7 +40,8 @@ def report_extensions(folder: CsvFolder, start: Day, end: Day | None = None) ->
     of the old columns that are ``kept``. New day cells follow those, and the totals come last.
     """
     reports = folder.usable_reports().where(in_range(ACQUIRED, start, end))
-    resuming = reports.selectExpr("file_id", "path", "columns", *COHORT, "last_day + 1 first_day")
+    file = ["file_id", "path", "location"]
+    resuming = reports.selectExpr(*file, "columns", *COHORT, "last_day + 1 AS first_day")
     ends = experiment_ends(file_acquisitions(folder))
     gaining = complete_through(resuming, ends, folder.coverage()).where("last_day >= first_day")
 
@@ -51,8 +52,7 @@ def report_extensions(folder: CsvFolder, start: Day, end: Day | None = None) ->
         .withColumn("kept", F.array_except("columns", appended))
         .withColumn("header", join_fields(F.concat("kept", appended)))
         .selectExpr(
-            "file_id",
-            "path",
+            *file,
             f"""concat(substring_index(path, '/', 2), '/', {ACQUIRED}, '_D', last_day, '.csv')
                 AS new_path""",
             "new_ages",
@@ -64,7 +64,7 @@ def report_extensions(folder: CsvFolder, start: Day, end: Day | None = None) ->
 
 def extend_report_lines(folder: CsvFolder, extensions: DataFrame) -> DataFrame:
     """The lines of the reports that gain days, with new totals and the new text as ``line``."""
-    plans = broadcast_if_small(extensions.drop("path", "header"), stored=True)
+    plans = broadcast_if_small(extensions.drop("path", "location", "header"), stored=True)
     identity = ["line_id", "new_path", USER, ARM]
     stored = (
         good(folder.report_lines())

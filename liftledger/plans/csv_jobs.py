@@ -1,29 +1,16 @@
-"""Jobs on a CSV folder: filling it from events, importing it, and keeping its reports current."""
+"""Jobs that fill a CSV folder from events, import it, and publish results from it."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import UTC, datetime
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import (
-    ACQUISITIONS,
-    AD,
-    COHORT,
-    DATASETS,
-    DAY,
-    EXPERIMENT,
-    IAP,
-    MEMBER,
-    REVENUE_DATASETS,
-    USER,
-)
+from liftledger.columns import ACQUISITIONS, AD, COHORT, DAY, IAP, MEMBER, REVENUE_DATASETS, USER
 from liftledger.functions.csv_fields import join_fields
-from liftledger.functions.dates import Day, date_range, day_bounds, in_range, on_days
+from liftledger.functions.dates import Day, date_range, day_bounds, on_days
 from liftledger.operators.coverage import Events
 from liftledger.operators.file_tables import (
     file_acquisitions,
@@ -31,29 +18,23 @@ from liftledger.operators.file_tables import (
     report_ledger,
     report_totals,
 )
-from liftledger.operators.file_updates import (
-    extend_report_lines,
-    missing_report_lines,
-    report_extensions,
-)
 from liftledger.plans.cohort_jobs import publish_srm_report
 from liftledger.plans.daily_loads import ROLLUPS
 from liftledger.plans.dashboard import DashboardOptions, publish_dashboard
 from liftledger.plans.exports import publish_revenue_export
-from liftledger.scaling import broadcast_if_small, checkpoint, distinct_values, union_all
-from liftledger.sources.csv_disk import existing_paths, read_csv_folder, write_csv_files
+from liftledger.scaling import checkpoint, union_all
+from liftledger.sources.csv_disk import CsvDirectory
 from liftledger.sources.csv_folder import CsvFolder, bad, good
 from liftledger.sources.csv_layout import DAILY_FIELDS, REPORTS
-from liftledger.sources.partitions import read_partitions, store_and_read, write_snapshot
+from liftledger.sources.partitions import store_and_read, write_snapshot
 from liftledger.sources.schemas import COVERAGE
 from liftledger.sources.store import Store
 from liftledger.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
 
-# What the jobs keep in a folder beside its CSV files.
-SRM_REPORT = "srm_report"
-CURRENT_REPORTS, BAD_LINES = "_notes/current_reports", "_notes/bad_lines"
+# The sample-ratio report of a folder.
+SRM_REPORT = "srm_report.csv"
 
 
 def _set_bad_aside(lines: DataFrame, root: str, dataset: str) -> DataFrame:
@@ -64,17 +45,23 @@ def _set_bad_aside(lines: DataFrame, root: str, dataset: str) -> DataFrame:
 
 
 def write_daily_files(
-    events: Events, root: str, start: Day, end: Day | None = None, plain_files: bool = False
+    events: Events,
+    target: CsvDirectory,
+    start: Day,
+    end: Day | None = None,
+    history_start: Day | None = None,
 ) -> list[str]:
     """Write the daily files of a date range that the folder lacks, and return their paths.
 
-    A day without rows gets a header alone, and an IAP file lists the biggest spenders first. As no
-    field may span lines, a line break in a text becomes a space.
+    Acquisitions are written from ``history_start``, by default ``start``. A day without rows gets a
+    header alone, and an IAP file lists the biggest spenders first. As no field may span lines, a
+    line break in a text becomes a space.
     """
-    days, spark = date_range(start, end), events[ACQUISITIONS].sparkSession
-    taken = {row.path for row in existing_paths(spark, root).collect()}
-    headers, texts = [], []
-    for dataset in DATASETS:
+    first, last = day_bounds(start, end)
+    history_first, _ = day_bounds(history_start or first, first)
+    taken, headers, texts = target.paths(), [], []
+    for dataset in events:
+        days = date_range(history_first if dataset == ACQUISITIONS else first, last)
         missing = [day for day in days if f"{dataset}/{day}.csv" not in taken]
         headers += [(f"{dataset}/{day}.csv", ",".join(DAILY_FIELDS[dataset])) for day in missing]
         rows = ROLLUPS[dataset](events[dataset].where(on_days(DAY, missing)))
@@ -88,30 +75,17 @@ def write_daily_files(
             )
         )
     lines = checkpoint(union_all(texts))
-    files = local_frame(spark, headers, {"file_id": "string", "header": "string"})
+    files = local_frame(target.spark, headers, {"file_id": "string", "header": "string"})
     files = files.join(lines.groupBy("file_id").count(), "file_id", "left").fillna(0)
-    paths = write_csv_files(files.withColumn("path", F.col("file_id")), lines, root, plain_files)
+    paths = sorted(target.write(files.withColumn("path", F.col("file_id")), lines))
     log.info("Wrote %d daily files", len(paths))
     return paths
 
 
-def read_cohort_reports(
-    spark: SparkSession,
-    root: str,
-    experiment: int | None = None,
-    folders: Mapping[str, str] | None = None,
-) -> CsvFolder:
-    """The current report files below ``root``, opening only those that are needed."""
-    only = F.col("path").startswith(f"{REPORTS}/")
-    if experiment is not None:
-        only &= F.col(EXPERIMENT) == experiment
-    return read_csv_folder(spark, root, only, folders)
-
-
 def current_totals(folder: CsvFolder) -> DataFrame:
-    """Member totals from each cohort's current report, with a warning for each unusable file."""
+    """Member totals from the folder's reports, with a warning for each unusable file."""
     folder.warn_of_skipped(REPORTS)
-    return report_totals(folder.current())
+    return report_totals(folder)
 
 
 def import_daily(folder: CsvFolder, store: Store, dataset: str) -> DataFrame:
@@ -161,104 +135,14 @@ def dashboard_from_files(
 
 
 def export_from_files(
-    folder: CsvFolder, path: str, run_date: Day, experiment: int | None = None
+    folder: CsvFolder,
+    path: str,
+    run_date: Day,
+    experiment: int | None = None,
+    plain_files: bool = False,
 ) -> DataFrame:
     """Publish the per-user revenue export from the folder's daily files."""
     folder.require_usable(ACQUISITIONS)
     folder.warn_of_skipped(*REVENUE_DATASETS)
-    ad, iap = good(folder.daily_lines(AD)), good(folder.daily_lines(IAP))
-    return publish_revenue_export(file_acquisitions(folder), ad, iap, path, run_date, experiment)
-
-
-class FolderChange(NamedTuple):
-    """The ``lines`` that a job wrote, and the ``folder`` as it stands with them."""
-
-    lines: DataFrame
-    folder: CsvFolder
-
-
-def refresh_folder(
-    folder: CsvFolder, root: str, start: Day, end: Day | None = None, plain_files: bool = False
-) -> CsvFolder:
-    """The daily run: check sample ratios, then create and extend the reports of a date range.
-
-    The first stage that fails ends the run, and the next run completes it. Returns the folder.
-    """
-    day_bounds(start, end)
-    srm_report_from_files(folder, f"{root}/{SRM_REPORT}")
-    folder = generate_missing_reports(folder, root, start, end, plain_files).folder
-    return update_reports(folder, root, start, end, plain_files).folder
-
-
-def generate_missing_reports(
-    folder: CsvFolder, root: str, start: Day, end: Day | None = None, plain_files: bool = False
-) -> FolderChange:
-    """Write a report below ``root`` for each cohort in the range that has none."""
-    days = date_range(start, end)
-    folder.warn_of_skipped(ACQUISITIONS)
-    missing = sorted(set(days) - folder.usable_days(ACQUISITIONS))
-    if len(missing) == len(days):
-        raise FileNotFoundError(f"there is no usable acquisition file from {days[0]} to {days[-1]}")
-    if missing:
-        log.warning("There is no usable acquisition file for %s", ", ".join(map(str, missing)))
-
-    chosen = folder.only(in_range("file_date", start, end))
-    taken = folder.files.select("path").union(existing_paths(folder.spark, root))
-    lines = checkpoint(missing_report_lines(good(chosen.daily_lines(ACQUISITIONS)), taken))
-    columns = lines.drop("line_id", "report_path").columns
-    text = join_fields(F.array(*[F.col(name).cast("string") for name in columns]))
-    file_id = F.xxhash64("report_path").alias("file_id")
-    files = lines.groupBy(file_id, F.col("report_path").alias("path")).count()
-    files = checkpoint(files.withColumn("header", F.lit(",".join(columns))))
-    texts = lines.select(file_id, "line_id", text.alias("line"))
-    log.info("Created %d reports", len(write_csv_files(files, texts, root, plain_files)))
-    return FolderChange(lines, folder.with_files(files, texts))
-
-
-def update_reports(
-    folder: CsvFolder, root: str, start: Day, end: Day | None = None, plain_files: bool = False
-) -> FolderChange:
-    """Add the new days to the reports of cohorts in the range.
-
-    A report appears below ``root`` under its new name only when complete, and from then on stands
-    in place of the old one, which is left on disk. For readers other than ``CsvFolder.current``,
-    ``_notes/current_reports`` lists each cohort's report. Bad lines are not carried over, and are
-    set aside in ``_notes/bad_lines``.
-    """
-    day_bounds(start, end)
-    folder.warn_of_skipped(REPORTS, *REVENUE_DATASETS)
-    written = existing_paths(folder.spark, root).toDF("new_path")
-    plan = checkpoint(report_extensions(folder, start, end).join(written, "new_path", "left_anti"))
-    lines = checkpoint(extend_report_lines(folder, plan))
-
-    sized = checkpoint(plan.join(lines.groupBy("file_id").count(), "file_id", "left"))
-    for (path,) in sorted(sized.where("count IS NULL").select("path").collect()):
-        log.warning("Skipping %s: no rows", path)
-    _keep_bad_lines(folder, f"{root}/{BAD_LINES}")
-    extended = sized.where("count > 0").withColumn("path", F.col("new_path"))
-    # Of several reports of one cohort, the one that reached furthest is carried on.
-    furthest = F.expr("max_by((file_id, header, count), (new_ages[0], file_id)) AS source")
-    files = extended.groupBy("path").agg(furthest).select("path", "source.*")
-    log.info("Extended %d reports", len(write_csv_files(files, lines, root, plain_files)))
-
-    folder = folder.with_files(files, lines).current()
-    _list_reports(folder, f"{root}/{CURRENT_REPORTS}")
-    return FolderChange(lines.drop("file_id", "line"), folder)
-
-
-def _list_reports(folder: CsvFolder, path: str) -> None:
-    """Replace the list of the folder's reports, unless it is still right."""
-    reports = folder.usable_reports().select(*COHORT, "last_day", "path")
-    listed = read_partitions(folder.spark, path, dict(reports.dtypes), fmt="csv")
-    if distinct_values(reports, "path") != distinct_values(listed, "path"):
-        write_snapshot(reports, path)
-
-
-def _keep_bad_lines(folder: CsvFolder, path: str) -> None:
-    """Add the bad lines of files that have none there yet, so those of replaced reports stay."""
-    faulty = bad(folder.checked_lines())
-    listed = read_partitions(folder.spark, path, dict(faulty.dtypes)).select("path").distinct()
-    new = checkpoint(faulty.join(broadcast_if_small(listed), "path", "left_anti"))
-    if count := new.count():
-        new.hint("rebalance").write.parquet(path, mode="append")
-        log.warning("Set %d bad lines aside in %s", count, path)
+    daily = file_acquisitions(folder), good(folder.daily_lines(AD)), good(folder.daily_lines(IAP))
+    return publish_revenue_export(*daily, path, run_date, experiment, plain_files)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from liftledger.operators.export import (
 )
 from liftledger.scaling import checkpoint, distinct_values
 from liftledger.sources.csv_layout import AD_CELL, IAP_CELL
-from liftledger.sources.files import child_names, exists
-from liftledger.sources.partitions import write_partitions, write_snapshot
+from liftledger.sources.files import child_names, data_files, exists, publish_result, staging_folder
+from liftledger.sources.partitions import CSV_OPTIONS, write_partitions, write_snapshot
 
 
 def publish_revenue_export(
@@ -27,11 +30,13 @@ def publish_revenue_export(
     path: str,
     run_date: Day,
     experiment: int | None = None,
+    plain_files: bool = False,
 ) -> DataFrame:
     """Export users with their revenue per calendar day, one CSV folder per experiment and run date.
 
     A rerun for the same date replaces that export, with a header alone if the experiment has lost
-    its users. Returns the rows, with the days as lists.
+    its users. With ``plain_files`` each export that has users is instead one file such as
+    ``experiment_7_2025-06-01.csv``, written by one task. Returns the rows, with the days as lists.
     """
     spark, day = acquisitions.sparkSession, parse_day(run_date)
     amounts = checkpoint(daily_amounts(daily_ad, daily_iap))
@@ -47,6 +52,9 @@ def publish_revenue_export(
         return dense.selectExpr(EXPERIMENT, "run_date", USER, ARM, *cells, "total_revenue")
 
     stamped = export.withColumn("run_date", F.lit(day))
+    if plain_files:
+        _write_whole_exports(stamped, layout, path, day)
+        return calendar_revenue_pivot(export, calendars)
     covered = child_names(spark, path) if experiment is None else [f"{EXPERIMENT}={experiment}"]
     if earlier := {name for name in covered if exists(spark, f"{path}/{name}/run_date={day}")}:
         header = layout(stamped.limit(0)).drop(EXPERIMENT, "run_date")
@@ -56,6 +64,19 @@ def publish_revenue_export(
     return calendar_revenue_pivot(export, calendars)
 
 
+def _write_whole_exports(
+    export: DataFrame, layout: Callable[[DataFrame], DataFrame], path: str, day: date
+) -> None:
+    spark = export.sparkSession
+    rows = layout(export.repartition(EXPERIMENT).sortWithinPartitions(EXPERIMENT, USER, ARM))
+    with staging_folder(spark, path) as staging:
+        rows.drop("run_date").write.partitionBy(EXPERIMENT).csv(f"{staging}/rows", **CSV_OPTIONS)
+        for part in data_files(spark, f"{staging}/rows"):
+            experiment = part.partition("/")[0].removeprefix(f"{EXPERIMENT}=")
+            name = f"{path}/experiment_{experiment}_{day}.csv"
+            publish_result(spark, f"{staging}/rows/{part}", name, f"{USER},{ARM},")
+
+
 def publish_wide_reports(members: DataFrame, revenue: DataFrame, path: str) -> DataFrame:
     """Write members with their revenue per day of age, one CSV folder per cohort.
 

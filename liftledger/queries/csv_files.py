@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from liftledger.columns import ACQUISITIONS, ARM, DATASETS, EXPERIMENT, INDEX
 from liftledger.operators import catalog, file_checks, file_tables
 from liftledger.operators.scorecards import scorecard
-from liftledger.plans import csv_jobs
+from liftledger.plans import csv_jobs, report_jobs
 from liftledger.plans.dashboard import DashboardOptions
 from liftledger.queries.inputs import NO_DAYS, Inputs
 from liftledger.scaling import union_all
 from liftledger.session import new_run_folder
-from liftledger.sources.csv_disk import read_csv_folder
 from liftledger.sources.csv_folder import good
 from liftledger.sources.csv_layout import DAILY_FIELDS, REPORTS
 from liftledger.sources.srm_csv import read_srm_report, srm_as_text
@@ -60,6 +59,11 @@ def report_cells_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.report_cells_check(Inputs(spark, data_dir).csv_folder())
 
 
+def report_members_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members on whom the cohort reports and the acquisition files disagree, and why."""
+    return file_checks.report_members_check(Inputs(spark, data_dir).csv_folder())
+
+
 def scorecard_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main scorecard straight from the cohort report files, without importing them."""
     return scorecard(csv_jobs.current_totals(Inputs(spark, data_dir).csv_folder())).drop("members")
@@ -93,32 +97,40 @@ def srm_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_missing_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a report file for every cohort that has none yet."""
-    folder = Inputs(spark, data_dir).csv_folder()
+    inputs = Inputs(spark, data_dir)
+    folder, target = inputs.csv_folder(), inputs.new_directory()
     days = folder.usable_days(ACQUISITIONS) or NO_DAYS
-    root = new_run_folder(spark, "reports")
-    return csv_jobs.generate_missing_reports(folder, root, min(days), max(days)).lines
+    return report_jobs.generate_missing_reports(folder, target, min(days), max(days)).lines
 
 
 def update_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume every report file from the day in its name, with revenue from the daily files."""
-    folder = Inputs(spark, data_dir).csv_folder()
-    root = new_run_folder(spark, "reports")
-    return csv_jobs.update_reports(folder, root, date.min, date.max).lines
+    inputs = Inputs(spark, data_dir)
+    folder, target = inputs.csv_folder(), inputs.new_directory()
+    return report_jobs.update_reports(folder, target, date.min, date.max).lines
+
+
+def repair_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the reports' day cells from the daily files, and bring their totals in line."""
+    inputs = Inputs(spark, data_dir)
+    return report_jobs.repair_reports(inputs.csv_folder(), inputs.new_directory()).lines
 
 
 def refresh_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run on the folder, and the report lines that it holds afterwards."""
-    folder = Inputs(spark, data_dir).csv_folder()
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.csv_folder(short_experiments=False)
     days = [file.file_date for file in folder.listing if file.file_date] or NO_DAYS
-    folder = csv_jobs.refresh_folder(folder, new_run_folder(spark, "reports"), min(days), max(days))
+    folder = report_jobs.refresh_folder(folder, inputs.new_directory(), min(days), max(days))
     return file_tables.union_reports(folder).drop(INDEX, "total_revenue")
 
 
 def write_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty folder with the daily files of all events, and read its lines back."""
-    inputs, root = Inputs(spark, data_dir), new_run_folder(spark, "daily-files")
-    csv_jobs.write_daily_files(inputs.events(), root, *inputs.days())
-    folder = read_csv_folder(spark, root)
+    inputs = Inputs(spark, data_dir)
+    target = inputs.new_directory()
+    csv_jobs.write_daily_files(inputs.events(), target, *inputs.days())
+    folder = target.read()
     return union_all(
         good(folder.daily_lines(name)).select("path", *DAILY_FIELDS[name]) for name in DATASETS
     )

@@ -6,13 +6,15 @@ from liftledger.queries.shared_sql import (
     ARM_SIZES,
     ENROLLMENT_DATES,
     EVENTS,
+    MEMBER,
     SRM_ROWS,
     VARIANT,
     side,
     welch,
 )
 
-FOLDER = r"""WITH
+# In the path of a report, <EXP> stands for the pattern of its experiment.
+_FOLDER = r"""WITH
     raw_text AS (
         SELECT file_id, NULL AS line_id, header AS text FROM csv_files
         UNION ALL SELECT file_id, line_id, line FROM csv_lines),
@@ -24,13 +26,14 @@ FOLDER = r"""WITH
     named AS (
         SELECT file_id, split_part(path, '/', 1) AS dataset,
                try_cast(regexp_extract(path, '\d{4}-\d\d-\d\d') AS DATE) AS file_date,
-               try_cast(regexp_extract(path, '^reports/(\d+)/', 1) AS BIGINT) AS experiment_number,
+               try_cast(regexp_extract(path, '^reports/(.+)/', 1) AS BIGINT) AS experiment_number,
                if(dataset = 'reports',
                   coalesce(try_cast(regexp_extract(path, '_D(\d+)', 1) AS INTEGER), -1), NULL)
                   AS last_day
         FROM csv_files
-        WHERE file_date IS NOT NULL AND regexp_full_match(path,
-            '((acquisitions|ad|iap)/\d{4}-\d\d-\d\d|reports/\d{1,9}/\d{4}-\d\d-\d\d(_D\d{1,9})?)'
+        WHERE file_date IS NOT NULL AND (dataset != 'reports' OR experiment_number IS NOT NULL)
+          AND regexp_full_match(path,
+            '((acquisitions|ad|iap)/\d{4}-\d\d-\d\d|reports/<EXP>/\d{4}-\d\d-\d\d(_D\d{1,9})?)'
             || '\.csv')),
     files AS (
         SELECT file_id, path, header, dataset, file_date, experiment_number, last_day,
@@ -88,6 +91,9 @@ FOLDER = r"""WITH
                field['experiment_group']::BIGINT AS experiment_group
         FROM good WHERE dataset = 'reports')"""
 
+FOLDER = _FOLDER.replace("<EXP>", r"\d{1,9}")
+ANY_EXPERIMENT_FOLDER = _FOLDER.replace("<EXP>", r"-?\d+")
+
 FILE_INVENTORY = f"""{FOLDER}
     SELECT file_id, path, dataset, file_date, experiment_number, last_day,
            CASE WHEN dataset IS NULL THEN 'misnamed' WHEN header IS NULL THEN 'empty'
@@ -152,6 +158,61 @@ REPORT_CELLS_CHECK = f"""{FOLDER},
     LEFT JOIN revenue_lines USING (dataset, event_date, user_pseudo_id)
     GROUP BY ALL HAVING abs(stored_value - daily_value) > 0.000001"""
 
+REPORT_MEMBERS_CHECK = f"""{FOLDER},
+    sides AS (
+        SELECT {MEMBER}, true AS acquired FROM acquisition_lines
+        WHERE experiment_number IS NOT NULL AND experiment_group IS NOT NULL
+        UNION ALL SELECT {MEMBER}, false FROM reports),
+    counts AS (
+        SELECT {MEMBER}, count(*) FILTER (acquired) AS acquired_lines,
+               count(*) FILTER (NOT acquired) AS reported_lines
+        FROM sides GROUP BY ALL HAVING acquired_lines != reported_lines)
+    SELECT *, CASE
+        WHEN NOT EXISTS (FROM files f WHERE usable AND f.experiment_number = c.experiment_number
+                                        AND file_date = acquisition_date) THEN 'no_report'
+        WHEN NOT EXISTS (FROM files WHERE usable AND dataset = 'acquisitions'
+                                      AND file_date = acquisition_date) THEN 'no_acquisition_file'
+        WHEN EXISTS (
+            FROM sides s
+            WHERE s.experiment_number = c.experiment_number AND s.user_pseudo_id = c.user_pseudo_id
+              AND s.acquisition_date = c.acquisition_date
+              AND if(acquired, acquired_lines, reported_lines) = 0) THEN 'other_arm'
+        WHEN reported_lines < acquired_lines THEN 'missing' ELSE 'surplus' END AS finding
+    FROM counts c"""
+
+REPAIR_REPORT_FILES = f"""{FOLDER},
+    day_cells AS (
+        SELECT line_id, user_pseudo_id, try_cast(split_part(name, '_D', 2) AS INTEGER) AS age_day,
+               file_date + age_day AS event_date, if(name LIKE 'Ad%', 'ad', 'iap') AS dataset,
+               coalesce(cell::DOUBLE, 0) AS stored
+        FROM reports JOIN cells USING (line_id)
+        WHERE name SIMILAR TO '(AdRev|IAPRev)_D[0-9]+' AND age_day <= last_day),
+    compared AS (
+        SELECT line_id, age_day, dataset, coalesce(amount, 0) AS daily,
+               usable IS TRUE AND abs(stored - daily) > 0.000001 AS changed,
+               if(changed, daily, stored) AS final
+        FROM day_cells
+        LEFT JOIN (SELECT dataset, file_date AS event_date, usable FROM files)
+        USING (dataset, event_date)
+        LEFT JOIN (SELECT dataset, event_date, user_pseudo_id, sum(ad + iap) AS amount
+                   FROM revenue_lines GROUP BY ALL) USING (dataset, event_date, user_pseudo_id)),
+    listed AS (
+        SELECT line_id, count(*) FILTER (changed) AS changes,
+               list(final ORDER BY age_day) FILTER (dataset = 'ad') AS ad_list,
+               list(final ORDER BY age_day) FILTER (dataset = 'iap') AS iap_list
+        FROM compared GROUP BY 1)
+    SELECT line_id, path, user_pseudo_id, experiment_group,
+           coalesce(changes, 0)::INTEGER AS changed_cells,
+           coalesce(ad_list, []) AS ad_cells, coalesce(iap_list, []) AS iap_cells,
+           coalesce(if(repaired, list_sum(ad_list), field['total_ad_revenue']::DOUBLE), 0)
+               AS total_ad_revenue,
+           coalesce(if(repaired, list_sum(iap_list), field['total_iap_revenue']::DOUBLE), 0)
+               AS total_iap_revenue,
+           if(repaired, total_ad_revenue + total_iap_revenue,
+              coalesce(field['total_revenue']::DOUBLE, 0)) AS total_revenue
+    FROM (SELECT *, max(changes) OVER (PARTITION BY file_id) > 0 AS repaired
+          FROM reports LEFT JOIN listed USING (line_id))"""
+
 SCORECARD_FROM_FILES = f"""{FOLDER},
     assigned AS (
         SELECT {VARIANT}, user_pseudo_id, coalesce(field['total_ad_revenue']::DOUBLE, 0) AS ad,
@@ -232,7 +293,7 @@ UPDATE_REPORT_FILES = f"""{FOLDER},
     USING (event_date, user_pseudo_id)
     GROUP BY line_id, path, file_date, user_pseudo_id, experiment_group, ad_cells, iap_cells"""
 
-REFRESH_REPORT_FOLDER = f"""{FOLDER},
+REFRESH_REPORT_FOLDER = f"""{ANY_EXPERIMENT_FOLDER},
     lines AS (
         SELECT line_id, experiment_number, acquisition_date, user_pseudo_id, experiment_group,
                last_day, ad_cells, iap_cells,
@@ -242,7 +303,7 @@ REFRESH_REPORT_FOLDER = f"""{FOLDER},
         UNION ALL
         SELECT line_id, experiment_number, acquisition_date, user_pseudo_id, experiment_group,
                -1, 0, 0, 0, 0
-        FROM {_UNREPORTED} WHERE experiment_number BETWEEN 0 AND 999999999),
+        FROM {_UNREPORTED}),
     ends AS (
         SELECT experiment_number, max(acquisition_date) AS last_seen FROM acquisitions
         GROUP BY 1 HAVING count(DISTINCT experiment_group) >= 2),

@@ -18,6 +18,7 @@ from liftledger.operators.metrics import select_metric
 from liftledger.operators.revenue import daily_revenue, event_amounts
 from liftledger.scaling import checkpoint
 from liftledger.session import new_run_folder
+from liftledger.sources.csv_disk import CsvDirectory
 from liftledger.sources.csv_folder import CsvFolder
 from liftledger.sources.schemas import EVENT_TABLES
 from liftledger.sources.store import Store
@@ -84,10 +85,14 @@ class Inputs:
         """The stored report rows, with one metric as their ``value``."""
         return select_metric(self["report_rows"], metric)
 
-    def csv_folder(self) -> CsvFolder:
+    def csv_folder(self, short_experiments: bool = True) -> CsvFolder:
         """The CSV folder that the two CSV tables describe."""
-        return CsvFolder.of(self["csv_files"], self["csv_lines"])
+        return CsvFolder.of(self["csv_files"], self["csv_lines"], short_experiments)
 
-    def new_store(self) -> Store:
+    def new_directory(self) -> CsvDirectory:
+        """An empty CSV folder under the shared folder."""
+        return CsvDirectory(self.spark, new_run_folder(self.spark, "csv"))
+
+    def new_store(self, buckets: int | None = None) -> Store:
         """An empty store under the shared folder."""
-        return Store(self.spark, new_run_folder(self.spark, "store"))
+        return Store(self.spark, new_run_folder(self.spark, "store"), buckets=buckets)

@@ -1,112 +1,226 @@
-"""Reading a CSV folder from a file system, and adding finished files to it.
+"""A CSV folder on a file system: where its files are, which of them count, and adding new ones.
+
+Readers and writers share one ``CsvDirectory``, so both know a file by the same logical path, as
+``csv_layout`` names it, whatever its subfolder is called.
 
 A CSV file comes in two forms: a plain file, or a folder of the same name that holds numbered parts,
 each with the header. This module and Spark's own CSV reader take either.
+
+No file is ever changed or removed. When a job replaces a report, it first records which file will
+stand in for which, and then publishes the new one. A record counts only once its successor is
+there, so at every moment a reader finds exactly one of the two.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from liftledger.columns import DATASETS, EXPERIMENT
 from liftledger.functions.dates import Day, in_range
 from liftledger.operators.ordering import number_rows
 from liftledger.scaling import broadcast_if_small, checkpoint
+from liftledger.session import side_by_side
 from liftledger.sources.csv_folder import CsvFolder, good
-from liftledger.sources.csv_layout import report_path_parts
-from liftledger.sources.files import absolute_path, data_files, publish, staging_folder
+from liftledger.sources.csv_layout import REPORTS, report_path_parts
+from liftledger.sources.files import (
+    Journal,
+    absolute_path,
+    data_files,
+    publish,
+    read_lines,
+    staging_folder,
+)
 from liftledger.sources.schemas import DAILY, INPUTS, SchemaError
 from liftledger.sources.tables import local_frame
 
 LINES_PER_PART = 1_000_000
-_GLOB_SIGNS = re.compile(r"[*?\[\]{}\\]")
+KINDS = (*DATASETS, REPORTS)
+# A successor whose name is taken is kept under that name in a numbered folder below this one.
+REVISIONS = "_notes/revisions"
+
+_FILES_PER_THREAD = 32
 _PART_SUFFIX = re.compile(r"(?<=\.csv)/part-[^/]*\Z")
+_REVISION_PREFIX = re.compile(rf"\A{REVISIONS}/\d+/")
+_FILES = {
+    "file_id": "bigint",
+    "path": "string",
+    "location": "string",
+    "name": "string",
+    "parts": "array<string>",
+}
 
 
-def _file_path(part: str, folders: Mapping[str, str]) -> str:
-    top, slash, rest = _PART_SUFFIX.sub("", part).partition("/")
-    return folders.get(top, top) + slash + rest
+def below(*kinds: str) -> Column:
+    """True for the files in the subfolders of the given kinds, misnamed ones too."""
+    return F.substring_index("path", "/", 1).isin(*kinds)
 
 
-def _list_parts(spark: SparkSession, root: str, folders: Mapping[str, str]) -> DataFrame:
-    """One row per physical file, with its logical file's id and path and what that path says."""
-    paths = {part: _file_path(part, folders) for part in data_files(spark, root)}
-    ids = {path: file_id for file_id, path in enumerate(sorted(set(paths.values())))}
-    parts = [(part, ids[path], path) for part, path in paths.items()]
-    listing = local_frame(spark, parts, {"part": "string", "file_id": "bigint", "path": "string"})
-    return listing.withColumns(report_path_parts("path"))
+@dataclass(frozen=True)
+class FolderLayout:
+    """The subfolder that holds each kind of file."""
 
+    subfolders: Mapping[str, str]
+
+    def __post_init__(self) -> None:
+        if set(self.subfolders) != set(KINDS):
+            raise ValueError(f"a subfolder must hold one of {', '.join(KINDS)}")
+        names = self.subfolders.values()
+        if len(set(names)) < len(KINDS) or not all(re.fullmatch("[^_./][^/]*", n) for n in names):
+            raise ValueError(f"each kind needs a visible subfolder of its own, not {[*names]}")
+
+    def stored(self, location: str) -> str:
+        """Where a file belongs, given under its kind."""
+        kind, slash, rest = location.partition("/")
+        return self.subfolders.get(kind, kind) + slash + rest
+
+    def logical(self, stored: str) -> str:
+        """The reverse. A subfolder that is named after a kind and holds no other counts too."""
+        top, slash, rest = stored.partition("/")
+        kinds = {name: kind for kind, name in self.subfolders.items()}
+        return kinds.get(top, top) + slash + rest
 
-def _read_text(spark: SparkSession, root: str, parts: Sequence[str]) -> DataFrame:
-    """The lines of the given files, numbered once and for all, each with its ``part``."""
-    literal_paths = [_GLOB_SIGNS.sub(r"\\\g<0>", f"{root}/{part}") for part in parts]
-    without_host = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
-    root_length = len(absolute_path(spark, root).rstrip("/"))
-    return checkpoint(
-        spark.read.text(literal_paths, recursiveFileLookup=True).selectExpr(
-            "monotonically_increasing_id() AS line_id",
-            "value AS line",
-            f"substr(url_decode(replace({without_host}, '+', '%2B')), {root_length + 2}) AS part",
-            "_metadata.file_block_start = 0 AS in_first_block",
-        )
-    )
 
+class CsvDirectory:
+    """The CSV folder at ``root``. One job at a time may write to it.
 
-def scan_csv_folder(
-    spark: SparkSession,
-    root: str,
-    only: Column | str = "true",
-    folders: Mapping[str, str] | None = None,
-) -> CsvFolder:
-    """Read the files below ``root``, reports that a later one has replaced included.
+    ``folders`` says which kind a subfolder of another name holds, as in ``{"Ads": "ad"}``. The
+    first job that writes notes this in the folder, and later ones need not be told. Files are
+    written as folders of parts, in parallel, or as ``plain_files`` by one task each.
 
-    ``only`` chooses files by ``path`` or ``report_path_parts`` before any is opened. ``folders``
-    maps other names of the top folders to the expected ones, as in ``{"Ads": "ad"}``.
+    A file's *location* is its logical path, behind the folder of its revision if it is one.
     """
-    parts = _list_parts(spark, root, folders or {}).where(only).select("part", "file_id", "path")
-    chosen = [row.part for row in parts.collect()]
-    if not chosen:
-        files, lines = (local_frame(spark, [], INPUTS[name]) for name in ("csv_files", "csv_lines"))
-        return CsvFolder.of(files, lines)
-    text = _read_text(spark, root, chosen)
-    first_lines = (
-        text.where("in_first_block")
-        .groupBy("part")
-        .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
-    )
-    headed = checkpoint(parts.join(first_lines, "part", "left"))
-    # Parts that disagree on the header leave their file with a blank one, which makes it unusable.
-    files = headed.groupBy("file_id", "path").agg(
-        F.expr("if(min(header) < max(header), '', min(header)) AS header")
-    )
-    lines = text.join(broadcast_if_small(headed.drop("header"), stored=True), "part")
-    return CsvFolder.of(files, lines.where("line_id != header_id").select(*INPUTS["csv_lines"]))
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        folders: Mapping[str, str] | None = None,
+        plain_files: bool = False,
+    ) -> None:
+        self.spark, self.root, self.plain_files = spark, root, plain_files
+        self._journal = Journal(spark, f"{root}/_notes/changes")
+        given = {kind: name for name, kind in (folders or {}).items()}
+        if len(given) < len(folders or {}):
+            raise ValueError("two subfolders cannot hold the same kind of file")
+        noted = self._journal.read().get("subfolders", dict(zip(KINDS, KINDS)))
+        self.layout = FolderLayout(noted | given)
+
+    def paths(self) -> set[str]:
+        """The logical paths of all files, without reading any."""
+        return {_REVISION_PREFIX.sub("", location) for location in self._files()}
+
+    def superseded(self) -> list[str]:
+        """The reports that others stand in for, as they are named below ``root``."""
+        files = self._files()
+        return sorted(_name_of(files[old][0]) for old in self._successors(files))
+
+    def listing(self) -> DataFrame:
+        """The files that count, with what their paths say and their ``name`` below ``root``."""
+        files = self._files()
+        current = sorted(files.keys() - self._successors(files).keys())
+        rows = [
+            (file_id, _REVISION_PREFIX.sub("", at), at, _name_of(files[at][0]), files[at])
+            for file_id, at in enumerate(current)
+        ]
+        return local_frame(self.spark, rows, _FILES).withColumns(report_path_parts("path"))
+
+    def read(self, only: Column | str = "true") -> CsvFolder:
+        """The files that count. ``only`` chooses from the ``listing`` before any is opened."""
+        spark, part = self.spark, F.explode("parts").alias("part")
+        parts = self.listing().where(only).select("file_id", "path", "location", part)
+        if not (chosen := [f"{self.root}/{row.part}" for row in parts.collect()]):
+            nothing = (local_frame(spark, [], INPUTS[name]) for name in ("csv_files", "csv_lines"))
+            return CsvFolder.of(*nothing)
+        return _read_parts(parts, read_lines(spark, chosen), absolute_path(spark, self.root))
+
+    def write(self, files: DataFrame, lines: DataFrame) -> dict:
+        """Write files of any widths in one job, and return the location of each ``file_id``.
+
+        ``files`` has each one's file_id, path, header and ``count`` of lines. ``lines`` has
+        file_id, line and the line_id that orders them. A file gets its name only when it is
+        complete, and that name must be free.
+
+        Reports may come with the location that each ``replaces``, or null. Among those, a name that
+        is taken makes a revision instead of an error.
+        """
+        needed = "1L" if self.plain_files else f"greatest(ceil(count / {LINES_PER_PART}), 1)"
+        numbered = {"target": F.monotonically_increasing_id(), "parts": F.expr(needed)}
+        files = checkpoint(files.withColumns(numbered))
+        planned = sorted(files.drop("header").collect(), key=lambda file: (file.path, file.file_id))
+        existing = self._files()
+        locations = _free_locations(planned, existing)
+        replacing = [file for file in planned if file.asDict().get("replaces")]
+        successors = {file.replaces: locations[file.file_id] for file in replacing}
+        if not planned:
+            self._note(self._successors(existing))
+            return {}
+        with staging_folder(self.spark, self.root) as staging:
+            written = _write_parts(files, lines, planned, staging)
+            self._note(self._successors(existing) | successors)
+            moves = [(written[file.target], locations[file.file_id]) for file in planned]
+
+            def publish_some(start: int) -> None:
+                for parts, location in moves[start : start + _FILES_PER_THREAD]:
+                    self._publish(parts, f"{self.root}/{self.layout.stored(location)}")
 
-def read_csv_folder(
-    spark: SparkSession,
-    root: str,
-    only: Column | str = "true",
-    folders: Mapping[str, str] | None = None,
-) -> CsvFolder:
-    """``scan_csv_folder`` with each cohort's extended report in place of its older ones."""
-    return scan_csv_folder(spark, root, only, folders).current()
+            side_by_side(self.spark, publish_some, range(0, len(moves), _FILES_PER_THREAD))
+        return locations
+
+    def _files(self) -> dict[str, list[str]]:
+        """The physical parts at each location. Two files that claim the same one are an error."""
+        revisions = data_files(self.spark, f"{self.root}/{REVISIONS}")
+        files, names = defaultdict(list), {}
+        for part in [*data_files(self.spark, self.root), *(f"{REVISIONS}/{p}" for p in revisions)]:
+            name = _name_of(part)
+            location = self.layout.logical(name)
+            if names.setdefault(location, name) != name and name.endswith(".csv"):
+                raise FileExistsError(f"{names[location]} and {name} are two files for {location}")
+            files[location].append(part)
+        return dict(files)
+
+    def _successors(self, present: Collection[str]) -> dict[str, str]:
+        """For each file that has been replaced, the next one in its line that is present."""
+        recorded, found = self._journal.read().get("successors", {}), {}
+        for old, new in recorded.items():
+            passed = {old}
+            while new not in present and new in recorded and new not in passed:
+                passed.add(new)
+                new = recorded[new]
+            if old in present and new in present:
+                found[old] = new
+        return found
+
+    def _note(self, successors: Mapping[str, str]) -> None:
+        note = {"subfolders": self.layout.subfolders, "successors": successors}
+        if note != self._journal.read():
+            self._journal.commit(note)
+
+    def _publish(self, parts: Sequence[str], path: str) -> None:
+        if self.plain_files:
+            publish(self.spark, parts[0], path)
+            return
+        whole = parts[0].rpartition("/")[0]
+        for number, part in enumerate(parts):
+            publish(self.spark, part, f"{whole}/part-{number:05d}.csv")
+        publish(self.spark, whole, path)
 
 
 def read_daily_csv(
-    spark: SparkSession,
-    root: str,
+    directory: CsvDirectory,
     dataset: str,
     start: Day,
     end: Day | None = None,
     skip_bad: bool = False,
 ) -> DataFrame:
     """A daily dataset's typed rows. A wrong header is an error, or with ``skip_bad`` a warning."""
-    only = (F.col("dataset") == dataset) & in_range("file_date", start, end)
-    folder = scan_csv_folder(spark, root, only)
+    folder = directory.read((F.col("dataset") == dataset) & in_range("file_date", start, end))
     unusable = [file.path for file in folder.listing if file.problem]
     if unusable and not skip_bad:
         raise SchemaError(f"these files lack the right header: {', '.join(unusable)}")
@@ -114,31 +228,64 @@ def read_daily_csv(
     return good(folder.daily_lines(dataset)).select(*DAILY[dataset])
 
 
-def existing_paths(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` of each file below ``root``, without reading any."""
-    paths = {_file_path(part, {}) for part in data_files(spark, root)}
-    return local_frame(spark, [(path,) for path in paths], {"path": "string"})
+def read_cohort_reports(directory: CsvDirectory, experiment: int | None = None) -> CsvFolder:
+    """The reports of one experiment or of all, opening no other file."""
+    only = below(REPORTS)
+    return directory.read(only if experiment is None else only & (F.col(EXPERIMENT) == experiment))
 
 
-def write_csv_files(
-    files: DataFrame, lines: DataFrame, root: str, plain_files: bool = False
-) -> list[str]:
-    """Write new files of any widths in one job, and return their paths relative to ``root``.
+def _name_of(part: str) -> str:
+    return _PART_SUFFIX.sub("", part)
 
-    ``files`` has each one's file_id, path, header and ``count`` of lines. ``lines`` has file_id,
-    line and the line_id that orders them. A file gets its name only when it is complete, and never
-    replaces another.
 
-    Whatever its size, a file is a folder of parts that are written in parallel. For tools that
-    need ``plain_files``, each is instead written whole by one task.
-    """
+def _read_parts(parts: DataFrame, text: DataFrame, root: str) -> CsvFolder:
+    """Split the lines of physical files into headers and bodies, numbered once and for all."""
+    text = checkpoint(
+        text.selectExpr(
+            "monotonically_increasing_id() AS line_id",
+            "value AS line",
+            "_metadata.file_path AS source",
+            "_metadata.file_block_start = 0 AS in_first_block",
+        )
+    )
+    without_host = "regexp_replace(source, '^[^/]*(//[^/]*)?', '')"
+    part = f"substr(url_decode(replace({without_host}, '+', '%2B')), {len(root.rstrip('/')) + 2})"
+    first_lines = (
+        text.where("in_first_block")
+        .groupBy("source")
+        .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
+        .withColumn("part", F.expr(part))
+    )
+    headed = checkpoint(parts.join(first_lines, "part", "left"))
+    # Parts that disagree on the header leave their file with a blank one, which makes it unusable.
+    files = headed.groupBy("file_id", "path", "location").agg(
+        F.expr("if(min(header) < max(header), '', min(header)) AS header")
+    )
+    sources = broadcast_if_small(headed.select("source", "file_id", "header_id"), stored=True)
+    lines = text.join(sources, "source").where("line_id != header_id")
+    return CsvFolder.of(files, lines.select(*INPUTS["csv_lines"]))
+
+
+def _free_locations(planned: Sequence[Row], existing: Collection[str]) -> dict:
+    taken, locations = set(existing), {}
+    for file in planned:
+        if any(not name or name.startswith(("_", ".")) for name in file.path.split("/")):
+            raise ValueError(f"{file.path!r} is not a visible path within the folder")
+        location, revisions = file.path, count(1)
+        if location in taken and "replaces" not in file:
+            raise FileExistsError(f"there already is a file for {location}")
+        while location in taken or location == file.asDict().get("replaces"):
+            location = f"{REVISIONS}/{next(revisions)}/{file.path}"
+        taken.add(location)
+        locations[file.file_id] = location
+    return locations
+
+
+def _write_parts(
+    files: DataFrame, lines: DataFrame, planned: Sequence[Row], staging: str
+) -> dict[int, list[str]]:
+    """Write the parts of all files, and list those of each ``target`` in order."""
     spark = lines.sparkSession
-    parts = F.expr("1L" if plain_files else f"greatest(ceil(count / {LINES_PER_PART}), 1)")
-    target = F.monotonically_increasing_id()
-    files = checkpoint(files.withColumns({"target": target, "parts": parts}))
-    planned = sorted(files.select("path", "target", "parts", "count").collect())
-    if not planned:
-        return []
     targets = broadcast_if_small(files.select("file_id", "target", "parts"), stored=True)
     placed = lines.select("file_id", "line_id", "line").join(targets, "file_id")
     body = placed.where("parts = 1").selectExpr("target", "0L AS part", "line_id", "line")
@@ -150,28 +297,19 @@ def write_csv_files(
         "target", "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "header AS line"
     )
     full_parts = sum(file["count"] for file in planned) // LINES_PER_PART
-    tasks = max(spark.sparkContext.defaultParallelism, full_parts)
-    with staging_folder(spark, root) as staging:
-        (
-            heads.unionByName(body)
-            .repartition(tasks, "target", "part")
-            .sortWithinPartitions("target", "part", "line_id")
-            .drop("line_id")
-            .write.partitionBy("target", "part")
-            .text(f"{staging}/parts")
-        )
-        for file in planned:
-            written = f"{staging}/parts/target={file.target}"
-            _assemble(spark, written, f"{root}/{file.path}", plain_files)
-    return [file.path for file in planned]
-
-
-def _assemble(spark: SparkSession, written: str, path: str, plain_file: bool) -> None:
-    parts = list(data_files(spark, written))
-    if plain_file:
-        publish(spark, f"{written}/{parts[0]}", path)
-        return
-    for part in parts:
-        number = int(part.partition("/")[0].removeprefix("part="))
-        publish(spark, f"{written}/{part}", f"{written}/whole/part-{number:05d}.csv")
-    publish(spark, f"{written}/whole", path)
+    (
+        heads.unionByName(body)
+        .repartition(max(spark.sparkContext.defaultParallelism, full_parts), "target", "part")
+        .sortWithinPartitions("target", "part", "line_id")
+        .drop("line_id")
+        .write.partitionBy("target", "part")
+        .text(f"{staging}/parts")
+    )
+
+    def place(name: str) -> list[int]:
+        return [int(folder.partition("=")[2]) for folder in name.split("/")[:2]]
+
+    written = defaultdict(list)
+    for name in sorted(data_files(spark, f"{staging}/parts"), key=place):
+        written[place(name)[0]].append(f"{staging}/parts/{name}")
+    return written

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUIRED, ARM, DATASETS, DAY, EXPERIMENT, TOTALS, USER
@@ -47,11 +47,17 @@ class CsvFolder:
 
     files: DataFrame
     lines: DataFrame
+    short_experiments: bool = False
 
     @classmethod
-    def of(cls, files: DataFrame, lines: DataFrame) -> CsvFolder:
-        """From tables of (file_id, path, header) and (line_id, file_id, line)."""
-        return cls(checkpoint(describe_files(files)), lines)
+    def of(cls, files: DataFrame, lines: DataFrame, short_experiments: bool = False) -> CsvFolder:
+        """From tables of (file_id, path, header) and (line_id, file_id, line).
+
+        A file is at its path, unless the table gives another ``location``.
+        """
+        if "location" not in files.columns:
+            files = files.withColumn("location", F.col("path"))
+        return cls(checkpoint(describe_files(files, short_experiments)), lines, short_experiments)
 
     @property
     def spark(self) -> SparkSession:
@@ -61,37 +67,26 @@ class CsvFolder:
     @cached_property
     def listing(self) -> list[Row]:
         """Path, dataset, date and problem of every file."""
-        return sorted(self.files.select("path", "dataset", "file_date", "problem").collect())
+        files = self.files.select("path", "dataset", "file_date", "problem").collect()
+        return sorted(files, key=lambda file: file.path)
 
     def only(self, condition: Column | str) -> CsvFolder:
         """The folder with just the files that meet a condition."""
         return replace(self, files=self.files.where(condition))
 
     def with_files(self, files: DataFrame, lines: DataFrame) -> CsvFolder:
-        """The folder with more files, given as for ``of``, in place of any that have their ids."""
+        """The folder with more files and their locations, in place of any that have their ids."""
         ids = broadcast_if_small(files.select("file_id"), stored=True)
-        described = describe_files(files.select("file_id", "path", "header"))
+        new_files = files.select("file_id", "path", "header", "location")
+        described = describe_files(new_files, self.short_experiments)
         kept_files = self.files.join(ids, "file_id", "left_anti")
         kept_lines = self.lines.join(ids, "file_id", "left_anti")
-        return CsvFolder(
-            checkpoint(kept_files.unionByName(described)),
-            kept_lines.unionByName(lines.select(*self.lines.columns)),
+        return replace(
+            self,
+            files=checkpoint(kept_files.unionByName(described)),
+            lines=kept_lines.unionByName(lines.select(*self.lines.columns)),
         )
 
-    def current(self) -> CsvFolder:
-        """The folder with each cohort's extended report in place of its older ones."""
-        return replace(self, files=checkpoint(self._marked().where("current").drop("current")))
-
-    def superseded(self) -> DataFrame:
-        """The paths of reports that are no longer needed, as their cohort has a longer one."""
-        return self._marked().where("NOT current").select("path")
-
-    def _marked(self) -> DataFrame:
-        cohort = Window.partitionBy("dataset", EXPERIMENT, "file_date")
-        furthest = F.max(F.when(F.isnull("problem"), F.col("last_day"))).over(cohort)
-        current = F.coalesce(F.col("last_day") >= furthest, F.lit(True))
-        return self.files.withColumn("current", current)
-
     def coverage(self) -> DataFrame:
         """The days that have a well-named daily file, usable or not."""
         daily = self.files.where(F.col("dataset").isin(*DATASETS))

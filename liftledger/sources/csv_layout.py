@@ -7,6 +7,9 @@
 A file is *well named* if its path has one of these forms, and *usable* if it also has the right
 header: for a daily file exactly its table's columns without the date, and for a report any header
 with the user and the arm and no name twice.
+
+EXP is any 64-bit integer. Folders from tools that know only *short experiments*, of one to nine
+digits, can be read by that rule instead.
 """
 
 from __future__ import annotations
@@ -26,21 +29,25 @@ DAILY_FIELDS = {dataset: dict(list(schema.items())[1:]) for dataset, schema in D
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _DAILY_PATH = rf"(?:{'|'.join(DATASETS)})/{_DATE}"
-_REPORT_PATH = rf"{REPORTS}/(\d{{1,9}})/{_DATE}(?:_D(\d{{1,9}}))?"
+_REPORT_PATH = rf"{REPORTS}/(-?\d+)/{_DATE}(?:_D(\d{{1,9}}))?"
 _PATH = rf"\A(?:{_DAILY_PATH}|{_REPORT_PATH})\.csv\z"
 _DAY_CELL = rf"\A(?:{AD_CELL}|{IAP_CELL})(0|[1-9]\d{{0,8}})\z"
 
 
-def report_path_parts(path: str) -> dict[str, Column]:
+def report_path_parts(path: str, short_experiments: bool = False) -> dict[str, Column]:
     """A path's dataset and date, and a report's experiment and last day; null if it is misnamed."""
     file_date = F.regexp_extract(path, _DATE, 0).try_cast("date")
-    well_named = F.col(path).rlike(_PATH) & (F.year(file_date) >= 1)
-    is_report = well_named & F.col(path).startswith(REPORTS)
+    number = F.regexp_extract(path, _PATH, 1)
+    experiment = number.try_cast("bigint")
+    in_range = number.rlike(r"\A\d{1,9}\z") if short_experiments else experiment.isNotNull()
+    has_form = F.col(path).rlike(_PATH) & (F.year(file_date) >= 1)
+    is_report = has_form & in_range
+    well_named = has_form & (in_range | (number == ""))
     last_day = F.coalesce(F.regexp_extract(path, _PATH, 2).try_cast("int"), F.lit(-1))
     return {
         "dataset": F.when(well_named, F.substring_index(path, "/", 1)),
         "file_date": F.when(well_named, file_date),
-        EXPERIMENT: F.when(is_report, F.regexp_extract(path, _PATH, 1).try_cast("bigint")),
+        EXPERIMENT: F.when(is_report, experiment),
         "last_day": F.when(is_report, last_day),
     }
 
@@ -57,7 +64,7 @@ def _report_kind(name: Column) -> Column:
     return F.when(name.isin(VARIANT), "bigint").when(is_amount, "double").otherwise("string")
 
 
-def describe_files(files: DataFrame) -> DataFrame:
+def describe_files(files: DataFrame, short_experiments: bool = False) -> DataFrame:
     """Add the ``report_path_parts`` and what each file's ``header`` says.
 
     ``columns`` are its names, and ``pattern`` checks their types in a line. ``problem`` is null for
@@ -81,7 +88,7 @@ def describe_files(files: DataFrame) -> DataFrame:
     )
     names = F.transform(split_fields(F.col("header")), unquote)
     return (
-        files.withColumns({**report_path_parts("path"), "columns": names})
+        files.withColumns({**report_path_parts("path", short_experiments), "columns": names})
         .withColumns({"pattern": line_pattern(kinds), "problem": problem})
         .drop("header")
     )
@@ -92,9 +99,14 @@ def field_position(name: Column | str) -> Column:
     return F.array_position("columns", name).cast("int") - 1
 
 
+def cell_age(name: Column) -> Column:
+    """The day of age that a report's column is for; null unless it is a day cell."""
+    return F.regexp_extract(name, _DAY_CELL, 1).try_cast("int")
+
+
 def day_cell_positions() -> Column:
     """For each ``age`` that a report has a cell for, the positions of its ``ad`` and ``iap``."""
-    ages = F.transform("columns", lambda name: F.regexp_extract(name, _DAY_CELL, 1).try_cast("int"))
+    ages = F.transform("columns", cell_age)
     return F.transform(
         F.array_distinct(F.array_compact(ages)),
         lambda age: F.struct(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import EXPERIMENT
 from liftledger.functions.scalars import join_list, normalize_id, split_list
-from liftledger.sources.files import exists
+from liftledger.sources.files import data_files, exists, publish_result, staging_folder
 from liftledger.sources.partitions import CSV_OPTIONS, write_snapshot
 from liftledger.sources.schemas import SRM_REPORT, SchemaError
 
@@ -21,8 +21,15 @@ def srm_as_text(report: DataFrame) -> DataFrame:
 
 
 def write_srm_report(report: DataFrame, path: str) -> None:
-    """Replace the stored report."""
-    write_snapshot(srm_as_text(report), path)
+    """Replace the stored report. At a path that ends in ``.csv`` it is one plain file."""
+    if not path.endswith(".csv"):
+        write_snapshot(srm_as_text(report), path)
+        return
+    spark, rows = report.sparkSession, srm_as_text(report).repartition(1)
+    with staging_folder(spark, path.rpartition("/")[0] or ".") as staging:
+        rows.sortWithinPartitions(EXPERIMENT).write.csv(f"{staging}/report", **CSV_OPTIONS)
+        (part,) = data_files(spark, f"{staging}/report")
+        publish_result(spark, f"{staging}/report/{part}", path, ",".join(SRM_REPORT))
 
 
 def read_srm_report(spark: SparkSession, path: str) -> DataFrame:

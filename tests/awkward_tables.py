@@ -71,6 +71,7 @@ CSV_FOLDER = {
     ],
     "reports/7/2024-01-03.csv": [MEMBER_HEADER],
     "reports/7/2024-01-04.csv": [MEMBER_HEADER, "ann,7,0"],
+    "reports/7/2024-01-04_D1.csv": [f"{MEMBER_HEADER},AdRev_D1,total_ad_revenue", "zed,7,1,3,3"],
     "reports/7/2024-01-09.csv": [MEMBER_HEADER, "ann,7,0"],
     "reports/7/2024-01-10.csv": ["user_pseudo_id,experiment_number", "ann,7"],
     "reports/7/2024-01-11.csv": [f"{MEMBER_HEADER},experiment_group", "ann,7,0,0"],
@@ -192,7 +193,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         write_rows(folder / f"{name}.parquet", name, rows)
 
 
-def write_csv_folder(root: Path) -> None:
-    for path, lines in CSV_FOLDER.items():
+def write_csv_folder(root: Path, files: dict[str, list[str]] = CSV_FOLDER) -> None:
+    for path, lines in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_text("".join(f"{line}\n" for line in lines))

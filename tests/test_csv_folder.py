@@ -1,20 +1,43 @@
 """Jobs on a real folder of CSV files."""
 
+import csv
+
 import pytest
 
-from liftledger.operators.file_checks import file_inventory, report_totals_check
+from liftledger.operators.file_checks import file_inventory, report_cells_check, report_totals_check
 from liftledger.operators.file_tables import union_reports
-from liftledger.plans import csv_jobs
+from liftledger.plans import csv_jobs, report_jobs
 from liftledger.queries import csv_files
 from liftledger.session import session_setting
 from liftledger.sources import csv_disk
-from liftledger.sources.csv_disk import read_csv_folder, read_daily_csv, scan_csv_folder
+from liftledger.sources.csv_disk import CsvDirectory, read_daily_csv
 from liftledger.sources.csv_folder import good
 from liftledger.sources.schemas import SchemaError
 from tests.awkward_tables import HEADERS, MEMBER_HEADER, TOTALS_HEADER, write_csv_folder
-from tests.builders import Stopped, ad, day, event_tables, files_below, install, purchase
+from tests.builders import (
+    Stopped,
+    ad,
+    day,
+    event_tables,
+    files_below,
+    install,
+    purchase,
+    stopping_at_commit,
+)
 from tests.comparing import assert_rows
 
+# Three days on which two arms enroll, and one user spends 1, 2 and 4 dollars.
+THREE_DAYS = {
+    f"{dataset}/{day(number)}.csv": [HEADERS[dataset], *lines]
+    for number in (1, 2, 3)
+    for dataset, lines in (
+        ("acquisitions", [f"new{number},7,{number % 2},,,,,"]),
+        ("ad", []),
+        ("iap", [f"ann,{2 ** (number - 1)}"]),
+    )
+}
+CELLS_HEADER = f"{MEMBER_HEADER},AdRev_D0,IAPRev_D0"
+
 
 @pytest.fixture
 def root(tmp_path):
@@ -23,8 +46,22 @@ def root(tmp_path):
 
 
 @pytest.fixture
-def folder(spark, root):
-    return lambda: read_csv_folder(spark, str(root))
+def directory(spark, root):
+    return CsvDirectory(spark, str(root), plain_files=True)
+
+
+@pytest.fixture
+def folder(directory):
+    return directory.read
+
+
+def directory_of(spark, root, files, **options):
+    write_csv_folder(root, files)
+    return CsvDirectory(spark, str(root), **options)
+
+
+def spend_by_line(directory):
+    return union_reports(directory.read()).select("user_pseudo_id", "last_day", "total_iap_revenue")
 
 
 def test_a_folder_on_disk_reads_like_its_tables(spark, folder, awkward_dir):
@@ -37,14 +74,14 @@ def test_a_file_split_over_tasks_loses_only_its_header(spark, tmp_path):
     lines = [HEADERS["iap"], *[f"u{n},{n}" for n in range(500)]]
     (tmp_path / "Spend" / "2024-01-01.csv").write_bytes("\r\n".join(lines).encode())
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
-        folder = read_csv_folder(spark, str(tmp_path), folders={"Spend": "iap"})
+        folder = CsvDirectory(spark, str(tmp_path), {"Spend": "iap"}).read()
     rows = good(folder.daily_lines("iap")).select("user_pseudo_id", "total_usd_revenue")
     assert_rows(rows, [(f"u{n}", float(n)) for n in range(500)])
 
 
-def test_the_daily_reader_rejects_or_skips_wrong_headers(spark, root):
+def test_the_daily_reader_rejects_or_skips_wrong_headers(directory):
     def read(*days, **options):
-        return read_daily_csv(spark, str(root), "acquisitions", *days, **options)
+        return read_daily_csv(directory, "acquisitions", *days, **options)
 
     with pytest.raises(SchemaError, match="2024-01-03"):
         read(day(2), day(4))
@@ -71,10 +108,9 @@ def test_a_header_alone_is_a_loaded_day_but_an_empty_file_is_not(spark, folder,
     assert_rows(days.select("event_date"), [(day(1),), (day(2),)])
 
 
-def test_only_missing_reports_are_created_and_only_once(root, folder, caplog):
+def test_only_missing_reports_are_created_and_only_once(root, directory, folder, caplog):
     def generate():
-        days = day(2), day(5)
-        return csv_jobs.generate_missing_reports(folder(), str(root), *days, plain_files=True).lines
+        return report_jobs.generate_missing_reports(folder(), directory, day(2), day(5)).lines
 
     before = files_below(root)
     assert generate().count() == 3
@@ -86,7 +122,7 @@ def test_only_missing_reports_are_created_and_only_once(root, folder, caplog):
     assert generate().isEmpty()
     assert files_below(root) == created
     with pytest.raises(FileNotFoundError):
-        csv_jobs.generate_missing_reports(folder(), str(root), day(3), day(4))
+        report_jobs.generate_missing_reports(folder(), directory, day(3), day(4))
 
 
 def test_daily_files_have_one_form_at_every_size_and_are_written_once(spark, tmp_path, monkeypatch):
@@ -94,7 +130,8 @@ def test_daily_files_have_one_form_at_every_size_and_are_written_once(spark, tmp
     spend = [purchase(1, f"u{n}", n * 37 % 101 / 7) for n in range(35)]
     campaign = install(1, "ann", 7, 0, name='a "big",\nsale')
     events = event_tables(spark, [campaign], [ad(1, None, 3.1e-05)], spend)
-    assert len(csv_jobs.write_daily_files(events, str(tmp_path), day(1), day(2))) == 6
+    directory = CsvDirectory(spark, str(tmp_path))
+    assert len(csv_jobs.write_daily_files(events, directory, day(1), day(2))) == 6
 
     def parts(path):
         return [part.read_text().splitlines() for part in sorted(tmp_path.glob(f"{path}/part-*"))]
@@ -106,44 +143,43 @@ def test_daily_files_have_one_form_at_every_size_and_are_written_once(spark, tmp
     listed = [float(line.split(",")[1]) for part in large for line in part[1:]]
     assert listed == sorted((row["price_usd"] for row in spend), reverse=True)
     assert spark.read.csv(f"{tmp_path}/iap/2024-01-01.csv", header=True).count() == 35
-    assert read_daily_csv(spark, str(tmp_path), "ad", day(1)).first().revenue_sum == 3.1e-05
+    assert read_daily_csv(directory, "ad", day(1)).first().revenue_sum == 3.1e-05
 
     written = files_below(tmp_path)
-    assert csv_jobs.write_daily_files(events, str(tmp_path), day(1), day(2)) == []
+    assert csv_jobs.write_daily_files(events, directory, day(1), day(2)) == []
     assert files_below(tmp_path) == written
 
 
 def test_an_extended_report_keeps_its_cells_and_stands_in_for_the_old_one(
-    spark, root, folder, caplog
+    spark, root, directory, folder, caplog
 ):
     members = csv_jobs.current_totals(folder()).count()
-    csv_jobs.update_reports(folder(), str(root), day(1), plain_files=True)
+    report_jobs.update_reports(folder(), directory, day(1))
     new_cells = "AdRev_D1,IAPRev_D1,AdRev_D2,IAPRev_D2"
     assert (root / "reports/7/2024-01-01_D2.csv").read_text().splitlines()[:3] == [
         f"{MEMBER_HEADER},note,IAPRev_D0,AdRev_D0,{new_cells},{TOTALS_HEADER}",
         'ann,7.0,0.0,"a, b",0,0.500031,0.0,4.99,0.0,0.0,0.500031,4.99,5.490031',
         "bob,7.0,1.0,,,,0.0,-1.99,0.25,0.0,0.25,-1.99,-1.74",
     ]
-    everything = scan_csv_folder(spark, str(root))
-    assert csv_jobs.current_totals(everything).count() == members
-    assert_rows(everything.superseded(), [("reports/7/2024-01-01_D0.csv",)])
-    listed = spark.read.csv(f"{root}/{csv_jobs.CURRENT_REPORTS}", header=True)
+    assert csv_jobs.current_totals(folder()).count() == members
+    assert directory.superseded() == ["reports/7/2024-01-01_D0.csv"]
+    listed = spark.read.csv(f"{root}/{report_jobs.CURRENT_REPORTS}", header=True)
     listed = listed.where("acquisition_date = '2024-01-01'").select("path")
     assert_rows(listed, [("reports/7/2024-01-01_D2.csv",)])
-    set_aside = spark.read.parquet(f"{root}/{csv_jobs.BAD_LINES}")
+    set_aside = spark.read.parquet(f"{root}/{report_jobs.BAD_LINES}")
     set_aside = set_aside.where("path = 'reports/7/2024-01-01_D0.csv'").select("reason")
     assert_rows(set_aside, [("number",)] * 2)
     assert "bad lines aside" in caplog.text
 
 
-def test_a_stop_between_two_reports_loses_neither(root, folder, monkeypatch, caplog):
+def test_a_stop_between_two_reports_loses_neither(root, directory, folder, monkeypatch, caplog):
     def publish_one_and_stop(*arguments):
         monkeypatch.undo()
         csv_disk.publish(*arguments)
         raise Stopped
 
     def update():
-        return csv_jobs.update_reports(folder(), str(root), day(0), day(9), plain_files=True).lines
+        return report_jobs.update_reports(folder(), directory, day(0), day(9)).lines
 
     lines = union_reports(folder()).count()
     monkeypatch.setattr(csv_disk, "publish", publish_one_and_stop)
@@ -156,3 +192,129 @@ def test_a_stop_between_two_reports_loses_neither(root, folder, monkeypatch, cap
     assert report_totals_check(folder()).isEmpty()
     finished = files_below(root)
     assert update().isEmpty() and files_below(root) == finished
+
+
+def test_a_day_is_skipped_under_any_subfolder_name_and_may_not_be_there_twice(spark, tmp_path):
+    existing = {"Purchases/2024-01-01.csv": [HEADERS["iap"], "ann,36.76"]}
+    named = directory_of(spark, tmp_path, existing, folders={"Purchases": "iap"})
+    events = event_tables(spark, purchases=[purchase(number, "ann", 1.0) for number in (1, 2)])
+    assert "iap/2024-01-01.csv" not in csv_jobs.write_daily_files(events, named, day(1))
+
+    remembering = CsvDirectory(spark, str(tmp_path))
+    assert len(csv_jobs.write_daily_files(events, remembering, day(1), day(2))) == 3
+    assert (tmp_path / "Purchases/2024-01-02.csv").exists() and not (tmp_path / "iap").exists()
+    spend = read_daily_csv(remembering, "iap", day(1), day(2))
+    assert_rows(spend, [(day(1), "ann", 36.76), (day(2), "ann", 1.0)])
+
+    write_csv_folder(tmp_path, {"iap/2024-01-01.csv": [HEADERS["iap"]]})
+    for job in (remembering.read, lambda: csv_jobs.write_daily_files(events, remembering, day(3))):
+        with pytest.raises(FileExistsError, match="two files for iap/2024-01-01.csv"):
+            job()
+
+
+@pytest.mark.parametrize(
+    "folders", [{"A": "ad", "B": "ad"}, {"ad": "iap"}, {"A": "ads"}, {"../A": "ad"}, {"_A": "ad"}]
+)
+def test_subfolder_names_that_would_mix_or_hide_files_are_rejected(spark, tmp_path, folders):
+    with pytest.raises(ValueError):
+        CsvDirectory(spark, str(tmp_path), folders)
+
+
+def test_unrelated_reports_of_a_cohort_all_count_even_if_they_reach_one_name(spark, tmp_path):
+    reports = {
+        "reports/7/2024-01-01.csv": [MEMBER_HEADER, "ann,7,0"],
+        "reports/7/2024-01-01_D0.csv": [f"{CELLS_HEADER},note", "bob,7,1,0,8,kept"],
+        "reports/7/2024-01-01_D2.csv": [f"{MEMBER_HEADER},total_iap_revenue", "cy,7,1,16"],
+    }
+    directory = directory_of(spark, tmp_path, THREE_DAYS | reports)
+    before = [("ann", -1, 0.0), ("bob", 0, 0.0), ("cy", 2, 16.0)]
+    with stopping_at_commit("_notes/changes", recorded=True), pytest.raises(Stopped):
+        report_jobs.update_reports(directory.read(), directory, day(1))
+    assert_rows(spend_by_line(directory), before)
+
+    report_jobs.update_reports(directory.read(), directory, day(1))
+    assert_rows(spend_by_line(directory), [("ann", 2, 7.0), ("bob", 2, 8.0), ("cy", 2, 16.0)])
+    assert directory.superseded() == list(reports)[:2]
+
+
+def test_a_repair_follows_a_replaced_day_and_outlasts_stops_and_later_updates(
+    spark, tmp_path, caplog
+):
+    name = "reports/7/2024-01-01_D0.csv"
+    files = THREE_DAYS | {name: [f"note,{CELLS_HEADER}", '"a, b",ann,7.0,0,5e-1,9', ",bob,7,1,,"]}
+    directory = directory_of(spark, tmp_path, files | {"ad/2024-01-01.csv": []}, plain_files=True)
+    with stopping_at_commit("_notes/changes", recorded=True), pytest.raises(Stopped):
+        report_jobs.repair_reports(directory.read(), directory)
+    assert report_cells_check(directory.read()).count() == 1
+
+    report_jobs.repair_reports(directory.read(), directory)
+    assert "usable file, on ad/2024-01-01" in caplog.text
+    revision = tmp_path / csv_disk.REVISIONS / "1" / name
+    assert revision.read_text().splitlines() == [
+        f"note,{CELLS_HEADER},{TOTALS_HEADER}",
+        '"a, b",ann,7.0,0,5e-1,1.0,0.5,1.0,1.5',
+        ",bob,7,1,,,0.0,0.0,0.0",
+    ]
+    repaired = files_below(tmp_path)
+    report_jobs.repair_reports(directory.read(), directory)
+    assert files_below(tmp_path) == repaired
+
+    report_jobs.update_reports(directory.read(), directory, day(1))
+    # A retention job may clear the replaced reports away in any order.
+    revision.unlink()
+    assert_rows(spend_by_line(directory), [("ann", 2, 7.0), ("bob", 2, 0.0)])
+
+
+def test_daily_runs_from_events_keep_a_folder_with_its_own_names_current(spark, tmp_path):
+    existing = {"Spend/2024-01-02.csv": [HEADERS["iap"], "ann,8"]}
+    names = {"Spend": "iap", "Cohorts": "reports"}
+    directory = directory_of(spark, tmp_path / "csv", existing, folders=names, plain_files=True)
+    installs = [install(1, "old", -7, 1), install(2, "ann", -7, 0), install(3, "bob", -7, 1)]
+    events = event_tables(spark, installs, purchases=[purchase(n, "ann", 1.0) for n in (2, 3)])
+
+    def arm_sizes():
+        with (tmp_path / "csv" / csv_jobs.SRM_REPORT).open() as report:
+            return [row["counts"] for row in csv.DictReader(report)]
+
+    def report_names(folder):
+        return sorted(path.name for path in (tmp_path / folder).glob("Cohorts/-7/[0-9]*"))
+
+    report_jobs.refresh_from_events(events, directory, day(2), history_start=day(1))
+    assert arm_sizes() == ["1, 1"] and report_names("csv") == ["2024-01-02_D0.csv"]
+    assert {path.split("/")[0] for path in directory.paths() if "01-01" in path} == {"acquisitions"}
+    report_jobs.refresh_from_events(events, directory, day(2), day(3))
+    assert arm_sizes() == ["1, 2"]
+    finished = files_below(tmp_path)
+    report_jobs.refresh_from_events(events, directory, day(2), day(3))
+    assert files_below(tmp_path) == finished
+
+    copy = CsvDirectory(spark, str(tmp_path / "copy"), names)
+    report_jobs.copy_current_reports(directory.read(), copy)
+    assert report_names("copy") == ["2024-01-02_D1.csv", "2024-01-03_D0.csv"]
+    assert_rows(spend_by_line(copy), [("ann", 1, 9.0), ("bob", 0, 0.0)])
+
+
+def test_a_foreign_file_is_not_taken_for_an_earlier_sample_ratio_report(root, directory):
+    (root / csv_jobs.SRM_REPORT).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        report_jobs.refresh_folder(directory.read(), directory, day(1))
+    assert (root / csv_jobs.SRM_REPORT).read_text() == "keep me" and not directory.superseded()
+
+
+def test_calls_into_the_jvm_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *arguments, **options):
+        # Commands that only release objects depend on when Python collects garbage.
+        calls[-1] += not command.startswith("m\n")
+        return send(command, *arguments, **options)
+
+    for number, size in enumerate((2, 2, 400)):
+        files = {f"iap/{day(n)}.csv/part-0.csv": [HEADERS["iap"], "ann,1"] for n in range(size)}
+        directory = directory_of(spark, tmp_path / str(number), files)
+        calls.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", counting)
+            assert directory.read().lines.count() == size
+    assert 0 < calls[2] <= calls[1]
