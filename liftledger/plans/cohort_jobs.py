@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -173,7 +172,11 @@ def _add_revenue(
     stored = store.cohorts.read(map(_reached, resumed)).drop("last_day")
     acquired = _members(store, [span[ACQUIRED] for span in fresh])
     members = union_all([within(stored, resumed), within(acquired, fresh)])
-    members = checkpoint(count_copies(members))
+    # In buckets, reading and joining again moves nothing, while a stored step would be shuffled.
+    members = count_copies(members) if store.buckets else checkpoint(count_copies(members))
     ledger = cohort_revenue_ledger(members, revenue)
-    totals_of = partial(cohort_revenue_totals, members)
+
+    def totals_of(stored_ledger: DataFrame) -> DataFrame:
+        return cohort_revenue_totals(members, ledger if store.buckets else stored_ledger)
+
     store.cohorts.extend(ledger, totals_of, [*map(_reached, spans)], run_number, repair)

@@ -31,6 +31,15 @@ def refresh_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.cohorts.read()
 
 
+def refresh_bucketed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same tables in buckets of users: a backfill, then a daily run that shuffles no member."""
+    inputs = Inputs(spark, data_dir)
+    store, (first, last) = inputs.new_store(spark.sparkContext.defaultParallelism), inputs.days()
+    refresh.refresh_tables(store, inputs.events(), first, max(first, last - timedelta(1)))
+    refresh.refresh_tables(store, inputs.events(), last)
+    return store.cohorts.read()
+
+
 def refresh_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member totals that monthly refreshes give when every loaded day is final."""
     inputs = Inputs(spark, data_dir)

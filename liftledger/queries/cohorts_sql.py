@@ -13,6 +13,8 @@ _TO_THE_END = """(
 REFRESH_ALL_TABLES = f"""{EVENTS}
     SELECT {_TOTALS}, value AS total_revenue FROM {totals_of(_TO_THE_END)}"""
 
+REFRESH_BUCKETED_STORE = REFRESH_ALL_TABLES
+
 _STATUS = """
     cohorts AS (
         SELECT experiment_number, acquisition_date, last_seen, count(*) AS members

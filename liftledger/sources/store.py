@@ -23,7 +23,8 @@ from liftledger.columns import ACQUIRED, COHORT, DATASETS, EXPERIMENT
 from liftledger.functions.dates import on_days
 from liftledger.scaling import checkpoint, distinct_values
 from liftledger.sources import schemas
-from liftledger.sources.files import Journal, child_names
+from liftledger.sources.buckets import BucketedFiles, noted_buckets
+from liftledger.sources.files import Journal, child_names, exists
 from liftledger.sources.partitions import read_partitions, write_partitions
 from liftledger.sources.schemas import Schema
 from liftledger.sources.srm_csv import read_srm_report
@@ -39,14 +40,23 @@ class DayStatus(StrEnum):
 
 
 class DailyTable:
-    """A table split by day, with a record of the days loaded into it, empty ones included."""
+    """A table split by day, with a record of the days loaded into it, empty ones included.
+
+    With ``buckets``, each day is split further by user, and sorted by user whatever the ``order``.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, fmt: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        fmt: str = "parquet",
+        buckets: int | None = None,
     ) -> None:
         self.spark, self.path, self.schema, self.fmt = spark, path, schema, fmt
         self.day_column = next(iter(schema))
         self._journal = Journal(spark, f"{path}/_loaded")
+        self._bucketed = buckets and BucketedFiles(spark, path, schema, [self.day_column], buckets)
 
     def loaded_days(self) -> dict[date, datetime]:
         """Each loaded day with the time it was loaded."""
@@ -80,7 +90,10 @@ class DailyTable:
             rows = checkpoint(rows)
             emptied = replaced - set(distinct_values(rows, self.day_column))
             self.record({day: loads[day] for day in replaced}, DayStatus.REPLACING)
-        write_partitions(rows, self.path, [self.day_column], order=order, fmt=self.fmt)
+        if self._bucketed:
+            self._bucketed.write(rows)
+        else:
+            write_partitions(rows, self.path, [self.day_column], order=order, fmt=self.fmt)
         self.record({day: loads[day] for day in emptied}, DayStatus.EMPTIED)
         self.record({day: at for day, at in loads.items() if day not in emptied})
 
@@ -88,6 +101,8 @@ class DailyTable:
         """The rows of the loaded days from ``first`` through ``last``."""
         days = self._with_folder(d for d in self._days(DayStatus.LOADED) if first <= d <= last)
         folders = [f"{self.day_column}={day}" for day in sorted(days)]
+        if self._bucketed:
+            return self._bucketed.read(folders)
         return read_partitions(self.spark, self.path, self.schema, folders, self.fmt)
 
     def _days(self, *statuses: DayStatus) -> dict[date, datetime]:
@@ -135,10 +150,15 @@ class CohortTable:
     LEDGER = {**schemas.LEDGER, "run_number": "int"}
     _STATE = {EXPERIMENT: "bigint", ACQUIRED: "date", "last_day": "int", "slot": "int"}
     _REBUILT = {EXPERIMENT: "bigint", ACQUIRED: "date", "first_run": "int"}
+    _FOLDERS = ["slot", *COHORT]
 
-    def __init__(self, spark: SparkSession, path: str, ledger_path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, ledger_path: str, buckets: int | None = None
+    ) -> None:
         self.spark, self.path, self.ledger_path = spark, path, ledger_path
         self._journal = Journal(spark, f"{path}/_progress")
+        slotted = {**schemas.COHORTS, "slot": "int"}
+        self._bucketed = buckets and BucketedFiles(spark, path, slotted, self._FOLDERS, buckets)
 
     def states(self) -> list[CohortState]:
         """The state of every stored cohort."""
@@ -161,6 +181,8 @@ class CohortTable:
             f"slot={state.slot}/{EXPERIMENT}={state.experiment}/{ACQUIRED}={state.acquired}"
             for state in (self.states() if cohorts is None else cohorts)
         ]
+        if self._bucketed:
+            return self._bucketed.read(folders).drop("slot")
         return read_partitions(self.spark, self.path, schemas.COHORTS, folders)
 
     def read_ledger(self) -> DataFrame:
@@ -207,6 +229,16 @@ class CohortTable:
             revisions=revisions,
         )
 
+    def compact_ledger(self) -> list[str]:
+        """Rewrite the ledger as one new run without voided rows; return the folders it replaces."""
+        runs = self.runs()
+        if len(runs) < 2:
+            return []
+        rows, run = self.read_ledger().drop("run_number"), runs[-1] + 1
+        write_partitions(rows, f"{self.ledger_path}/run_number={run}", [EXPERIMENT], whole=True)
+        self._record(self.states(), runs=[run], rebuilt=[])
+        return [f"{self.ledger_path}/run_number={old}" for old in runs]
+
     def _rebuilt(self) -> dict[tuple[int, date], int]:
         notes = self._journal.read().get("rebuilt", [])
         return {(experiment, date.fromisoformat(day)): run for experiment, day, run in notes}
@@ -214,7 +246,10 @@ class CohortTable:
     def _write_totals(self, totals: DataFrame, cohorts: Sequence[CohortState]) -> None:
         targets = local_frame(self.spark, cohorts, self._STATE, broadcast=True)
         rows = totals.drop("last_day").join(targets, COHORT).select(*schemas.COHORTS, "slot")
-        write_partitions(rows, self.path, ["slot", *COHORT])
+        if self._bucketed:
+            self._bucketed.write(rows)
+        else:
+            write_partitions(rows, self.path, self._FOLDERS)
 
     def _record(self, states: Sequence[CohortState], **other_notes) -> None:
         latest = sorted({state.cohort: state for state in states}.values())
@@ -223,15 +258,22 @@ class CohortTable:
 
 
 class Store:
-    """All tables below one root folder. The daily ones are written in the format ``fmt``."""
+    """All tables below one root folder. The daily ones are written in the format ``fmt``.
+
+    A new store may be given a number of ``buckets`` of users, and then keeps it. The daily join of
+    members and revenue then needs no shuffle, at the price of so many files per day and cohort.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, fmt: str = "parquet", buckets: int | None = None
+    ) -> None:
         self.spark, self.root = spark, root
+        self.buckets = buckets = self._settled_buckets(buckets, fmt)
         self.daily = {
-            dataset: DailyTable(spark, f"{root}/daily/{dataset}", schemas.DAILY[dataset], fmt)
-            for dataset in DATASETS
+            name: DailyTable(spark, f"{root}/daily/{name}", schemas.DAILY[name], fmt, buckets)
+            for name in DATASETS
         }
-        self.cohorts = CohortTable(spark, f"{root}/cohorts", f"{root}/ledger")
+        self.cohorts = CohortTable(spark, f"{root}/cohorts", f"{root}/ledger", buckets)
         self.srm_path = f"{root}/srm_report"
 
     def coverage(self) -> DataFrame:
@@ -246,3 +288,14 @@ class Store:
     def srm_report(self) -> DataFrame:
         """The stored sample-ratio report."""
         return read_srm_report(self.spark, self.srm_path)
+
+    def _settled_buckets(self, wanted: int | None, fmt: str) -> int | None:
+        counts = (noted_buckets(self.spark, f"{self.root}/daily/{name}") for name in DATASETS)
+        noted = next(filter(None, counts), None)
+        if wanted is None or wanted == noted:
+            return noted
+        if wanted < 1 or fmt != "parquet":
+            raise ValueError("buckets must be at least 1, and need the Parquet format")
+        if noted or exists(self.spark, f"{self.root}/daily"):
+            raise ValueError(f"the store at {self.root} has {noted or 'no'} buckets, not {wanted}")
+        return wanted

@@ -9,7 +9,8 @@ from liftledger.plans.cohort_jobs import enrich_cohorts, generate_cohorts, repai
 from liftledger.plans.daily_loads import load_daily, load_days, reload_late_days
 from liftledger.plans.refresh import load_revenue, refresh_enrollment, refresh_tables
 from liftledger.plans.user_totals import UserTotals
-from liftledger.sources.store import Store
+from liftledger.session import session_setting
+from liftledger.sources.store import CohortTable, Store
 from tests.builders import (
     Stopped,
     ad,
@@ -39,6 +40,11 @@ LEDGER = [
 ]
 
 
+@pytest.fixture(params=[None, 3], ids=["plain", "bucketed"])
+def store(spark, tmp_path, request):
+    return Store(spark, str(tmp_path / "the store"), buckets=request.param)
+
+
 @pytest.fixture
 def events(spark):
     """Experiment 1 ends on day 5 with a user who has no arm; experiment 2 has a single arm."""
@@ -197,6 +203,40 @@ def test_delayed_users_are_warned_of(spark, store, caplog):
     )
 
 
+def test_a_compacted_ledger_keeps_its_rows_and_goes_on(store, events):
+    refresh_enrollment(store, events["acquisitions"], day(1), day(5))
+    for last in (2, 3):
+        refresh_tables(store, events, day(1), day(last))
+    load_daily(store, "ad", events["ad"], day(1), overwrite=True)
+    repair_cohorts(store)
+    assert len(store.cohorts.compact_ledger()) == 3 and store.cohorts.compact_ledger() == []
+    refresh_tables(store, events, day(4), day(6))
+    assert_rows(store.cohorts.read_ledger().drop("run_number"), LEDGER)
+    assert_rows(store.cohorts.read(), TOTALS)
+
+
+def test_the_daily_join_of_a_bucketed_store_shuffles_nothing(spark, events, tmp_path, monkeypatch):
+    plans, extend = [], CohortTable.extend
+
+    def watching(cohorts, ledger, totals_of, *others):
+        for frame in (ledger, totals_of(ledger.limit(0))):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        extend(cohorts, ledger, totals_of, *others)
+
+    refresh_tables(Store(spark, str(tmp_path), buckets=4), events, day(1))
+    for entry in spark.catalog.listTables(pattern="liftledger_*"):
+        spark.sql(f"DROP TABLE {entry.name}")
+    monkeypatch.setattr(CohortTable, "extend", watching)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        refresh_tables(reopened := Store(spark, str(tmp_path)), events, day(2), day(6))
+    assert_rows(reopened.cohorts.read(), TOTALS)
+    assert len(plans) == 2
+    for plan in plans:
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan, plan
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        Store(spark, str(tmp_path), buckets=8)
+
+
 def test_user_totals_count_a_purchase_once_across_batches_and_stops(spark, tmp_path):
     totals = UserTotals(spark, str(tmp_path))
 
