@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from liftledger.columns import ACQUIRED, COHORT, EXPERIMENT
 from liftledger.operators import significance
 from liftledger.operators.curves import cumulative_curve
 from liftledger.operators.expanding import BOUNDS, LOOK
+from liftledger.plans.rank_history import RankHistory
 from liftledger.queries.inputs import Inputs
+from liftledger.scaling import broadcast_if_small
+from liftledger.session import new_run_folder
 
 
 def cumulative_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +42,16 @@ def mann_whitney_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.mann_whitney_over_time(Inputs(spark, data_dir).rows()).drop("method")
 
 
+def extend_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same series, stored without each experiment's newest cohort and then extended by it."""
+    rows = Inputs(spark, data_dir).rows()
+    newest = broadcast_if_small(rows.groupBy(EXPERIMENT).agg(F.max(ACQUIRED).alias(ACQUIRED)))
+    history = RankHistory(spark, new_run_folder(spark, "rank-history"))
+    history.update(rows.join(newest, COHORT, "left_anti"))
+    history.update(rows)
+    return history.read().drop("method")
+
+
 def mann_whitney_over_time_winsorized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank test after each cohort, with each pair of arms clipped anew every time."""
     looks = significance.mann_whitney_over_time(Inputs(spark, data_dir).rows(), winsor_pct=1)

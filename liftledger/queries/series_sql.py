@@ -93,3 +93,5 @@ SEQUENTIAL_TEST_OVER_TIME = f"""{_looks()},
            min(if(inverse_ratio > 1, 1, inverse_ratio))
                OVER (PARTITION BY {VARIANT} ORDER BY cohort_index) AS sequential_p_value
     FROM ratios"""
+
+EXTEND_RANK_HISTORY = MANN_WHITNEY_OVER_TIME
