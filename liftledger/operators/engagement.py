@@ -8,15 +8,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, AGE, DAY, MEMBER, USER, VARIANT
+from liftledger.columns import ACQUIRED, AGE, DAY, EXPERIMENT, MEMBER, USER, VARIANT
 from liftledger.functions.distributions import normal_two_sided
 from liftledger.functions.scalars import sum_or_zero
 from liftledger.operators.arms import with_baseline
 from liftledger.operators.cohorts import member_days, member_totals
 from liftledger.operators.metrics import select_metric
 from liftledger.operators.ordering import running_total, so_far
-from liftledger.operators.revenue import furthest_progress
-from liftledger.scaling import union_all
+from liftledger.operators.revenue import dedup_purchases, furthest_progress
+from liftledger.scaling import broadcast_if_small, checkpoint, union_all
 
 WEEK = 7
 
@@ -159,3 +159,33 @@ def campaign_revenue(acquisitions: DataFrame, revenue: DataFrame, days: int = WE
         F.sum("total_iap_revenue").alias("iap_revenue"),
         F.avg("total_revenue").alias("arpu"),
     )
+
+
+def product_revenue_by_arm(members: DataFrame, currency_events: DataFrame) -> DataFrame:
+    """Each arm's IAP revenue per member by product, and how far that is from the baseline's.
+
+    Every arm has a row for each product that any arm of its experiment bought, so revenue that an
+    offer only takes from other products shows as a loss there. ``buyers`` paid more than 0.
+    """
+    spend = F.sum("revenue").alias("revenue"), F.max("paid").alias("paid")
+    purchases = dedup_purchases(currency_events).selectExpr(
+        USER, DAY, "product_id", "price_usd AS revenue", "price_usd > 0 AS paid"
+    )
+    days = member_days(members, purchases.groupBy(USER, DAY, "product_id").agg(*spend))
+    sales = checkpoint(
+        days.groupBy(*MEMBER, "product_id")
+        .agg(*spend)
+        .groupBy(*VARIANT, "product_id")
+        .agg(F.count_if("paid").alias("buyers"), F.sum("revenue").alias("revenue"))
+    )
+    sizes = broadcast_if_small(members.groupBy(*VARIANT).agg(F.count("*").alias("members")))
+    grid = sales.select(EXPERIMENT, "product_id").distinct().join(sizes, EXPERIMENT)
+    cells = (
+        union_all([grid, sales])
+        .groupBy(*VARIANT, "product_id")
+        .agg(*[sum_or_zero(name).alias(name) for name in ("members", "buyers", "revenue")])
+        .withColumn("arpu", F.col("revenue") / F.col("members"))
+    )
+    difference = F.round(F.col("arpu") - F.coalesce("baseline", "arpu"), 9)
+    compared = with_baseline(cells, "arpu", ["product_id"])
+    return compared.withColumn("arpu_difference", difference).drop("baseline")

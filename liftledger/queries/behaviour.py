@@ -67,6 +67,12 @@ def payer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.payer_conversion(inputs.members(), inputs["currency_events"])
 
 
+def product_revenue_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a tested offer adds IAP revenue, or only takes it from other products."""
+    inputs = Inputs(spark, data_dir)
+    return engagement.product_revenue_by_arm(inputs.earning_members(), inputs["currency_events"])
+
+
 def ad_engagement_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each arm's members watch ads, how many they watch, and what those pay."""
     inputs = Inputs(spark, data_dir)

@@ -146,3 +146,19 @@ REBALANCED_ARPU = f"""{EVENTS},
     SELECT {VARIANT}, count(*) AS members, avg(value) AS arpu,
            sum(weight * value) / sum(weight) AS weighted_arpu
     FROM step_40 GROUP BY 1, 2"""
+
+PRODUCT_REVENUE_BY_ARM = f"""{EVENTS},
+    counted AS (
+        FROM earning JOIN purchases USING (user_pseudo_id)
+        WHERE event_date - acquisition_date BETWEEN 0 AND last_day),
+    cells AS (
+        SELECT experiment_number, a.experiment_group, product_id, members,
+               count(DISTINCT (user_pseudo_id, acquisition_date))
+                   FILTER (c.experiment_group = a.experiment_group AND price_usd > 0) AS buyers,
+               sum(if(c.experiment_group = a.experiment_group, price_usd, 0)) AS revenue
+        FROM (SELECT {VARIANT}, count(*) AS members FROM earning GROUP BY ALL) a
+        JOIN counted c USING (experiment_number) GROUP BY 1, 2, 3, 4)
+    SELECT *, revenue / members AS arpu,
+           round(arpu - first(revenue / members) OVER products, 9) AS arpu_difference
+    FROM cells
+    WINDOW products AS (PARTITION BY experiment_number, product_id ORDER BY experiment_group)"""
