@@ -12,22 +12,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUISITIONS, AD, ARM, DATASETS, EXPERIMENT, IAP, VARIANT
+from liftledger.columns import ACQUISITIONS, AD, ARM, DATASETS, EXPERIMENT, IAP, INDEX, VARIANT
 from liftledger.functions.dates import day_bounds, parse_day
-from liftledger.operators.metrics import METRICS
+from liftledger.operators.metrics import METRICS, select_metric
 from liftledger.operators.scorecards import TESTS, format_scorecard
-from liftledger.plans import cohort_jobs, csv_jobs, daily_loads
+from liftledger.plans import cohort_jobs, csv_jobs, daily_loads, report_jobs
 from liftledger.plans.dashboard import DashboardOptions, publish_dashboard, summarize_revenue
 from liftledger.plans.exports import publish_revenue_export
-from liftledger.plans.refresh import absorb_late_events, refresh_tables
+from liftledger.plans.rank_history import RankHistory
+from liftledger.plans.refresh import absorb_late_events, refresh_cohorts, refresh_tables
 from liftledger.queries.inputs import Inputs
 from liftledger.session import build_session
-from liftledger.sources.csv_disk import read_csv_folder
+from liftledger.sources.csv_disk import KINDS, CsvDirectory, below, read_cohort_reports
 from liftledger.sources.csv_folder import CsvFolder
 from liftledger.sources.csv_layout import REPORTS
 from liftledger.sources.files import exists
 from liftledger.sources.srm_csv import read_srm_report, srm_as_text
 from liftledger.sources.store import Store
+from liftledger.streaming.daily import LATENESS_DAYS, feed_store
 
 Options = argparse.Namespace
 # How many rows of a result are printed unless it has just a few per arm.
@@ -38,9 +40,12 @@ def _show(per_arm: DataFrame) -> None:
     per_arm.show(per_arm.count(), truncate=False)
 
 
+def _directory(spark: SparkSession, options: Options) -> CsvDirectory:
+    return CsvDirectory(spark, options.folder, dict(options.alias), options.plain_files)
+
+
 def _reports(spark: SparkSession, options: Options) -> CsvFolder:
-    aliases = dict(options.alias)
-    return csv_jobs.read_cohort_reports(spark, options.folder, options.experiment, aliases)
+    return read_cohort_reports(_directory(spark, options), options.experiment)
 
 
 def _totals(spark: SparkSession, options: Options) -> DataFrame:
@@ -52,17 +57,24 @@ def _totals(spark: SparkSession, options: Options) -> DataFrame:
     return csv_jobs.current_totals(_reports(spark, options))
 
 
-def _csv_folder(spark: SparkSession, options: Options, *top_folders: str) -> CsvFolder:
-    only = F.substring_index("path", "/", 1).isin(*top_folders)
-    return read_csv_folder(spark, options.folder, only, dict(options.alias))
+def _new_or_old_store(spark: SparkSession, options: Options) -> Store:
+    return Store(spark, options.store, buckets=options.buckets)
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
     """Run every stage, from raw events to cohorts with revenue."""
-    store, events = Store(spark, options.store), Inputs(spark, options.data).events()
+    store, events = _new_or_old_store(spark, options), Inputs(spark, options.data).events()
     refresh_tables(store, events, options.start, options.end, options.history_start)
 
 
+def stream(spark: SparkSession, options: Options) -> None:
+    """Take in the event files that have arrived, load the days that closed, and update cohorts."""
+    store, events = _new_or_old_store(spark, options), Inputs(spark, options.data).event_streams()
+    for job in feed_store(store, events, options.start, options.lateness_days).values():
+        job.query.awaitTermination()
+    refresh_cohorts(store)
+
+
 def load(spark: SparkSession, options: Options) -> None:
     """Load the missing days of one daily table. Overwriting days also repairs the cohorts."""
     store, dataset = Store(spark, options.store), options.dataset
@@ -108,7 +120,8 @@ def dashboard(spark: SparkSession, options: Options) -> None:
     chosen = {field.name: getattr(options, field.name) for field in fields(DashboardOptions)}
     settings = DashboardOptions(**chosen)
     titles = Inputs(spark, options.titles)["experiment_titles"] if options.titles else None
-    srm_path = options.srm or f"{options.store or options.folder}/{csv_jobs.SRM_REPORT}"
+    in_folder = f"{options.folder}/{csv_jobs.SRM_REPORT}"
+    srm_path = options.srm or (Store(spark, options.store).srm_path if options.store else in_folder)
     srm = read_srm_report(spark, srm_path) if options.srm or exists(spark, srm_path) else None
     target = options.out, settings, srm, titles
     if options.store:
@@ -118,31 +131,69 @@ def dashboard(spark: SparkSession, options: Options) -> None:
     _show(format_scorecard(panels["scorecard"]).orderBy(*VARIANT))
 
 
+def rank_history(spark: SparkSession, options: Options) -> None:
+    """Add the new cohorts to a stored series of rank tests, and print the series."""
+    history = RankHistory(spark, options.out)
+    history.update(select_metric(_totals(spark, options), options.metric))
+    _show(history.read().orderBy(*VARIANT, INDEX))
+
+
 def export(spark: SparkSession, options: Options) -> None:
     """Export each experiment's users with their revenue per calendar day."""
-    target = options.out, options.run_date, options.experiment
+    target = options.out, options.run_date, options.experiment, options.plain_files
     if options.store:
         daily = Store(spark, options.store).daily
         publish_revenue_export(*[daily[name].read() for name in (ACQUISITIONS, AD, IAP)], *target)
     else:
-        csv_jobs.export_from_files(_csv_folder(spark, options, *DATASETS), *target)
+        csv_jobs.export_from_files(_directory(spark, options).read(below(*DATASETS)), *target)
 
 
-def csv_refresh(spark: SparkSession, options: Options) -> None:
-    """Keep a CSV folder's sample-ratio report and cohort reports current, in place."""
-    folder = _csv_folder(spark, options, *DATASETS, REPORTS)
-    csv_jobs.refresh_folder(folder, options.folder, options.start, options.end, options.plain_files)
+def compact(spark: SparkSession, options: Options) -> None:
+    """Merge the runs of a store's ledger, and print the folders that are no longer needed."""
+    print(*Store(spark, options.store).cohorts.compact_ledger(), sep="\n")
+
+
+def csv_run(spark: SparkSession, options: Options) -> None:
+    """Run every stage from raw events into a CSV folder: daily files, sample ratios, reports."""
+    events, directory = Inputs(spark, options.data).events(), _directory(spark, options)
+    days = options.start, options.end, options.history_start
+    report_jobs.refresh_from_events(events, directory, *days)
 
 
 def csv_load(spark: SparkSession, options: Options) -> None:
     """Write the missing daily files of a CSV folder from raw events."""
     events, days = Inputs(spark, options.data).events(), (options.start, options.end)
-    csv_jobs.write_daily_files(events, options.folder, *days, options.plain_files)
+    csv_jobs.write_daily_files(events, _directory(spark, options), *days, options.history_start)
+
+
+def csv_refresh(spark: SparkSession, options: Options) -> None:
+    """Keep a CSV folder's sample-ratio report and cohort reports current, in place."""
+    directory = _directory(spark, options)
+    report_jobs.refresh_folder(directory.read(below(*KINDS)), directory, options.start, options.end)
+
+
+def csv_repair(spark: SparkSession, options: Options) -> None:
+    """Recompute the day cells of a CSV folder's reports after daily files have been replaced."""
+    directory = _directory(spark, options)
+    report_jobs.repair_reports(directory.read(below(AD, IAP, REPORTS)), directory)
+
+
+def csv_copy(spark: SparkSession, options: Options) -> None:
+    """Copy a CSV folder's reports into an empty folder, without those that have been replaced."""
+    source = _directory(spark, options)
+    names = {name: kind for kind, name in source.layout.subfolders.items()}
+    target = CsvDirectory(spark, options.out, names, options.plain_files)
+    report_jobs.copy_current_reports(read_cohort_reports(source, options.experiment), target)
+
+
+def csv_replaced(spark: SparkSession, options: Options) -> None:
+    """Print the reports of a CSV folder that others have replaced."""
+    print(*_directory(spark, options).superseded(), sep="\n")
 
 
 def csv_import(spark: SparkSession, options: Options) -> None:
     """Import a CSV folder's daily files into a store."""
-    folder = _csv_folder(spark, options, *DATASETS)
+    folder = _directory(spark, options).read(below(*DATASETS))
     for dataset in DATASETS:
         csv_jobs.import_daily(folder, Store(spark, options.store), dataset)
 
@@ -174,7 +225,7 @@ ARGUMENTS = {
         "action": "append",
         "default": [],
         "metavar": ("NAME", "KIND"),
-        "help": "read the CSV folder's subfolder NAME as acquisitions, ad, iap or reports",
+        "help": "the CSV folder's subfolder NAME holds acquisitions, ad, iap or reports",
     },
     "--out": {"required": True, "help": "folder for the results"},
     "--save": {"help": "new folder for the result, which is otherwise printed"},
@@ -186,6 +237,8 @@ ARGUMENTS = {
     "start": {"type": parse_day, "help": "first day, as YYYY-MM-DD"},
     "end": {"type": parse_day, "nargs": "?", "help": "last day; by default the first"},
     "--history-start": {"type": parse_day, "help": "first day of acquisitions"},
+    "--buckets": {"type": int, "help": "split a new store into so many buckets of users"},
+    "--lateness-days": {"type": int, "default": LATENESS_DAYS, "help": "until a day closes"},
     "--overwrite": {"action": "store_true", "help": "load finished days again"},
     "--run-date": {"type": parse_day, "default": date.today(), "help": "by default today"},
     "--experiment": {"type": int, "help": "only this experiment"},
@@ -199,20 +252,28 @@ ARGUMENTS = {
     "--log-scale": {"action": "store_true", "help": "box plot for a logarithmic axis"},
     "--bins": {"type": int, "help": "number of histogram bins"},
 }
+DEFAULTS = {"end": None, "experiment": None, "plain_files": False, **vars(DashboardOptions())}
 # Each command's arguments. Of those joined by "|", exactly one must be given.
 COMMANDS = {
-    refresh: "--data --store start end --history-start",
+    refresh: "--data --store start end --history-start --buckets",
+    stream: "--data --store start --lateness-days --buckets",
     load: "--data --store dataset start end --overwrite",
     reload_late: "--data --store datasets",
     srm: "--store",
     generate: "--store start end",
     enrich: "--store start end",
+    compact: "--store",
     summary: "--store|--folder --alias --experiment --save",
     dashboard: "--store|--folder --alias --experiment --out --titles --srm"
     " --metric --test --positive --winsor-pct --lo --hi --log-scale --bins",
-    export: "--store|--folder --alias --experiment --out --run-date",
-    csv_load: "--data --folder start end --plain-files",
+    rank_history: "--store|--folder --alias --out --metric",
+    export: "--store|--folder --alias --experiment --out --run-date --plain-files",
+    csv_run: "--data --folder --alias start end --history-start --plain-files",
+    csv_load: "--data --folder --alias start end --history-start --plain-files",
     csv_refresh: "--folder --alias start end --plain-files",
+    csv_repair: "--folder --alias --plain-files",
+    csv_copy: "--folder --alias --experiment --out --plain-files",
+    csv_replaced: "--folder --alias",
     csv_import: "--folder --alias --store",
     report: "--data name --save",
 }
@@ -232,7 +293,7 @@ def build_parser() -> argparse.ArgumentParser:
             either = command.add_mutually_exclusive_group(required=True)
             for flag in flags:
                 either.add_argument(flag, help=ARGUMENTS[flag]["help"])
-        command.set_defaults(run=run, **vars(DashboardOptions()))
+        command.set_defaults(run=run, **DEFAULTS)
     return parser
 
 

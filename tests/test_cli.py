@@ -4,7 +4,9 @@ import pytest
 
 from liftledger import cli
 from liftledger.plans import csv_jobs
-from liftledger.queries import cohorts_sql
+from liftledger.queries import cohorts_sql, streams_sql
+from liftledger.sources.csv_disk import CsvDirectory, read_cohort_reports
+from liftledger.sources.store import Store
 from tests.awkward_tables import DAYS, HEADERS, write_csv_folder
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -37,6 +39,17 @@ def test_from_events_to_dashboard_and_export(run, store, awkward_dir, tmp_path):
     assert list(tmp_path.glob("out/experiment_number=9/run_date=2025-06-01/*.csv"))
 
 
+def test_streams_fill_a_store_for_rank_tests_and_exports(run, spark, awkward_dir, tmp_path):
+    stored = "--store", tmp_path / "store"
+    run("stream", "--data", awkward_dir, *stored, DAYS[0], "--buckets", 2)
+    totals = Store(spark, str(tmp_path / "store")).cohorts.read()
+    assert_matches_sql(totals, streams_sql.REFRESH_FROM_STREAMS, awkward_dir)
+    assert "normal" in run("rank-history", *stored, "--out", tmp_path / "ranks", "--metric", "ad")
+    run("export", *stored, "--out", tmp_path / "out", "--run-date", "2025-06-01", "--plain-files")
+    header, *users = (tmp_path / "out/experiment_9_2025-06-01.csv").read_text().splitlines()
+    assert header.startswith("user_pseudo_id,experiment_group,ad_revenue_D0,") and len(users) > 20
+
+
 def test_a_csv_folder_is_refreshed_in_place_or_moved_into_a_store(run, store, tmp_path):
     write_csv_folder(tmp_path / "csv")
     (tmp_path / "csv/iap").rename(tmp_path / "csv/Spend")
@@ -44,6 +57,10 @@ def test_a_csv_folder_is_refreshed_in_place_or_moved_into_a_store(run, store, tm
     stored = "--store", store.root
     run("csv-refresh", *folder, "2024-01-02", "--plain-files")
     assert (tmp_path / "csv/reports/7/2024-01-02_D1.csv").is_file()
+    run("csv-repair", "--folder", tmp_path / "csv")
+    assert run("csv-replaced", *folder).split() == ["reports/7/2024-01-01_D0.csv"]
+    run("csv-copy", *folder, "--experiment", 8, "--out", tmp_path / "copy", "--plain-files")
+    assert [path.name for path in tmp_path.glob("copy/reports/*/[0-9]*")] == ["2024-01-02.csv"]
     run("summary", *folder, "--experiment", 7, "--save", tmp_path / "summary")
     run("dashboard", *folder, "--out", tmp_path / "panels")
     for saved in ("summary", "panels/overview"):
@@ -77,7 +94,7 @@ def test_repeated_members_stay_apart_in_a_store_as_in_a_folder(spark, run, store
     run("csv-refresh", *folder, "2024-01-01")
 
     expected = [("ann", 5.0), ("ann", 5.0), ("bob", 0.0), (None, 0.0), (None, 0.0)]
-    reports = csv_jobs.read_cohort_reports(spark, str(tmp_path / "csv"))
+    reports = read_cohort_reports(CsvDirectory(spark, str(tmp_path / "csv")))
     for totals in (store.cohorts.read(), csv_jobs.current_totals(reports)):
         assert_rows(totals.select("user_pseudo_id", "total_revenue"), expected)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftledger import scaling
+from liftledger.operators import acquisitions
 from liftledger.operators.ordering import SLICE, number_rows, running_total, sorted_slices
 from liftledger.operators.quantiles import exact_quantiles
 from liftledger.queries import (
@@ -21,6 +22,7 @@ from liftledger.queries import (
     series,
     series_sql,
 )
+from liftledger.queries.inputs import Inputs
 from liftledger.sources.tables import local_frame
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -119,3 +121,18 @@ def test_the_welch_series_is_one_scan_without_user_ids(spark, sample_dir, plan_o
     plan = plan_of(series.welch_over_time(spark, sample_dir))
     assert plan.count("ReadSchema") == 1
     assert "user_pseudo_id" not in plan and "Join" not in plan
+
+
+def test_acquisitions_aggregate_only_the_events_of_install_days(spark, sample_dir, monkeypatch):
+    aggregated, user_days = [], acquisitions.user_days
+
+    def watching(events, attributes):
+        aggregated.append(events.count())
+        return user_days(events, attributes)
+
+    events = Inputs(spark, sample_dir)["user_events"]
+    monkeypatch.setattr(acquisitions, "user_days", watching)
+    unfiltered = acquisitions.installs_among(user_days(events, acquisitions.ATTRIBUTES))
+    assert_rows(acquisitions.daily_acquisitions(events), unfiltered)
+    needed = acquisitions.acquisition_day_events(events).count()
+    assert needed <= aggregated[0] <= 1.01 * needed < events.count()
