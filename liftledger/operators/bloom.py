@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.scaling import fits_broadcast
+from liftledger.scaling import estimated_bytes, fits_broadcast
 
 WORDS = [f"word{number}" for number in range(8)]
 FILTER = {"block": "int", **dict.fromkeys(WORDS, "bigint")}
@@ -21,6 +21,8 @@ FILTER = {"block": "int", **dict.fromkeys(WORDS, "bigint")}
 KEYS_PER_BLOCK = 32
 # The blocks of a filter that is sent to every executor: 16 MB at most, for some ten million keys.
 RUNTIME_BLOCKS = 200_000
+# Fewer bytes of rows than this are shuffled sooner than a filter is built.
+WORTH_FILTERING_BYTES = 8 * 1024 * 1024
 _BLOCK_BYTES = 80
 
 
@@ -48,11 +50,13 @@ def bloom_matches(
 
 
 def probably_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key is among ``others``, and a few more, found without shuffling the rows.
+    """All rows whose key is among ``others``, and maybe more, found without shuffling the rows.
 
-    Null matches null, and the key must have the same types on both sides. With far too many keys
-    the filter just lets everything through.
+    Null matches null, and the key must have the same types on both sides. With far too many keys,
+    or so few rows that it would not pay, everything is let through.
     """
+    if estimated_bytes(rows) < WORTH_FILTERING_BYTES:
+        return rows
     wanted = bloom_filter(others, key, RUNTIME_BLOCKS)
     if fits_broadcast(RUNTIME_BLOCKS, RUNTIME_BLOCKS * _BLOCK_BYTES):
         wanted = F.broadcast(wanted)

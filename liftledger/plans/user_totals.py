@@ -57,10 +57,11 @@ class UserTotals:
         ads = ad_events.where(present(USER, DAY)).selectExpr(
             USER, *dates, "ad_revenue AS total_ad_revenue", "max_world", "max_level"
         )
-        new = self._seen.unseen(checkpoint(dedup_purchases(currency_events.where(present(USER)))))
+        purchases = dedup_purchases(currency_events.where(present(USER))).drop("copies")
+        new, filters = self._seen.admit(checkpoint(purchases))
         spend = new.selectExpr(USER, *dates, "1L AS purchases", "price_usd AS total_iap_revenue")
         changes = self.table.fold(union_all([ads, spend]))
-        self.store.merge(batch, {self.table: changes, **self._seen.additions(new, batch)})
+        self.store.merge(batch, {self.table: changes, self._seen.filters: filters})
 
     def catch_up(self, ad_events: DataFrame, currency_events: DataFrame) -> None:
         """Merge what two whole event tables have received since last time, month by UTC month.

@@ -64,6 +64,11 @@ def _measure(frame: DataFrame) -> tuple[int, int]:
     return rows, size or 0
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's guess at a frame's size, which costs no job. It is good for choosing a plan only."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def distinct_values(frame: DataFrame, column: Column | str) -> list:
     """The sorted non-null values of a column that has few, such as days or months."""
     return sorted(row[0] for row in frame.select(column).distinct().dropna().collect())

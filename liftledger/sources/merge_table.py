@@ -55,6 +55,14 @@ class MergeStore:
         last = self.last_batch()
         return last is not None and batch <= last
 
+    def merges(self) -> int:
+        """How many batches have been merged."""
+        return self._journal.read().get("merges", 0)
+
+    def has_table(self, table: MergeTable) -> bool:
+        """Whether a table has taken part in any merge."""
+        return table.name in self._tables()
+
     def merge(
         self,
         batch: int,
@@ -95,7 +103,8 @@ class MergeStore:
     def commit(self, batch: int, changed: Mapping[MergeTable, Parts]) -> None:
         """Make the given parts the content of their tables."""
         tables = self._tables() | {table.name: parts for table, parts in changed.items()}
-        self._journal.commit({"batch": batch, "tables": tables})
+        merges = self.merges() + (not self.has_merged(batch))
+        self._journal.commit({"batch": batch, "merges": merges, "tables": tables})
 
     def _tables(self) -> dict[str, Parts]:
         return self._journal.read().get("tables", {})
@@ -121,8 +130,8 @@ class MergeStore:
 class MergeTable:
     """A table of a store, optionally split by a non-null ``day`` column.
 
-    Without a ``fold`` its parts are never rewritten. A frame that is read from it stays valid until
-    the second merge from now.
+    One that each batch replaces needs no ``fold``. A frame that is read from a table stays valid
+    until the second merge from now.
     """
 
     store: MergeStore
@@ -139,7 +148,7 @@ class MergeTable:
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """One row per key. Days that consist of a single part need no shuffle."""
         parts = self._chosen(days)
-        several = {day: names for day, names in parts.items() if self.fold and len(names) > 1}
+        several = {day: names for day, names in parts.items() if len(names) > 1}
         rows = self._scan({day: names for day, names in parts.items() if day not in several})
         return rows.unionByName(self.fold(self._scan(several))) if several else rows
 
@@ -147,15 +156,10 @@ class MergeTable:
         """The rows as they are stored, for narrowing them down before they are folded."""
         return self._scan(self._chosen(days))
 
-    def written_since(self, batches: Mapping[date, int]) -> DataFrame:
-        """For each given day, the partial rows that the given batch or a later one wrote."""
-        parts = self.store.parts(self)
-        return self._scan(
-            {
-                str(day): [name for name in parts[str(day)] if _batch_of(name) >= first]
-                for day, first in batches.items()
-            }
-        )
+    def written_by(self, batch: int) -> DataFrame:
+        """The partial rows in the parts that a batch wrote."""
+        parts = self._chosen().items()
+        return self._scan({day: [n for n in own if _batch_of(n) == batch] for day, own in parts})
 
     def batches(self) -> dict[date, list[int]]:
         """For each day with rows, the batch that wrote each of its parts."""
@@ -188,7 +192,7 @@ class MergeTable:
         return self._folded(parts, due, batch) if due else parts
 
     def _outweighed(self, day: str, names: list[str]) -> list[str]:
-        if not self.fold or len(names) <= FOLD_RATIO:
+        if len(names) <= FOLD_RATIO:
             return []
         spark = self.store.spark
         sized = sorted((size_of(spark, f"{self.path}/{self._folder(day, n)}"), n) for n in names)

@@ -64,10 +64,14 @@ def write_partitions(
         writer.save(path, fmt, "overwrite", partitionOverwriteMode=scope, **_options(fmt))
 
 
-def write_snapshot(frame: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Replace a result table as a whole."""
+def write_snapshot(
+    frame: DataFrame, path: str, fmt: str = "csv", order: Sequence[str] = ()
+) -> None:
+    """Replace a result table as a whole. The rows of each file may follow an ``order``."""
     _check_replaceable(frame.sparkSession, path)
-    frame.hint("rebalance").write.save(path, fmt, "overwrite", **_options(fmt))
+    spread = frame.hint("rebalance")
+    rows = spread.sortWithinPartitions(*order) if order else spread
+    rows.write.save(path, fmt, "overwrite", **_options(fmt))
 
 
 def read_partitions(

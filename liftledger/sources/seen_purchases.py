@@ -1,58 +1,68 @@
 """The purchases that a job has counted, so that a copy in a later batch is not counted again.
 
-Purchases are only ever appended. In front of them stands a Bloom filter per day, whose size is
-fixed. Nearly all new purchases are cleared by the filter alone. For the others it says from which
-batch on their first copy could be, and only those batches' files of that day are opened.
+Each merge appends its new purchases as one folder, which is never written again. In front of them
+stands a Bloom filter per day, whose size is fixed. Nearly all new purchases are cleared by the
+filter alone. For the others it says in which merges their first copy could be, and only those
+folders are opened.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.columns import DAY
+from liftledger.functions.dates import on_days
 from liftledger.operators import bloom
 from liftledger.operators.revenue import PURCHASE
-from liftledger.scaling import checkpoint, distinct_values, join_null_safe
+from liftledger.scaling import distinct_values, join_null_safe
 from liftledger.sources.merge_table import MergeStore, MergeTable, folding
+from liftledger.sources.partitions import read_partitions, write_snapshot
 from liftledger.sources.schemas import PURCHASES
 
 # The filter takes two bytes per expected purchase. More than expected cost time, but no accuracy.
 PURCHASES_PER_DAY = 2_000_000
 
-_FILTERS = {DAY: "date", **bloom.FILTER, "first_batch": "bigint"}
+_FILTERS = {DAY: "date", **bloom.FILTER, "first_merge": "int", "last_merge": "int"}
 
 
 class SeenPurchases:
-    """Two tables of a store: the ``purchases``, and the ``filters`` sized for ``per_day``."""
+    """The purchases of a store, with a table of ``filters`` that are sized for ``per_day``."""
 
     def __init__(self, store: MergeStore, per_day: int = PURCHASES_PER_DAY) -> None:
+        self._store, self._path = store, f"{store.path}/seen"
         self._blocks = math.ceil(per_day / bloom.KEYS_PER_BLOCK)
-        figures = [*bloom.merged_words(), F.min("first_batch").alias("first_batch")]
-        fold = folding([DAY, "block"], figures)
-        self.purchases = MergeTable(store, "seen", PURCHASES, day=DAY)
+        fold = folding([DAY, "block"], [*bloom.merged_words(), *_merge_range()])
         self.filters = MergeTable(store, f"seen_filters_{self._blocks}", _FILTERS, fold, DAY)
-        if self.purchases.batches() and not self.filters.batches():
+        if store.merges() and not store.has_table(self.filters):
             raise ValueError(f"{store.path} was sized for another number of purchases per day")
 
-    def unseen(self, purchases: DataFrame) -> DataFrame:
-        """Those of a batch's distinct purchases that no earlier batch had.
+    def admit(self, purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store those of a batch's distinct purchases, cheap to read, that no earlier batch had.
 
-        The given rows should be cheap to read again, and the result is too.
+        Returns them, and their rows for ``filters``. They count as seen once those are merged. If
+        that never happens, the next batch takes their place.
         """
-        if not self.purchases.batches():
-            return purchases
+        spark, merge = self._store.spark, self._store.merges() + 1
+        new = self._unseen(purchases) if self.filters.batches() else purchases
+        write_snapshot(new, f"{self._path}/merge={merge}", "parquet", order=[DAY])
+        new = read_partitions(spark, self._path, dict(new.dtypes), [f"merge={merge}"])
+        stamps = dict.fromkeys(["first_merge", "last_merge"], F.lit(merge))
+        return new, bloom.bloom_filter(new, PURCHASE, self._blocks, [DAY]).withColumns(stamps)
+
+    def _unseen(self, purchases: DataFrame) -> DataFrame:
         filters = self.filters.partials(distinct_values(purchases, DAY))
         suspects = bloom.bloom_matches(purchases, filters, PURCHASE, self._blocks, [DAY])
-        if not (since := dict(suspects.groupBy(DAY).agg(F.min("first_batch")).collect())):
+        if not (ranges := suspects.groupBy(DAY).agg(*_merge_range()).collect()):
             return purchases
-        earlier = bloom.probably_among(self.purchases.written_since(since), purchases, PURCHASE)
-        return checkpoint(join_null_safe(purchases, earlier, PURCHASE, "left_anti"))
-
-    def additions(self, new: DataFrame, batch: int) -> dict[MergeTable, DataFrame]:
-        """What to merge together with a batch, so that its new purchases are known from then on."""
-        filters = bloom.bloom_filter(new, PURCHASE, self._blocks, [DAY])
-        stamped = filters.withColumn("first_batch", F.lit(batch).cast("bigint"))
-        return {self.purchases: new, self.filters: stamped}
+        merges = {f"merge={n}" for _, first, last in ranges for n in range(first, last + 1)}
+        stored = read_partitions(self._store.spark, self._path, PURCHASES, merges)
+        same_days = stored.where(on_days(DAY, [day for day, _, _ in ranges]))
+        earlier = bloom.probably_among(same_days, purchases, PURCHASE)
+        return join_null_safe(purchases, earlier, PURCHASE, "left_anti")
+
+
+def _merge_range() -> list[Column]:
+    return [F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")]

@@ -174,15 +174,15 @@ def stream_cohort_totals(
         if store.has_merged(batch):
             return
         rows = checkpoint(signals.groupBy(*PURCHASE).agg(*_assignment_so_far(), ad_sum))
-        purchases = seen.unseen(rows.where(present("price_usd")))
-        both = rows.where("price_usd IS NULL").unionByName(purchases)
+        purchases, filters = seen.admit(rows.where(present("price_usd")).select(*PURCHASE))
+        both = union_all([rows.where("price_usd IS NULL"), purchases])
         news = checkpoint(fold(both.withColumnRenamed("price_usd", "iap_revenue")))
         moves = checkpoint(_balances(_acquisition_moves(facts, news)))
         counts = enrollment.read()
         changes = _member_changes(totals, facts, news, moves, _spans(counts, moves), batch)
         store.merge(
             batch,
-            {facts: news, totals: changes, **seen.additions(purchases, batch)},
+            {facts: news, totals: changes, seen.filters: filters},
             {enrollment: _balances(counts.unionByName(moves.select(*ENROLLMENT)))},
         )
 

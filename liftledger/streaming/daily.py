@@ -40,8 +40,8 @@ LATENESS_DAYS = 3
 DAILY_SPEND = {**USER_DAY, "purchases": "bigint", "total_usd_revenue": "double"}
 DAY_ZERO = {**USER_DAY, "installs": "bigint", "purchases": "bigint", "iap_revenue": "double"}
 
-# Gives the rows that a numbered batch of events adds to each table.
-RollUp = Callable[[DataFrame, int], Mapping[MergeTable, DataFrame]]
+# Gives the rows that a batch of events adds to each table.
+RollUp = Callable[[DataFrame], Mapping[MergeTable, DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def stream_daily_acquisitions(
     ]
     table = _day_table(user_events, f"{root}/{ACQUISITIONS}", schema, figures)
 
-    def roll_up(events: DataFrame, batch: int) -> dict[MergeTable, DataFrame]:
+    def roll_up(events: DataFrame) -> dict[MergeTable, DataFrame]:
         days = user_days(events, ATTRIBUTES, [_last_arrival()])
         return {table: days.withColumnRenamed(DAY, ACQUIRED)}
 
@@ -95,7 +95,7 @@ def stream_daily_ad_revenue(
     """Keep the daily ad table current."""
     table = _day_table(ad_events, f"{root}/{AD}", DAILY[AD], merged_ad_figures())
 
-    def roll_up(events: DataFrame, batch: int) -> dict[MergeTable, DataFrame]:
+    def roll_up(events: DataFrame) -> dict[MergeTable, DataFrame]:
         return {table: daily_ad_revenue(events, [_last_arrival()])}
 
     days = _Days(table, lambda rows: rows, lateness_days, handover)
@@ -114,10 +114,10 @@ def stream_daily_iap_revenue(
     table = _day_table(currency_events, f"{root}/{IAP}", DAILY_SPEND, _sums(DAILY_SPEND))
     seen = SeenPurchases(table.store, purchases_per_day)
 
-    def roll_up(events: DataFrame, batch: int) -> dict[MergeTable, DataFrame]:
-        new = seen.unseen(checkpoint(events.groupBy(*PURCHASE).agg(_last_arrival())))
+    def roll_up(events: DataFrame) -> dict[MergeTable, DataFrame]:
+        new, filters = seen.admit(checkpoint(events.groupBy(*PURCHASE).agg(_last_arrival())))
         amounts = new.selectExpr("*", "1L AS purchases", "price_usd AS total_usd_revenue")
-        return {table: table.fold(amounts), **seen.additions(new, batch)}
+        return {table: table.fold(amounts), seen.filters: filters}
 
     days = _Days(table, lambda rows: rows, lateness_days, handover)
     return days.stream(priced_events(currency_events), roll_up, root, every)
@@ -139,14 +139,14 @@ def stream_day_zero_revenue(
     table = _day_table(user_events, f"{root}/day_zero", DAY_ZERO, _sums(DAY_ZERO))
     seen = SeenPurchases(table.store, purchases_per_day)
 
-    def roll_up(events: DataFrame, batch: int) -> dict[MergeTable, DataFrame]:
+    def roll_up(events: DataFrame) -> dict[MergeTable, DataFrame]:
         distinct = checkpoint(events.groupBy(*PURCHASE).agg(_last_arrival()))
-        new = seen.unseen(distinct.where(present("price_usd")))
+        new, filters = seen.admit(distinct.where(present("price_usd")))
         amounts = [
             distinct.where("price_usd IS NULL").selectExpr("*", "1L AS installs"),
             new.selectExpr("*", "1L AS purchases", "price_usd AS iap_revenue"),
         ]
-        return {table: table.fold(union_all(amounts)), **seen.additions(new, batch)}
+        return {table: table.fold(union_all(amounts)), seen.filters: filters}
 
     def paying_installs(days: DataFrame) -> DataFrame:
         matched = days.where("installs > 0 AND purchases > 0")
@@ -198,7 +198,7 @@ class _Days:
     def stream(self, events: DataFrame, roll_up: RollUp, root: str, every: str | None) -> StreamJob:
         def apply_batch(rows: DataFrame, batch: int) -> None:
             if not self.table.store.has_merged(batch):
-                self.table.store.merge(batch, roll_up(rows, batch))
+                self.table.store.merge(batch, roll_up(rows))
             self._close_days(batch)
 
         in_time = F.col(RECEIVED) < utc_midnight(F.date_add(DAY, self.lateness_days + 1))
@@ -212,7 +212,7 @@ class _Days:
         in_parts = [day for day, numbers in batches.items() if len(numbers) > 1]
         if not changed or not (in_parts or self.handover):
             return
-        news = self.table.written_since(dict.fromkeys(changed, batch))
+        news = self.table.written_by(batch)
         now = datetime.fromtimestamp(news.agg(F.unix_seconds(F.max(RECEIVED))).first()[0], UTC)
         closed_through = now.date() - timedelta(self.lateness_days + 1)
         self.table.settle(day for day in in_parts if day <= closed_through)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from liftledger import scaling
-from liftledger.operators import ordering
+from liftledger.operators import bloom, ordering
 from liftledger.session import build_session, session_setting
 from liftledger.sources.store import Store
 from tests.awkward_tables import write_awkward_tables
@@ -50,7 +50,13 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
+def always_filtering(monkeypatch):
+    """Use runtime Bloom filters even on a handful of rows."""
+    monkeypatch.setattr(bloom, "WORTH_FILTERING_BYTES", 0)
+
+
+@pytest.fixture
+def as_if_huge(spark, monkeypatch, always_filtering):
     """Shrink every size limit, so that a few hundred rows take the routes meant for huge inputs."""
     monkeypatch.setattr(ordering, "SLICE_ROWS", 7)
     monkeypatch.setattr(scaling, "HOT_KEY_ROWS", 5)

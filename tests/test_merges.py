@@ -84,6 +84,7 @@ def test_small_parts_are_folded_and_cleared_away_but_a_large_one_is_left_alone(s
     assert_rows(counts.read().selectExpr("count(*)", "sum(n)"), [(20_000, 20_019)])
 
 
+@pytest.mark.usefixtures("always_filtering")
 @pytest.mark.parametrize(("keys", "most_let_through"), [(3200, 0.003), (200_000, 1)])
 def test_a_bloom_filter_keeps_every_key_and_few_others(spark, monkeypatch, keys, most_let_through):
     monkeypatch.setattr(bloom, "RUNTIME_BLOCKS", 100)
@@ -98,8 +99,8 @@ def sift(spark, path, batch, rows, per_day=1000):
     """One batch of a job that has just been restarted."""
     store = MergeStore(spark, str(path))
     seen = SeenPurchases(store, per_day)
-    new = seen.unseen(local_frame(spark, rows, PURCHASES))
-    store.merge(batch, seen.additions(new, batch))
+    new, filters = seen.admit(local_frame(spark, rows, PURCHASES))
+    store.merge(batch, {seen.filters: filters})
     return new
 
 
@@ -116,6 +117,15 @@ def test_a_purchase_is_new_once_and_never_written_again(spark, tmp_path, per_day
         sift(spark, tmp_path, 5, [], per_day=5000)
 
 
+def test_the_purchases_of_a_batch_that_was_given_up_do_not_count_as_seen(spark, tmp_path):
+    bought = [(day(1), f"u{n}", "gems", n, 0.99) for n in range(600)]
+    sift(spark, tmp_path, 0, bought[2:], per_day=1)
+    with pytest.raises(Stopped), stopping_at_commit("_batches"):
+        sift(spark, tmp_path, 1, bought[:1], per_day=1)
+    sift(spark, tmp_path, 2, bought[1:], per_day=1)
+    assert_rows(sift(spark, tmp_path, 3, bought, per_day=1), bought[:1])
+
+
 def test_the_filter_spares_the_stored_purchases_a_read(spark, tmp_path):
     bought = [(day(1), f"u{n}", "gems", n, 0.99) for n in range(12)]
     sift(spark, tmp_path, 0, bought[:4], per_day=10**6)

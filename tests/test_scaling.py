@@ -123,6 +123,7 @@ def test_the_welch_series_is_one_scan_without_user_ids(spark, sample_dir, plan_o
     assert "user_pseudo_id" not in plan and "Join" not in plan
 
 
+@pytest.mark.usefixtures("always_filtering")
 def test_acquisitions_aggregate_only_the_events_of_install_days(spark, sample_dir, monkeypatch):
     aggregated, user_days = [], acquisitions.user_days
 

@@ -112,6 +112,7 @@ def delivery(name: str, rows: list[dict], number: int) -> list[dict]:
     return rows[number::DELIVERIES]
 
 
+@pytest.mark.usefixtures("always_filtering")
 @pytest.mark.parametrize("result_table", STREAMS)
 def test_batches_stops_and_restarts_do_not_change_the_result(feed, awkward_dir, result_table):
     start, sql = STREAMS[result_table]
@@ -258,6 +259,7 @@ def test_an_end_that_moves_back_leaves_no_rounding_residue(feed):
     assert run(install(2, "dee", 1, 1)) == 0.1
 
 
+@pytest.mark.usefixtures("always_filtering")
 def test_late_assignments_move_members_and_experiment_ends(feed):
     def run(*user_events, ads=()):
         feed.deliver(user_events=list(user_events), ad_events=list(ads), currency_events=[])
