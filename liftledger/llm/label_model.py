@@ -2,11 +2,14 @@
 
 Given the label, the voters form a tree in which each depends on at most one other. The tree joins
 the voters with the most mutual information beyond the label (Chow and Liu), so that two who repeat
-each other count once. It is fitted by expectation-maximisation on counts of distinct ballots.
+each other count once. It is fitted by expectation-maximisation, each step of which needs only sums
+of a fixed size, however many ballots there are.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,58 +42,91 @@ class LabelModel:
 
     @classmethod
     def fit(cls, ballots: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
-        """Fit on distinct ballots, how often each was cast, and its label if known (else NaN).
-
-        Known labels weigh as much in all as the unknown ones. That ties the hidden label to their
-        meaning however large the corpus is, instead of to whatever else the voters agree on.
-        """
-        labelled = ~np.isnan(known)
-        weights = counts.astype(float)
-        if labelled.any() and not labelled.all():
-            weights[~labelled] *= min(1, weights[labelled].sum() / weights[~labelled].sum())
-        yes, no = (ballots == YES).sum(axis=1), (ballots == NO).sum(axis=1)
-        chances, best = np.where(labelled, known, yes / np.maximum(yes + no, 1)), -np.inf
+        """Fit on distinct ballots, how often each was cast, and its label if known (else NaN)."""
+        unknown = np.isnan(known)
+        scale = unlabelled_weight(counts[~unknown].sum(), counts[unknown].sum())
+        weights = np.where(unknown, scale, 1.0) * counts
+        return cls.fit_by(lambda model: expected_sums(model, ballots, weights, known))
+
+    @classmethod
+    def fit_by(cls, expect: Callable[[LabelModel | None], np.ndarray]) -> LabelModel:
+        """Fit with a function that adds up a model's ``expected_sums`` over all ballots."""
+        sums, best = expect(None), -np.inf
         for _ in range(_MAX_ITERATIONS):
-            model = cls._maximise(ballots, np.stack([1 - chances, chances]) * weights)
-            chances = np.where(labelled, known, model.posterior(ballots))
-            if_no, if_yes = model._log_joint(ballots)
-            fits = np.select([known == 0, known == 1], [if_no, if_yes], np.logaddexp(if_no, if_yes))
-            if fits @ weights <= best + _TOLERANCE * weights.sum():
+            model = cls._maximise(sums[2:])
+            sums = expect(model)
+            fit, weight = sums[:2]
+            if fit <= best + _TOLERANCE * weight:
                 break
-            best = fits @ weights
+            best = fit
         return model
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
         """The chance of "yes" given each ballot."""
-        if_no, if_yes = self._log_joint(ballots)
+        if_no, if_yes = self.log_joint(ballots)
         return np.exp(if_yes - np.logaddexp(if_no, if_yes))
 
-    def _log_joint(self, ballots: np.ndarray) -> np.ndarray:
+    def log_joint(self, ballots: np.ndarray) -> np.ndarray:
+        """The log-probability of each ballot together with "no", and together with "yes"."""
         voters = np.arange(ballots.shape[1])
         likelihoods = self.tables[voters, :, _parent_votes(ballots, self.parents), ballots]
         return (np.log(likelihoods).sum(axis=1) + np.log(self.prior)).T
 
     @classmethod
-    def _maximise(cls, ballots: np.ndarray, mass: np.ndarray) -> LabelModel:
-        """The best model if ballot ``b`` was cast ``mass[label, b]`` times under each label."""
-        votes, prior = np.eye(3)[ballots], mass.sum(axis=1) + _PSEUDO_LABELS
+    def _maximise(cls, pairs: np.ndarray) -> LabelModel:
+        """The best model, given under each label how often two voters cast each pair of votes."""
+        size = math.isqrt(len(pairs) // 18)
+        voters, pairs = np.arange(size), pairs.reshape(2, size, 3, size, 3).transpose(1, 3, 0, 2, 4)
+        alone = pairs[voters, voters].sum(axis=2)
+        prior = alone[0].sum(axis=1) + _PSEUDO_LABELS
         imagined = _PSEUDO_VOTES * prior[:, None] / prior.sum()
-        cast = np.einsum("yb,bvc->vyc", mass, votes) + imagined
+        cast = alone + imagined
         accuracies = (cast[:, 0, NO] + cast[:, 1, YES]) / cast[:, :, [NO, YES]].sum(axis=(1, 2))
 
-        joint = np.stack([np.tensordot(votes * m[:, None, None], votes, (0, 0)) for m in mass])
-        joint = joint.transpose(1, 3, 0, 2, 4) + 1e-9
+        joint = pairs + 1e-9
         rows, columns = joint.sum(axis=4, keepdims=True), joint.sum(axis=3, keepdims=True)
         apart = rows * columns / joint.sum(axis=(3, 4), keepdims=True)
         dependence = (joint * np.log(joint / apart)).sum(axis=(2, 3, 4)) / prior.sum()
 
         parents = _strongest_tree(dependence)
-        given = np.eye(3)[_parent_votes(ballots, parents)]
-        tables = np.einsum("yb,bvg,bvc->vygc", mass, given, votes) + imagined[:, None]
+        tables = pairs[parents, voters]
+        tables[parents < 0] = 0
+        tables[parents < 0, :, ABSTAIN] = alone[parents < 0]
+        tables += imagined[:, None]
         tables /= tables.sum(axis=3, keepdims=True)
         return cls(prior / prior.sum(), parents, tables, accuracies, dependence)
 
 
+def unlabelled_weight(labelled: int, unlabelled: int) -> float:
+    """The weight of a ballot without a label, so that those with one weigh at least as much in all.
+
+    That ties the hidden label to their meaning however large the corpus is, instead of to whatever
+    else the voters agree on.
+    """
+    return min(1.0, labelled / unlabelled) if labelled and unlabelled else 1.0
+
+
+def expected_sums(
+    model: LabelModel | None, ballots: np.ndarray, weights: np.ndarray, known: np.ndarray
+) -> np.ndarray:
+    """In one vector: the ballots' log-likelihood, their weight, and their pairs of votes by label.
+
+    Without a model, an unknown label is guessed by the share of yes votes.
+    """
+    if model is None:
+        yes, no = (ballots == YES).sum(axis=1), (ballots == NO).sum(axis=1)
+        guesses, fits = yes / np.maximum(yes + no, 1), np.zeros(len(ballots))
+    else:
+        if_no, if_yes = model.log_joint(ballots)
+        either = np.logaddexp(if_no, if_yes)
+        guesses = np.exp(if_yes - either)
+        fits = np.select([known == 0, known == 1], [if_no, if_yes], either)
+    chances = np.where(np.isnan(known), guesses, known)
+    votes = np.eye(3)[ballots].reshape(len(ballots), 3 * ballots.shape[1])
+    pairs = [votes.T * (share * weights) @ votes for share in (1 - chances, chances)]
+    return np.concatenate([[fits @ weights, weights.sum()], np.ravel(pairs)])
+
+
 def _parent_votes(ballots: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return np.where(parents < 0, ABSTAIN, ballots[:, parents])
 

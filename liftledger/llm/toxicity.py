@@ -4,7 +4,8 @@
    the words and stems that go with them, which covers languages that the fixed voters do not know.
 2. A label model learns from all ballots how accurate and how correlated the voters are.
 3. A logistic regression on words and stems is trained on that model's posterior labels. It also
-   picks up terms that no voter knows, and it alone gives the score.
+   picks up terms that no voter knows, and it alone gives the score. The yes of each trusted voter
+   is a feature too, so that a plain threat is caught even if the corpus has none to learn from.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from liftledger.llm.arrays import blocks, text_slices
 from liftledger.llm.frames import doc_id, text
-from liftledger.llm.label_model import LabelModel
+from liftledger.llm.label_model import YES, LabelModel, expected_sums, unlabelled_weight
 from liftledger.llm.toxicity_voters import VOTERS, LexiconVoter, Terms, Vocabulary, Voter
 from liftledger.llm.words import BLOCK_BYTES
 from liftledger.scaling import broadcast_if_small, written_copy
@@ -34,8 +35,10 @@ from liftledger.scaling import broadcast_if_small, written_copy
 _LEXICON_EVIDENCE = (3, 5, 9)
 # A telling term is at least this often in toxic documents, or halfway from the base rate to always.
 _MIN_PRECISION = 0.6
-# The ballots that the label model is fitted on. More than so many distinct ones are an error.
-_MAX_BALLOTS = 200_000
+# Up to so many distinct ballots are summed in this process, and more of them by Spark.
+_LOCAL_BALLOTS = 200_000
+# Training imagines so many toxic texts with only a trusted voter's yes, and clean ones without.
+_IMAGINED_TEXTS = 5.0
 _TRAINING_ROWS_PER_TASK = 20_000
 
 
@@ -52,14 +55,16 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the chance that the whole text is toxic, and ``predicted`` (1 from 0.5).
 
-        Only ``text`` is read. A null or empty text gets the score of a text without known terms.
+        Only ``text`` is read. One without words, as a null or empty one, scores 0. A very long one
+        is held whole, and costs time in proportion to its length.
         """
         vocabulary, coefficients, intercept = self.vocabulary, self.coefficients, self.intercept
+        trusted = [voter for voter in self.voters if voter.trusted]
 
         def chances(terms: Terms) -> np.ndarray:
-            owners, positions, weights = terms.weights(vocabulary)
+            owners, positions, weights = _features(terms, vocabulary, trusted)
             logits = np.bincount(owners, weights * coefficients[positions], len(terms.texts))
-            return (1 + np.tanh((logits + intercept) / 2)) / 2
+            return (terms.n_words > 0) * (1 + np.tanh((logits + intercept) / 2)) / 2
 
         scored = docs.withColumn("score", _per_text(chances, "double"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -71,30 +76,28 @@ def fit_toxicity(
     voters: Sequence[Voter] = VOTERS,
     max_labelled: int = 50_000,
     max_training: int = 60_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Fit a model on documents and optional hand ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     The label model sees the ballots of all documents. Lexicons are learnt from ``max_labelled``
-    labelled ids, and the classifier from ``max_training`` distinct texts with ``max_terms`` terms,
-    at most; rows are chosen by hash. Labels with a null are ignored, and of conflicting ones the
-    toxic counts. Without any sign of toxicity, as in an empty table, all texts score the base rate.
+    labelled ids, and the classifier from ``max_training`` distinct texts, at most; rows are chosen
+    by hash, and every telling term in them counts. Labels with a null are ignored, and of
+    conflicting ones the toxic counts. Without any sign of toxicity, as in an empty table, only the
+    trusted voters make a text toxic.
     """
     rows = docs.select(doc_id().alias("doc_id"), text().alias("text"))
     if labels is None:
         rows = rows.withColumn("label", F.lit(None).cast("double"))
     else:
         rows = rows.join(_label_sample(labels, max_labelled), "doc_id", "left")
-        voters = [*voters, *_learnt_lexicons(rows.where("label IS NOT NULL"), max_terms)]
+        voters = [*voters, *_learnt_lexicons(rows.where("label IS NOT NULL"))]
     label_model = _fit_label_model(rows, voters)
 
     posterior = _per_text(lambda terms: label_model.posterior(_ballots(terms, voters)), "double")
     examples = written_copy(_text_sample(docs, max_training).withColumn("label", posterior))
-    vocabulary = Vocabulary(_telling_terms(examples, max_terms)["term"].to_numpy())
-    if len(vocabulary):
-        coefficients, intercept = _fit_classifier(examples, vocabulary)
-    else:
-        coefficients, intercept = np.zeros(0), math.log(label_model.prior[1] / label_model.prior[0])
+    vocabulary = Vocabulary(_telling_terms(examples)["term"].to_numpy())
+    trusted = [voter for voter in voters if voter.trusted]
+    coefficients, intercept = _fit_classifier(examples, vocabulary, trusted)
     return ToxicityModel(vocabulary, coefficients, intercept, voters, label_model)
 
 
@@ -123,8 +126,8 @@ def _text_sample(docs: DataFrame, size: int) -> DataFrame:
     return texts.where(F.xxhash64("text") <= F.lit(last)).distinct()
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> pa.Table:
-    """The terms with the most ``evidence`` of going with a ``label`` near 1.
+def _telling_terms(examples: DataFrame) -> pa.Table:
+    """The hashed terms with enough ``evidence`` of going with a ``label`` near 1.
 
     A text counts by the term's weight in it. So one use in a long clean text does not excuse an
     insult, and a long toxic text does not taint its whole vocabulary.
@@ -146,8 +149,6 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Table:
         counts.where(rate >= max(_MIN_PRECISION, min(2 * base_rate, (1 + base_rate) / 2)))
         .select("term", F.round(evidence, 6).alias("evidence"))
         .where(F.col("evidence") >= min(_LEXICON_EVIDENCE))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
         .toArrow()
     )
 
@@ -163,8 +164,8 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counts.rename_columns(["term", "toxic", "total"]).to_batches()
 
 
-def _learnt_lexicons(labelled: DataFrame, max_terms: int) -> Iterator[LexiconVoter]:
-    telling = _telling_terms(labelled, max_terms)
+def _learnt_lexicons(labelled: DataFrame) -> Iterator[LexiconVoter]:
+    telling = _telling_terms(labelled)
     terms, evidence = telling["term"].to_numpy(), telling["evidence"].to_numpy()
     for odd, kind in enumerate(("words", "stems")):
         for least in _LEXICON_EVIDENCE:
@@ -178,22 +179,65 @@ def _ballots(terms: Terms, voters: Sequence[Voter]) -> np.ndarray:
 
 def _fit_label_model(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     ballot = _per_text(lambda terms: [*map(bytes, _ballots(terms, voters))], "binary")
-    cast = rows.select(ballot.alias("ballot"), "label").groupBy("ballot", "label").count()
-    cast = cast.orderBy("ballot", "label").limit(_MAX_BALLOTS + 1).toArrow()
-    if len(cast) > _MAX_BALLOTS:
-        raise ValueError(f"the voters cast over {_MAX_BALLOTS} distinct ballots; use fewer voters")
-    ballots = np.frombuffer(b"".join(cast["ballot"].to_pylist()), np.uint8).reshape(-1, len(voters))
-    return LabelModel.fit(ballots, cast["count"].to_numpy(), cast["label"].to_numpy())
+    cast = rows.select(ballot.alias("ballot"), "label")
+    cast = written_copy(cast.groupBy("ballot", "label").count())
+    if cast.count() <= _LOCAL_BALLOTS:
+        return LabelModel.fit(*_ballot_arrays(cast.toArrow(), len(voters)))
+
+    sizes = dict(cast.groupBy(F.isnotnull("label")).sum("count").collect())
+    scale = unlabelled_weight(sizes.get(True, 0), sizes.get(False, 0))
+    weighted = cast.withColumn("count", F.col("count") * F.nvl2("label", F.lit(1), F.lit(scale)))
+
+    def expect(model: LabelModel | None) -> np.ndarray:
+        add_up = partial(_ballot_sums, model=model, voters=len(voters))
+        totals = weighted.mapInArrow(add_up, "at long, part double").groupBy("at").sum("part")
+        return totals.toArrow().sort_by("at")[1].to_numpy()
+
+    return LabelModel.fit_by(expect)
 
 
-def _fit_classifier(examples: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, float]:
+def _ballot_arrays(cast: pa.Table | pa.RecordBatch, voters: int) -> tuple[np.ndarray, ...]:
+    ballots = np.frombuffer(b"".join(cast["ballot"].to_pylist()), np.uint8).reshape(-1, voters)
+    return ballots, cast["count"].to_numpy(), cast["label"].to_numpy(zero_copy_only=False)
+
+
+def _ballot_sums(
+    batches: Iterable[pa.RecordBatch], model: LabelModel | None, voters: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = expected_sums(model, *_ballot_arrays(batch, voters))
+        yield pa.record_batch({"at": np.arange(len(sums)), "part": sums})
+
+
+def _features(terms: Terms, vocabulary: Vocabulary, trusted: Sequence[Voter]) -> list[np.ndarray]:
+    """The text, position and value of each feature, in order. Voters come after the vocabulary."""
+    found = [terms.weights(vocabulary)]
+    for position, voter in enumerate(trusted, len(vocabulary)):
+        accused = np.flatnonzero(voter.vote(terms) == YES)
+        found.append((accused, np.full(len(accused), position), np.ones(len(accused))))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    by_text = np.argsort(columns[0], kind="stable")
+    return [column[by_text] for column in columns]
+
+
+def _fit_classifier(
+    examples: DataFrame, vocabulary: Vocabulary, trusted: Sequence[Voter]
+) -> tuple[np.ndarray, float]:
     """Each example counts as toxic and as clean, weighted by its posterior."""
-    size = examples.count()
+    width, count = max(len(vocabulary) + len(trusted), 1), len(trusted)
     schema = StructType().add("features", VectorUDT()).add("chance", "double")
-    vectors = examples.mapInArrow(partial(_feature_vectors, vocabulary=vocabulary), schema)
+    to_vectors = partial(_feature_vectors, vocabulary=vocabulary, trusted=trusted, width=width)
+    lone_yeses = np.arange(count), len(vocabulary) + np.arange(count), np.ones(count)
+    chances = [1.0] * count + [0.0]
+    imagined = pa.record_batch([_sparse(*lone_yeses, len(chances), width), chances], schema.names)
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    made_up = one_row.mapInArrow(lambda batches: (imagined for _ in batches), schema)
+    real = examples.mapInArrow(to_vectors, schema).withColumn("texts", F.lit(1.0))
+    vectors = real.union(made_up.withColumn("texts", F.lit(_IMAGINED_TEXTS)))
     weighted = vectors.selectExpr(
-        "features", "stack(2, 1.0D, chance, 0.0D, 1 - chance) AS (label, weight)"
+        "features", "stack(2, 1.0D, texts * chance, 0.0D, texts * (1 - chance)) AS (label, weight)"
     )
+    size = examples.count() + _IMAGINED_TEXTS * len(imagined)
     training = written_copy(weighted).coalesce(math.ceil(size / _TRAINING_ROWS_PER_TASK))
     regression = LogisticRegression(
         weightCol="weight", regParam=0.1 / size, standardization=False, maxIter=60, tol=1e-5
@@ -203,20 +247,25 @@ def _fit_classifier(examples: DataFrame, vocabulary: Vocabulary) -> tuple[np.nda
 
 
 def _feature_vectors(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, trusted: Sequence[Voter], width: int
 ) -> Iterator[pa.RecordBatch]:
-    """Sparse vectors, in the form in which Spark stores them."""
     for batch in blocks(batches, "text", BLOCK_BYTES):
-        owners, positions, weights = Terms(batch["text"]).weights(vocabulary)
-        cuts = np.searchsorted(owners, np.arange(len(batch) + 1))
-        vectors = pa.StructArray.from_arrays(
-            [
-                np.zeros(len(batch), np.int8),
-                np.full(len(batch), len(vocabulary), np.int32),
-                pa.ListArray.from_arrays(cuts, positions.astype(np.int32)),
-                pa.ListArray.from_arrays(cuts, weights),
-            ],
-            ["type", "size", "indices", "values"],
-        )
-        features = vectors.cast(to_arrow_type(VectorUDT.sqlType()))
-        yield pa.record_batch({"features": features, "chance": batch["label"]})
+        vectors = _sparse(*_features(Terms(batch["text"]), vocabulary, trusted), len(batch), width)
+        yield pa.record_batch({"features": vectors, "chance": batch["label"]})
+
+
+def _sparse(
+    owners: np.ndarray, positions: np.ndarray, values: np.ndarray, count: int, width: int
+) -> pa.Array:
+    """So many sparse vectors, in the form in which Spark stores them."""
+    cuts = np.searchsorted(owners, np.arange(count + 1))
+    vectors = pa.StructArray.from_arrays(
+        [
+            np.zeros(count, np.int8),
+            np.full(count, width, np.int32),
+            pa.ListArray.from_arrays(cuts, positions.astype(np.int32)),
+            pa.ListArray.from_arrays(cuts, values),
+        ],
+        ["type", "size", "indices", "values"],
+    )
+    return vectors.cast(to_arrow_type(VectorUDT.sqlType()))

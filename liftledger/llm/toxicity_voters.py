@@ -19,10 +19,12 @@ _STEM_BYTES = (5, 6, 7)
 _WORDS_PER_USE = 160
 # Texts count as this much longer, so that a single word does not decide a very short one.
 _PADDING_WORDS = 100
+# Terms are hashed to so many bits. That bounds every vocabulary without leaving any term out.
+TERM_BITS = 22
 
 
 class Terms:
-    """The words and stems of a batch of texts, as 64-bit hashes. Only those of stems are odd."""
+    """The words and stems of a batch of texts, as hashes. Only those of stems are odd."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.texts = texts.fill_null("")
@@ -31,7 +33,9 @@ class Terms:
         owners = np.repeat(np.arange(len(texts)), words.counts)
         stems = [words.prefixes(size) for size in _STEM_BYTES]
         self.owners = np.concatenate([owners, *(owners[at] for at, _ in stems)])
-        self.hashes = np.concatenate([words.hashes() << 1, *(mix(stem) | 1 for _, stem in stems)])
+        unused = 64 - TERM_BITS
+        of_stems = (mix(stem) >> unused | 1 for _, stem in stems)
+        self.hashes = np.concatenate([words.hashes() >> unused + 1 << 1, *of_stems])
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every pair of a text and a term in it, once, with the term's weight there."""
@@ -59,7 +63,7 @@ def _count_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...
 class Vocabulary:
     """A sorted set of terms."""
 
-    _SIEVE_BITS = 20
+    _SIEVE_SHIFT = 2
 
     def __init__(self, hashes: np.ndarray) -> None:
         self.hashes = np.unique(hashes.astype(np.uint64))
@@ -75,15 +79,15 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of these terms are in the vocabulary, and where."""
-        maybe = np.flatnonzero(self._sieve.take((hashes >> 64 - self._SIEVE_BITS).view(np.int64)))
+        maybe = np.flatnonzero(self._sieve.take((hashes >> self._SIEVE_SHIFT).view(np.int64)))
         positions = self.hashes.searchsorted(hashes[maybe])
         found = self.hashes.take(positions, mode="clip") == hashes[maybe]
         return maybe[found], positions[found]
 
     @cached_property
     def _sieve(self) -> np.ndarray:
-        sieve = np.zeros(1 << self._SIEVE_BITS, bool)
-        sieve[self.hashes >> 64 - self._SIEVE_BITS] = True
+        sieve = np.zeros(1 << TERM_BITS - self._SIEVE_SHIFT, bool)
+        sieve[self.hashes >> self._SIEVE_SHIFT] = True
         return sieve
 
 
@@ -95,6 +99,7 @@ class LexiconVoter:
     vocabulary: Vocabulary
     high: float = 1.0
     low: float = 0.0
+    trusted: bool = False
 
     def vote(self, terms: Terms) -> np.ndarray:
         owners, _, weights = terms.weights(self.vocabulary)
@@ -109,11 +114,13 @@ class PatternVoter:
     name: str
     pattern: str
     verdict: int = YES
+    trusted: bool = False
 
     def vote(self, terms: Terms) -> np.ndarray:
         return np.where(pc.match_substring_regex(terms.texts, self.pattern), self.verdict, ABSTAIN)
 
 
+# The yes of a trusted voter makes a text toxic, unless the corpus shows otherwise.
 Voter = LexiconVoter | PatternVoter
 
 # Everyday abuse, by kind and language.
@@ -128,11 +135,20 @@ _LEXICONS = {
 }
 
 VOTERS: tuple[Voter, ...] = (
-    *(LexiconVoter(name, Vocabulary.of_words(words)) for name, words in _LEXICONS.items()),
+    *(
+        LexiconVoter(name, Vocabulary.of_words(words), trusted=name == "profanity")
+        for name, words in _LEXICONS.items()
+    ),
     LexiconVoter("any abuse", Vocabulary.of_words(" ".join(_LEXICONS.values()))),
-    PatternVoter("attack", r"(?i)you(?:'re| are)(?: so| such)?(?: an?)? (?:idiot|stupid|waste)"),
+    PatternVoter(
+        "attack",
+        r"(?i)you(?:'re| are)(?: so| such)?(?: an?)? (?:idiot|stupid|waste)",
+        trusted=True,
+    ),
     PatternVoter("dismissal", r"(?i)shut up|go to hell|get lost|nobody (?:likes|wants) you"),
-    PatternVoter("threat", r"(?i)kill yourself|(?:i will|i'll|gonna) (?:kill|hurt|beat) you"),
+    PatternVoter(
+        "threat", r"(?i)kill yourself|(?:i will|i'll|gonna) (?:kill|hurt|beat) you", trusted=True
+    ),
     PatternVoter("masked profanity", r"(?i)f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole"),
     PatternVoter("shouting", r"[A-Z]{3,} [A-Z]{3,}!!"),
     PatternVoter("courtesy", r"(?i)thank you|kind regards|much appreciated", NO),

@@ -1,11 +1,17 @@
 """Toxicity by weak supervision: held-out accuracy, the label model, and made-up odd rows."""
 
+import itertools
+import math
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from liftledger.llm import toxicity
 from liftledger.llm.label_model import ABSTAIN, NO, YES, LabelModel
-from liftledger.llm.queries import table, toxicity_scores
+from liftledger.llm.queries import held_out, table, toxicity_model, toxicity_scores
 from liftledger.llm.toxicity import fit_toxicity
+from tests.comparing import assert_rows
 from tests.llm.corpora import assert_extras_pass_through, documents, frame, odd_rows, prose
 
 LABELS = "doc_id long, toxic int"
@@ -19,6 +25,47 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     assert held.toxic[held.predicted == 1].mean() > 0.95
 
 
+def test_held_out_labels_change_no_score_and_plain_abuse_needs_none(spark, sample_dir, tmp_path):
+    docs, labels = table(spark, sample_dir, "documents"), table(spark, sample_dir, "labels")
+    flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    model, other = (toxicity_model(spark, docs, folder) for folder in (sample_dir, tmp_path))
+    assert_rows(*(m.score(docs).selectExpr("doc_id", "round(score, 5)") for m in (model, other)))
+
+    texts = ["kill yourself", "I will kill you", "fuck this fucking shit", "I will call you", ""]
+    scored = sorted(model.score(documents(spark, enumerate(texts))).collect())
+    assert [row.predicted for row in scored] == [1, 1, 1, 0, 0]
+
+
+def test_posteriors_follow_from_a_proper_distribution_by_bayes_rule():
+    draw = np.random.default_rng(1)
+    ballots = np.array([*itertools.product(range(3), repeat=4)])
+    counts = draw.integers(1, 50, len(ballots)) * (1 + 20 * (ballots[:, 0] == ballots[:, 1]))
+    model = LabelModel.fit(ballots, counts, draw.choice([0, 1, np.nan, np.nan], len(ballots)))
+    assert (model.parents >= 0).any()
+
+    def chance(ballot, label):
+        given = [ABSTAIN if parent < 0 else ballot[parent] for parent in model.parents]
+        votes = (model.tables[n, label, given[n], vote] for n, vote in enumerate(ballot))
+        return model.prior[label] * math.prod(votes)
+
+    no, yes = (np.array([chance(ballot, label) for ballot in ballots]) for label in (0, 1))
+    assert no.sum() + yes.sum() == pytest.approx(1)
+    assert model.posterior(ballots) == pytest.approx(yes / (no + yes))
+
+
+def test_any_number_of_terms_and_ballots_is_fitted(spark, monkeypatch):
+    rows = [(n, " ".join(prose(n, 30, 200))) for n in range(600)]
+    rows += [(n, " ".join(f"s{(n + w) // 4}x{w}" for w in range(100))) for n in range(600, 1600)]
+    rows += [(n, " ".join(prose(n, 5, 200))) for n in range(1600, 9000)]
+    docs = documents(spark, rows)
+    labels = frame(spark, [(n, int(600 <= n < 1600)) for n in range(8000)], LABELS)
+    local = fit_toxicity(docs, labels)
+    assert len(local.vocabulary) > 24_000
+    monkeypatch.setattr(toxicity, "_LOCAL_BALLOTS", 0)
+    assert fit_toxicity(docs, labels).label_model.tables == pytest.approx(local.label_model.tables)
+
+
 def test_the_label_model_finds_accuracies_and_copycats_without_labels():
     draw = np.random.default_rng(0)
     truth, accuracies = draw.random(40_000) < 0.3, np.array([0.9, 0.85, 0.8, 0.8, 0.7, 0.75])
@@ -66,7 +113,7 @@ def test_odd_rows_and_labels_get_defined_scores(spark):
     found = result.collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     assert sorted(row.doc_id for row in found if row.predicted) == list(range(60, 70))
-    assert len({row.score for row in found if not row.text}) == 1
+    assert {row.score for row in found if not row.text} == {0}
     assert_extras_pass_through(result, but=["score"])
 
 
