@@ -108,23 +108,44 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-# A one-line notice is one of these openings and the name of a licence.
-_OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
-_NAMES = (
-    ("MIT", "the MIT License"),
-    ("ISC", "the ISC License"),
-    ("BSD-2-Clause", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "the BSD 3-Clause License"),
-    ("Apache-2.0", "the Apache License, Version 2.0"),
-    ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
-    *((key, f"the GNU {name}, version {number}") for key, (name, number) in _GNU_LICENSES.items()),
-    *((f"CC-{terms}-4.0", f"CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
-    *(
-        (f"CC-{terms}-4.0", f"a Creative Commons {name} 4.0 International License")
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# The long licences are known by their titles.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "MPL-1.1": "Mozilla Public License Version 1.1. 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0. 1. Definitions",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
+# Per family of licences: its other names, and its versions. A notice may leave the version out.
+_FAMILIES = {
+    "MIT": (["MIT License"], []),
+    "ISC": (["ISC License"], []),
+    "Unlicense": ([], []),
+    "BSD": ([], ["2-Clause", "3-Clause"]),
+    "BSD-2-Clause": (["2-Clause BSD", "Simplified BSD"], []),
+    "BSD-3-Clause": (["3-Clause BSD", "New BSD", "Modified BSD"], []),
+    "Apache": (["Apache License"], ["2.0"]),
+    "MPL": (["Mozilla Public License"], ["1.1", "2.0"]),
+    "EPL": (["Eclipse Public License"], ["1.0", "2.0"]),
+    "GPL": (["GNU GPL", "GNU General Public License"], ["2.0", "3.0"]),
+    "LGPL": (["GNU LGPL", "GNU Lesser General Public License"], ["2.0", "2.1", "3.0"]),
+    "AGPL": (["GNU AGPL", "GNU Affero General Public License"], ["3.0"]),
+    "CC0-1.0": (["CC0"], []),
+    **{
+        f"CC-{terms}": ([f"Creative Commons {name}"], _CREATIVE_COMMONS_VERSIONS)
         for terms, name in _CREATIVE_COMMONS.items()
-    ),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-)
+    },
+}
 
 TEMPLATES = (
     Template("MIT", _MIT),
@@ -139,5 +160,11 @@ TEMPLATES = (
         Template(key, _GNU_HEADER.format(name=name, version=version))
         for key, (name, version) in _GNU_LICENSES.items()
     ),
-    *(Template(key, f"{opening} {name}.") for key, name in _NAMES for opening in _OPENINGS),
+    *(Template(key, title) for key, title in _TITLES.items()),
+    *(
+        Template(f"{family}-{version}".rstrip("-"), f"Licensed under {name} {version}")
+        for family, (names, versions) in _FAMILIES.items()
+        for name in (family, *names)
+        for version in ("", *versions)
+    ),
 )

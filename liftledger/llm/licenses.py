@@ -7,6 +7,7 @@ many of its bigrams, and is then compared with the passages whose size allows it
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -19,10 +20,15 @@ from liftledger.llm.license_templates import TEMPLATES, Template
 # The templates become constants of the plan, so their total size is limited.
 TEMPLATE_CHARS = 4 << 20
 
-# Who holds the copyright is no part of a licence's wording.
-_HOLDER = (
-    r"(?m)(?:copyright ?(?:\(c\)|©|[0-9]{4})|© ?[0-9]{4})[^\n]{0,100}?(?=all rights reserved|\. |$)"
+_COPYRIGHT = r"(?:copyright ?(?:\(c\)|©|[0-9]{4})|© ?[0-9]{4})"
+# The ways to begin a notice, which all become one; and each further word of its sentence.
+_NOTICE = (
+    r"(?:\b(?:licensed|released|distributed|published|available|provided|offered)\s++under"
+    r"(?:\s++the\s++terms\s++of)?(?:\s++(?:the|an?)\b)?|spdx-license-identifier:)\s++"
 )
+_NOTICE_WORD = r"(?:(?<=\nlicensed under )|\G(?!\A))([^ \n]*+)(?<![.!?]) "
+# What "version 2.0" and "v2" have beyond their number.
+_VERSION = r"(?:\b|(?<=gpl))v(?:ersion|\.)?\s*+(?=[0-9])|(?<=[0-9])\.0\b"
 _SENTENCE_BREAK = r"[.!?]\s|\n"
 # Keeps rounding from pruning a pair that lies exactly on a bound.
 _SLACK = 1e-9
@@ -39,15 +45,17 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the templates that a passage of each document matches with ``threshold`` or more.
 
-    A passage is any run of consecutive sentences or lines, from one to the whole text. Case,
-    punctuation, the spelling "licence" and copyright holders are ignored. Each passage counts for
-    its best template; ties go to the licence that sorts first. Passages that share over half the
-    words of each are one statement and the better match counts, so that a part of a licence is not
-    taken for a related one.
+    A passage is any run of consecutive sentences or lines, from one to the whole text. One may also
+    begin at a notice such as "released under" or an SPDX tag, and end at any word of that sentence.
+    Case, punctuation, the spellings of "licence" and of versions, and copyright holders are
+    ignored. Each passage counts for its best template; ties go to the licence that sorts first.
+    A passage gives way if over half its words lie in one that matches better, or as well and is
+    longer. So a part of a licence is not taken for a related one.
 
     Adds ``licenses`` (each ``license`` with its best ``dice``, best first), and the first of those
     as ``license`` and ``dice``. Without a match, as for a null, empty or one-word text, the list is
-    empty and the two are null. Nothing is shuffled, and ``doc_id`` is not read.
+    empty and the two are null. Nothing is shuffled, and ``doc_id`` is not read. A very long text is
+    held whole, and costs time in proportion to its length.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -82,7 +90,7 @@ def scan_licenses(
             licenses.alias("licenses"), top.license.alias("license"), top.dice.alias("dice")
         )
 
-    return with_fields(docs, let(let(_normalised(text()), matches), result))
+    return with_fields(docs, let(let(_normalised(text(), templates), matches), result))
 
 
 def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
@@ -91,21 +99,32 @@ def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
         raise ValueError(f"templates must have between 1 and {TEMPLATE_CHARS} characters in all")
     rows = F.array(*(F.struct(*map(F.lit, template)) for template in templates))
     listed = spark.range(1, numPartitions=1).select(F.inline(rows)).toDF("license", "text")
-    bigrams = F.array_distinct(_bigrams(_normalised(F.col("text"))))
+    bigrams = F.array_distinct(_bigrams(_normalised(F.col("text"), templates)))
     compiled = listed.select("license", bigrams.alias("bigrams")).collect()
     if not all(template.bigrams for template in compiled):
         raise ValueError("every template needs at least two words")
     return compiled
 
 
-def _normalised(body: Column) -> Column:
-    lowered = F.replace(F.lower(body), F.lit("licenc"), F.lit("licens"))
-    return let(
-        lowered,
-        lambda own: F.when(
-            own.contains("copyright") | own.contains("©"), F.regexp_replace(own, _HOLDER, "")
-        ).otherwise(own),
-    )
+def _normalised(body: Column, templates: Sequence[Template]) -> Column:
+    def rewritten(given: Column, needs: Sequence[str], pattern: str, new: str) -> Column:
+        def if_needed(own: Column) -> Column:
+            needed = F.array_contains(F.array(*map(own.contains, needs)), True)
+            return F.when(needed, F.regexp_replace(own, pattern, new)).otherwise(own)
+
+        return let(given, if_needed)
+
+    body = F.replace(F.lower(body), F.lit("licenc"), F.lit("licens"))
+    body = rewritten(body, ["under", "spdx"], _NOTICE, "\nlicensed under ")
+    body = rewritten(body, ["licens", "cc0"], _VERSION, " ")
+    body = rewritten(body, ["licensed under"], _NOTICE_WORD, "$1\n")
+    return rewritten(body, ["copyright", "©"], _holder_pattern(templates), "")
+
+
+def _holder_pattern(templates: Sequence[Template]) -> str:
+    """A copyright holder ends with its sentence or line, or where a template's wording begins."""
+    openings = {" ".join(re.findall(r"[^\W_]+", own.text.lower())[:2]) for own in templates}
+    return rf"(?m){_COPYRIGHT}[^\n]*?(?=\b(?:{'|'.join(sorted(openings))})\b|\. |$)"
 
 
 def _words(passage: Column) -> Column:
@@ -231,10 +250,11 @@ def _best_match(
 
 
 def _outdoes(other: Column, match: Column) -> Column:
-    """Whether ``other`` is a better match of what is mostly the same passage."""
+    """Whether ``other`` is a better match that holds most of this one's passage."""
     shared = F.least(other.end, match.end) - F.greatest(other.start, match.start)
-    longer = F.greatest(other.end - other.start, match.end - match.start)
-    return (other.negated < match.negated) & (2 * shared > longer)
+    lengths = other.end - other.start, match.end - match.start
+    just_longer = (other.negated == match.negated) & (lengths[0] > lengths[1])
+    return ((other.negated < match.negated) | just_longer) & (2 * shared > lengths[1])
 
 
 def _per_license(matches: Column) -> Column:

@@ -45,6 +45,26 @@ def test_notices_and_full_texts_are_found_among_other_text(spark):
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_notices_are_found_in_everyday_wordings_with_their_own_version(spark):
+    holder = "Copyright 2020 " + "Made Up and Sons, " * 30
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": ["GPL-2.0"],
+        "This work is licensed under CC BY-NC-SA 3.0.": ["CC-BY-NC-SA-3.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License": ["CC-BY-SA"],
+        "Foo is distributed under the terms of the GNU LGPLv2.1 - see COPYING": ["LGPL-2.1"],
+        "Our code is released under an Apache 2.0 licence and is free": ["Apache-2.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n0. More": ["LGPL-3.0"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": ["CC0-1.0"],
+        f"{holder}all rights reserved": ["All-Rights-Reserved"],
+        holder + " ".join(FULL_TEXTS["ISC"].split()): ["ISC"],
+        "She was released under supervision, and help is available under the stairs.": [],
+    }
+    found = sorted(scan_licenses(documents(spark, enumerate(cases))).collect())
+    assert [row.licenses for row in found] == [[(n, 1.0) for n in ns] for ns in cases.values()]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_size_bounds_prune_no_match(spark, threshold):
     draw = random.Random(3)
@@ -89,7 +109,8 @@ def best_of_all_runs(sentences, templates, threshold):
     best = {}
     for negated, name, start, end in sorted(matches.values()):
         if not any(
-            other < negated and 2 * (min(end, to) - max(start, at)) > max(end - start, to - at)
+            (other, at - to) < (negated, start - end)
+            and 2 * (min(end, to) - max(start, at)) > end - start
             for other, _, at, to in matches.values()
         ):
             best.setdefault(name, -negated)
