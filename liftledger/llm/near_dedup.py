@@ -4,7 +4,8 @@
 2. Signatures that share a multi-index key form a bucket, led by its smallest id.
 3. Each document is tried against the leaders it shares the most keys with. That connects nearly
    all of any group of near copies, at a cost that is linear in its size.
-4. What is left is searched exhaustively. Bucket members of different components whose signatures
+4. Crowded buckets lose the members that have too many shingles of their own for any link.
+5. What is left is searched exhaustively. Bucket members of different components whose signatures
    are within the radius form neighbourhoods, and in those their full sets are compared.
 
 So every pair within the Hamming radius is either confirmed, refuted or already connected.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from liftledger.llm.arrays import blocks, grouped, matrix
 from liftledger.llm.components import connected_components
+from liftledger.llm.crowds import thin_crowds
 from liftledger.llm.frames import doc_id, keyed_texts, row_key, text, with_lookup
 from liftledger.llm.minhash import MultiIndex, Similarity
 from liftledger.llm.occurrences import Chunk, SharedHashes
@@ -124,7 +126,8 @@ def _near_links(
     ranked = _ranked_components(known)
     members = _with_components(indexed.select("doc_id", "buckets"), ranked)
     members = members.withColumn("group", F.explode("buckets")).drop("buckets")
-    groups = _open_groups(written_copy(members.withColumn("group", F.xxhash64("group"))))
+    members = _with_hosts(written_copy(members.withColumn("group", F.xxhash64("group"))))
+    groups = _open_groups(thin_crowds(members, payloads, similarity))
     close = spanning_links(groups.withColumn("node", F.col("doc_id")), payloads, index)
 
     neighbours = connected_components(close).toDF("doc_id", "group")
@@ -171,7 +174,7 @@ def _with_hosts(members: DataFrame) -> DataFrame:
         .where("mixed")
         .drop("mixed")
     )
-    hosted = salted_lookup(members.drop("size"), written_copy(hosts), ["group"], "inner")
+    hosted = salted_lookup(members, written_copy(hosts), ["group"], "inner")
     return hosted.withColumn("host", F.col("component") == F.col("host_component"))
 
 
@@ -184,7 +187,7 @@ def _open_groups(members: DataFrame) -> DataFrame:
     visit = F.struct(F.xxhash64("host_component").alias("group"), "host")
     stay = F.struct("group", "host")
     places = F.when(F.col("host"), F.array(visit)).otherwise(F.array(visit, stay))
-    regrouped = _with_hosts(members).select("doc_id", "component", F.inline(places))
+    regrouped = members.select("doc_id", "component", F.inline(places))
     return written_copy(regrouped.distinct())
 
 

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from liftledger.llm import components, near_dedup, tiles
+from liftledger.llm import components, crowds, near_dedup, tiles
 from liftledger.llm.components import connected_components
 from liftledger.llm.minhash import MultiIndex
 from liftledger.llm.near_dedup import near_duplicates
@@ -71,10 +71,37 @@ def test_groups_cut_into_tiles_lose_no_link(spark, monkeypatch, leaders_tried):
     monkeypatch.setattr(near_dedup, "_LEADERS_TRIED", leaders_tried)
     monkeypatch.setattr(near_dedup, "CHUNK_BYTES", 8000)
     monkeypatch.setattr(tiles, "TILE_BYTES", 6000)
+    monkeypatch.setattr(crowds, "CROWD", 2)
     rows = families()
     assert outcome(near_duplicates(documents(spark, rows))) == brute_force(rows)
 
 
+def templated(count, own_words):
+    """Pages that share 140 words, and of which every tenth has a near copy."""
+    pages = [prose(0, 140) + prose(n, own_words(n)) for n in range(1, count + 1)]
+    return list(enumerate(map(" ".join, pages + [[*page, "more"] for page in pages[::10]])))
+
+
+def test_a_shared_template_loses_no_link(spark):
+    rows = templated(250, lambda n: 5 + n % 70)
+    assert outcome(near_duplicates(documents(spark, rows))) == brute_force(rows)
+
+
+@pytest.mark.parametrize("own_words", [30, 60])
+def test_a_shared_template_does_not_make_every_pair_a_candidate(spark, monkeypatch, own_words):
+    pairs = []
+
+    def counting(members, *others):
+        sizes = members.groupBy("group").count().selectExpr("sum(count * (count - 1) / 2)")
+        pairs.append(sizes.first()[0] or 0)
+        return tiles.spanning_links(members, *others)
+
+    monkeypatch.setattr(near_dedup, "spanning_links", counting)
+    rows = templated(1000, lambda _: own_words)
+    assert near_duplicates(documents(spark, rows)).where("kept").count() == 1000
+    assert sum(pairs) < 20 * len(rows), pairs
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not near_duplicates(documents(spark, [])).collect()
 
