@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -15,10 +16,11 @@ from liftledger.llm.arrays import merge_spans, text_slices
 from liftledger.llm.frames import share, text, with_fields
 from liftledger.llm.words import BLOCK_BYTES, BY_PUNCTUATION_LOWER, Words
 from liftledger.llm.wu_manber import WindowSearch
-from liftledger.scaling import checkpoint
+from liftledger.scaling import broadcast_if_small, salted_lookup, union_all, written_copy
 
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>"
+_CARRIED = ("hit_spans", "item_ids")
 
 
 def find_contamination(
@@ -34,19 +36,40 @@ def find_contamination(
     A null or empty text has no words, on either side. Items that share an id are listed once, and
     a null id is listed as the empty string. ``doc_id`` is not read.
 
-    Documents are never shuffled. The search tables of ``shard_bytes`` of items are broadcast at a
-    time, so a larger benchmark costs one more pass over the documents for each further shard.
+    A very long text is held whole, and costs time in proportion to its length. The search tables of
+    ``shard_bytes`` of items are broadcast at a time. Each further shard of a larger benchmark costs
+    one more scan of the documents, of which only the hits are kept.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    spans, item_ids = F.array().cast(_SPANS), F.array().cast("array<string>")
-    for number, items in enumerate(_shards(benchmark, shard_bytes)):
+    nothing = F.array().cast(_SPANS), F.array().cast("array<string>")
+    shards, earlier = _shards(benchmark, shard_bytes), []
+    search = _searcher(docs, next(shards), window)
+    for items in shards:
+        found = docs.select(_text_digest(), search(text(), *nothing).alias("found"))
+        earlier.append(written_copy(found.where("found.n_hit > 0").dropDuplicates(["digest"])))
         search = _searcher(docs, items, window)
-        docs = with_fields(checkpoint(docs) if number else docs, search(text(), spans, item_ids))
-        spans, item_ids = F.col("hit_spans"), F.col("item_ids")
+    if earlier:
+        hits = f"_{uuid.uuid4().hex}"
+        so_far = (F.coalesce(F.col(hits)[n], none) for n, none in zip(_CARRIED, nothing))
+        docs = with_fields(_with_hits(docs, earlier, hits), search(text(), *so_far)).drop(hits)
+    else:
+        docs = with_fields(docs, search(text(), *nothing))
     return docs.withColumn("contaminated", F.col("n_hit") > 0)
 
 
+def _text_digest() -> Column:
+    return F.sha2(text(), 256).alias("digest")
+
+
+def _with_hits(docs: DataFrame, earlier: list[DataFrame], name: str) -> DataFrame:
+    """Add, as a struct of this name, what the earlier shards found in each text."""
+    lists = (F.flatten(F.collect_list(f"found.{field}")).alias(field) for field in _CARRIED)
+    hits = union_all(earlier).groupBy("digest").agg(F.struct(*lists).alias(name))
+    rows = docs.select(F.struct("*").alias("given"), _text_digest())
+    return salted_lookup(rows, broadcast_if_small(hits), ["digest"], "left").select("given.*", name)
+
+
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in at least one table. None exceeds the limit by more than one item."""
     items = benchmark.select(
@@ -77,13 +100,13 @@ def _searcher(docs: DataFrame, items: pa.Table, window: int) -> Callable[..., Co
         for rows in text_slices(texts, BLOCK_BYTES):
             words = Words.of(texts[rows], BY_PUNCTUATION_LOWER)
             n_words[rows] = words.counts
-            for row, start, width, item in search.occurrences(words):
+            for row, start, width, holders in search.occurrences(words):
                 runs[rows.start + row].add((start, start + width))
-                found[rows.start + row].add(names[item])
+                found[rows.start + row].update(names[item] for item in holders)
 
         spans, ids = earlier_spans.to_pylist(), earlier_ids.to_pylist()
-        for row, hits in runs.items():
-            hits.update((span["start"], span["end"]) for span in spans[row])
+        for row in runs.keys() | {row for row, carried in enumerate(spans) if carried}:
+            hits = runs[row].union((span["start"], span["end"]) for span in spans[row])
             merged = zip(*merge_spans(*np.array(sorted(hits)).T))
             spans[row] = [{"start": start, "end": end} for start, end in merged]
             ids[row] = sorted(found[row].union(ids[row]))

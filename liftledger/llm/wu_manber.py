@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from liftledger.llm.arrays import mix
+from liftledger.llm.arrays import run_starts
 from liftledger.llm.words import Words, run_hashes
 
 # A text is searched by one cursor per so many words, and all cursors step together.
@@ -26,30 +26,42 @@ class WindowSearch:
                 wanted = np.minimum(items.counts[owners], window) == width
                 self.tables.append(ShiftTable(hashes, owners[wanted], firsts[wanted], width))
 
-    def occurrences(self, texts: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, first word within it, width and item of every occurrence."""
+    def occurrences(self, texts: Words) -> Iterator[tuple[int, int, int, list[int]]]:
+        """The text, first word within it and width of every occurrence, and its window's items.
+
+        The items come only with the first occurrence of a window that is found in a text.
+        """
         hashes = texts.hashes()
         for table in self.tables:
             stops = table.stops(hashes)
             owners = texts.text_of(stops)
             low, high = table.test_strings(hashes, stops)
             within_text = stops + table.width <= texts.bounds[owners + 1]
+            reported = set()
             for at in np.flatnonzero(within_text & (low < high)):
                 text, run = int(owners[at]), texts.run(stops[at], table.width)
                 for window in range(low[at], high[at]):
                     if run == self.items.run(table.firsts[window], table.width):
                         start = int(stops[at] - texts.bounds[text])
-                        yield text, start, table.width, int(table.owners[window])
+                        items = [] if (text, window) in reported else table.items_of(window)
+                        reported.add((text, window))
+                        yield text, start, table.width, items
 
 
 class ShiftTable:
-    """The block shifts and the suffix buckets of windows that all have ``width`` words."""
+    """The block shifts and the suffix buckets of windows that all have ``width`` words.
+
+    A window that many items share is stored once, with the list of those items.
+    """
 
     def __init__(self, hashes: np.ndarray, owners: np.ndarray, firsts: np.ndarray, width: int):
         self.width, self.block = width, min(3, (width + 2) // 3)
         self.slot_bits = min(max(16, (len(firsts) * width).bit_length() + 2), 25)
-        _, distinct = np.unique(run_hashes(hashes, firsts, width) + mix(owners), return_index=True)
-        owners, firsts = owners[distinct], firsts[distinct]
+        windows = run_hashes(hashes, firsts, width)
+        uses = np.lexsort([owners, windows])
+        uses = uses[run_starts(windows[uses], owners[uses])]
+        lists = np.flatnonzero(run_starts(windows[uses]))
+        self.owners, firsts = owners[uses].astype(np.int32), firsts[uses[lists]]
 
         # A block shifts by its least distance to the end of any window that has it.
         last = width - self.block
@@ -60,7 +72,13 @@ class ShiftTable:
         buckets = self._buckets(hashes, firsts)
         order = np.argsort(buckets)
         self.buckets = buckets[order]
-        self.owners, self.firsts = owners[order].astype(np.int32), firsts[order].astype(np.int32)
+        self.firsts = firsts[order].astype(np.int32)
+        ends = np.append(lists[1:], len(uses))
+        self.lists = np.column_stack([lists, ends])[order].astype(np.int32)
+
+    def items_of(self, window: int) -> list[int]:
+        """The items that have a window."""
+        return self.owners[slice(*self.lists[window])].tolist()
 
     def stops(self, hashes: np.ndarray) -> np.ndarray:
         """The positions in a sequence of words that the shifts cannot skip."""

@@ -80,3 +80,13 @@ def test_the_shifts_skip_nearly_all_of_a_clean_text():
     )
     (table,) = WindowSearch(items, 10).tables
     assert len(table.stops(text.hashes())) < 500
+
+
+def test_a_window_that_many_items_share_is_compared_once_per_occurrence(monkeypatch):
+    items = [" ".join(prose(0, 12) + prose(n, 3)) for n in range(1, 1001)]
+    words = [Words.of(pa.array(own), BY_PUNCTUATION_LOWER) for own in (items, [" ".join(items)])]
+    spelled, run = [], Words.run
+    monkeypatch.setattr(Words, "run", lambda *where: spelled.append(where) or run(*where))
+    found = list(WindowSearch(words[0], 10).occurrences(words[1]))
+    assert {item for *_, holders in found for item in holders} == set(range(1000))
+    assert len(found) == 6000 and len(spelled) < 3 * len(found)
