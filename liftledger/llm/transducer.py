@@ -27,7 +27,6 @@ from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from liftledger.llm.arrays import run_starts
 from liftledger.llm.normaliser import BOUNDARY, Normaliser, character_map
@@ -52,10 +51,13 @@ _History = list[tuple[str, str, float]]
 
 def compile_model(serialized: bytes) -> PieceTransducer:
     """Compile the content of a model file. It must be a unigram or BPE model."""
+    # Imported here, so that the other operators work without this optional package.
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
     model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
     _require_supported(model)
     trainer, spec = model.trainer_spec, model.normalizer_spec
-    by_merges = trainer.model_type == TrainerSpec.BPE
+    by_merges = trainer.model_type == trainer.BPE
     rules = character_map(spec.precompiled_charsmap)
     ids, costs, byte_ids, surfaces, verbatim = {}, {}, [trainer.unk_id] * 256, [], []
     for number, entry in enumerate(model.pieces):
@@ -231,14 +233,14 @@ class _Memo(dict):
         return result
 
 
-def _require_supported(model: ModelProto) -> None:
-    trainer, normaliser, kinds = model.trainer_spec, model.normalizer_spec, ModelProto.SentencePiece
+def _require_supported(model) -> None:
+    trainer, normaliser, kinds = model.trainer_spec, model.normalizer_spec, model.SentencePiece
     unsupported = {
-        "this model type": trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
+        "this model type": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
         "character maps for decoding": model.denormalizer_spec.precompiled_charsmap,
         "boundaries other than a leading mark": trainer.treat_whitespace_as_suffix
         or not normaliser.escape_whitespaces,
-        "BPE models with unused pieces": trainer.model_type == TrainerSpec.BPE
+        "BPE models with unused pieces": trainer.model_type == trainer.BPE
         and any(piece.type == kinds.UNUSED for piece in model.pieces),
     }
     if found := [feature for feature, present in unsupported.items() if present]:

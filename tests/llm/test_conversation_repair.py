@@ -151,7 +151,7 @@ def test_odd_conversations_match_brute_force_however_they_are_paged(spark, monke
     rows = [row for conv_id in range(80) for row in untidy(conv_id, conv_id, 1 + conv_id % 20)]
     rows += [*untidy(-1, None, 9), *untidy(-2, 100, 70), *[(101, 3, "user", "Same.")] * 16]
     rows += [(102, None, "tool", None)] * 9 + [(103, None, None, None)]
-    rows += [(104, -(2**63), "user", "é😀" * 200_000 + "?"), (104, 2**63 - 1, "assistant", "\x00")]
+    rows += [(104, -(2**63), "user", "é😀" * 200_000 + "?"), (104, 2**63 - 1, "agent", "\x00")]
     clashing = {name: F.lit("mine") for name in ("page", "rows", "size", "position", "odd.name")}
     turns = frame(spark, rows, TURNS).withColumns(clashing)
 

@@ -77,7 +77,7 @@ def test_published_formats_are_found_and_lookalikes_are_not(spark):
         "stripe_key": f"sk_live_{filler}",
         "google_key": f"AIza{filler[:35]}",
     }
-    clean = ["see http://example.org:80/a@b", "Bearer of news", "ghp_short", ".eyJ" + "eyJ" * 90_000]
+    clean = ["see http://example.org:80/a@b", "Bearer of news", "ghp_short", "." + "eyJ" * 90_000]
     rows = [*((kind, f"é {secret} end") for kind, secret in secrets.items())]
     texts = frame(spark, rows + [(None, text) for text in clean], "findings string, text string")
     for row in scan_secrets(texts.withColumn("kind", texts.findings)).collect():
@@ -119,7 +119,8 @@ def test_a_stopped_update_is_repeated_and_no_secret_is_stored(spark, tmp_path):
 
 def test_a_secret_that_was_edited_away_is_still_an_exposure(spark):
     versions = [HARMLESS, LEAK, f"{LEAK}\n{LEAK}", HARMLESS]
-    rows = [("a", n, text) for n, text in enumerate(versions)] + [(None, 7, LEAK), ("b", None, LEAK)]
+    rows = [("a", number, text) for number, text in enumerate(versions)]
+    rows += [(None, 7, LEAK), ("b", None, LEAK)]
     found = exposures(scan_secrets(frame(spark, rows, HISTORY), GENERIC_RULES))
     secret = "assign", hashlib.sha256(b"not-a-real-one").hexdigest()
     assert_rows(found, [("a", *secret, 2, 1, 2, False), (None, *secret, 1, 7, 7, True)])
