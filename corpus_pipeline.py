@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns they were given.
-Null and empty texts count as clean and pass every stage, and an empty table stays empty.
+Null and empty texts count as clean and pass every stage, and an empty table stays empty. A very
+long text is held whole by the task that has it. Extra columns pass through under any name, except
+that the last stage replaces ``token_ids``, ``n_tokens`` and ``round_trip``.
 """
 
 from __future__ import annotations
