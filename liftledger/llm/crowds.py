@@ -10,19 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.arrays import blocks
+from liftledger.llm.arrays import blocks, run_starts
 from liftledger.llm.minhash import Similarity
-from liftledger.llm.words import BLOCK_BYTES
-from liftledger.scaling import broadcast_if_small, salted_lookup, written_copy
+from liftledger.llm.occurrences import Chunk, SharedHashes
+from liftledger.scaling import broadcast_if_small, written_copy
 
 # A bucket with more guests than this is a crowd. That affects speed only.
 CROWD = 32
+# So many bytes of text are combined before their shingles are shuffled.
+CHUNK_BYTES = 4 << 20
+_BYTES_PER_SHINGLE = 5
 
 
 def thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -53,32 +57,36 @@ def thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
 def _shingle_bounds(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document, at most how many shingles are ``shared``, and at least how many ``private``.
 
-    They are counted per component, so that nothing has to be joined back to single shingles.
+    The documents of a small component travel together, and send the union of their shingles. Where
+    a component is cut apart all the same, its shingles only seem more shared than they are.
     """
-    schema = "doc_id long, component long, size long, shingles array<long>"
-    sets = written_copy(docs.mapInArrow(partial(_with_sets, similarity=similarity), schema))
-
-    def held_where(condition: str) -> DataFrame:
-        return sets.where(condition).select("component", F.explode("shingles").alias("shingle"))
-
-    held = held_where("size = 1").union(held_where("size > 1").distinct())
-    holders = held.groupBy("shingle").agg(F.min("component"), F.max("component"))
-    private = holders.toDF("shingle", "component", "other").where("component = other")
-    tallies = held.selectExpr("component", "1 AS n").union(private.selectExpr("component", "-1"))
-    outward = written_copy(tallies.groupBy("component").agg(F.sum("n").alias("outward")))
-
-    sizes = sets.select("doc_id", "component", F.size("shingles").alias("n"))
-    shared = F.least("n", "outward")
-    return (
-        salted_lookup(sizes, outward, ["component"], "inner")
-        .groupBy("doc_id")
-        .agg(F.max(shared).alias("shared"), F.min(F.col("n") - shared).alias("private"))
+    docs = written_copy(docs)
+    expected = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_SHINGLE
+    together = F.when(F.col("size") <= CROWD, F.col("component")).otherwise(F.col("doc_id"))
+    in_order = F.struct("component", "doc_id", F.xxhash64("text"))
+    search = SharedHashes(
+        scan=partial(_unions, similarity=similarity),
+        rank={},
+        report=_bounds,
+        schema="doc_id long, shared long, private long",
     )
-
-
-def _with_sets(
-    batches: Iterable[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, "text", BLOCK_BYTES):
-        sets = [shingles.view(np.int64) for shingles in similarity.sets(batch["text"])]
-        yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+    found = search.run(docs.repartition(together).withColumn("row", in_order), expected)
+    loosest = F.max("shared").alias("shared"), F.min("private").alias("private")
+    return found.groupBy("doc_id").agg(*loosest)
+
+
+def _unions(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[Chunk]:
+    for batch in blocks(batches, "text", CHUNK_BYTES):
+        sets, opens = similarity.sets(batch["text"]), run_starts(batch["component"].to_numpy())
+        cuts = [*np.flatnonzero(opens), len(sets)]
+        unions = [np.unique(np.concatenate(sets[start:end])) for start, end in pairwise(cuts)]
+        ends, sizes = np.cumsum([*map(len, unions)]), np.array([*map(len, sets)])
+        notes = batch["doc_id"].to_numpy(), sizes, np.cumsum(opens) - 1, ends
+        yield Chunk(np.concatenate(unions), {"place": np.arange(ends[-1])}, notes)
+
+
+def _bounds(notes: tuple, places: np.ndarray, _: np.ndarray) -> pa.Table:
+    ids, sizes, union_of, ends = notes
+    outward = np.bincount(ends.searchsorted(places, "right"), minlength=len(ends))
+    shared = np.minimum(sizes, outward[union_of])
+    return pa.table({"doc_id": ids, "shared": shared, "private": sizes - shared})
