@@ -40,18 +40,16 @@ def thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     crowds = written_copy(guests.where(F.col("count") > CROWD).select("group"))
     if crowds.isEmpty():
         return members
-    crowds = broadcast_if_small(crowds, stored=True)
-    crowded = members.join(crowds, "group", "left_semi")
-    docs = crowded.select("doc_id", "component", "size").distinct()
-    bounds = _shingle_bounds(docs.join(texts.select("doc_id", "text"), "doc_id"), similarity)
+    marks = broadcast_if_small(crowds.withColumn("crowded", F.lit(True)), stored=True)
+    marked = members.join(marks, "group", "left")
+    docs = marked.groupBy("doc_id", "component", "size").agg(F.max("crowded").alias("crowded"))
+    docs = docs.where("crowded").join(texts.select("doc_id", "text"), "doc_id")
 
-    bounded = written_copy(crowded.join(bounds, "doc_id"))
-    least = broadcast_if_small(bounded.groupBy("group").agg(F.min("private").alias("least")))
+    bounded = written_copy(marked.join(_shingle_bounds(docs, similarity), "doc_id", "left"))
+    least = bounded.where("crowded").groupBy("group").agg(F.min("private").alias("least"))
     part, whole = similarity.threshold.as_integer_ratio()
-    hopeful = bounded.join(least, "group").where(
-        f"shared * {whole} >= (shared + private + least) * {part}"
-    )
-    return members.join(crowds, "group", "left_anti").unionByName(hopeful.select(members.columns))
+    hopeful = f"least IS NULL OR shared * {whole} >= (shared + private + least) * {part}"
+    return bounded.join(broadcast_if_small(least), "group", "left").where(hopeful)
 
 
 def _shingle_bounds(docs: DataFrame, similarity: Similarity) -> DataFrame:
