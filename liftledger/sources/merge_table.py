@@ -85,7 +85,10 @@ class MergeStore:
         self._clear_own_parts()
 
     def superseded(self) -> list[str]:
-        """The folders of parts that no table needs. A job clears away only those that it wrote."""
+        """The folders of parts that no table needs, if no merge is under way.
+
+        A running job clears away only those that it wrote itself.
+        """
         tables = [f"{self.path}/{name}" for name in self._tables()]
         stored = {f"{table}/{part}" for table in tables for part in child_names(self.spark, table)}
         return sorted(stored - self._live())

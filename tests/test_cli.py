@@ -28,6 +28,7 @@ def test_from_events_to_dashboard_and_export(run, store, awkward_dir, tmp_path):
     run("load", "--data", awkward_dir, *stored, "ad", DAYS[0])
     run("refresh", "--data", awkward_dir, *stored, DAYS[0], DAYS[-1])
     run("reload-late", "--data", awkward_dir, *stored, "iap")
+    assert not run("compact", *stored).strip()
     assert_matches_sql(store.cohorts.read(), cohorts_sql.REFRESH_ALL_TABLES, awkward_dir)
     members = store.cohorts.read().where("experiment_number = 10")
     arms = members.select("experiment_group").distinct()
@@ -76,6 +77,14 @@ def test_a_csv_folder_is_refreshed_in_place_or_moved_into_a_store(run, store, tm
     assert dict(totals.collect()) == {'i,"da': 2.0, "ann": 4.99}
 
 
+def test_events_are_run_into_a_folder_with_its_own_subfolder_names(run, awkward_dir, tmp_path):
+    source = "--data", awkward_dir, "--folder", tmp_path
+    run("csv-load", *source, "--alias", "Spend", "iap", DAYS[0])
+    run("csv-run", *source, DAYS[0], DAYS[1])
+    assert len(list(tmp_path.glob("Spend/*.csv"))) == 2 and not (tmp_path / "iap").exists()
+    assert (tmp_path / f"reports/9/{DAYS[0]}_D1.csv").is_dir()
+
+
 def test_repeated_members_stay_apart_in_a_store_as_in_a_folder(spark, run, store, tmp_path):
     lines = {
         "acquisitions": ["ann,7,0,,,,,", "ann,7,0,,,,,", "bob,7,1,,,,,", ",7,1,,,,,", ",7,1,,,,,"],
