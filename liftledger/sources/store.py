@@ -290,12 +290,12 @@ class Store:
         return read_srm_report(self.spark, self.srm_path)
 
     def _settled_buckets(self, wanted: int | None, fmt: str) -> int | None:
-        counts = (noted_buckets(self.spark, f"{self.root}/daily/{name}") for name in DATASETS)
-        noted = next(filter(None, counts), None)
+        tables = [f"{self.root}/daily/{name}" for name in DATASETS]
+        noted = next(filter(None, (noted_buckets(self.spark, path) for path in tables)), None)
         if wanted is None or wanted == noted:
             return noted
         if wanted < 1 or fmt != "parquet":
             raise ValueError("buckets must be at least 1, and need the Parquet format")
-        if noted or exists(self.spark, f"{self.root}/daily"):
+        if noted or any(exists(self.spark, f"{path}/_loaded") for path in tables):
             raise ValueError(f"the store at {self.root} has {noted or 'no'} buckets, not {wanted}")
         return wanted

@@ -111,7 +111,8 @@ def test_bad_dates_are_rejected_before_anything_is_written(store, events):
 def test_a_refresh_that_stops_in_every_stage_ends_with_the_same_rows(spark, store, events, caplog):
     def stop_in(stage):
         with pytest.raises(Stopped), stopping_at_commit(stage):
-            refresh_tables(Store(spark, store.root), events, day(1), day(6))
+            restarted = Store(spark, store.root, buckets=store.buckets)
+            refresh_tables(restarted, events, day(1), day(6))
 
     stop_in("daily/acquisitions")
     assert store.daily["acquisitions"].read().isEmpty() and not Path(store.srm_path).exists()
