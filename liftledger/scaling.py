@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from liftledger.columns import DAY, USER
 from liftledger.session import new_run_folder, session_setting, shared_folder
+from liftledger.sources.files import OwnFolder
 
 # The largest table that is sent to every executor.
 BROADCAST_ROWS = 200_000
@@ -20,6 +23,40 @@ HOT_KEY_ROWS = 100_000
 _HOT_KEY_SAMPLE = 100
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_steps: ContextVar[Steps | None] = ContextVar("steps", default=None)
+
+
+class Steps:
+    """The folders that ``written_copy`` made in one block, oldest first."""
+
+    def __init__(self) -> None:
+        self.folders: list[OwnFolder] = []
+
+    def release(self, keep: int = 0) -> None:
+        """Remove all but the newest ``keep``. Frames that read from them can no longer be used."""
+        while len(self.folders) > keep:
+            self.folders.pop(0).remove()
+
+
+@contextmanager
+def recorded_steps() -> Iterator[Steps]:
+    """Note the steps that a block stores, in its own thread or ``side_by_side``."""
+    steps = Steps()
+    outer = _steps.set(steps)
+    try:
+        yield steps
+    finally:
+        _steps.reset(outer)
+
+
+@contextmanager
+def releasing_steps() -> Iterator[Steps]:
+    """Remove a block's steps when it ends, however it does. Write results out inside the block."""
+    with recorded_steps() as steps:
+        try:
+            yield steps
+        finally:
+            steps.release()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -36,6 +73,10 @@ def written_copy(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_run_folder(spark, "step")
+    if steps := _steps.get():
+        folder = OwnFolder(spark, path.rpartition("/")[0], "step-")
+        steps.folders.append(folder)
+        path = f"{folder.path}/rows"
     with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -74,7 +75,10 @@ def side_by_side(
     All jobs finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        runs = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        runs = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        }
     return {item: run.result() for item, run in runs.items()}
 
 
