@@ -22,6 +22,7 @@ from liftledger.plans.exports import publish_revenue_export
 from liftledger.plans.rank_history import RankHistory
 from liftledger.plans.refresh import absorb_late_events, refresh_cohorts, refresh_tables
 from liftledger.queries.inputs import Inputs
+from liftledger.scaling import releasing_steps
 from liftledger.session import build_session
 from liftledger.sources.csv_disk import KINDS, CsvDirectory, below, read_cohort_reports
 from liftledger.sources.csv_folder import CsvFolder
@@ -30,6 +31,7 @@ from liftledger.sources.files import exists
 from liftledger.sources.srm_csv import read_srm_report, srm_as_text
 from liftledger.sources.store import Store
 from liftledger.streaming.daily import LATENESS_DAYS, feed_store
+from liftledger.streaming.folder import feed_folder
 
 Options = argparse.Namespace
 # How many rows of a result are printed unless it has just a few per arm.
@@ -160,6 +162,12 @@ def csv_run(spark: SparkSession, options: Options) -> None:
     report_jobs.refresh_from_events(events, directory, *days)
 
 
+def csv_stream(spark: SparkSession, options: Options) -> None:
+    """Take in the event files that have arrived, write the days that closed, and update reports."""
+    events = Inputs(spark, options.data).event_streams()
+    feed_folder(_directory(spark, options), events, options.start, options.lateness_days)
+
+
 def csv_load(spark: SparkSession, options: Options) -> None:
     """Write the missing daily files of a CSV folder from raw events."""
     events, days = Inputs(spark, options.data).events(), (options.start, options.end)
@@ -269,6 +277,7 @@ COMMANDS = {
     rank_history: "--store|--folder --alias --out --metric",
     export: "--store|--folder --alias --experiment --out --run-date --plain-files",
     csv_run: "--data --folder --alias start end --history-start --plain-files",
+    csv_stream: "--data --folder --alias start --lateness-days --plain-files",
     csv_load: "--data --folder --alias start end --history-start --plain-files",
     csv_refresh: "--folder --alias start end --plain-files",
     csv_repair: "--folder --alias --plain-files",
@@ -306,6 +315,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         if "start" in options:
             day_bounds(options.start, options.end)
-        options.run(build_session(), options)
+        with releasing_steps():
+            options.run(build_session(), options)
     except (ValueError, FileNotFoundError, FileExistsError) as fault:
         parser.exit(1, f"{parser.prog}: {fault}\n")

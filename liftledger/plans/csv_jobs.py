@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +60,33 @@ def write_daily_files(
     """
     first, last = day_bounds(start, end)
     history_first, _ = day_bounds(history_start or first, first)
-    taken, headers, texts = target.paths(), [], []
+    taken, missing = target.paths(), {}
     for dataset in events:
         days = date_range(history_first if dataset == ACQUISITIONS else first, last)
-        missing = [day for day in days if f"{dataset}/{day}.csv" not in taken]
-        headers += [(f"{dataset}/{day}.csv", ",".join(DAILY_FIELDS[dataset])) for day in missing]
-        rows = ROLLUPS[dataset](events[dataset].where(on_days(DAY, missing)))
+        missing[dataset] = [day for day in days if daily_path(dataset, day) not in taken]
+    new = {name: ROLLUPS[name](events[name].where(on_days(DAY, missing[name]))) for name in events}
+    return write_days(new, missing, target)
+
+
+def daily_path(dataset: str, day: date) -> str:
+    """The logical path of a day's file."""
+    return f"{dataset}/{day}.csv"
+
+
+def write_days(
+    tables: Mapping[str, DataFrame],
+    days: Mapping[str, Sequence[date]],
+    target: CsvDirectory,
+    revise: bool = False,
+) -> list[str]:
+    """Write each dataset's ``days`` from its daily rows, and return the paths.
+
+    A day that has a file is an error, or with ``revise`` gets a successor that stands in for it.
+    """
+    headers, texts = [], []
+    for dataset, rows in tables.items():
+        header = ",".join(DAILY_FIELDS[dataset])
+        headers += [(daily_path(dataset, day), header) for day in days[dataset]]
         fields = F.array(*[F.col(name).cast("string") for name in DAILY_FIELDS[dataset]])
         rank = -F.col("total_usd_revenue") if dataset == IAP else F.lit(0.0)
         texts.append(
@@ -77,6 +99,9 @@ def write_daily_files(
     lines = checkpoint(union_all(texts))
     files = local_frame(target.spark, headers, {"file_id": "string", "header": "string"})
     files = files.join(lines.groupBy("file_id").count(), "file_id", "left").fillna(0)
+    if revise:
+        current = target.listing().selectExpr("path AS file_id", "location AS replaces")
+        files = files.join(current, "file_id", "left")
     paths = sorted(target.write(files.withColumn("path", F.col("file_id")), lines))
     log.info("Wrote %d daily files", len(paths))
     return paths

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftledger.columns import ACQUIRED, USER, VARIANT
+from liftledger.columns import ACQUIRED, MEMBER, TOTALS, USER, VARIANT
 from liftledger.operators.acquisitions import ORIGIN, cohort_members
+from liftledger.operators.file_tables import union_reports
 from liftledger.plans.refresh import refresh_cohorts
 from liftledger.queries.inputs import Inputs
 from liftledger.session import new_run_folder
+from liftledger.sources.csv_disk import read_cohort_reports
 from liftledger.sources.csv_folder import CsvFolder
 from liftledger.streaming import cohorts, daily, revenue_files, scorecard
+from liftledger.streaming.folder import feed_folder
 
 
 def stream_daily_acquisitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,14 @@ def refresh_from_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.cohorts.read()
 
 
+def stream_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report lines of a CSV folder that three streams fill, each day as it closes."""
+    inputs = Inputs(spark, data_dir)
+    directory, (start, _) = inputs.new_directory(), inputs.days()
+    feed_folder(directory, inputs.event_streams(), start)
+    return union_reports(read_cohort_reports(directory)).select(*MEMBER, "last_day", *TOTALS)
+
+
 def stream_srm_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arm sizes and the sample-ratio verdict, kept current from a stream of user events."""
     events = Inputs(spark, data_dir).stream("user_events")

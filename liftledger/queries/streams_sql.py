@@ -44,6 +44,20 @@ REFRESH_FROM_STREAMS = f"""{event_tables(_ON_CLOSED_DAYS, _IN_TIME, _IN_TIME)}
     SELECT {MEMBER}, last_day, total_ad_revenue, total_iap_revenue, value AS total_revenue
     FROM {totals_of(_AS_FAR_AS_CLOSED)}"""
 
+# In a file an empty user is null, so it earns nothing and does not move its experiment's end.
+STREAM_REPORT_FOLDER = f"""{event_tables(_ON_CLOSED_DAYS, _IN_TIME, _IN_TIME)},
+    filed AS (
+        SELECT * REPLACE (nullif(user_pseudo_id, '') AS user_pseudo_id) FROM acquisitions
+        WHERE experiment_number IS NOT NULL)
+    FROM (
+        WITH members AS (FROM filed WHERE experiment_group IS NOT NULL),
+        ends AS (
+            SELECT experiment_number, max(acquisition_date) AS last_seen FROM filed
+            WHERE user_pseudo_id IS NOT NULL
+            GROUP BY 1 HAVING count(DISTINCT experiment_group) >= 2)
+        SELECT {MEMBER}, last_day, total_ad_revenue, total_iap_revenue, value AS total_revenue
+        FROM {totals_of(_AS_FAR_AS_CLOSED)})"""
+
 STREAM_SRM_MONITOR = f"""{EVENTS}
     SELECT sizes.*, p_value, srm_flag FROM {ARM_SIZES} sizes
     LEFT JOIN {sample_ratio(ARM_SIZES, "experiment_number")} USING (experiment_number)"""

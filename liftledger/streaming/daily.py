@@ -157,6 +157,25 @@ def stream_day_zero_revenue(
     return _Days(table, paying_installs, lateness_days).stream(both, roll_up, root, every)
 
 
+# The stream behind each daily table. Their jobs' ``read`` also takes a list of days.
+DAILY_STREAMS = {
+    ACQUISITIONS: stream_daily_acquisitions,
+    AD: stream_daily_ad_revenue,
+    IAP: stream_daily_iap_revenue,
+}
+
+
+def latest_arrival(rows: DataFrame) -> datetime | None:
+    """When the last event behind some rows of a stream's table arrived; None without rows."""
+    seconds = rows.agg(F.unix_seconds(F.max(RECEIVED))).first()[0]
+    return None if seconds is None else datetime.fromtimestamp(seconds, UTC)
+
+
+def last_closed_day(now: datetime, lateness_days: int) -> date:
+    """The last day for which an event that arrives now is too late."""
+    return now.date() - timedelta(lateness_days + 1)
+
+
 def feed_store(
     store: Store,
     events: Events,
@@ -169,16 +188,11 @@ def feed_store(
     A day is loaded when it closes, so cohorts never count a day that may still grow. Each job's
     ``read`` shows the open days as well.
     """
-    streams = {
-        ACQUISITIONS: stream_daily_acquisitions,
-        AD: stream_daily_ad_revenue,
-        IAP: stream_daily_iap_revenue,
-    }
 
     def started(dataset: str) -> StreamJob:
         handover = Handover(store.daily[dataset], parse_day(start))
         root = f"{store.root}/streams/{dataset}"
-        return streams[dataset](events[dataset], root, lateness_days, every, handover)
+        return DAILY_STREAMS[dataset](events[dataset], root, lateness_days, every, handover)
 
     return {dataset: started(dataset) for dataset in events}
 
@@ -212,9 +226,8 @@ class _Days:
         in_parts = [day for day, numbers in batches.items() if len(numbers) > 1]
         if not changed or not (in_parts or self.handover):
             return
-        news = self.table.written_by(batch)
-        now = datetime.fromtimestamp(news.agg(F.unix_seconds(F.max(RECEIVED))).first()[0], UTC)
-        closed_through = now.date() - timedelta(self.lateness_days + 1)
+        now = latest_arrival(self.table.written_by(batch))
+        closed_through = last_closed_day(now, self.lateness_days)
         self.table.settle(day for day in in_parts if day <= closed_through)
         if self.handover and (days := self.handover.due(closed_through, changed)):
             self.handover.table.write(self.read(days), dict.fromkeys(days, now))

@@ -25,7 +25,7 @@ class StreamJob:
     """A running ``query``, a way to ``read`` its result so far, and the ``table`` behind it."""
 
     query: StreamingQuery
-    read: Callable[[], DataFrame]
+    read: Callable[..., DataFrame]
     table: MergeTable
 
     def result(self) -> DataFrame:
