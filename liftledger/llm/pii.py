@@ -3,7 +3,7 @@
 Masking an identifier is not enough if the words around it give it away. Over N documents an entity
 c carries ``IC(c) = log(N / n(c))`` of information, and a term t discloses
 ``PMI(c; t) = log(N * n(c, t) / (n(c) * n(t)))`` of that. A term that discloses too large a share is
-replaced by its generalisation, or removed if that still discloses too much.
+replaced by its closest generalisation that does not, or removed if there is none.
 
 The model is that of Sánchez and Batet, "C-sanitized" (2016), with the corpus as the knowledge.
 """
@@ -17,8 +17,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftledger.llm.disclosure import revealing_terms
 from liftledger.llm.expressions import between, characters, let, totals_before
 from liftledger.llm.frames import row_key, text, with_fields, with_lookup
+from liftledger.llm.generalisations import Hierarchy, by_prefix
 from liftledger.llm.identifiers import IDENTIFIERS, Identifier
 from liftledger.scaling import salted_lookup, written_copy
 
@@ -27,13 +29,6 @@ REMOVED = "[REDACTED]"
 _LETTERS = r"\p{L}\p{M}\p{N}"
 _TERM = Identifier("term", f"[{_LETTERS}]+")
 _SPANS = "array<struct<start: int, rank: int, kind: string, end: int, replacement: string>>"
-# Keeps rounding from pruning a term that lies exactly on its bound.
-_SLACK = 1e-9
-
-
-def initial_letters(term: Column) -> Column:
-    """Generalise a term to its first three characters and a star."""
-    return F.concat(F.substring(term, 1, 3), F.lit("*"))
 
 
 def sanitise(
@@ -41,46 +36,48 @@ def sanitise(
     max_disclosure: float = 0.9,
     min_support: int = 2,
     identifiers: Sequence[Identifier] = IDENTIFIERS,
-    generalise: Callable[[Column], Column] = initial_letters,
+    generalise: Hierarchy = by_prefix,
 ) -> DataFrame:
     """Mask identifiers, and the terms of the same document that would reveal them.
 
     Terms are lower-cased runs of letters and digits. A term occurs with an entity if a document
     holds both, however far apart. It reveals the entity if that is so in ``min_support`` documents
     or more, and it discloses ``max_disclosure`` or more of the entity's information. It is then
-    replaced everywhere in those documents.
+    replaced everywhere in those documents. A generalisation is judged like a term, and occurs
+    wherever any term below it does.
 
     Adds ``spans`` (``kind``, ``start``, ``end`` and ``replacement``; in code points, end exclusive;
     by start, then in the order of ``identifiers``, with kind "term" last) and ``sanitised_text``.
     A text without an identifier, null and empty ones included, has no spans and stays as it is.
-    Every row counts as a document, also a repeated one or one without an id.
+    Every row counts as a document, also a repeated one or one without an id. A very long text is
+    held whole by its task, as an array of characters if it has an identifier.
+
+    Steps in the shared folder hold positions and 64-bit hashes, but no text, term or identifier.
     """
     body = F.coalesce(text(), F.lit(""))
     exposed = reduce(or_, (identifier.occurs(body) for identifier in identifiers))
-    mentions = written_copy(
-        docs.where(exposed).select(
-            row_key().alias("row"),
-            body.alias("text"),
-            _mentions(body, identifiers).alias("mentions"),
+    marked = docs.where(exposed).select(row_key().alias("row"), body.alias("text"))
+    marked = marked.withColumn("mentions", _mentions(F.col("text"), identifiers))
+    profiles = marked.withColumn("vocabulary", _vocabulary(_blanked(), generalise))
+    # A term that touches an identifier, as in "host192.0.2.1", shows only once that is blanked.
+    uncovered = F.array_except("vocabulary", _vocabulary(F.col("text"), generalise))
+    profiles = written_copy(
+        profiles.select(
+            "row",
+            "mentions",
+            F.sort_array("vocabulary").alias("vocabulary"),
+            uncovered.alias("uncovered"),
         )
     )
-    blanked = _rewrite(
-        F.col("text"), F.col("mentions"), lambda _, size: F.repeat(F.lit(" "), size)
-    )
-    rest = written_copy(mentions.select("row", "text", blanked.alias("rest")))
-
-    total = docs.count()
-    entities = _supported_entities(mentions, min_support)
-    frequencies = _term_frequencies(docs.select(body.alias("text")), rest, min_support, generalise)
-    words = _terms_beside(entities, rest, frequencies, generalise)
-    pairs = written_copy(_cooccurrences(entities, words, total, max_disclosure))
-    scores = _disclosures(pairs, total, min_support)
-    revealing = written_copy(scores.where(F.col("disclosure") >= max_disclosure))
-    risky = salted_lookup(pairs, revealing, ["entity", "term"], "inner").select("row", "term")
-    terms = _term_spans(rest, written_copy(risky.distinct()), len(identifiers), generalise)
+
+    entities = _supported_entities(profiles, min_support)
+    frequencies = _term_frequencies(docs.select(body.alias("text")), profiles, generalise)
+    words = _terms_beside(entities, profiles, frequencies.where(F.col("with_term") >= min_support))
+    risky = revealing_terms(entities, words, docs.count(), max_disclosure, min_support)
+    terms = _term_spans(marked, written_copy(risky), len(identifiers), generalise)
 
     base = F.transform("mentions", lambda mention: mention.dropFields("entity"))
-    found = mentions.dropDuplicates(["row"]).join(terms, "row", "left")
+    found = profiles.select("row", "mentions").dropDuplicates(["row"]).join(terms, "row", "left")
     all_spans = F.sort_array(F.concat(base, F.coalesce("terms", F.array())))
     found = found.select("row", all_spans.alias("spans"))
 
@@ -138,16 +135,26 @@ def _rewrite(body: Column, spans: Column, replace: Callable[[Column, Column], Co
     return let(characters(body), rewritten)
 
 
-def _vocabulary(body: Column, generalise: Callable[[Column], Column]) -> Column:
-    """The distinct terms of a text together with their generalisations."""
+def _blanked() -> Column:
+    """The ``text`` with spaces in place of its ``mentions``."""
+    return _rewrite(F.col("text"), F.col("mentions"), lambda _, size: F.repeat(F.lit(" "), size))
+
+
+def _vocabulary(body: Column, generalise: Hierarchy) -> Column:
+    """The distinct hashes of a text's terms and of all their generalisations."""
+
+    def hashes(own: Column) -> Column:
+        names = F.concat(own, F.flatten(F.transform(own, lambda term: generalise(term))))
+        return F.array_distinct(F.transform(names, lambda name: F.xxhash64(name)))
+
     terms = F.array_remove(F.array_distinct(F.split(F.lower(body), f"[^{_LETTERS}]+")), "")
-    return let(terms, lambda own: F.array_union(own, F.transform(own, lambda t: generalise(t))))
+    return let(terms, hashes)
 
 
-def _supported_entities(mentions: DataFrame, min_support: int) -> DataFrame:
+def _supported_entities(profiles: DataFrame, min_support: int) -> DataFrame:
     """Per distinct document, its ``copies`` and each ``entity`` that enough documents hold."""
     held = written_copy(
-        mentions.select("row", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+        profiles.select("row", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
         .groupBy("row", "entity")
         .agg(F.count("*").alias("copies"))
     )
@@ -159,73 +166,40 @@ def _supported_entities(mentions: DataFrame, min_support: int) -> DataFrame:
     return written_copy(salted_lookup(held, supported, ["entity"], "inner"))
 
 
-def _term_frequencies(
-    corpus: DataFrame, rest: DataFrame, min_support: int, generalise: Callable[[Column], Column]
-) -> DataFrame:
-    """Each ``term`` that enough documents hold, with their number."""
-    whole = _vocabulary(F.col("text"), generalise)
-    # A term that touches an identifier, as in "host192.0.2.1", shows only once that is blanked.
-    uncovered = F.array_except(_vocabulary(F.col("rest"), generalise), whole)
+def _term_frequencies(corpus: DataFrame, profiles: DataFrame, generalise: Hierarchy) -> DataFrame:
+    """Each ``term`` with the number of documents that hold it."""
     return (
-        corpus.select(F.explode(whole).alias("term"))
-        .union(rest.select(F.explode(uncovered)))
+        corpus.select(F.explode(_vocabulary(F.col("text"), generalise)).alias("term"))
+        .union(profiles.select(F.explode("uncovered")))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
-        .where(F.col("with_term") >= min_support)
     )
 
 
-def _terms_beside(
-    entities: DataFrame,
-    rest: DataFrame,
-    frequencies: DataFrame,
-    generalise: Callable[[Column], Column],
-) -> DataFrame:
+def _terms_beside(entities: DataFrame, profiles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Per distinct document with one of the ``entities``, its terms and their ``frequencies``."""
     words = written_copy(
-        rest.join(entities, "row", "left_semi")
-        .select("row", "rest")
+        profiles.join(entities, "row", "left_semi")
+        .select("row", "vocabulary")
         .dropDuplicates(["row"])
-        .select("row", F.explode(_vocabulary(F.col("rest"), generalise)).alias("term"))
+        .select("row", F.explode("vocabulary").alias("term"))
     )
     return salted_lookup(words, frequencies, ["term"], "inner")
 
 
-def _cooccurrences(
-    entities: DataFrame, words: DataFrame, total: int, max_disclosure: float
-) -> DataFrame:
-    """Each document's ``entity`` and ``term`` pairs, but for terms too common to be revealing.
-
-    As ``n(c, t) <= n(c)``, a term discloses a share d only if ``n(t) <= n(c) (N / n(c))^(1 - d)``.
-    """
-    commonest = F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - max_disclosure)
-    return entities.join(words, "row").where(F.col("with_term") <= commonest * (1 + _SLACK))
-
-
-def _disclosures(pairs: DataFrame, total: int, min_support: int) -> DataFrame:
-    """The share of each entity's information that each term discloses, where support suffices."""
-    counts = (
-        pairs.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.sum("copies").alias("both"))
-        .where(F.col("both") >= min_support)
-    )
-    information = F.log(total / F.col("with_entity"))
-    mutual = information + F.log(F.col("both") / F.col("with_term"))
-    return counts.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
-
-
-def _term_spans(
-    rest: DataFrame, risky: DataFrame, rank: int, generalise: Callable[[Column], Column]
-) -> DataFrame:
-    """Per document, the spans of its ``risky`` terms with what replaces them."""
-    words = (
-        rest.join(risky, "row", "left_semi")
+def _term_spans(marked: DataFrame, risky: DataFrame, rank: int, generalise: Hierarchy) -> DataFrame:
+    """Per document, the spans of its ``risky`` terms, each with its first stand-in that is safe."""
+    stand_ins = F.array_append(generalise(F.lower("value")), REMOVED)
+    safe = (
+        marked.join(risky, "row", "left_semi")
+        .select("row", _blanked().alias("rest"))
         .select("row", F.inline(_TERM.spans(F.col("rest"))))
-        .withColumn("term", F.lower("value"))
-        .join(risky, ["row", "term"])
-        .withColumn("general", generalise(F.col("term")))
+        .withColumn("term", F.xxhash64(F.lower("value")))
+        .join(risky, ["row", "term"], "left_semi")
+        .select("row", "start", "end", F.posexplode(stand_ins).alias("level", "stand_in"))
+        .withColumn("term", F.xxhash64("stand_in"))
+        .join(risky, ["row", "term"], "left_anti")
     )
-    too_specific = risky.withColumnRenamed("term", "general").withColumn("removed", F.lit(REMOVED))
-    span = _span(F.col("start"), F.col("end"), rank, _TERM.kind, F.coalesce("removed", "general"))
-    replaced = words.join(too_specific, ["row", "general"], "left")
-    return replaced.groupBy("row").agg(F.collect_set(span).alias("terms"))
+    closest = safe.groupBy("row", "start", "end").agg(F.min_by("stand_in", "level").alias("best"))
+    span = _span(F.col("start"), F.col("end"), rank, _TERM.kind, F.col("best"))
+    return closest.groupBy("row").agg(F.collect_list(span).alias("terms"))

@@ -1,12 +1,19 @@
 """Sanitisation of personal data. All addresses, numbers and names here are made up."""
 
 import ipaddress
+import math
 import random
 import re
 from collections import Counter
 
-from liftledger.llm.pii import sanitise
-from tests.llm.corpora import assert_extras_pass_through, documents, odd_rows, prose
+import pytest
+from pyspark.sql import functions as F
+
+from liftledger.llm import disclosure
+from liftledger.llm.generalisations import by_taxonomy
+from liftledger.llm.pii import REMOVED, sanitise
+from liftledger.scaling import releasing_steps
+from tests.llm.corpora import assert_extras_pass_through, documents, frame, odd_rows, prose
 
 
 def digits(match):
@@ -106,5 +113,90 @@ def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
     assert Counter(result.select("doc_id", "text", "sanitised_text").collect()) == Counter(rows)
 
 
+def brute_force_term_spans(texts, max_disclosure):
+    """Each text's term spans, from the counts of every e-mail address with every term."""
+    email, word = re.compile(KINDS["email"][0]), re.compile("[a-z0-9]+")
+
+    def ladder(term):
+        return [term, f"{term[:3]}*", f"{term[0]}*"]
+
+    def vocabulary(text):
+        return {name for term in word.findall(text) for name in ladder(term)}
+
+    rests = [email.sub(lambda match: " " * len(match[0]), text) for text in texts]
+    held = [{match[0] for match in email.finditer(text)} for text in texts]
+    with_entity = Counter(entity for own in held for entity in own)
+    with_term = Counter(term for text in texts for term in vocabulary(text))
+    both = Counter((c, t) for own, rest in zip(held, rests) for c in own for t in vocabulary(rest))
+
+    def reveals(term, entity):
+        rarity = len(texts) / with_entity[entity]
+        if both[entity, term] < 2:
+            return False
+        return math.log(rarity * both[entity, term] / with_term[term], rarity) >= max_disclosure
+
+    def spans(own, rest):
+        for match in word.finditer(rest):
+            safe = [name for name in ladder(match[0]) if not any(reveals(name, c) for c in own)]
+            if match[0] not in safe:
+                yield match.start(), match.end(), [*safe, REMOVED][0]
+
+    return [list(spans(own, rest)) for own, rest in zip(held, rests)]
+
+
+def test_term_spans_equal_counting_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(disclosure, "TILE_ENTITIES", 2)
+    draw = random.Random(3)
+    names = [f"{draw.choice(['w1', 'wx', chr(97 + n % 20)])}{n}" for n in range(40)]
+
+    def page(number):
+        people = draw.sample(range(40), draw.choice([0, 0, 0, 1, 1, 6]))
+        parts = [f"{names[n] * (draw.random() < 0.8)} z{n}@example.org" for n in people]
+        return " ".join(parts + prose(number, 12, 30) + draw.sample(names, number % 5 == 0))
+
+    texts = [page(number) for number in range(200)]
+    rows = [*enumerate(texts), *enumerate(texts[:10])]
+    expected = brute_force_term_spans([text for _, text in rows], 0.83)
+    stand_ins = {replacement for spans in expected for *_, replacement in spans}
+    assert {REMOVED, "w*"} <= stand_ins and any(len(name) == 4 for name in stand_ins)
+    result = sanitise(documents(spark, rows), max_disclosure=0.83).collect()
+    assert len(result) == len(rows)
+    for row in result:
+        terms = [span[:1] + span[2:] for span in row.spans if span.kind == "term"]
+        assert terms == expected[row.doc_id]
+
+
+def test_a_large_directory_stores_neither_a_product_nor_any_text(spark):
+    listing = "\n".join(f"Name{n} staff{n}@example.org" for n in range(10_000))
+    rows = [(1, listing), (2, f"Mirror\n{listing}"), *[(n, "no news") for n in range(3, 50)]]
+    with releasing_steps() as stored:
+        cleaned = sanitise(documents(spark, rows)).where("doc_id = 1").first().sanitised_text
+        steps = [spark.read.parquet(f"{step.path}/*").toArrow() for step in stored.folders]
+    assert cleaned == "\n".join(["n* [EMAIL]"] * 10_000)
+    assert 0 < sum(map(len, steps)) < 200_000
+    assert not any(re.search("(?i)name[0-9]|staff", str(step.to_pydict())) for step in steps)
+
+
+def test_a_document_with_many_classes_is_paired_in_tiles(spark):
+    # Row 0 holds everything. Each other row holds one entity and one term, so no two are alike.
+    held = [(row, n) for n in range(1, 641) for row in (0, n)]
+    counted = frame(spark, held, "row long, key long").withColumn("n", F.lit(2))
+    entities = counted.toDF("row", "entity", "with_entity").withColumn("copies", F.lit(1))
+    _, pairs = disclosure.class_pairs(entities, counted.toDF("row", "term", "with_term"), 1000, 0.9)
+    tiles = pairs.where("row = 0").groupBy("tile", F.input_file_name()).count().collect()
+    assert sum(size for *_, size in tiles) == 640 * 640
+    assert max(size for *_, size in tiles) < 2 * disclosure.TILE_ENTITIES * 640
+    assert len({task for _, task, _ in tiles}) > 1
+
+
+def test_a_taxonomy_is_climbed_only_as_far_as_needed(spark):
+    broader = {"Oncologist": "doctor", "doctor": "worker", "baker": "worker", "oboist": "musician"}
+    texts = ["oncologist oboist a@example.org"] * 2 + ["baker", "musician"] * 20
+    result = sanitise(documents(spark, enumerate(texts)), generalise=by_taxonomy(broader))
+    assert result.where("doc_id = 0").first().sanitised_text == "worker musician [EMAIL]"
+    with pytest.raises(ValueError, match="cycle"):
+        by_taxonomy({"a": "b", "b": "A"})
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not sanitise(documents(spark, [])).collect()
