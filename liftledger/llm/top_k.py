@@ -4,6 +4,10 @@ Cut two vectors into segments of ``n`` components, with means m and deviations s
 distance is at least the sum of ``n * ((m - m')² + (s - s')²)``. As these statistics keep a vector's
 norm, that is the same as: their inner product is at most the sum of ``n * (m * m' + s * s')``. The
 bound tightens as segments get shorter, and only pairs that pass it at every length are scored.
+
+The coarsest level is a whole region of like candidates. Each query first searches one block of its
+most promising region, and the last score it finds there is its bar. It is then sent only to the
+regions whose bound reaches that bar, and starts from the bar in each of their blocks.
 """
 
 from __future__ import annotations
@@ -17,11 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.llm.arrays import expand, run_starts
+from liftledger.llm.frames import share
+from liftledger.llm.regions import divide, padded, statistics
+from liftledger.scaling import salted_lookup, written_copy
 
 # The components of the queries, and of the candidates, that one task holds.
 QUERY_BLOCK, CANDIDATE_BLOCK = 1 << 19, 1 << 19
 # So many queries and candidates are bounded at once. Each strip raises the bar for the next.
 _QUERY_STRIP, _CANDIDATE_STRIP = 256, 256
+# Regions are uneven, so on average each is meant to fill only part of a block.
+_REGIONS_PER_BLOCK = 2
+_TILE = ("region", "block", "share")
 _LONG = np.iinfo(np.int64)
 
 
@@ -48,47 +58,109 @@ def top_k(
     zeros, and a score beyond 64 bits is the nearest long. Candidate rows that share an id each
     take a place. Query rows that share an id share one list, in which equal vectors count once.
 
-    Both sides are cut into blocks by hash, and each task searches one block for another.
+    Large regions, and the queries that visit one, are cut into blocks by hash, and each task
+    searches one block for another. If the vectors form no clusters, every query visits every block.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _usable(queries).distinct(), _usable(candidates)
-    sizes = [
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)
-    ]
-    dimensions = max(1, *(longest or 0 for _, longest in sizes))
-    query_blocks = math.ceil(sizes[0][0] * dimensions / QUERY_BLOCK) or 1
-    candidate_blocks = math.ceil(sizes[1][0] * dimensions / CANDIDATE_BLOCK) or 1
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return search_block(asking, offered, k, segment_lengths)[0]
-
-    tile = ("query_block", "candidate_block")
-    asking = _dealt(queries, query_blocks, candidate_blocks).toDF("vec_id", "vector", *tile)
-    offered = _dealt(candidates, candidate_blocks, query_blocks)
-    offered = offered.toDF("vec_id", "vector", *reversed(tile))
-    best = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
-    best = best.applyInArrow(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    if candidates.isEmpty():
+        return candidates.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score")
+    search = RegionSearch(queries, candidates, k, segment_lengths)
+    seeds = search.seeds()
+    return _ranked(seeds.drop("rank").union(search.best_of(search.visits(seeds))), k)
+
+
+class RegionSearch:
+    """The steps of one search among at least one candidate.
+
+    A *visit* is a query's ``vec_id``, ``vector`` and ``bar`` with a ``region`` and one ``block``.
+    """
+
+    def __init__(
+        self, queries: DataFrame, candidates: DataFrame, k: int, segment_lengths: Sequence[int]
+    ) -> None:
+        self.k, self.segment_lengths = k, segment_lengths
+        longest = F.greatest(F.max(F.size("vector")), F.lit(1))
+        count, width = candidates.agg(F.count("*"), longest).first()
+        wanted = _REGIONS_PER_BLOCK * count * width // CANDIDATE_BLOCK
+        self.candidates, regions = divide(candidates, wanted, width, min(segment_lengths))
+        self.regions = shared = share(candidates.sparkSession, regions)
+
+        def most_promising(vectors: pa.Array) -> pa.Array:
+            return shared.value.most_promising(vectors, k)
+
+        home = F.arrow_udf(most_promising, "int")("vector")
+        queries = written_copy(queries.withColumn("home", home))
+        self.width = max(width, queries.agg(longest).first()[0])
+        self.blocks = np.ceil(regions.sizes * self.width / CANDIDATE_BLOCK)
+        self.queries = queries.withColumn("home_block", _dealt(_per_region(self.blocks, "home")))
+
+    def seeds(self) -> DataFrame:
+        """Each query's ranked best within one block of its most promising region."""
+        first = {"region": F.col("home"), "block": F.col("home_block"), "bar": F.lit(-math.inf)}
+        return written_copy(_ranked(self.best_of(self.queries.withColumns(first)), self.k))
+
+    def visits(self, seeds: DataFrame) -> DataFrame:
+        """The other blocks that may hold a candidate as good as a query's last seed."""
+        shared = self.regions
+
+        def within_reach(vectors: pa.Array, bars: pa.Array) -> pa.Array:
+            return shared.value.within_reach(vectors, bars)
+
+        # The least long also stands for all lower scores, so it rules nothing out.
+        last = seeds.where((F.col("rank") == self.k) & (F.col("score") > _LONG.min))
+        bars = last.selectExpr("query_id AS vec_id", "double(score) AS bar")
+        barred = salted_lookup(self.queries, bars, ["vec_id"], "left").fillna(-math.inf, "bar")
+        reached = F.arrow_udf(within_reach, "array<int>")("vector", "bar")
+        return (
+            barred.withColumn("region", F.explode(reached))
+            .withColumn("block", _each_below(_per_region(self.blocks)))
+            .where("region != home OR block != home_block")
+        )
+
+    def best_of(self, visits: DataFrame) -> DataFrame:
+        """The best ``k`` of each visit. A block is sent once per share of its visitors, if any."""
+        k, segment_lengths = self.k, self.segment_lengths
+
+        def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            return search_block(asking, offered, k, segment_lengths, asking["bar"].to_numpy())[0]
+
+        counts = np.zeros(len(self.blocks))
+        for region, count in visits.groupBy("region").count().collect():
+            counts[region] = count / self.blocks[region]
+        shares = _per_region(np.ceil(counts * self.width / QUERY_BLOCK))
+        asking = visits.withColumn("share", _dealt(shares, seed=1))
+        offered = self.candidates.where(shares > 0).select(
+            "*", _dealt(_per_region(self.blocks)).alias("block"), _each_below(shares).alias("share")
+        )
+        tiles = asking.select("vec_id", "vector", "bar", *_TILE).groupBy(*_TILE)
+        tiles = tiles.cogroup(offered.groupBy(*_TILE))
+        return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
 
 
 def search_block(
-    queries: pa.Table, candidates: pa.Table, k: int, segment_lengths: Sequence[int]
+    queries: pa.Table,
+    candidates: pa.Table,
+    k: int,
+    segment_lengths: Sequence[int],
+    floors: np.ndarray | float = -math.inf,
 ) -> tuple[pa.Table, int]:
-    """The best ``k`` of one block for each query of another, and how many pairs were scored."""
+    """The best ``k`` of one block for each query of another, and how many pairs were scored.
+
+    Candidates that score less than a query's floor are not wanted.
+    """
     candidates = candidates.sort_by("vec_id")
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     multiple = math.lcm(*segment_lengths)
     asked, offered = _matrices([queries["vector"], candidates["vector"]], multiple)
-    levels = [(_statistics(asked, n), _statistics(offered, n)) for n in segment_lengths]
+    levels = [(statistics(asked, n), statistics(offered, n)) for n in segment_lengths]
     # Covers the rounding of the bounds, which are computed in floating point.
     margins = 1e-9 * np.linalg.norm(asked, axis=1) * np.linalg.norm(offered, axis=1).max(initial=0)
 
     found, scored = [np.zeros((3, 0), np.int64)], 0
     for own in _strips(len(asked), _QUERY_STRIP):
-        best, bars = found[0], np.full(len(asked), -np.inf)
+        best, bars = found[0], floors - margins
         for strip in _strips(len(offered), _CANDIDATE_STRIP):
             rows, alive = own, query_ids[own, None] != ids[strip]
             for of_queries, of_candidates in levels:
@@ -119,10 +191,23 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _dealt(vectors: DataFrame, blocks: int, partners: int) -> DataFrame:
-    """Add each vector's own block, and repeat the vector for every block of the other side."""
-    own = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
-    return vectors.select("*", own, F.explode(F.sequence(F.lit(0), F.lit(partners - 1))))
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = scores.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _per_region(numbers: np.ndarray, region: str = "region") -> Column:
+    return F.lit(numbers.astype(np.int32))[F.col(region)]
+
+
+def _dealt(count: Column, seed: int = 0) -> Column:
+    """A number below ``count`` for each vector, by hash."""
+    return F.pmod(F.xxhash64(F.lit(seed), "vec_id", "vector"), count).cast("int")
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def _strips(count: int, size: int) -> list[np.ndarray]:
@@ -131,19 +216,9 @@ def _strips(count: int, size: int) -> list[np.ndarray]:
 
 def _matrices(columns: Sequence[pa.ChunkedArray], multiple: int) -> list[np.ndarray]:
     """Columns of vectors as matrices of one width, padded with zeros to a multiple."""
-    lists = [column.combine_chunks() for column in columns]
-    lengths = [vectors.value_lengths().to_numpy() for vectors in lists]
+    lengths = [column.combine_chunks().value_lengths().to_numpy() for column in columns]
     width = math.ceil(max(own.max(initial=1) for own in lengths) / multiple) * multiple
-    matrices = [np.zeros((len(vectors), width), np.int64) for vectors in lists]
-    for padded, vectors, own in zip(matrices, lists, lengths):
-        padded[expand(0, own)] = vectors.flatten().to_numpy()
-    return matrices
-
-
-def _statistics(vectors: np.ndarray, length: int) -> np.ndarray:
-    """The means and deviations of the segments, scaled so that their inner product is the bound."""
-    segments = vectors.reshape(len(vectors), vectors.shape[1] // length, length)
-    return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
+    return [padded(column, width) for column in columns]
 
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from liftledger.llm import top_k as search
-from liftledger.llm.top_k import quantize, search_block, top_k
+from liftledger.llm.top_k import RegionSearch, quantize, search_block, top_k
 from tests.llm.corpora import frame
 
 VECTORS = "vec_id long, vector array<long>"
@@ -53,6 +53,32 @@ def test_the_bounds_spare_most_exact_scores():
     assert scored < 0.1 * 20 * 5000
 
 
+def test_most_blocks_of_clustered_vectors_are_never_visited(spark, monkeypatch):
+    monkeypatch.setattr(search, "CANDIDATE_BLOCK", 200 * 64)
+    draw = np.random.default_rng(2)
+    centres = draw.normal(0, 100, (30, 64))
+    vectors = (centres[draw.integers(0, 30, 6000)] + draw.normal(0, 15, (6000, 64))).astype(int)
+    candidates = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    queries = candidates.where("vec_id % 20 = 0")
+
+    steps = RegionSearch(queries, candidates, 10, (16, 4, 2))
+    assert 300 + steps.visits(steps.seeds()).count() < 0.2 * 300 * steps.blocks.sum()
+
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = scores.min()
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    expected = [(20 * row, rank + 1, n, scores[row, n]) for (row, rank), n in np.ndenumerate(best)]
+    assert sorted(top_k(queries, candidates).collect()) == expected
+
+
+def test_queries_may_be_longer_than_all_candidates(spark, monkeypatch):
+    monkeypatch.setattr(search, "CANDIDATE_BLOCK", 30)
+    rows = [(n, [n % 7 - 3, n % 5, -n]) for n in range(60)]
+    queries = [(100, [1, -2, 1, 50, 50]), (101, [0, 0, 0, 9]), (102, [0, 0, 2**62])]
+    result = top_k(frame(spark, queries, VECTORS), frame(spark, rows, VECTORS), k=4)
+    assert sorted(result.collect()) == sorted(brute_force(queries, rows, 4))
+
+
 def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
     rows = [[0.5, -0.0001], [1.0, math.nan], [-math.inf], [None], None, [3e38]]
     floats = frame(spark, enumerate(rows), "n int, x array<float>")
