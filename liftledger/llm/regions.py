@@ -78,12 +78,15 @@ class Regions:
         return padded(queries, self.centres.shape[1])
 
 
-def divide(vectors: DataFrame, wanted: int, longest: int, length: int) -> tuple[DataFrame, Regions]:
-    """Store one or more vectors with their ``region``, the one of the nearest centre."""
+def divide(
+    vectors: DataFrame, total: int, wanted: int, longest: int, length: int
+) -> tuple[DataFrame, Regions]:
+    """Store a ``total`` of one or more vectors with their ``region``, by the nearest centre."""
     width = math.ceil(longest / length) * length
     count = max(min(wanted, MAX_REGIONS, MAX_COMPONENTS // width), 1)
-    sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(count * SAMPLE_PER_REGION)
-    centres = _centres(padded(written_copy(sample).toArrow()["vector"], width), count)
+    lot, size = F.xxhash64("vec_id", "vector"), count * SAMPLE_PER_REGION
+    sample = vectors.where(F.pmod(lot, F.lit(total)) < size).orderBy(lot).limit(size)
+    centres = _centres(padded(sample.toArrow()["vector"], width), count)
     shared = share(vectors.sparkSession, centres)
 
     def nearest(batch: pa.Array) -> pa.Array:
@@ -95,6 +98,8 @@ def divide(vectors: DataFrame, wanted: int, longest: int, length: int) -> tuple[
 
 def _centres(sample: np.ndarray, count: int) -> np.ndarray:
     """A few rounds of k-means, from points that each lie farthest from those before them."""
+    if not len(sample):
+        return np.zeros((count, sample.shape[1]))
     points, chosen = sample.astype(float), [0]
     squares, distances = (points**2).sum(axis=1), np.inf
     while len(chosen) < count:

@@ -79,6 +79,11 @@ def test_queries_may_be_longer_than_all_candidates(spark, monkeypatch):
     assert sorted(result.collect()) == sorted(brute_force(queries, rows, 4))
 
 
+def test_candidates_that_are_all_one_row(spark):
+    result = top_k(frame(spark, [(1, [2])], VECTORS), frame(spark, [(5, [3])] * 900, VECTORS), k=2)
+    assert sorted(result.collect()) == [(1, 1, 5, 6), (1, 2, 5, 6)]
+
+
 def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
     rows = [[0.5, -0.0001], [1.0, math.nan], [-math.inf], [None], None, [3e38]]
     floats = frame(spark, enumerate(rows), "n int, x array<float>")
