@@ -19,7 +19,7 @@ from liftledger.llm.line_dedup import dedup_lines
 from liftledger.llm.near_dedup import near_duplicates
 from liftledger.llm.pieces import encode_pieces
 from liftledger.llm.queries import default_model_path, table, toxicity_model
-from liftledger.scaling import written_copy
+from liftledger.scaling import recorded_steps, written_copy
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +70,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is stored before the next reads it."""
+    """Apply all stages to ``documents``. Each one's result is stored before the next reads it.
+
+    A stage's steps, and the result that it read, are removed as soon as its own result is stored.
+    """
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written_copy(stage(spark, docs, sf_dir))
+    with recorded_steps() as steps:
+        for _, stage in STAGES:
+            docs = written_copy(stage(spark, docs, sf_dir))
+            steps.release(keep=1)
     return docs
 
 
