@@ -84,7 +84,7 @@ class RegionSearch:
         longest = F.greatest(F.max(F.size("vector")), F.lit(1))
         count, width = candidates.agg(F.count("*"), longest).first()
         wanted = _REGIONS_PER_BLOCK * count * width // CANDIDATE_BLOCK
-        self.candidates, regions = divide(candidates, wanted, width, min(segment_lengths))
+        self.candidates, regions = divide(candidates, count, wanted, width, min(segment_lengths))
         self.regions = shared = share(candidates.sparkSession, regions)
 
         def most_promising(vectors: pa.Array) -> pa.Array:
