@@ -3,6 +3,7 @@
 With one row per hash, this grouping and the join back would shuffle many times the corpus. Here a
 chunk of input sends one packed cell to each hash shard, and gets answers for shared hashes only.
 A chunk sends each hash once, so a hash in a third of all documents overloads no shard.
+With very many shards the cells go by way of relays, which ``cells`` describes.
 """
 
 from __future__ import annotations
@@ -18,16 +19,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from liftledger.llm.arrays import mix, run_starts
+from liftledger.llm.arrays import run_starts
+from liftledger.llm.cells import CELLS, Route, as_records, cell_table, unpack, with_homes
 
 # How many hashes one shard holds in memory.
 SHARD_ENTRIES = 1_000_000
 
-_CELLS = "shard long, chunk long, entries binary, home binary"
-_CELL_SCHEMA = pa.schema(
-    {"shard": pa.int64(), "chunk": pa.int64(), "entries": pa.binary(), "home": pa.binary()}
-)
-
 
 class Chunk(NamedTuple):
     """The occurrences in a bounded piece of input."""
@@ -60,11 +57,14 @@ class SharedHashes:
         """Search rows that have a ``row`` key and about ``expected`` occurrences in all."""
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards = max(math.ceil(expected / SHARD_ENTRIES), min(4 * tasks, expected // 2000), 1)
+        route = Route.to(shards)
         # Sorted rows give the same chunks again when a lost task is repeated.
         cells = rows.sortWithinPartitions("row").mapInArrow(
-            lambda batches: self._scatter(batches, shards), _CELLS
+            lambda batches: self._scatter(batches, route), CELLS
         )
-        answers = cells.groupBy("shard").applyInArrow(lambda shard: self._answer(shard), _CELLS)
+        by_shard = route.relayed(cells, self._entry_type).groupBy("shard")
+        answers = by_shard.applyInArrow(lambda shard: self._answer(shard, route), CELLS)
+        answers = route.relayed(answers, self._answer_type, homeward=True)
         return answers.groupBy("chunk").applyInArrow(lambda chunk: self._gather(chunk), self.schema)
 
     @property
@@ -76,40 +76,38 @@ class SharedHashes:
         check = [("check", self.check)] if self.check else []
         return np.dtype([("key", "u4"), *check, *self._answer_type.descr])
 
-    def _scatter(self, batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    def _scatter(self, batches: Iterable[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
         """Send each chunk's distinct hashes to their shards, and its own repeats around them."""
         for number, chunk in enumerate(self.scan(batches), TaskContext.get().partitionId() << 24):
-            entries = _records(self._entry_type, {**chunk.fields, "key": chunk.hashes})
+            entries = as_records(self._entry_type, {**chunk.fields, "key": chunk.hashes})
             order, shared, firsts = self._groups(chunk.hashes, entries)
             sent = np.ones(len(entries), bool)
             sent[shared] = shared == firsts
             order = order[sent[order]]
-            targets = ((chunk.hashes[order] >> 32) * shards >> 32).astype(np.int64)
-            cells = [(shard, number, cell, None) for shard, cell in _pack(targets, entries[order])]
+            targets = ((chunk.hashes[order] >> 32) * route.shards >> 32).astype(np.int64)
+            cells = route.outward(number, entries[order], targets)
 
-            repeats = entries["place"][shared], _records(self._answer_type, entries[firsts])
-            waypoint = int(mix(np.array([number]))[0]) % shards
+            repeats = entries["place"][shared], as_records(self._answer_type, entries[firsts])
+            waypoint = int(route.home_of(np.array([number]))[0])
             cells.append((waypoint, number, b"", pickle.dumps((chunk.notes, *repeats))))
-            yield from _cell_table(cells).to_batches()
+            yield from cell_table(cells).to_batches()
 
-    def _answer(self, shard: pa.Table) -> pa.Table:
+    def _answer(self, shard: pa.Table, route: Route) -> pa.Table:
         """Tell the sender of every shared hash where that hash occurs first."""
-        entries, sizes = _unpack(shard["entries"], self._entry_type)
-        senders = np.repeat(shard["chunk"].to_numpy(), sizes)
+        entries, senders = route.arrived(shard, self._entry_type)
         _, shared, firsts = self._groups(entries["key"].astype(np.uint64) << 32, entries)
         order = np.argsort(shared)
         if self.wanted:
             order = order[self.wanted(entries[firsts[order]])]
-        answers = _records(self._answer_type, entries[firsts[order]])
+        answers = as_records(self._answer_type, entries[firsts[order]])
         answers["place"] = entries["place"][shared[order]]
-        cells = [(0, chunk, cell, None) for chunk, cell in _pack(senders[shared[order]], answers)]
-        homes = shard.filter(shard["home"].is_valid()).cast(_CELL_SCHEMA)
-        return pa.concat_tables([_cell_table(cells), homes])
+        cells = route.homeward(shard["shard"][0].as_py(), answers, senders[shared[order]])
+        return with_homes(cells, shard)
 
     def _gather(self, chunk: pa.Table) -> pa.Table:
         """Pass a chunk's answers on to the repeats within it, and report on all of them."""
         notes, places, firsts = pickle.loads(chunk["home"].drop_null()[0].as_py())
-        answers, _ = _unpack(chunk["entries"], self._answer_type)
+        answers, _ = unpack(chunk, self._answer_type)
         answer_at = np.full(max(places.max(initial=0), answers["place"].max(initial=0)) + 1, -1)
         answer_at[answers["place"]] = np.arange(len(answers))
         passed_on = answer_at[firsts["place"]]
@@ -135,30 +133,3 @@ class SharedHashes:
         opens = run_starts(*(column[alike] for column in identity))
         shared = ~(opens & np.roll(opens, -1))
         return order, alike[shared], alike[opens][np.cumsum(opens) - 1][shared]
-
-
-def _records(dtype: np.dtype, fields: dict[str, np.ndarray] | np.ndarray) -> np.ndarray:
-    records = np.empty(len(fields["place"]), dtype)
-    for name in dtype.names:
-        records[name] = fields[name]
-    return records
-
-
-def _pack(targets: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """One cell for each run of records with one target. Like bytes lie together, to compress."""
-    raw = records.view(np.uint8).reshape(-1, records.itemsize)
-    cuts = [*np.flatnonzero(run_starts(targets)).tolist(), len(targets)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield int(targets[start]), raw[start:end].tobytes("F")
-
-
-def _unpack(cells: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, list[int]]:
-    """The records of all cells, and how many each holds."""
-    width = dtype.itemsize
-    raw = [np.frombuffer(cell, np.uint8).reshape(width, -1).T for cell in cells.to_pylist()]
-    return np.ascontiguousarray(np.concatenate(raw)).view(dtype).ravel(), [*map(len, raw)]
-
-
-def _cell_table(cells: list[tuple]) -> pa.Table:
-    rows = [dict(zip(_CELL_SCHEMA.names, cell)) for cell in cells]
-    return pa.Table.from_pylist(rows, _CELL_SCHEMA)
