@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.columns import ACQUISITIONS, AD, ARM, DATASETS, EXPERIMENT, IAP, INDEX, VARIANT
-from liftledger.functions.dates import day_bounds, parse_day
+from liftledger.functions.dates import day_bounds, in_range, parse_day
 from liftledger.operators.metrics import METRICS, select_metric
 from liftledger.operators.scorecards import TESTS, format_scorecard
 from liftledger.plans import cohort_jobs, csv_jobs, daily_loads, report_jobs
@@ -186,6 +186,13 @@ def csv_repair(spark: SparkSession, options: Options) -> None:
     report_jobs.repair_reports(directory.read(below(AD, IAP, REPORTS)), directory)
 
 
+def csv_members(spark: SparkSession, options: Options) -> None:
+    """Bring the members of a date range's reports in line with replaced acquisition files."""
+    directory = _directory(spark, options)
+    needed = in_range("file_date", options.start, options.end) | below(AD, IAP)
+    report_jobs.reconcile_members(directory.read(needed), directory)
+
+
 def csv_copy(spark: SparkSession, options: Options) -> None:
     """Copy a CSV folder's reports into an empty folder, without those that have been replaced."""
     source = _directory(spark, options)
@@ -281,6 +288,7 @@ COMMANDS = {
     csv_load: "--data --folder --alias start end --history-start --plain-files",
     csv_refresh: "--folder --alias start end --plain-files",
     csv_repair: "--folder --alias --plain-files",
+    csv_members: "--folder --alias start end --plain-files",
     csv_copy: "--folder --alias --experiment --out --plain-files",
     csv_replaced: "--folder --alias",
     csv_import: "--folder --alias --store",

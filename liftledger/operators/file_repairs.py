@@ -15,7 +15,7 @@ from liftledger.sources.csv_folder import CsvFolder, good
 from liftledger.sources.csv_layout import AD_CELL, cell_age
 
 
-def report_columns(folder: CsvFolder) -> DataFrame:
+def report_columns(folder: CsvFolder, add_totals: bool = True) -> DataFrame:
     """One row per usable report, with the ``header`` that a repair gives it and its ``slots``.
 
     A slot has a column's ``name``. For a day cell up to the day in the report's name it also has
@@ -37,13 +37,13 @@ def report_columns(folder: CsvFolder) -> DataFrame:
             (dataset.isNotNull() & checked).alias("checked"),
         )
 
-    with_totals = F.array_union("columns", F.lit(TOTALS))
+    names = F.array_union("columns", F.lit(TOTALS)) if add_totals else F.col("columns")
     return folder.usable_reports().select(
         "file_id",
         "path",
         "location",
-        join_fields(with_totals).alias("header"),
-        F.transform(with_totals, slot).alias("slots"),
+        join_fields(names).alias("header"),
+        F.transform(names, slot).alias("slots"),
     )
 
 
@@ -53,8 +53,10 @@ def unchecked_days(reports: DataFrame) -> DataFrame:
     return cells.select("dataset", "day").distinct()
 
 
-def recomputed_lines(folder: CsvFolder, reports: DataFrame) -> DataFrame:
-    """Every good report line as it would be repaired.
+def recomputed_lines(
+    folder: CsvFolder, reports: DataFrame, revenue: CsvFolder | None = None
+) -> DataFrame:
+    """Every good report line as the folder's daily files, or those of ``revenue``, would repair it.
 
     It has the number of ``changed_cells``, its final ``ad_cells`` and ``iap_cells`` by day, the
     totals as stored, the ``new_totals`` of those cells, and the new text as ``line``. Fields that
@@ -86,7 +88,7 @@ def recomputed_lines(folder: CsvFolder, reports: DataFrame) -> DataFrame:
     identity = ["line_id", "file_id", "path", USER, ARM]
     stored = good(folder.report_lines()).select(*identity, *TOTALS, "fields")
     return (
-        with_revenue_history(stored, folder)
+        with_revenue_history(stored, revenue or folder)
         .join(broadcast_if_small(reports.select("file_id", "slots"), stored=True), "file_id")
         .withColumn("cells", F.zip_with("fields", "slots", cell))
         .withColumns({f"{name}_cells": by_day(name) for name in REVENUE_DATASETS})

@@ -13,10 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.columns import ACQUIRED, ACQUISITIONS, EXPERIMENT, REVENUE_DATASETS
+from liftledger.columns import ACQUIRED, ACQUISITIONS, EXPERIMENT, MEMBER, REVENUE_DATASETS
 from liftledger.functions.csv_fields import join_fields
 from liftledger.functions.dates import Day, date_range, day_bounds, in_range
-from liftledger.operators import file_repairs
+from liftledger.operators import file_members, file_repairs
 from liftledger.operators.coverage import Events
 from liftledger.operators.file_updates import (
     extend_report_lines,
@@ -125,6 +125,31 @@ def repair_reports(folder: CsvFolder, target: CsvDirectory) -> FolderChange:
     return FolderChange(final, _publish(repaired, folder, target))
 
 
+def reconcile_members(folder: CsvFolder, target: CsvDirectory) -> FolderChange:
+    """Make the reports list each member just as often as the day's acquisition file does.
+
+    Members are added with their revenue, moved to another arm, or dropped. Only reports that gain
+    or lose a line are written, under the same name and header; one may be left without lines. A
+    cohort without a usable acquisition file stays as it is. The new lines are returned.
+    """
+    folder.warn_of_skipped(ACQUISITIONS, REPORTS)
+    judged = file_members.judged_cohorts(folder)
+    reports = checkpoint(file_repairs.report_columns(folder, add_totals=False))
+    stored = checkpoint(good(judged.report_lines()).select(*MEMBER, "file_id", "line_id", "fields"))
+    changes = checkpoint(file_members.member_changes(judged, stored))
+    old = checkpoint(file_members.marked_lines(stored, changes))
+    new = checkpoint(file_members.relisted_lines(folder, reports, changes))
+
+    lines = old.selectExpr(*_LINE, "NOT outdated AS stays", "outdated AS changed").unionByName(
+        new.selectExpr(*_LINE, "true AS stays", "true AS changed")
+    )
+    figures = F.count_if("stays").alias("count"), F.bool_or("changed").alias("stale")
+    stale = reports.join(lines.groupBy("file_id").agg(*figures).where("stale"), "file_id")
+    files = checkpoint(stale.withColumnRenamed("location", "replaces"))
+    _keep_bad_lines(judged, target)
+    return FolderChange(new, _publish(_Drafts(files, lines.where("stays")), folder, target))
+
+
 def copy_current_reports(folder: CsvFolder, target: CsvDirectory) -> list[str]:
     """Write the reports that count into an empty folder, for tools that read every file they find.
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftledger.columns import ACQUISITIONS, ARM, DATASETS, EXPERIMENT, INDEX
+from liftledger.columns import ACQUISITIONS, AD, ARM, DATASETS, EXPERIMENT, IAP, INDEX, USER
 from liftledger.operators import catalog, file_checks, file_tables
 from liftledger.operators.scorecards import scorecard
 from liftledger.plans import csv_jobs, report_jobs
@@ -116,6 +116,15 @@ def repair_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_jobs.repair_reports(inputs.csv_folder(), inputs.new_directory()).lines
 
 
+def reconcile_report_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add, move and drop report members to match the acquisition files; give all final lines."""
+    inputs = Inputs(spark, data_dir)
+    folder = report_jobs.reconcile_members(inputs.csv_folder(), inputs.new_directory()).folder
+    cells = [f"{file_tables.cell_sum_sql('days', name)} AS {name}_cells" for name in (AD, IAP)]
+    lines = good(folder.report_lines()).fillna(0.0, "total_revenue")
+    return lines.selectExpr("path", USER, ARM, *cells, "total_revenue")
+
+
 def refresh_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run on the folder, and the report lines that it holds afterwards."""
     inputs = Inputs(spark, data_dir)

@@ -213,6 +213,50 @@ REPAIR_REPORT_FILES = f"""{FOLDER},
     FROM (SELECT *, max(changes) OVER (PARTITION BY file_id) > 0 AS repaired
           FROM reports LEFT JOIN listed USING (line_id))"""
 
+RECONCILE_REPORT_MEMBERS = f"""{FOLDER},
+    homes AS (
+        SELECT experiment_number, file_date AS acquisition_date, path, last_day, names FROM files
+        WHERE usable AND dataset = 'reports'
+          AND file_date IN (SELECT file_date FROM files WHERE usable AND dataset = 'acquisitions')
+        QUALIFY row_number() OVER (
+            PARTITION BY experiment_number, file_date ORDER BY last_day DESC, path DESC) = 1),
+    stored AS (
+        SELECT {MEMBER}, line_id, path, ad_cells, iap_cells,
+               coalesce(field['total_revenue']::DOUBLE, 0) AS total_revenue FROM reports),
+    sides AS (
+        SELECT *, count(*) OVER member = 2 * count(path) OVER member AS agreed
+        FROM (FROM stored UNION ALL BY NAME
+              SELECT {MEMBER}, line_id FROM acquisition_lines WHERE experiment_group IS NOT NULL)
+        SEMI JOIN homes USING (experiment_number, acquisition_date)
+        WINDOW member AS (PARTITION BY {MEMBER})),
+    wanted AS (SELECT {MEMBER}, line_id FROM sides WHERE path IS NULL AND NOT agreed),
+    taken_over AS (
+        SELECT w.line_id, path, user_pseudo_id, w.experiment_group, ad_cells, iap_cells,
+               total_revenue
+        FROM wanted w JOIN stored s USING (experiment_number, acquisition_date, user_pseudo_id)
+        QUALIFY row_number() OVER (PARTITION BY w.line_id
+            ORDER BY s.experiment_group IS DISTINCT FROM w.experiment_group, s.line_id) = 1),
+    newcomers AS (
+        FROM wanted JOIN homes USING (experiment_number, acquisition_date)
+        ANTI JOIN taken_over USING (line_id)),
+    earned AS (
+        SELECT line_id, sum(ad) AS ad, sum(iap) AS iap
+        FROM newcomers JOIN (
+            SELECT dataset, event_date, user_pseudo_id, sum(ad) AS ad, sum(iap) AS iap
+            FROM revenue_lines GROUP BY ALL) USING (user_pseudo_id)
+        WHERE abs(ad + iap) > 0.000001 AND event_date - acquisition_date BETWEEN 0 AND last_day
+          AND list_contains(
+              names, if(dataset = 'ad', 'AdRev_D', 'IAPRev_D') || (event_date - acquisition_date))
+        GROUP BY 1)
+    SELECT path, user_pseudo_id, experiment_group, ad_cells, iap_cells, total_revenue FROM (
+        FROM stored ANTI JOIN homes USING (experiment_number, acquisition_date)
+        UNION ALL BY NAME FROM sides WHERE agreed AND path IS NOT NULL
+        UNION ALL BY NAME FROM taken_over
+        UNION ALL BY NAME
+        SELECT path, user_pseudo_id, experiment_group, coalesce(ad, 0) AS ad_cells,
+               coalesce(iap, 0) AS iap_cells, ad_cells + iap_cells AS total_revenue
+        FROM newcomers LEFT JOIN earned USING (line_id))"""
+
 SCORECARD_FROM_FILES = f"""{FOLDER},
     assigned AS (
         SELECT {VARIANT}, user_pseudo_id, coalesce(field['total_ad_revenue']::DOUBLE, 0) AS ad,

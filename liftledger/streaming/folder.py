@@ -2,7 +2,7 @@
 
 Open days stay in the streams' own tables, below the folder's notes. A day becomes a daily file once
 it has closed, so reports never count a day that is expected to grow. Should a backlog bring timely
-events for it after all, the file gets a revision and the reports' cells are repaired.
+events for it after all, the file gets a revision, and the reports' members and cells follow it.
 
 A journal says which files are the streams' own and what they were written from. Files are claimed
 there before they are written, so a run can be stopped anywhere and the next one completes it.
@@ -10,23 +10,20 @@ there before they are written, so a run can be stopped anywhere and the next one
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import date
 
 from liftledger.columns import ACQUISITIONS, REVENUE_DATASETS
-from liftledger.functions.dates import Day, date_range, parse_day
+from liftledger.functions.dates import Day, date_range, on_days, parse_day
 from liftledger.operators.coverage import Events
 from liftledger.plans.csv_jobs import daily_path, write_days
-from liftledger.plans.report_jobs import refresh_folder, repair_reports
+from liftledger.plans.report_jobs import reconcile_members, refresh_folder, repair_reports
 from liftledger.sources.csv_disk import KINDS, CsvDirectory, below
 from liftledger.sources.csv_layout import REPORTS
 from liftledger.sources.files import Journal
 from liftledger.streaming.daily import DAILY_STREAMS, LATENESS_DAYS, last_closed_day, latest_arrival
 from liftledger.streaming.jobs import StreamJob
 
-log = logging.getLogger(__name__)
-
 STREAMS = "_notes/streams"
 # The edition of a day without events. Other days go by the last batch that wrote to them.
 _EMPTY = -1
@@ -40,8 +37,8 @@ def feed_folder(
     The sample-ratio report and the reports of the cohorts from ``start`` on follow. Returns the
     paths of the daily files written; if there are none, no CSV file is opened either.
 
-    A daily file from any other source is left as it is. A cohort that has a report keeps its
-    members even if its acquisition file is revised; a warning names that file.
+    A daily file from any other source is left as it is. When an acquisition file is revised, the
+    reports of that day's cohorts gain, move and lose members to match it.
     """
     root, first = f"{target.root}/{STREAMS}", parse_day(start)
     jobs = {
@@ -64,13 +61,14 @@ class _Feed:
     """The steps from the streams' tables to the folder, and the note of how far they got.
 
     The note has each dataset's last ``closed`` day, the ``editions`` of the streams' own files
-    (null while one is being written), and whether reports are due a ``repair`` or a ``refresh``.
+    (null while one is being written), the days whose reports are due new ``members``, and whether
+    reports are due a ``repair`` or a ``refresh``.
     """
 
     def __init__(self, target: CsvDirectory, journal: Journal, start: date) -> None:
         self.target, self.journal, self.start = target, journal, start
-        blank = {"closed": {}, "editions": {}, "repair": False, "refresh": False}
-        self.note = journal.read() or blank
+        blank = {"closed": {}, "editions": {}, "members": [], "repair": False, "refresh": False}
+        self.note = blank | journal.read()
 
     def write_closed_days(self, jobs: Mapping[str, StreamJob], lateness_days: int) -> list[str]:
         """Write the closed days that have no file, and own ones that have changed since."""
@@ -88,12 +86,15 @@ class _Feed:
         if not due:
             return []
 
-        revised = sorted(editions.keys() & own.keys())
-        members = [path for path in revised if path.startswith(f"{ACQUISITIONS}/")]
-        if members:
-            log.warning("Revising %s; existing reports keep their members", ", ".join(members))
-        repair = self.note["repair"] or revised != members
-        self._record(editions=own | dict.fromkeys(editions), repair=repair, refresh=True)
+        def revised(dataset: str) -> list[str]:
+            return [str(day) for day in due.get(dataset, []) if daily_path(dataset, day) in own]
+
+        self._record(
+            editions=own | dict.fromkeys(editions),
+            members=sorted({*self.note["members"], *revised(ACQUISITIONS)}),
+            repair=self.note["repair"] or any(map(revised, REVENUE_DATASETS)),
+            refresh=True,
+        )
         rows = {dataset: jobs[dataset].read(days) for dataset, days in due.items()}
         written = write_days(rows, due, self.target, revise=True)
         self._record(editions=own | editions)
@@ -102,6 +103,10 @@ class _Feed:
     def update_reports(self) -> None:
         """Repair, create and extend reports, as far as the files written so far call for it."""
         target = self.target
+        if days := [*map(date.fromisoformat, self.note["members"])]:
+            needed = on_days("file_date", days) | below(*REVENUE_DATASETS)
+            reconcile_members(target.read(needed), target)
+            self._record(members=[])
         if self.note["repair"]:
             repair_reports(target.read(below(*REVENUE_DATASETS, REPORTS)), target)
             self._record(repair=False)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from liftledger.columns import VARIANT
 from liftledger.operators.file_tables import union_reports
 from liftledger.session import session_setting
 from liftledger.sources.csv_disk import CsvDirectory, read_cohort_reports, read_daily_csv
@@ -84,3 +85,24 @@ def test_a_backlog_reaches_the_reports_also_after_a_stop(feed, target, monkeypat
 
     monkeypatch.setattr(CsvDirectory, "read", stop)
     assert feed_folder(target, all_events(feed), day(1)) == []
+
+
+def test_a_backlog_of_installs_changes_the_members_also_after_a_stop(feed, target, monkeypatch):
+    def run():
+        feed_folder(target, all_events(feed), day(1))
+        lines = union_reports(read_cohort_reports(target))
+        return lines.select("user_pseudo_id", *VARIANT, "total_ad_revenue")
+
+    feed.deliver(
+        user_events=[install(1, "ann", 7, 0), install(1, "bob", 7, 1), visit(6, "ann")],
+        ad_events=[ad(1, "ann", 1.0), ad(1, "bob", 2.0), ad(1, "cy", 4.0), ad(6, "ann", 6.0)],
+        currency_events=[purchase(6, "bob", 6.0)],
+    )
+    assert_rows(run(), [("ann", 7, 0, 1.0), ("bob", 7, 1, 2.0)])
+
+    late = [("ann", 7, 1, 1.0), ("bob", 8, 1, 2.0), ("cy", 7, 0, 4.0), ("di", 8, 0, 0.0)]
+    feed.deliver(user_events=[install(1, *member) for *member, _ in late])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(folder, "reconcile_members", stop)
+        run()
+    assert_rows(run(), late)
