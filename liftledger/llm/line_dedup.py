@@ -52,7 +52,10 @@ _LINES = "row binary, doc_id long, key binary, positions array<int>"
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """Index the documents in a new ``LineIndex``, and return its ``dedup`` of them."""
+    """Index the documents in a new ``LineIndex``, and return its ``dedup`` of them.
+
+    A very long text is held whole by its task, together with its lines.
+    """
     spark = docs.sparkSession
     index = LineIndex(spark, new_run_folder(spark, "line-index"), min_chars, min_docs)
     index.insert(docs)

@@ -61,7 +61,8 @@ def near_duplicates(
     the default ``index``, two in a million pairs exactly at 0.75 fall outside the radius.
 
     A null text or one without words is linked with nothing. So is a row without an id, which is
-    kept and has a null component. Rows that share an id share their component.
+    kept and has a null component. Rows that share an id share their component. A very long text is
+    held whole by its task, together with the hashes of its shingles.
     """
     if index.miss_rate(threshold) > _MAX_MISS_RATE:
         raise ValueError(f"{index} would miss pairs at {threshold}; allow more errors per chunk")

@@ -26,7 +26,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     An empty text has no ids, and a null text has null ids and 0 tokens.
 
     ``model_path`` names a unigram or BPE model, on any file system that Spark reads. Nothing is
-    shuffled.
+    shuffled. A very long text is held whole by its task, together with its ids.
     """
     shared = _shared_model(docs.sparkSession, model_path)
 

@@ -44,6 +44,7 @@ def dedup_substrings(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A null text has no words and stays null. A row without an id is left as it is and is no one's
     source. Two rows with one id do not remove runs from each other that start at the same word.
+    A very long text is held whole by its task, together with a hash for each of its words.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
