@@ -26,7 +26,7 @@ from liftledger.llm.arrays import blocks, run_starts
 from liftledger.llm.frames import doc_id, text
 from liftledger.llm.list_traversal import Postings, Ranking
 from liftledger.llm.words import BY_PUNCTUATION_LOWER, Words
-from liftledger.scaling import broadcast_if_small, written_copy
+from liftledger.scaling import broadcast_if_small, salted_lookup, written_copy
 
 # The text behind one segment, and the distinct terms of the queries that are searched together.
 SEGMENT_BYTES = 12 << 20
@@ -86,6 +86,46 @@ class LexicalIndex:
         rows = docs.select(doc_id().alias("doc_id"), text().alias("text")).dropna()
         return cls(written_copy(rows.mapInArrow(partial(_invert, size=SEGMENT_BYTES), _POSTINGS)))
 
+    def new_segments(self, docs: DataFrame) -> DataFrame:
+        """The postings of more documents, numbered so that they can be appended to this index."""
+        (first,) = self.postings.agg(F.coalesce(F.max("segment") + 1, F.lit(0))).first()
+        return self.build(docs).postings.withColumn("segment", F.col("segment") + first)
+
+    def with_documents(self, docs: DataFrame) -> LexicalIndex:
+        """The index with more documents. It ranks as one built from all of them at once."""
+        return LexicalIndex(self.postings.unionByName(self.new_segments(docs)))
+
+    def without_documents(self, docs: DataFrame) -> LexicalIndex:
+        """The index as if no document with one of these ``doc_id`` had ever been in it.
+
+        No text is needed, and only segments that hold such a document change. Null, repeated and
+        unknown ids do no harm. To replace documents, follow this by ``with_documents``.
+        """
+        is_directory = F.col("term") == _DIRECTORY
+        listed = self.postings.where(is_directory).select(
+            "segment", F.posexplode("doc_ids").alias("place", "doc_id")
+        )
+        leaving = docs.select(doc_id().alias("doc_id"), F.lit(False).alias("stays")).distinct()
+        masks = (
+            salted_lookup(listed, leaving, ["doc_id"], "left")
+            .fillna(True, "stays")
+            .groupBy("segment")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "stays")))["stays"].alias("stays"))
+            .where(F.array_contains("stays", False))
+        )
+        stays, places = F.col("stays"), F.col("places")
+        # A document that leaves keeps its place in the directory, as one without terms.
+        lengths = F.zip_with("counts", stays, lambda length, kept: length * kept.cast("int"))
+        counts = F.filter("counts", lambda _, at: stays[places[at]])
+        postings = self.postings.join(broadcast_if_small(masks), "segment", "left")
+        for name, thinned in (
+            ("counts", F.when(is_directory, lengths).otherwise(counts)),
+            ("places", F.filter(places, lambda place: stays[place])),
+            ("n_docs", F.size(F.array_remove("counts", 0))),
+        ):
+            postings = postings.withColumn(name, F.nvl2(stays, thinned, F.col(name)))
+        return LexicalIndex(postings.where(F.col("n_docs") > 0).drop("stays"))
+
     def search(self, queries: DataFrame, k: int = 20, scoring: Bm25 = Bm25()) -> DataFrame:
         """Each query's ``k`` best documents with a score above 0; ties go to the smaller id.
 

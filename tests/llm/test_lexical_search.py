@@ -96,6 +96,19 @@ def test_a_saved_index_serves_other_queries_and_parameters(spark, tmp_path):
     assert_rows(found, by_hand(rows, queries, 100, k1=20, b=100))
 
 
+def test_an_updated_index_ranks_as_one_built_anew(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "SEGMENT_BYTES", 500)
+    draw = random.Random(2)
+    old = [(n % 70, skewed(draw, n % 30)) for n in range(80)]
+    new = [(n, skewed(draw, 20)) for n in range(60, 90)]
+    queries = [(f"q{n}", skewed(draw, 8)) for n in range(5)]
+    leaving = [*range(5, 45), *range(60, 70), 61, 999, None]
+    index = LexicalIndex.build(documents(spark, [])).with_documents(documents(spark, old))
+    index = index.without_documents(frame(spark, zip(leaving), "doc_id long"))
+    found = index.with_documents(documents(spark, new)).search(frame(spark, queries, QUERIES), 100)
+    assert_rows(found, by_hand([row for row in old if row[0] not in leaving] + new, queries, 100))
+
+
 def test_empty_tables_give_no_rows_and_bad_parameters_an_error(spark):
     index = LexicalIndex.build(documents(spark, [(1, "one")]))
     assert index.search(frame(spark, [], QUERIES)).isEmpty()
