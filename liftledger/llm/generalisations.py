@@ -3,19 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From a lower-cased term to an array of strings.
-Hierarchy = Callable[[Column], Column]
 
+@dataclass(frozen=True)
+class Hierarchy:
+    """A ``ladder`` from a lower-cased term to an array of strings.
 
-def by_prefix(term: Column) -> Column:
-    """A term's first three characters and a star, and then only its first."""
+    If only a ``stem`` of the term decides its ladder, terms that share the stem climb it just once.
+    """
+
+    ladder: Callable[[Column], Column]
+    stem: Callable[[Column], Column] | None = None
+    # Whether a stand-in may also be a term, as a region's name is.
+    overlaps_terms: bool = True
+
+    def closure(self, terms: Column) -> Column:
+        """An array of distinct terms together with all their stand-ins, each name once."""
+        stems = F.array_distinct(F.transform(terms, self.stem)) if self.stem else terms
+        above = F.flatten(F.transform(stems, self.ladder))
+        if self.overlaps_terms:
+            return F.array_union(terms, above)
+        return F.concat(terms, F.array_distinct(above))
+
+
+def _prefixes(term: Column) -> Column:
     return F.array(*(F.concat(F.substring(term, 1, size), F.lit("*")) for size in (3, 1)))
 
 
+# A term's first three characters and a star, and then only its first.
+by_prefix = Hierarchy(_prefixes, lambda term: F.substring(term, 1, 3), overlaps_terms=False)
+
+
 def by_taxonomy(broader: Mapping[str, str], otherwise: Hierarchy = by_prefix) -> Hierarchy:
     """Climb a taxonomy that names each term's ``broader`` one, such as a town's region.
 
@@ -35,4 +57,8 @@ def by_taxonomy(broader: Mapping[str, str], otherwise: Hierarchy = by_prefix) ->
     if not parents:
         return otherwise
     ladders = F.map_from_arrays(F.lit(list(parents)), F.array(*map(ancestors, parents)))
-    return lambda term: F.coalesce(F.try_element_at(ladders, term), otherwise(term))
+
+    def ladder(term: Column) -> Column:
+        return F.coalesce(F.try_element_at(ladders, term), otherwise.ladder(term))
+
+    return Hierarchy(ladder)

@@ -26,7 +26,8 @@ from liftledger.scaling import salted_lookup, written_copy
 
 REMOVED = "[REDACTED]"
 
-_LETTERS = r"\p{L}\p{M}\p{N}"
+# Naming a-z first spares most characters the look-up of their category.
+_LETTERS = r"a-z\p{L}\p{M}\p{N}"
 _TERM = Identifier("term", f"[{_LETTERS}]+")
 _SPANS = "array<struct<start: int, rank: int, kind: string, end: int, replacement: string>>"
 
@@ -65,8 +66,8 @@ def sanitise(
         profiles.select(
             "row",
             "mentions",
-            F.sort_array("vocabulary").alias("vocabulary"),
-            uncovered.alias("uncovered"),
+            F.sort_array(_hashes(F.col("vocabulary"))).alias("vocabulary"),
+            _hashes(uncovered).alias("uncovered"),
         )
     )
 
@@ -141,14 +142,13 @@ def _blanked() -> Column:
 
 
 def _vocabulary(body: Column, generalise: Hierarchy) -> Column:
-    """The distinct hashes of a text's terms and of all their generalisations."""
+    """A text's distinct terms and all their generalisations."""
+    terms = F.array_remove(F.array_distinct(F.split(F.lower(body), f"[^{_LETTERS}]++")), "")
+    return let(terms, generalise.closure)
 
-    def hashes(own: Column) -> Column:
-        names = F.concat(own, F.flatten(F.transform(own, lambda term: generalise(term))))
-        return F.array_distinct(F.transform(names, lambda name: F.xxhash64(name)))
 
-    terms = F.array_remove(F.array_distinct(F.split(F.lower(body), f"[^{_LETTERS}]+")), "")
-    return let(terms, hashes)
+def _hashes(names: Column) -> Column:
+    return F.transform(names, lambda name: F.xxhash64(name))
 
 
 def _supported_entities(profiles: DataFrame, min_support: int) -> DataFrame:
@@ -169,7 +169,8 @@ def _supported_entities(profiles: DataFrame, min_support: int) -> DataFrame:
 def _term_frequencies(corpus: DataFrame, profiles: DataFrame, generalise: Hierarchy) -> DataFrame:
     """Each ``term`` with the number of documents that hold it."""
     return (
-        corpus.select(F.explode(_vocabulary(F.col("text"), generalise)).alias("term"))
+        corpus.select(F.explode(_vocabulary(F.col("text"), generalise)).alias("name"))
+        .select(F.xxhash64("name").alias("term"))
         .union(profiles.select(F.explode("uncovered")))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
@@ -189,7 +190,7 @@ def _terms_beside(entities: DataFrame, profiles: DataFrame, frequencies: DataFra
 
 def _term_spans(marked: DataFrame, risky: DataFrame, rank: int, generalise: Hierarchy) -> DataFrame:
     """Per document, the spans of its ``risky`` terms, each with its first stand-in that is safe."""
-    stand_ins = F.array_append(generalise(F.lower("value")), REMOVED)
+    stand_ins = F.array_append(generalise.ladder(F.lower("value")), REMOVED)
     safe = (
         marked.join(risky, "row", "left_semi")
         .select("row", _blanked().alias("rest"))
