@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ class Identifier:
     valid: Callable[[Column], Column] = F.isnotnull
     # Every match contains this, so texts without it need no search.
     needs: str = ""
+    # Every valid match contains a match of this pattern, which several kinds may share.
+    trace: str = ""
 
     def occurs(self, text: Column) -> Column:
         """Whether a text has a valid match."""
@@ -52,6 +56,16 @@ class Identifier:
         return F.regexp_extract_all(text, F.lit(self.pattern), 0)
 
 
+def any_occurs(identifiers: Sequence[Identifier], text: Column) -> Column:
+    """Whether a text has a valid match of any kind. One search rules out all with one ``trace``."""
+
+    def any_with(trace: str) -> Column:
+        found = reduce(or_, (kind.occurs(text) for kind in identifiers if kind.trace == trace))
+        return text.rlike(trace) & found if trace else found
+
+    return reduce(or_, map(any_with, dict.fromkeys(kind.trace for kind in identifiers)))
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -75,6 +89,9 @@ def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(10, 15)
 
 
+# A digit and six more characters of a number, as in the shortest IP address.
+_NUMBER = r"[0-9][\x20().0-9-]{6}"
+
 # Possessive repeats keep long matches off Java's stack. The look-behinds let a match begin only
 # where a run of its first characters does, or else a long word would take quadratic time.
 IDENTIFIERS = (
@@ -83,7 +100,7 @@ IDENTIFIERS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         needs="@",
     ),
-    Identifier("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address, needs="."),
-    Identifier("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    Identifier("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, needs="+"),
+    Identifier("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address, ".", _NUMBER),
+    Identifier("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card, trace=_NUMBER),
+    Identifier("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, needs="+", trace=_NUMBER),
 )

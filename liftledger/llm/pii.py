@@ -11,8 +11,6 @@ The model is that of Sánchez and Batet, "C-sanitized" (2016), with the corpus a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from liftledger.llm.disclosure import revealing_terms
 from liftledger.llm.expressions import between, characters, let, totals_before
 from liftledger.llm.frames import row_key, text, with_fields, with_lookup
 from liftledger.llm.generalisations import Hierarchy, by_prefix
-from liftledger.llm.identifiers import IDENTIFIERS, Identifier
+from liftledger.llm.identifiers import IDENTIFIERS, Identifier, any_occurs
 from liftledger.scaling import salted_lookup, written_copy
 
 REMOVED = "[REDACTED]"
@@ -56,7 +54,7 @@ def sanitise(
     Steps in the shared folder hold positions and 64-bit hashes, but no text, term or identifier.
     """
     body = F.coalesce(text(), F.lit(""))
-    exposed = reduce(or_, (identifier.occurs(body) for identifier in identifiers))
+    exposed = any_occurs(identifiers, body)
     marked = docs.where(exposed).select(row_key().alias("row"), body.alias("text"))
     marked = marked.withColumn("mentions", _mentions(F.col("text"), identifiers))
     profiles = marked.withColumn("vocabulary", _vocabulary(_blanked(), generalise))

@@ -69,6 +69,14 @@ def test_identifiers_are_the_valid_leftmost_matches(spark):
         assert (row.sanitised_text or "").count("@") == shown
 
 
+def test_the_shortest_and_most_broken_up_numbers_are_found_on_their_own(spark):
+    # All numbers are made up for the test.
+    texts = {"ip": "0.0.0.0", "card": "-".join("0" * 14), "phone": "+0" + " (.-) 0" * 9}
+    result = sanitise(documents(spark, enumerate([*texts.values(), "0.0.0.", "0" * 13])))
+    found = {span.kind: row.text for row in result.collect() for span in row.spans}
+    assert found == texts
+
+
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     rows = [(n, "Ask the cardinal at " + " ".join(prose(n, 10))) for n in range(10, 60)]
     rows += [
