@@ -2,6 +2,7 @@
 
 import pytest
 
+from liftledger import cli
 from liftledger.operators.file_checks import report_members_check
 from liftledger.operators.file_tables import union_reports
 from liftledger.plans.report_jobs import reconcile_members
@@ -73,3 +74,9 @@ def test_a_stopped_run_shows_the_old_reports_and_a_rerun_changes_nothing(directo
     reconcile_members(directory.read(), directory)
     assert reconcile_members(directory.read(), directory).lines.isEmpty()
     assert_reconciled(directory, tmp_path)
+
+
+def test_the_command_reads_revenue_beyond_its_range(spark, directory, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["csv-members", "--folder", directory.root, str(day(1)), "--plain-files"])
+    assert_reconciled(directory, tmp_path)
