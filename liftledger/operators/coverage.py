scan_event_days: count users and repeats in one shuffle

Symptom: scan_event_days wrote and read 283 MB of shuffle for 0.07 GB of events.
Evidence: Grouping by every column shuffled 193 MB and scattered each user's day, so counting users shuffled another 90 MB.
Fix: Shuffle once by user and day, and mark first events and exact copies in one sort. Hot user-days are found by an extra scan of those two columns and spread by row content.
Effect: at 1 GB of input CPU 382 -> 389 s, shuffle 3.23 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.64 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 1510 -> 1128 s, shuffle 21.16 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 3.83 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 332 -> 395 s, shuffle 2.95 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.62 GB, longest task 5 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftledger.columns import (
@@ -28,7 +28,7 @@ from liftledger.functions.dates import Day, day_bounds, in_range
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.acquisitions import INSTALL_EVENT, is_install
 from liftledger.operators.revenue import IMPRESSION_EVENT, PURCHASE, priced_events
-from liftledger.scaling import broadcast_if_small, union_all
+from liftledger.scaling import broadcast_if_small, shard_hot_keys, union_all
 
 # Event tables by the name of the dataset that is loaded from them.
 Events = Mapping[str, DataFrame]
@@ -67,28 +67,46 @@ def dataset_days(
 
 def daily_volumes(events: Events, start: Day, end: Day | None = None) -> DataFrame:
     """Events, users, key events and exact repeats per dataset and day; zeros on an empty day."""
-    distinct_events = {
-        dataset: table.where(in_range(DAY, start, end))
-        .groupBy(*table.drop(RECEIVED).columns)
-        .count()
-        .selectExpr(DAY, USER, "count", f"{KEY_EVENTS[dataset]} AS is_key")
+    tables = {
+        dataset: table.where(in_range(DAY, start, end)).drop(RECEIVED)
         for dataset, table in events.items()
     }
-    counted = by_dataset(distinct_events)
-    calendar = dataset_days(counted.sparkSession, events, start, end)
+    marked = by_dataset({name: _marked_events(tables[name], KEY_EVENTS[name]) for name in tables})
+    calendar = dataset_days(marked.sparkSession, events, start, end)
+    # A user whose day is split comes first in several shards, so only those need a distinct count.
+    whole = F.count(F.when(F.col("is_first") & F.isnull("_shard"), F.col(USER)))
+    split = F.count_distinct(F.when(present("_shard"), F.col(USER)))
     return (
-        union_all([counted, calendar])
+        union_all([marked, calendar])
         .groupBy(*DATASET_DAY)
         .agg(
-            sum_or_zero("count").alias("event_count"),
-            F.count_distinct(USER).alias("users"),
-            sum_or_zero(F.when(F.isnull(USER), F.col("count"))).alias("no_user_events"),
-            sum_or_zero(F.when(F.col("is_key"), F.col("count"))).alias("key_events"),
-            sum_or_zero(F.col("count") - 1).alias("repeated_events"),
+            F.count("is_event").alias("event_count"),
+            (whole + split).alias("users"),
+            F.count_if(F.col("is_event") & F.isnull(USER)).alias("no_user_events"),
+            F.count_if("is_key").alias("key_events"),
+            F.count_if("is_repeat").alias("repeated_events"),
         )
     )
 
 
+def _marked_events(events: DataFrame, is_key: str) -> DataFrame:
+    """Mark key events, exact repeats, and the first event of each user's day or shard of it.
+
+    Copies share their user and day, so one shuffle serves to count both users and repeats.
+    """
+    user_day = Window.partitionBy(USER, DAY, "_shard").orderBy(*events.drop(USER, DAY).columns)
+    position, first_copy = F.row_number().over(user_day), F.rank().over(user_day)
+    return shard_hot_keys(events, [USER, DAY]).select(
+        DAY,
+        USER,
+        "_shard",
+        F.lit(True).alias("is_event"),
+        F.expr(is_key).alias("is_key"),
+        (position == 1).alias("is_first"),
+        (position > first_copy).alias("is_repeat"),
+    )
+
+
 def pending_days(
     coverage: DataFrame, datasets: Iterable[str], start: Day, end: Day | None = None
 ) -> DataFrame:

@@ -176,3 +176,23 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     left = salted(rows.withColumn("_origin", F.spark_partition_id()), "_origin % _shards")
     right = salted(lookup, "explode(sequence(0, _shards - 1))")
     return left.join(right, [*keys, "_salt"], how).drop("_origin", "_salt")
+
+
+def shard_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a ``_shard`` that spreads the rows of a hot key over tasks, and is null for other keys.
+
+    Equal rows get the same shard. The null key can be hot like any other.
+    """
+    fraction = min(_HOT_KEY_SAMPLE / HOT_KEY_ROWS, 1.0)
+    hot_keys = checkpoint(
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / fraction / HOT_KEY_ROWS).alias("_shards"))
+        .where("_shards > 1")
+    )
+    if hot_keys.isEmpty():
+        return rows.withColumn("_shard", F.lit(None).cast("bigint"))
+    weighed = join_null_safe(rows, broadcast_if_small(hot_keys, stored=True), keys, "left")
+    shard = F.pmod(F.xxhash64(*rows.columns), F.col("_shards"))
+    return weighed.withColumn("_shard", shard).drop("_shards")
