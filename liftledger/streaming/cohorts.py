stream_cohort_totals: stop regrouping rows that are already grouped

Symptom: stream_cohort_totals wrote and read 120 MB of shuffle for 0.07 GB of events.
Evidence: A batch's grouped rows were shuffled again to add purchases (19 MB), twice to find changed assignments (21 MB) and once to merge movers with earners (8 MB).
Fix: Keep a day's spend as its own partial row, compare assignments in one aggregation and only on days already stored, and keep movers through an outer join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 308 s, shuffle 1.24 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 147 -> 149 MB; at 6 GB of input CPU 828 -> 670 s, shuffle 7.34 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 364 -> 293 s, shuffle 1.14 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 145 -> 146 MB.

@@ -27,7 +27,7 @@ from liftledger.columns import (
     USER,
     VARIANT,
 )
-from liftledger.functions.dates import date_range
+from liftledger.functions.dates import date_range, on_days
 from liftledger.functions.scalars import present, sum_or_zero
 from liftledger.operators.acquisitions import bears_on_assignment, installs_among, is_install
 from liftledger.operators.bloom import probably_among
@@ -175,9 +175,10 @@ def stream_cohort_totals(
             return
         rows = checkpoint(signals.groupBy(*PURCHASE).agg(*_assignment_so_far(), ad_sum))
         purchases, filters = seen.admit(rows.where(present("price_usd")).select(*PURCHASE))
-        both = union_all([rows.where("price_usd IS NULL"), purchases])
-        news = checkpoint(fold(both.withColumnRenamed("price_usd", "iap_revenue")))
-        moves = checkpoint(_balances(_acquisition_moves(facts, news)))
+        spend = purchases.groupBy(DAY, USER).agg(F.sum("price_usd").alias("iap_revenue"))
+        # Facts are only read as partial rows, so a day's spend can stay apart from the rest of it.
+        news = union_all([rows.where("price_usd IS NULL"), checkpoint(spend)]).select(*FACTS)
+        moves = checkpoint(_acquisition_moves(facts, news))
         counts = enrollment.read()
         changes = _member_changes(totals, facts, news, moves, _spans(counts, moves), batch)
         store.merge(
@@ -217,17 +218,33 @@ def _balances(entries: DataFrame, count: str = "acquisitions") -> DataFrame:
 
 
 def _acquisition_moves(days: MergeTable, news: DataFrame) -> DataFrame:
-    """The ``acquisitions`` of the days with news: -1 each as they were, and 1 as they are."""
+    """The ``acquisitions`` that the news change: -1 each as they were, and 1 as they are.
+
+    The news hold at most one assignment per user and day. So on a day of which nothing is stored
+    they are the whole day, and need no shuffle.
+    """
     columns = [DAY, USER, *ASSIGNMENT]
     news = news.select(columns).where(" OR ".join(f"{name} IS NOT NULL" for name in ASSIGNMENT))
-    stored = days.partials(distinct_values(news, DAY) if days.batches() else []).select(columns)
-    versions = [
-        probably_among(stored, news, [DAY, USER]).select("*", F.explode(F.lit([-1, 1]))),
-        news.select("*", F.lit(1)),
-    ]
-    signed = union_all(version.toDF(*columns, "acquisitions") for version in versions)
-    whole_days = signed.groupBy("acquisitions", DAY, USER).agg(*_assignment_so_far())
-    return installs_among(whole_days).where(present(EXPERIMENT))
+    stored_days = days.batches().keys()
+    reopened = sorted(stored_days & distinct_values(news, DAY)) if stored_days else []
+    one = F.lit(1).cast("bigint")
+    moves = news.where(~on_days(DAY, reopened)).withColumn("acquisitions", one)
+    if reopened:
+        late = news.where(on_days(DAY, reopened))
+        stored = probably_among(days.partials(reopened).select(columns), late, [DAY, USER])
+        as_stored = [F.expr(f"max({name}) FILTER (WHERE stored) AS {name}") for name in ASSIGNMENT]
+        changed = (
+            union_all([stored.withColumn("stored", F.lit(True)), late])
+            .groupBy(DAY, USER)
+            .agg(F.struct(as_stored).alias("was"), F.struct(_assignment_so_far()).alias("now"))
+            .where(F.col("was") != F.col("now"))
+        )
+        signed = F.array(
+            F.col("was").withField("acquisitions", -one),
+            F.col("now").withField("acquisitions", one),
+        )
+        moves = moves.unionByName(changed.select(DAY, USER, F.inline(signed)))
+    return installs_among(moves).where(present(EXPERIMENT))
 
 
 def _latest_totals(rows: DataFrame) -> DataFrame:
@@ -301,19 +318,33 @@ def _member_changes(
     history = probably_among(revenue(facts.partials(for_joiners)), joiners, [USER])
     stored = totals.fold(probably_among(totals.partials(), gains, [USER])).where("NOT departed")
     ends = local_frame(totals.store.spark, spans, _SPANS, broadcast=True)
-    members = stored.select(joiners.columns).union(joiners).join(ends, EXPERIMENT)
+    # An experiment that everyone has left has no end, but its departures must still be recorded.
+    members = (
+        stored.select(movers.columns)
+        .union(movers)
+        .join(ends, EXPERIMENT, "left")
+        .withColumn("last_day", F.datediff(F.greatest("old_end", "new_end"), ACQUIRED))
+    )
 
     shortened = F.expr("new_end < old_end")
     matters = F.expr(f"fresh OR {DAY} > least(old_end, new_end)") | (F.col("since") == this_batch)
     counts = F.expr(f"{DAY} <= new_end") & (matters | shortened)
-    earned = (
-        member_days(members, gains.unionByName(history))
-        .where(f"{DAY} <= greatest(old_end, new_end)")
-        .groupBy(*MEMBER, F.when(shortened, this_batch).otherwise(F.col("since")).alias("since"))
+    departed = F.max("departed")
+
+    def total(name: str) -> Column:
+        earned = sum_or_zero(F.when(counts, F.col(name)))
+        return F.when(departed, 0.0).otherwise(earned).alias(f"total_{name}")
+
+    # The outer join keeps movers without revenue, so its shuffle by user is the only one.
+    return (
+        member_days(members, gains.unionByName(history), "left")
+        .groupBy(*MEMBER)
         .agg(
-            F.lit(False).alias("departed"),
+            F.max(F.when(shortened, this_batch).otherwise(F.col("since"))).alias("since"),
+            departed.alias("departed"),
             F.bool_or(matters).alias("changed"),
-            *[F.sum(F.when(counts, F.col(name))).alias(f"total_{name}") for name in _AMOUNTS],
+            *map(total, _AMOUNTS),
         )
+        .where("changed")
+        .drop("changed")
     )
-    return totals.fold(union_all([movers, earned.where("changed")]))

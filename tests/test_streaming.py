@@ -273,6 +273,45 @@ def test_late_assignments_move_members_and_experiment_ends(feed):
     assert run(visit(1, "ann", arm=1)).isEmpty()
 
 
+def test_new_days_are_not_shuffled_again_for_moves_or_totals(feed, monkeypatch):
+    shuffles = {}
+
+    def counted(step):
+        def run(*arguments):
+            rows = step(*arguments)
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            shuffles[step.__name__] = plan.count("Exchange hashpartitioning")
+            return rows
+
+        return run
+
+    for step in (cohorts._acquisition_moves, cohorts._member_changes):
+        monkeypatch.setattr(cohorts, step.__name__, counted(step))
+    feed.deliver(user_events=[install(1, "ann", 1, 0)], ad_events=[], currency_events=[])
+    with session_setting(feed.spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        cohorts.stream_cohort_totals(all_events(feed), feed.root).query.awaitTermination()
+    assert shuffles == {"_acquisition_moves": 0, "_member_changes": 2}
+
+
+def test_totals_survive_nulls_copies_and_an_experiment_that_everyone_leaves(feed):
+    def run(*user_events):
+        feed.deliver(
+            user_events=list(user_events) * 2,
+            ad_events=[ad(1, "ann", 1.0), ad(1, "bob", None), ad(1, None, 8.0)] * 2,
+            currency_events=[purchase(1, "ann", 3.0), purchase(1, None, 8.0)] * 2,
+        )
+        return cohorts.stream_cohort_totals(all_events(feed), feed.root).result()
+
+    first = run(install(1, "ann", 1, 0), install(1, "bob", 1, 1), install(1, None, 1, 1))
+    assert_rows(first, [(1, day(1), "ann", 0, 0, 2.0, 3.0), (1, day(1), "bob", 1, 0, 0.0, 0.0)])
+    moved = [
+        (2, day(1), "ann", 0, 1, 4.0, 3.0),
+        (2, day(1), "bob", 1, 1, 0.0, 0.0),
+        (2, day(2), "cy", 1, 0, 0.0, 0.0),
+    ]
+    assert_rows(run(visit(1, "ann", 2), visit(1, "bob", 2), install(2, "cy", 2, 1)), moved)
+
+
 def test_a_stream_with_an_interval_keeps_taking_in_files(feed):
     feed.deliver(currency_events=[purchase(1, "ann", 2.0)])
     job = daily.stream_daily_iap_revenue(feed["currency_events"], feed.root, every="1 second")
