@@ -46,6 +46,23 @@ def sums_before(numbers: Column) -> Column:
     return totals_before(numbers, lambda total, number: total + number)
 
 
+def sorted_contains(values: Column, wanted: Column) -> Column:
+    """Whether a sorted, non-empty array holds a value, by binary search.
+
+    ``array_contains`` scans the array, which is quadratic if done for every word of a text.
+    """
+    bits = F.sequence(F.floor(F.log2(F.size(values))), F.lit(0))
+
+    def search(value: Column) -> Column:
+        def advance(at: Column, bit: Column) -> Column:
+            further = at + F.pow(2, bit).cast("int")
+            return F.when(F.get(values, further) <= value, further).otherwise(at)
+
+        return F.get(values, F.aggregate(bits, F.lit(0), advance)) == value
+
+    return let(wanted, search)
+
+
 def characters(text: Column) -> Column:
     """A text's code points as an array, which unlike a string can be cut without a scan."""
     return F.split(text, "")

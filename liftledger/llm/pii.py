@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.llm.disclosure import revealing_terms
-from liftledger.llm.expressions import between, characters, let, totals_before
+from liftledger.llm.expressions import between, characters, let, sorted_contains, totals_before
 from liftledger.llm.frames import row_key, text, with_fields, with_lookup
 from liftledger.llm.generalisations import Hierarchy, by_prefix
 from liftledger.llm.identifiers import IDENTIFIERS, Identifier, any_occurs
@@ -57,7 +57,8 @@ def sanitise(
     exposed = any_occurs(identifiers, body)
     marked = docs.where(exposed).select(row_key().alias("row"), body.alias("text"))
     marked = marked.withColumn("mentions", _mentions(F.col("text"), identifiers))
-    profiles = marked.withColumn("vocabulary", _vocabulary(_blanked(), generalise))
+    rest = _blanked(F.col("text"), F.col("mentions"))
+    profiles = marked.withColumn("vocabulary", _vocabulary(rest, generalise))
     # A term that touches an identifier, as in "host192.0.2.1", shows only once that is blanked.
     uncovered = F.array_except("vocabulary", _vocabulary(F.col("text"), generalise))
     profiles = written_copy(
@@ -73,24 +74,25 @@ def sanitise(
     frequencies = _term_frequencies(docs.select(body.alias("text")), profiles, generalise)
     words = _terms_beside(entities, profiles, frequencies.where(F.col("with_term") >= min_support))
     risky = revealing_terms(entities, words, docs.count(), max_disclosure, min_support)
-    terms = _term_spans(marked, written_copy(risky), len(identifiers), generalise)
-
-    base = F.transform("mentions", lambda mention: mention.dropFields("entity"))
+    # A document's few risky terms go to its text, so that its many words need no shuffle.
+    in_order = F.sort_array(F.collect_list("term"))
+    terms = written_copy(risky).groupBy("row").agg(in_order.alias("risky"))
     found = profiles.select("row", "mentions").dropDuplicates(["row"]).join(terms, "row", "left")
-    all_spans = F.sort_array(F.concat(base, F.coalesce("terms", F.array())))
-    found = found.select("row", all_spans.alias("spans"))
 
     def result(spans: Column, sanitised: Column) -> Column:
         public = F.transform(spans, lambda span: span.dropFields("rank"))
         return F.struct(public.alias("spans"), sanitised.alias("sanitised_text"))
 
-    changed = with_lookup(
-        docs.where(exposed),
-        found,
-        lambda match: result(
-            match.spans, _rewrite(body, match.spans, lambda span, _: span.replacement)
-        ),
-    )
+    def masked(match: Column) -> Column:
+        base = F.transform(match.mentions, lambda mention: mention.dropFields("entity"))
+        blanked = _blanked(body, match.mentions)
+        revealing = _term_spans(blanked, match.risky, len(identifiers), generalise)
+        return let(
+            F.sort_array(F.concat(base, revealing)),
+            lambda spans: result(spans, _rewrite(body, spans, lambda span, _: span.replacement)),
+        )
+
+    changed = with_lookup(docs.where(exposed), found, masked)
     return changed.union(with_fields(docs.where(~exposed), result(F.array().cast(_SPANS), text())))
 
 
@@ -134,9 +136,9 @@ def _rewrite(body: Column, spans: Column, replace: Callable[[Column, Column], Co
     return let(characters(body), rewritten)
 
 
-def _blanked() -> Column:
-    """The ``text`` with spaces in place of its ``mentions``."""
-    return _rewrite(F.col("text"), F.col("mentions"), lambda _, size: F.repeat(F.lit(" "), size))
+def _blanked(body: Column, mentions: Column) -> Column:
+    """A text with spaces in place of its ``mentions``."""
+    return _rewrite(body, mentions, lambda _, size: F.repeat(F.lit(" "), size))
 
 
 def _vocabulary(body: Column, generalise: Hierarchy) -> Column:
@@ -186,19 +188,18 @@ def _terms_beside(entities: DataFrame, profiles: DataFrame, frequencies: DataFra
     return salted_lookup(words, frequencies, ["term"], "inner")
 
 
-def _term_spans(marked: DataFrame, risky: DataFrame, rank: int, generalise: Hierarchy) -> DataFrame:
-    """Per document, the spans of its ``risky`` terms, each with its first stand-in that is safe."""
-    stand_ins = F.array_append(generalise.ladder(F.lower("value")), REMOVED)
-    safe = (
-        marked.join(risky, "row", "left_semi")
-        .select("row", _blanked().alias("rest"))
-        .select("row", F.inline(_TERM.spans(F.col("rest"))))
-        .withColumn("term", F.xxhash64(F.lower("value")))
-        .join(risky, ["row", "term"], "left_semi")
-        .select("row", "start", "end", F.posexplode(stand_ins).alias("level", "stand_in"))
-        .withColumn("term", F.xxhash64("stand_in"))
-        .join(risky, ["row", "term"], "left_anti")
-    )
-    closest = safe.groupBy("row", "start", "end").agg(F.min_by("stand_in", "level").alias("best"))
-    span = _span(F.col("start"), F.col("end"), rank, _TERM.kind, F.col("best"))
-    return closest.groupBy("row").agg(F.collect_list(span).alias("terms"))
+def _term_spans(body: Column, risky: Column, rank: int, generalise: Hierarchy) -> Column:
+    """The spans of a text's risky terms, each with its first stand-in that is safe.
+
+    ``risky`` holds their hashes in order, and is null for a text that has none.
+    """
+
+    def is_risky(name: Column) -> Column:
+        return sorted_contains(risky, F.xxhash64(name))
+
+    def replaced(word: Column) -> Column:
+        safe = F.filter(generalise.ladder(F.lower(word.value)), lambda name: ~is_risky(name))
+        return _span(word.start, word.end, rank, _TERM.kind, F.array_append(safe, REMOVED)[0])
+
+    words = F.filter(let(body, _TERM.spans), lambda word: is_risky(F.lower(word.value)))
+    return F.when(risky.isNotNull(), F.transform(words, replaced)).otherwise(F.array())

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftledger.llm import disclosure
+from liftledger.llm.expressions import sorted_contains
 from liftledger.llm.generalisations import by_taxonomy
 from liftledger.llm.pii import REMOVED, sanitise
 from liftledger.scaling import releasing_steps
@@ -206,5 +207,23 @@ def test_a_taxonomy_is_climbed_only_as_far_as_needed(spark):
         by_taxonomy({"a": "b", "b": "A"})
 
 
+def test_terms_are_replaced_without_a_row_per_word_also_in_odd_rows(spark):
+    telling, masked = "Velmont v@example.org VELMONT", "[REDACTED] [EMAIL] [REDACTED]"
+    rows = [(1, telling, masked), (1, telling, masked), (None, telling, masked)]
+    rows += [(1, "news n@example.org", "news [EMAIL]"), (2, None, None), (3, "", "")]
+    rows += [(n, "no news", "no news") for n in range(4, 40)]
+    result = sanitise(documents(spark, [row[:2] for row in rows]))
+    assert Counter(result.select("doc_id", "text", "sanitised_text").collect()) == Counter(rows)
+    assert "Generate" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_sorted_array_of_any_size_is_searched_exactly(spark):
+    cases = [([*range(-size, size, 2)], n) for size in range(1, 35) for n in range(-36, 36)]
+    searched = frame(spark, cases, "values array<long>, wanted long").withColumn(
+        "found", sorted_contains(F.col("values"), F.col("wanted"))
+    )
+    assert all(found == (wanted in values) for values, wanted, found in searched.collect())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not sanitise(documents(spark, [])).collect()
